@@ -1,0 +1,24 @@
+"""Building blocks for writing columns as SQL text."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select``, ``groupBy`` or ``agg``, written as ``name="expression"``."""
+    return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
+
+
+def quoted(identifier: str) -> str:
+    """An identifier that is safe to put into SQL text."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A string literal that is safe to put into SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def nulls_last(*columns: str) -> str:
+    """Fields for a struct that sorts by ``columns`` in ascending order, with nulls last in each."""
+    return ", ".join(f"{column} IS NULL, {column}" for column in columns)

@@ -1,0 +1,53 @@
+"""Starting streaming jobs, and applying each of their batches exactly once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from claimlake.sources.published import PublishedTable
+
+# Without a watermark, state grows with the data. These defaults keep it on disk instead of on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def checkpoint_of(location: str) -> str:
+    return f"{location}/_checkpoint"
+
+
+def into_table(
+    stream: DataFrame, table: PublishedTable, apply_batch: Callable[[DataFrame, int], object], mode: str = "append"
+) -> DataStreamWriter:
+    """A writer that hands each batch to ``apply_batch``, unless the table was published with that batch's id."""
+
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # A replayed batch must still be computed, because that is what commits the stream's own state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            apply_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_of(table.location))
+    return writer.foreachBatch(apply_once)
+
+
+def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
+    """Start a job, with ``STATE_SETTINGS`` where the session has no setting of its own."""
+    defaults = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in defaults.items():
+            spark.conf.set(key, value)
+        return job.start()
+    finally:
+        for key in defaults:
+            spark.conf.unset(key)
+
+
+def drain(spark: SparkSession, job: DataStreamWriter) -> None:
+    """Process all input that has arrived so far, then stop."""
+    start(spark, job.trigger(availableNow=True)).awaitTermination()
