@@ -4,9 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from claimlake.functions import between, mean, named, ratio_to_positive, total
+from claimlake.functions import between, mean, month_start, named, ratio_to_positive, total
 from claimlake.models.marts import PERIOD_END, PERIOD_START
-from claimlake.models.stays import READMISSION_DAYS, READMITTED
+from claimlake.models.stays import HAS_SPAN, READMISSION_DAYS, READMITTED
+from claimlake.operators.intervals import fill_calendar, mark_runs
 from claimlake.operators.joins import lookup
 
 # Later discharges cannot be followed for the full number of days within the reporting period.
@@ -42,6 +43,35 @@ def drg_benchmark(inpatient: DataFrame) -> DataFrame:
     )
 
 
+def bed_occupancy(inpatient: DataFrame) -> DataFrame:
+    """Per hospital and month of the reporting period: its patients' nights, and the mean and peak number in a night.
+
+    A patient occupies a bed from the day of admission until the day before discharge, and counts once however many
+    claims cover the night. Spans become +1 and -1 on their two ends, so a long stay is never spelled out by day.
+    """
+    spans = (
+        inpatient.where(f"provider_institution_id IS NOT NULL AND {HAS_SPAN}")
+        .groupBy(*named(bed="struct(provider_institution_id, patient_id)"), "admission_date")
+        .agg(*named(discharge_date="max(discharge_date)"))
+    )
+    visits = (
+        mark_runs(spans, "bed", "admission_date", "discharge_date")
+        .groupBy("bed", "run_start")
+        .agg(*named(run_end="max(discharge_date)"))
+    )
+    changes = (
+        visits.selectExpr("bed.provider_institution_id AS hospital_id", "stack(2, run_start, 1, run_end, -1) AS (day, step)")
+        .groupBy("hospital_id", *named(day=f"greatest(day, DATE '{PERIOD_START}')"))
+        .agg(*named(change="sum(step)"))
+    )
+    nights = fill_calendar(changes, "hospital_id", "day", PERIOD_START, PERIOD_END).selectExpr(
+        "*", "sum(change) OVER (PARTITION BY hospital_id ORDER BY day) AS patients"
+    )
+    return nights.groupBy("hospital_id", *named(month=month_start("day"))).agg(
+        *named(patient_nights="sum(patients)", avg_patients="avg(patients)", peak_patients="max(patients)")
+    )
+
+
 def readmission_rates(stays: DataFrame) -> DataFrame:
     """Per discharging hospital and year, the share of stays after which any hospital admits the patient in 30 days."""
     return (

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from claimlake.analytics.dashboard import cost_by_age
+from claimlake.analytics.dashboard import SPEND, cost_by_age
 from claimlake.functions import named, total
+from claimlake.models.marts import INPATIENT_CATEGORY
 from claimlake.models.members import has_condition
 from claimlake.models.staging import yearly_snapshots
 from claimlake.operators.joins import lookup
@@ -71,6 +72,21 @@ def claims_after_death(fact: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     )
 
 
+def claims_without_cover(fact: DataFrame, enrolment_years: DataFrame) -> DataFrame:
+    """Per patient, year and claim category, what was paid although the patient was not covered for it.
+
+    The ``reason`` is 'not_enrolled' without a snapshot for the year, and 'no_cover' if the snapshot shows no month
+    of the cover that the category needs: hospital cover for inpatient claims, medical cover for physician claims.
+    """
+    paid = fact.groupBy("patient_id", *named(year="bigint(year(claims_start_date))"), "claim_category").agg(*named(**SPEND))
+    months_of_cover = f"if(claim_category = '{INPATIENT_CATEGORY}', covered_months, medical_months)"
+    return (
+        paid.join(enrolment_years, ["patient_id", "year"], "left")
+        .where(f"coalesce({months_of_cover}, 0) = 0")
+        .selectExpr(*paid.columns, "if(covered_months IS NULL, 'not_enrolled', 'no_cover') AS reason")
+    )
+
+
 def enrollment_flow(snapshots: DataFrame) -> DataFrame:
     """How many patients joined, stayed, moved, died or left from one yearly snapshot to the next, by state."""
     # A snapshot is the later side of the step into its own year, and the earlier side of the step into the next.

@@ -93,6 +93,13 @@ def age_adjusted_state_spend(member_years: DataFrame) -> DataFrame:
     return states.selectExpr("*", f"{ratio_to_positive('observed_payment', 'expected_payment')} AS spend_ratio")
 
 
+def calendar_spend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every row of the date dimension with that day's claims, insurer payment and patient cost."""
+    daily = fact.groupBy(*named(date_actual="claims_start_date")).agg(*named(**SPEND_AND_COST))
+    days = calendar.join(daily, "date_actual", "left")
+    return days.selectExpr(*calendar.columns, *(f"coalesce({name}, 0) AS {name}" for name in SPEND_AND_COST))
+
+
 def daily_cost_calendar(fact: DataFrame) -> DataFrame:
     """Each state's out-of-pocket cost on every day of the date dimension, with a 28-day mean and the year to date."""
     daily = fact.groupBy("state_code", *named(date_actual="claims_start_date")).agg(

@@ -10,6 +10,7 @@ from claimlake.sources.manifest import CONDITIONS
 # What ``enrolment_years`` needs from a raw enrolment row beyond the staged columns. One bit stands for each condition.
 ENROLMENT_COLUMNS = (
     "bene_hi_cvrage_tot_mons AS hospital_cover_months",
+    "bene_smi_cvrage_tot_mons AS medical_cover_months",
     " + ".join(f"if({flag} = 1, {1 << bit}, 0)" for bit, flag in enumerate(CONDITIONS)) + " AS condition_bits",
 )
 
@@ -23,11 +24,13 @@ def enrolment_years(enrolment: DataFrame) -> DataFrame:
     """One row per patient and year, from snapshots staged with ``ENROLMENT_COLUMNS``.
 
     Attributes come from one of the year's rows; cover and conditions count if any of the year's rows has them.
+    ``covered_months`` are months of hospital cover, and ``medical_months`` of cover for physicians' services.
     """
     years = enrolment.groupBy("patient_id", *named(year="bigint(snapshot_year)")).agg(
         *named(
             chosen=f"min_by(struct(birth_date, gender, vital_status, state_code), struct({SNAPSHOT_TIE_ORDER}))",
             covered_months="bigint(least(greatest(max(hospital_cover_months), 0), 12))",
+            medical_months="bigint(least(greatest(max(medical_cover_months), 0), 12))",
             condition_bits="bit_or(condition_bits)",
         )
     )
@@ -39,6 +42,7 @@ def enrolment_years(enrolment: DataFrame) -> DataFrame:
         "chosen.vital_status",
         "year - year(chosen.birth_date) AS age",
         "covered_months",
+        "medical_months",
         "bigint(bit_count(condition_bits)) AS condition_count",
         "condition_bits",
     )

@@ -1,61 +1,65 @@
 """Communities of high modularity in a weighted, undirected graph.
 
-Nodes start in the groups formed by joining each to its most similar neighbour. Groups are then merged, many at a
-time, as long as that raises the modularity. Every choice is a maximum with a fixed tie-break, so reruns agree.
+Nodes start in the groups formed by joining each to its most similar neighbour. Small groups then move into larger
+ones, many at a time, for as long as that raises the modularity. Every choice is a maximum with a fixed tie-break,
+computed from sums of whole numbers, so reruns agree.
 """
 
 from pyspark.sql import DataFrame
 
 from claimlake.functions import named
-from claimlake.operators.components import both_directions, connected_components, follow, relabel
+from claimlake.operators.components import both_directions, component_labels, follow, name_by_smallest_node, relabel
 from claimlake.operators.joins import lookup
 from claimlake.session import materialize
 
 
-def find_communities(links: DataFrame, tolerance: float = 0.002) -> DataFrame:
-    """For each ``node`` of the stored links (``a``, ``b``, ``weight``, ``similarity``): its community's smallest node.
+def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Each ``node`` with its community's smallest node (``label``) and ``size``.
 
-    Merging ends when the gains of all merges that would still help add up to at most ``tolerance``. No coarser
-    split, such as that into connected components, can then be better by more than the tolerance.
+    ``links`` holds ``a``, ``b``, a whole ``weight`` and a ``similarity``, and should be stored. Merging ends when
+    the gains of all merges that would still help add up to at most ``tolerance``. No coarser split, such as that
+    into connected components, can then be better by more than the tolerance.
     """
-    closest = both_directions(links).groupBy(*named(a="node")).agg(*named(b="min(struct(-similarity, neighbour)).neighbour"))
-    seeds = materialize(connected_components(materialize(closest, "closest")).drop("size"), "communities")
+    most_similar = "min(struct(-similarity, neighbour)).neighbour"
+    closest = both_directions(links).groupBy(*named(a="node")).agg(*named(b=most_similar))
+    labels = moves = component_labels(materialize(closest, "closest"))
     total_weight = links.selectExpr("sum(weight)").first()[0]
-    if not total_weight:
-        return seeds
-
-    graph, steps = links.select("a", "b", "weight"), [seeds]
-    while True:
-        graph = relabel(graph, steps[-1]).groupBy("a", "b").agg(*named(weight="sum(weight)"))
-        graph = materialize(graph, "community-links")
-        gains = materialize(_merge_gains(graph, total_weight), "merge-gains")
-        if gains.selectExpr("coalesce(sum(gain), 0)").first()[0] <= tolerance:
+    graph = links.select("a", "b", "weight")
+    while total_weight:
+        graph = materialize(relabel(graph, moves).groupBy("a", "b").agg(*named(weight="sum(weight)")), "communities")
+        wishes = materialize(_wishes(graph, total_weight), "wishes")
+        if wishes.selectExpr("coalesce(sum(all_gains), 0)").first()[0] <= tolerance:
             break
-        steps.append(materialize(_mutual_best(gains), "merges"))
+        moves = materialize(_safe_moves(wishes, total_weight), "moves")
+        labels = follow(labels, moves)
+    return name_by_smallest_node(materialize(labels, "labels"))
 
-    labels = steps.pop()
-    while steps:
-        earlier = steps.pop()
-        later_only = labels.join(earlier, "node", "left_anti")
-        labels = materialize(follow(earlier, labels).unionByName(later_only), "communities")
-    return labels
 
+def _wishes(graph: DataFrame, total_weight: int) -> DataFrame:
+    """For each community that would gain by joining a larger one: the best such ``host``, and the modularity gained."""
+    volumes = both_directions(graph).groupBy("node").agg(*named(volume="sum(weight)"))
+    pairs = both_directions(graph.where("a != b"))
+    pairs = lookup(lookup(pairs, volumes, "node", "inner"), volumes.toDF("neighbour", "host_volume"), "neighbour", "inner")
+    gain = f"weight / {total_weight} - (volume / {total_weight}) * (host_volume / {total_weight}) / 2"
+    return (
+        pairs.where("volume < host_volume OR (volume = host_volume AND xxhash64(node) < xxhash64(neighbour))")
+        .selectExpr("*", f"{gain} AS gain")
+        .where("gain > 0")
+        .groupBy("node", "volume")
+        .agg(*named(host="max(struct(gain, neighbour)).neighbour", gain="max(gain)", all_gains="sum(gain)"))
+    )
 
-def _merge_gains(graph: DataFrame, total_weight: int) -> DataFrame:
-    """The linked pairs of communities whose merger raises the modularity, and by how much."""
-    volumes = both_directions(graph).groupBy("node").agg(*named(volume=f"sum(weight) / {2 * total_weight}"))
-    pairs = graph.where("a != b")
-    for end in "ab":
-        pairs = lookup(pairs, volumes.toDF(end, f"volume_{end}"), end, "inner")
-    return pairs.selectExpr("a", "b", f"weight / {total_weight} - 2 * volume_a * volume_b AS gain").where("gain > 0")
 
+def _safe_moves(wishes: DataFrame, total_weight: int) -> DataFrame:
+    """Wishes that can be granted together and are sure to raise the modularity.
 
-def _mutual_best(gains: DataFrame) -> DataFrame:
-    """The pairs in which each is the other's best partner. They share no community, so their gains add up exactly.
-
-    Ties are broken by a hash, so that a chain of equal gains is merged in many places at once.
+    A community that others wish to join stays where it is. Two guests of one host cost modularity by being put
+    together, so a guest moves only if its gain pays its half of that cost for all other guests. The guest best
+    able to pay moves in any case.
     """
-    best = gains.selectExpr("*", "explode(array(a, b)) AS chooser").groupBy("chooser")
-    choices = best.agg(*named(choice="max(struct(gain, xxhash64(a, b), a, b))"))
-    mutual = choices.groupBy(*named(label="choice.a", node="choice.b")).count().where("count = 2")
-    return mutual.select("node", "label")
+    guests = wishes.join(wishes.selectExpr("host AS node").distinct(), "node", "left_anti").selectExpr(
+        "*", f"volume + gain * pow(2 * {total_weight}D, 2) / volume AS bearable_volume"
+    )
+    hosts = guests.groupBy("host").agg(*named(guest_volume="sum(volume)", best="max(struct(bearable_volume, node)).node"))
+    granted = lookup(guests, hosts, "host", "inner").where("bearable_volume > guest_volume OR node = best")
+    return granted.selectExpr("node", "host AS label")

@@ -50,6 +50,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` is read twice, so it should be stored.
     """
+    return name_by_smallest_node(component_labels(links))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``label`` that it shares with just the nodes of its component, stored."""
     contractions = []
     for salt in count():
         # Each pass hashes differently, so that no numbering of the nodes can be bad for all of them.
@@ -65,4 +70,4 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = contractions.pop()
     while contractions:
         labels = follow(contractions.pop(), labels)
-    return name_by_smallest_node(materialize(labels, "components"))
+    return materialize(labels, "components")

@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.functions import named
 from claimlake.operators.joins import lookup_null_safe
+from claimlake.session import materialize
 
 # Values are cut into ranges about 0.4% wide, which makes some 7,000 ranges from one cent to a trillion dollars.
 RANGES_PER_E_FOLD = 256
@@ -33,6 +35,20 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, ra
     return top.selectExpr(*rows.columns, f"bigint({rank}) AS {rank}")
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], rank: str) -> DataFrame:
+    """Number all rows from 1, in ascending order of the expressions in ``order``, without sorting them in one task.
+
+    The rows are cut into sorted slices, and each slice is numbered from the count of the rows before it.
+    """
+    sliced = rows.repartitionByRange(*map(F.expr, order)).selectExpr("*", "spark_partition_id() AS slice_no")
+    # The cuts come from a sample, so the counts and the numbering must read the same stored slices.
+    sliced = materialize(sliced, "slices")
+    sizes = sliced.groupBy("slice_no").count()
+    offsets = sizes.selectExpr("slice_no", "sum(count) OVER (ORDER BY slice_no) - count AS rows_before")
+    numbering = f"rows_before + row_number() OVER (PARTITION BY slice_no ORDER BY {', '.join(order)}) AS {rank}"
+    return sliced.join(offsets, "slice_no").selectExpr(numbering, *rows.columns)
+
+
 def percent_position(percent: int) -> str:
     """For ``values_at_positions``: ``percent`` of the group's rows, rounded up in whole numbers."""
     return f"(group_rows * {percent} + 99) DIV 100"

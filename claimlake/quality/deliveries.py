@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from claimlake.functions import named
+from claimlake.operators.joins import lookup, union_all
+from claimlake.quality.checks import column_profile
 from claimlake.session import materialize
 from claimlake.sources.bronze import file_headers, read_records
-from claimlake.sources.lake import Lake
+from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.landing import ATTEMPT_ORDER, FILE_KEY, USABLE
 from claimlake.sources.manifest import SOURCE_ARRAY, SOURCES
 
@@ -94,6 +96,47 @@ def detect_schemas(lake: Lake, receipts: DataFrame) -> DataFrame:
     )
 
 
+def schema_drift(lake: Lake, receipts: DataFrame) -> DataFrame:
+    """Each landed file's header against its source's declared columns.
+
+    The bronze tables quietly read a missing column as null and pass over an extra one; this is where that shows.
+    """
+    declared = " ".join(f"WHEN '{source.name}' THEN array({', '.join(map(repr, source.columns))})" for source in SOURCES)
+    files = _landed_files(lake, receipts).selectExpr("*", f"CASE source {declared} END AS declared")
+    return files.selectExpr(
+        "archive_id",
+        "file_path",
+        "bigint(last_position) AS column_count",
+        "nullif(array_join(array_except(declared, lower_names), ','), '') AS missing_columns",
+        "nullif(array_join(array_except(lower_names, declared), ','), '') AS extra_columns",
+        "array_intersect(lower_names, declared) != array_intersect(declared, lower_names) AS reordered",
+    )
+
+
+def changed_refetches(receipts: DataFrame) -> DataFrame:
+    """The landed files whose source was also fetched with other content, and the latest attempt that differs.
+
+    Landing never overwrites, so a corrected delivery is skipped; these are the files that may be out of date.
+    """
+    landed = receipts.where("outcome = 'landed'").selectExpr(
+        *FILE_KEY, "archive_id AS landed_archive_id", "content_md5 AS landed_md5"
+    )
+    return (
+        lookup(receipts.where("outcome = 'skipped'"), landed, FILE_KEY, "inner")
+        .where("content_md5 != landed_md5")
+        .groupBy(*FILE_KEY, "landed_archive_id")
+        .agg(*named(changed_attempts="count(*)", latest_archive_id=f"max({ATTEMPT_ORDER}).archive_id"))
+    )
+
+
+def bronze_profile(lake: Lake) -> DataFrame:
+    """The ``column_profile`` of each of the six raw tables, read through the lake's catalog."""
+    return union_all(
+        column_profile(lake.read(BRONZE, source.bronze_table)).selectExpr(f"'{source.table}' AS table_name", "*")
+        for source in SOURCES
+    )
+
+
 def _landed_files(lake: Lake, receipts: DataFrame) -> DataFrame:
     landed = receipts.where("outcome = 'landed'").selectExpr("archive_id", "target_path AS file_path")
     return materialize(file_headers(lake).join(landed, "file_path"), "landed-files")

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.queries import dashboard, jobs, models, patients, providers, quality, spending, streams
+from claimlake.queries import dashboard, jobs, models, patients, predictions, providers, quality, spending, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (jobs, models, quality, dashboard, spending, patients, providers, streams)
+MODULES = (jobs, models, quality, dashboard, spending, patients, providers, predictions, streams)
 
 
 def all_queries() -> dict[str, Query]:

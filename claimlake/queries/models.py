@@ -201,7 +201,7 @@ DIM_PROVIDERS_SQL = over_models("SELECT DISTINCT md5(npi::VARCHAR) AS provider_k
 
 def member_years(spark: SparkSession, folder: str) -> DataFrame:
     """Each enrolled patient's year: attributes, cover, chronic conditions, claims and cost."""
-    return ClaimsDataset.from_parquet(spark, folder).member_years.drop("condition_bits")
+    return ClaimsDataset.from_parquet(spark, folder).member_years.drop("medical_months", "condition_bits")
 
 
 MEMBER_YEARS_SQL = over_models("FROM member_years")

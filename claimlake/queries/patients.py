@@ -67,6 +67,26 @@ CLAIMS_AFTER_DEATH_SQL = over_models("""
 """)
 
 
+def claims_without_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments made for patients in years in which they lacked the cover for them."""
+    data = ClaimsDataset.from_parquet(spark, folder)
+    return patients.claims_without_cover(data.fact, data.enrolment_years)
+
+
+CLAIMS_WITHOUT_COVER_SQL = over_models("""
+    SELECT patient_id, year(claims_start_date) AS year, claim_category, count(*) AS claim_count,
+           sum(payment_amt) AS total_payment, if(enrolled, 'no_cover', 'not_enrolled') AS reason
+    FROM (
+        SELECT *, EXISTS (
+            FROM raw_beneficiaries WHERE desynpuf_id = patient_id AND year = year(claims_start_date)) AS enrolled
+        FROM fact
+        WHERE NOT EXISTS (
+            FROM raw_beneficiaries WHERE desynpuf_id = patient_id AND year = year(claims_start_date)
+             AND if(claim_category = 'Inpatient', bene_hi_cvrage_tot_mons, bene_smi_cvrage_tot_mons) > 0))
+    GROUP BY ALL
+""")
+
+
 def enrollment_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Who joined, stayed, moved, died or left between consecutive years."""
     return patients.enrollment_flow(ClaimsDataset.from_parquet(spark, folder).snapshots)

@@ -126,6 +126,26 @@ HOSPITAL_DRG_BENCHMARK_SQL = over_models("""
 """)
 
 
+def hospital_bed_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hospital's monthly patient nights, with the mean and the peak number of patients in a night."""
+    return hospitals.bed_occupancy(ClaimsDataset.from_parquet(spark, folder).inpatient)
+
+
+HOSPITAL_BED_OCCUPANCY_SQL = over_models("""
+    WITH hospital_days AS (
+        SELECT hospital_id, unnest(range(DATE '2008-01-01', DATE '2011-01-01', INTERVAL 1 DAY))::DATE AS night
+        FROM (SELECT DISTINCT provider_institution_id AS hospital_id FROM spans WHERE hospital_id IS NOT NULL)
+    ), nights AS (
+        SELECT hospital_id, night, count(DISTINCT patient_id) AS patients
+        FROM hospital_days LEFT JOIN spans
+          ON provider_institution_id = hospital_id AND night >= admission_date AND night < discharge_date
+        GROUP BY 1, 2)
+    SELECT hospital_id, date_trunc('month', night)::DATE AS month, sum(patients)::BIGINT AS patient_nights,
+           avg(patients) AS avg_patients, max(patients) AS peak_patients
+    FROM nights GROUP BY 1, 2
+""")
+
+
 def readmissions_30_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each hospital's yearly rate of readmission within 30 days."""
     return hospitals.readmission_rates(stay_spans(ClaimsDataset.from_parquet(spark, folder).inpatient))

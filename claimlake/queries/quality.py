@@ -188,3 +188,14 @@ def bronze_schema_autodetect(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archives, and detect the column names and types of every landed file."""
     lake = Lake.scratch(spark)
     return deliveries.detect_schemas(lake, land_archives(lake, read_table(spark, folder, ARCHIVES)))
+
+
+def source_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the archives, and show which columns each landed file lacks, adds or reorders."""
+    lake = Lake.scratch(spark)
+    return deliveries.schema_drift(lake, land_archives(lake, read_table(spark, folder, ARCHIVES)))
+
+
+def source_changed_refetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the archives, and list the files whose source was fetched again with other content."""
+    return deliveries.changed_refetches(land_archives(Lake.scratch(spark), read_table(spark, folder, ARCHIVES)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import spending
 from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.marts import date_dimension
 from claimlake.queries.models import over_models
 
 
@@ -65,6 +66,20 @@ AGE_ADJUSTED_STATE_SPEND_SQL = over_models("""
 """)
 
 
+def calendar_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The date dimension with each day's claims and spending, to slice by quarter, month or day of the week."""
+    return spending.calendar_spend(ClaimsDataset.from_parquet(spark, folder).fact, date_dimension(spark))
+
+
+CALENDAR_SPEND_SQL = over_models("""
+    SELECT date_actual, year(date_actual) AS year, quarter(date_actual) AS quarter, month(date_actual) AS month,
+           monthname(date_actual) AS month_name, dayofweek(date_actual) + 1 AS day_of_week, day_type,
+           count(claim_id) AS claim_count, coalesce(sum(payment_amt), 0) AS total_payment,
+           coalesce(sum(total_patient_cost), 0) AS total_patient_cost
+    FROM calendar LEFT JOIN fact ON claims_start_date = date_actual GROUP BY date_actual, day_type
+""")
+
+
 def daily_cost_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's gap-free daily out-of-pocket cost, with a moving average and the year to date."""
     return spending.daily_cost_calendar(ClaimsDataset.from_parquet(spark, folder).fact)
