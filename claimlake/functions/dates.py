@@ -8,12 +8,9 @@ def parse_date(column: str, strict: bool = False) -> str:
 
     Arithmetic is several times faster here than formatting the number and parsing the text.
     """
-    year, month, day = f"{column} DIV 10000", f"{column} DIV 100 % 100", f"{column} % 100"
-    parsed = (
-        f"CASE WHEN {column} >= 10000101 AND {column} <= 99991231 AND {month} >= 1 AND {month} <= 12 THEN "
-        f"CASE WHEN {day} >= 1 AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))) "
-        f"THEN make_date({year}, {month}, {day}) END END"
-    )
+    # Unlike make_date, this gives null for a day that does not exist whether or not the session is in ANSI mode.
+    midnight = f"try_make_timestamp_ntz({column} DIV 10000, {column} DIV 100 % 100, {column} % 100, 0, 0, 0)"
+    parsed = f"CASE WHEN {column} >= 10000101 AND {column} <= 99991231 THEN date({midnight}) END"
     if not strict:
         return parsed
     failure = f"raise_error(concat('{column} holds a value that is no date: ', {column}))"

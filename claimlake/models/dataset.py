@@ -1,8 +1,10 @@
 """All models over one set of raw tables, as DataFrames that compute nothing until they are used."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,56 +12,81 @@ from claimlake.functions import as_yyyymmdd
 from claimlake.models import marts, members, staging
 from claimlake.operators.joins import union_all
 from claimlake.sources.lake import BRONZE, Lake
-from claimlake.sources.manifest import BENEFICIARY_SOURCES, CARRIER_SOURCES, CLAIM_SOURCES, INPATIENT, SOURCES, Source
-from claimlake.sources.tables import DIAGNOSIS_CODES, read_table, stream_table
+from claimlake.sources.manifest import BENEFICIARY_SOURCES, CARRIER_SOURCES, CLAIM_SOURCES, INPATIENT, Source
+from claimlake.sources.tables import DIAGNOSIS_CODES, read_table, stream_table, with_file_year
 
 
+@dataclass(frozen=True)
 class ClaimsDataset:
-    """Wires the models together. ``read`` returns a raw table, or the diagnosis code list, by name."""
+    """Wires the models together.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
-        self.read = cache(read)
+    ``raw`` takes sources of one file type and returns their raw rows, stacked, each with its source's ``file_year``.
+    """
+
+    raw: Callable[..., DataFrame]
+    read_codes: Callable[[], DataFrame]
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> "ClaimsDataset":
+    def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
         """Over the Parquet tables in a folder."""
-        return cls(partial(read_table, spark, folder))
+
+        def raw(*sources: Source) -> DataFrame:
+            return with_file_year(read_table(spark, folder, *(source.table for source in sources)), sources)
+
+        return cls(raw, partial(read_table, spark, folder, DIAGNOSIS_CODES))
 
     @classmethod
-    def from_streams(cls, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> "ClaimsDataset":
-        """Over the files of the Parquet tables in a folder as they arrive. Use its staging models only."""
-        return cls(partial(stream_table, spark, folder, files_per_batch=files_per_batch))
+    def from_streams(cls, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Self:
+        """Over the files of the Parquet tables in a folder as they arrive. Only row-by-row models apply to it."""
+
+        def raw(*sources: Source) -> DataFrame:
+            tables = (source.table for source in sources)
+            return with_file_year(stream_table(spark, folder, *tables, files_per_batch=files_per_batch), sources)
+
+        return cls(raw, partial(read_table, spark, folder, DIAGNOSIS_CODES))
 
     @classmethod
-    def from_lake(cls, lake: Lake) -> "ClaimsDataset":
+    def from_lake(cls, lake: Lake) -> Self:
         """Over the tables registered in a lake's bronze layer."""
-        registered = {source.table: source.bronze_table for source in SOURCES}
-        return cls(lambda table: lake.read(BRONZE, registered.get(table, table)))
 
-    def starting_between(self, first: date, last: date) -> "ClaimsDataset":
+        def raw(*sources: Source) -> DataFrame:
+            return union_all(
+                lake.read(BRONZE, source.bronze_table).selectExpr("*", f"'{source.file_year}' AS file_year")
+                for source in sources
+            )
+
+        return cls(raw, partial(lake.read, BRONZE, DIAGNOSIS_CODES))
+
+    def starting_between(self, first: date, last: date) -> Self:
         """With the claims that may start in a range of days. The test is on the raw number, so it reaches the scan."""
         in_range = f"clm_from_dt >= {as_yyyymmdd(first)} AND clm_from_dt <= {as_yyyymmdd(last)}"
-        return self._where(CLAIM_SOURCES, in_range)
 
-    def without(self, *sources: Source) -> "ClaimsDataset":
+        def raw(*sources: Source) -> DataFrame:
+            rows = self.raw(*sources)
+            return rows.where(in_range) if sources[0] in CLAIM_SOURCES else rows
+
+        return replace(self, raw=raw)
+
+    def without(self, *absent: Source) -> Self:
         """As it would be had the given sources not been delivered. Their files are not scanned."""
-        return self._where(sources, "false")
 
-    def _where(self, sources: Sequence[Source], condition: str) -> "ClaimsDataset":
-        tables = {source.table for source in sources}
-        return ClaimsDataset(lambda table: self.read(table).where(condition) if table in tables else self.read(table))
+        def raw(*sources: Source) -> DataFrame:
+            delivered = [source for source in sources if source not in absent]
+            return self.raw(*delivered) if delivered else self.raw(*sources).where("false")
+
+        return replace(self, raw=raw)
 
-    def staged(self, sources: Sequence[Source], *extra_columns: str) -> DataFrame:
-        """The staged rows of sources of one file type, stacked."""
-        return union_all(staging.stage(self.read(source.table), source, *extra_columns) for source in sources)
+    def staged(self, *sources: Source, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+        """The staged rows of sources of one file type, along with any further expressions over their raw rows."""
+        return staging.stage(self.raw(*sources), sources[0], *extra_columns)
 
     @cached_property
     def codes(self) -> DataFrame:
-        return self.read(DIAGNOSIS_CODES)
+        return self.read_codes()
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return self.staged(BENEFICIARY_SOURCES)
+        return self.staged(*BENEFICIARY_SOURCES)
 
     @cached_property
     def beneficiaries(self) -> DataFrame:
@@ -67,15 +94,15 @@ class ClaimsDataset:
 
     @cached_property
     def inpatient(self) -> DataFrame:
-        return self.staged([INPATIENT])
+        return self.staged(INPATIENT)
 
     @cached_property
     def carrier(self) -> DataFrame:
-        return self.staged(CARRIER_SOURCES)
+        return self.staged(*CARRIER_SOURCES)
 
     @cached_property
     def carrier_lines(self) -> DataFrame:
-        return union_all(staging.carrier_lines(self.read(source.table), source) for source in CARRIER_SOURCES)
+        return staging.carrier_lines(self.raw(*CARRIER_SOURCES))
 
     @cached_property
     def provider_roles(self) -> DataFrame:
@@ -88,7 +115,7 @@ class ClaimsDataset:
 
     @cached_property
     def enrolment_years(self) -> DataFrame:
-        return members.enrolment_years(self.staged(BENEFICIARY_SOURCES, *members.ENROLMENT_COLUMNS))
+        return members.enrolment_years(self.staged(*BENEFICIARY_SOURCES, extra_columns=members.ENROLMENT_COLUMNS))
 
     @cached_property
     def member_years(self) -> DataFrame:

@@ -4,14 +4,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.functions import between, surrogate_key
+from claimlake.functions import surrogate_key
 from claimlake.operators.joins import lookup
+from claimlake.sources.manifest import ENROLMENT_YEARS
 
 # The reporting period. The fact includes its last day; the date dimension ends the day before.
-PERIOD_START = date(2008, 1, 1)
-PERIOD_END = date(2010, 12, 31)
+PERIOD_START = date(min(ENROLMENT_YEARS), 1, 1)
+PERIOD_END = date(max(ENROLMENT_YEARS), 12, 31)
 CALENDAR_END = PERIOD_END - timedelta(days=1)
-IN_PERIOD = between("claims_start_date", PERIOD_START, PERIOD_END)
+# Spark parses a raw date again for each mention of it in a filter, so this mentions it once.
+IN_PERIOD = f"year(claims_start_date) IN ({', '.join(map(str, ENROLMENT_YEARS))})"
 
 INPATIENT_CATEGORY, CARRIER_CATEGORY = "Inpatient", "Carrier"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimlake.functions import nulls_last, or_zero, parse_date
 from claimlake.operators.ranking import first_per_key
-from claimlake.sources.manifest import SERVICE_LINE_FIELDS, SERVICE_LINES, Source
+from claimlake.sources.manifest import CARRIER_A, SERVICE_LINE_FIELDS, SERVICE_LINES, Source
 
 PATIENT_ATTRIBUTES = ("birth_date", "death_date", "gender", "vital_status", "state_code")
 
@@ -17,7 +17,7 @@ SNAPSHOT_TIE_ORDER = nulls_last(*PATIENT_ATTRIBUTES)
 LATEST_SNAPSHOT_FIRST = f"-int(snapshot_year), {SNAPSHOT_TIE_ORDER}"
 
 
-def _beneficiary_columns(source: Source, strict: bool) -> dict[str, str]:
+def _beneficiary_columns(strict: bool) -> dict[str, str]:
     return {
         "patient_id": "desynpuf_id",
         "birth_date": parse_date("bene_birth_dt", strict),
@@ -26,11 +26,11 @@ def _beneficiary_columns(source: Source, strict: bool) -> dict[str, str]:
         # A death was recorded even if its date cannot be read.
         "vital_status": "if(bene_death_dt IS NULL, 'Alive', 'Deceased')",
         "state_code": "string(sp_state_code)",
-        "snapshot_year": f"'{source.file_year}'",
+        "snapshot_year": "file_year",
     }
 
 
-def _inpatient_columns(source: Source, strict: bool) -> dict[str, str]:
+def _inpatient_columns(strict: bool) -> dict[str, str]:
     owed = {
         "inpatient_deductible_amt": or_zero("nch_bene_ip_ddctbl_amt"),
         "patient_coinsurance_amt": or_zero("nch_bene_pta_coinsrnc_lblty_am"),
@@ -68,7 +68,7 @@ def _line_amounts(line: int) -> dict[str, str]:
     }
 
 
-def _carrier_columns(source: Source, strict: bool) -> dict[str, str]:
+def _carrier_columns(strict: bool) -> dict[str, str]:
     """A physician claim is staged by its first service line alone; ``carrier_lines`` has all of them."""
     amounts = _line_amounts(1)
     return {
@@ -82,7 +82,8 @@ def _carrier_columns(source: Source, strict: bool) -> dict[str, str]:
         "provider_physician_npi": "prf_physn_npi_1",
         **amounts,
         "total_patient_cost": f"{amounts['patient_deductible_amt']} + {amounts['patient_coinsurance_amt']}",
-        "snapshot_batch": f"'{source.batch}'",
+        # The batch is the letter that ends the source's name.
+        "snapshot_batch": "upper(substr(file_year, -1))",
     }
 
 
@@ -90,8 +91,8 @@ _COLUMNS = {"beneficiary": _beneficiary_columns, "inpatient": _inpatient_columns
 
 
 def staged_columns(source: Source, strict_dates: bool = False) -> list[str]:
-    """The select list of a source's staging model. A value that is no date is null, or an error if strict."""
-    return [f"{value} AS {name}" for name, value in _COLUMNS[source.file_type](source, strict_dates).items()]
+    """The select list that stages raw rows with a ``file_year``. A value that is no date is null, or fails if strict."""
+    return [f"{value} AS {name}" for name, value in _COLUMNS[source.file_type](strict_dates).items()]
 
 
 def has_ids(source: Source) -> str:
@@ -100,7 +101,7 @@ def has_ids(source: Source) -> str:
 
 
 def stage(raw: DataFrame, source: Source, *extra_columns: str) -> DataFrame:
-    """Stage a batch or a stream of a source's raw rows, along with any further expressions over them."""
+    """Stage a batch or a stream of raw rows of the source's type, along with any further expressions over them."""
     return raw.where(has_ids(source)).selectExpr(*staged_columns(source), *extra_columns)
 
 
@@ -115,7 +116,7 @@ def yearly_snapshots(snapshots: DataFrame) -> DataFrame:
     return first_per_key(by_year, ["patient_id", "year"], SNAPSHOT_TIE_ORDER)
 
 
-def carrier_lines(raw: DataFrame, source: Source) -> DataFrame:
+def carrier_lines(raw: DataFrame) -> DataFrame:
     """One row per service line in use, that is, with any of its fields filled."""
 
     def line(number: int) -> str:
@@ -128,11 +129,11 @@ def carrier_lines(raw: DataFrame, source: Source) -> DataFrame:
         }
         return "struct({})".format(", ".join(f"{value} AS {name}" for name, value in fields.items()))
 
-    claim = _carrier_columns(source, strict=False)
+    claim = _carrier_columns(strict=False)
     shared = ("patient_id", "claim_id", "claims_start_date", "snapshot_batch")
     lines = f"array({', '.join(line(number) for number in SERVICE_LINES)}) AS lines"
     return (
-        raw.where(has_ids(source))
+        raw.where(has_ids(CARRIER_A))
         .selectExpr(*(f"{claim[name]} AS {name}" for name in shared), lines)
         .selectExpr(*shared, "inline_outer(lines)")
         .where("in_use")

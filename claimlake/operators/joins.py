@@ -15,21 +15,28 @@ _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` that has few rows per key.
 
-    Spark broadcasts the table if it measures small. Otherwise adaptive execution splits a frequent key over many
-    tasks, but only when both sides come straight from a shuffle; a table that was just aggregated on the key
-    would be joined in place, with all rows of that key in one task. ``coalesce`` to more partitions than there
-    are moves no data, and makes Spark plan the shuffle that the split needs.
+    The table is broadcast if its size is within the session's broadcast threshold. Otherwise both sides are
+    shuffled, and adaptive execution splits the rows of a frequent key over many tasks.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
+    return rows.join(_lookup_side(table), [on] if isinstance(on, str) else list(on), how)
 
 
 def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """``lookup`` for keys in which null is a value like any other."""
     aliases = {key: f"looked_up_{key}" for key in on}
     matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    renamed = table.withColumnsRenamed(aliases).coalesce(_ANY_NUMBER_OF_PARTITIONS)
-    return rows.join(renamed, matches, how).drop(*aliases.values())
+    return rows.join(_lookup_side(table.withColumnsRenamed(aliases)), matches, how).drop(*aliases.values())
+
+
+def _lookup_side(table: DataFrame) -> DataFrame:
+    # Spark would make the same check, but may then broadcast the other side if it underestimates that one.
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return F.broadcast(table)
+    # Adaptive execution splits a key only when both sides come straight from a shuffle. A table that was just
+    # aggregated on the key would be joined in place, with all rows of that key in one task. Coalescing to more
+    # partitions than there are moves no data, and makes Spark plan the shuffle that the split needs.
+    return table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:

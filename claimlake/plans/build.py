@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from claimlake.models import marts, staging
 from claimlake.operators.joins import union_all
-from claimlake.quality.checks import FACT_TESTS, run_tests
 from claimlake.plans.stored_fact import fact_table, with_month
+from claimlake.quality.checks import FACT_TESTS, run_tests
 from claimlake.session import map_concurrently
 from claimlake.sources.lake import BRONZE, GOLD, SILVER, Lake
 from claimlake.sources.manifest import BENEFICIARY_SOURCES, CARRIER_SOURCES, INPATIENT, SOURCES, Source
@@ -46,7 +46,7 @@ def create_staging_views(lake: Lake, strict_dates: bool = False) -> None:
 
     def create_source_view(source: Source) -> None:
         columns = ", ".join(staging.staged_columns(source, strict_dates))
-        raw = lake.name(BRONZE, source.bronze_table)
+        raw = f"(SELECT *, '{source.file_year}' AS file_year FROM {lake.name(BRONZE, source.bronze_table)})"
         lake.create_view(SILVER, SOURCE_VIEWS[source], f"SELECT {columns} FROM {raw} WHERE {staging.has_ids(source)}")
         if strict_dates:
             # A view parses only the columns that a query asks for, so ask for all dates once.

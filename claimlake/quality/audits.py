@@ -17,8 +17,10 @@ def layer_reconciliation(data: ClaimsDataset) -> DataFrame:
     The raw side is classified on its own and the fact side runs through the real models, so a model that loses or
     invents rows shows up as a difference. Only a diagnosis code that is listed twice explains a surplus.
     """
-    raw = union_all(_fates(data.read(source.table), source) for source in CLAIM_SOURCES)
-    inpatient, *carrier = (data.staged([source], f"'{source.table}' AS source_table") for source in CLAIM_SOURCES)
+    raw = union_all(_fates(data.raw(source), source) for source in CLAIM_SOURCES)
+    inpatient, *carrier = (
+        data.staged(source, extra_columns=(f"'{source.table}' AS source_table",)) for source in CLAIM_SOURCES
+    )
     fact = describe_diagnoses(period_claims(inpatient, union_all(carrier), "source_table"), data.codes)
     both = raw.unionByName(fact.selectExpr("source_table", "'kept' AS fate", "payment_amt", "true AS in_fact"))
     return both.groupBy("source_table", "fate").agg(

@@ -34,7 +34,7 @@ def split_rows(raw: DataFrame, source: Source, target: str) -> DataFrame:
 
 def quarantine_raw_rows(data: ClaimsDataset, target: str) -> DataFrame:
     """Split all six raw tables below ``target``, and list each fault of the quarantined rows."""
-    raw = {source: data.read(source.table) for source in SOURCES}
+    raw = {source: data.raw(source).drop("file_year") for source in SOURCES}
 
     def faults_of(source: Source) -> DataFrame:
         quarantined = split_rows(raw[source], source, target).where("verdict = 'quarantined'")

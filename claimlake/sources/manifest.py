@@ -84,7 +84,6 @@ class Source:
     file_year: str
     table: str
     columns: Mapping[str, str] = field(compare=False, repr=False)
-    batch: str | None = None
 
     @property
     def name(self) -> str:
@@ -119,8 +118,8 @@ BENEFICIARY_SOURCES = tuple(
     Source("beneficiary", str(year), f"beneficiary_{year}", BENEFICIARY_COLUMNS) for year in ENROLMENT_YEARS
 )
 INPATIENT = Source("inpatient", "2008_2010", "inpatient_claims", INPATIENT_COLUMNS)
-CARRIER_A = Source("carrier", "2008_2010_a", "carrier_claims_a", CARRIER_COLUMNS, batch="A")
-CARRIER_B = Source("carrier", "2008_2010_b", "carrier_claims_b", CARRIER_COLUMNS, batch="B")
+CARRIER_A = Source("carrier", "2008_2010_a", "carrier_claims_a", CARRIER_COLUMNS)
+CARRIER_B = Source("carrier", "2008_2010_b", "carrier_claims_b", CARRIER_COLUMNS)
 
 CARRIER_SOURCES = (CARRIER_A, CARRIER_B)
 CLAIM_SOURCES = (INPATIENT, *CARRIER_SOURCES)

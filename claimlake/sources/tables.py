@@ -1,8 +1,10 @@
 """Input tables kept as Parquet: ``<folder>/<table>.parquet``, each one file or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.sources.manifest import SOURCES
+from claimlake.sources.manifest import SOURCES, Source
 
 DIAGNOSIS_CODES = "icd9_codes"
 ARCHIVES = "source_archives"
@@ -19,18 +21,27 @@ SCHEMAS = {
 
 
 def table_path(folder: str, table: str) -> str:
-    return f"{folder.rstrip('/')}/{table}.parquet"
+    return f"{str(folder).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """An input table as it is now."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+def read_table(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
+    """An input table as it is now, or several that have the same columns in one scan."""
+    return spark.read.schema(SCHEMAS[tables[0]]).parquet(*(table_path(folder, table) for table in tables))
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of its files, those that arrive later included."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+def stream_table(spark: SparkSession, folder: str, *tables: str, files_per_batch: int | None = None) -> DataFrame:
+    """``read_table`` as a stream of files, those that arrive later included."""
+    reader = spark.readStream.schema(SCHEMAS[tables[0]])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-    return reader.parquet(table_path(folder, "{" + table + "}"))
+    # A file stream refuses the path of a single file, but takes a pattern that matches files or folders.
+    return reader.parquet(table_path(folder, "{" + ",".join(tables) + "}"))
+
+
+def with_file_year(scan: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """A scan of the raw tables of ``sources``, with the ``file_year`` of the source that each row comes from."""
+    *others, last = sources
+    file_year = f"'{last.file_year}'"
+    for source in others:
+        file_year = f"if(contains(_metadata.file_path, '/{source.table}.parquet'), '{source.file_year}', {file_year})"
+    return scan.selectExpr("*", f"{file_year} AS file_year")
