@@ -6,11 +6,13 @@ from datetime import date
 def parse_date(column: str, strict: bool = False) -> str:
     """The day that an eight-digit yyyymmdd integer names. Any other value gives null, or an error if ``strict``.
 
-    Arithmetic is several times faster here than formatting the number and parsing the text.
+    Arithmetic is many times faster here than formatting the number and parsing the text.
     """
-    # Unlike make_date, this gives null for a day that does not exist whether or not the session is in ANSI mode.
-    midnight = f"try_make_timestamp_ntz({column} DIV 10000, {column} DIV 100 % 100, {column} % 100, 0, 0, 0)"
-    parsed = f"CASE WHEN {column} >= 10000101 AND {column} <= 99991231 THEN date({midnight}) END"
+    year, month, day = f"{column} DIV 10000", f"{column} DIV 100 % 100", f"{column} % 100"
+    has_month = f"{column} >= 10000000 AND {column} <= 99999999 AND {column} % 10000 > 100 AND {column} % 10000 < 1300"
+    has_day = f"{day} > 0 AND {day} <= day(last_day(make_date({year}, {month}, 1)))"
+    # make_date fails on a day that does not exist. Only nested cases make sure that it is never reached with one.
+    parsed = f"CASE WHEN {has_month} THEN CASE WHEN {has_day} THEN make_date({year}, {month}, {day}) END END"
     if not strict:
         return parsed
     failure = f"raise_error(concat('{column} holds a value that is no date: ', {column}))"

@@ -33,22 +33,18 @@ def segment_members(member_years: DataFrame, segments: int = 6, seed: int = 2008
         name: f"({name} - {centre!r}D) / {spread!r}D" if spread else "0D"
         for name, (centre, spread) in zip(FEATURES, moments)
     }
-    scaled = members.select("patient_id", "year", *named(**scaling))
+    scaled = members.select("patient_id", "year", *named(**scaling)).select("*", feature_vector(list(FEATURES)))
 
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(scaled.select(feature_vector(list(FEATURES))))
-    centres = sorted((dict(zip(FEATURES, centre.tolist())) for centre in model.clusterCenters()), key=lambda c: c["cost"])
-    distances = [_squared_distance({name: f"{at!r}D" for name, at in centre.items()}) for centre in centres]
-    assigned = scaled.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        *scaled.columns, "array_position(distances, array_min(distances)) - 1 AS segment_id"
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(scaled)
+    costs = [dict(zip(FEATURES, centre))["cost"] for centre in model.clusterCenters()]
+    cheapest_first = ", ".join(map(str, sorted(range(len(costs)), key=costs.__getitem__)))
+    assigned = model.transform(scaled).selectExpr(
+        "*", f"array_position(array({cheapest_first}), prediction) - 1 AS segment_id"
     )
 
     means = assigned.groupBy("segment_id").agg(*named(**{f"mean_{name}": f"avg({name})" for name in FEATURES}))
-    distance = _squared_distance({name: f"mean_{name}" for name in FEATURES})
-    # There is one mean per segment.
+    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES)
+    # There is one row of means per segment.
     return assigned.join(means.hint("broadcast"), "segment_id", "left").selectExpr(
-        "patient_id", "year", "segment_id", f"sqrt({distance}) AS centre_distance"
+        "patient_id", "year", "segment_id", f"sqrt({squares}) AS centre_distance"
     )
-
-
-def _squared_distance(centre: dict[str, str]) -> str:
-    return " + ".join(f"({name} - {at}) * ({name} - {at})" for name, at in centre.items())

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from claimlake.operators.joins import lookup
+from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
 
 
@@ -12,26 +14,27 @@ def partitions_of(rows: DataFrame, table: PublishedTable) -> list:
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
-def upsert(table: PublishedTable, rows: DataFrame, keys: Sequence[str]) -> list:
-    """Insert ``rows`` or put them in place of the stored rows with their keys, and return the partitions rewritten.
+def upsert(table: PublishedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert ``rows``, or put them in place of the stored rows with their keys. Returns each key and ``was_stored``.
 
     ``rows`` has one row per key, no null keys, and is read more than once, so it should be stored. A row may move
     to another partition and leaves no old copy. Only partitions in which something changes are rewritten, and
-    all of them are published together; merging the same rows again writes nothing.
+    all of them are published together; merging the same rows again writes nothing. To find those partitions, only
+    keys and checksums are shuffled.
     """
+    keys, partition = list(keys), table.partition_by
     if table.current() is None:
         table.replace(rows)
-        return partitions_of(rows, table)
-    stored, keys, partition = table.read(), list(keys), table.partition_by
-    whole_row = f"struct({', '.join(stored.columns)})"
-    changes = (
-        rows.selectExpr(*keys, f"{whole_row} AS new_row")
-        .join(stored.selectExpr(*keys, f"{whole_row} AS old_row"), keys, "left")
-        .where("NOT (new_row <=> old_row)")
-        .selectExpr(f"explode(array_compact(array(new_row.{partition}, old_row.{partition}))) AS {partition}")
-    )
-    touched = partitions_of(changes, table)
-    if touched:
-        unaffected = table.read(touched).join(rows.select(keys), keys, "left_anti").select(stored.columns)
+        return rows.selectExpr(*keys, "false AS was_stored")
+    stored = table.read()
+    checksum = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in stored.columns)})"
+    place = f"struct({partition}, {checksum} AS checksum)"
+    matches = rows.selectExpr(*keys, f"{place} AS new").join(stored.selectExpr(*keys, f"{place} AS old"), keys, "left")
+    matches = materialize(matches, "matches")
+
+    both_places = f"explode(array(new.{partition}, coalesce(old, new).{partition})) AS {partition}"
+    if touched := partitions_of(matches.where("NOT (new <=> old)").selectExpr(both_places), table):
+        replaced = materialize(matches.where("old IS NOT NULL").select(keys), "replaced")
+        unaffected = lookup(table.read(touched), replaced, keys, "left_anti").select(stored.columns)
         table.replace(unaffected.unionByName(rows.where(rows[partition].isin(touched))), touched)
-    return touched
+    return matches.selectExpr(*keys, "old IS NOT NULL AS was_stored")

@@ -61,7 +61,5 @@ def merge_claims(table: PublishedTable, delivery: DataFrame) -> DataFrame:
     Returns each delivered key with its ``merge_action``: 'inserted' or 'replaced'.
     """
     claims = materialize(with_month(current_claims(delivery)), "delivery")
-    known_before = table.read().selectExpr(CLAIM_KEY, "true AS known")
-    upsert(table, claims, [CLAIM_KEY])
-    actions = claims.select(CLAIM_KEY).join(known_before, CLAIM_KEY, "left")
-    return actions.selectExpr(CLAIM_KEY, "if(known, 'replaced', 'inserted') AS merge_action")
+    merged = upsert(table, claims, [CLAIM_KEY])
+    return merged.selectExpr(CLAIM_KEY, "if(was_stored, 'replaced', 'inserted') AS merge_action")

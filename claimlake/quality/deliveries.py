@@ -6,7 +6,7 @@ from claimlake.functions import named
 from claimlake.operators.joins import lookup, union_all
 from claimlake.quality.checks import column_profile
 from claimlake.session import materialize
-from claimlake.sources.bronze import file_headers, read_records
+from claimlake.sources.bronze import file_headers, read_fields, read_records
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.landing import ATTEMPT_ORDER, FILE_KEY, USABLE
 from claimlake.sources.manifest import SOURCE_ARRAY, SOURCES
@@ -68,13 +68,10 @@ def detect_schemas(lake: Lake, receipts: DataFrame) -> DataFrame:
     tables use declared types rather than detected ones.
     """
     files = _landed_files(lake, receipts)
-    width = files.selectExpr("greatest(max(last_position), 1)").first()[0]
     types = [*TYPE_PATTERNS, "string"]
     matches = " ".join(f"WHEN value RLIKE r'{rule}' THEN {rank}" for rank, rule in enumerate(TYPE_PATTERNS.values()))
     values = (
-        read_records(lake, files, width)
-        .selectExpr("archive_id", "posexplode_outer(fields) AS (offset, value)")
-        .where("value IS NOT NULL")
+        read_fields(lake, files)
         .groupBy("archive_id", "offset")
         .agg(
             *named(

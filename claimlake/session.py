@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares the claims a sort when every partition of the other side of a join measures below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs share most of their generated code, so keeping it compiled pays off from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

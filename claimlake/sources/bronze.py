@@ -7,14 +7,15 @@ only the positions at which a selected column occurs in some file.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import named
+from claimlake.operators.joins import lookup
 from claimlake.session import map_concurrently
-from claimlake.sources.delimited import IS_RECORD, READ_OPTIONS, field_value, positional_schema
+from claimlake.sources.delimited import IS_RECORD, READ_OPTIONS, positional_schema, without_cr
 from claimlake.sources.file_udfs import read_header
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.manifest import SOURCES, Source
@@ -33,6 +34,8 @@ Positions = Mapping[int, bool]
 def file_headers(lake: Lake) -> DataFrame:
     """One row per landed file, with the column names in its header."""
     files = lake.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(_source_folders(lake))
+    # Only first lines are read, so the size of the files is no reason for more tasks.
+    files = files.coalesce(lake.spark.sparkContext.defaultParallelism)
     return files.select(*named(file_path=SCANNED_FILE), read_header(F.col("path")).alias("header")).selectExpr(
         "file_path",
         "split_part(file_path, '/', 3) AS source",
@@ -62,11 +65,22 @@ def register_parquet_sources(lake: Lake, folder: str) -> None:
 
 
 def read_records(lake: Lake, headers: DataFrame, width: int = 1) -> DataFrame:
-    """The records of all files in ``headers``: the header's columns, and the first ``width`` fields as ``fields``."""
+    """The data records of all files in ``headers``: the header's row, and the first ``width`` fields as they stand."""
     reader = lake.spark.read.schema(positional_schema(width)).options(**READ_OPTIONS, pathGlobFilter="*.csv")
     records = reader.csv(_source_folders(lake)).selectExpr("*", f"{SCANNED_FILE} AS file_path")
-    fields = ", ".join(field_value(position) for position in range(1, width + 1))
-    return records.join(headers, "file_path").where(IS_RECORD).selectExpr(*headers.columns, f"array({fields}) AS fields")
+    return lookup(records, headers, "file_path", "inner").where(IS_RECORD)
+
+
+def read_fields(lake: Lake, headers: DataFrame) -> DataFrame:
+    """Every non-empty field of the files in ``headers``: the header's row, the ``offset`` from 0 and the ``value``."""
+    width = headers.selectExpr("greatest(max(last_position), 1)").first()[0]
+    fields = ", ".join(f"field_{position}" for position in range(1, width + 1))
+    return (
+        read_records(lake, headers, width)
+        .selectExpr(*headers.columns, f"posexplode(array({fields})) AS (offset, field)")
+        .selectExpr(*headers.columns, "offset", f"{without_cr('field', 'offset + 1')} AS value")
+        .where("value IS NOT NULL")
+    )
 
 
 def _source_folders(lake: Lake) -> list[str]:
@@ -95,32 +109,30 @@ def _register_csv_source(lake: Lake, source: Source, positions: Mapping[str, Pos
         lake.unregister(BRONZE, fields_table, location)
     options = {**READ_OPTIONS, "pathGlobFilter": "*.csv"}
     lake.register_files(BRONZE, fields_table, location, positional_schema(width), "csv", options)
+    lake.create_view(BRONZE, source.bronze_table, _typed_view(lake, source, fields_table, positions))
+
 
+def _typed_view(lake: Lake, source: Source, fields_table: str, positions: Mapping[str, Positions]) -> str:
+    values = {name: _typed_value(name, kind, positions.get(name, {})) for name, kind in source.columns.items()}
     lookups = ", ".join(f"array_position(lower_names, '{name}') AS {name}_at" for name in source.columns)
-    columns = _typed_columns(source, positions)
-    lake.create_view(
-        BRONZE,
-        source.bronze_table,
-        f"""
-        SELECT {", ".join(columns)}
+    # Parsing a date mentions its number many times. Passing the number through a one-row generator keeps the
+    # optimizer from putting a cast of the text in place of every mention.
+    dates = source.date_columns
+    return f"""
+        SELECT {", ".join(name if name in dates else f"{value} AS {name}" for name, value in values.items())}
         FROM (SELECT *, {SCANNED_FILE} AS file_path FROM {lake.name(BRONZE, fields_table)})
         JOIN (
             SELECT file_path, crlf, last_position, {lookups}
             FROM {lake.name(BRONZE, HEADERS_TABLE)} WHERE source = '{source.name}'
         ) USING (file_path)
+        LATERAL VIEW stack(1, {", ".join(values[name] for name in dates)}) dates AS {", ".join(dates)}
         WHERE {IS_RECORD}
-        """,
-    )
+    """
 
 
-def _typed_columns(source: Source, positions: Mapping[str, Positions]) -> Sequence[str]:
-    columns = []
-    for name, kind in source.columns.items():
-        choices = [f"WHEN {at} THEN {field_value(at, last)}" for at, last in sorted(positions.get(name, {}).items())]
-        text = f"CASE {name}_at {' '.join(choices)} END" if choices else "NULL"
-        value = f"try_cast({text} AS {kind})"
-        if kind == "double":
-            # 'NaN' and 'Infinity' can be cast, but are no amounts. Spark orders NaN above infinity.
-            value = f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
-        columns.append(f"{value} AS {name}")
-    return columns
+def _typed_value(name: str, kind: str, positions: Positions) -> str:
+    fields = {at: without_cr(f"field_{at}", at) if last else f"field_{at}" for at, last in sorted(positions.items())}
+    choices = " ".join(f"WHEN {at} THEN {field}" for at, field in fields.items())
+    value = f"try_cast({f'CASE {name}_at {choices} END' if choices else 'NULL'} AS {kind})"
+    # 'NaN' and 'Infinity' can be cast, but are no amounts. Spark orders NaN above infinity.
+    return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END" if kind == "double" else value

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions import named
-from claimlake.sources.delimited import IS_RECORD, READ_OPTIONS, field_value, positional_schema
+from claimlake.sources.delimited import IS_RECORD, READ_OPTIONS, positional_schema, without_cr
 from claimlake.sources.file_udfs import read_header
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.tables import DIAGNOSIS_CODES
@@ -21,7 +21,7 @@ def read_code_list(spark: SparkSession, path: str) -> DataFrame:
         records.selectExpr("*", "_metadata.file_path", "2 AS last_position")
         .join(headers, "file_path")
         .where(IS_RECORD)
-        .select(*named(icd9_code="field_1", description=field_value(2)))
+        .select(*named(icd9_code="field_1", description=without_cr("field_2", 2)))
     )
 
 

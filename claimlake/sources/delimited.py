@@ -13,13 +13,10 @@ WRITE_OPTIONS = {**QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 IS_RECORD = r"NOT (crlf AND field_1 <=> '\r')"
 
 
-def field_value(position: int, may_be_last: bool = True) -> str:
-    """The text of a record's field, counted from 1; null if the field is empty."""
-    name = f"field_{position}"
-    if not may_be_last:
-        return name
-    trailing_cr = rf"crlf AND last_position = {position} AND endswith({name}, '\r')"
-    return f"if({trailing_cr}, nullif(left({name}, length({name}) - 1), ''), {name})"
+def without_cr(field: str, position: int | str) -> str:
+    """The text of the field at a position, counted from 1; null if the field is empty."""
+    trailing_cr = rf"crlf AND last_position = {position} AND endswith({field}, '\r')"
+    return f"if({trailing_cr}, nullif(substr({field}, 1, length({field}) - 1), ''), {field})"
 
 
 def positional_schema(width: int) -> str:
