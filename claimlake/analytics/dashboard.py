@@ -1,73 +1,73 @@
 """The dashboard's questions: where the money goes, which conditions cost most, and what patients pay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions import age_band, mean, month_start, named, round_to_cents, total
+from claimlake.functions import age_band, mean, round_to_cents
+from claimlake.models.measures import claim_count, claim_month, total_patient_cost, total_payment
 from claimlake.operators.joins import lookup
 from claimlake.operators.ranking import top_per_key
 
 TIME_GRAINS = ("day", "week", "month", "quarter", "year")
 
-SPEND = {"claim_count": "count(*)", "total_payment": total("payment_amt")}
-SPEND_AND_COST = {**SPEND, "total_patient_cost": total("total_patient_cost")}
-
 
 def spend_by_state(fact: DataFrame) -> DataFrame:
     """Claims and insurer payment per state. Patients of unknown state form one group."""
-    return fact.groupBy("state_code").agg(*named(**SPEND))
+    return fact.groupBy("state_code").agg(claim_count(), total_payment())
 
 
 def monthly_state_spend(fact: DataFrame) -> DataFrame:
     """Claims, insurer payment and patient cost per month and state."""
-    return fact.groupBy(*named(claim_month=month_start("claims_start_date")), "state_code").agg(*named(**SPEND_AND_COST))
+    return fact.groupBy(claim_month(), "state_code").agg(claim_count(), total_payment(), total_patient_cost())
 
 
 def daily_totals(fact: DataFrame) -> DataFrame:
     """Claims, insurer payment and patient cost per day and claim category."""
-    return fact.groupBy("claims_start_date", "claim_category").agg(*named(**SPEND_AND_COST))
+    return fact.groupBy("claims_start_date", "claim_category").agg(claim_count(), total_payment(), total_patient_cost())
 
 
 def cost_by_diagnosis(fact: DataFrame) -> DataFrame:
     """Claims and mean insurer payment per primary diagnosis and description."""
     diagnoses = fact.groupBy("primary_diagnosis_code", "primary_diagnosis_description")
-    return diagnoses.agg(*named(claim_count="count(*)", avg_payment=mean("payment_amt")))
+    return diagnoses.agg(claim_count(), mean("payment_amt").alias("avg_payment"))
 
 
 def top_diagnoses(fact: DataFrame, count: int = 20) -> DataFrame:
     """The diagnoses with the highest mean payment, ranked. Only the rows that made the cut are numbered in one task."""
-    costs = cost_by_diagnosis(fact.where("primary_diagnosis_code IS NOT NULL"))
-    order = ["-round(avg_payment, 6)", "primary_diagnosis_code", "primary_diagnosis_description"]
-    top = costs.orderBy([F.expr(key).asc_nulls_last() for key in order]).limit(count)
-    numbering = f"row_number() OVER (ORDER BY {', '.join(f'{key} NULLS LAST' for key in order)})"
-    return top.selectExpr(f"bigint({numbering}) AS cost_rank", "*")
+    costs = cost_by_diagnosis(fact.where(F.col("primary_diagnosis_code").isNotNull()))
+    order = [
+        F.round("avg_payment", 6).desc(),
+        F.asc("primary_diagnosis_code"),
+        F.asc_nulls_last("primary_diagnosis_description"),
+    ]
+    rank = F.row_number().over(Window.orderBy(order)).cast("long")
+    return costs.orderBy(order).limit(count).select(rank.alias("cost_rank"), "*")
 
 
 def patient_cost_trend(fact: DataFrame, grain: str = "month") -> DataFrame:
-    """Claims and out-of-pocket cost over time, in ``claim_<grain>``: the first day of each day, week, month, …"""
+    """Claims and out-of-pocket cost over time. The column ``claim_<grain>`` holds the first day of each period."""
     if grain not in TIME_GRAINS:
         raise ValueError(f"The grain must be one of {', '.join(TIME_GRAINS)}, not {grain!r}.")
-    period = "claims_start_date" if grain == "day" else f"trunc(claims_start_date, '{grain}')"
-    periods = fact.groupBy(*named(**{f"claim_{grain}": period}))
-    return periods.agg(*named(claim_count="count(*)", total_patient_cost=total("total_patient_cost")))
+    period = F.col("claims_start_date") if grain == "day" else F.trunc("claims_start_date", grain)
+    return fact.groupBy(period.alias(f"claim_{grain}")).agg(claim_count(), total_patient_cost())
 
 
 def cost_by_age(fact: DataFrame) -> DataFrame:
     """The claims of patients of known age, with their age band and their out-of-pocket cost in whole cents."""
-    return fact.where("patient_age_at_claim IS NOT NULL").selectExpr(
+    return fact.where(F.col("patient_age_at_claim").isNotNull()).select(
         "medical_claim_pk",
         "patient_id",
         "claim_category",
         "gender",
-        f"{age_band('patient_age_at_claim')} AS age_band",
+        age_band("patient_age_at_claim").alias("age_band"),
         "patient_age_at_claim",
-        f"{round_to_cents('total_patient_cost')} AS total_patient_cost",
+        round_to_cents("total_patient_cost").alias("total_patient_cost"),
     )
 
 
 def age_vs_cost(fact: DataFrame) -> DataFrame:
     """Every point of the scatter plot of age against out-of-pocket cost, with the number of claims at it."""
-    return cost_by_age(fact).groupBy("patient_age_at_claim", "total_patient_cost").agg(*named(claim_count="count(*)"))
+    return cost_by_age(fact).groupBy("patient_age_at_claim", "total_patient_cost").agg(claim_count())
 
 
 def age_cost_sample(fact: DataFrame, per_stratum: int = 200) -> DataFrame:
@@ -77,52 +77,38 @@ def age_cost_sample(fact: DataFrame, per_stratum: int = 200) -> DataFrame:
     """
     stratum = ["claim_category", "age_band"]
     points = cost_by_age(fact).drop("patient_id", "gender").distinct()
-    order = "medical_claim_pk, patient_age_at_claim, total_patient_cost"
-    drawn = top_per_key(points, stratum, order, per_stratum, rank="draw")
-    weights = points.groupBy(stratum).agg(*named(sample_weight=f"count(*) / least(count(*), {per_stratum})"))
-    return lookup(drawn, weights, stratum, "inner").selectExpr(*points.columns, "sample_weight")
+    order = ["medical_claim_pk", "patient_age_at_claim", "total_patient_cost"]
+    drawn = top_per_key(points, stratum, order, per_stratum)
+    weights = points.groupBy(stratum).agg(F.greatest(F.count("*") / per_stratum, F.lit(1.0)).alias("sample_weight"))
+    return lookup(drawn, weights, stratum).select(*points.columns, "sample_weight")
 
 
 def age_band_profile(fact: DataFrame) -> DataFrame:
     """Claims, their share, and the mean and highest out-of-pocket cost per five-year age band."""
-    bands = fact.groupBy(*named(age_band=age_band("patient_age_at_claim"))).agg(
-        *named(
-            claim_count="count(*)",
-            avg_patient_cost=mean("total_patient_cost"),
-            max_patient_cost="max(total_patient_cost)",
-        )
+    bands = fact.groupBy(age_band("patient_age_at_claim").alias("age_band")).agg(
+        claim_count(),
+        mean("total_patient_cost").alias("avg_patient_cost"),
+        F.max("total_patient_cost").alias("max_patient_cost"),
     )
     # The window sees one row per band, and four-digit years allow fewer than 2,000 bands.
-    share = "claim_count / sum(claim_count) OVER () AS claim_share"
-    return bands.selectExpr("age_band", "claim_count", share, "avg_patient_cost", "max_patient_cost")
+    share = F.col("claim_count") / F.sum("claim_count").over(Window.partitionBy())
+    return bands.select("age_band", "claim_count", share.alias("claim_share"), "avg_patient_cost", "max_patient_cost")
 
 
 def age_cost_regression(fact: DataFrame) -> DataFrame:
     """The least-squares line of out-of-pocket cost on age, per claim category and gender, from one aggregation."""
-    age, cost = "patient_age_at_claim", "total_patient_cost"
-    moments = (
+    age, cost = F.col("patient_age_at_claim"), F.col("total_patient_cost")
+    # Rounding can leave a tiny variance where all values are equal, so their extremes decide whether they vary.
+    ages_vary, costs_vary = F.min(age) < F.max(age), F.min(cost) < F.max(cost)
+    covariance = F.covar_pop(age, cost)
+    slope = F.when(ages_vary & costs_vary, F.try_divide(covariance, F.var_pop(age))).when(ages_vary, 0.0)
+    return (
         cost_by_age(fact)
         .groupBy("claim_category", "gender")
         .agg(
-            *named(
-                claim_count="count(*)",
-                ages_vary=f"min({age}) < max({age})",
-                costs_vary=f"min({cost}) < max({cost})",
-                mean_age=f"avg({age})",
-                mean_cost=mean(cost),
-                age_variance=f"var_pop({age})",
-                cost_variance=f"var_pop({cost})",
-                covariance=f"covar_pop({age}, {cost})",
-            )
+            claim_count(),
+            slope.alias("slope"),
+            (mean(cost) - F.avg(age) * slope).alias("intercept"),
+            F.when(costs_vary, F.try_divide(slope * covariance, F.var_pop(cost))).alias("r_squared"),
         )
     )
-    slope = "CASE WHEN ages_vary THEN if(costs_vary, try_divide(covariance, age_variance), 0D) END"
-    r_squared = "try_divide(covariance * covariance, age_variance * cost_variance)"
-    return moments.selectExpr(
-        "claim_category",
-        "gender",
-        "claim_count",
-        f"{slope} AS slope",
-        f"mean_cost - mean_age * {slope} AS intercept",
-        f"CASE WHEN ages_vary AND costs_vary THEN {r_squared} END AS r_squared",
-    )

@@ -1,10 +1,11 @@
 """Diagnoses: which draw the money, and which occur together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.analytics.dashboard import SPEND
-from claimlake.functions import named, ratio_to_positive, round_to_cents, total
+from claimlake.functions import ratio_to_positive, round_to_cents, total, year_of
 from claimlake.models.marts import PERIOD_END, PERIOD_START
+from claimlake.models.measures import claim_count, total_payment
 from claimlake.models.staging import has_ids
 from claimlake.operators.itemsets import frequent_itemsets
 from claimlake.operators.overlap import shared_groups
@@ -12,34 +13,33 @@ from claimlake.operators.ranking import top_per_key
 from claimlake.session import materialize
 from claimlake.sources.manifest import INPATIENT, INPATIENT_DIAGNOSES
 
+CODE = "primary_diagnosis_code"
+
 
 def top_diagnoses_per_state(fact: DataFrame, count: int = 5) -> DataFrame:
     """The primary diagnoses with the highest total payment in each state, ranked."""
-    code = "primary_diagnosis_code"
-    spend = fact.where(f"{code} IS NOT NULL").groupBy("state_code", code).agg(*named(**SPEND))
-    top = top_per_key(spend, ["state_code"], f"total_payment DESC, {code}", count, rank="spend_rank")
-    return top.selectExpr("state_code", "spend_rank", code, *SPEND)
+    spend = fact.where(F.col(CODE).isNotNull()).groupBy("state_code", CODE).agg(claim_count(), total_payment())
+    top = top_per_key(spend, ["state_code"], [F.desc("total_payment"), CODE], count)
+    return top.select("state_code", F.col("rank").alias("spend_rank"), CODE, "claim_count", "total_payment")
 
 
 def diagnosis_spend_growth(fact: DataFrame) -> DataFrame:
     """Each diagnosis's payments against the year before, including diagnoses that are new or have gone."""
-    yearly = fact.groupBy("primary_diagnosis_code", *named(year="bigint(year(claims_start_date))")).agg(*named(**SPEND))
-    compared = (
-        yearly.selectExpr("*", "explode(array(year, year + 1)) AS claim_year")
-        .where(f"claim_year > {PERIOD_START.year} AND claim_year <= {PERIOD_END.year}")
-        .groupBy("primary_diagnosis_code", "claim_year")
+    yearly = fact.groupBy(CODE, year_of("claims_start_date").alias("year")).agg(claim_count(), total_payment())
+    is_current = F.col("year") == F.col("claim_year")
+    return (
+        yearly.withColumn("claim_year", F.explode(F.array("year", F.col("year") + 1)))
+        .where(F.col("claim_year").between(PERIOD_START.year + 1, PERIOD_END.year))
+        .groupBy(CODE, "claim_year")
         .agg(
-            *named(
-                claim_count="sum(if(year = claim_year, claim_count, 0))",
-                prior_count="sum(if(year < claim_year, claim_count, 0))",
-                total_payment=total("total_payment", where="year = claim_year"),
-                prior_payment=total("total_payment", where="year < claim_year"),
-            )
+            F.sum(F.when(is_current, F.col("claim_count")).otherwise(0)).alias("claim_count"),
+            F.sum(F.when(~is_current, F.col("claim_count")).otherwise(0)).alias("prior_count"),
+            total("total_payment", where=is_current).alias("total_payment"),
+            total("total_payment", where=~is_current).alias("prior_payment"),
         )
+        .withColumn("payment_change", round_to_cents(F.col("total_payment") - F.col("prior_payment")))
+        .withColumn("growth_rate", ratio_to_positive("payment_change", "prior_payment"))
     )
-    change = round_to_cents("total_payment - prior_payment")
-    growth = ratio_to_positive(change, "prior_payment")
-    return compared.selectExpr("*", f"{change} AS payment_change", f"{growth} AS growth_rate")
 
 
 def diagnosis_pairs(fact: DataFrame, min_patients: int = 5, one_in: int = 1000) -> DataFrame:
@@ -47,17 +47,17 @@ def diagnosis_pairs(fact: DataFrame, min_patients: int = 5, one_in: int = 1000)
 
     A pair needs ``min_patients`` patients, and one in ``one_in`` of all patients who have a diagnosis.
     """
-    coded = fact.where("primary_diagnosis_code IS NOT NULL")
-    histories = coded.selectExpr("patient_id AS group_id", "primary_diagnosis_code AS item").distinct()
-    histories = materialize(histories, "patient-diagnoses")
+    histories = fact.where(F.col(CODE).isNotNull()).select("patient_id", CODE).distinct()
+    histories = materialize(histories.toDF("group_id", "item"), "patient-diagnoses")
     patients = histories.select("group_id").distinct().count()
-    return shared_groups(histories, _threshold(patients, min_patients, one_in)).selectExpr(
-        "item_a AS code_a",
-        "item_b AS code_b",
-        "shared AS patient_count",
-        "groups_a AS patients_a",
-        "groups_b AS patients_b",
-        f"double(shared) * {patients} / (double(groups_a) * groups_b) AS lift",
+    expected = F.col("groups_a") / max(patients, 1) * F.col("groups_b")
+    return shared_groups(histories, _threshold(patients, min_patients, one_in)).select(
+        F.col("item_a").alias("code_a"),
+        F.col("item_b").alias("code_b"),
+        F.col("shared").alias("patient_count"),
+        F.col("groups_a").alias("patients_a"),
+        F.col("groups_b").alias("patients_b"),
+        (F.col("shared") / expected).alias("lift"),
     )
 
 
@@ -68,17 +68,16 @@ def frequent_diagnosis_sets(raw_inpatient: DataFrame, min_claims: int = 3, one_i
     """
     contents = (
         raw_inpatient.where(has_ids(INPATIENT))
-        .selectExpr("clm_id AS basket_id", f"explode(array({', '.join(INPATIENT_DIAGNOSES)})) AS item")
-        .where("item IS NOT NULL")
-        .distinct()
+        .select(F.col("clm_id").alias("basket_id"), F.explode(F.array(*INPATIENT_DIAGNOSES)).alias("item"))
+        .where(F.col("item").isNotNull())
     )
-    contents = materialize(contents, "claim-diagnoses")
+    contents = materialize(contents.distinct(), "claim-diagnoses")
     claims = contents.select("basket_id").distinct().count()
-    return frequent_itemsets(contents, _threshold(claims, min_claims, one_in)).selectExpr(
-        "array_join(items, '|') AS codes",
-        "bigint(size(items)) AS set_size",
-        "baskets AS claim_count",
-        f"baskets / {claims} AS support",
+    return frequent_itemsets(contents, _threshold(claims, min_claims, one_in)).select(
+        F.array_join("items", "|").alias("codes"),
+        F.size("items").cast("long").alias("set_size"),
+        F.col("baskets").alias("claim_count"),
+        (F.col("baskets") / max(claims, 1)).alias("support"),
     )
 
 

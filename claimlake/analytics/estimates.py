@@ -1,10 +1,12 @@
-"""One-pass estimates from mergeable sketches. Only sketches of a fixed size are shuffled, never the values."""
+"""One-pass estimates from mergeable sketches. Only sketches of a bounded size are shuffled, never the values."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import month_start, named
+from claimlake.functions import explode_rows, record
+from claimlake.models.measures import claim_count, claim_month
 
 # 2^14 hashes per sketch: exact up to 16,384 patients, and a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
@@ -26,51 +28,56 @@ def distinct_patients(fact: DataFrame) -> DataFrame:
     Monthly theta sketches are merged into the longer periods. A theta sketch keeps the smallest hashes, so its
     estimate does not depend on the order or the repetition of rows.
     """
-    monthly = fact.groupBy("state_code", *named(month=month_start("claims_start_date"))).agg(
-        # The sketch would pass over an empty string, so it is fed the id's hash.
-        *named(claims="count(*)", patients=f"theta_sketch_agg(xxhash64(patient_id), {DISTINCT_SKETCH_BITS})")
-    )
-    periods = "explode(array(date_format(month, 'yyyy-MM'), string(year(month)), 'all')) AS period"
-    estimate = f"theta_sketch_estimate(theta_union_agg(patients, {DISTINCT_SKETCH_BITS}))"
+    # The sketch would pass over an empty string, so it is fed the id's hash.
+    sketch = F.theta_sketch_agg(F.xxhash64("patient_id"), DISTINCT_SKETCH_BITS)
+    monthly = fact.groupBy("state_code", claim_month()).agg(claim_count(), sketch.alias("patients"))
+    periods = F.array(F.date_format("claim_month", "yyyy-MM"), F.date_format("claim_month", "yyyy"), F.lit("all"))
     return (
-        monthly.selectExpr("*", periods)
+        monthly.withColumn("period", F.explode(periods))
         .groupBy("state_code", "period")
-        .agg(*named(claim_count="sum(claims)", patient_estimate=estimate))
+        .agg(
+            F.sum("claim_count").alias("claim_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("patients", DISTINCT_SKETCH_BITS)).alias("patient_estimate"),
+        )
     )
 
 
 def payment_quantiles(fact: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Estimated payment quantiles per state and claim category. Each estimate is a payment that occurs."""
-    fractions = ", ".join(f"{percent} / 100" for percent in percents)
-    groups = fact.groupBy("state_code", "claim_category").agg(
-        *named(
-            claim_count="count(*)",
-            estimates=f"percentile_approx(payment_amt, array({fractions}), {QUANTILE_ACCURACY})",
-        )
+    estimates = F.percentile_approx("payment_amt", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    groups = fact.groupBy("state_code", "claim_category").agg(claim_count(), estimates.alias("estimates"))
+    quantiles = explode_rows(
+        record(quantile_pct=F.lit(percent).cast("long"), payment_estimate=F.col("estimates")[offset])
+        for offset, percent in enumerate(percents)
     )
-    labels = f"posexplode(array({', '.join(f'{percent}L' for percent in percents)})) AS (offset, quantile_pct)"
-    return groups.selectExpr("*", labels).selectExpr(
-        "state_code", "claim_category", "quantile_pct", "claim_count", "estimates[offset] AS payment_estimate"
+    return groups.select("*", quantiles).select(
+        "state_code", "claim_category", "quantile_pct", "claim_count", "payment_estimate"
     )
 
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str] = HEAVY_HITTER_COLUMNS, share: float = 0.01) -> DataFrame:
     """The values that fill at least ``share`` of a column's non-null rows, and none that fill less than half that."""
-    stacked = ", ".join(f"'{name}', string({name})" for name in columns)
-    partial = (
-        rows.selectExpr(*columns, f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
-        .selectExpr("merge_group", f"stack({len(columns)}, {stacked}) AS (column_name, value)")
-        .where("value IS NOT NULL")
+    counters = F.lit(FREQUENCY_COUNTERS)
+    merge_group = (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+    sketches = (
+        rows.select(merge_group, *(F.col(name).cast("string") for name in columns))
+        .unpivot("merge_group", list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
         .groupBy("column_name", "merge_group")
-        .agg(*named(filled="count(*)", sketch=f"approx_top_k_accumulate(value, {FREQUENCY_COUNTERS})"))
-    )
-    merged = partial.groupBy("column_name").agg(
-        *named(value_total="sum(filled)", sketch=f"approx_top_k_combine(sketch, {FREQUENCY_COUNTERS})")
+        .agg(
+            F.count("*").alias("value_total"),
+            F.call_function("approx_top_k_accumulate", F.col("value"), counters).alias("sketch"),
+        )
+        .groupBy("column_name")
+        .agg(
+            F.sum("value_total").alias("value_total"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        )
     )
-    # Cutting midway between the two shares leaves the sketch's error room on either side.
-    cut = 0.75 * share
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
     return (
-        merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))")
-        .where(f"count >= {cut} * value_total")
-        .selectExpr("column_name", "item AS key_value", "value_total", "count AS count_estimate")
+        sketches.select("*", F.inline(most_frequent).alias("key_value", "count_estimate"))
+        # Cutting midway between the two shares leaves the sketch's error room on either side.
+        .where(F.col("count_estimate") >= F.col("value_total") * (0.75 * share))
+        .select("column_name", "key_value", "value_total", "count_estimate")
     )

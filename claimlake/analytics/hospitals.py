@@ -1,14 +1,15 @@
-"""Hospitals: their prices, their readmissions, and the cost of an episode of care."""
+"""Hospitals: their prices, their beds, their readmissions, and the cost of an episode of care."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.functions import between, mean, month_start, named, ratio_to_positive, total
+from claimlake.functions import all_present, explode_rows, mean, month_start, ratio_to_positive, record, total, year_of
 from claimlake.models.marts import PERIOD_END, PERIOD_START
-from claimlake.models.stays import HAS_SPAN, READMISSION_DAYS, READMITTED
+from claimlake.models.stays import READMISSION_DAYS, has_span, readmitted
 from claimlake.operators.intervals import fill_calendar, mark_runs
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, union_padded
 
 # Later discharges cannot be followed for the full number of days within the reporting period.
 LAST_FOLLOWED_DISCHARGE = PERIOD_END - timedelta(days=READMISSION_DAYS)
@@ -16,30 +17,29 @@ LAST_FOLLOWED_DISCHARGE = PERIOD_END - timedelta(days=READMISSION_DAYS)
 
 def drg_benchmark(inpatient: DataFrame) -> DataFrame:
     """Each hospital's payments and days of stay against what its mix of diagnosis-related groups predicts."""
-    claims = inpatient.where("provider_institution_id IS NOT NULL AND drg_code IS NOT NULL")
+    claims = inpatient.where(all_present("provider_institution_id", "drg_code"))
     case_mix = claims.groupBy("provider_institution_id", "drg_code").agg(
-        *named(
-            claims="count(*)",
-            payment=total("payment_amt"),
-            claims_with_days="count(length_of_stay_days)",
-            days="sum(length_of_stay_days)",
-        )
+        F.count("*").alias("claims"),
+        total("payment_amt").alias("payment"),
+        F.count("length_of_stay_days").alias("claims_with_days"),
+        F.sum("length_of_stay_days").alias("days"),
+    )
+    norms = claims.groupBy("drg_code").agg(
+        mean("payment_amt").alias("usual_payment"), F.avg("length_of_stay_days").alias("usual_days")
     )
-    norms = claims.groupBy("drg_code").agg(*named(usual_payment=mean("payment_amt"), usual_days="avg(length_of_stay_days)"))
-    expected_payment = "sum(claims * usual_payment)"
+    expected_payment = F.sum(F.col("claims") * F.col("usual_payment"))
     return (
-        lookup(case_mix, norms, "drg_code", "inner")
+        lookup(case_mix, norms, "drg_code")
         .groupBy("provider_institution_id")
         .agg(
-            *named(
-                claim_count="sum(claims)",
-                observed_payment=total("payment"),
-                expected_payment=expected_payment,
-                payment_ratio=ratio_to_positive(total("payment"), expected_payment),
-                observed_days="coalesce(sum(days), 0)",
-                expected_days="coalesce(sum(claims_with_days * usual_days), 0)",
-            )
+            F.sum("claims").alias("claim_count"),
+            total("payment").alias("observed_payment"),
+            expected_payment.alias("expected_payment"),
+            ratio_to_positive(total("payment"), expected_payment).alias("payment_ratio"),
+            F.sum("days").alias("observed_days"),
+            F.sum(F.col("claims_with_days") * F.col("usual_days")).alias("expected_days"),
         )
+        .fillna(0, ["observed_days", "expected_days"])
     )
 
 
@@ -49,68 +49,71 @@ def bed_occupancy(inpatient: DataFrame) -> DataFrame:
     A patient occupies a bed from the day of admission until the day before discharge, and counts once however many
     claims cover the night. Spans become +1 and -1 on their two ends, so a long stay is never spelled out by day.
     """
+    bed = ["hospital_id", "patient_id"]
     spans = (
-        inpatient.where(f"provider_institution_id IS NOT NULL AND {HAS_SPAN}")
-        .groupBy(*named(bed="struct(provider_institution_id, patient_id)"), "admission_date")
-        .agg(*named(discharge_date="max(discharge_date)"))
+        inpatient.withColumnRenamed("provider_institution_id", "hospital_id")
+        .where(F.col("hospital_id").isNotNull() & has_span())
+        .groupBy(*bed, "admission_date")
+        .agg(F.max("discharge_date").alias("discharge_date"))
     )
     visits = (
-        mark_runs(spans, "bed", "admission_date", "discharge_date")
-        .groupBy("bed", "run_start")
-        .agg(*named(run_end="max(discharge_date)"))
+        mark_runs(spans, bed, "admission_date", "discharge_date")
+        .groupBy(*bed, "run_start")
+        .agg(F.max("discharge_date").alias("run_end"))
     )
+    both_ends = explode_rows([record(day="run_start", change=F.lit(1)), record(day="run_end", change=F.lit(-1))])
     changes = (
-        visits.selectExpr("bed.provider_institution_id AS hospital_id", "stack(2, run_start, 1, run_end, -1) AS (day, step)")
-        .groupBy("hospital_id", *named(day=f"greatest(day, DATE '{PERIOD_START}')"))
-        .agg(*named(change="sum(step)"))
+        visits.select("hospital_id", both_ends)
+        .groupBy("hospital_id", F.greatest("day", F.lit(PERIOD_START)).alias("day"))
+        .agg(F.sum("change").alias("change"))
     )
-    nights = fill_calendar(changes, "hospital_id", "day", PERIOD_START, PERIOD_END).selectExpr(
-        "*", "sum(change) OVER (PARTITION BY hospital_id ORDER BY day) AS patients"
-    )
-    return nights.groupBy("hospital_id", *named(month=month_start("day"))).agg(
-        *named(patient_nights="sum(patients)", avg_patients="avg(patients)", peak_patients="max(patients)")
+    return (
+        fill_calendar(changes, "hospital_id", "day", PERIOD_START, PERIOD_END)
+        .withColumn("patients", F.sum("change").over(Window.partitionBy("hospital_id").orderBy("day")))
+        .groupBy("hospital_id", month_start("day").alias("month"))
+        .agg(
+            F.sum("patients").alias("patient_nights"),
+            F.avg("patients").alias("avg_patients"),
+            F.max("patients").alias("peak_patients"),
+        )
     )
 
 
 def readmission_rates(stays: DataFrame) -> DataFrame:
     """Per discharging hospital and year, the share of stays after which any hospital admits the patient in 30 days."""
     return (
-        stays.where(between("stay_end", PERIOD_START, LAST_FOLLOWED_DISCHARGE))
-        .groupBy("hospital_id", *named(discharge_year="bigint(year(stay_end))"))
-        .agg(*named(stay_count="count(*)", readmission_count=f"count_if({READMITTED})"))
-        .selectExpr("*", "readmission_count / stay_count AS readmission_rate")
+        stays.where(F.col("stay_end").between(PERIOD_START, LAST_FOLLOWED_DISCHARGE))
+        .groupBy("hospital_id", year_of("stay_end").alias("discharge_year"))
+        .agg(F.count("*").alias("stay_count"), F.count_if(readmitted()).alias("readmission_count"))
+        .withColumn("readmission_rate", F.col("readmission_count") / F.col("stay_count"))
     )
 
 
 def episode_costs(stays: DataFrame, carrier: DataFrame, days_after: int = 30) -> DataFrame:
     """Each stay's payment plus the physician claims during it and in the days after, until the next stay begins.
 
-    Stays and claim days are put on one timeline per patient, on which each claim day takes the latest stay before
-    it. That replaces a range join, and a timeline has at most two rows per calendar day.
+    Stays and claim days are put on one timeline per patient, on which each claim day takes the latest stay that has
+    begun. That replaces a range join, and a timeline has at most two rows per calendar day.
     """
+    admissions = stays.select("patient_id", F.col("stay_start").alias("day"), "stay_start", "stay_end", "total_payment")
     claim_days = (
-        carrier.where("claims_start_date IS NOT NULL")
-        .groupBy("patient_id", *named(day="claims_start_date"))
-        .agg(*named(claims="count(*)", payment=total("payment_amt")))
-    )
-    admissions = stays.selectExpr(
-        "patient_id", "stay_start AS day", "0L AS claims", "total_payment AS payment", "stay_start", "stay_end"
-    )
-    is_stay = "claims = 0"
-    so_far = "IGNORE NULLS OVER (PARTITION BY patient_id ORDER BY day, claims ROWS UNBOUNDED PRECEDING)"
-    timeline = admissions.unionByName(claim_days, allowMissingColumns=True).selectExpr(
-        *claim_days.columns, f"last(stay_start) {so_far} AS stay_start", f"last(stay_end) {so_far} AS stay_end"
+        carrier.groupBy("patient_id", F.col("claims_start_date").alias("day"))
+        .agg(F.count("*").alias("claims"), total("payment_amt").alias("payment"))
+        .where(F.col("day").isNotNull())
     )
+    # A patient's stays never overlap, so the latest start and the latest end belong to the same stay.
+    so_far = Window.partitionBy("patient_id").orderBy("day")
+    during = F.col("day") <= F.col("stay_end")
     return (
-        timeline.where(f"datediff(day, stay_end) <= {days_after}")
+        union_padded([admissions, claim_days])
+        .withColumns({name: F.max(name).over(so_far) for name in ("stay_start", "stay_end")})
+        .where(F.datediff("day", "stay_end") <= days_after)
         .groupBy("patient_id", "stay_start", "stay_end")
         .agg(
-            *named(
-                carrier_claims="sum(claims)",
-                stay_payment=total("payment", where=is_stay),
-                during_payment=total("payment", where=f"NOT ({is_stay}) AND day <= stay_end"),
-                after_payment=total("payment", where="day > stay_end"),
-                episode_payment=total("payment"),
-            )
+            F.coalesce(F.sum("claims"), F.lit(0)).alias("carrier_claims"),
+            total("total_payment").alias("stay_payment"),
+            total("payment", where=during).alias("during_payment"),
+            total("payment", where=~during).alias("after_payment"),
+            total(F.coalesce("total_payment", "payment")).alias("episode_payment"),
         )
     )

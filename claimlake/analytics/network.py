@@ -1,8 +1,9 @@
 """The provider network: who shares patients with whom, and to whom patients move on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
+from claimlake.functions import all_present, record
 from claimlake.operators.communities import find_communities
 from claimlake.operators.components import both_directions, connected_components
 from claimlake.operators.joins import lookup
@@ -19,29 +20,32 @@ MOST_LISTED_PROVIDERS = 8
 
 def shared_patients(provider_roles: DataFrame, min_patients: int = 3) -> DataFrame:
     """Every pair of providers who treat at least ``min_patients`` of the same patients, with their Jaccard index."""
-    treated = provider_roles.selectExpr("patient_id AS group_id", "provider_npi AS item").distinct()
-    return shared_groups(materialize(treated, "treated"), min_patients).selectExpr(
-        "item_a AS npi_a",
-        "item_b AS npi_b",
-        "shared AS shared_patients",
-        "shared / (groups_a + groups_b - shared) AS jaccard",
+    treated = provider_roles.select("patient_id", "provider_npi").distinct().toDF("group_id", "item")
+    treated_by_either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
+    return shared_groups(materialize(treated, "treated"), min_patients).select(
+        F.col("item_a").alias("npi_a"),
+        F.col("item_b").alias("npi_b"),
+        F.col("shared").alias("shared_patients"),
+        (F.col("shared") / treated_by_either).alias("jaccard"),
     )
 
 
 def network_components(providers: DataFrame, shared: DataFrame) -> DataFrame:
     """Each provider's network under the links of ``shared_patients``. A provider without links is a network alone."""
     components = connected_components(_stored_links(shared)).withColumnRenamed("node", "provider_npi")
-    return providers.join(components, "provider_npi", "left").selectExpr(
-        "provider_npi", "coalesce(label, provider_npi) AS network_id", "coalesce(size, 1) AS network_size"
+    return providers.join(components, "provider_npi", "left").select(
+        "provider_npi",
+        F.coalesce("label", "provider_npi").alias("network_id"),
+        F.coalesce("size", F.lit(1)).alias("network_size"),
     )
 
 
 def care_communities(shared: DataFrame) -> DataFrame:
     """Each linked provider's tightly knit community under the links of ``shared_patients``."""
     links = _stored_links(shared)
-    weights = both_directions(links).groupBy("node").agg(*named(link_weight="sum(weight)"))
+    weights = both_directions(links).groupBy("node").agg(F.sum("weight").alias("link_weight"))
     members = weights.join(find_communities(links), "node")
-    return members.selectExpr("node AS provider_npi", "link_weight", "label AS community_id")
+    return members.select(F.col("node").alias("provider_npi"), "link_weight", F.col("label").alias("community_id"))
 
 
 def referral_rank(carrier: DataFrame, most_listed: int = MOST_LISTED_PROVIDERS) -> DataFrame:
@@ -50,48 +54,54 @@ def referral_rank(carrier: DataFrame, most_listed: int = MOST_LISTED_PROVIDERS)
     Each provider seen on one of a patient's visit days refers to each other provider seen on the next, if that is
     at most 30 days later.
     """
-    visits = carrier.selectExpr("patient_id", "claims_start_date AS day", "provider_physician_npi AS node")
-    visits = materialize(visits.where("day IS NOT NULL AND node IS NOT NULL").distinct(), "visits")
-    placed = materialize(lookup(visits, _handovers(visits, most_listed), ["patient_id", "day"], "inner"), "visits")
+    visits = carrier.select(
+        "patient_id", F.col("claims_start_date").alias("day"), F.col("provider_physician_npi").alias("node")
+    )
+    visits = materialize(visits.where(all_present("day", "node")).distinct(), "visits")
+    placed = materialize(lookup(visits, _handovers(visits, most_listed), ["patient_id", "day"], "inner"), "handovers")
 
     def side(direction: str, dense: bool) -> DataFrame:
         """The visits on one side of a handover, which is named by its patient and its earlier day."""
-        chosen = placed.where(f"{direction}.dense = {dense}")
-        return chosen.selectExpr(f"struct(patient_id, {direction}.day) AS bundle", "node")
+        chosen = placed.where(F.col(f"{direction}.dense") == dense)
+        return chosen.select(F.struct("patient_id", f"{direction}.day").alias("bundle"), "node")
 
     links = (
         side("outgoing", dense=False)
         .toDF("bundle", "source")
         .join(side("incoming", dense=False).toDF("bundle", "target"), "bundle")
-        .where("source != target")
+        .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
-        .agg(*named(weight="count(*)"))
+        .agg(F.count("*").alias("weight"))
     )
     bundles = Bundles(senders=side("outgoing", dense=True), receivers=side("incoming", dense=True))
     ranks = pagerank(visits, materialize(links, "referrals"), None if bundles.senders.isEmpty() else bundles)
-    return ranks.selectExpr("node AS provider_npi", "weight_in AS referrals_in", "weight_out AS referrals_out", "score")
+    names = {"node": "provider_npi", "weight_in": "referrals_in", "weight_out": "referrals_out"}
+    return ranks.withColumnsRenamed(names)
 
 
 def _handovers(visits: DataFrame, most_listed: int) -> DataFrame:
-    """Each visit day with the handover to the next day (``outgoing``) and from the one before (``incoming``)."""
-    days = visits.groupBy("patient_id", "day").agg(*named(providers="count(*)"))
-    in_order = "OVER (PARTITION BY patient_id ORDER BY day)"
-
-    def handover(other: str, earlier_day: str) -> str:
-        dense = f"least(providers, {other}.providers) > {most_listed}"
-        close = f"abs(datediff(day, {other}.day)) <= {REFERRAL_DAYS}"
-        return f"CASE WHEN {close} THEN struct({earlier_day} AS day, {dense} AS dense) END"
-
-    return days.selectExpr(
-        "*", f"lag(struct(day, providers)) {in_order} AS before", f"lead(struct(day, providers)) {in_order} AS after"
-    ).selectExpr(
-        "patient_id",
-        "day",
-        f"{handover('after', 'day')} AS outgoing",
-        f"{handover('before', 'before.day')} AS incoming",
+    """The visit days that have a handover to the next day (``outgoing``) or from the one before (``incoming``)."""
+    in_order, today = Window.partitionBy("patient_id").orderBy("day"), F.struct("day", "providers")
+
+    def handover(earlier: Column, later: Column) -> Column:
+        dense = F.least(earlier["providers"], later["providers"]) > most_listed
+        close = F.datediff(later["day"], earlier["day"]) <= REFERRAL_DAYS
+        return F.when(close, record(day=earlier["day"], dense=dense))
+
+    return (
+        visits.groupBy("patient_id", "day")
+        .agg(F.count("*").alias("providers"))
+        .withColumns({"before": F.lag(today).over(in_order), "after": F.lead(today).over(in_order)})
+        .select(
+            "patient_id",
+            "day",
+            handover(today, F.col("after")).alias("outgoing"),
+            handover(F.col("before"), today).alias("incoming"),
+        )
+        .where(F.coalesce("outgoing", "incoming").isNotNull())
     )
 
 
 def _stored_links(shared: DataFrame) -> DataFrame:
-    links = shared.selectExpr("npi_a AS a", "npi_b AS b", "shared_patients AS weight", "jaccard AS similarity")
+    links = shared.select("npi_a", "npi_b", "shared_patients", "jaccard").toDF("a", "b", "weight", "similarity")
     return materialize(links, "provider-links")

@@ -1,25 +1,28 @@
 """Patients: their cost, their conditions and their enrolment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.analytics.dashboard import SPEND, cost_by_age
-from claimlake.functions import named, total
-from claimlake.models.marts import INPATIENT_CATEGORY
+from claimlake.analytics.dashboard import cost_by_age
+from claimlake.functions import total, year_of
+from claimlake.models.marts import INPATIENT_CATEGORY, PERIOD_END, PERIOD_START
+from claimlake.models.measures import claim_count, total_payment
 from claimlake.models.members import has_condition
 from claimlake.models.staging import yearly_snapshots
 from claimlake.operators.joins import lookup
 from claimlake.operators.ranking import percent_position, values_at_positions
 from claimlake.session import materialize
-from claimlake.sources.manifest import CONDITIONS, ENROLMENT_YEARS
+from claimlake.sources.manifest import CONDITIONS
 
 
 def cost_accumulator(fact: DataFrame) -> DataFrame:
     """Each patient's out-of-pocket cost per claim day and for the year to date. A window holds at most 366 rows."""
-    days = fact.groupBy("patient_id", "claims_start_date").agg(
-        *named(claim_count="count(*)", day_cost=total("total_patient_cost"))
+    this_year = Window.partitionBy("patient_id", F.year("claims_start_date")).orderBy("claims_start_date")
+    return (
+        fact.groupBy("patient_id", "claims_start_date")
+        .agg(claim_count(), total("total_patient_cost").alias("day_cost"))
+        .withColumn("year_to_date_cost", total("day_cost", over=this_year))
     )
-    this_year = "PARTITION BY patient_id, year(claims_start_date) ORDER BY claims_start_date"
-    return days.selectExpr("*", f"{total('day_cost', over=this_year)} AS year_to_date_cost")
 
 
 def cost_outliers(fact: DataFrame) -> DataFrame:
@@ -27,46 +30,44 @@ def cost_outliers(fact: DataFrame) -> DataFrame:
     group, claims = ["claim_category", "age_band"], cost_by_age(fact)
     limits = values_at_positions(claims, group, "total_patient_cost", {99: percent_position(99)})
     # Once stored, the limits measure small, and the claims are filtered where they are instead of being shuffled.
-    limits = materialize(limits.selectExpr(*group, "value AS p99_cost"), "cost-limits")
-    outliers = claims.join(limits, group).where("total_patient_cost > p99_cost")
-    return outliers.selectExpr("medical_claim_pk", "patient_id", *group, "total_patient_cost", "p99_cost")
+    limits = materialize(limits.select(*group, F.col("value").alias("p99_cost")), "cost-limits")
+    outliers = claims.join(limits, group).where(F.col("total_patient_cost") > F.col("p99_cost"))
+    return outliers.select("medical_claim_pk", "patient_id", *group, "total_patient_cost", "p99_cost")
 
 
 def chronic_condition_costs(member_years: DataFrame) -> DataFrame:
     """Per year and chronic condition: its prevalence, and the mean payment for members with and without it."""
-    # Members are first reduced to at most 2,048 combinations of conditions per year.
-    combinations = member_years.groupBy("year", "condition_bits").agg(
-        *named(members="count(*)", payment=total("total_payment"))
-    )
-    flags = ", ".join(f"'{flag}', {has_condition(flag)}" for flag in CONDITIONS)
-    affected, unaffected = "sum(if(has_it, members, 0))", "sum(if(has_it, 0, members))"
+    has_it = F.col("has_it")
+    affected = F.sum(F.when(has_it, F.col("members")).otherwise(0))
     return (
-        combinations.selectExpr("*", f"stack({len(CONDITIONS)}, {flags}) AS (condition_name, has_it)")
+        # Members are first reduced to at most 2,048 combinations of conditions per year.
+        member_years.groupBy("year", "condition_bits")
+        .agg(F.count("*").alias("members"), total("total_payment").alias("payment"))
+        .withColumns({flag: has_condition(flag) for flag in CONDITIONS})
+        .unpivot(["year", "members", "payment"], list(CONDITIONS), "condition_name", "has_it")
         .groupBy("year", "condition_name")
         .agg(
-            *named(
-                member_count=affected,
-                prevalence=f"{affected} / sum(members)",
-                avg_payment_with=f"try_divide({total('payment', where='has_it')}, {affected})",
-                avg_payment_without=f"try_divide({total('payment', where='NOT has_it')}, {unaffected})",
-            )
+            affected.alias("member_count"),
+            (affected / F.sum("members")).alias("prevalence"),
+            F.try_divide(total("payment", where=has_it), affected).alias("avg_payment_with"),
+            F.try_divide(total("payment", where=~has_it), F.sum("members") - affected).alias("avg_payment_without"),
         )
     )
 
 
 def claims_after_death(fact: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """The claims for services that start after the day of the patient's recorded death."""
-    deaths = beneficiaries.where("death_date IS NOT NULL").selectExpr("patient_id", "death_date")
+    deaths = beneficiaries.where(F.col("death_date").isNotNull()).select("patient_id", "death_date")
     return (
         lookup(fact, deaths, "patient_id", "inner")
-        .where("claims_start_date > death_date")
-        .selectExpr(
+        .where(F.col("claims_start_date") > F.col("death_date"))
+        .select(
             "medical_claim_pk",
             "patient_id",
             "claim_category",
             "claims_start_date",
             "death_date",
-            "bigint(datediff(claims_start_date, death_date)) AS days_after_death",
+            F.datediff("claims_start_date", "death_date").cast("long").alias("days_after_death"),
             "payment_amt",
         )
     )
@@ -78,33 +79,40 @@ def claims_without_cover(fact: DataFrame, enrolment_years: DataFrame) -> DataFra
     The ``reason`` is 'not_enrolled' without a snapshot for the year, and 'no_cover' if the snapshot shows no month
     of the cover that the category needs: hospital cover for inpatient claims, medical cover for physician claims.
     """
-    paid = fact.groupBy("patient_id", *named(year="bigint(year(claims_start_date))"), "claim_category").agg(*named(**SPEND))
-    months_of_cover = f"if(claim_category = '{INPATIENT_CATEGORY}', covered_months, medical_months)"
-    return (
-        paid.join(enrolment_years, ["patient_id", "year"], "left")
-        .where(f"coalesce({months_of_cover}, 0) = 0")
-        .selectExpr(*paid.columns, "if(covered_months IS NULL, 'not_enrolled', 'no_cover') AS reason")
-    )
+    year = year_of("claims_start_date").alias("year")
+    paid = fact.groupBy("patient_id", year, "claim_category").agg(claim_count(), total_payment())
+    is_inpatient = F.col("claim_category") == INPATIENT_CATEGORY
+    months_of_cover = F.when(is_inpatient, F.col("covered_months")).otherwise(F.col("medical_months"))
+    reason = F.when(months_of_cover.isNull(), "not_enrolled").when(months_of_cover == 0, "no_cover")
+    judged = paid.join(enrolment_years, ["patient_id", "year"], "left").select(*paid.columns, reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def enrollment_flow(snapshots: DataFrame) -> DataFrame:
     """How many patients joined, stayed, moved, died or left from one yearly snapshot to the next, by state."""
+    status = F.struct("state_code", "vital_status")
     # A snapshot is the later side of the step into its own year, and the earlier side of the step into the next.
     steps = (
         yearly_snapshots(snapshots)
-        .selectExpr("*", "explode(array(year, year + 1)) AS to_year")
-        .where(f"to_year > {min(ENROLMENT_YEARS)} AND to_year <= {max(ENROLMENT_YEARS)}")
+        .withColumn("to_year", F.explode(F.array("year", F.col("year") + 1)))
+        .where(F.col("to_year").between(PERIOD_START.year + 1, PERIOD_END.year))
         .groupBy("patient_id", "to_year")
         .agg(
-            *named(
-                earlier="max(struct(state_code, vital_status)) FILTER (WHERE year < to_year)",
-                later="max(struct(state_code, vital_status)) FILTER (WHERE year = to_year)",
-            )
+            F.max(F.when(F.col("year") < F.col("to_year"), status)).alias("earlier"),
+            F.max(F.when(F.col("year") == F.col("to_year"), status)).alias("later"),
         )
     )
-    movement = """CASE WHEN earlier IS NULL THEN 'joined'
-                       WHEN later IS NULL THEN if(earlier.vital_status = 'Deceased', 'died', 'left')
-                       WHEN earlier.state_code <=> later.state_code THEN 'stayed'
-                       ELSE 'moved' END"""
-    flow = named(movement=movement, from_state="earlier.state_code", to_state="later.state_code")
-    return steps.groupBy("to_year", *flow).agg(*named(patient_count="count(*)"))
+    earlier, later = F.col("earlier"), F.col("later")
+    movement = (
+        F.when(earlier.isNull(), "joined")
+        .when(later.isNull() & (earlier["vital_status"] == "Deceased"), "died")
+        .when(later.isNull(), "left")
+        .when(earlier["state_code"].eqNullSafe(later["state_code"]), "stayed")
+        .otherwise("moved")
+    )
+    return steps.groupBy(
+        "to_year",
+        movement.alias("movement"),
+        earlier["state_code"].alias("from_state"),
+        later["state_code"].alias("to_state"),
+    ).agg(F.count("*").alias("patient_count"))

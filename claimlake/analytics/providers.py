@@ -1,26 +1,31 @@
 """Physicians and laboratories: their activity, their patients and their billing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import mean, named, round_to_cents, surrogate_key, total
-from claimlake.models.marts import IN_PERIOD
+from claimlake.functions import all_present, mean, round_to_cents, surrogate_key, total
+from claimlake.models.marts import PROVIDER_ROLES, in_period
+from claimlake.models.measures import claim_count, claim_year
 from claimlake.operators.joins import lookup
 from claimlake.operators.ranking import exact_medians
 from claimlake.session import materialize
 
+SERVICE_KEY = ["patient_id", "provider_npi", "procedure_code", "claims_start_date"]
+
 
 def provider_scorecard(provider_roles: DataFrame) -> DataFrame:
     """Every provider's claims by role, distinct patients, payments, and first and last claim."""
-    measures = {
-        **{f"{role}_claims": f"count_if(role = '{role}')" for role in ("attending", "operating", "carrier")},
+    role = F.col("role")
+    providers = provider_roles.groupBy("provider_npi").agg(
+        *(F.count_if(role == name).alias(f"{name}_claims") for name in PROVIDER_ROLES),
         # Spark counts distinct values by grouping on them first, which spreads a busy provider over all tasks.
-        "patient_count": "count(DISTINCT patient_id)",
-        **{f"{role}_payment": total("payment_amt", where=f"role = '{role}'") for role in ("attending", "carrier")},
-        "first_claim_date": "min(claims_start_date)",
-        "last_claim_date": "max(claims_start_date)",
-    }
-    providers = provider_roles.groupBy("provider_npi").agg(*named(**measures))
-    return providers.selectExpr(f"{surrogate_key('provider_npi')} AS provider_key", "*")
+        F.count_distinct("patient_id").alias("patient_count"),
+        total("payment_amt", where=role == "attending").alias("attending_payment"),
+        total("payment_amt", where=role == "carrier").alias("carrier_payment"),
+        F.min("claims_start_date").alias("first_claim_date"),
+        F.max("claims_start_date").alias("last_claim_date"),
+    )
+    return providers.select(surrogate_key("provider_npi").alias("provider_key"), "*")
 
 
 def peer_outliers(lines: DataFrame, min_lines: int = 3, min_peers: int = 5, min_ratio: float = 2) -> DataFrame:
@@ -28,41 +33,47 @@ def peer_outliers(lines: DataFrame, min_lines: int = 3, min_peers: int = 5, min_
 
     The peers are all providers with ``min_lines`` charged lines of the procedure; there must be ``min_peers``.
     """
-    peers = (
-        lines.where("provider_npi IS NOT NULL AND procedure_code IS NOT NULL AND allowed_charge_amt > 0")
+    charges = (
+        lines.where(all_present("provider_npi", "procedure_code") & (F.col("allowed_charge_amt") > 0))
         .groupBy("procedure_code", "provider_npi")
-        .agg(*named(line_count="count(*)", avg_allowed=mean("allowed_charge_amt")))
-        .where(f"line_count >= {min_lines}")
+        .agg(F.count("*").alias("line_count"), mean("allowed_charge_amt").alias("avg_allowed"))
     )
-    peers = materialize(peers, "peers")
-    medians = exact_medians(peers, ["procedure_code"], "avg_allowed").where(f"group_rows >= {min_peers}")
-    compared = lookup(peers, medians, "procedure_code", "inner").selectExpr(
+    peers = materialize(charges.where(F.col("line_count") >= min_lines), "peers")
+    medians = exact_medians(peers, ["procedure_code"], "avg_allowed").where(F.col("group_rows") >= min_peers)
+    compared = lookup(peers, medians, "procedure_code", "inner").select(
         "procedure_code",
         "provider_npi",
         "line_count",
-        "group_rows AS peer_count",
+        F.col("group_rows").alias("peer_count"),
         "avg_allowed",
-        "median AS peer_median",
-        "try_divide(avg_allowed, median) AS charge_ratio",
+        F.col("median").alias("peer_median"),
+        F.try_divide("avg_allowed", "median").alias("charge_ratio"),
+    )
+    return compared.where(F.round("charge_ratio", 6) >= min_ratio)
+
+
+def yearly_visits(carrier: DataFrame) -> DataFrame:
+    """Per patient, year of the reporting period and provider: the days with a visit, and the last of them."""
+    return (
+        carrier.where(F.col("provider_physician_npi").isNotNull() & in_period())
+        .groupBy("patient_id", claim_year(), F.col("provider_physician_npi").alias("provider_npi"))
+        .agg(F.count_distinct("claims_start_date").alias("visits"), F.max("claims_start_date").alias("last_visit"))
     )
-    return compared.where(f"round(charge_ratio, 6) >= {min_ratio}")
 
 
 def patient_attribution(carrier: DataFrame) -> DataFrame:
     """Per patient and year, the provider seen on the most days; ties go to the latest visit, then the lowest number."""
-    seen = (
-        carrier.where(f"provider_physician_npi IS NOT NULL AND {IN_PERIOD}")
-        .groupBy("patient_id", *named(claim_year="bigint(year(claims_start_date))", npi="provider_physician_npi"))
-        .agg(*named(visits="count(DISTINCT claims_start_date)", last_visit="max(claims_start_date)"))
-    )
-    return seen.groupBy("patient_id", "claim_year").agg(
-        *named(
-            provider_npi="min(struct(-visits, -unix_date(last_visit), npi)).npi",
-            visit_count="max(visits)",
-            total_visits="sum(visits)",
-            provider_count="count(*)",
-            visit_share="max(visits) / sum(visits)",
+    preferred_first = F.struct(-F.col("visits"), -F.unix_date("last_visit"), "provider_npi")
+    return (
+        yearly_visits(carrier)
+        .groupBy("patient_id", "claim_year")
+        .agg(
+            F.min(preferred_first)["provider_npi"].alias("provider_npi"),
+            F.max("visits").alias("visit_count"),
+            F.sum("visits").alias("total_visits"),
+            F.count("*").alias("provider_count"),
         )
+        .withColumn("visit_share", F.col("visit_count") / F.col("total_visits"))
     )
 
 
@@ -71,14 +82,15 @@ def duplicate_billing(lines: DataFrame) -> DataFrame:
 
     A claim that was merely sent twice is not counted twice.
     """
-    service = ["patient_id", "provider_npi", "procedure_code", "claims_start_date"]
-    identified = lines.where(" AND ".join(f"{name} IS NOT NULL" for name in service))
-    claims = identified.groupBy(*service, "claim_id").agg(*named(amount="max(payment_amt)"))
-    services = claims.groupBy(service).agg(
-        *named(
-            claim_count="count(*)",
-            first_claim_id="min(claim_id)",
-            excess_payment=round_to_cents(f"{total('amount')} - min_by(amount, claim_id)"),
+    return (
+        lines.where(all_present(*SERVICE_KEY))
+        .groupBy(*SERVICE_KEY, "claim_id")
+        .agg(F.max("payment_amt").alias("amount"))
+        .groupBy(SERVICE_KEY)
+        .agg(
+            claim_count(),
+            F.min("claim_id").alias("first_claim_id"),
+            round_to_cents(total("amount") - F.min_by("amount", "claim_id")).alias("excess_payment"),
         )
+        .where(F.col("claim_count") > 1)
     )
-    return services.where("claim_count > 1")

@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.analytics.dashboard import SPEND, SPEND_AND_COST
-from claimlake.functions import age_band, named, ratio_to_positive, share_of, total
+from claimlake.functions import age_band, in_cents, ratio_to_positive, share_of, total
 from claimlake.models.marts import (
     CALENDAR_END,
     CARRIER_CATEGORY,
-    IN_PERIOD,
     INPATIENT_CATEGORY,
     PERIOD_END,
     PERIOD_START,
     day_type,
+    in_period,
 )
+from claimlake.models.measures import claim_count, claim_year, total_patient_cost, total_payment
 from claimlake.models.staging import yearly_snapshots
 from claimlake.operators.intervals import fill_calendar
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import without_partitioning
 from claimlake.operators.ranking import percent_position, values_at_positions
 
 
@@ -27,135 +28,139 @@ def spend_cube(fact: DataFrame) -> DataFrame:
     ``rollup_level`` adds 4, 2 and 1 for state, year and category being rolled up. Claims are summed per patient
     first, so the cube's eightfold expansion applies to those sums and not to the fact.
     """
-    per_patient = fact.groupBy(
-        "patient_id", "state_code", *named(claim_year="bigint(year(claims_start_date))"), "claim_category"
-    ).agg(*named(**SPEND_AND_COST))
-    measures = {
-        "claim_count": "sum(claim_count)",
-        "patient_count": "count(DISTINCT patient_id)",
-        "total_payment": total("total_payment"),
-        "total_patient_cost": total("total_patient_cost"),
-        "total_gross": total("total_payment + total_patient_cost"),
-    }
-    dimensions = ("state_code", "claim_year", "claim_category")
-    cube = per_patient.cube(*dimensions).agg(*named(rollup_level="bigint(grouping_id())", **measures))
-    return cube.selectExpr("rollup_level", *dimensions, *measures)
+    cube = (
+        without_partitioning(fact)
+        .groupBy("patient_id", "state_code", claim_year(), "claim_category")
+        .agg(claim_count(), total_payment(), total_patient_cost())
+        .cube("state_code", "claim_year", "claim_category")
+        .agg(
+            F.sum("claim_count").alias("claim_count"),
+            F.count_distinct("patient_id").alias("patient_count"),
+            total("total_payment").alias("total_payment"),
+            total_patient_cost(),
+            total(F.col("total_payment") + F.col("total_patient_cost")).alias("total_gross"),
+            F.grouping_id().cast("long").alias("rollup_level"),
+        )
+    )
+    return cube.select("rollup_level", *cube.columns[:-1])
 
 
 def spend_by_state_at_claim_time(fact: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Spending by the state on record in the claim's year, and how much of it the latest snapshot puts elsewhere.
 
     Each snapshot is stretched over the years until the patient's next one, which turns the as-of lookup into an
-    equi-join.
+    equi-join. Claims are summed per patient and year before it.
     """
-    next_year = "lead(year) OVER (PARTITION BY patient_id ORDER BY year)"
+    next_year = F.lead("year", default=PERIOD_END.year + 1).over(Window.partitionBy("patient_id").orderBy("year"))
     residence = (
         yearly_snapshots(snapshots)
-        .where(f"year <= {PERIOD_END.year}")
-        .selectExpr("*", f"coalesce({next_year} - 1, {PERIOD_END.year}) AS last_year")
-        .selectExpr("patient_id", "explode(sequence(year, last_year)) AS claim_year", "state_code AS state_at_claim")
+        .withColumn("valid_years", F.sequence("year", next_year - 1))
+        .select("patient_id", F.explode("valid_years").alias("claim_year"), F.col("state_code").alias("state_at_claim"))
     )
-    claims = fact.selectExpr("*", "bigint(year(claims_start_date)) AS claim_year")
+    has_moved = ~F.col("state_code").eqNullSafe(F.col("state_at_claim"))
     return (
-        lookup(claims, residence, ["patient_id", "claim_year"])
+        without_partitioning(fact)
+        .groupBy("patient_id", claim_year(), "state_code")
+        .agg(claim_count(), total_payment())
+        .join(residence, ["patient_id", "claim_year"], "left")
         .groupBy("state_at_claim", "claim_year")
-        .agg(*named(**SPEND, moved_payment=total("payment_amt", where="NOT (state_code <=> state_at_claim)")))
+        .agg(
+            F.sum("claim_count").alias("claim_count"),
+            total("total_payment").alias("total_payment"),
+            total("total_payment", where=has_moved).alias("moved_payment"),
+        )
     )
 
 
 def spend_per_member_month(member_years: DataFrame) -> DataFrame:
     """Per state and year, spending per month of cover, which compares states regardless of their size."""
+    member_months = F.sum("covered_months")
     return member_years.groupBy("state_code", "year").agg(
-        *named(
-            member_count="count(*)",
-            claimant_count="count_if(inpatient_count + carrier_count > 0)",
-            member_months="sum(covered_months)",
-            total_payment=total("total_payment"),
-            payment_per_month=f"try_divide({total('total_payment')}, sum(covered_months))",
-            patient_cost_per_month=f"try_divide({total('total_patient_cost')}, sum(covered_months))",
-        )
+        F.count("*").alias("member_count"),
+        F.count_if(F.col("inpatient_count") + F.col("carrier_count") > 0).alias("claimant_count"),
+        member_months.alias("member_months"),
+        total("total_payment").alias("total_payment"),
+        F.try_divide(total("total_payment"), member_months).alias("payment_per_month"),
+        F.try_divide(total("total_patient_cost"), member_months).alias("patient_cost_per_month"),
     )
 
 
 def age_adjusted_state_spend(member_years: DataFrame) -> DataFrame:
     """Each state's payments against what its members would cost at the all-state mean of their age band and gender."""
-    cells = member_years.groupBy("state_code", "year", "gender", *named(age_band=age_band("age"))).agg(
-        *named(members="count(*)", payment=total("total_payment"))
-    )
     # A stratum's window holds one row per state.
-    stratum = "PARTITION BY year, gender, age_band"
-    expected = f"members * {total('payment', over=stratum)} / sum(members) OVER ({stratum}) AS expected"
-    states = (
-        cells.selectExpr("*", expected)
+    stratum = Window.partitionBy("year", "gender", "age_band")
+    return (
+        member_years.groupBy("state_code", "year", "gender", age_band("age").alias("age_band"))
+        .agg(F.count("*").alias("members"), total("total_payment").alias("payment"))
+        .withColumn("usual_payment", total("payment", over=stratum) / F.sum("members").over(stratum))
         .groupBy("state_code", "year")
-        .agg(*named(member_count="sum(members)", observed_payment=total("payment"), expected_payment="sum(expected)"))
+        .agg(
+            F.sum("members").alias("member_count"),
+            total("payment").alias("observed_payment"),
+            F.sum(F.col("members") * F.col("usual_payment")).alias("expected_payment"),
+        )
+        .withColumn("spend_ratio", ratio_to_positive("observed_payment", "expected_payment"))
     )
-    return states.selectExpr("*", f"{ratio_to_positive('observed_payment', 'expected_payment')} AS spend_ratio")
 
 
 def calendar_spend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every row of the date dimension with that day's claims, insurer payment and patient cost."""
-    daily = fact.groupBy(*named(date_actual="claims_start_date")).agg(*named(**SPEND_AND_COST))
-    days = calendar.join(daily, "date_actual", "left")
-    return days.selectExpr(*calendar.columns, *(f"coalesce({name}, 0) AS {name}" for name in SPEND_AND_COST))
+    day = F.col("claims_start_date").alias("date_actual")
+    daily = fact.groupBy(day).agg(claim_count(), total_payment(), total_patient_cost())
+    return calendar.join(daily, "date_actual", "left").fillna(0)
 
 
 def daily_cost_calendar(fact: DataFrame) -> DataFrame:
     """Each state's out-of-pocket cost on every day of the date dimension, with a 28-day mean and the year to date."""
-    daily = fact.groupBy("state_code", *named(date_actual="claims_start_date")).agg(
-        *named(claim_count="count(*)", patient_cost=total("total_patient_cost"))
-    )
-    last_28_days = "PARTITION BY state_code ORDER BY date_actual ROWS 27 PRECEDING"
-    this_year = "PARTITION BY state_code, year(date_actual) ORDER BY date_actual"
-    return fill_calendar(daily, "state_code", "date_actual", PERIOD_START, CALENDAR_END).selectExpr(
+    day = F.col("claims_start_date").alias("date_actual")
+    daily = fact.groupBy("state_code", day).agg(claim_count(), total("total_patient_cost").alias("patient_cost"))
+    last_28_days = Window.partitionBy("state_code").orderBy("date_actual").rowsBetween(-27, Window.currentRow)
+    this_year = Window.partitionBy("state_code", F.year("date_actual")).orderBy("date_actual")
+    return fill_calendar(daily, "state_code", "date_actual", PERIOD_START, CALENDAR_END).select(
         "state_code",
         "date_actual",
-        f"{day_type('date_actual')} AS day_type",
+        day_type("date_actual").alias("day_type"),
         "claim_count",
         "patient_cost",
-        f"{total('patient_cost', over=last_28_days)} / count(*) OVER ({last_28_days}) AS avg_28_days",
-        f"{total('patient_cost', over=this_year)} AS year_to_date",
+        (total("patient_cost", over=last_28_days) / F.count("*").over(last_28_days)).alias("avg_28_days"),
+        total("patient_cost", over=this_year).alias("year_to_date"),
     )
 
 
 def payer_mix(inpatient: DataFrame, carrier: DataFrame) -> DataFrame:
     """Each quarter's claim cost, split between the insurer, other payers and the patient."""
     shared = ("claims_start_date", "payment_amt", "primary_payer_paid_amt", "patient_coinsurance_amt")
-    hospital = inpatient.selectExpr(
+    hospital = inpatient.select(
         *shared,
-        f"'{INPATIENT_CATEGORY}' AS claim_category",
-        "inpatient_deductible_amt + blood_deductible_amt AS patient_deductible_amt",
+        F.lit(INPATIENT_CATEGORY).alias("claim_category"),
+        (F.col("inpatient_deductible_amt") + F.col("blood_deductible_amt")).alias("patient_deductible_amt"),
     )
-    physician = carrier.selectExpr(*shared, f"'{CARRIER_CATEGORY}' AS claim_category", "patient_deductible_amt")
-    quarters = (
+    physician = carrier.select(*shared, F.lit(CARRIER_CATEGORY).alias("claim_category"), "patient_deductible_amt")
+    by_patient = F.col("deductibles") + F.col("coinsurance")
+    by_payers = F.col("insurer_paid") + F.col("other_payer_paid")
+    return (
         hospital.unionByName(physician)
-        .where(IN_PERIOD)
-        .groupBy("claim_category", *named(quarter_start="trunc(claims_start_date, 'quarter')"))
+        .where(in_period())
+        .groupBy("claim_category", F.trunc("claims_start_date", "quarter").alias("quarter_start"))
         .agg(
-            *named(
-                insurer_paid=total("payment_amt"),
-                other_payer_paid=total("primary_payer_paid_amt"),
-                deductibles=total("patient_deductible_amt"),
-                coinsurance=total("patient_coinsurance_amt"),
-            )
+            total("payment_amt").alias("insurer_paid"),
+            total("primary_payer_paid_amt").alias("other_payer_paid"),
+            total("patient_deductible_amt").alias("deductibles"),
+            total("patient_coinsurance_amt").alias("coinsurance"),
         )
+        .withColumn("patient_share", share_of(by_patient, by_payers + by_patient))
     )
-    share = share_of("deductibles + coinsurance", "insurer_paid + other_payer_paid + deductibles + coinsurance")
-    return quarters.selectExpr("*", f"{share} AS patient_share")
 
 
 def spend_concentration(fact: DataFrame, top_percents: Sequence[int] = (1, 5, 10, 20, 50, 100)) -> DataFrame:
     """The exact share of each year's payments that goes to its costliest patients."""
-    patients = fact.groupBy(*named(claim_year="bigint(year(claims_start_date))"), "patient_id").agg(
-        *named(payment=total("payment_amt"))
-    )
+    patients = fact.groupBy(claim_year(), "patient_id").agg(F.sum(in_cents("payment_amt")).alias("cents"))
     cutoffs = {percent: percent_position(percent) for percent in top_percents}
-    in_cents = values_at_positions(patients, ["claim_year"], "rint(payment * 100)", cutoffs, descending=True)
-    return in_cents.selectExpr(
+    return values_at_positions(patients, ["claim_year"], "cents", cutoffs, descending=True).select(
         "claim_year",
-        "label AS top_percent",
-        "position AS patient_count",
-        "running_total / 100 AS total_payment",
-        "value / 100 AS cutoff_payment",
-        "try_divide(running_total, group_total) AS payment_share",
+        F.col("label").alias("top_percent"),
+        F.col("position").alias("patient_count"),
+        (F.col("running_total") / 100).alias("total_payment"),
+        (F.col("value") / 100).alias("cutoff_payment"),
+        F.try_divide("running_total", "group_total").alias("payment_share"),
     )

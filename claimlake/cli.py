@@ -11,7 +11,8 @@ from claimlake.analytics import dashboard
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.marts import PERIOD_END, PERIOD_START
 from claimlake.plans import build, elt, stored_fact
-from claimlake.queries.catalog import all_queries
+from claimlake.queries import streams
+from claimlake.queries.catalog import all_queries, queries_of
 from claimlake.session import build_session
 from claimlake.sources.bronze import register_parquet_sources
 from claimlake.sources.code_list import store_code_list
@@ -82,6 +83,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--first", type=date.fromisoformat, default=PERIOD_START, help="first day of claims")
     report.add_argument("--last", type=date.fromisoformat, default=PERIOD_END, help="last day of claims")
 
+    stream = command("stream", _stream, source)
+    stream.add_argument("name", choices=queries_of(streams))
+    stream.add_argument("--target", required=True, help="folder of the job's table and checkpoint")
+
     command("query", _query, source, output).add_argument("name", choices=all_queries(), metavar="name")
     commands.add_parser("list", help="List the ready-to-run queries.")
     return parser
@@ -118,6 +123,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(REPORTS[options.name](stored_fact.read_between(table, options.first, options.last)), options)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring a streaming job's table up to date with the files that have arrived since its last run."""
+    queries_of(streams)[options.name](spark, options.source, options.target)
+    return 0
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one of the ready-to-run queries over a folder of input tables."""
     return _deliver(all_queries()[options.name](spark, options.source), options)

@@ -1,30 +1,29 @@
-"""Column expressions shared by the models and reports.
+"""Column expressions shared by the models and reports."""
 
-They are built as Spark SQL text, so that one definition serves a DataFrame, a stream and a catalog view alike.
-"""
-
-from claimlake.functions.dates import age_band, as_yyyymmdd, bad_date, between, month_start, months, parse_date
-from claimlake.functions.expressions import literal, named, nulls_last, quoted
+from claimlake.functions.columns import ColumnOrName, all_present, as_column, explode_rows, nulls_last, record
+from claimlake.functions.dates import age_band, as_yyyymmdd, month_start, months, parse_date, parse_date_sql, year_of
 from claimlake.functions.keys import surrogate_key
-from claimlake.functions.money import mean, or_zero, ratio_to_positive, round_to_cents, share_of, total
+from claimlake.functions.money import in_cents, mean, ratio_to_positive, round_to_cents, share_of, total
 
 __all__ = [
+    "ColumnOrName",
     "age_band",
+    "all_present",
+    "as_column",
     "as_yyyymmdd",
-    "bad_date",
-    "between",
-    "literal",
+    "explode_rows",
+    "in_cents",
     "mean",
     "month_start",
     "months",
-    "named",
     "nulls_last",
-    "or_zero",
     "parse_date",
-    "quoted",
+    "parse_date_sql",
     "ratio_to_positive",
+    "record",
     "round_to_cents",
     "share_of",
     "surrogate_key",
     "total",
+    "year_of",
 ]

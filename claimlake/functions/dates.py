@@ -2,26 +2,31 @@
 
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def parse_date(column: str, strict: bool = False) -> str:
-    """The day that an eight-digit yyyymmdd integer names. Any other value gives null, or an error if ``strict``.
+from claimlake.functions.columns import ColumnOrName, as_column
+
+
+def parse_date_sql(column: str, strict: bool = False) -> str:
+    """``parse_date`` as Spark SQL, for the staging views.
 
     Arithmetic is many times faster here than formatting the number and parsing the text.
     """
     year, month, day = f"{column} DIV 10000", f"{column} DIV 100 % 100", f"{column} % 100"
-    has_month = f"{column} >= 10000000 AND {column} <= 99999999 AND {column} % 10000 > 100 AND {column} % 10000 < 1300"
-    has_day = f"{day} > 0 AND {day} <= day(last_day(make_date({year}, {month}, 1)))"
+    plausible = f"{column} >= 10000000 AND {column} <= 99999999 AND {month} >= 1 AND {month} <= 12 AND {day} >= 1"
+    in_month = f"{day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))"
     # make_date fails on a day that does not exist. Only nested cases make sure that it is never reached with one.
-    parsed = f"CASE WHEN {has_month} THEN CASE WHEN {has_day} THEN make_date({year}, {month}, {day}) END END"
+    parsed = f"CASE WHEN {plausible} THEN CASE WHEN {in_month} THEN make_date({year}, {month}, {day}) END END"
     if not strict:
         return parsed
     failure = f"raise_error(concat('{column} holds a value that is no date: ', {column}))"
     return f"CASE WHEN {column} IS NOT NULL THEN coalesce({parsed}, {failure}) END"
 
 
-def bad_date(column: str) -> str:
-    """True where a raw date column is filled but names no calendar day."""
-    return f"({column} IS NOT NULL AND {parse_date(column)} IS NULL)"
+def parse_date(column: str, strict: bool = False) -> Column:
+    """The day that an eight-digit yyyymmdd integer names. Any other value gives null, or an error if ``strict``."""
+    return F.expr(parse_date_sql(column, strict))
 
 
 def as_yyyymmdd(day: date) -> int:
@@ -29,14 +34,14 @@ def as_yyyymmdd(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def between(column: str, first: date, last: date) -> str:
-    """True for the days from ``first`` to ``last``, both included."""
-    return f"({column} >= DATE '{first.isoformat()}' AND {column} <= DATE '{last.isoformat()}')"
+def year_of(day: ColumnOrName) -> Column:
+    """A date's year, as the 64-bit integer that all models use for whole numbers."""
+    return F.year(day).cast("long")
 
 
-def month_start(column: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of a date's month."""
-    return f"trunc({column}, 'month')"
+    return F.trunc(day, "month")
 
 
 def months(first: date, last: date) -> list[date]:
@@ -45,6 +50,6 @@ def months(first: date, last: date) -> list[date]:
     return [date(number // 12, number % 12 + 1, 1) for number in numbers]
 
 
-def age_band(age: str, width: int = 5) -> str:
+def age_band(age: ColumnOrName, width: int = 5) -> Column:
     """The greatest multiple of ``width`` not above an age: 84 gives 80, and -1 gives -5."""
-    return f"({age} - pmod({age}, {width}))"
+    return as_column(age) - F.pmod(age, F.lit(width))

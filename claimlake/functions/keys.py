@@ -1,11 +1,14 @@
 """Surrogate keys."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The separator and the stand-in for a null field. Keys already held by downstream tables depend on both.
 KEY_SEPARATOR = "-"
 NULL_FIELD = "_dbt_utils_surrogate_key_null_"
 
 
-def surrogate_key(*columns: str) -> str:
+def surrogate_key(*columns: str) -> Column:
     """The lower-case hex MD5 of the columns' text. It is never null, and needs no coordination between tasks."""
-    fields = ", ".join(f"coalesce(CAST({column} AS STRING), '{NULL_FIELD}')" for column in columns)
-    return f"md5(concat_ws('{KEY_SEPARATOR}', {fields}))"
+    fields = (F.coalesce(F.col(column).cast("string"), F.lit(NULL_FIELD)) for column in columns)
+    return F.md5(F.concat_ws(KEY_SEPARATOR, *fields))

@@ -4,41 +4,41 @@ Amounts are doubles with at most two decimals. They are added up as whole cents,
 up to 90 trillion dollars, so a total does not depend on how the rows were partitioned or on a retried task.
 """
 
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
-def _cents(amount: str) -> str:
-    return f"rint(({amount}) * 100)"
+from claimlake.functions.columns import ColumnOrName, as_column
 
+HALF_CENT = 0.005
 
-def _only(where: str | None) -> str:
-    return f" FILTER (WHERE {where})" if where else ""
 
+def in_cents(amount: ColumnOrName) -> Column:
+    """An amount as a whole number of cents."""
+    return F.rint(as_column(amount) * 100)
 
-def or_zero(amount: str) -> str:
-    """An amount with null read as 0."""
-    return f"coalesce({amount}, 0D)"
 
-
-def round_to_cents(amount: str) -> str:
+def round_to_cents(amount: ColumnOrName) -> Column:
     """An amount without the binary noise of earlier additions. Adding zero turns -0.0 into 0.0."""
-    return f"({_cents(amount)} / 100 + 0D)"
+    return in_cents(amount) / 100 + 0.0
 
 
-def total(amount: str, where: str | None = None, over: str | None = None) -> str:
+def total(amount: ColumnOrName, where: Column | None = None, over: WindowSpec | None = None) -> Column:
     """The exact sum of an amount, 0 without rows: of a group, of its rows ``where``, or ``over`` a window."""
-    window = f" OVER ({over})" if over is not None else ""
-    return f"(coalesce(sum({_cents(amount)}){_only(where)}{window}, 0D) / 100)"
+    cents = in_cents(amount) if where is None else F.when(where, in_cents(amount))
+    summed = F.sum(cents) if over is None else F.sum(cents).over(over)
+    return F.coalesce(summed, F.lit(0.0)) / 100
 
 
-def mean(amount: str, where: str | None = None) -> str:
+def mean(amount: ColumnOrName) -> Column:
     """The unrounded mean of an amount, null without rows."""
-    return f"(avg({_cents(amount)}){_only(where)} / 100)"
+    return F.avg(in_cents(amount)) / 100
 
 
-def share_of(part: str, whole: str) -> str:
+def share_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, null when the whole rounds to zero cents."""
-    return f"CASE WHEN {_cents(whole)} != 0 THEN try_divide({part}, {whole}) END"
+    return F.when(in_cents(whole) != 0, F.try_divide(part, whole))
 
 
-def ratio_to_positive(amount: str, base: str) -> str:
+def ratio_to_positive(amount: ColumnOrName, base: ColumnOrName) -> Column:
     """``amount / base``, null unless the base is above half a cent."""
-    return f"CASE WHEN {base} > 0.005D THEN try_divide({amount}, {base}) END"
+    return F.when(as_column(base) > HALF_CENT, F.try_divide(amount, base))

@@ -12,9 +12,11 @@ A provider with few claims is pulled towards the norm, so that one odd claim doe
 scaled by their median and upper spread across providers, which the outliers themselves hardly move.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
+from claimlake.analytics.providers import SERVICE_KEY
+from claimlake.functions import all_present, record
 from claimlake.operators.joins import lookup, union_all
 from claimlake.operators.ranking import number_rows
 from claimlake.session import materialize
@@ -33,69 +35,93 @@ def rank_billing_anomalies(lines: DataFrame, inpatient: DataFrame) -> DataFrame:
 
     The score is the length of the vector of positive z values: billing less than usual is no reason for an audit.
     """
-    evidence = materialize(_evidence(lines, inpatient), "billing-evidence")
-    norms = evidence.groupBy("signal").agg(*named(norm="try_divide(sum(measured), sum(observations))"))
-    # The norms and the scales have one row per signal.
-    excess = evidence.join(norms.hint("broadcast"), "signal").selectExpr(
-        "*", f"(measured - observations * norm) / (observations + {SHRINKAGE_OBSERVATIONS}) AS excess"
-    )
-    scales = (
-        excess.where("observations > 0")
-        .groupBy("signal")
-        .agg(*named(quantiles="percentile_approx(excess, array(0.5, 0.95))", deviation="stddev_pop(excess)"))
-    )
-    # Where nearly all providers are alike the upper spread is zero, and half the standard deviation takes over.
-    spread = f"greatest((quantiles[1] - quantiles[0]) / {NORMAL_P95}D, deviation / 2, 1E-6)"
-    scaled = excess.join(scales.hint("broadcast"), "signal", "left").selectExpr(
-        "provider_npi", "signal", f"if(observations > 0, round((excess - quantiles[0]) / {spread}, 4), 0D) AS z"
-    )
-    providers = scaled.groupBy("provider_npi").agg(
-        *named(
-            anomaly_score="round(sqrt(sum(pow(greatest(z, 0), 2))), 4)",
-            main_signal="if(max(z) > 0, max(struct(z, signal)).signal, NULL)",
-            **{f"{signal}_z": f"sum(if(signal = '{signal}', z, 0))" for signal in SIGNALS},
+    services = materialize(_services(lines), "services")
+    evidence = union_all([_procedure_evidence(services), _patient_evidence(services), _hospital_evidence(inpatient)])
+    z = F.col("z")
+    providers = (
+        _scaled(materialize(evidence, "billing-evidence"))
+        .groupBy("provider_npi")
+        .agg(
+            F.round(F.sqrt(F.sum(F.greatest(z, F.lit(0.0)) ** 2)), 4).alias("anomaly_score"),
+            F.when(F.max(z) > 0, F.max(F.struct(z, "signal"))["signal"]).alias("main_signal"),
+            *(F.sum(F.when(F.col("signal") == name, z).otherwise(0.0)).alias(f"{name}_z") for name in SIGNALS),
         )
     )
-    return number_rows(providers, ["-anomaly_score", "provider_npi"], rank="audit_rank")
+    return number_rows(providers, [F.desc("anomaly_score"), "provider_npi"]).withColumnRenamed("rank", "audit_rank")
 
 
-def _evidence(lines: DataFrame, inpatient: DataFrame) -> DataFrame:
-    """Per provider and signal: the number of ``observations``, and the sum of what was ``measured`` on them."""
-    service = ["provider_npi", "patient_id", "procedure_code", "claims_start_date"]
-    # A claim that was merely sent again counts once.
-    billed = lines.where("provider_npi IS NOT NULL").groupBy(*service, "claim_id").agg(*named(charge="max(allowed_charge_amt)"))
-    services = billed.groupBy(service).agg(*named(lines="count(*)", charged="count(ln(charge))", log_charges="sum(ln(charge))"))
-    services = materialize(services, "services")
+def _services(lines: DataFrame) -> DataFrame:
+    """Per service, the claims that bill it and their charges. A claim that was merely sent again counts once."""
+    return (
+        lines.where(F.col("provider_npi").isNotNull())
+        .groupBy(*SERVICE_KEY, "claim_id")
+        .agg(F.ln(F.max("allowed_charge_amt")).alias("log_charge"))
+        .groupBy(SERVICE_KEY)
+        .agg(F.count("*").alias("lines"), F.count("log_charge").alias("charged"), F.sum("log_charge").alias("logs"))
+    )
 
-    sums = named(lines="sum(lines)", charged="sum(charged)", log_charges="sum(log_charges)")
-    mix = services.where("procedure_code IS NOT NULL").groupBy("provider_npi", "procedure_code").agg(*sums)
-    mix = materialize(mix, "procedure-mix")
-    all_lines = mix.selectExpr("coalesce(sum(lines), 1)").first()[0]
-    procedures = mix.groupBy("procedure_code").agg(
-        *named(usual_share=f"sum(lines) / {all_lines}", usual_log_charge="try_divide(sum(log_charges), sum(charged))")
+
+def _evidence(rows: DataFrame, **signals: tuple[Column, Column]) -> DataFrame:
+    """Per provider and signal, two aggregates: the number of ``observations`` and the sum ``measured`` on them."""
+    entries = (
+        record(signal=F.lit(name), observations=observations, measured=F.coalesce(measured.cast("double"), F.lit(0.0)))
+        for name, (observations, measured) in signals.items()
     )
-    mix = lookup(mix, procedures, "procedure_code", "inner")
+    providers = rows.groupBy("provider_npi").agg(F.array(*entries).alias("entries"))
+    return providers.select("provider_npi", F.inline_outer("entries"))
 
-    patients = services.groupBy("provider_npi", "patient_id").agg(*named(lines="sum(lines)"))
-    dated = "procedure_code IS NOT NULL AND claims_start_date IS NOT NULL"
 
-    groups = inpatient.groupBy("drg_code").agg(*named(usual_log_payment="avg(ln(payment_amt))"))
-    attended = lookup(inpatient.where("attending_physician_npi IS NOT NULL"), groups, "drg_code").selectExpr(
-        "attending_physician_npi AS provider_npi", "ln(payment_amt) - usual_log_payment AS markup"
+def _procedure_evidence(services: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("lines", "charged", "logs"))
+    mix = services.where(F.col("procedure_code").isNotNull()).groupBy("provider_npi", "procedure_code").agg(*sums)
+    mix = materialize(mix, "procedure-mix")
+    all_lines = mix.agg(F.sum("lines")).first()[0] or 1
+    norms = mix.groupBy("procedure_code").agg(
+        (F.sum("lines") / all_lines).alias("usual_share"),
+        F.try_divide(F.sum("logs"), F.sum("charged")).alias("usual_log"),
+    )
+    # Per line: the chance that another of the provider's lines agrees with it, less that of anybody's line.
+    lines = F.col("lines").cast("double")
+    own_agreement = F.try_divide(F.sum(lines * (lines - 1)), F.sum(lines) - 1)
+    compared_lines = F.when(F.sum("lines") > 1, F.sum("lines")).otherwise(0)
+    return _evidence(
+        lookup(mix, norms, "procedure_code"),
+        charges=(F.sum("charged"), F.sum(F.col("logs") - F.col("charged") * F.col("usual_log"))),
+        procedure_mix=(compared_lines, own_agreement - F.sum(lines * F.col("usual_share"))),
     )
 
-    # The chance that two of the provider's lines agree, less the chance that one agrees with anybody's line.
-    concentration = "try_divide(sum(double(lines) * (lines - 1)), sum(lines) - 1) - sum(lines * usual_share)"
-    measures = {
-        "charges": (mix, "sum(charged)", "sum(log_charges - charged * usual_log_charge)"),
-        "procedure_mix": (mix, "if(sum(lines) > 1, sum(lines), 0)", concentration),
-        "lines_per_patient": (patients, "count(*)", "sum(ln(lines))"),
-        "repeat_billing": (services, f"count_if({dated})", f"count_if({dated} AND lines > 1)"),
-        "hospital_payments": (attended, "count(markup)", "sum(markup)"),
-    }
-    return union_all(
-        rows.groupBy("provider_npi").agg(
-            *named(signal=f"'{signal}'", observations=observations, measured=f"coalesce(double({measured}), 0)")
-        )
-        for signal, (rows, observations, measured) in measures.items()
+
+def _patient_evidence(services: DataFrame) -> DataFrame:
+    identified = all_present(*SERVICE_KEY)
+    patients = services.groupBy("provider_npi", "patient_id").agg(
+        F.sum("lines").alias("lines"),
+        F.count_if(identified).alias("services"),
+        F.count_if(identified & (F.col("lines") > 1)).alias("repeated"),
+    )
+    return _evidence(
+        patients,
+        lines_per_patient=(F.count("*"), F.sum(F.ln("lines"))),
+        repeat_billing=(F.sum("services"), F.sum("repeated")),
     )
+
+
+def _hospital_evidence(inpatient: DataFrame) -> DataFrame:
+    norms = inpatient.groupBy("drg_code").agg(F.avg(F.ln("payment_amt")).alias("usual_log"))
+    attended = inpatient.withColumnRenamed("attending_physician_npi", "provider_npi").where(all_present("provider_npi"))
+    markup = F.ln("payment_amt") - F.col("usual_log")
+    return _evidence(lookup(attended, norms, "drg_code"), hospital_payments=(F.count(markup), F.sum(markup)))
+
+
+def _scaled(evidence: DataFrame) -> DataFrame:
+    """Each provider's ``z`` per signal. The norms and scales that are broadcast here have one row per signal."""
+    observations = F.col("observations")
+    norms = evidence.groupBy("signal").agg(F.try_divide(F.sum("measured"), F.sum(observations)).alias("norm"))
+    excess = (F.col("measured") - observations * F.col("norm")) / (observations + SHRINKAGE_OBSERVATIONS)
+    compared = evidence.join(F.broadcast(norms), "signal").withColumn("excess", F.when(observations > 0, excess))
+
+    quantiles = F.percentile_approx("excess", [0.5, 0.95])
+    # Where nearly all providers are alike the upper spread is zero, and half the standard deviation takes over.
+    spread = F.greatest((quantiles[1] - quantiles[0]) / NORMAL_P95, F.stddev_pop("excess") / 2, F.lit(1e-6))
+    scales = compared.groupBy("signal").agg(quantiles[0].alias("median"), spread.alias("spread"))
+    z = F.coalesce(F.round((F.col("excess") - F.col("median")) / F.col("spread"), 4), F.lit(0.0))
+    return compared.join(F.broadcast(scales), "signal").select("provider_npi", "signal", z.alias("z"))

@@ -1,48 +1,51 @@
 """What a hospital claim should cost, so that auditors can see the payments that are far from it.
 
 The logarithm of a payment is modelled as a sum of effects: of the length of stay, of the diagnosis-related group
-and of the hospital. Effects are tables found by backfitting, so they may have any number of levels. Each is shrunk
-towards zero where its level has few claims, and is zero for a level never seen.
+and of the hospital. Each effect is a table fitted to what the effects before it leave unexplained, so it may have
+any number of levels. It is shrunk towards zero where its level has few claims, and is zero for a level never seen.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
+from claimlake.models.measures import claim_year
 from claimlake.operators.joins import lookup_null_safe
 from claimlake.session import materialize
 
-# Short stays get a class for each day; long ones share classes about 20% wide.
-STAY_CLASS = "floor(5 * log1p(abs(coalesce(length_of_stay_days, datediff(discharge_date, admission_date)))))"
-
 FACTORS = (("stay_class", "segment"), ("drg_code",), ("provider_institution_id",))
 
 # An effect is halved when its level has this many claims.
-SHRINKAGE_CLAIMS = 1.0
+SHRINKAGE_CLAIMS = 1
 
 
 def predict_claim_payments(inpatient: DataFrame, year: int = 2010, training_years: int = 2) -> DataFrame:
     """The hospital claims that start in ``year``, each with the typical payment learnt from the years before."""
-    claims = inpatient.selectExpr("*", "year(claims_start_date) AS claim_year", f"{STAY_CLASS} AS stay_class")
-    # Denied claims and adjustments say nothing about the price of a stay.
-    examples = claims.where(f"claim_year >= {year - training_years} AND claim_year < {year} AND payment_amt > 0")
-    cells = examples.groupBy([name for factor in FACTORS for name in factor]).agg(
-        *named(claims="count(*)", log_payments="sum(ln(payment_amt))")
+    days = F.coalesce("length_of_stay_days", F.datediff("discharge_date", "admission_date"))
+    # Short stays get a class for each day; long ones share classes about 20% wide.
+    claims = inpatient.select("*", claim_year(), F.floor(5 * F.log1p(days)).alias("stay_class"))
+    cells = (
+        # Denied claims and adjustments say nothing about the price of a stay.
+        claims.where(F.col("claim_year").between(year - training_years, year - 1) & (F.col("payment_amt") > 0))
+        .groupBy([name for factor in FACTORS for name in factor])
+        .agg(F.count("*").alias("claims"), F.sum(F.ln("payment_amt")).alias("log_payments"))
     )
     cells = materialize(cells, "payment-cells")
-    overall = cells.selectExpr("sum(log_payments) / sum(claims)").first()[0]
+    overall = F.lit(cells.agg(F.sum("log_payments") / F.sum("claims")).first()[0]).cast("double")
 
-    scored = claims.where(f"claim_year = {year}")
-    start = f"double({'NULL' if overall is None else repr(overall)}) AS fitted"
-    cells, scored = cells.selectExpr("*", start), scored.selectExpr("*", start)
+    cells = cells.withColumn("fitted", overall)
+    scored = claims.where(F.col("claim_year") == year).withColumn("fitted", overall)
+    unexplained = F.sum(F.col("log_payments") - F.col("claims") * F.col("fitted"))
+    effect = (unexplained / (F.sum("claims") + SHRINKAGE_CLAIMS)).alias("effect")
     for factor in FACTORS:
-        effect = f"sum(log_payments - claims * fitted) / (sum(claims) + {SHRINKAGE_CLAIMS}D)"
-        effects = materialize(cells.groupBy(*factor).agg(*named(effect=effect)), "payment-effects")
+        effects = materialize(cells.groupBy(*factor).agg(effect), "payment-effects")
         cells, scored = _add_effects(cells, effects, factor), _add_effects(scored, effects, factor)
-    return scored.selectExpr(
-        "patient_id", "claim_id", "segment", "payment_amt", "coalesce(round(exp(fitted), 2), 0D) AS predicted_payment"
-    )
+
+    prediction = F.coalesce(F.round(F.exp("fitted"), 2), F.lit(0.0))
+    return scored.select("patient_id", "claim_id", "segment", "payment_amt", prediction.alias("predicted_payment"))
 
 
-def _add_effects(rows: DataFrame, effects: DataFrame, factor: tuple[str, ...]) -> DataFrame:
-    others = [name for name in rows.columns if name != "fitted"]
-    return lookup_null_safe(rows, effects, factor, "left").selectExpr(*others, "fitted + coalesce(effect, 0) AS fitted")
+def _add_effects(rows: DataFrame, effects: DataFrame, factor: Sequence[str]) -> DataFrame:
+    fitted = F.col("fitted") + F.coalesce("effect", F.lit(0.0))
+    return lookup_null_safe(rows, effects, factor).withColumn("fitted", fitted).drop("effect")

@@ -1,38 +1,33 @@
-"""Passing features, written as SQL expressions, to Spark ML and back."""
+"""Features for Spark ML's estimators."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimlake.functions import ColumnOrName
+
 # Ages beyond these come from births recorded in the wrong century, and are treated as unknown.
 PLAUSIBLE_AGES = (0, 115)
 
 
-def log_scaled(amount: str) -> str:
+def log_scaled(amount: ColumnOrName) -> Column:
     """ln(1 + x), with negative and null values as 0, for counts and amounts that have a long tail."""
-    return f"log1p(greatest({amount}, 0))"
-
-
-def indicator(condition: str) -> str:
-    return f"if({condition}, 1, 0)"
+    return F.log1p(F.greatest(amount, F.lit(0)))
 
 
-def age_features(age: str) -> list[str]:
-    """The age in centuries, and whether it is unknown."""
-    known = f"({age} >= {PLAUSIBLE_AGES[0]} AND {age} <= {PLAUSIBLE_AGES[1]})"
-    return [f"if({known}, {age} / 100, 0)", f"if({known}, 0, 1)"]
+def indicator(condition: Column) -> Column:
+    """1 where the condition holds, and 0 where it is false or null."""
+    return F.when(condition, 1).otherwise(0)
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The ``features`` column of a Spark ML estimator."""
-    return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")).alias("features")
+def age_features(age: str) -> list[Column]:
+    """The age in centuries, and whether it is known."""
+    known = F.col(age).between(*PLAUSIBLE_AGES)
+    return [F.when(known, F.col(age) / 100).otherwise(0), indicator(known)]
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> str:
-    """A fitted model's linear term as an expression, which scores rows inside generated code."""
-    terms = [f"{weight!r}D * ({feature})" for weight, feature in zip(model.coefficients.toArray().tolist(), features)]
-    return f"({model.intercept!r}D + {' + '.join(terms)})"
+def feature_vector(features: Iterable[ColumnOrName]) -> Column:
+    """Numeric, non-null columns as the vector that an estimator takes."""
+    return array_to_vector(F.array(*features).cast("array<double>"))

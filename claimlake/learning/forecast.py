@@ -9,8 +9,9 @@ from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import month_start, months, named, total
+from claimlake.functions import month_start, months, record, total
 from claimlake.models.marts import PERIOD_START
 from claimlake.session import materialize
 
@@ -38,36 +39,33 @@ def damped_trend(series: Sequence[float], horizon: int) -> list[float]:
 def forecast_patient_cost(fact: DataFrame, known_until: date = date(2010, 6, 30), horizon: int = 6) -> DataFrame:
     """Per state and month after that of ``known_until``: the forecast, the state's plain mean, and what happened."""
     known_months = len(months(PERIOD_START, known_until))
-    month_no = f"int(months_between({month_start('claims_start_date')}, DATE '{PERIOD_START}'))"
-    monthly = fact.groupBy("state_code", *named(month_no=month_no)).agg(*named(cost=total("total_patient_cost")))
-    monthly, is_known = materialize(monthly, "monthly-cost"), f"month_no < {known_months}"
+    month_no = F.months_between(month_start("claims_start_date"), F.lit(PERIOD_START)).cast("int")
+    monthly = fact.groupBy("state_code", month_no.alias("month_no")).agg(total("total_patient_cost").alias("cost"))
+    monthly, is_known = materialize(monthly, "monthly-cost"), F.col("month_no") < known_months
 
     # One number per month comes back to fit the trend.
-    totals = dict(monthly.where(is_known).groupBy("month_no").agg(*named(cost=total("cost"))).collect())
+    totals = dict(monthly.where(is_known).groupBy("month_no").agg(total("cost")).collect())
     history = [totals.get(number, 0.0) for number in range(known_months)]
     usual = sum(history) / known_months
     factors = [max(value / usual, 0.0) if usual > 0 else 1.0 for value in damped_trend(history, horizon)]
 
-    ahead = ", ".join(
-        f"struct(add_months(DATE '{PERIOD_START}', {number}) AS claim_month, "
-        f"{total('cost', where=f'month_no = {number}')} AS actual_cost, {factor!r}D AS factor)"
-        for number, factor in enumerate(factors, start=known_months)
-    )
-    states = monthly.groupBy("state_code").agg(
-        *named(
-            has_history=f"bool_or({is_known})",
-            baseline_cost=f"{total('cost', where=is_known)} / {known_months}",
-            ahead=f"array({ahead})",
+    months_ahead = (
+        record(
+            claim_month=F.add_months(F.lit(PERIOD_START), number),
+            actual_cost=total("cost", where=F.col("month_no") == number),
+            factor=F.lit(factor),
         )
+        for number, factor in enumerate(factors, start=known_months)
     )
+    forecast = F.greatest("baseline_cost", F.lit(0.0)) * F.col("factor")
     return (
-        states.where("has_history")
-        .selectExpr("state_code", "baseline_cost", "inline_outer(ahead)")
-        .selectExpr(
-            "state_code",
-            "claim_month",
-            "actual_cost",
-            "baseline_cost",
-            "greatest(baseline_cost, 0) * factor AS forecast_cost",
+        monthly.groupBy("state_code")
+        .agg(
+            F.bool_or(is_known).alias("has_history"),
+            (total("cost", where=is_known) / known_months).alias("baseline_cost"),
+            F.array(*months_ahead).alias("months_ahead"),
         )
+        .where("has_history")
+        .select("*", F.inline_outer("months_ahead"))
+        .select("state_code", "claim_month", "actual_cost", "baseline_cost", forecast.alias("forecast_cost"))
     )

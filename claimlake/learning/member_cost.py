@@ -1,23 +1,25 @@
 """Next year's payments for each member, from this year's attributes, conditions and claims."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
-from claimlake.learning.features import age_features, feature_vector, indicator, linear_score, log_scaled
+from claimlake.learning.features import age_features, feature_vector, indicator, log_scaled
 from claimlake.models.members import has_condition
 from claimlake.session import materialize
 from claimlake.sources.manifest import CONDITIONS
 
-FEATURES = (
-    *age_features("age"),
-    indicator("gender = 'Female'"),
-    "covered_months",
-    "condition_count * condition_count",
-    *(indicator(has_condition(flag)) for flag in CONDITIONS),
-    *map(log_scaled, ("inpatient_count", "carrier_count", "total_payment", "total_patient_cost")),
-    f"pow({log_scaled('carrier_count')}, 2)",
-)
+
+def _features() -> list[Column]:
+    return [
+        *age_features("age"),
+        indicator(F.col("gender") == "Female"),
+        F.col("covered_months"),
+        F.col("condition_count") ** 2,
+        *(indicator(has_condition(flag)) for flag in CONDITIONS),
+        *map(log_scaled, ("inpatient_count", "carrier_count", "total_payment", "total_patient_cost")),
+        log_scaled("carrier_count") ** 2,
+    ]
 
 
 def predict_next_year_cost(member_years: DataFrame, year: int = 2009) -> DataFrame:
@@ -27,17 +29,17 @@ def predict_next_year_cost(member_years: DataFrame, year: int = 2009) -> DataFra
     square root of the payments, which keeps a few very costly members from deciding the fit. The square of such a
     prediction is too low by the residual variance, which is added back.
     """
-    next_payment = "max(total_payment) OVER (PARTITION BY patient_id ORDER BY year RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
-    followed = member_years.selectExpr("*", f"{next_payment} AS actual_payment").where(f"year IN ({year - 1}, {year})")
-    followed = materialize(followed, "member-features")
-    examples = followed.where(f"year = {year - 1} AND actual_payment IS NOT NULL")
-    prediction = "0D"
-    if not examples.isEmpty():
-        label = "sqrt(greatest(actual_payment, 0))"
-        model = LinearRegression(solver="normal", regParam=0.1).fit(
-            examples.select(feature_vector(FEATURES), *named(label=label))
-        )
-        root = f"greatest({linear_score(model, FEATURES)}, 0)"
-        residual_variance = examples.selectExpr(f"avg(pow({label} - {root}, 2))").first()[0]
-        prediction = f"round(pow({root}, 2) + {residual_variance!r}D, 2)"
-    return followed.where(f"year = {year}").selectExpr("patient_id", f"{prediction} AS predicted_payment", "actual_payment")
+    next_year = Window.partitionBy("patient_id").orderBy("year").rangeBetween(1, 1)
+    followed = member_years.withColumn("actual_payment", F.max("total_payment").over(next_year))
+    followed = materialize(followed.where(F.col("year").isin(year - 1, year)), "member-features")
+    followed = followed.withColumn("features", feature_vector(_features()))
+
+    members = followed.where(F.col("year") == year)
+    examples = followed.where((F.col("year") == year - 1) & F.col("actual_payment").isNotNull())
+    if examples.isEmpty():
+        return members.select("patient_id", F.lit(0.0).alias("predicted_payment"), "actual_payment")
+
+    label = F.sqrt(F.greatest("actual_payment", F.lit(0.0)))
+    model = LinearRegression(solver="normal", regParam=0.1).fit(examples.select("features", label.alias("label")))
+    payment = F.round(F.greatest("prediction", F.lit(0.0)) ** 2 + model.summary.meanSquaredError, 2)
+    return model.transform(members).select("patient_id", payment.alias("predicted_payment"), "actual_payment")

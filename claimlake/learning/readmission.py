@@ -3,26 +3,39 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.functions import between, named
-from claimlake.learning.features import age_features, feature_vector, indicator, linear_score, log_scaled
+from claimlake.learning.features import age_features, feature_vector, indicator, log_scaled
 from claimlake.models.marts import PERIOD_START
-from claimlake.models.stays import READMISSION_DAYS, READMITTED, stay_spans
+from claimlake.models.stays import READMISSION_DAYS, readmitted, stay_spans
+from claimlake.operators.joins import union_padded
 from claimlake.session import materialize
 
 LOOKBACK_DAYS = 365
 RECENT_DAYS = 60
 
-FEATURES = (
-    log_scaled("datediff(stay_end, stay_start)"),
-    *map(log_scaled, ("total_payment", "hospital_days", "physician_days", "recent_hospital_days", "recent_physician_days")),
-    # Early in the reporting period there is less history to look back on.
-    log_scaled(f"least(datediff(stay_end, DATE '{PERIOD_START}'), {LOOKBACK_DAYS})"),
-    indicator("member IS NULL"),
-    "coalesce(member.condition_count, 0)",
-    *age_features("member.age"),
-)
+# Each history feature counts the days with a claim of one kind, within some days before the discharge.
+HISTORY = {
+    "hospital_days": ("hospital", LOOKBACK_DAYS),
+    "physician_days": ("physician", LOOKBACK_DAYS),
+    "recent_hospital_days": ("hospital", RECENT_DAYS),
+    "recent_physician_days": ("physician", RECENT_DAYS),
+}
+
+
+def _features() -> list[Column]:
+    return [
+        log_scaled(F.datediff("stay_end", "stay_start")),
+        log_scaled("total_payment"),
+        *map(log_scaled, HISTORY),
+        # Early in the reporting period there is less history to look back on.
+        log_scaled(F.least(F.datediff("stay_end", F.lit(PERIOD_START)), F.lit(LOOKBACK_DAYS))),
+        indicator(F.col("member").isNull()),
+        F.coalesce("member.condition_count", F.lit(0)),
+        *age_features("member.age"),
+    ]
 
 
 def stay_features(inpatient: DataFrame, carrier: DataFrame, enrolment_years: DataFrame) -> DataFrame:
@@ -31,51 +44,48 @@ def stay_features(inpatient: DataFrame, carrier: DataFrame, enrolment_years: Dat
     Discharges, claims and snapshots become one row per patient and day. A window looks back along these days, so
     nothing later than a discharge can reach its features.
     """
-    events = (
-        stay_spans(inpatient).selectExpr(
-            "patient_id", "stay_end AS day", "stay_start", "total_payment", f"{READMITTED} AS readmitted"
-        )
+    claim_day, seen = F.col("claims_start_date").alias("day"), F.lit(True)
+    new_year = F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)).alias("day")
+    stays = stay_spans(inpatient).withColumn("readmitted", readmitted())
+    events = union_padded(
+        [
+            stays.select("patient_id", F.col("stay_end").alias("day"), "stay_start", "total_payment", "readmitted"),
+            inpatient.select("patient_id", claim_day, seen.alias("hospital")),
+            carrier.select("patient_id", claim_day, seen.alias("physician")),
+            enrolment_years.select("patient_id", new_year, "age", "condition_count"),
+        ]
     )
-    for more in (
-        inpatient.selectExpr("patient_id", "claims_start_date AS day", "1 AS hospital"),
-        carrier.selectExpr("patient_id", "claims_start_date AS day", "1 AS physician"),
-        enrolment_years.selectExpr("patient_id", "make_date(year + 1, 1, 1) AS day", "age", "condition_count"),
-    ):
-        events = events.unionByName(more, allowMissingColumns=True)
-    details = {name: f"max({name})" for name in events.columns if name not in ("patient_id", "day")}
-    days = events.where("day IS NOT NULL").groupBy("patient_id", "day").agg(*named(**details))
+    details = (F.max(name).alias(name) for name in events.columns if name not in ("patient_id", "day"))
+    days = events.where(F.col("day").isNotNull()).groupBy("patient_id", "day").agg(*details)
 
-    in_order = "PARTITION BY patient_id ORDER BY day_number"
-    history = [
-        f"count({kind}) OVER ({in_order} RANGE {span} PRECEDING) AS {prefix}{kind}_days"
-        for prefix, span in (("", LOOKBACK_DAYS), ("recent_", RECENT_DAYS))
-        for kind in ("hospital", "physician")
-    ]
-    snapshot = "if(condition_count IS NULL, NULL, struct(age, condition_count))"
-    member = f"last({snapshot}) IGNORE NULLS OVER ({in_order}) AS member"
-    return (
-        days.selectExpr("*", "unix_date(day) AS day_number")
-        .selectExpr("patient_id", "stay_start", "day AS stay_end", "readmitted", "total_payment", *history, member)
-        .where("stay_start IS NOT NULL")
+    in_order = Window.partitionBy("patient_id").orderBy("day_number")
+    history = (
+        F.count(kind).over(in_order.rangeBetween(-days_back, Window.currentRow)).alias(name)
+        for name, (kind, days_back) in HISTORY.items()
     )
+    snapshot = F.when(F.col("condition_count").isNotNull(), F.struct("age", "condition_count"))
+    member = F.last(snapshot, ignorenulls=True).over(in_order).alias("member")
+    stay = ("patient_id", "stay_start", F.col("day").alias("stay_end"), "readmitted", "total_payment")
+    looked_back = days.withColumn("day_number", F.unix_date("day")).select(*stay, *history, member)
+    return looked_back.where(F.col("stay_start").isNotNull())
 
 
 def predict_readmissions(stays: DataFrame, year: int = 2010) -> DataFrame:
-    """Score the ``stay_features`` that end in ``year`` by a logistic regression on those whose outcome was known before.
+    """Score the ``stay_features`` that end in ``year``, by a logistic regression on those with an earlier outcome.
 
     Stays that end in the year's last 30 days are not scored, because their outcome lies beyond it.
     """
     follow_up = timedelta(days=READMISSION_DAYS)
-    stays = materialize(stays, "stay-features")
-    examples = stays.where(between("stay_end", PERIOD_START, date(year - 1, 12, 31) - follow_up))
-    count, readmitted = examples.selectExpr("count(*)", "count_if(readmitted)").first()
-    if 0 < readmitted < count:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(
-            examples.select(feature_vector(FEATURES), *named(label="double(readmitted)"))
-        )
-        risk = f"1 / (1 + exp(-{linear_score(model, FEATURES)}))"
+    stays = materialize(stays, "stay-features").withColumn("features", feature_vector(_features()))
+    examples = stays.where(F.col("stay_end").between(PERIOD_START, date(year - 1, 12, 31) - follow_up))
+    scored = stays.where(F.col("stay_end").between(date(year, 1, 1), date(year, 12, 31) - follow_up))
+
+    stay_count, readmission_count = examples.agg(F.count("*"), F.count_if("readmitted")).first()
+    if 0 < readmission_count < stay_count:
+        labelled = examples.select("features", F.col("readmitted").cast("double").alias("label"))
+        scored = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled).transform(scored)
+        risk = vector_to_array(F.col("probability"))[1]
     else:
         # Without examples of both outcomes, the rule of succession is all that can be said.
-        risk = f"{readmitted + 1} / {count + 2}"
-    scored = stays.where(between("stay_end", date(year, 1, 1), date(year, 12, 31) - follow_up))
-    return scored.selectExpr("patient_id", "stay_start", "stay_end", "readmitted", f"round({risk}, 6) AS risk")
+        risk = F.lit((readmission_count + 1) / (stay_count + 2))
+    return scored.select("patient_id", "stay_start", "stay_end", "readmitted", F.round(risk, 6).alias("risk"))

@@ -1,19 +1,13 @@
 """Segments of members by age, illness, use of care and cost."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
 from claimlake.learning.features import feature_vector, log_scaled
 from claimlake.session import materialize
 
-FEATURES = {
-    "age": "double(age)",
-    "illness": "double(condition_count)",
-    "hospital_use": log_scaled("inpatient_count"),
-    "physician_use": log_scaled("carrier_count"),
-    "cost": log_scaled("total_payment"),
-}
+FEATURES = ("age", "illness", "hospital_use", "physician_use", "cost")
 
 
 def segment_members(member_years: DataFrame, segments: int = 6, seed: int = 2008) -> DataFrame:
@@ -22,29 +16,45 @@ def segment_members(member_years: DataFrame, segments: int = 6, seed: int = 2008
     Segments are numbered from 0 in order of rising cost. ``centre_distance`` is measured to the mean of the
     segment's members.
     """
-    members = member_years.where("age IS NOT NULL").select("patient_id", "year", *named(**FEATURES))
+    members = member_years.where(F.col("age").isNotNull()).select(
+        "patient_id",
+        "year",
+        "age",
+        F.col("condition_count").alias("illness"),
+        log_scaled("inpatient_count").alias("hospital_use"),
+        log_scaled("carrier_count").alias("physician_use"),
+        log_scaled("total_payment").alias("cost"),
+    )
     members = materialize(members, "segment-features")
-    count, *moments = members.selectExpr(
-        "count(*)", *(f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in FEATURES)
-    ).first()
-    if not count:
-        return members.selectExpr("patient_id", "year", "0L AS segment_id", "0D AS centre_distance")
-    scaling = {
-        name: f"({name} - {centre!r}D) / {spread!r}D" if spread else "0D"
-        for name, (centre, spread) in zip(FEATURES, moments)
-    }
-    scaled = members.select("patient_id", "year", *named(**scaling)).select("*", feature_vector(list(FEATURES)))
+    if members.isEmpty():
+        return _with_distances(members.withColumn("segment_id", F.lit(0).cast("long")))
 
+    scaled = _standardised(members).withColumn("features", feature_vector(FEATURES))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(scaled)
-    costs = [dict(zip(FEATURES, centre))["cost"] for centre in model.clusterCenters()]
-    cheapest_first = ", ".join(map(str, sorted(range(len(costs)), key=costs.__getitem__)))
-    assigned = model.transform(scaled).selectExpr(
-        "*", f"array_position(array({cheapest_first}), prediction) - 1 AS segment_id"
-    )
+    costs = [centre[FEATURES.index("cost")] for centre in model.clusterCenters()]
+    cheapest_first = F.lit(sorted(range(len(costs)), key=costs.__getitem__))
+    segment_id = F.array_position(cheapest_first, F.col("prediction")) - 1
+    return _with_distances(model.transform(scaled).withColumn("segment_id", segment_id))
+
+
+def _standardised(members: DataFrame) -> DataFrame:
+    """Each feature with mean 0 and variance 1. A constant feature becomes 0."""
 
-    means = assigned.groupBy("segment_id").agg(*named(**{f"mean_{name}": f"avg({name})" for name in FEATURES}))
-    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES)
-    # There is one row of means per segment.
-    return assigned.join(means.hint("broadcast"), "segment_id", "left").selectExpr(
-        "patient_id", "year", "segment_id", f"sqrt({squares}) AS centre_distance"
+    def spread(name: str) -> Column:
+        return F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+
+    moments = members.agg(*(F.struct(F.avg(name), spread(name)).alias(name) for name in FEATURES)).first()
+    return members.withColumns(
+        {
+            name: (F.col(name) - centre) / deviation if deviation else F.lit(0.0)
+            for name, (centre, deviation) in moments.asDict().items()
+        }
     )
+
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    centres = assigned.groupBy("segment_id").agg(*(F.avg(name).alias(f"centre_{name}") for name in FEATURES))
+    distance = F.sqrt(sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in FEATURES))
+    # There is one centre per segment.
+    placed = assigned.join(F.broadcast(centres), "segment_id", "left")
+    return placed.select("patient_id", "year", "segment_id", distance.alias("centre_distance"))

@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlake.functions import as_yyyymmdd
 from claimlake.models import marts, members, staging
@@ -51,7 +52,7 @@ class ClaimsDataset:
 
         def raw(*sources: Source) -> DataFrame:
             return union_all(
-                lake.read(BRONZE, source.bronze_table).selectExpr("*", f"'{source.file_year}' AS file_year")
+                lake.read(BRONZE, source.bronze_table).withColumn("file_year", F.lit(source.file_year))
                 for source in sources
             )
 
@@ -59,7 +60,7 @@ class ClaimsDataset:
 
     def starting_between(self, first: date, last: date) -> Self:
         """With the claims that may start in a range of days. The test is on the raw number, so it reaches the scan."""
-        in_range = f"clm_from_dt >= {as_yyyymmdd(first)} AND clm_from_dt <= {as_yyyymmdd(last)}"
+        in_range = F.col("clm_from_dt").between(as_yyyymmdd(first), as_yyyymmdd(last))
 
         def raw(*sources: Source) -> DataFrame:
             rows = self.raw(*sources)
@@ -76,9 +77,9 @@ class ClaimsDataset:
 
         return replace(self, raw=raw)
 
-    def staged(self, *sources: Source, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-        """The staged rows of sources of one file type, along with any further expressions over their raw rows."""
-        return staging.stage(self.raw(*sources), sources[0], *extra_columns)
+    def staged(self, *sources: Source, raw_columns: tuple[str, ...] = ()) -> DataFrame:
+        """The staged rows of sources of one file type, along with any of their ``raw_columns``."""
+        return staging.stage(self.raw(*sources), sources[0], *raw_columns)
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -115,7 +116,7 @@ class ClaimsDataset:
 
     @cached_property
     def enrolment_years(self) -> DataFrame:
-        return members.enrolment_years(self.staged(*BENEFICIARY_SOURCES, extra_columns=members.ENROLMENT_COLUMNS))
+        return members.enrolment_years(self.staged(*BENEFICIARY_SOURCES, raw_columns=members.ENROLMENT_COLUMNS))
 
     @cached_property
     def member_years(self) -> DataFrame:

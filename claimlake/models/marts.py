@@ -2,9 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.functions import surrogate_key
+from claimlake.functions import surrogate_key, year_of
 from claimlake.operators.joins import lookup
 from claimlake.sources.manifest import ENROLMENT_YEARS
 
@@ -12,10 +13,9 @@ from claimlake.sources.manifest import ENROLMENT_YEARS
 PERIOD_START = date(min(ENROLMENT_YEARS), 1, 1)
 PERIOD_END = date(max(ENROLMENT_YEARS), 12, 31)
 CALENDAR_END = PERIOD_END - timedelta(days=1)
-# Spark parses a raw date again for each mention of it in a filter, so this mentions it once.
-IN_PERIOD = f"year(claims_start_date) IN ({', '.join(map(str, ENROLMENT_YEARS))})"
 
 INPATIENT_CATEGORY, CARRIER_CATEGORY = "Inpatient", "Carrier"
+PROVIDER_ROLES = ("attending", "operating", "carrier")
 
 CLAIM_COLUMNS = (
     "patient_id",
@@ -29,17 +29,26 @@ CLAIM_COLUMNS = (
 )
 
 
+def in_period(day: str = "claims_start_date") -> Column:
+    """True for the days of the reporting period.
+
+    A filter parses a raw date again for each mention of it, so this mentions the day once.
+    """
+    return F.year(day).isin(*ENROLMENT_YEARS)
+
+
 def period_claims(inpatient: DataFrame, carrier: DataFrame, *extra_columns: str) -> DataFrame:
     """Staged hospital and physician claims that start in the reporting period, stacked on the columns they share."""
     shared = (*CLAIM_COLUMNS, *extra_columns)
-    hospital = inpatient.selectExpr(*shared, f"'{INPATIENT_CATEGORY}' AS claim_category", "length_of_stay_days")
-    physician = carrier.selectExpr(*shared, f"'{CARRIER_CATEGORY}' AS claim_category", "0L AS length_of_stay_days")
-    return hospital.unionByName(physician).where(IN_PERIOD)
+    no_stay = F.lit(0).cast("long").alias("length_of_stay_days")
+    hospital = inpatient.select(*shared, F.lit(INPATIENT_CATEGORY).alias("claim_category"), "length_of_stay_days")
+    physician = carrier.select(*shared, F.lit(CARRIER_CATEGORY).alias("claim_category"), no_stay)
+    return hospital.unionByName(physician).where(in_period())
 
 
 def describe_diagnoses(claims: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the primary diagnosis's description. A code listed twice repeats the claim, which the fact's tests report."""
-    listed = codes.selectExpr("icd9_code AS primary_diagnosis_code", "description AS primary_diagnosis_description")
+    listed = codes.select("icd9_code", "description").toDF("primary_diagnosis_code", "primary_diagnosis_description")
     return claims.join(listed, "primary_diagnosis_code", "left")
 
 
@@ -48,17 +57,16 @@ def claims_fact(inpatient: DataFrame, carrier: DataFrame, beneficiaries: DataFra
 
     Claims of unknown patients or diagnoses stay, with null attributes. The claims may be streams.
     """
-    patients = beneficiaries.selectExpr("patient_id", "birth_date", "gender", "state_code")
     # The patient join is the one that shuffles, so it comes before descriptions and keys widen the rows.
-    claims = lookup(period_claims(inpatient, carrier), patients, "patient_id")
-    return describe_diagnoses(claims, codes).selectExpr(
-        f"{surrogate_key('claim_id', 'claim_category', 'segment')} AS medical_claim_pk",
+    claims = lookup(period_claims(inpatient, carrier), beneficiaries, "patient_id")
+    return describe_diagnoses(claims, codes).select(
+        surrogate_key("claim_id", "claim_category", "segment").alias("medical_claim_pk"),
         *CLAIM_COLUMNS,
         "claim_category",
         "length_of_stay_days",
         # The age reached in the claim's calendar year, not the number of birthdays passed.
-        "bigint(year(claims_start_date) - year(birth_date)) AS patient_age_at_claim",
-        "payment_amt + total_patient_cost AS total_gross_claim_amt",
+        (year_of("claims_start_date") - year_of("birth_date")).alias("patient_age_at_claim"),
+        (F.col("payment_amt") + F.col("total_patient_cost")).alias("total_gross_claim_amt"),
         "primary_diagnosis_description",
         "birth_date",
         "gender",
@@ -67,36 +75,38 @@ def claims_fact(inpatient: DataFrame, carrier: DataFrame, beneficiaries: DataFra
 
 
 def provider_roles(inpatient: DataFrame, carrier: DataFrame) -> DataFrame:
-    """One row per staged claim and physician named on it, with the ``role``: attending, operating or carrier."""
-    claim = ("patient_id", "claims_start_date", "payment_amt")
-    physicians = (
-        "inline(array(struct('attending' AS role, attending_physician_npi AS provider_npi), "
-        "struct('operating' AS role, operating_physician_npi AS provider_npi)))"
+    """One row per staged claim and physician named on it, with their ``role``, one of ``PROVIDER_ROLES``."""
+    claim = ["patient_id", "claims_start_date", "payment_amt"]
+    hospital_roles = {"attending_physician_npi": "attending", "operating_physician_npi": "operating"}
+    hospital = inpatient.withColumnsRenamed(hospital_roles).unpivot(
+        claim, list(hospital_roles.values()), "role", "provider_npi"
     )
-    roles = inpatient.selectExpr(*claim, physicians).unionByName(
-        carrier.selectExpr(*claim, "'carrier' AS role", "provider_physician_npi AS provider_npi")
+    physician = carrier.select(
+        *claim, F.lit("carrier").alias("role"), F.col("provider_physician_npi").alias("provider_npi")
     )
-    return roles.where("provider_npi IS NOT NULL")
+    return hospital.unionByName(physician).where(F.col("provider_npi").isNotNull())
 
 
 def provider_dimension(inpatient: DataFrame, carrier: DataFrame) -> DataFrame:
     """One row per physician named on any staged claim, whatever its date."""
     providers = provider_roles(inpatient, carrier).select("provider_npi").distinct()
-    return providers.selectExpr(f"{surrogate_key('provider_npi')} AS provider_key", "provider_npi")
+    return providers.select(surrogate_key("provider_npi").alias("provider_key"), "provider_npi")
 
 
-def day_type(column: str) -> str:
+def day_type(day: str) -> Column:
     """'Weekend' for Saturday and Sunday, else 'Weekday'."""
-    return f"if(weekday({column}) >= 5, 'Weekend', 'Weekday')"
+    return F.when(F.weekday(day) >= 5, "Weekend").otherwise("Weekday")
 
 
 def date_dimension(spark: SparkSession, first: date = PERIOD_START, last: date = CALENDAR_END) -> DataFrame:
     """One row per day from ``first`` to ``last``, both included. ``day_of_week`` is 1 for Sunday."""
     offsets = spark.range((last - first).days + 1, numPartitions=1)
-    return offsets.selectExpr(f"date_add(DATE '{first.isoformat()}', int(id)) AS date_actual").selectExpr(
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_actual")).select(
         "date_actual",
-        *(f"bigint({part}(date_actual)) AS {part}" for part in ("year", "quarter", "month")),
-        "date_format(date_actual, 'MMMM') AS month_name",
-        "bigint(dayofweek(date_actual)) AS day_of_week",
-        f"{day_type('date_actual')} AS day_type",
+        year_of("date_actual").alias("year"),
+        F.quarter("date_actual").cast("long").alias("quarter"),
+        F.month("date_actual").cast("long").alias("month"),
+        F.date_format("date_actual", "MMMM").alias("month_name"),
+        F.dayofweek("date_actual").cast("long").alias("day_of_week"),
+        day_type("date_actual").alias("day_type"),
     )

@@ -1,23 +1,23 @@
 """Enrolment over time: what each member's years looked like, and how their attributes changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.functions import named, total
+from claimlake.functions import year_of
 from claimlake.models.marts import CARRIER_CATEGORY, INPATIENT_CATEGORY
-from claimlake.models.staging import PATIENT_ATTRIBUTES, SNAPSHOT_TIE_ORDER, yearly_snapshots
+from claimlake.models.measures import total_patient_cost, total_payment
+from claimlake.models.staging import PATIENT_ATTRIBUTES, latest_snapshot, yearly_snapshots
 from claimlake.sources.manifest import CONDITIONS
 
-# What ``enrolment_years`` needs from a raw enrolment row beyond the staged columns. One bit stands for each condition.
-ENROLMENT_COLUMNS = (
-    "bene_hi_cvrage_tot_mons AS hospital_cover_months",
-    "bene_smi_cvrage_tot_mons AS medical_cover_months",
-    " + ".join(f"if({flag} = 1, {1 << bit}, 0)" for bit, flag in enumerate(CONDITIONS)) + " AS condition_bits",
-)
+HOSPITAL_COVER, MEDICAL_COVER = "bene_hi_cvrage_tot_mons", "bene_smi_cvrage_tot_mons"
 
+# What ``enrolment_years`` needs from a raw enrolment row beyond the staged columns.
+ENROLMENT_COLUMNS = (HOSPITAL_COVER, MEDICAL_COVER, *CONDITIONS)
 
-def has_condition(flag: str) -> str:
+
+def has_condition(flag: str) -> Column:
     """True for the rows of ``enrolment_years`` and ``member_years`` whose member has the chronic condition."""
-    return f"(bit_get(condition_bits, {CONDITIONS.index(flag)}) = 1)"
+    return F.col("condition_bits").bitwiseAND(1 << CONDITIONS.index(flag)) != 0
 
 
 def enrolment_years(enrolment: DataFrame) -> DataFrame:
@@ -25,41 +25,44 @@ def enrolment_years(enrolment: DataFrame) -> DataFrame:
 
     Attributes come from one of the year's rows; cover and conditions count if any of the year's rows has them.
     ``covered_months`` are months of hospital cover, and ``medical_months`` of cover for physicians' services.
+    ``condition_bits`` has one bit for each of ``CONDITIONS``.
     """
-    years = enrolment.groupBy("patient_id", *named(year="bigint(snapshot_year)")).agg(
-        *named(
-            chosen=f"min_by(struct(birth_date, gender, vital_status, state_code), struct({SNAPSHOT_TIE_ORDER}))",
-            covered_months="bigint(least(greatest(max(hospital_cover_months), 0), 12))",
-            medical_months="bigint(least(greatest(max(medical_cover_months), 0), 12))",
-            condition_bits="bit_or(condition_bits)",
-        )
+
+    def months_of(cover: str) -> Column:
+        return F.least(F.greatest(F.max(cover), F.lit(0)), F.lit(12)).cast("long")
+
+    conditions = sum(F.when(F.col(flag) == 1, 1 << bit).otherwise(0) for bit, flag in enumerate(CONDITIONS))
+    years = enrolment.groupBy("patient_id", F.col("snapshot_year").cast("long").alias("year")).agg(
+        latest_snapshot(),
+        months_of(HOSPITAL_COVER).alias("covered_months"),
+        months_of(MEDICAL_COVER).alias("medical_months"),
+        F.bit_or(conditions).alias("condition_bits"),
     )
-    return years.selectExpr(
+    return years.select(
         "patient_id",
         "year",
-        "chosen.gender",
-        "chosen.state_code",
-        "chosen.vital_status",
-        "year - year(chosen.birth_date) AS age",
+        "snapshot.gender",
+        "snapshot.state_code",
+        "snapshot.vital_status",
+        (F.col("year") - F.year("snapshot.birth_date")).alias("age"),
         "covered_months",
         "medical_months",
-        "bigint(bit_count(condition_bits)) AS condition_count",
+        F.bit_count("condition_bits").cast("long").alias("condition_count"),
         "condition_bits",
     )
 
 
 def member_years(enrolled: DataFrame, fact: DataFrame) -> DataFrame:
     """The rows of ``enrolment_years`` with that year's claims and cost; 0 for members without claims."""
-    use = {
-        "inpatient_count": f"count_if(claim_category = '{INPATIENT_CATEGORY}')",
-        "carrier_count": f"count_if(claim_category = '{CARRIER_CATEGORY}')",
-        "total_payment": total("payment_amt"),
-        "total_patient_cost": total("total_patient_cost"),
-    }
-    claims = fact.groupBy("patient_id", *named(year="bigint(year(claims_start_date))")).agg(*named(**use))
+    use = fact.groupBy("patient_id", year_of("claims_start_date").alias("year")).agg(
+        F.count_if(F.col("claim_category") == INPATIENT_CATEGORY).alias("inpatient_count"),
+        F.count_if(F.col("claim_category") == CARRIER_CATEGORY).alias("carrier_count"),
+        total_payment(),
+        total_patient_cost(),
+    )
     # Both sides were just aggregated on the join key, so the join itself shuffles nothing.
-    joined = enrolled.join(claims, ["patient_id", "year"], "left")
-    return joined.selectExpr(*enrolled.columns, *(f"coalesce({name}, 0) AS {name}" for name in use))
+    joined = enrolled.join(use, ["patient_id", "year"], "left")
+    return joined.fillna(0, ["inpatient_count", "carrier_count", "total_payment", "total_patient_cost"])
 
 
 def beneficiary_history(snapshots: DataFrame) -> DataFrame:
@@ -68,13 +71,15 @@ def beneficiary_history(snapshots: DataFrame) -> DataFrame:
     A version ends when an attribute changes or a year is missing. A patient has at most one row per year by the
     time the windows run.
     """
-    attributes, in_order = f"struct({', '.join(PATIENT_ATTRIBUTES)})", "OVER (PARTITION BY patient_id ORDER BY year)"
-    continues = f"lag(year) {in_order} = year - 1 AND lag({attributes}) {in_order} <=> {attributes}"
+    attributes, in_order = F.struct(*PATIENT_ATTRIBUTES), Window.partitionBy("patient_id").orderBy("year")
+    follows_directly = F.lag("year").over(in_order) == F.col("year") - 1
+    unchanged = F.lag(attributes).over(in_order).eqNullSafe(attributes)
     return (
         yearly_snapshots(snapshots)
-        .selectExpr("*", f"if({continues}, 0, 1) AS starts_version", f"lead(year) {in_order} IS NULL AS is_last")
-        .selectExpr("*", f"sum(starts_version) {in_order} AS version_no")
+        .withColumn("starts_version", F.when(follows_directly & unchanged, 0).otherwise(1))
+        .withColumn("version_no", F.sum("starts_version").over(in_order))
+        .withColumn("is_last", F.lead("year").over(in_order).isNull())
         .groupBy("patient_id", "version_no", *PATIENT_ATTRIBUTES)
-        .agg(*named(from_year="min(year)", to_year="max(year)", is_current="bool_or(is_last)"))
-        .selectExpr("patient_id", "version_no", "from_year", "to_year", *PATIENT_ATTRIBUTES, "is_current")
+        .agg(F.min("year").alias("from_year"), F.max("year").alias("to_year"), F.bool_or("is_last").alias("is_current"))
+        .select("patient_id", "version_no", "from_year", "to_year", *PATIENT_ATTRIBUTES, "is_current")
     )

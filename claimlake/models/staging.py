@@ -1,27 +1,43 @@
 """The silver layer: raw rows under business names and types.
 
 Staging drops only rows without their ids. It never trims text, removes repeats or judges dates, so that later
-steps can see and count such faults. Each model is declared once, and serves as a DataFrame, a stream or a view.
+steps can see and count such faults. A catalog view can only be made from SQL, so each model's columns are declared
+as SQL, once, and serve a view, a DataFrame and a stream alike.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import nulls_last, or_zero, parse_date
-from claimlake.operators.ranking import first_per_key
+from claimlake.functions import parse_date_sql
 from claimlake.sources.manifest import CARRIER_A, SERVICE_LINE_FIELDS, SERVICE_LINES, Source
 
 PATIENT_ATTRIBUTES = ("birth_date", "death_date", "gender", "vital_status", "state_code")
 
-# Picks one of a patient's rows of the same year, whatever order the rows arrive in.
-SNAPSHOT_TIE_ORDER = nulls_last(*PATIENT_ATTRIBUTES)
-LATEST_SNAPSHOT_FIRST = f"-int(snapshot_year), {SNAPSHOT_TIE_ORDER}"
+# An aggregate that picks one of a patient's snapshots, whole and whatever order they arrive in: that of the latest
+# year, and among several of that year the first in ascending order of the attributes, with nulls last.
+LATEST_SNAPSHOT_SQL = "min_by(struct({}, snapshot_year), struct(-int(snapshot_year), {}))".format(
+    ", ".join(PATIENT_ATTRIBUTES), ", ".join(f"{name} IS NULL, {name}" for name in PATIENT_ATTRIBUTES)
+)
+
+# The amounts of a service line: each one's staged name, and its raw name without the line's number.
+LINE_AMOUNTS = {
+    "payment_amt": "line_nch_pmt_amt",
+    "patient_deductible_amt": "line_bene_ptb_ddctbl_amt",
+    "patient_coinsurance_amt": "line_coinsrnc_amt",
+    "primary_payer_paid_amt": "line_bene_prmry_pyr_pd_amt",
+    "allowed_charge_amt": "line_alowd_chrg_amt",
+}
+
+
+def _or_zero(amount: str) -> str:
+    return f"coalesce({amount}, 0D)"
 
 
 def _beneficiary_columns(strict: bool) -> dict[str, str]:
     return {
         "patient_id": "desynpuf_id",
-        "birth_date": parse_date("bene_birth_dt", strict),
-        "death_date": parse_date("bene_death_dt", strict),
+        "birth_date": parse_date_sql("bene_birth_dt", strict),
+        "death_date": parse_date_sql("bene_death_dt", strict),
         "gender": "CASE bene_sex_ident_cd WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' ELSE 'Unknown' END",
         # A death was recorded even if its date cannot be read.
         "vital_status": "if(bene_death_dt IS NULL, 'Alive', 'Deceased')",
@@ -32,51 +48,41 @@ def _beneficiary_columns(strict: bool) -> dict[str, str]:
 
 def _inpatient_columns(strict: bool) -> dict[str, str]:
     owed = {
-        "inpatient_deductible_amt": or_zero("nch_bene_ip_ddctbl_amt"),
-        "patient_coinsurance_amt": or_zero("nch_bene_pta_coinsrnc_lblty_am"),
-        "blood_deductible_amt": or_zero("nch_bene_blood_ddctbl_lblty_am"),
+        "inpatient_deductible_amt": _or_zero("nch_bene_ip_ddctbl_amt"),
+        "patient_coinsurance_amt": _or_zero("nch_bene_pta_coinsrnc_lblty_am"),
+        "blood_deductible_amt": _or_zero("nch_bene_blood_ddctbl_lblty_am"),
     }
     return {
         "patient_id": "desynpuf_id",
         "claim_id": "string(clm_id)",
         "provider_institution_id": "prvdr_num",
         "segment": "string(segment)",
-        "claims_start_date": parse_date("clm_from_dt", strict),
-        "claims_end_date": parse_date("clm_thru_dt", strict),
-        "admission_date": parse_date("clm_admsn_dt", strict),
-        "discharge_date": parse_date("nch_bene_dschrg_dt", strict),
+        "claims_start_date": parse_date_sql("clm_from_dt", strict),
+        "claims_end_date": parse_date_sql("clm_thru_dt", strict),
+        "admission_date": parse_date_sql("clm_admsn_dt", strict),
+        "discharge_date": parse_date_sql("nch_bene_dschrg_dt", strict),
         "drg_code": "clm_drg_cd",
         "primary_diagnosis_code": "icd9_dgns_cd_1",
         "primary_procedure_code": "icd9_prcdr_cd_1",
         "attending_physician_npi": "at_physn_npi",
         "operating_physician_npi": "op_physn_npi",
-        "payment_amt": or_zero("clm_pmt_amt"),
-        "primary_payer_paid_amt": or_zero("nch_prmry_pyr_clm_pd_amt"),
+        "payment_amt": _or_zero("clm_pmt_amt"),
+        "primary_payer_paid_amt": _or_zero("nch_prmry_pyr_clm_pd_amt"),
         **owed,
         "total_patient_cost": " + ".join(owed.values()),
         "length_of_stay_days": "clm_utlztn_day_cnt",
     }
 
 
-def _line_amounts(line: int) -> dict[str, str]:
-    return {
-        "payment_amt": or_zero(f"line_nch_pmt_amt_{line}"),
-        "patient_deductible_amt": or_zero(f"line_bene_ptb_ddctbl_amt_{line}"),
-        "patient_coinsurance_amt": or_zero(f"line_coinsrnc_amt_{line}"),
-        "primary_payer_paid_amt": or_zero(f"line_bene_prmry_pyr_pd_amt_{line}"),
-        "allowed_charge_amt": or_zero(f"line_alowd_chrg_amt_{line}"),
-    }
-
-
 def _carrier_columns(strict: bool) -> dict[str, str]:
     """A physician claim is staged by its first service line alone; ``carrier_lines`` has all of them."""
-    amounts = _line_amounts(1)
+    amounts = {name: _or_zero(f"{field}_1") for name, field in LINE_AMOUNTS.items()}
     return {
         "patient_id": "desynpuf_id",
         "claim_id": "string(clm_id)",
         "segment": "'1'",
-        "claims_start_date": parse_date("clm_from_dt", strict),
-        "claims_end_date": parse_date("clm_thru_dt", strict),
+        "claims_start_date": parse_date_sql("clm_from_dt", strict),
+        "claims_end_date": parse_date_sql("clm_thru_dt", strict),
         "primary_diagnosis_code": "icd9_dgns_cd_1",
         "primary_procedure_code": "hcpcs_cd_1",
         "provider_physician_npi": "prf_physn_npi_1",
@@ -91,51 +97,58 @@ _COLUMNS = {"beneficiary": _beneficiary_columns, "inpatient": _inpatient_columns
 
 
 def staged_columns(source: Source, strict_dates: bool = False) -> list[str]:
-    """The select list that stages raw rows with a ``file_year``. A value that is no date is null, or fails if strict."""
+    """The select list that stages raw rows with a ``file_year``. A bad date is null, or an error if strict."""
     return [f"{value} AS {name}" for name, value in _COLUMNS[source.file_type](strict_dates).items()]
 
 
 def has_ids(source: Source) -> str:
-    """True for the raw rows that staging keeps."""
+    """The SQL condition on the raw rows that staging keeps."""
     return " AND ".join(f"{name} IS NOT NULL" for name in source.id_columns)
 
 
-def stage(raw: DataFrame, source: Source, *extra_columns: str) -> DataFrame:
-    """Stage a batch or a stream of raw rows of the source's type, along with any further expressions over them."""
-    return raw.where(has_ids(source)).selectExpr(*staged_columns(source), *extra_columns)
+def stage(raw: DataFrame, source: Source, *raw_columns: str) -> DataFrame:
+    """Stage a batch or a stream of raw rows of the source's type. Any ``raw_columns`` are carried along as they are."""
+    return raw.where(has_ids(source)).selectExpr(*staged_columns(source), *raw_columns)
+
+
+def latest_snapshot() -> Column:
+    """``LATEST_SNAPSHOT_SQL`` for ``agg``, as a struct named ``snapshot``."""
+    return F.expr(LATEST_SNAPSHOT_SQL).alias("snapshot")
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each patient's row of their latest year, whole: a null is never filled from another row."""
-    return first_per_key(snapshots, ["patient_id"], LATEST_SNAPSHOT_FIRST)
+    """Each patient's row of their latest year. A null is never filled from another row.
+
+    Unlike a ranking window, an aggregate tells the optimizer that patients are unique. A report that uses none of
+    their attributes therefore skips the fact's join to them.
+    """
+    return snapshots.groupBy("patient_id").agg(latest_snapshot()).select("patient_id", "snapshot.*")
 
 
 def yearly_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per patient and ``year``, chosen as ``latest_snapshots`` would choose within that year."""
-    by_year = snapshots.selectExpr("patient_id", "bigint(snapshot_year) AS year", *PATIENT_ATTRIBUTES)
-    return first_per_key(by_year, ["patient_id", "year"], SNAPSHOT_TIE_ORDER)
+    years = snapshots.groupBy("patient_id", F.col("snapshot_year").cast("long").alias("year")).agg(latest_snapshot())
+    return years.select("patient_id", "year", "snapshot.*").drop("snapshot_year")
 
 
 def carrier_lines(raw: DataFrame) -> DataFrame:
     """One row per service line in use, that is, with any of its fields filled."""
-
-    def line(number: int) -> str:
-        fields = {
-            "line_number": f"{number}L",
-            "provider_npi": f"prf_physn_npi_{number}",
-            "procedure_code": f"hcpcs_cd_{number}",
-            **_line_amounts(number),
-            "in_use": " OR ".join(f"{name}_{number} IS NOT NULL" for name in SERVICE_LINE_FIELDS),
-        }
-        return "struct({})".format(", ".join(f"{value} AS {name}" for name, value in fields.items()))
-
-    claim = _carrier_columns(strict=False)
+    staged = _carrier_columns(strict=False)
     shared = ("patient_id", "claim_id", "claims_start_date", "snapshot_batch")
-    lines = f"array({', '.join(line(number) for number in SERVICE_LINES)}) AS lines"
+    lines = {line: [f"{field}_{line}" for field in SERVICE_LINE_FIELDS] for line in SERVICE_LINES}
+    claims = raw.where(has_ids(CARRIER_A)).selectExpr(
+        *(f"{staged[name]} AS {name}" for name in shared), *(name for fields in lines.values() for name in fields)
+    )
+    groups = ", ".join(f"({', '.join(fields)}) AS `{line}`" for line, fields in lines.items())
+    unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(SERVICE_LINE_FIELDS)}) FOR line IN ({groups}))"
     return (
-        raw.where(has_ids(CARRIER_A))
-        .selectExpr(*(f"{claim[name]} AS {name}" for name in shared), lines)
-        .selectExpr(*shared, "inline_outer(lines)")
-        .where("in_use")
-        .drop("in_use")
+        raw.sparkSession.sql("SELECT * FROM {claims} " + unpivot, claims=claims)
+        .where(" OR ".join(f"{field} IS NOT NULL" for field in SERVICE_LINE_FIELDS))
+        .selectExpr(
+            *shared,
+            "bigint(line) AS line_number",
+            "prf_physn_npi AS provider_npi",
+            "hcpcs_cd AS procedure_code",
+            *(f"{_or_zero(field)} AS {name}" for name, field in LINE_AMOUNTS.items()),
+        )
     )

@@ -1,61 +1,61 @@
 """Hospital stays: claims of one patient whose days overlap or touch, across transfers between hospitals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.functions import named, nulls_last, total
+from claimlake.functions import nulls_last, total
 from claimlake.operators.intervals import mark_runs
 from claimlake.operators.joins import lookup
 
 READMISSION_DAYS = 30
-READMITTED = f"coalesce(days_to_next <= {READMISSION_DAYS}, false)"
+STAY_KEY = ["patient_id", "stay_start"]
 
-HAS_SPAN = "admission_date <= discharge_date"
 
+def has_span() -> Column:
+    """True for the staged hospital claims that have both dates, in the right order."""
+    return F.col("admission_date") <= F.col("discharge_date")
 
-def _admissions(inpatient: DataFrame) -> DataFrame:
-    """One row per patient and admission day, with the ``stay_start`` of the stay that it belongs to."""
-    last_discharge_first = f"struct(-unix_date(discharge_date), {nulls_last('provider_institution_id')})"
-    days = (
-        inpatient.where(HAS_SPAN)
-        .groupBy("patient_id", "admission_date")
-        .agg(
-            *named(
-                discharge_date="max(discharge_date)",
-                discharged_by=f"min({last_discharge_first})",
-                payment=total("payment_amt"),
-            )
-        )
-    )
-    marked = mark_runs(days, "patient_id", "admission_date", "discharge_date")
-    return marked.withColumnRenamed("run_start", "stay_start")
+
+def readmitted() -> Column:
+    """True for the stays after which any hospital admits the patient within ``READMISSION_DAYS``."""
+    return F.coalesce(F.col("days_to_next") <= READMISSION_DAYS, F.lit(False))
 
 
 def stay_spans(inpatient: DataFrame) -> DataFrame:
     """One row per stay, with the hospital that discharged the patient and the days until the next stay."""
     stays = (
         _admissions(inpatient)
-        .groupBy("patient_id", "stay_start")
+        .groupBy(STAY_KEY)
         .agg(
-            *named(
-                stay_end="max(discharge_date)",
-                hospital_id="min(discharged_by).provider_institution_id",
-                total_payment=total("payment"),
-            )
+            F.max("discharge_date").alias("stay_end"),
+            F.min("discharged_by")["provider_institution_id"].alias("hospital_id"),
+            total("payment").alias("total_payment"),
         )
     )
-    next_start = "lead(stay_start) OVER (PARTITION BY patient_id ORDER BY stay_start)"
-    return stays.selectExpr("*", f"bigint(datediff({next_start}, stay_end)) AS days_to_next")
-
-
-def claims_by_stay(inpatient: DataFrame) -> DataFrame:
-    """The staged rows that belong to a stay, each with its ``stay_start``."""
-    starts = _admissions(inpatient).selectExpr("patient_id", "admission_date", "stay_start")
-    return lookup(inpatient.where(HAS_SPAN), starts, ["patient_id", "admission_date"], "inner")
+    next_start = F.lead("stay_start").over(Window.partitionBy("patient_id").orderBy("stay_start"))
+    return stays.withColumn("days_to_next", F.datediff(next_start, "stay_end").cast("long"))
 
 
 def inpatient_stays(inpatient: DataFrame) -> DataFrame:
     """``stay_spans`` with the number of distinct claims, which is counted without gathering a stay's claims."""
-    stay = ["patient_id", "stay_start"]
-    counts = claims_by_stay(inpatient).groupBy(stay).agg(*named(claim_count="count(DISTINCT claim_id)"))
-    stays = stay_spans(inpatient).join(counts, stay)
-    return stays.selectExpr(*stay, "stay_end", "hospital_id", "claim_count", "total_payment", "days_to_next")
+    admission = ["patient_id", "admission_date"]
+    claims = lookup(inpatient.where(has_span()), _admissions(inpatient).select(*admission, "stay_start"), admission)
+    counts = claims.groupBy(STAY_KEY).agg(F.count_distinct("claim_id").alias("claim_count"))
+    stays = stay_spans(inpatient).join(counts, STAY_KEY)
+    return stays.select(*STAY_KEY, "stay_end", "hospital_id", "claim_count", "total_payment", "days_to_next")
+
+
+def _admissions(inpatient: DataFrame) -> DataFrame:
+    """One row per patient and admission day, with the ``stay_start`` of the stay that it belongs to."""
+    last_discharge_first = F.struct(-F.unix_date("discharge_date"), *nulls_last("provider_institution_id"))
+    days = (
+        inpatient.where(has_span())
+        .groupBy("patient_id", "admission_date")
+        .agg(
+            F.max("discharge_date").alias("discharge_date"),
+            F.min(last_discharge_first).alias("discharged_by"),
+            total("payment_amt").alias("payment"),
+        )
+    )
+    marked = mark_runs(days, ["patient_id"], "admission_date", "discharge_date")
+    return marked.withColumnRenamed("run_start", "stay_start")

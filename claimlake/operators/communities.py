@@ -6,8 +6,8 @@ computed from sums of whole numbers, so reruns agree.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
 from claimlake.operators.components import both_directions, component_labels, follow, name_by_smallest_node, relabel
 from claimlake.operators.joins import lookup
 from claimlake.session import materialize
@@ -20,15 +20,16 @@ def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     the gains of all merges that would still help add up to at most ``tolerance``. No coarser split, such as that
     into connected components, can then be better by more than the tolerance.
     """
-    most_similar = "min(struct(-similarity, neighbour)).neighbour"
-    closest = both_directions(links).groupBy(*named(a="node")).agg(*named(b=most_similar))
+    most_similar = F.min(F.struct(-F.col("similarity"), "neighbour"))["neighbour"]
+    closest = both_directions(links).groupBy("node").agg(most_similar).toDF("a", "b")
     labels = moves = component_labels(materialize(closest, "closest"))
-    total_weight = links.selectExpr("sum(weight)").first()[0]
+    total_weight = links.agg(F.sum("weight")).first()[0]
     graph = links.select("a", "b", "weight")
     while total_weight:
-        graph = materialize(relabel(graph, moves).groupBy("a", "b").agg(*named(weight="sum(weight)")), "communities")
+        graph = relabel(graph, moves).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        graph = materialize(graph, "communities")
         wishes = materialize(_wishes(graph, total_weight), "wishes")
-        if wishes.selectExpr("coalesce(sum(all_gains), 0)").first()[0] <= tolerance:
+        if (wishes.agg(F.sum("all_gains")).first()[0] or 0) <= tolerance:
             break
         moves = materialize(_safe_moves(wishes, total_weight), "moves")
         labels = follow(labels, moves)
@@ -36,17 +37,24 @@ def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
 
 def _wishes(graph: DataFrame, total_weight: int) -> DataFrame:
-    """For each community that would gain by joining a larger one: the best such ``host``, and the modularity gained."""
-    volumes = both_directions(graph).groupBy("node").agg(*named(volume="sum(weight)"))
-    pairs = both_directions(graph.where("a != b"))
-    pairs = lookup(lookup(pairs, volumes, "node", "inner"), volumes.toDF("neighbour", "host_volume"), "neighbour", "inner")
-    gain = f"weight / {total_weight} - (volume / {total_weight}) * (host_volume / {total_weight}) / 2"
+    """For each community that would gain by joining a larger one: the best such ``host``, and the modularity gained.
+
+    A community's ``volume`` is the summed weight of its members' links.
+    """
+    volumes = both_directions(graph).groupBy("node").agg(F.sum("weight").alias("volume"))
+    pairs = lookup(both_directions(graph.where(F.col("a") != F.col("b"))), volumes, "node")
+    pairs = lookup(pairs, volumes.toDF("neighbour", "host_volume"), "neighbour")
+    is_smaller = F.array("volume", F.xxhash64("node")) < F.array("host_volume", F.xxhash64("neighbour"))
+    expected_share = (F.col("volume") / total_weight) * (F.col("host_volume") / total_weight) / 2
     return (
-        pairs.where("volume < host_volume OR (volume = host_volume AND xxhash64(node) < xxhash64(neighbour))")
-        .selectExpr("*", f"{gain} AS gain")
-        .where("gain > 0")
+        pairs.withColumn("gain", F.col("weight") / total_weight - expected_share)
+        .where(is_smaller & (F.col("gain") > 0))
         .groupBy("node", "volume")
-        .agg(*named(host="max(struct(gain, neighbour)).neighbour", gain="max(gain)", all_gains="sum(gain)"))
+        .agg(
+            F.max(F.struct("gain", "neighbour"))["neighbour"].alias("host"),
+            F.max("gain").alias("gain"),
+            F.sum("gain").alias("all_gains"),
+        )
     )
 
 
@@ -57,9 +65,12 @@ def _safe_moves(wishes: DataFrame, total_weight: int) -> DataFrame:
     together, so a guest moves only if its gain pays its half of that cost for all other guests. The guest best
     able to pay moves in any case.
     """
-    guests = wishes.join(wishes.selectExpr("host AS node").distinct(), "node", "left_anti").selectExpr(
-        "*", f"volume + gain * pow(2 * {total_weight}D, 2) / volume AS bearable_volume"
+    wished_for = wishes.select(F.col("host").alias("node")).distinct()
+    bearable_volume = F.col("volume") + F.col("gain") * (2.0 * total_weight) ** 2 / F.col("volume")
+    guests = wishes.join(wished_for, "node", "left_anti").withColumn("bearable_volume", bearable_volume)
+    hosts = guests.groupBy("host").agg(
+        F.sum("volume").alias("guest_volume"),
+        F.max(F.struct("bearable_volume", "node"))["node"].alias("best_guest"),
     )
-    hosts = guests.groupBy("host").agg(*named(guest_volume="sum(volume)", best="max(struct(bearable_volume, node)).node"))
-    granted = lookup(guests, hosts, "host", "inner").where("bearable_volume > guest_volume OR node = best")
-    return granted.selectExpr("node", "host AS label")
+    granted = (F.col("bearable_volume") > F.col("guest_volume")) | (F.col("node") == F.col("best_guest"))
+    return lookup(guests, hosts, "host").where(granted).select("node", F.col("host").alias("label"))

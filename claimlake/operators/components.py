@@ -4,49 +4,22 @@ analysis*, 2020).
 Every node merges into the neighbour, or itself, with the smallest hash. That shrinks the graph by a constant factor
 in expectation whatever its shape, so even a long chain takes a logarithmic number of passes, and a node with very
 many links is only ever aggregated or looked up.
+
+Links are undirected rows of ``a`` and ``b``. A labelling has one row per ``node``, with its ``label``.
 """
 
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
+from claimlake.functions import explode_rows, record
 from claimlake.operators.joins import lookup
 from claimlake.session import materialize
 
 
-def both_directions(links: DataFrame) -> DataFrame:
-    """Each link (``a``, ``b``) as two rows of ``node`` and ``neighbour``, with its other columns."""
-    others = [name for name in links.columns if name not in ("a", "b")]
-    return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *others)
-
-
-def relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """The links between the ``label`` of each end instead of the ``node``, the smaller one first.
-
-    A node that has no row in ``labels`` stands for itself.
-    """
-    others = [name for name in links.columns if name not in ("a", "b")]
-    for end in "ab":
-        links = lookup(links, labels.selectExpr(f"node AS {end}", f"label AS label_{end}"), end)
-    ends = "coalesce(label_a, a), coalesce(label_b, b)"
-    return links.selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b", *others)
-
-
-def follow(labels: DataFrame, merges: DataFrame) -> DataFrame:
-    """``labels`` after the labels that are a ``node`` of ``merges`` have taken that node's ``label``."""
-    merged = lookup(labels, merges.selectExpr("node AS label", "label AS merged_into"), "label")
-    return merged.selectExpr("node", "coalesce(merged_into, label) AS label")
-
-
-def name_by_smallest_node(labels: DataFrame) -> DataFrame:
-    """Stored ``labels`` with each ``label`` changed to its smallest ``node``, and the ``size`` of its group."""
-    groups = labels.groupBy("label").agg(*named(smallest="min(node)", size="count(*)"))
-    return lookup(labels, groups, "label", "inner").selectExpr("node", "smallest AS label", "size")
-
-
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` of the undirected links (``a``, ``b``): its component's smallest node (``label``) and ``size``.
+    """For each linked ``node``: its component's smallest node (``label``) and ``size``.
 
     ``links`` is read twice, so it should be stored.
     """
@@ -55,14 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def component_labels(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``label`` that it shares with just the nodes of its component, stored."""
-    contractions = []
+    links, contractions = links.select("a", "b"), []
     for salt in count():
-        # Each pass hashes differently, so that no numbering of the nodes can be bad for all of them.
-        candidates = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-        choice = f"min_by(candidate, xxhash64(candidate, {salt}))"
-        contraction = materialize(candidates.groupBy("node").agg(*named(label=choice)), "contraction")
-        contractions.append(contraction)
-        links = materialize(relabel(links.select("a", "b"), contraction).where("a != b").distinct(), "links")
+        contractions.append(materialize(_contraction(links, salt), "contraction"))
+        remaining = relabel(links, contractions[-1]).where(F.col("a") != F.col("b"))
+        links = materialize(remaining.distinct(), "links")
         if links.isEmpty():
             break
 
@@ -71,3 +41,36 @@ def component_labels(links: DataFrame) -> DataFrame:
     while contractions:
         labels = follow(contractions.pop(), labels)
     return materialize(labels, "components")
+
+
+def _contraction(links: DataFrame, salt: int) -> DataFrame:
+    """The node that each node merges into. Each pass has its own salt, so no numbering is bad for all of them."""
+    own_hash, neighbour_hash = (F.xxhash64(end, F.lit(salt)) for end in ("node", "neighbour"))
+    lower_end = F.when(own_hash <= neighbour_hash, F.col("node")).otherwise(F.col("neighbour"))
+    lowest = F.min_by(lower_end, F.least(own_hash, neighbour_hash))
+    return both_directions(links).groupBy("node").agg(lowest.alias("label"))
+
+
+def both_directions(links: DataFrame) -> DataFrame:
+    """Each link as two rows of ``node`` and ``neighbour``, with its other columns."""
+    ends = explode_rows([record(node="a", neighbour="b"), record(node="b", neighbour="a")])
+    return links.select(ends, "*").drop("a", "b")
+
+
+def relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links between the labels of their ends, the smaller one first. A node without a label stands for itself."""
+    labelled = lookup(lookup(links, labels.toDF("a", "label_a"), "a"), labels.toDF("b", "label_b"), "b")
+    ends = F.coalesce("label_a", "a"), F.coalesce("label_b", "b")
+    return labelled.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)}).select(links.columns)
+
+
+def follow(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """``labels`` after the labels that are a ``node`` of ``merges`` have taken that node's ``label``."""
+    merged = lookup(labels, merges.toDF("label", "merged_into"), "label")
+    return merged.select("node", F.coalesce("merged_into", "label").alias("label"))
+
+
+def name_by_smallest_node(labels: DataFrame) -> DataFrame:
+    """Stored ``labels`` with each ``label`` changed to its smallest ``node``, and the ``size`` of its group."""
+    groups = labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    return lookup(labels, groups, "label").select("node", F.col("smallest").alias("label"), "size")

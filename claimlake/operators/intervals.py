@@ -1,20 +1,22 @@
 """Spans of days."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def mark_runs(spans: DataFrame, key: str, start: str, end: str, max_gap_days: int = 0) -> DataFrame:
+def mark_runs(spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap_days: int = 0) -> DataFrame:
     """Add ``run_start``, the first day of the run of spans that each span belongs to.
 
     A span continues a run if it starts at most ``max_gap_days`` after the latest end so far. Pass one row per key
     and start day: a key's rows meet in one task, and are then bounded by the calendar and not by the data.
     """
-    in_order = f"PARTITION BY {key} ORDER BY {start}"
-    reach = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opened = spans.selectExpr("*", f"if(datediff({start}, {reach}) <= {max_gap_days}, NULL, {start}) AS opens_run")
-    return opened.selectExpr(*spans.columns, f"max(opens_run) OVER ({in_order}) AS run_start")
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    latest_end = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening_day = F.when(F.datediff(start, latest_end) <= max_gap_days, None).otherwise(F.col(start))
+    return spans.withColumn("run_start", opening_day).withColumn("run_start", F.max("run_start").over(in_order))
 
 
 def fill_calendar(daily: DataFrame, key: str, day: str, first: date, last: date) -> DataFrame:
@@ -23,20 +25,19 @@ def fill_calendar(daily: DataFrame, key: str, day: str, first: date, last: date)
     ``daily`` has one row per key and day. Each row is stretched over the gap up to the key's next row, which needs
     no join to a calendar. A key whose rows all lie outside the range still gets its days.
     """
-    in_order = f"OVER (PARTITION BY {key} ORDER BY {day})"
-    start, end = f"DATE '{first.isoformat()}'", f"DATE '{last.isoformat()}'"
+    in_order = Window.partitionBy(key).orderBy(day)
+    covers_from = F.when(F.lag(day).over(in_order).isNull(), first).otherwise(F.greatest(day, F.lit(first)))
+    covers_to = F.least(F.date_sub(F.lead(day).over(in_order), 1), F.lit(last))
+    is_own_day = F.col("covered_day") == F.col(day)
     measures = [name for name in daily.columns if name not in (key, day)]
     return (
-        daily.selectExpr(
-            "*",
-            f"if(lag({day}) {in_order} IS NULL, {start}, greatest({day}, {start})) AS covers_from",
-            f"least(date_sub(lead({day}) {in_order}, 1), {end}) AS covers_to",
-        )
-        .where("covers_from <= covers_to")
-        .selectExpr("*", "explode(sequence(unix_date(covers_from), unix_date(covers_to))) AS day_number")
-        .selectExpr(
+        daily.withColumns({"covers_from": covers_from, "covers_to": covers_to})
+        .where(F.col("covers_from") <= F.col("covers_to"))
+        .withColumn("offset", F.explode_outer(F.sequence(F.lit(0), F.datediff("covers_to", "covers_from"))))
+        .withColumn("covered_day", F.date_add("covers_from", "offset"))
+        .select(
             key,
-            f"date_from_unix_date(day_number) AS {day}",
-            *(f"if(day_number = unix_date({day}), {name}, 0) AS {name}" for name in measures),
+            F.col("covered_day").alias(day),
+            *(F.when(is_own_day, F.col(name)).otherwise(0).alias(name) for name in measures),
         )
     )

@@ -1,8 +1,12 @@
-"""Frequent itemsets by pattern growth, one set size per pass."""
+"""Frequent itemsets by pattern growth, one set size per pass.
+
+Spark ML's FP-growth keeps all baskets of an item in one tree in memory. The passes here are plain aggregations,
+which spill, and which spread the baskets of a frequent item over all tasks.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
 from claimlake.operators.joins import lookup, union_all
 from claimlake.session import materialize
 
@@ -17,38 +21,40 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     basket are never listed. Rare items go before baskets are gathered; when ``min_baskets`` is a share s of all
     baskets, that bounds any basket by the mean basket size divided by s, whatever the size of the data.
     """
-    singles = contents.groupBy("item").agg(*named(baskets="count(*)")).where(f"baskets >= {min_baskets}")
-    singles = materialize(singles, "itemsets")
-    found = [singles.selectExpr("array(item) AS items", "baskets")]
+    is_frequent = F.col("baskets") >= min_baskets
+    singles = materialize(contents.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent), "itemsets")
+    found = [singles.select(F.array("item").alias("items"), "baskets")]
     open_sets = (
         lookup(contents, singles, "item", "left_semi")
         .groupBy("basket_id")
-        .agg(*named(rest="sort_array(collect_list(item))"))
-        .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .select(F.slice("rest", 1, 0).alias("prefix"), "rest", F.lit(1).alias("baskets"))
     )
     while True:
         open_sets = materialize(_grow(open_sets), "open-sets")
         extensions = (
-            open_sets.selectExpr("prefix", "explode(rest) AS item", "baskets")
+            open_sets.withColumn("item", F.explode("rest"))
             .groupBy("prefix", "item")
-            .agg(*named(baskets="sum(baskets)"))
-            .where(f"baskets >= {min_baskets}")
+            .agg(F.sum("baskets").alias("baskets"))
         )
-        extensions = materialize(extensions, "itemsets")
+        extensions = materialize(extensions.where(is_frequent), "itemsets")
         if extensions.isEmpty():
             return union_all(found)
-        found.append(extensions.selectExpr("array_append(prefix, item) AS items", "baskets"))
-        useful = extensions.groupBy("prefix").agg(*named(useful="collect_list(item)"))
-        open_sets = lookup(open_sets, useful, "prefix", "inner").selectExpr(
-            "prefix", "sort_array(array_intersect(useful, rest)) AS rest", "baskets"
+        found.append(extensions.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
+        useful = extensions.groupBy("prefix").agg(F.collect_list("item").alias("useful"))
+        open_sets = lookup(open_sets, useful, "prefix", "inner").select(
+            "prefix", F.sort_array(F.array_intersect("useful", "rest")).alias("rest"), "baskets"
         )
 
 
 def _grow(open_sets: DataFrame) -> DataFrame:
     """Move each item of ``rest`` in turn to the prefix. Baskets that then look alike become one weighted row."""
     return (
-        open_sets.selectExpr("*", "posexplode(rest) AS (offset, item)")
-        .where("offset + 1 < size(rest)")
-        .groupBy(*named(prefix="array_append(prefix, item)", rest="slice(rest, offset + 2, size(rest))"))
-        .agg(*named(baskets="sum(baskets)"))
+        open_sets.select("*", F.posexplode_outer("rest").alias("offset", "item"))
+        .where(F.col("offset") + 1 < F.size("rest"))
+        .groupBy(
+            F.array_append("prefix", F.col("item")).alias("prefix"),
+            F.slice("rest", F.col("offset") + 2, F.size("rest")).alias("rest"),
+        )
+        .agg(F.sum("baskets").alias("baskets"))
     )

@@ -1,42 +1,42 @@
-"""Joins and unions."""
+"""Joins that bear a very frequent key, and control over how rows are spread."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A hash table of this many 64-bit ids takes about 150 MB.
-BROADCAST_IDS = 4_000_000
+MOST_BROADCAST_IDS = 4_000_000
 
-_ANY_NUMBER_OF_PARTITIONS = 1 << 24
+_MORE_PARTITIONS_THAN_ANY_STAGE = 1 << 24
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def without_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, which Spark no longer takes to be partitioned by any key.
+
+    Adaptive execution splits a join's frequent key over many tasks only if both sides come straight from a shuffle
+    and no later step relies on the join's partitioning. Coalescing to more partitions than there are moves no data,
+    and keeps the planner from reusing a partitioning where that would rule out the split.
+    """
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` that has few rows per key.
 
-    The table is broadcast if its size is within the session's broadcast threshold. Otherwise both sides are
-    shuffled, and adaptive execution splits the rows of a frequent key over many tasks.
+    Spark broadcasts the table if it measures below ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, both
+    sides are shuffled and the rows of a frequent key are split. In a left, semi or anti join ``rows`` is never the
+    side that is broadcast, however small the planner guesses it to be.
     """
-    return rows.join(_lookup_side(table), [on] if isinstance(on, str) else list(on), how)
+    return rows.join(without_partitioning(table), on, how)
 
 
-def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_null_safe(rows: DataFrame, table: DataFrame, on: Iterable[str], how: str = "left") -> DataFrame:
     """``lookup`` for keys in which null is a value like any other."""
     aliases = {key: f"looked_up_{key}" for key in on}
-    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(_lookup_side(table.withColumnsRenamed(aliases)), matches, how).drop(*aliases.values())
-
-
-def _lookup_side(table: DataFrame) -> DataFrame:
-    # Spark would make the same check, but may then broadcast the other side if it underestimates that one.
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
-        return F.broadcast(table)
-    # Adaptive execution splits a key only when both sides come straight from a shuffle. A table that was just
-    # aggregated on the key would be joined in place, with all rows of that key in one task. Coalescing to more
-    # partitions than there are moves no data, and makes Spark plan the shuffle that the split needs.
-    return table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(without_partitioning(table.withColumnsRenamed(aliases)), matches, how).drop(*aliases.values())
 
 
 def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -45,9 +45,21 @@ def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:
     The ids are counted unless the caller knows a bound, ``at_most``.
     """
     count = ids.count() if at_most is None else at_most
-    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+    return F.broadcast(ids) if count <= MOST_BROADCAST_IDS else ids
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are few bytes but much work, into partitions that adaptive execution will not merge."""
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames that have the same columns. Repeated rows stay."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def union_padded(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack DataFrames of different columns, with null where a part lacks a column."""
+    return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)

@@ -12,9 +12,11 @@ Listing the pairs of every group costs the square of the largest group. This ope
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
-from claimlake.operators.joins import lookup
+from claimlake.functions import explode_rows, record
+from claimlake.operators.joins import lookup, spread
+from claimlake.operators.ranking import top_per_key
 from claimlake.session import materialize
 
 TILE = 256
@@ -31,70 +33,77 @@ def shared_groups(memberships: DataFrame, min_shared: int, tile: int = TILE) ->
     ``memberships`` holds distinct, non-null (``group_id``, ``item``) and is read more than once, so it should be
     stored. The result has ``item_a`` below ``item_b``, ``shared``, and each item's own ``groups_a`` and ``groups_b``.
     """
-    items = memberships.groupBy("item").agg(*named(groups="count(*)")).where(f"groups >= {min_shared}")
-    items = materialize(items, "items")
+    items = memberships.groupBy("item").agg(F.count("*").alias("groups"))
+    items = materialize(items.where(F.col("groups") >= min_shared), "items")
     eligible = lookup(memberships, items, "item", "left_semi")
-    crowds = eligible.groupBy("group_id").agg(*named(crowd_size="count(*)")).where(f"crowd_size > {tile}")
-    crowds = materialize(crowds, "crowds")
-
-    small_groups = lookup(eligible, crowds, "group_id", "left_anti").groupBy("group_id")
-    pairs = (
-        small_groups.agg(*named(items="sort_array(collect_list(item))"))
-        .selectExpr("items", "posexplode(items) AS (offset, item_a)")
-        .selectExpr("item_a", "explode(slice(items, offset + 2, size(items))) AS item_b")
-    )
+    sizes = eligible.groupBy("group_id").agg(F.count("*").alias("crowd_size"))
+    crowds = materialize(sizes.where(F.col("crowd_size") > tile), "crowds")
+
+    pairs = _pairs_of_small_groups(lookup(eligible, crowds, "group_id", "left_anti"))
     if crowds.isEmpty():
-        counts = pairs.groupBy(PAIR).agg(*named(shared="count(*)"))
+        counts = pairs.groupBy(PAIR).agg(F.count("*").alias("shared"))
     else:
         crowded = materialize(lookup(eligible, crowds, "group_id", "inner"), "crowded")
         counts = _count_with_crowds(pairs, crowded, min_shared, tile)
 
-    result = counts.where(f"shared >= {min_shared}")
-    for side in "ab":
-        result = lookup(result, items.toDF(f"item_{side}", f"groups_{side}"), f"item_{side}", "inner")
+    result = counts.where(F.col("shared") >= min_shared)
+    result = lookup(result, items.toDF("item_a", "groups_a"), "item_a")
+    result = lookup(result, items.toDF("item_b", "groups_b"), "item_b")
     return result.select(*PAIR, "shared", "groups_a", "groups_b")
 
 
+def _pairs_of_small_groups(members: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("offset") + 2, F.size("items"))
+    return (
+        spread(members, "group_id")
+        .groupBy("group_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("offset", "item_a"))
+        .select("item_a", F.explode(later_items).alias("item_b"))
+    )
+
+
 def _count_with_crowds(small_pairs: DataFrame, crowded: DataFrame, min_shared: int, tile: int) -> DataFrame:
     """Exact counts for every pair that can reach ``min_shared``, and no rows for the rest."""
     aside_count = min(min_shared - 1, MOST_SET_ASIDE)
-    largest_first = "row_number() OVER (PARTITION BY item ORDER BY crowd_size DESC, group_id) AS size_rank"
-    aside = crowded.selectExpr("item", "group_id", largest_first).where(f"size_rank <= {aside_count}")
-    aside = materialize(aside.drop("size_rank"), "set-aside")
+    largest = top_per_key(crowded, ["item"], [F.desc("crowd_size"), "group_id"], aside_count)
+    aside = materialize(largest.select("item", "group_id"), "set-aside")
 
     pairs = small_pairs.unionByName(_tiled_pairs(crowded.join(aside, ["item", "group_id"], "left_anti"), tile))
     # All items rank the groups alike, so no more than ``aside_count`` of a pair's common groups are still uncounted.
-    candidates = pairs.groupBy(PAIR).agg(*named(shared="count(*)")).where(f"shared + {aside_count} >= {min_shared}")
-    candidates = materialize(candidates, "candidates")
+    counted = pairs.groupBy(PAIR).agg(F.count("*").alias("shared"))
+    candidates = materialize(counted.where(F.col("shared") + aside_count >= min_shared), "candidates")
 
-    both_ways = "inline(array(struct(item_a AS item, item_b AS partner), struct(item_b AS item, item_a AS partner)))"
+    both_ways = explode_rows([record(item="item_a", partner="item_b"), record(item="item_b", partner="item_a")])
+    set_aside_by_one = lookup(candidates.select(*PAIR, both_ways), aside, "item", "inner")
     uncounted = (
-        lookup(candidates.selectExpr(*PAIR, both_ways), aside, "item", "inner")
-        .transform(lookup, crowded.selectExpr("item AS partner", "group_id"), ["partner", "group_id"], "left_semi")
+        lookup(set_aside_by_one, crowded.withColumnRenamed("item", "partner"), ["partner", "group_id"], "left_semi")
         .groupBy(PAIR)
-        .agg(*named(shared="count(DISTINCT group_id)"))
+        .agg(F.count_distinct("group_id").alias("shared"))
     )
-    return candidates.unionByName(uncounted).groupBy(PAIR).agg(*named(shared="sum(shared)"))
+    return candidates.unionByName(uncounted).groupBy(PAIR).agg(F.sum("shared").alias("shared"))
 
 
 def _tiled_pairs(members: DataFrame, tile: int) -> DataFrame:
     """Pairs of members, made from two blocks of about ``tile`` items at a time, each two in a task of their own."""
-    block_counts = members.groupBy("group_id").agg(*named(blocks=f"ceil(count(*) / {tile})"))
+    block_counts = members.groupBy("group_id").agg(F.ceil(F.count("*") / tile).alias("blocks"))
     blocks = (
-        lookup(members, block_counts, "group_id", "inner")
-        .groupBy("group_id", "blocks", *named(block="pmod(xxhash64(item), blocks)"))
-        .agg(*named(items="collect_list(item)"))
+        lookup(members, block_counts, "group_id")
+        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+        .repartition("group_id", "block")
+        .groupBy("group_id", "block", "blocks")
+        .agg(F.collect_list("item").alias("items"))
     )
-    lower = blocks.selectExpr("group_id", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "items AS xs")
-    upper = blocks.selectExpr("group_id", "explode(sequence(0, block)) AS low", "block AS high", "items AS ys")
-    # A tile is few bytes and much work, so the number of tasks is fixed rather than derived from the shuffle's size.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block, items = F.col("block"), F.col("items")
+    from_here_on, up_to_here = F.sequence(block, F.col("blocks") - 1), F.sequence(F.lit(0), block)
+    lower = blocks.select("group_id", block.alias("low"), F.explode(from_here_on).alias("high"), items.alias("xs"))
+    upper = blocks.select("group_id", F.explode(up_to_here).alias("low"), block.alias("high"), items.alias("ys"))
     tile_key = ["group_id", "low", "high"]
     return (
-        lower.repartition(tasks, *tile_key)
-        .join(upper.repartition(tasks, *tile_key).hint("merge"), tile_key)
-        .selectExpr("low < high AS off_diagonal", "ys", "explode(xs) AS x")
-        .selectExpr("off_diagonal", "x", "explode(ys) AS y")
-        .where("off_diagonal OR x < y")
-        .selectExpr("least(x, y) AS item_a", "greatest(x, y) AS item_b")
+        spread(lower, *tile_key)
+        .join(spread(upper, *tile_key).hint("merge"), tile_key)
+        .withColumn("x", F.explode("xs"))
+        .withColumn("y", F.explode("ys"))
+        .where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
+        .select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
     )

@@ -11,9 +11,9 @@ the pool as well, and the pool has a link to every node.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
-from claimlake.operators.joins import lookup, lookup_null_safe, union_all
+from claimlake.operators.joins import lookup, lookup_null_safe, union_padded
 from claimlake.session import materialize
 
 ITERATIONS_PER_JOB = 5
@@ -33,58 +33,84 @@ def pagerank(
     """Each ``node`` with its ``weight_in``, ``weight_out`` and ``score``, starting from equal scores.
 
     ``nodes`` lists every node at least once. ``links`` holds ``source``, ``target`` and ``weight``; it is read
-    twice, so it should be stored.
+    more than once, so it should be stored.
     """
     if bundles:
-        # A bundle would link a node on both of its sides to itself. A negative link takes that back.
-        on_both_sides = bundles.senders.join(bundles.receivers, ["bundle", "node"]).groupBy("node").count()
-        links = links.unionByName(on_both_sides.selectExpr("node AS source", "node AS target", "-count AS weight"))
+        links = links.unionByName(_cancel_self_links(bundles))
     weights = materialize(_node_weights(nodes, links, bundles), "node-weights")
-    even = 1 / max(weights.count(), 1)
+    even_score = 1 / max(weights.count(), 1)
 
-    def also_into_pool(flows: DataFrame, origin: str) -> DataFrame:
-        """Flows of ``share`` times the origin's score plus ``base``, with those into dead ends copied to the pool."""
-        targets = "explode(if(weight_out = 0, array(node, NULL), array(node))) AS target"
-        copied = lookup(flows, weights, "node", "inner").selectExpr(origin, targets, "share", "base")
-        return materialize(copied.groupBy(origin, "target").agg(*named(share="sum(share)", base="sum(base)")), "flows")
-
-    along_links = lookup(links, weights.selectExpr("node AS source", "weight_out"), "source", "inner").selectExpr(
-        "source", "target AS node", f"{damping}D * coalesce(try_divide(weight, weight_out), 0) AS share", "0D AS base"
-    )
-    from_pool = weights.selectExpr(
-        "NULL AS source", "node", f"{damping * even}D AS share", f"{(1 - damping) * even}D AS base"
-    )
-    flows = also_into_pool(along_links.unionByName(from_pool), "source")
+    flows = _link_flows(links, weights, damping, even_score)
     if bundles:
-        into_bundles = lookup(bundles.senders, weights.where("weight_out > 0"), "node", "inner")
-        into_bundles = materialize(into_bundles.selectExpr("bundle", "node AS source", "weight_out"), "flows")
-        out_of_bundles = also_into_pool(bundles.receivers.selectExpr("*", f"{damping}D AS share", "0D AS base"), "bundle")
+        senders = lookup(bundles.senders, weights, "node").where(F.col("weight_out") > 0)
+        senders = materialize(senders.select("bundle", F.col("node").alias("source"), "weight_out"), "senders")
+        whole_bundle = bundles.receivers.withColumns({"share": F.lit(damping), "base": F.lit(0.0)})
+        bundle_flows = _store_flows(whole_bundle, "bundle", weights)
 
-    scores = weights.selectExpr("node AS source", f"{even}D AS score").unionByName(
-        weights.selectExpr("NULL AS source", f"count_if(weight_out = 0) * {even}D AS score")
-    )
+    scores = _even_scores(weights, even_score)
+    new_score = F.sum(F.col("share") * F.col("score") + F.col("base")).alias("score")
     for iteration in range(1, iterations + 1):
         received = lookup_null_safe(flows, scores, ["source"]).drop("source")
         if bundles:
-            sent = lookup(into_bundles, scores, "source", "inner")
-            bundled = sent.groupBy("bundle").agg(*named(score="sum(score / weight_out)"))
-            received = received.unionByName(lookup(out_of_bundles, bundled, "bundle", "inner").drop("bundle"))
-        scores = received.groupBy(*named(source="target")).agg(*named(score="sum(share * score + base)"))
+            sent = lookup(senders, scores, "source")
+            bundled = sent.groupBy("bundle").agg(F.sum(F.col("score") / F.col("weight_out")).alias("score"))
+            received = received.unionByName(lookup(bundle_flows, bundled, "bundle").drop("bundle"))
+        scores = received.groupBy(F.col("target").alias("source")).agg(new_score)
         # Within one job the flows are shuffled once and reused. With bundles the scores are read twice per iteration.
         if bundles or iteration % ITERATIONS_PER_JOB == 0:
             scores = materialize(scores, "scores")
     return weights.join(scores.withColumnRenamed("source", "node"), "node")
 
 
+def _cancel_self_links(bundles: Bundles) -> DataFrame:
+    """A bundle would link a node on both of its sides to itself. These negative links take that back."""
+    on_both_sides = bundles.senders.join(bundles.receivers, ["bundle", "node"]).groupBy("node").count()
+    return on_both_sides.select("node", "node", -F.col("count")).toDF("source", "target", "weight")
+
+
 def _node_weights(nodes: DataFrame, links: DataFrame, bundles: Bundles | None) -> DataFrame:
     parts = [
-        nodes.selectExpr("node", "0L AS weight_in", "0L AS weight_out"),
-        links.selectExpr("target AS node", "weight AS weight_in", "0L AS weight_out"),
-        links.selectExpr("source AS node", "0L AS weight_in", "weight AS weight_out"),
+        nodes.select("node"),
+        links.select("target", "weight").toDF("node", "weight_in"),
+        links.select("source", "weight").toDF("node", "weight_out"),
     ]
     if bundles:
-        receiving = lookup(bundles.receivers, bundles.senders.groupBy("bundle").count(), "bundle", "inner")
-        sending = lookup(bundles.senders, bundles.receivers.groupBy("bundle").count(), "bundle", "inner")
-        parts.append(receiving.selectExpr("node", "count AS weight_in", "0L AS weight_out"))
-        parts.append(sending.selectExpr("node", "0L AS weight_in", "count AS weight_out"))
-    return union_all(parts).groupBy("node").agg(*named(weight_in="sum(weight_in)", weight_out="sum(weight_out)"))
+        sender_counts = bundles.senders.groupBy("bundle").agg(F.count("*").alias("weight_in"))
+        receiver_counts = bundles.receivers.groupBy("bundle").agg(F.count("*").alias("weight_out"))
+        parts.append(lookup(bundles.receivers, sender_counts, "bundle").drop("bundle"))
+        parts.append(lookup(bundles.senders, receiver_counts, "bundle").drop("bundle"))
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("weight_in", "weight_out"))
+    return union_padded(parts).groupBy("node").agg(*sums)
+
+
+def _even_scores(weights: DataFrame, even_score: float) -> DataFrame:
+    nodes = weights.select(F.col("node").alias("source"), F.lit(even_score).alias("score"))
+    pool = weights.agg((F.count_if(F.col("weight_out") == 0) * even_score).alias("score"))
+    return union_padded([nodes, pool])
+
+
+def _link_flows(links: DataFrame, weights: DataFrame, damping: float, even_score: float) -> DataFrame:
+    """The flows along the links, and from the pool to every node. The latter also bring the undamped ``base``."""
+    source_weights = weights.select(F.col("node").alias("source"), "weight_out")
+    along_links = lookup(links, source_weights, "source").select(
+        "source",
+        F.col("target").alias("node"),
+        (damping * F.coalesce(F.try_divide("weight", "weight_out"), F.lit(0.0))).alias("share"),
+        F.lit(0.0).alias("base"),
+    )
+    from_pool = weights.select(
+        "node", F.lit(damping * even_score).alias("share"), F.lit((1 - damping) * even_score).alias("base")
+    )
+    return _store_flows(union_padded([along_links, from_pool]), "source", weights)
+
+
+def _store_flows(flows: DataFrame, origin: str, weights: DataFrame) -> DataFrame:
+    """Store flows of ``share`` times the origin's score plus ``base``, with those into dead ends copied to the pool."""
+    targets = F.when(F.col("weight_out") == 0, F.array("node", F.lit(None))).otherwise(F.array("node"))
+    summed = (
+        lookup(flows, weights, "node")
+        .withColumn("target", F.explode(targets))
+        .groupBy(origin, "target")
+        .agg(F.sum("share").alias("share"), F.sum("base").alias("base"))
+    )
+    return materialize(summed, "flows")

@@ -1,117 +1,106 @@
-"""First rows, top rows and exact order statistics of groups of any size."""
+"""Top rows, row numbers and exact order statistics of groups of any size."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions import named
-from claimlake.operators.joins import lookup_null_safe
+from claimlake.functions import ColumnOrName, as_column, explode_rows, record
+from claimlake.operators.joins import lookup, lookup_null_safe
 from claimlake.session import materialize
 
 # Values are cut into ranges about 0.4% wide, which makes some 7,000 ranges from one cent to a trillion dollars.
 RANGES_PER_E_FOLD = 256
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, descending: bool = False) -> DataFrame:
-    """One whole row per key: the first in the order of the comma-separated expressions in ``order``.
-
-    As an aggregate, it leaves at most one row per key and task to be shuffled.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    choice = f"{'max_by' if descending else 'min_by'}(struct({', '.join(others)}), struct({order}))"
-    chosen = rows.groupBy(*keys).agg(*named(chosen=choice))
-    return chosen.selectExpr([name if name in keys else f"chosen.{name}" for name in rows.columns])
-
-
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows per key in the SQL ``order``, numbered from 1 in the column ``rank``.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows per key in the given order, numbered from 1 in the column ``rank``.
 
     Each task cuts its rows to ``count`` per key before the shuffle, as long as ``count`` is within
     ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
     """
-    numbering = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}"
-    top = rows.selectExpr("*", numbering).where(f"{rank} <= {count}")
-    return top.selectExpr(*rows.columns, f"bigint({rank}) AS {rank}")
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("rank") <= count).withColumn("rank", F.col("rank").cast("long"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], rank: str) -> DataFrame:
-    """Number all rows from 1, in ascending order of the expressions in ``order``, without sorting them in one task.
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number all rows from 1 in the column ``rank``, without sorting them in one task.
 
     The rows are cut into sorted slices, and each slice is numbered from the count of the rows before it.
     """
-    sliced = rows.repartitionByRange(*map(F.expr, order)).selectExpr("*", "spark_partition_id() AS slice_no")
+    place = {"slice_no": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
     # The cuts come from a sample, so the counts and the numbering must read the same stored slices.
-    sliced = materialize(sliced, "slices")
-    sizes = sliced.groupBy("slice_no").count()
-    offsets = sizes.selectExpr("slice_no", "sum(count) OVER (ORDER BY slice_no) - count AS rows_before")
-    numbering = f"rows_before + row_number() OVER (PARTITION BY slice_no ORDER BY {', '.join(order)}) AS {rank}"
-    return sliced.join(offsets, "slice_no").selectExpr(numbering, *rows.columns)
+    sliced = materialize(rows.orderBy(*order).withColumns(place), "slices")
+    slices = sliced.groupBy("slice_no").agg(F.count("*").alias("size"), F.min("row_id").alias("first_id"))
+    offsets = slices.withColumn("rows_before", F.sum("size").over(Window.orderBy("slice_no")) - F.col("size"))
+    rank = F.col("rows_before") + F.col("row_id") - F.col("first_id") + 1
+    return lookup(sliced, offsets, "slice_no").select(rank.alias("rank"), *rows.columns)
 
 
-def percent_position(percent: int) -> str:
-    """For ``values_at_positions``: ``percent`` of the group's rows, rounded up in whole numbers."""
-    return f"(group_rows * {percent} + 99) DIV 100"
+def percent_position(percent: int) -> Column:
+    """For ``values_at_positions``: ``percent`` of the group's rows, rounded up."""
+    return F.ceil(F.col("group_rows") * percent / 100)
 
 
 def values_at_positions(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[int, str], descending: bool = False
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, positions: Mapping[int, Column], descending: bool = False
 ) -> DataFrame:
     """The exact values at given positions of each group's sorted rows, without sorting any group in one task.
 
-    ``positions`` maps a label to a position from 1, written as an expression of ``group_rows``. The result has
-    the keys, ``label``, ``position``, ``value``, ``running_total`` (the sum of the values up to and including that
+    ``positions`` maps a label to a position from 1, computed from the column ``group_rows``. The result has the
+    keys, ``label``, ``position``, ``value``, ``running_total`` (the sum of the values up to and including that
     position), ``group_rows`` and ``group_total``. Null values are left out; null keys form groups.
 
     Rows are reduced to distinct values, and those to narrow ranges of values. Running counts over the ranges show
     which range holds a position, and only the distinct values of that range are sorted.
     """
-    group, direction = ", ".join(keys), "DESC" if descending else "ASC"
+    in_order = F.desc if descending else F.asc
     counts = (
-        rows.groupBy(*keys, *named(value=value))
-        .agg(*named(value_rows="count(*)"))
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"floor(sign(value) * log1p(abs(value)) * {RANGES_PER_E_FOLD}) AS value_range")
-    )
-    ranges = counts.groupBy(*keys, "value_range").agg(
-        *named(range_rows="sum(value_rows)", range_total="sum(value * value_rows)")
-    )
-    so_far = f"OVER (PARTITION BY {group} ORDER BY value_range {direction})"
-    placed = ranges.selectExpr(
-        *keys,
-        "value_range",
-        "range_rows",
-        f"sum(range_rows) {so_far} - range_rows AS rows_before",
-        f"sum(range_total) {so_far} - range_total AS total_before",
-        f"sum(range_rows) OVER (PARTITION BY {group}) AS group_rows",
-        f"sum(range_total) OVER (PARTITION BY {group}) AS group_total",
-    )
-    labelled = ", ".join(f"struct({label}L AS label, bigint({at}) AS position)" for label, at in positions.items())
-    wanted = placed.selectExpr("*", f"inline(array({labelled}))").where(
-        "position > rows_before AND position <= rows_before + range_rows"
+        rows.groupBy(*keys, as_column(value).alias("value"))
+        .agg(F.count("*").alias("value_rows"))
+        .where(F.col("value").isNotNull())
+        .select(
+            "*",
+            (F.col("value") * F.col("value_rows")).alias("value_total"),
+            F.floor(F.signum("value") * F.log1p(F.abs("value")) * RANGES_PER_E_FOLD).alias("value_range"),
+        )
     )
-    so_far = f"OVER (PARTITION BY {group}, label ORDER BY value {direction})"
+    ranges = _ranges_holding(counts, keys, positions, in_order("value_range"))
+
+    so_far = Window.partitionBy(*keys, "label").orderBy(in_order("value"))
+    rows_beyond = F.col("rows_before") + F.sum("value_rows").over(so_far) - F.col("position")
+    total_through = F.col("total_before") + F.sum("value_total").over(so_far)
     return (
-        lookup_null_safe(counts, wanted, [*keys, "value_range"])
-        .selectExpr(
+        lookup_null_safe(counts, ranges, [*keys, "value_range"], "inner")
+        .withColumns({"rows_beyond": rows_beyond, "running_total": total_through - rows_beyond * F.col("value")})
+        .where((F.col("rows_beyond") >= 0) & (F.col("rows_beyond") < F.col("value_rows")))
+        .select(*keys, "label", "position", "value", "running_total", "group_rows", "group_total")
+    )
+
+
+def _ranges_holding(
+    counts: DataFrame, keys: Sequence[str], positions: Mapping[int, Column], order: Column
+) -> DataFrame:
+    """Per group and position, the range of values that holds it, with the rows and the total that precede the range."""
+    group = Window.partitionBy(*keys)
+    ranges = (
+        counts.groupBy(*keys, "value_range")
+        .agg(F.sum("value_rows").alias("range_rows"), F.sum("value_total").alias("range_total"))
+        .select(
             "*",
-            f"rows_before + sum(value_rows) {so_far} AS rows_through",
-            f"total_before + sum(value * value_rows) {so_far} AS total_through",
-        )
-        .where("position > rows_through - value_rows AND position <= rows_through")
-        .selectExpr(
-            *keys,
-            "label",
-            "position",
-            "value",
-            "total_through - (rows_through - position) * value AS running_total",
-            "group_rows",
-            "group_total",
+            (F.sum("range_rows").over(group.orderBy(order)) - F.col("range_rows")).alias("rows_before"),
+            (F.sum("range_total").over(group.orderBy(order)) - F.col("range_total")).alias("total_before"),
+            F.sum("range_rows").over(group).alias("group_rows"),
+            F.sum("range_total").over(group).alias("group_total"),
         )
     )
+    wanted = (record(label=F.lit(label).cast("long"), position=position) for label, position in positions.items())
+    place_in_range = F.col("position") - F.col("rows_before")
+    return ranges.select("*", explode_rows(wanted)).where(place_in_range.between(1, F.col("range_rows")))
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
     """Each group's ``median``, which is the mean of the two middle values for an even count, and ``group_rows``."""
-    middle = values_at_positions(rows, keys, value, {0: "(group_rows + 1) DIV 2", 1: "group_rows DIV 2 + 1"})
-    return middle.groupBy(*keys).agg(*named(median="avg(value)", group_rows="max(group_rows)"))
+    centre = (F.col("group_rows") + 1) / 2
+    middle = values_at_positions(rows, keys, value, {0: F.floor(centre), 1: F.ceil(centre)})
+    return middle.groupBy(*keys).agg(F.avg("value").alias("median"), F.max("group_rows").alias("group_rows"))

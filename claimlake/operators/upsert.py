@@ -1,9 +1,9 @@
 """Merging rows into a stored, partitioned table by key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from claimlake.functions import record
 from claimlake.operators.joins import lookup
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
@@ -14,7 +14,7 @@ def partitions_of(rows: DataFrame, table: PublishedTable) -> list:
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
-def upsert(table: PublishedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(table: PublishedTable, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Insert ``rows``, or put them in place of the stored rows with their keys. Returns each key and ``was_stored``.
 
     ``rows`` has one row per key, no null keys, and is read more than once, so it should be stored. A row may move
@@ -22,19 +22,22 @@ def upsert(table: PublishedTable, rows: DataFrame, keys: Sequence[str]) -> DataF
     all of them are published together; merging the same rows again writes nothing. To find those partitions, only
     keys and checksums are shuffled.
     """
-    keys, partition = list(keys), table.partition_by
     if table.current() is None:
         table.replace(rows)
-        return rows.selectExpr(*keys, "false AS was_stored")
+        return rows.select(*keys, F.lit(False).alias("was_stored"))
+
     stored = table.read()
-    checksum = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in stored.columns)})"
-    place = f"struct({partition}, {checksum} AS checksum)"
-    matches = rows.selectExpr(*keys, f"{place} AS new").join(stored.selectExpr(*keys, f"{place} AS old"), keys, "left")
+    # The hash passes over nulls, so it is also told which columns are null.
+    checksum = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns))
+    state = record(partition=table.partition_by, checksum=checksum)
+    matches = rows.select(*keys, state.alias("new")).join(stored.select(*keys, state.alias("old")), keys, "left")
     matches = materialize(matches, "matches")
 
-    both_places = f"explode(array(new.{partition}, coalesce(old, new).{partition})) AS {partition}"
-    if touched := partitions_of(matches.where("NOT (new <=> old)").selectExpr(both_places), table):
-        replaced = materialize(matches.where("old IS NOT NULL").select(keys), "replaced")
+    changes = matches.where(~F.col("new").eqNullSafe(F.col("old")))
+    both_places = F.array("new.partition", F.coalesce("old.partition", "new.partition"))
+    if touched := partitions_of(changes.select(F.explode(both_places).alias(table.partition_by)), table):
+        # Corrections are as a rule few. Stored on their own, they measure small enough to spare the table a shuffle.
+        replaced = materialize(matches.where(F.col("old").isNotNull()).select(keys), "replaced")
         unaffected = lookup(table.read(touched), replaced, keys, "left_anti").select(stored.columns)
-        table.replace(unaffected.unionByName(rows.where(rows[partition].isin(touched))), touched)
-    return matches.selectExpr(*keys, "old IS NOT NULL AS was_stored")
+        table.replace(unaffected.unionByName(rows.where(F.col(table.partition_by).isin(touched))), touched)
+    return matches.select(*keys, F.col("old").isNotNull().alias("was_stored"))

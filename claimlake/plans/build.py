@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.models import marts, staging
 from claimlake.operators.joins import union_all
@@ -51,26 +52,19 @@ def create_staging_views(lake: Lake, strict_dates: bool = False) -> None:
         if strict_dates:
             # A view parses only the columns that a query asks for, so ask for all dates once.
             view = lake.read(SILVER, SOURCE_VIEWS[source])
-            view.selectExpr([f"max({name})" for name, kind in view.dtypes if kind == "date"]).first()
+            view.agg(*(F.max(name) for name, kind in view.dtypes if kind == "date")).first()
 
     def stacked(sources: Sequence[Source]) -> str:
         return " UNION ALL ".join(f"TABLE {lake.name(SILVER, SOURCE_VIEWS[source])}" for source in sources)
 
     map_concurrently(lake.spark, create_source_view, SOURCES)
     lake.create_view(SILVER, "stg_carrier", stacked(CARRIER_SOURCES))
-    row = f"struct({', '.join(staging.PATIENT_ATTRIBUTES)}, snapshot_year)"
-    lake.create_view(
-        SILVER,
-        "stg_beneficiaries",
-        f"""
-        SELECT patient_id, latest.*
-        FROM (
-            SELECT patient_id, min_by({row}, struct({staging.LATEST_SNAPSHOT_FIRST})) AS latest
-            FROM ({stacked(BENEFICIARY_SOURCES)})
-            GROUP BY patient_id
-        )
-        """,
-    )
+    latest = f"""
+        SELECT patient_id, {staging.LATEST_SNAPSHOT_SQL} AS snapshot
+        FROM ({stacked(BENEFICIARY_SOURCES)})
+        GROUP BY patient_id
+    """
+    lake.create_view(SILVER, "stg_beneficiaries", f"SELECT patient_id, snapshot.* FROM ({latest})")
 
 
 def mart_table(lake: Lake, name: str) -> PublishedTable:
@@ -104,7 +98,7 @@ def publish_marts(lake: Lake, versions: Mapping[str, Version]) -> None:
 def check_marts(lake: Lake) -> DataFrame:
     """Run the tests declared for each mart, and store, log and return their outcome."""
     outcomes = union_all(
-        run_tests(lake.read(GOLD, name), tests).selectExpr(f"'{name}' AS model_name", "*")
+        run_tests(lake.read(GOLD, name), tests).select(F.lit(name).alias("model_name"), "*")
         for name, tests in MART_TESTS.items()
     )
     results = lake.store(GOLD, TEST_RESULTS, outcomes)
@@ -119,8 +113,7 @@ def model_inventory(lake: Lake) -> DataFrame:
 
     def entry(layer: str, name: str) -> DataFrame:
         kind = "view" if lake.spark.catalog.getTable(lake.name(layer, name)).tableType == "VIEW" else "table"
-        return lake.read(layer, name).selectExpr(
-            f"'{name}' AS model_name", f"'{layer}' AS layer", f"'{kind}' AS materialized", "count(*) AS row_count"
-        )
+        counted = lake.read(layer, name).agg(F.lit(name), F.lit(layer), F.lit(kind), F.count("*"))
+        return counted.toDF("model_name", "layer", "materialized", "row_count")
 
     return union_all([*(entry(SILVER, name) for name in VIEWS), *(entry(GOLD, name) for name in MARTS)])

@@ -7,14 +7,15 @@ by running it again, and lands no file twice.
 import logging
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
 from claimlake.plans import build
+from claimlake.quality.deliveries import incomplete_samples
 from claimlake.sources.bronze import file_headers, register_csv_sources
 from claimlake.sources.code_list import read_code_list, store_code_list
 from claimlake.sources.lake import BRONZE, Lake
-from claimlake.sources.landing import USABLE, land_archives, receipts_table
+from claimlake.sources.landing import land_archives, receipts_table
 from claimlake.sources.manifest import SOURCES
 from claimlake.sources.tables import ARCHIVES, DIAGNOSIS_CODES, read_table
 
@@ -77,15 +78,7 @@ def run_step(name: str, action: Callable[[], object], retries: int = RETRIES) ->
 def register_complete_samples(lake: Lake) -> None:
     """Register the raw tables over the samples that have all six files, and report the samples held back."""
     # A file is named after its sample, so the window holds at most one row per source.
-    files = file_headers(lake).selectExpr("*", "count(*) OVER (PARTITION BY file_name) AS sample_files")
-    register_csv_sources(lake, files.where(f"sample_files = {len(SOURCES)}").drop("sample_files"))
+    files = file_headers(lake).withColumn("sample_files", F.count("*").over(Window.partitionBy("file_name")))
+    register_csv_sources(lake, files.where(F.col("sample_files") == len(SOURCES)).drop("sample_files"))
     if count := lake.store(BRONZE, HELD_BACK, incomplete_samples(receipts_table(lake).read())).count():
         logger.warning("%d samples lack a source and are held back; see %s", count, lake.name(BRONZE, HELD_BACK))
-
-
-def incomplete_samples(receipts: DataFrame) -> DataFrame:
-    """The samples that cannot be transformed yet, each with the sources it is waiting for."""
-    expected = ", ".join(f"'{source.name}'" for source in SOURCES)
-    landed = f"collect_set(concat(file_type, '_', file_year)) FILTER (WHERE {USABLE})"
-    samples = receipts.groupBy("sample_no").agg(*named(missing_sources=f"array_except(array({expected}), {landed})"))
-    return samples.where("size(missing_sources) > 0")

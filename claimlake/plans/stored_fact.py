@@ -1,12 +1,15 @@
 """The stored claims fact: partitioned by month, read by date range, and kept up by backfills and corrections."""
 
-from datetime import date, timedelta
+from calendar import monthrange
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.functions import between, month_start, months
+from claimlake.functions import months
 from claimlake.models.dataset import ClaimsDataset
-from claimlake.operators.ranking import first_per_key
+from claimlake.models.measures import claim_count, claim_month, total_patient_cost, total_payment
+from claimlake.operators.ranking import top_per_key
 from claimlake.operators.upsert import upsert
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
@@ -25,7 +28,7 @@ def fact_table(spark: SparkSession, location: str) -> PublishedTable:
 
 def with_month(fact: DataFrame) -> DataFrame:
     """Fact rows with the column they are partitioned by."""
-    return fact.selectExpr("*", f"{month_start('claims_start_date')} AS {MONTH}")
+    return fact.select("*", claim_month())
 
 
 def store_fact(fact: DataFrame, location: str) -> PublishedTable:
@@ -37,14 +40,20 @@ def store_fact(fact: DataFrame, location: str) -> PublishedTable:
 
 def read_between(table: PublishedTable, first: date, last: date) -> DataFrame:
     """The claims that start from ``first`` to ``last``, both included. Other months are neither read nor listed."""
-    return table.read(months(first, last)).where(between("claims_start_date", first, last)).drop(MONTH)
+    return table.read(months(first, last)).where(F.col("claims_start_date").between(first, last)).drop(MONTH)
+
+
+def control_totals(stored: DataFrame) -> DataFrame:
+    """Rows, distinct keys and money per stored month and claim category, by which two runs can be compared."""
+    key_count = F.count_distinct(CLAIM_KEY).alias("key_count")
+    return stored.groupBy(MONTH, "claim_category").agg(claim_count(), key_count, total_payment(), total_patient_cost())
 
 
 def backfill_months(table: PublishedTable, data: ClaimsDataset, first: date, last: date) -> list[date]:
     """Rebuild the whole months from that of ``first`` to that of ``last``, and return them. Other files stay."""
     chosen = months(first, last)
     if chosen:
-        last_day = (chosen[-1] + timedelta(days=31)).replace(day=1) - timedelta(days=1)
+        last_day = last.replace(day=monthrange(last.year, last.month)[1])
         table.replace(with_month(data.starting_between(chosen[0], last_day).fact), partitions=chosen)
     return chosen
 
@@ -52,7 +61,8 @@ def backfill_months(table: PublishedTable, data: ClaimsDataset, first: date, las
 def current_claims(fact: DataFrame) -> DataFrame:
     """One row per claim key. The remaining columns break ties, so that every run picks the same row."""
     tie_breaks = [name for name in fact.columns if name not in (CLAIM_KEY, *VERSION_ORDER)]
-    return first_per_key(fact, [CLAIM_KEY], ", ".join([*VERSION_ORDER, *tie_breaks]), descending=True)
+    newest_first = [F.desc(name) for name in (*VERSION_ORDER, *tie_breaks)]
+    return top_per_key(fact, [CLAIM_KEY], newest_first, 1).drop("rank")
 
 
 def merge_claims(table: PublishedTable, delivery: DataFrame) -> DataFrame:
@@ -61,5 +71,5 @@ def merge_claims(table: PublishedTable, delivery: DataFrame) -> DataFrame:
     Returns each delivered key with its ``merge_action``: 'inserted' or 'replaced'.
     """
     claims = materialize(with_month(current_claims(delivery)), "delivery")
-    merged = upsert(table, claims, [CLAIM_KEY])
-    return merged.selectExpr(CLAIM_KEY, "if(was_stored, 'replaced', 'inserted') AS merge_action")
+    action = F.when(F.col("was_stored"), "replaced").otherwise("inserted")
+    return upsert(table, claims, [CLAIM_KEY]).select(CLAIM_KEY, action.alias("merge_action"))

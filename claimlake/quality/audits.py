@@ -2,12 +2,14 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import between, month_start, named, or_zero, parse_date, share_of, total
+from claimlake.functions import all_present, parse_date, share_of, total
 from claimlake.models.dataset import ClaimsDataset
-from claimlake.models.marts import IN_PERIOD, PERIOD_END, PERIOD_START, describe_diagnoses, period_claims
-from claimlake.operators.joins import union_all
+from claimlake.models.marts import describe_diagnoses, in_period, period_claims
+from claimlake.models.measures import claim_count, claim_month, total_payment
+from claimlake.operators.joins import union_all, union_padded
 from claimlake.sources.manifest import CLAIM_SOURCES, INPATIENT, Source
 
 
@@ -17,32 +19,33 @@ def layer_reconciliation(data: ClaimsDataset) -> DataFrame:
     The raw side is classified on its own and the fact side runs through the real models, so a model that loses or
     invents rows shows up as a difference. Only a diagnosis code that is listed twice explains a surplus.
     """
-    raw = union_all(_fates(data.raw(source), source) for source in CLAIM_SOURCES)
     inpatient, *carrier = (
-        data.staged(source, extra_columns=(f"'{source.table}' AS source_table",)) for source in CLAIM_SOURCES
+        data.staged(source).withColumn("source_table", F.lit(source.table)) for source in CLAIM_SOURCES
     )
     fact = describe_diagnoses(period_claims(inpatient, union_all(carrier), "source_table"), data.codes)
-    both = raw.unionByName(fact.selectExpr("source_table", "'kept' AS fate", "payment_amt", "true AS in_fact"))
-    return both.groupBy("source_table", "fate").agg(
-        *named(
-            raw_rows="count_if(NOT in_fact)",
-            fact_rows="count_if(in_fact)",
-            raw_payment=total("payment_amt", where="NOT in_fact"),
-            fact_payment=total("payment_amt", where="in_fact"),
+    kept = fact.select("source_table", F.lit("kept").alias("fate"), F.col("payment_amt").alias("fact_amt"))
+    return (
+        union_padded([kept, *(_fates(data.raw(source), source) for source in CLAIM_SOURCES)])
+        .groupBy("source_table", "fate")
+        .agg(
+            F.count("raw_amt").alias("raw_rows"),
+            F.count("fact_amt").alias("fact_rows"),
+            total("raw_amt").alias("raw_payment"),
+            total("fact_amt").alias("fact_payment"),
         )
     )
 
 
 def _fates(raw: DataFrame, source: Source) -> DataFrame:
     payment = "clm_pmt_amt" if source == INPATIENT else "line_nch_pmt_amt_1"
-    return raw.selectExpr("*", f"{parse_date('clm_from_dt')} AS start_date").selectExpr(
-        f"'{source.table}' AS source_table",
-        f"""CASE WHEN desynpuf_id IS NULL OR clm_id IS NULL THEN 'missing_id'
-                 WHEN start_date IS NULL THEN 'no_date'
-                 WHEN {between("start_date", PERIOD_START, PERIOD_END)} THEN 'kept'
-                 ELSE 'out_of_range' END AS fate""",
-        f"{or_zero(payment)} AS payment_amt",
-        "false AS in_fact",
+    fate = (
+        F.when(~all_present(*source.id_columns), "missing_id")
+        .when(F.col("start_date").isNull(), "no_date")
+        .when(in_period("start_date"), "kept")
+        .otherwise("out_of_range")
+    )
+    return raw.withColumn("start_date", parse_date("clm_from_dt")).select(
+        F.lit(source.table).alias("source_table"), fate.alias("fate"), F.coalesce(payment, F.lit(0.0)).alias("raw_amt")
     )
 
 
@@ -51,79 +54,82 @@ def orphan_keys(fact: DataFrame, beneficiaries: DataFrame, codes: DataFrame, cal
 
     The fact is scanned once, and reduced to one row per key before the lookups.
     """
+    fact_keys = {"patient": "patient_id", "diagnosis": "primary_diagnosis_code", "date": "claims_start_date"}
     lookups = {
-        "patient": ("patient_id", beneficiaries, "patient_id"),
-        "diagnosis": ("primary_diagnosis_code", codes, "icd9_code"),
-        "date": ("claims_start_date", calendar, "date_actual"),
+        "patient": (beneficiaries, "patient_id"),
+        "diagnosis": (codes, "icd9_code"),
+        "date": (calendar, "date_actual"),
     }
-    keys = ", ".join(f"'{name}', string({column})" for name, (column, _, _) in lookups.items())
-    used = (
-        fact.selectExpr(f"stack({len(lookups)}, {keys}) AS (lookup_name, key_value)", "payment_amt")
-        .where("key_value IS NOT NULL")
-        .groupBy("lookup_name", "key_value")
-        .agg(*named(claim_count="count(*)", total_payment=total("payment_amt")))
-    )
     known = union_all(
-        table.selectExpr(f"'{name}' AS lookup_name", f"string({column}) AS key_value")
-        for name, (_, table, column) in lookups.items()
+        table.select(F.lit(name).alias("lookup_name"), F.col(key).cast("string").alias("key_value"))
+        for name, (table, key) in lookups.items()
+    )
+    return (
+        fact.select("payment_amt", *(F.col(key).cast("string").alias(name) for name, key in fact_keys.items()))
+        .unpivot("payment_amt", list(fact_keys), "lookup_name", "key_value")
+        .where(F.col("key_value").isNotNull())
+        .groupBy("lookup_name", "key_value")
+        .agg(claim_count(), total_payment())
+        .join(known, ["lookup_name", "key_value"], "left_anti")
     )
-    return used.join(known, ["lookup_name", "key_value"], "left_anti")
 
 
 def diagnosis_code_repair(inpatient: DataFrame, carrier: DataFrame, codes: DataFrame) -> DataFrame:
     """Unlisted primary diagnoses, with the listed code that differs only by case, spaces or dots if just one does."""
-
-    def plain_form(column: str) -> str:
-        # Unlike upper(), this leaves letters outside a to z alone.
-        return f"translate({column}, '{string.ascii_lowercase} .', '{string.ascii_uppercase}')"
-
     code = "primary_diagnosis_code"
-    used = union_all(claims.select(code) for claims in (inpatient, carrier)).where(f"{code} IS NOT NULL")
-    unlisted = (
-        used.groupBy(code)
-        .agg(*named(claim_count="count(*)"))
-        .join(codes.selectExpr(f"icd9_code AS {code}"), code, "left_anti")
-        .selectExpr("*", f"{plain_form(code)} AS plain_form")
+    candidates = codes.groupBy(_plain_form("icd9_code").alias("plain_form")).agg(
+        F.count_distinct("icd9_code").alias("candidate_count"), F.min("icd9_code").alias("candidate")
     )
-    candidates = codes.groupBy(*named(plain_form=plain_form("icd9_code"))).agg(*named(listed="collect_set(icd9_code)"))
-    return unlisted.join(candidates, "plain_form", "left").selectExpr(
-        code,
-        "claim_count",
-        "bigint(coalesce(array_size(listed), 0)) AS candidate_count",
-        "if(array_size(listed) = 1, get(listed, 0), NULL) AS repaired_code",
+    return (
+        union_all(claims.select(code) for claims in (inpatient, carrier))
+        .where(F.col(code).isNotNull())
+        .groupBy(code)
+        .agg(claim_count())
+        .join(codes.select(F.col("icd9_code").alias(code)), code, "left_anti")
+        .withColumn("plain_form", _plain_form(code))
+        .join(candidates, "plain_form", "left")
+        .select(
+            code,
+            "claim_count",
+            F.coalesce("candidate_count", F.lit(0)).alias("candidate_count"),
+            F.when(F.col("candidate_count") == 1, F.col("candidate")).alias("repaired_code"),
+        )
     )
 
 
+def _plain_form(code: str) -> Column:
+    """A code in upper case without spaces and dots. Unlike ``upper``, this leaves letters outside a to z alone."""
+    return F.translate(code, f"{string.ascii_lowercase} .", string.ascii_uppercase)
+
+
 def carrier_batch_overlap(carrier: DataFrame) -> DataFrame:
     """Claims delivered in both batches: 'same' if every version of the claim is in both, else 'changed'."""
-    in_a, in_b = "snapshot_batch = 'A'", "snapshot_batch = 'B'"
-    versions = carrier.groupBy([name for name in carrier.columns if name != "snapshot_batch"]).agg(
-        *named(copies_a=f"count_if({in_a})", copies_b=f"count_if({in_b})")
-    )
-    claims = versions.groupBy("claim_id").agg(
-        *named(
-            rows_a="sum(copies_a)",
-            rows_b="sum(copies_b)",
-            payment_a=total("payment_amt * copies_a"),
-            payment_b=total("payment_amt * copies_b"),
-            status="if(bool_and(copies_a > 0 AND copies_b > 0), 'same', 'changed')",
+    batch, copies_a, copies_b = F.col("snapshot_batch"), F.col("copies_a"), F.col("copies_b")
+    return (
+        carrier.groupBy([name for name in carrier.columns if name != "snapshot_batch"])
+        .agg(F.count_if(batch == "A").alias("copies_a"), F.count_if(batch == "B").alias("copies_b"))
+        .groupBy("claim_id")
+        .agg(
+            F.sum(copies_a).alias("rows_a"),
+            F.sum(copies_b).alias("rows_b"),
+            total(F.col("payment_amt") * copies_a).alias("payment_a"),
+            total(F.col("payment_amt") * copies_b).alias("payment_b"),
+            F.when(F.bool_and((copies_a > 0) & (copies_b > 0)), "same").otherwise("changed").alias("status"),
         )
+        .where((F.col("rows_a") > 0) & (F.col("rows_b") > 0))
     )
-    return claims.where("rows_a > 0 AND rows_b > 0")
 
 
 def first_line_undercount(lines: DataFrame) -> DataFrame:
     """Per month, how much physician payment the fact misses by counting only each claim's first service line."""
-    monthly = (
-        lines.where(IN_PERIOD)
-        .groupBy(*named(claim_month=month_start("claims_start_date")))
+    return (
+        lines.where(in_period())
+        .groupBy(claim_month())
         .agg(
-            *named(
-                line_count="count(*)",
-                ignored_line_count="count_if(line_number > 1)",
-                first_line_payment=total("payment_amt", where="line_number = 1"),
-                all_lines_payment=total("payment_amt"),
-            )
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("line_number") > 1).alias("ignored_line_count"),
+            total("payment_amt", where=F.col("line_number") == 1).alias("first_line_payment"),
+            total("payment_amt").alias("all_lines_payment"),
         )
+        .withColumn("captured_share", share_of("first_line_payment", "all_lines_payment"))
     )
-    return monthly.selectExpr("*", f"{share_of('first_line_payment', 'all_lines_payment')} AS captured_share")

@@ -1,42 +1,51 @@
 """Tests declared per model and column. A failed test is reported; it removes no rows and stops no other test."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import literal, named, quoted
+from claimlake.functions import record
 from claimlake.operators.joins import union_all
 
 
 @dataclass(frozen=True)
-class Unique:
-    """Fails once for each non-null value that occurs in more than one row."""
+class ColumnTest(ABC):
+    """A test of one column, which fails once for each row of its ``failures``."""
 
     column: str
+    name: ClassVar[str]
+
+    @abstractmethod
+    def failures(self, rows: DataFrame) -> DataFrame:
+        """What breaks the test."""
+
+
+@dataclass(frozen=True)
+class Unique(ColumnTest):
+    """Fails once for each non-null value that occurs in more than one row."""
+
     name: ClassVar[str] = "unique"
 
     def failures(self, rows: DataFrame) -> DataFrame:
         """The repeated values, each with its number of rows."""
-        column = quoted(self.column)
-        return rows.groupBy(column).agg(*named(n_records=f"count({column})")).where("n_records > 1")
+        return rows.groupBy(self.column).agg(F.count(self.column).alias("n_records")).where(F.col("n_records") > 1)
 
 
 @dataclass(frozen=True)
-class RowTest:
+class RowTest(ColumnTest):
     """A test that each row passes or fails on its own."""
 
-    column: str
-
-    @property
-    def fails(self) -> str:
-        """The SQL condition under which a row fails."""
-        raise NotImplementedError
+    @abstractmethod
+    def fails(self) -> Column:
+        """True for the rows that fail."""
 
     def failures(self, rows: DataFrame) -> DataFrame:
         """The failing rows."""
-        return rows.where(self.fails)
+        return rows.where(self.fails())
 
 
 @dataclass(frozen=True)
@@ -45,9 +54,8 @@ class NotNull(RowTest):
 
     name: ClassVar[str] = "not_null"
 
-    @property
-    def fails(self) -> str:
-        return f"{quoted(self.column)} IS NULL"
+    def fails(self) -> Column:
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
@@ -63,11 +71,13 @@ class AcceptedRange(RowTest):
         if self.minimum is None and self.maximum is None:
             raise ValueError(f"The accepted range of {self.column} needs a minimum or a maximum.")
 
-    @property
-    def fails(self) -> str:
-        or_equal = "" if self.inclusive else "="
-        bounds = [(side, bound) for side, bound in (("<", self.minimum), (">", self.maximum)) if bound is not None]
-        return " OR ".join(f"{quoted(self.column)} {side}{or_equal} {bound}" for side, bound in bounds)
+    def fails(self) -> Column:
+        value, outside = F.col(self.column), F.lit(False)
+        if self.minimum is not None:
+            outside |= value < self.minimum if self.inclusive else value <= self.minimum
+        if self.maximum is not None:
+            outside |= value > self.maximum if self.inclusive else value >= self.maximum
+        return outside
 
 
 UNIQUE_CLAIM_KEY = Unique("medical_claim_pk")
@@ -76,50 +86,34 @@ PLAUSIBLE_PAYMENT = AcceptedRange("payment_amt", minimum=-10000)
 
 FACT_TESTS = (UNIQUE_CLAIM_KEY, NotNull("medical_claim_pk"), PLAUSIBLE_PAYMENT)
 
-STATUS = "if(failures = 0, 'pass', 'fail') AS status"
 
-
-def run_tests(rows: DataFrame, tests: Sequence[Unique | RowTest]) -> DataFrame:
+def run_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per test with its number of failures and its status. All row tests share one scan."""
     row_tests = [test for test in tests if isinstance(test, RowTest)]
-    results = [
-        test.failures(rows).selectExpr(*_labels(test), "count(*) AS failures")
+    outcomes = [
+        test.failures(rows).agg(F.array(_outcome(test, F.count("*"))).alias("outcomes"))
         for test in tests
-        if not isinstance(test, RowTest)
+        if test not in row_tests
     ]
     if row_tests:
-        results.append(_count_failing_rows(rows, row_tests).drop("row_count"))
-    return union_all(results).selectExpr("*", STATUS)
+        counted = (_outcome(test, F.count_if(test.fails())) for test in row_tests)
+        outcomes.append(rows.agg(F.array(*counted).alias("outcomes")))
+    return union_all(outcomes).select(F.inline_outer("outcomes")).withColumn("status", _status())
 
 
 def completeness(rows: DataFrame) -> DataFrame:
     """The not-null test on every column, in one scan."""
-    counts = _count_failing_rows(rows, [NotNull(name) for name in rows.columns])
-    return counts.selectExpr("column_name", "row_count", "failures", STATUS)
-
-
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, the characters of a text column and the extremes of a numeric one, in one scan."""
-
-    def measures(name: str, kind: str) -> str:
-        column = quoted(name)
-        numeric = kind in ("tinyint", "smallint", "int", "bigint", "float", "double") or kind.startswith("decimal")
-        characters = f"coalesce(sum(length({column})), 0)" if kind == "string" else "NULL"
-        lowest, highest = (f"min({column})", f"max({column})") if numeric else ("NULL", "NULL")
-        return (
-            f"struct({literal(name)} AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count, "
-            f"bigint({characters}) AS char_count, double({lowest}) AS min_number, double({highest}) AS max_number)"
-        )
-
-    profile = rows.selectExpr(f"array({', '.join(measures(*column) for column in rows.dtypes)}) AS profile")
-    return profile.selectExpr("inline_outer(profile)")
+    counts = rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in rows.columns))
+    return (
+        counts.unpivot("row_count", rows.columns, "column_name", "filled")
+        .select("column_name", "row_count", (F.col("row_count") - F.col("filled")).alias("failures"))
+        .withColumn("status", _status())
+    )
 
 
-def _labels(test: Unique | RowTest) -> tuple[str, str]:
-    return f"{literal(test.name)} AS test_name", f"{literal(test.column)} AS column_name"
+def _outcome(test: ColumnTest, failures: Column) -> Column:
+    return record(test_name=F.lit(test.name), column_name=F.lit(test.column), failures=failures)
 
 
-def _count_failing_rows(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
-    results = ", ".join(f"struct({', '.join(_labels(test))}, count_if({test.fails}) AS failures)" for test in tests)
-    counts = rows.selectExpr("count(*) AS row_count", f"array({results}) AS results")
-    return counts.selectExpr("inline_outer(results)", "row_count")
+def _status() -> Column:
+    return F.when(F.col("failures") == 0, "pass").otherwise("fail")

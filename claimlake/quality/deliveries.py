@@ -1,63 +1,73 @@
 """Audits of what was delivered: whether samples are complete, and what their files look like."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from claimlake.functions import named
-from claimlake.operators.joins import lookup, union_all
-from claimlake.quality.checks import column_profile
+from claimlake.operators.joins import lookup
 from claimlake.session import materialize
 from claimlake.sources.bronze import file_headers, read_fields, read_records
-from claimlake.sources.lake import BRONZE, Lake
-from claimlake.sources.landing import ATTEMPT_ORDER, FILE_KEY, USABLE
-from claimlake.sources.manifest import SOURCE_ARRAY, SOURCES
+from claimlake.sources.lake import Lake
+from claimlake.sources.landing import FILE_KEY, attempt_order, is_landed, is_usable, known_sources
+from claimlake.sources.manifest import SOURCES
 
-# The types that a column's text may have, narrowest first. Anything else is 'string'.
-TYPE_PATTERNS = {"bigint": r"\A-?[0-9]{1,18}\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
+# What a value must look like to be read as a whole number or as a decimal, and a zero that either would drop.
+WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
+DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 LEADING_ZERO = r"\A0[0-9]"
 
+# The types that a column's text may have, narrowest first.
+TYPES = ("bigint", "double", "string")
+
 
 def sample_readiness(receipts: DataFrame) -> DataFrame:
     """Per sample: its attempts, how many sources have landed, and the attempt that completed it, if one has."""
-    sources = receipts.groupBy(FILE_KEY).agg(
-        *named(
-            attempts="count(*)",
-            rejected=f"count_if(NOT ({USABLE}))",
-            first_usable=f"min({ATTEMPT_ORDER}) FILTER (WHERE {USABLE})",
+    ready = F.count("first_usable") == len(SOURCES)
+    return (
+        receipts.groupBy(FILE_KEY)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(~is_usable()).alias("rejected"),
+            F.min(F.when(is_usable(), attempt_order())).alias("first_usable"),
         )
-    )
-    ready = f"count(first_usable) = {len(SOURCES)}"
-    return sources.groupBy("sample_no").agg(
-        *named(
-            attempt_count="sum(attempts)",
-            rejected_count="sum(rejected)",
-            sources_landed="count(first_usable)",
-            ready=ready,
-            completing_archive_id=f"if({ready}, max(first_usable).archive_id, NULL)",
+        .groupBy("sample_no")
+        .agg(
+            F.sum("attempts").alias("attempt_count"),
+            F.sum("rejected").alias("rejected_count"),
+            F.count("first_usable").alias("sources_landed"),
+            ready.alias("ready"),
+            F.when(ready, F.max("first_usable")["archive_id"]).alias("completing_archive_id"),
         )
     )
 
 
+def incomplete_samples(receipts: DataFrame) -> DataFrame:
+    """The samples that cannot be transformed yet, each with the sources it is waiting for."""
+    landed = F.collect_set(F.when(is_usable(), F.concat_ws("_", "file_type", "file_year")))
+    missing = F.array_except(F.lit([source.name for source in SOURCES]), landed)
+    return receipts.groupBy("sample_no").agg(missing.alias("missing_sources")).where(F.size("missing_sources") > 0)
+
+
 def manifest_status(lake: Lake, receipts: DataFrame) -> DataFrame:
     """Six rows per sample: each source's attempts, the archive that landed and its data rows, and whether all did."""
-    row_counts = read_records(lake, _landed_files(lake, receipts)).groupBy("archive_id").count()
+    records = read_records(lake, _landed_files(lake, receipts))
+    row_counts = records.groupBy("archive_id").agg(F.count("*").alias("records"))
     fetched = (
         receipts.join(row_counts, "archive_id", "left")
         .groupBy(FILE_KEY)
         .agg(
-            *named(
-                attempts="count(*)",
-                landed_archive_id="max(archive_id) FILTER (WHERE outcome = 'landed')",
-                data_rows="max(coalesce(count, 0)) FILTER (WHERE outcome = 'landed')",
-            )
+            F.count("*").alias("attempt_count"),
+            F.max(F.when(is_landed(), F.col("archive_id"))).alias("landed_archive_id"),
+            F.max(F.when(is_landed(), F.coalesce("records", F.lit(0)))).alias("data_rows"),
         )
     )
-    expected = receipts.select("sample_no").distinct().selectExpr("sample_no", f"inline({SOURCE_ARRAY})")
-    return expected.join(fetched, FILE_KEY, "left").selectExpr(
-        *FILE_KEY,
-        "coalesce(attempts, 0) AS attempt_count",
-        "landed_archive_id",
-        "data_rows",
-        f"count(landed_archive_id) OVER (PARTITION BY sample_no) = {len(SOURCES)} AS sample_ready",
+    sources_landed = F.count("landed_archive_id").over(Window.partitionBy("sample_no"))
+    return (
+        receipts.select("sample_no")
+        .distinct()
+        .select("sample_no", F.inline(known_sources()))
+        .join(fetched, FILE_KEY, "left")
+        .fillna(0, ["attempt_count"])
+        .withColumn("sample_ready", sources_landed == len(SOURCES))
     )
 
 
@@ -67,29 +77,30 @@ def detect_schemas(lake: Lake, receipts: DataFrame) -> DataFrame:
     ``loses_zeros`` warns of codes such as '0389' that only look like numbers. It is the reason why the bronze
     tables use declared types rather than detected ones.
     """
-    files = _landed_files(lake, receipts)
-    types = [*TYPE_PATTERNS, "string"]
-    matches = " ".join(f"WHEN value RLIKE r'{rule}' THEN {rank}" for rank, rule in enumerate(TYPE_PATTERNS.values()))
+    files, value = _landed_files(lake, receipts), F.col("value")
+    whole, decimal, text = range(len(TYPES))
+    narrowest = F.when(value.rlike(WHOLE_NUMBER), whole).when(value.rlike(DECIMAL_NUMBER), decimal).otherwise(text)
     values = (
         read_fields(lake, files)
         .groupBy("archive_id", "offset")
         .agg(
-            *named(
-                value_count="count(*)",
-                type_rank=f"max(CASE {matches} ELSE {types.index('string')} END)",
-                has_leading_zero=f"bool_or(startswith(value, '0') AND value RLIKE r'{LEADING_ZERO}')",
-            )
+            F.count("*").alias("value_count"),
+            F.max(narrowest).alias("type_no"),
+            F.bool_or(value.startswith("0") & value.rlike(LEADING_ZERO)).alias("has_leading_zero"),
         )
     )
-    inferred = f"coalesce(get(array({', '.join(map(repr, types))}), type_rank), 'string')"
-    columns = files.selectExpr("archive_id", "posexplode(column_names) AS (offset, column_name)")
-    return columns.join(values, ["archive_id", "offset"], "left").selectExpr(
-        "archive_id",
-        "offset + 1L AS column_position",
-        "column_name",
-        f"{inferred} AS inferred_type",
-        "coalesce(value_count, 0) AS value_count",
-        f"{inferred} != 'string' AND has_leading_zero AS loses_zeros",
+    return (
+        files.select("archive_id", F.posexplode("column_names").alias("offset", "column_name"))
+        .join(values, ["archive_id", "offset"], "left")
+        .fillna({"value_count": 0, "type_no": text})
+        .select(
+            "archive_id",
+            (F.col("offset") + 1).cast("long").alias("column_position"),
+            "column_name",
+            F.get(F.lit(list(TYPES)), "type_no").alias("inferred_type"),
+            "value_count",
+            ((F.col("type_no") != text) & F.col("has_leading_zero")).alias("loses_zeros"),
+        )
     )
 
 
@@ -98,15 +109,22 @@ def schema_drift(lake: Lake, receipts: DataFrame) -> DataFrame:
 
     The bronze tables quietly read a missing column as null and pass over an extra one; this is where that shows.
     """
-    declared = " ".join(f"WHEN '{source.name}' THEN array({', '.join(map(repr, source.columns))})" for source in SOURCES)
-    files = _landed_files(lake, receipts).selectExpr("*", f"CASE source {declared} END AS declared")
-    return files.selectExpr(
-        "archive_id",
-        "file_path",
-        "bigint(last_position) AS column_count",
-        "nullif(array_join(array_except(declared, lower_names), ','), '') AS missing_columns",
-        "nullif(array_join(array_except(lower_names, declared), ','), '') AS extra_columns",
-        "array_intersect(lower_names, declared) != array_intersect(declared, lower_names) AS reordered",
+    names = F.lit([source.name for source in SOURCES])
+    column_lists = F.lit([",".join(source.columns) for source in SOURCES])
+    declared = F.split(F.map_from_arrays(names, column_lists)[F.col("source")], ",")
+    missing, extra = F.array_except("declared", "lower_names"), F.array_except("lower_names", "declared")
+    as_found, as_declared = F.array_intersect("lower_names", "declared"), F.array_intersect("declared", "lower_names")
+    return (
+        _landed_files(lake, receipts)
+        .withColumn("declared", declared)
+        .select(
+            "archive_id",
+            "file_path",
+            F.col("last_position").cast("long").alias("column_count"),
+            F.nullif(F.array_join(missing, ","), F.lit("")).alias("missing_columns"),
+            F.nullif(F.array_join(extra, ","), F.lit("")).alias("extra_columns"),
+            (as_found != as_declared).alias("reordered"),
+        )
     )
 
 
@@ -115,25 +133,22 @@ def changed_refetches(receipts: DataFrame) -> DataFrame:
 
     Landing never overwrites, so a corrected delivery is skipped; these are the files that may be out of date.
     """
-    landed = receipts.where("outcome = 'landed'").selectExpr(
-        *FILE_KEY, "archive_id AS landed_archive_id", "content_md5 AS landed_md5"
+    landed = receipts.where(is_landed()).select(
+        *FILE_KEY, F.col("archive_id").alias("landed_archive_id"), F.col("content_md5").alias("landed_md5")
+    )
+    versions = (
+        receipts.where(is_usable())
+        .groupBy(*FILE_KEY, "content_md5")
+        .agg(F.count("*").alias("attempts"), F.max(attempt_order()).alias("latest"))
     )
     return (
-        lookup(receipts.where("outcome = 'skipped'"), landed, FILE_KEY, "inner")
-        .where("content_md5 != landed_md5")
+        lookup(versions, landed, FILE_KEY, "inner")
+        .where(F.col("content_md5") != F.col("landed_md5"))
         .groupBy(*FILE_KEY, "landed_archive_id")
-        .agg(*named(changed_attempts="count(*)", latest_archive_id=f"max({ATTEMPT_ORDER}).archive_id"))
-    )
-
-
-def bronze_profile(lake: Lake) -> DataFrame:
-    """The ``column_profile`` of each of the six raw tables, read through the lake's catalog."""
-    return union_all(
-        column_profile(lake.read(BRONZE, source.bronze_table)).selectExpr(f"'{source.table}' AS table_name", "*")
-        for source in SOURCES
+        .agg(F.sum("attempts").alias("changed_attempts"), F.max("latest")["archive_id"].alias("latest_archive_id"))
     )
 
 
 def _landed_files(lake: Lake, receipts: DataFrame) -> DataFrame:
-    landed = receipts.where("outcome = 'landed'").selectExpr("archive_id", "target_path AS file_path")
+    landed = receipts.where(is_landed()).select("archive_id", F.col("target_path").alias("file_path"))
     return materialize(file_headers(lake).join(landed, "file_path"), "landed-files")

@@ -1,25 +1,30 @@
 """Set aside, whole and with reasons, the raw rows that staging would drop or could not parse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.functions import bad_date
+from claimlake.functions import parse_date, record
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.operators.joins import union_all
 from claimlake.session import map_concurrently
 from claimlake.sources.manifest import SOURCES, Source
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
 
 def validate(raw: DataFrame, source: Source) -> DataFrame:
-    """The raw rows with their ``faults`` (column, reason and value) and a ``verdict``: accepted or quarantined."""
+    """The raw rows with their ``verdict``, and the ``faults`` (column, reason and value) of the quarantined ones."""
+    missing_ids = [_fault(name, "missing_id", F.isnull(name)) for name in source.id_columns]
+    bad_dates = [
+        _fault(name, "bad_date", F.isnotnull(name) & parse_date(name).isNull()) for name in source.date_columns
+    ]
+    faults = F.array_except(F.array(*missing_ids, *bad_dates), F.array(F.lit(None)))
+    verdict = F.when(F.size("faults") == 0, ACCEPTED).otherwise(QUARANTINED)
+    return raw.withColumn("faults", faults).withColumn("verdict", verdict)
 
-    def fault(column: str, condition: str, reason: str) -> str:
-        found = f"struct('{column}' AS column_name, '{reason}' AS reason, string({column}) AS raw_value)"
-        return f"CASE WHEN {condition} THEN {found} END"
 
-    faults = [fault(column, f"{column} IS NULL", "missing_id") for column in source.id_columns]
-    faults += [fault(column, bad_date(column), "bad_date") for column in source.date_columns]
-    checked = raw.selectExpr("*", f"array_except(array({', '.join(faults)}), array(NULL)) AS faults")
-    return checked.selectExpr("*", "if(size(faults) = 0, 'accepted', 'quarantined') AS verdict")
+def _fault(name: str, reason: str, found: Column) -> Column:
+    return F.when(found, record(column_name=F.lit(name), reason=F.lit(reason), raw_value=F.col(name).cast("string")))
 
 
 def split_rows(raw: DataFrame, source: Source, target: str) -> DataFrame:
@@ -32,18 +37,17 @@ def split_rows(raw: DataFrame, source: Source, target: str) -> DataFrame:
     return raw.sparkSession.read.schema(validated.schema).parquet(path)
 
 
-def quarantine_raw_rows(data: ClaimsDataset, target: str) -> DataFrame:
+def quarantine_raw_rows(spark: SparkSession, data: ClaimsDataset, target: str) -> DataFrame:
     """Split all six raw tables below ``target``, and list each fault of the quarantined rows."""
-    raw = {source: data.raw(source).drop("file_year") for source in SOURCES}
 
     def faults_of(source: Source) -> DataFrame:
-        quarantined = split_rows(raw[source], source, target).where("verdict = 'quarantined'")
-        claim_id = "clm_id" if "clm_id" in source.columns else "NULL"
-        return quarantined.selectExpr(
-            f"'{source.table}' AS source_table",
-            "desynpuf_id AS patient_id",
-            f"string({claim_id}) AS claim_id",
-            "inline(faults)",
+        validated = split_rows(data.raw(source).drop("file_year"), source, target)
+        claim_id = F.col("clm_id") if "clm_id" in source.columns else F.lit(None)
+        return validated.where(F.col("verdict") == QUARANTINED).select(
+            F.lit(source.table).alias("source_table"),
+            F.col("desynpuf_id").alias("patient_id"),
+            claim_id.cast("string").alias("claim_id"),
+            F.inline("faults"),
         )
 
-    return union_all(map_concurrently(raw[SOURCES[0]].sparkSession, faults_of, SOURCES))
+    return union_all(map_concurrently(spark, faults_of, SOURCES))

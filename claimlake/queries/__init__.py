@@ -1,6 +1,5 @@
 """Ready-to-run queries: each takes a session and a folder of input tables, and returns a DataFrame.
 
-A query that stores something does so in a new place in the session's shared folder. Beside most queries stands a
-``*_SQL`` constant that states the same result in plain DuckDB SQL, with no thought for scale; the tests compare
-the two.
+A query that stores something does so in a new place in the session's shared folder. The folder ``sql`` states the
+results of most queries once more in plain DuckDB SQL, with no thought for scale; the tests compare the two.
 """

@@ -1,25 +1,39 @@
-"""The ready-to-run queries by name, for the command line."""
+"""The ready-to-run queries by name, and the plain SQL that states their results."""
 
 import inspect
 from collections.abc import Callable
+from importlib.resources import files
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from claimlake.queries import dashboard, jobs, models, patients, predictions, providers, quality, spending, streams
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 MODULES = (jobs, models, quality, dashboard, spending, patients, providers, predictions, streams)
 
+SQL_FOLDER = files("claimlake.queries") / "sql"
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules that takes a session and a folder."""
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a query module defines."""
     return {
         name: function
-        for module in MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    return {name: query for module in MODULES for name, query in queries_of(module).items()}
+
+
+def has_plain_sql(name: str) -> bool:
+    return (SQL_FOLDER / f"{name}.sql").is_file()
+
+
+def plain_sql(name: str) -> str:
+    """The file ``sql/<name>.sql`` as one DuckDB statement over the input tables, with the models that it may use."""
+    models_sql, query_sql = ((SQL_FOLDER / f"{part}.sql").read_text() for part in ("_models", name))
+    return f"WITH\n{models_sql}SELECT * FROM (\n{query_sql})"

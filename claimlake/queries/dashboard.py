@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import dashboard, estimates
 from claimlake.models.dataset import ClaimsDataset
-from claimlake.queries.models import over_models
 
 
 def spend_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,105 +11,41 @@ def spend_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.spend_by_state(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-SPEND_BY_STATE_SQL = over_models(
-    "SELECT state_code, count(*) AS claim_count, sum(payment_amt) AS total_payment FROM fact GROUP BY 1"
-)
-
-
 def cost_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """Mean insurer payment per primary diagnosis."""
     return dashboard.cost_by_diagnosis(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-COST_BY_DIAGNOSIS_SQL = over_models("""
-    SELECT primary_diagnosis_code, primary_diagnosis_description, count(*) AS claim_count,
-           avg(payment_amt) AS avg_payment
-    FROM fact GROUP BY ALL
-""")
-
-
 def top_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty diagnoses with the highest mean payment."""
     return dashboard.top_diagnoses(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-TOP_DIAGNOSES_SQL = f"""
-    SELECT row_number() OVER (
-        ORDER BY round(avg_payment, 6) DESC, primary_diagnosis_code, primary_diagnosis_description NULLS LAST
-    ) AS cost_rank, *
-    FROM ({COST_BY_DIAGNOSIS_SQL}) WHERE primary_diagnosis_code IS NOT NULL QUALIFY cost_rank <= 20
-"""
-
-
 def patient_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Patients' out-of-pocket cost month by month."""
     return dashboard.patient_cost_trend(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-PATIENT_COST_TREND_SQL = over_models("""
-    SELECT date_trunc('month', claims_start_date)::DATE AS claim_month, count(*) AS claim_count,
-           sum(total_patient_cost) AS total_patient_cost
-    FROM fact GROUP BY 1
-""")
-
-
 def age_vs_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The points of the scatter plot of patient age against out-of-pocket cost."""
     return dashboard.age_vs_cost(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-AGE_VS_COST_SQL = over_models("""
-    SELECT patient_age_at_claim, round(total_patient_cost, 2) AS total_patient_cost, count(*) AS claim_count
-    FROM fact WHERE patient_age_at_claim IS NOT NULL GROUP BY 1, 2
-""")
-
-
 def age_band_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Claims and out-of-pocket cost per five-year age band."""
     return dashboard.age_band_profile(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-AGE_BAND_PROFILE_SQL = over_models("""
-    SELECT (floor(patient_age_at_claim / 5) * 5)::BIGINT AS age_band, count(*) AS claim_count,
-           count(*) / (SELECT count(*) FROM fact) AS claim_share, avg(total_patient_cost) AS avg_patient_cost,
-           max(total_patient_cost) AS max_patient_cost
-    FROM fact GROUP BY 1
-""")
-
-
 def age_cost_scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable, weighted sample of the scatter plot's points per claim category and age band."""
     return dashboard.age_cost_sample(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-AGE_COST_SCATTER_SAMPLE_SQL = over_models("""
-    WITH points AS (
-        SELECT DISTINCT medical_claim_pk, claim_category, (floor(patient_age_at_claim / 5) * 5)::BIGINT AS age_band,
-               patient_age_at_claim, round(total_patient_cost, 2) AS total_patient_cost
-        FROM fact WHERE patient_age_at_claim IS NOT NULL)
-    SELECT *, greatest(count(*) OVER (PARTITION BY claim_category, age_band) / 200, 1) AS sample_weight
-    FROM points
-    QUALIFY row_number() OVER (
-        PARTITION BY claim_category, age_band ORDER BY medical_claim_pk, patient_age_at_claim, total_patient_cost
-    ) <= 200
-""")
-
-
 def age_cost_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The trend line of out-of-pocket cost on age, per claim category and gender."""
     return dashboard.age_cost_regression(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-AGE_COST_REGRESSION_SQL = over_models("""
-    SELECT claim_category, gender, count(*) AS claim_count,
-           if(count(DISTINCT age) > 1, regr_slope(cost, age), NULL) AS slope,
-           if(count(DISTINCT age) > 1, regr_intercept(cost, age), NULL) AS intercept,
-           if(count(DISTINCT age) > 1 AND count(DISTINCT cost) > 1, corr(cost, age) ** 2, NULL) AS r_squared
-    FROM (SELECT *, patient_age_at_claim AS age, round(total_patient_cost, 2) AS cost FROM fact)
-    WHERE age IS NOT NULL GROUP BY 1, 2
-""")
-
-
 def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct patients per state: by month, by year and overall."""
     return estimates.distinct_patients(ClaimsDataset.from_parquet(spark, folder).fact)

@@ -3,14 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.analytics.dashboard import SPEND, daily_totals
-from claimlake.functions import named, total
+from claimlake.analytics.dashboard import daily_totals
 from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.measures import claim_count, total_payment
 from claimlake.plans import build, stored_fact
 from claimlake.plans.elt import run_elt
 from claimlake.plans.stored_fact import CLAIM_KEY, MONTH
-from claimlake.queries.models import over_models
 from claimlake.session import scratch_path
 from claimlake.sources.bronze import register_parquet_sources
 from claimlake.sources.code_list import store_code_list
@@ -36,15 +36,9 @@ def claims_elt_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse recovery: stop the whole job twice, resume it, and return the stored fact's monthly control totals."""
     lake = Lake.scratch(spark)
     run_elt(folder, lake, file_types=["beneficiary"], stop_after="land")
-    run_elt(folder, lake, stop_after="write_marts")
+    run_elt(folder, lake, stop_after="stage")
     run_elt(folder, lake)
-    control_totals = named(
-        claim_count="count(*)",
-        key_count=f"count(DISTINCT {CLAIM_KEY})",
-        total_payment=total("payment_amt"),
-        total_patient_cost=total("total_patient_cost"),
-    )
-    return lake.read(GOLD, build.FACT).groupBy(MONTH, "claim_category").agg(*control_totals)
+    return stored_fact.control_totals(lake.read(GOLD, build.FACT))
 
 
 def build_silver_and_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,23 +50,6 @@ def build_silver_and_gold(spark: SparkSession, folder: str) -> DataFrame:
     return build.model_inventory(lake)
 
 
-BUILD_SILVER_AND_GOLD_SQL = over_models("""
-    SELECT * FROM (VALUES
-        ('stg_beneficiary_2008', 'silver', 'view', (SELECT count(*) FROM snapshots WHERE snapshot_year = '2008')),
-        ('stg_beneficiary_2009', 'silver', 'view', (SELECT count(*) FROM snapshots WHERE snapshot_year = '2009')),
-        ('stg_beneficiary_2010', 'silver', 'view', (SELECT count(*) FROM snapshots WHERE snapshot_year = '2010')),
-        ('stg_beneficiaries', 'silver', 'view', (SELECT count(*) FROM beneficiaries)),
-        ('stg_carrier_2008_2010_a', 'silver', 'view', (SELECT count(*) FROM carrier WHERE snapshot_batch = 'A')),
-        ('stg_carrier_2008_2010_b', 'silver', 'view', (SELECT count(*) FROM carrier WHERE snapshot_batch = 'B')),
-        ('stg_carrier', 'silver', 'view', (SELECT count(*) FROM carrier)),
-        ('stg_inpatient', 'silver', 'view', (SELECT count(*) FROM inpatient)),
-        ('dim_date', 'gold', 'table', (SELECT count(*) FROM calendar)),
-        ('dim_providers', 'gold', 'table', (SELECT count(DISTINCT npi) FROM roles)),
-        ('fct_medical_claims', 'gold', 'table', (SELECT count(*) FROM fact))
-    ) AS models(model_name, layer, "materialized", row_count)
-""")
-
-
 def fact_date_range_read(
     spark: SparkSession, folder: str, first: date = date(2009, 3, 15), last: date = date(2009, 8, 14)
 ) -> DataFrame:
@@ -81,13 +58,6 @@ def fact_date_range_read(
     return daily_totals(stored_fact.read_between(table, first, last))
 
 
-FACT_DATE_RANGE_READ_SQL = over_models("""
-    SELECT claims_start_date, claim_category, count(*) AS claim_count, sum(payment_amt) AS total_payment,
-           sum(total_patient_cost) AS total_patient_cost
-    FROM fact WHERE claims_start_date BETWEEN DATE '2009-03-15' AND DATE '2009-08-14' GROUP BY ALL
-""")
-
-
 def fact_claim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per claim without the second physician batch, then merge that batch in as corrections."""
     data = ClaimsDataset.from_parquet(spark, folder)
@@ -95,30 +65,17 @@ def fact_claim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = stored_fact.store_fact(base, scratch_path(spark, "fact"))
     actions = stored_fact.merge_claims(table, data.without(INPATIENT, CARRIER_A).fact)
     claims = table.read().join(actions, CLAIM_KEY, "left")
-    return claims.selectExpr(
+    return claims.select(
         CLAIM_KEY,
         "patient_id",
         "claim_category",
         "claims_start_date",
         "payment_amt",
         "total_patient_cost",
-        "coalesce(merge_action, 'kept') AS merge_action",
+        F.coalesce("merge_action", F.lit("kept")).alias("merge_action"),
     )
 
 
-FACT_CLAIM_UPSERT_SQL = over_models("""
-    WITH versions AS (SELECT *, snapshot_batch IS NOT DISTINCT FROM 'B' AS delivered FROM fact_with_batch)
-    SELECT medical_claim_pk, patient_id, claim_category, claims_start_date, payment_amt, total_patient_cost,
-           CASE WHEN NOT delivered THEN 'kept'
-                WHEN bool_and(delivered) OVER (PARTITION BY medical_claim_pk) THEN 'inserted'
-                ELSE 'replaced' END AS merge_action
-    FROM versions
-    QUALIFY row_number() OVER (
-        PARTITION BY medical_claim_pk
-        ORDER BY delivered DESC, claims_start_date DESC, payment_amt DESC, total_patient_cost DESC, patient_id DESC) = 1
-""")
-
-
 def fact_month_backfill(
     spark: SparkSession, folder: str, first: date = date(2009, 1, 1), last: date = date(2009, 6, 30)
 ) -> DataFrame:
@@ -126,13 +83,5 @@ def fact_month_backfill(
     data = ClaimsDataset.from_parquet(spark, folder)
     table = stored_fact.store_fact(data.without(CARRIER_B).fact, scratch_path(spark, "fact"))
     rebuilt = stored_fact.backfill_months(table, data, first, last)
-    totals = table.read().groupBy(MONTH, "claim_category").agg(*named(**SPEND))
-    return totals.withColumn("rebuilt", totals[MONTH].isin(rebuilt))
-
-
-FACT_MONTH_BACKFILL_SQL = over_models("""
-    SELECT date_trunc('month', claims_start_date)::DATE AS claim_month, claim_category, count(*) AS claim_count,
-           sum(payment_amt) AS total_payment,
-           claims_start_date BETWEEN DATE '2009-01-01' AND DATE '2009-06-30' AS rebuilt
-    FROM fact_with_batch WHERE rebuilt OR snapshot_batch IS DISTINCT FROM 'B' GROUP BY ALL
-""")
+    totals = table.read().groupBy(MONTH, "claim_category").agg(claim_count(), total_payment())
+    return totals.withColumn("rebuilt", F.col(MONTH).isin(rebuilt))

@@ -6,188 +6,40 @@ from claimlake.models import marts, members, stays
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.plans.stored_fact import MONTH, store_fact
 from claimlake.session import scratch_path
-from claimlake.sources.manifest import CONDITIONS, ENROLMENT_YEARS, SERVICE_LINES
 from claimlake.sources.published import PublishedTable
 
 
-def day_sql(column: str) -> str:
-    """DuckDB SQL for the day that a yyyymmdd integer names, or null."""
-    return f"CASE WHEN {column} BETWEEN 10000000 AND 99999999 THEN try_strptime({column}::VARCHAR, '%Y%m%d')::DATE END"
-
-
-RAW_BENEFICIARIES_SQL = " UNION ALL ".join(f"SELECT *, {year} AS year FROM beneficiary_{year}" for year in ENROLMENT_YEARS)
-
-SERVICE_LINES_SQL = " UNION ALL ".join(
-    f"""
-    SELECT desynpuf_id AS patient_id, clm_id::VARCHAR AS claim_id, {day_sql("clm_from_dt")} AS claims_start_date,
-           snapshot_batch, {n}::BIGINT AS line_number, prf_physn_npi_{n} AS provider_npi,
-           hcpcs_cd_{n} AS procedure_code, coalesce(line_nch_pmt_amt_{n}, 0) AS payment_amt,
-           coalesce(line_bene_ptb_ddctbl_amt_{n}, 0) AS patient_deductible_amt,
-           coalesce(line_coinsrnc_amt_{n}, 0) AS patient_coinsurance_amt,
-           coalesce(line_bene_prmry_pyr_pd_amt_{n}, 0) AS primary_payer_paid_amt,
-           coalesce(line_alowd_chrg_amt_{n}, 0) AS allowed_charge_amt
-    FROM raw_carrier
-    WHERE desynpuf_id IS NOT NULL AND clm_id IS NOT NULL AND (
-        prf_physn_npi_{n} IS NOT NULL OR hcpcs_cd_{n} IS NOT NULL
-        OR coalesce(line_nch_pmt_amt_{n}, line_bene_ptb_ddctbl_amt_{n}, line_coinsrnc_amt_{n},
-                    line_bene_prmry_pyr_pd_amt_{n}, line_alowd_chrg_amt_{n}) IS NOT NULL)"""
-    for n in SERVICE_LINES
-)
-
-MODELS_SQL = f"""
-raw_beneficiaries AS ({RAW_BENEFICIARIES_SQL}),
-raw_carrier AS (
-    SELECT *, 'A' AS snapshot_batch FROM carrier_claims_a UNION ALL SELECT *, 'B' FROM carrier_claims_b),
-snapshots AS (
-    SELECT desynpuf_id AS patient_id, {day_sql("bene_birth_dt")} AS birth_date,
-           {day_sql("bene_death_dt")} AS death_date,
-           CASE bene_sex_ident_cd WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' ELSE 'Unknown' END AS gender,
-           if(bene_death_dt IS NULL, 'Alive', 'Deceased') AS vital_status,
-           sp_state_code::VARCHAR AS state_code, year::VARCHAR AS snapshot_year
-    FROM raw_beneficiaries WHERE desynpuf_id IS NOT NULL),
-yearly_snapshots AS (
-    SELECT DISTINCT ON (patient_id, snapshot_year) *, snapshot_year::BIGINT AS year FROM snapshots
-    ORDER BY birth_date NULLS LAST, death_date NULLS LAST, gender, vital_status, state_code NULLS LAST),
-beneficiaries AS (
-    SELECT * EXCLUDE (year) FROM yearly_snapshots QUALIFY year = max(year) OVER (PARTITION BY patient_id)),
-inpatient AS (
-    SELECT desynpuf_id AS patient_id, clm_id::VARCHAR AS claim_id, prvdr_num AS provider_institution_id,
-           segment::VARCHAR AS segment, {day_sql("clm_from_dt")} AS claims_start_date,
-           {day_sql("clm_thru_dt")} AS claims_end_date, {day_sql("clm_admsn_dt")} AS admission_date,
-           {day_sql("nch_bene_dschrg_dt")} AS discharge_date, clm_drg_cd AS drg_code,
-           icd9_dgns_cd_1 AS primary_diagnosis_code, icd9_prcdr_cd_1 AS primary_procedure_code,
-           at_physn_npi AS attending_physician_npi, op_physn_npi AS operating_physician_npi,
-           coalesce(clm_pmt_amt, 0) AS payment_amt, coalesce(nch_prmry_pyr_clm_pd_amt, 0) AS primary_payer_paid_amt,
-           coalesce(nch_bene_ip_ddctbl_amt, 0) AS inpatient_deductible_amt,
-           coalesce(nch_bene_pta_coinsrnc_lblty_am, 0) AS patient_coinsurance_amt,
-           coalesce(nch_bene_blood_ddctbl_lblty_am, 0) AS blood_deductible_amt,
-           inpatient_deductible_amt + patient_coinsurance_amt + blood_deductible_amt AS total_patient_cost,
-           clm_utlztn_day_cnt AS length_of_stay_days
-    FROM inpatient_claims WHERE desynpuf_id IS NOT NULL AND clm_id IS NOT NULL),
-carrier AS (
-    SELECT desynpuf_id AS patient_id, clm_id::VARCHAR AS claim_id, '1' AS segment,
-           {day_sql("clm_from_dt")} AS claims_start_date, {day_sql("clm_thru_dt")} AS claims_end_date,
-           icd9_dgns_cd_1 AS primary_diagnosis_code, hcpcs_cd_1 AS primary_procedure_code,
-           prf_physn_npi_1 AS provider_physician_npi, coalesce(line_nch_pmt_amt_1, 0) AS payment_amt,
-           coalesce(line_bene_ptb_ddctbl_amt_1, 0) AS patient_deductible_amt,
-           coalesce(line_coinsrnc_amt_1, 0) AS patient_coinsurance_amt,
-           coalesce(line_bene_prmry_pyr_pd_amt_1, 0) AS primary_payer_paid_amt,
-           coalesce(line_alowd_chrg_amt_1, 0) AS allowed_charge_amt,
-           patient_deductible_amt + patient_coinsurance_amt AS total_patient_cost, snapshot_batch
-    FROM raw_carrier WHERE desynpuf_id IS NOT NULL AND clm_id IS NOT NULL),
-service_lines AS ({SERVICE_LINES_SQL}),
-claims AS (
-    SELECT *, 'Inpatient' AS claim_category FROM inpatient
-    UNION ALL BY NAME SELECT *, 'Carrier' AS claim_category, 0 AS length_of_stay_days FROM carrier),
-fact_with_batch AS (
-    SELECT md5(claim_id || '-' || claim_category || '-' || coalesce(segment, '_dbt_utils_surrogate_key_null_'))
-               AS medical_claim_pk,
-           patient_id, claim_id, segment, claims_start_date, claims_end_date, payment_amt, total_patient_cost,
-           primary_diagnosis_code, claim_category, length_of_stay_days,
-           year(claims_start_date) - year(birth_date) AS patient_age_at_claim,
-           payment_amt + total_patient_cost AS total_gross_claim_amt, description AS primary_diagnosis_description,
-           birth_date, gender, state_code, snapshot_batch
-    FROM claims LEFT JOIN beneficiaries USING (patient_id) LEFT JOIN icd9_codes ON icd9_code = primary_diagnosis_code
-    WHERE year(claims_start_date) BETWEEN 2008 AND 2010),
-fact AS (SELECT * EXCLUDE (snapshot_batch) FROM fact_with_batch),
-roles AS (
-    SELECT * FROM (
-        SELECT attending_physician_npi AS npi, 'attending' AS role, patient_id, claims_start_date, payment_amt
-        FROM inpatient
-        UNION ALL SELECT operating_physician_npi, 'operating', patient_id, claims_start_date, 0 FROM inpatient
-        UNION ALL SELECT provider_physician_npi, 'carrier', patient_id, claims_start_date, payment_amt FROM carrier)
-    WHERE npi IS NOT NULL),
-calendar AS (
-    SELECT range::DATE AS date_actual, if(isodow(range) >= 6, 'Weekend', 'Weekday') AS day_type
-    FROM range(DATE '2008-01-01', DATE '2010-12-31', INTERVAL 1 DAY)),
-enrolment AS (
-    SELECT desynpuf_id AS patient_id, year, coalesce(max(bene_hi_cvrage_tot_mons), 0) AS cover,
-           {", ".join(f"coalesce(bool_or({flag} = 1), false) AS {flag}" for flag in CONDITIONS)}
-    FROM raw_beneficiaries GROUP BY ALL),
-member_years AS (
-    SELECT s.patient_id, s.year, s.gender, s.state_code, s.vital_status, s.year - year(s.birth_date) AS age,
-           least(greatest(cover, 0), 12)::BIGINT AS covered_months,
-           {" + ".join(f"{flag}::BIGINT" for flag in CONDITIONS)} AS condition_count,
-           count(*) FILTER (claim_category = 'Inpatient') AS inpatient_count,
-           count(*) FILTER (claim_category = 'Carrier') AS carrier_count,
-           coalesce(sum(payment_amt), 0) AS total_payment,
-           coalesce(sum(f.total_patient_cost), 0) AS total_patient_cost
-    FROM yearly_snapshots s JOIN enrolment USING (patient_id, year)
-    LEFT JOIN fact f ON f.patient_id = s.patient_id AND year(claims_start_date) = s.year
-    GROUP BY ALL),
-spans AS (SELECT * FROM inpatient WHERE admission_date <= discharge_date),
-stay_starts AS (
-    SELECT DISTINCT patient_id, admission_date AS stay_start FROM spans s
-    WHERE NOT EXISTS (
-        SELECT 1 FROM spans o
-        WHERE o.patient_id = s.patient_id AND o.admission_date < s.admission_date
-          AND o.discharge_date >= s.admission_date)),
-stay_rows AS (
-    SELECT s.*, stay_start, max(discharge_date) OVER (PARTITION BY s.patient_id, stay_start) AS stay_end
-    FROM spans s ASOF JOIN stay_starts t ON s.patient_id = t.patient_id AND admission_date >= stay_start),
-stays AS (
-    SELECT patient_id, stay_start, stay_end,
-           min(provider_institution_id) FILTER (discharge_date = stay_end) AS hospital_id,
-           count(DISTINCT claim_id) AS claim_count, sum(payment_amt) AS total_payment,
-           lead(stay_start) OVER (PARTITION BY patient_id ORDER BY stay_start) - stay_end AS days_to_next
-    FROM stay_rows GROUP BY patient_id, stay_start, stay_end)
-"""
-
-
-def over_models(query: str) -> str:
-    """A DuckDB statement over the input tables, from a query that uses the names in ``MODELS_SQL``."""
-    return f"WITH {MODELS_SQL} SELECT * FROM ({query})"
-
-
 def stg_beneficiary_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The three yearly enrolment files, renamed, typed and stacked."""
     return ClaimsDataset.from_parquet(spark, folder).snapshots
 
 
-STG_BENEFICIARY_SNAPSHOTS_SQL = over_models("FROM snapshots")
-
-
 def stg_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
     """The latest enrolment snapshot of each patient."""
     return ClaimsDataset.from_parquet(spark, folder).beneficiaries
 
 
-STG_BENEFICIARIES_SQL = over_models("FROM beneficiaries")
-
-
 def stg_inpatient(spark: SparkSession, folder: str) -> DataFrame:
     """Hospital claims, renamed and typed, with what the patient owes."""
     return ClaimsDataset.from_parquet(spark, folder).inpatient
 
 
-STG_INPATIENT_SQL = over_models("FROM inpatient")
-
-
 def stg_carrier(spark: SparkSession, folder: str) -> DataFrame:
     """Both batches of physician claims, renamed and typed by their first service line."""
     return ClaimsDataset.from_parquet(spark, folder).carrier
 
 
-STG_CARRIER_SQL = over_models("FROM carrier")
-
-
 def carrier_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Physician claims with one row per service line."""
     return ClaimsDataset.from_parquet(spark, folder).carrier_lines
 
 
-CARRIER_CLAIM_LINES_SQL = over_models("FROM service_lines")
-
-
 def fct_medical_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The claims fact, stored by month and read back."""
     fact = ClaimsDataset.from_parquet(spark, folder).fact
     return store_fact(fact, scratch_path(spark, "fact")).read().drop(MONTH)
 
 
-FCT_MEDICAL_CLAIMS_SQL = over_models("FROM fact")
-
-
 def dim_providers(spark: SparkSession, folder: str) -> DataFrame:
     """The provider dimension, stored and read back."""
     data = ClaimsDataset.from_parquet(spark, folder)
@@ -196,37 +48,16 @@ def dim_providers(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-DIM_PROVIDERS_SQL = over_models("SELECT DISTINCT md5(npi::VARCHAR) AS provider_key, npi AS provider_npi FROM roles")
-
-
 def member_years(spark: SparkSession, folder: str) -> DataFrame:
     """Each enrolled patient's year: attributes, cover, chronic conditions, claims and cost."""
     return ClaimsDataset.from_parquet(spark, folder).member_years.drop("medical_months", "condition_bits")
 
 
-MEMBER_YEARS_SQL = over_models("FROM member_years")
-
-
 def beneficiary_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each patient's attributes, with the years in which it held."""
     return members.beneficiary_history(ClaimsDataset.from_parquet(spark, folder).snapshots)
 
 
-BENEFICIARY_HISTORY_SQL = over_models("""
-    WITH islands AS (
-        SELECT *, year - row_number() OVER (
-            PARTITION BY patient_id, birth_date, death_date, gender, vital_status, state_code ORDER BY year) AS island
-        FROM yearly_snapshots)
-    SELECT patient_id, row_number() OVER (PARTITION BY patient_id ORDER BY min(year)) AS version_no,
-           min(year) AS from_year, max(year) AS to_year, birth_date, death_date, gender, vital_status, state_code,
-           max(year) = max(max(year)) OVER (PARTITION BY patient_id) AS is_current
-    FROM islands GROUP BY patient_id, birth_date, death_date, gender, vital_status, state_code, island
-""")
-
-
 def inpatient_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Hospital claims merged into continuous stays."""
     return stays.inpatient_stays(ClaimsDataset.from_parquet(spark, folder).inpatient)
-
-
-INPATIENT_STAYS_SQL = over_models("FROM stays")

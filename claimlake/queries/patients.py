@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import diagnoses, patients
 from claimlake.models.dataset import ClaimsDataset
-from claimlake.queries.models import over_models
 from claimlake.sources.manifest import INPATIENT
 from claimlake.sources.tables import read_table
 
@@ -14,168 +13,48 @@ def patient_cost_accumulator(spark: SparkSession, folder: str) -> DataFrame:
     return patients.cost_accumulator(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-PATIENT_COST_ACCUMULATOR_SQL = over_models("""
-    SELECT patient_id, claims_start_date, count(*) AS claim_count, sum(total_patient_cost) AS day_cost,
-           sum(day_cost) OVER (PARTITION BY patient_id, year(claims_start_date) ORDER BY claims_start_date)
-               AS year_to_date_cost
-    FROM fact GROUP BY 1, 2
-""")
-
-
 def patient_cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The claims whose out-of-pocket cost is extreme for their age band and claim category."""
     return patients.cost_outliers(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-PATIENT_COST_OUTLIERS_SQL = over_models("""
-    WITH costs AS (
-        SELECT medical_claim_pk, patient_id, claim_category, (floor(patient_age_at_claim / 5) * 5)::BIGINT AS age_band,
-               round(total_patient_cost, 2) AS total_patient_cost
-        FROM fact WHERE patient_age_at_claim IS NOT NULL
-    ), limits AS (
-        SELECT claim_category, age_band, list_sort(list(total_patient_cost))[(count(*) * 99 + 99) // 100] AS p99_cost
-        FROM costs GROUP BY 1, 2)
-    SELECT * FROM costs JOIN limits USING (claim_category, age_band) WHERE total_patient_cost > p99_cost
-""")
-
-
 def chronic_condition_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly cost of members with and without each chronic condition."""
     return patients.chronic_condition_costs(ClaimsDataset.from_parquet(spark, folder).member_years)
 
 
-CHRONIC_CONDITION_COSTS_SQL = over_models("""
-    SELECT m.year, condition_name, count(*) FILTER (has_it) AS member_count, member_count / count(*) AS prevalence,
-           avg(total_payment) FILTER (has_it) AS avg_payment_with,
-           avg(total_payment) FILTER (NOT has_it) AS avg_payment_without
-    FROM member_years m
-    JOIN (UNPIVOT enrolment ON COLUMNS('^sp_') INTO NAME condition_name VALUE has_it) USING (patient_id, year)
-    GROUP BY 1, 2
-""")
-
-
 def claims_after_death(spark: SparkSession, folder: str) -> DataFrame:
     """The claims that start after the patient's recorded death."""
     data = ClaimsDataset.from_parquet(spark, folder)
     return patients.claims_after_death(data.fact, data.beneficiaries)
 
 
-CLAIMS_AFTER_DEATH_SQL = over_models("""
-    SELECT medical_claim_pk, patient_id, claim_category, claims_start_date, death_date,
-           claims_start_date - death_date AS days_after_death, payment_amt
-    FROM fact JOIN beneficiaries USING (patient_id) WHERE claims_start_date > death_date
-""")
-
-
 def claims_without_cover(spark: SparkSession, folder: str) -> DataFrame:
     """The payments made for patients in years in which they lacked the cover for them."""
     data = ClaimsDataset.from_parquet(spark, folder)
     return patients.claims_without_cover(data.fact, data.enrolment_years)
 
 
-CLAIMS_WITHOUT_COVER_SQL = over_models("""
-    SELECT patient_id, year(claims_start_date) AS year, claim_category, count(*) AS claim_count,
-           sum(payment_amt) AS total_payment, if(enrolled, 'no_cover', 'not_enrolled') AS reason
-    FROM (
-        SELECT *, EXISTS (
-            FROM raw_beneficiaries WHERE desynpuf_id = patient_id AND year = year(claims_start_date)) AS enrolled
-        FROM fact
-        WHERE NOT EXISTS (
-            FROM raw_beneficiaries WHERE desynpuf_id = patient_id AND year = year(claims_start_date)
-             AND if(claim_category = 'Inpatient', bene_hi_cvrage_tot_mons, bene_smi_cvrage_tot_mons) > 0))
-    GROUP BY ALL
-""")
-
-
 def enrollment_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Who joined, stayed, moved, died or left between consecutive years."""
     return patients.enrollment_flow(ClaimsDataset.from_parquet(spark, folder).snapshots)
 
 
-ENROLLMENT_FLOW_SQL = over_models("""
-    SELECT coalesce(later.year, earlier.year + 1) AS to_year,
-           CASE WHEN earlier.year IS NULL THEN 'joined'
-                WHEN later.year IS NULL AND earlier.vital_status = 'Deceased' THEN 'died'
-                WHEN later.year IS NULL THEN 'left'
-                WHEN earlier.state_code IS DISTINCT FROM later.state_code THEN 'moved'
-                ELSE 'stayed' END AS movement,
-           earlier.state_code AS from_state, later.state_code AS to_state, count(*) AS patient_count
-    FROM yearly_snapshots earlier
-    FULL JOIN yearly_snapshots later ON later.patient_id = earlier.patient_id AND later.year = earlier.year + 1
-    WHERE to_year IN (2009, 2010) GROUP BY ALL
-""")
-
-
 def top_diagnoses_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """The five diagnoses that draw the most payment in each state."""
     return diagnoses.top_diagnoses_per_state(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-TOP_DIAGNOSES_PER_STATE_SQL = over_models("""
-    SELECT state_code,
-           row_number() OVER (PARTITION BY state_code ORDER BY round(sum(payment_amt), 2) DESC, primary_diagnosis_code)
-               AS spend_rank,
-           primary_diagnosis_code, count(*) AS claim_count, sum(payment_amt) AS total_payment
-    FROM fact WHERE primary_diagnosis_code IS NOT NULL
-    GROUP BY state_code, primary_diagnosis_code QUALIFY spend_rank <= 5
-""")
-
-
 def diagnosis_spend_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each diagnosis's part in the change of spending from one year to the next."""
     return diagnoses.diagnosis_spend_growth(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-DIAGNOSIS_SPEND_GROWTH_SQL = over_models(
-    " UNION ALL ".join(
-        f"""
-        SELECT primary_diagnosis_code, {year}::BIGINT AS claim_year,
-               count(*) FILTER (year(claims_start_date) = {year}) AS claim_count, count(*) - claim_count AS prior_count,
-               sum(if(year(claims_start_date) = {year}, payment_amt, 0)) AS total_payment,
-               sum(if(year(claims_start_date) < {year}, payment_amt, 0)) AS prior_payment,
-               round(total_payment - prior_payment, 2) AS payment_change,
-               if(prior_payment > 0.005, payment_change / prior_payment, NULL) AS growth_rate
-        FROM fact WHERE year(claims_start_date) IN ({year - 1}, {year}) GROUP BY 1"""
-        for year in (2009, 2010)
-    )
-)
-
-
 def diagnosis_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Primary diagnoses that occur in the same patients, and how much more often than by chance."""
     return diagnoses.diagnosis_pairs(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-DIAGNOSIS_PAIRS_SQL = over_models("""
-    WITH had AS (
-        SELECT patient_id, primary_diagnosis_code AS code, count(*) OVER (PARTITION BY code) AS patients
-        FROM fact WHERE code IS NOT NULL GROUP BY 1, 2
-    ), population AS (SELECT count(DISTINCT patient_id) FROM had)
-    SELECT a.code AS code_a, b.code AS code_b, count(*) AS patient_count, a.patients AS patients_a,
-           b.patients AS patients_b, count(*) * (FROM population) / (a.patients * b.patients) AS lift
-    FROM had a JOIN had b ON a.patient_id = b.patient_id AND a.code < b.code
-    GROUP BY 1, 2, 4, 5 HAVING count(*) >= 5 AND count(*) * 1000 >= (FROM population)
-""")
-
-
 def frequent_diagnosis_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The combinations of diagnoses that often stand together on hospital claims."""
     return diagnoses.frequent_diagnosis_sets(read_table(spark, folder, INPATIENT.table))
-
-
-FREQUENT_DIAGNOSIS_SETS_SQL = """
-    WITH RECURSIVE contents AS (
-        SELECT DISTINCT clm_id, code FROM (
-            SELECT clm_id, unnest([*COLUMNS('^icd9_dgns_cd_')]) AS code FROM inpatient_claims
-            WHERE desynpuf_id IS NOT NULL AND clm_id IS NOT NULL)
-        WHERE code IS NOT NULL
-    ), population AS (SELECT count(DISTINCT clm_id) FROM contents),
-    subsets AS (
-        SELECT clm_id, [code] AS items, count(*) OVER (PARTITION BY code) AS claims FROM contents
-        UNION ALL
-        SELECT s.clm_id, list_append(items, code), count(*) OVER (PARTITION BY items, code)
-        FROM subsets s JOIN contents c ON c.clm_id = s.clm_id AND code > items[-1] WHERE claims >= 3)
-    SELECT array_to_string(items, '|') AS codes, len(items) AS set_size, count(*) AS claim_count,
-           count(*) / (FROM population) AS support
-    FROM subsets GROUP BY items HAVING count(*) >= 3 AND count(*) * 1000 >= (FROM population)
-"""

@@ -6,7 +6,6 @@ from claimlake.analytics import hospitals, network, providers
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.marts import provider_dimension
 from claimlake.models.stays import stay_spans
-from claimlake.queries.models import over_models
 
 
 def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,82 +13,26 @@ def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return providers.provider_scorecard(ClaimsDataset.from_parquet(spark, folder).provider_roles)
 
 
-PROVIDER_SCORECARD_SQL = over_models("""
-    SELECT md5(npi::VARCHAR) AS provider_key, npi AS provider_npi,
-           count(*) FILTER (role = 'attending') AS attending_claims,
-           count(*) FILTER (role = 'operating') AS operating_claims,
-           count(*) FILTER (role = 'carrier') AS carrier_claims, count(DISTINCT patient_id) AS patient_count,
-           sum(if(role = 'attending', payment_amt, 0)) AS attending_payment,
-           sum(if(role = 'carrier', payment_amt, 0)) AS carrier_payment,
-           min(claims_start_date) AS first_claim_date, max(claims_start_date) AS last_claim_date
-    FROM roles GROUP BY npi
-""")
-
-
 def provider_peer_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The providers whose allowed charge for a procedure is at least twice their peers' median."""
     return providers.peer_outliers(ClaimsDataset.from_parquet(spark, folder).carrier_lines)
 
 
-PROVIDER_PEER_OUTLIERS_SQL = over_models("""
-    SELECT procedure_code, provider_npi, line_count, count(*) OVER peers AS peer_count, avg_allowed,
-           median(avg_allowed) OVER peers AS peer_median, avg_allowed / peer_median AS charge_ratio
-    FROM (
-        SELECT procedure_code, provider_npi, count(*) AS line_count, avg(allowed_charge_amt) AS avg_allowed
-        FROM service_lines WHERE procedure_code IS NOT NULL AND provider_npi IS NOT NULL AND allowed_charge_amt > 0
-        GROUP BY 1, 2 HAVING count(*) >= 3)
-    WINDOW peers AS (PARTITION BY procedure_code)
-    QUALIFY peer_count >= 5 AND round(charge_ratio, 6) >= 2
-""")
-
-
 def patient_provider_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """The provider whom each patient saw most, year by year."""
     return providers.patient_attribution(ClaimsDataset.from_parquet(spark, folder).carrier)
 
 
-PATIENT_PROVIDER_ATTRIBUTION_SQL = over_models("""
-    SELECT patient_id, claim_year, provider_npi, visit_count, (sum(visit_count) OVER seen)::BIGINT AS total_visits,
-           count(*) OVER seen AS provider_count, visit_count / total_visits AS visit_share
-    FROM (
-        SELECT patient_id, year(claims_start_date) AS claim_year, provider_physician_npi AS provider_npi,
-               count(DISTINCT claims_start_date) AS visit_count, max(claims_start_date) AS last_visit
-        FROM carrier WHERE provider_npi IS NOT NULL AND claim_year BETWEEN 2008 AND 2010 GROUP BY ALL)
-    WINDOW seen AS (PARTITION BY patient_id, claim_year)
-    QUALIFY row_number() OVER (seen ORDER BY visit_count DESC, last_visit DESC, provider_npi) = 1
-""")
-
-
 def duplicate_billing(spark: SparkSession, folder: str) -> DataFrame:
     """The services billed under more than one claim number."""
     return providers.duplicate_billing(ClaimsDataset.from_parquet(spark, folder).carrier_lines)
 
 
-DUPLICATE_BILLING_SQL = over_models("""
-    SELECT patient_id, provider_npi, procedure_code, claims_start_date, count(*) AS claim_count,
-           min(claim_id) AS first_claim_id, list_sum(list(amount ORDER BY claim_id)[2:]) AS excess_payment
-    FROM (
-        SELECT patient_id, provider_npi, procedure_code, claims_start_date, claim_id, max(payment_amt) AS amount
-        FROM service_lines GROUP BY ALL)
-    WHERE provider_npi IS NOT NULL AND procedure_code IS NOT NULL AND claims_start_date IS NOT NULL
-    GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
-""")
-
-
 def provider_shared_patients(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of providers who treat three or more of the same patients."""
     return network.shared_patients(ClaimsDataset.from_parquet(spark, folder).provider_roles)
 
 
-PROVIDER_SHARED_PATIENTS_SQL = over_models("""
-    WITH treated AS (SELECT npi, patient_id, count(*) OVER (PARTITION BY npi) AS patients FROM roles GROUP BY 1, 2)
-    SELECT a.npi AS npi_a, b.npi AS npi_b, count(*) AS shared_patients,
-           count(*) / (a.patients + b.patients - count(*)) AS jaccard
-    FROM treated a JOIN treated b ON a.patient_id = b.patient_id AND a.npi < b.npi
-    GROUP BY a.npi, b.npi, a.patients, b.patients HAVING count(*) >= 3
-""")
-
-
 def provider_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """The networks of providers that are connected by shared patients."""
     data = ClaimsDataset.from_parquet(spark, folder)
@@ -112,65 +55,17 @@ def hospital_drg_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return hospitals.drg_benchmark(ClaimsDataset.from_parquet(spark, folder).inpatient)
 
 
-HOSPITAL_DRG_BENCHMARK_SQL = over_models("""
-    SELECT provider_institution_id, count(*) AS claim_count, sum(payment_amt) AS observed_payment,
-           sum(usual_payment) AS expected_payment,
-           if(expected_payment > 0.005, observed_payment / expected_payment, NULL) AS payment_ratio,
-           coalesce(sum(length_of_stay_days), 0)::BIGINT AS observed_days,
-           sum(if(length_of_stay_days IS NULL, 0, usual_days)) AS expected_days
-    FROM (
-        SELECT *, avg(payment_amt) OVER (PARTITION BY drg_code) AS usual_payment,
-               avg(length_of_stay_days) OVER (PARTITION BY drg_code) AS usual_days
-        FROM inpatient WHERE provider_institution_id IS NOT NULL AND drg_code IS NOT NULL)
-    GROUP BY 1
-""")
-
-
 def hospital_bed_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Each hospital's monthly patient nights, with the mean and the peak number of patients in a night."""
     return hospitals.bed_occupancy(ClaimsDataset.from_parquet(spark, folder).inpatient)
 
 
-HOSPITAL_BED_OCCUPANCY_SQL = over_models("""
-    WITH hospital_days AS (
-        SELECT hospital_id, unnest(range(DATE '2008-01-01', DATE '2011-01-01', INTERVAL 1 DAY))::DATE AS night
-        FROM (SELECT DISTINCT provider_institution_id AS hospital_id FROM spans WHERE hospital_id IS NOT NULL)
-    ), nights AS (
-        SELECT hospital_id, night, count(DISTINCT patient_id) AS patients
-        FROM hospital_days LEFT JOIN spans
-          ON provider_institution_id = hospital_id AND night >= admission_date AND night < discharge_date
-        GROUP BY 1, 2)
-    SELECT hospital_id, date_trunc('month', night)::DATE AS month, sum(patients)::BIGINT AS patient_nights,
-           avg(patients) AS avg_patients, max(patients) AS peak_patients
-    FROM nights GROUP BY 1, 2
-""")
-
-
 def readmissions_30_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each hospital's yearly rate of readmission within 30 days."""
     return hospitals.readmission_rates(stay_spans(ClaimsDataset.from_parquet(spark, folder).inpatient))
 
 
-READMISSIONS_30_DAY_SQL = over_models("""
-    SELECT hospital_id, year(stay_end) AS discharge_year, count(*) AS stay_count,
-           count(*) FILTER (days_to_next <= 30) AS readmission_count, readmission_count / count(*) AS readmission_rate
-    FROM stays WHERE stay_end BETWEEN DATE '2008-01-01' AND DATE '2010-12-01' GROUP BY 1, 2
-""")
-
-
 def stay_episode_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The cost of each hospital stay with the physician claims during it and in the 30 days after."""
     data = ClaimsDataset.from_parquet(spark, folder)
     return hospitals.episode_costs(stay_spans(data.inpatient), data.carrier)
-
-
-STAY_EPISODE_COSTS_SQL = over_models("""
-    SELECT s.patient_id, stay_start, stay_end, count(claim_id) AS carrier_claims, min(total_payment) AS stay_payment,
-           sum(if(claims_start_date <= stay_end, payment_amt, 0)) AS during_payment,
-           sum(if(claims_start_date > stay_end, payment_amt, 0)) AS after_payment,
-           stay_payment + during_payment + after_payment AS episode_payment
-    FROM stays s LEFT JOIN carrier c
-      ON c.patient_id = s.patient_id AND claims_start_date >= stay_start
-     AND claims_start_date - stay_end <= least(30, coalesce(days_to_next - 1, 30))
-    GROUP BY 1, 2, 3
-""")

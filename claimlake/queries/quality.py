@@ -6,11 +6,9 @@ from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.marts import date_dimension
 from claimlake.quality import audits, checks, deliveries
 from claimlake.quality.quarantine import quarantine_raw_rows
-from claimlake.queries.models import day_sql, over_models
 from claimlake.session import scratch_path
 from claimlake.sources.lake import Lake
 from claimlake.sources.landing import land_archives
-from claimlake.sources.manifest import SOURCES
 from claimlake.sources.tables import ARCHIVES, read_table
 
 
@@ -19,68 +17,27 @@ def fact_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return checks.run_tests(ClaimsDataset.from_parquet(spark, folder).fact, checks.FACT_TESTS)
 
 
-FACT_QUALITY_REPORT_SQL = over_models("""
-    SELECT *, if(failures = 0, 'pass', 'fail') AS status FROM (VALUES
-        ('unique', 'medical_claim_pk',
-         (SELECT count(*) FROM (SELECT 1 FROM fact GROUP BY medical_claim_pk HAVING count(medical_claim_pk) > 1))),
-        ('not_null', 'medical_claim_pk', (SELECT count(*) FROM fact WHERE medical_claim_pk IS NULL)),
-        ('accepted_range', 'payment_amt', (SELECT count(*) FROM fact WHERE payment_amt < -10000))
-    ) AS results(test_name, column_name, failures)
-""")
-
-
 def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The fact keys that occur more than once."""
     return checks.UNIQUE_CLAIM_KEY.failures(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-DQ_UNIQUE_SQL = over_models("SELECT medical_claim_pk, count(*) AS n_records FROM fact GROUP BY 1 HAVING count(*) > 1")
-
-
 def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """How often each column of the fact is null."""
     return checks.completeness(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-DQ_NOT_NULL_SQL = over_models("""
-    SELECT column_name, (SELECT count(*) FROM fact) AS row_count, failures, if(failures = 0, 'pass', 'fail') AS status
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM fact) ON COLUMNS(*) INTO NAME column_name VALUE failures)
-""")
-
-
 def dq_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows whose payment is below the accepted range."""
     failures = checks.PLAUSIBLE_PAYMENT.failures(ClaimsDataset.from_parquet(spark, folder).fact)
-    return failures.selectExpr(
+    return failures.select(
         "medical_claim_pk", "patient_id", "claim_id", "claim_category", "claims_start_date", "payment_amt"
     )
 
 
-DQ_ACCEPTED_RANGE_SQL = over_models("""
-    SELECT medical_claim_pk, patient_id, claim_id, claim_category, claims_start_date, payment_amt
-    FROM fact WHERE payment_amt < -10000
-""")
-
-
 def raw_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw tables into accepted and quarantined rows, and list every fault found."""
-    return quarantine_raw_rows(ClaimsDataset.from_parquet(spark, folder), scratch_path(spark, "validated"))
-
-
-RAW_ROW_QUARANTINE_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{source.table}' AS source_table, desynpuf_id AS patient_id,
-           {"clm_id" if "clm_id" in source.columns else "NULL"}::VARCHAR AS claim_id,
-           '{column}' AS column_name, '{reason}' AS reason, {column}::VARCHAR AS raw_value
-    FROM {source.table} WHERE {condition}"""
-    for source in SOURCES
-    for column in source.columns
-    for reason, condition, applies in (
-        ("missing_id", f"{column} IS NULL", column in ("desynpuf_id", "clm_id")),
-        ("bad_date", f"{column} IS NOT NULL AND {day_sql(column)} IS NULL", column.endswith("_dt")),
-    )
-    if applies
-)
+    return quarantine_raw_rows(spark, ClaimsDataset.from_parquet(spark, folder), scratch_path(spark, "validated"))
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,96 +45,28 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.layer_reconciliation(ClaimsDataset.from_parquet(spark, folder))
 
 
-LAYER_RECONCILIATION_SQL = f"""
-    WITH raw AS (
-        SELECT 'inpatient_claims' AS source_table, *, clm_pmt_amt AS paid FROM inpatient_claims
-        UNION ALL BY NAME SELECT 'carrier_claims_a' AS source_table, *, line_nch_pmt_amt_1 AS paid FROM carrier_claims_a
-        UNION ALL BY NAME SELECT 'carrier_claims_b' AS source_table, *, line_nch_pmt_amt_1 AS paid FROM carrier_claims_b
-    ), fates AS (
-        SELECT source_table, coalesce(paid, 0) AS payment,
-               CASE WHEN desynpuf_id IS NULL OR clm_id IS NULL THEN 'missing_id'
-                    WHEN {day_sql("clm_from_dt")} IS NULL THEN 'no_date'
-                    WHEN clm_from_dt NOT BETWEEN 20080101 AND 20101231 THEN 'out_of_range'
-                    ELSE 'kept' END AS fate,
-               greatest((SELECT count(*) FROM icd9_codes WHERE icd9_code = icd9_dgns_cd_1), 1) AS copies
-        FROM raw)
-    SELECT source_table, fate, count(*) AS raw_rows, sum(if(fate = 'kept', copies, 0))::BIGINT AS fact_rows,
-           sum(payment) AS raw_payment, sum(if(fate = 'kept', copies * payment, 0)) AS fact_payment
-    FROM fates GROUP BY source_table, fate
-"""
-
-
 def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The patients, diagnoses and dates in the fact that their lookup tables lack."""
     data = ClaimsDataset.from_parquet(spark, folder)
     return audits.orphan_keys(data.fact, data.beneficiaries, data.codes, date_dimension(spark))
 
 
-FACT_ORPHAN_KEYS_SQL = over_models("""
-    SELECT lookup_name, key_value, count(*) AS claim_count, sum(payment_amt) AS total_payment
-    FROM (
-        SELECT 'patient' AS lookup_name, patient_id AS key_value, payment_amt
-        FROM fact ANTI JOIN beneficiaries USING (patient_id)
-        UNION ALL SELECT 'diagnosis', primary_diagnosis_code, payment_amt
-        FROM fact ANTI JOIN icd9_codes ON icd9_code = primary_diagnosis_code
-        UNION ALL SELECT 'date', claims_start_date::VARCHAR, payment_amt
-        FROM fact ANTI JOIN calendar ON date_actual = claims_start_date)
-    WHERE key_value IS NOT NULL GROUP BY ALL
-""")
-
-
 def diagnosis_code_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Unlisted primary diagnoses, with the listed code that each most likely means."""
     data = ClaimsDataset.from_parquet(spark, folder)
     return audits.diagnosis_code_repair(data.inpatient, data.carrier, data.codes)
 
 
-DIAGNOSIS_CODE_REPAIR_SQL = over_models("""
-    WITH forms AS (
-        SELECT code, listed, claim_count, translate(replace(replace(code, ' ', ''), '.', ''),
-               'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS plain
-        FROM (
-            SELECT primary_diagnosis_code AS code, false AS listed, count(*) AS claim_count
-            FROM claims ANTI JOIN icd9_codes ON icd9_code = primary_diagnosis_code GROUP BY 1
-            UNION SELECT icd9_code, true, 0 FROM icd9_codes)
-        WHERE code IS NOT NULL)
-    SELECT used.code AS primary_diagnosis_code, used.claim_count, count(known.code) AS candidate_count,
-           if(count(known.code) = 1, min(known.code), NULL) AS repaired_code
-    FROM forms used LEFT JOIN forms known ON known.listed AND known.plain = used.plain
-    WHERE NOT used.listed GROUP BY 1, 2
-""")
-
-
 def carrier_batch_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The claims delivered in both physician batches, as plain repeats or as corrections."""
     return audits.carrier_batch_overlap(ClaimsDataset.from_parquet(spark, folder).carrier)
 
 
-CARRIER_BATCH_OVERLAP_SQL = over_models("""
-    WITH a AS (SELECT * EXCLUDE (snapshot_batch) FROM carrier WHERE snapshot_batch = 'A'),
-         b AS (SELECT * EXCLUDE (snapshot_batch) FROM carrier WHERE snapshot_batch = 'B'),
-         differing AS ((FROM a EXCEPT FROM b) UNION (FROM b EXCEPT FROM a))
-    SELECT claim_id, rows_a, rows_b, payment_a, payment_b,
-           if(claim_id IN (SELECT claim_id FROM differing), 'changed', 'same') AS status
-    FROM (SELECT claim_id, count(*) AS rows_a, sum(payment_amt) AS payment_a FROM a GROUP BY 1)
-    JOIN (SELECT claim_id, count(*) AS rows_b, sum(payment_amt) AS payment_b FROM b GROUP BY 1) USING (claim_id)
-""")
-
-
 def carrier_first_line_undercount(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the physician payment that counting only first service lines leaves out."""
     return audits.first_line_undercount(ClaimsDataset.from_parquet(spark, folder).carrier_lines)
 
 
-CARRIER_FIRST_LINE_UNDERCOUNT_SQL = over_models("""
-    SELECT date_trunc('month', claims_start_date)::DATE AS claim_month, count(*) AS line_count,
-           count(*) FILTER (line_number > 1) AS ignored_line_count,
-           sum(if(line_number = 1, payment_amt, 0)) AS first_line_payment, sum(payment_amt) AS all_lines_payment,
-           first_line_payment / nullif(round(all_lines_payment, 2), 0) AS captured_share
-    FROM service_lines WHERE year(claims_start_date) BETWEEN 2008 AND 2010 GROUP BY 1
-""")
-
-
 def source_manifest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archives, and check each sample against the manifest of six sources."""
     lake = Lake.scratch(spark)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.analytics import spending
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.marts import date_dimension
-from claimlake.queries.models import over_models
 
 
 def spend_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,125 +12,38 @@ def spend_cube(spark: SparkSession, folder: str) -> DataFrame:
     return spending.spend_cube(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-SPEND_CUBE_SQL = over_models("""
-    SELECT grouping(state_code, claim_year, claim_category) AS rollup_level, state_code, claim_year, claim_category,
-           count(*) AS claim_count, count(DISTINCT patient_id) AS patient_count, sum(payment_amt) AS total_payment,
-           sum(total_patient_cost) AS total_patient_cost, sum(total_gross_claim_amt) AS total_gross
-    FROM (SELECT *, year(claims_start_date) AS claim_year FROM fact)
-    GROUP BY CUBE (state_code, claim_year, claim_category) HAVING count(*) > 0
-""")
-
-
 def spend_by_state_at_claim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Spending by the state in which the patient lived at the time of the claim."""
     data = ClaimsDataset.from_parquet(spark, folder)
     return spending.spend_by_state_at_claim_time(data.fact, data.snapshots)
 
 
-SPEND_BY_STATE_AT_CLAIM_TIME_SQL = over_models("""
-    SELECT s.state_code AS state_at_claim, year(claims_start_date) AS claim_year, count(*) AS claim_count,
-           sum(payment_amt) AS total_payment,
-           sum(if(f.state_code IS DISTINCT FROM s.state_code, payment_amt, 0)) AS moved_payment
-    FROM fact f ASOF LEFT JOIN yearly_snapshots s ON f.patient_id = s.patient_id AND year(claims_start_date) >= s.year
-    GROUP BY 1, 2
-""")
-
-
 def spend_per_member_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's yearly spending per month of cover."""
     return spending.spend_per_member_month(ClaimsDataset.from_parquet(spark, folder).member_years)
 
 
-SPEND_PER_MEMBER_MONTH_SQL = over_models("""
-    SELECT state_code, year, count(*) AS member_count,
-           count(*) FILTER (inpatient_count > 0 OR carrier_count > 0) AS claimant_count,
-           sum(covered_months)::BIGINT AS member_months, sum(m.total_payment) AS total_payment,
-           sum(m.total_payment) / nullif(member_months, 0) AS payment_per_month,
-           sum(total_patient_cost) / nullif(member_months, 0) AS patient_cost_per_month
-    FROM member_years m GROUP BY 1, 2
-""")
-
-
 def age_adjusted_state_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's yearly spending against what the age and gender of its members would explain."""
     return spending.age_adjusted_state_spend(ClaimsDataset.from_parquet(spark, folder).member_years)
 
 
-AGE_ADJUSTED_STATE_SPEND_SQL = over_models("""
-    SELECT state_code, year, count(*) AS member_count, sum(total_payment) AS observed_payment,
-           sum(usual) AS expected_payment,
-           if(expected_payment > 0.005, observed_payment / expected_payment, NULL) AS spend_ratio
-    FROM (SELECT *, avg(total_payment) OVER (PARTITION BY year, gender, floor(age / 5)) AS usual FROM member_years)
-    GROUP BY 1, 2
-""")
-
-
 def calendar_spend(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension with each day's claims and spending, to slice by quarter, month or day of the week."""
     return spending.calendar_spend(ClaimsDataset.from_parquet(spark, folder).fact, date_dimension(spark))
 
 
-CALENDAR_SPEND_SQL = over_models("""
-    SELECT date_actual, year(date_actual) AS year, quarter(date_actual) AS quarter, month(date_actual) AS month,
-           monthname(date_actual) AS month_name, dayofweek(date_actual) + 1 AS day_of_week, day_type,
-           count(claim_id) AS claim_count, coalesce(sum(payment_amt), 0) AS total_payment,
-           coalesce(sum(total_patient_cost), 0) AS total_patient_cost
-    FROM calendar LEFT JOIN fact ON claims_start_date = date_actual GROUP BY date_actual, day_type
-""")
-
-
 def daily_cost_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's gap-free daily out-of-pocket cost, with a moving average and the year to date."""
     return spending.daily_cost_calendar(ClaimsDataset.from_parquet(spark, folder).fact)
 
 
-DAILY_COST_CALENDAR_SQL = over_models("""
-    WITH state_days AS (
-        SELECT state_code, unnest((SELECT list(date_actual) FROM calendar)) AS date_actual
-        FROM (SELECT DISTINCT state_code FROM fact)
-    ), daily AS (
-        SELECT d.state_code, d.date_actual, day_type, count(claim_id) AS claim_count,
-               coalesce(sum(total_patient_cost), 0) AS patient_cost
-        FROM state_days d JOIN calendar USING (date_actual)
-        LEFT JOIN fact f ON f.state_code IS NOT DISTINCT FROM d.state_code AND claims_start_date = d.date_actual
-        GROUP BY ALL)
-    SELECT *, avg(patient_cost) OVER (PARTITION BY state_code ORDER BY date_actual ROWS 27 PRECEDING) AS avg_28_days,
-           sum(patient_cost) OVER (PARTITION BY state_code, year(date_actual) ORDER BY date_actual) AS year_to_date
-    FROM daily
-""")
-
-
 def payer_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each quarter's claim cost by who bears it."""
     data = ClaimsDataset.from_parquet(spark, folder)
     return spending.payer_mix(data.inpatient, data.carrier)
 
 
-PAYER_MIX_SQL = over_models("""
-    SELECT claim_category, date_trunc('quarter', claims_start_date)::DATE AS quarter_start,
-           sum(payment_amt) AS insurer_paid, sum(primary_payer_paid_amt) AS other_payer_paid,
-           sum(coalesce(patient_deductible_amt, inpatient_deductible_amt + blood_deductible_amt)) AS deductibles,
-           sum(patient_coinsurance_amt) AS coinsurance,
-           (deductibles + coinsurance)
-               / nullif(round(insurer_paid + other_payer_paid + deductibles + coinsurance, 2), 0) AS patient_share
-    FROM claims WHERE year(claims_start_date) BETWEEN 2008 AND 2010 GROUP BY 1, 2
-""")
-
-
 def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each year's spending that goes to the costliest patients."""
     return spending.spend_concentration(ClaimsDataset.from_parquet(spark, folder).fact)
-
-
-SPEND_CONCENTRATION_SQL = over_models("""
-    WITH patients AS (
-        SELECT year(claims_start_date) AS claim_year, patient_id, sum(payment_amt) AS paid FROM fact GROUP BY ALL
-    ), ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY claim_year ORDER BY paid DESC) AS place,
-               count(*) OVER (PARTITION BY claim_year) AS n, sum(paid) OVER (PARTITION BY claim_year) AS year_total
-        FROM patients)
-    SELECT claim_year, top_percent, count(*) AS patient_count, sum(paid) AS total_payment, min(paid) AS cutoff_payment,
-           sum(paid) / nullif(round(min(year_total), 2), 0) AS payment_share
-    FROM (SELECT *, unnest([1, 5, 10, 20, 50, 100])::BIGINT AS top_percent FROM ranked)
-    WHERE (place - 1) * 100 < n * top_percent GROUP BY 1, 2
-""")

@@ -1,105 +1,56 @@
-"""The streaming jobs, each run on an empty target until all input is consumed."""
+"""The streaming jobs. Each processes the files that have arrived in the input folder and returns its table.
+
+Called again with the same ``target``, a job takes up only the files that are new. Without one it starts afresh.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.models.dataset import ClaimsDataset
-from claimlake.plans.stored_fact import MONTH, with_month
-from claimlake.queries.models import over_models
 from claimlake.session import scratch_path
 from claimlake.sources.lake import Lake
-from claimlake.sources.published import PublishedTable
 from claimlake.sources.tables import ARCHIVES, stream_table
 from claimlake.streaming import archives, claims, patients
-from claimlake.streaming.run import drain
 
 
-def stream_archive_landing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_archive_landing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land archives as they arrive, and return which samples are complete."""
-    lake = Lake.scratch(spark)
-    drain(spark, archives.land_arriving_archives(stream_table(spark, folder, ARCHIVES), lake))
-    return archives.readiness_table(lake).read()
+    lake = Lake(spark, target or scratch_path(spark, "lake"))
+    return archives.land_arriving_archives(stream_table(spark, folder, ARCHIVES), lake).drain()
 
 
-def stream_claims_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+def stream_claims_to_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stage and enrich claims as they arrive, append them to a stored fact, and return it."""
-    fact, location = _arriving_fact(spark, folder), scratch_path(spark, "fact")
-    drain(spark, claims.append_to_fact(fact, location))
-    return spark.read.schema(with_month(fact).schema).parquet(location).drop(MONTH)
-
-
-STREAM_CLAIMS_TO_FACT_SQL = over_models("FROM fact")
+    return claims.append_to_fact(_arriving_fact(spark, folder), target or scratch_path(spark, "fact")).drain()
 
 
-def stream_monthly_state_spend(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_state_spend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep monthly totals per state current while claims arrive, and return them."""
-    table = PublishedTable(spark, scratch_path(spark, "monthly-spend"))
-    drain(spark, claims.keep_monthly_state_spend(_arriving_fact(spark, folder), table))
-    return table.read()
-
-
-STREAM_MONTHLY_STATE_SPEND_SQL = over_models("""
-    SELECT date_trunc('month', claims_start_date)::DATE AS claim_month, state_code, count(*) AS claim_count,
-           sum(payment_amt) AS total_payment, sum(total_patient_cost) AS total_patient_cost
-    FROM fact GROUP BY 1, 2
-""")
+    fact = _arriving_fact(spark, folder)
+    return claims.keep_monthly_state_spend(fact, target or scratch_path(spark, "monthly-spend")).drain()
 
 
-def stream_claim_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_claim_dedup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store each arriving physician claim once, letting corrections through, and return the stored claims."""
-    table = claims.distinct_claims_table(spark, scratch_path(spark, "distinct-claims"))
-    drain(spark, claims.append_unseen_claims(ClaimsDataset.from_streams(spark, folder).carrier, table))
-    return table.read().drop(table.partition_by)
+    carrier = ClaimsDataset.from_streams(spark, folder).carrier
+    return claims.append_unseen_claims(carrier, target or scratch_path(spark, "distinct-claims")).drain()
 
 
-STREAM_CLAIM_DEDUP_SQL = over_models("SELECT DISTINCT * EXCLUDE (snapshot_batch) FROM carrier")
-
-
-def stream_beneficiary_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_beneficiary_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep each patient's latest snapshot while yearly files arrive in any order, and return the table."""
-    table = patients.patient_table(spark, scratch_path(spark, "beneficiaries"))
-    drain(spark, patients.keep_latest_snapshots(ClaimsDataset.from_streams(spark, folder).snapshots, table))
-    return table.read().drop(table.partition_by)
+    snapshots = ClaimsDataset.from_streams(spark, folder).snapshots
+    return patients.keep_latest_snapshots(snapshots, target or scratch_path(spark, "beneficiaries")).drain()
 
 
-STREAM_BENEFICIARY_UPSERT_SQL = over_models("FROM beneficiaries")
+def stream_care_spells(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Group each patient's arriving physician claims into spells of care, and return the spells."""
+    carrier = ClaimsDataset.from_streams(spark, folder).carrier
+    return patients.keep_care_spells(carrier, target or scratch_path(spark, "care-spells")).drain()
 
 
-def stream_care_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """Group each patient's arriving physician claims into spells of care, and return the spells."""
-    table = patients.patient_table(spark, scratch_path(spark, "care-spells"))
-    drain(spark, patients.keep_care_spells(ClaimsDataset.from_streams(spark, folder).carrier, table))
-    return table.read().drop(table.partition_by)
-
-
-STREAM_CARE_SPELLS_SQL = over_models("""
-    WITH gaps AS (
-        SELECT *, claims_start_date - lag(claims_start_date) OVER (
-            PARTITION BY patient_id ORDER BY claims_start_date) AS gap
-        FROM carrier WHERE year(claims_start_date) BETWEEN 2008 AND 2010
-    ), numbered AS (
-        SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY patient_id ORDER BY claims_start_date) AS spell
-        FROM gaps)
-    SELECT patient_id, min(claims_start_date) AS spell_start, max(claims_start_date) AS spell_end,
-           count(*) AS claim_count, sum(payment_amt) AS total_payment
-    FROM numbered GROUP BY patient_id, spell
-""")
-
-
-def stream_discharge_followup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_discharge_followup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Match arriving discharges with arriving physician claims, and return each discharge's follow-up."""
-    arriving = ClaimsDataset.from_streams(spark, folder)
-    table = patients.followup_table(spark, scratch_path(spark, "followups"))
-    drain(spark, patients.keep_discharge_followups(arriving.inpatient, arriving.carrier, table))
-    return table.read().drop(table.partition_by)
-
-
-STREAM_DISCHARGE_FOLLOWUP_SQL = over_models("""
-    SELECT d.patient_id, discharge_date, count(DISTINCT claims_start_date) AS followup_days,
-           min(claims_start_date) AS first_followup_date
-    FROM (SELECT DISTINCT patient_id, discharge_date FROM inpatient WHERE year(discharge_date) BETWEEN 2008 AND 2010) d
-    LEFT JOIN carrier c ON c.patient_id = d.patient_id AND claims_start_date - discharge_date BETWEEN 1 AND 14
-    GROUP BY 1, 2
-""")
+    arriving, location = ClaimsDataset.from_streams(spark, folder), target or scratch_path(spark, "followups")
+    return patients.keep_discharge_followups(arriving.inpatient, arriving.carrier, location).drain()
 
 
 def _arriving_fact(spark: SparkSession, folder: str) -> DataFrame:

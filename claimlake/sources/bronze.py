@@ -12,10 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions import named
 from claimlake.operators.joins import lookup
 from claimlake.session import map_concurrently
-from claimlake.sources.delimited import IS_RECORD, READ_OPTIONS, positional_schema, without_cr
+from claimlake.sources.delimited import IS_RECORD_SQL, READ_OPTIONS, positional_schema, without_cr_sql
 from claimlake.sources.file_udfs import read_header
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.manifest import SOURCES, Source
@@ -25,7 +24,7 @@ from claimlake.sources.tables import table_path
 HEADERS_TABLE = "file_headers"
 
 # The path of the file being scanned, below the root of the lake: bronze/<file type>/<source>/<file>.
-SCANNED_FILE = "substring_index(_metadata.file_path, '/', -4)"
+SCANNED_FILE_SQL = "substring_index(_metadata.file_path, '/', -4)"
 
 # For one column: each position it has in some file, and whether a CRLF line ends there in any of them.
 Positions = Mapping[int, bool]
@@ -36,13 +35,13 @@ def file_headers(lake: Lake) -> DataFrame:
     files = lake.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(_source_folders(lake))
     # Only first lines are read, so the size of the files is no reason for more tasks.
     files = files.coalesce(lake.spark.sparkContext.defaultParallelism)
-    return files.select(*named(file_path=SCANNED_FILE), read_header(F.col("path")).alias("header")).selectExpr(
+    return files.select(F.expr(SCANNED_FILE_SQL).alias("file_path"), read_header(F.col("path")).alias("header")).select(
         "file_path",
-        "split_part(file_path, '/', 3) AS source",
-        "split_part(file_path, '/', 4) AS file_name",
+        F.split("file_path", "/")[2].alias("source"),
+        F.split("file_path", "/")[3].alias("file_name"),
         "header.column_names",
-        "transform(header.column_names, name -> lower(name)) AS lower_names",
-        "size(header.column_names) AS last_position",
+        F.transform("header.column_names", F.lower).alias("lower_names"),
+        F.size("header.column_names").alias("last_position"),
         "header.crlf",
     )
 
@@ -67,19 +66,19 @@ def register_parquet_sources(lake: Lake, folder: str) -> None:
 def read_records(lake: Lake, headers: DataFrame, width: int = 1) -> DataFrame:
     """The data records of all files in ``headers``: the header's row, and the first ``width`` fields as they stand."""
     reader = lake.spark.read.schema(positional_schema(width)).options(**READ_OPTIONS, pathGlobFilter="*.csv")
-    records = reader.csv(_source_folders(lake)).selectExpr("*", f"{SCANNED_FILE} AS file_path")
-    return lookup(records, headers, "file_path", "inner").where(IS_RECORD)
+    records = reader.csv(_source_folders(lake)).withColumn("file_path", F.expr(SCANNED_FILE_SQL))
+    return lookup(records, headers, "file_path", "inner").where(IS_RECORD_SQL)
 
 
 def read_fields(lake: Lake, headers: DataFrame) -> DataFrame:
     """Every non-empty field of the files in ``headers``: the header's row, the ``offset`` from 0 and the ``value``."""
-    width = headers.selectExpr("greatest(max(last_position), 1)").first()[0]
-    fields = ", ".join(f"field_{position}" for position in range(1, width + 1))
+    width = headers.agg(F.max("last_position")).first()[0] or 1
+    fields = F.array(*(f"field_{position}" for position in range(1, width + 1)))
     return (
         read_records(lake, headers, width)
-        .selectExpr(*headers.columns, f"posexplode(array({fields})) AS (offset, field)")
-        .selectExpr(*headers.columns, "offset", f"{without_cr('field', 'offset + 1')} AS value")
-        .where("value IS NOT NULL")
+        .select(*headers.columns, F.posexplode(fields).alias("offset", "field"))
+        .select(*headers.columns, "offset", F.expr(without_cr_sql("field", "offset + 1")).alias("value"))
+        .where(F.col("value").isNotNull())
     )
 
 
@@ -89,12 +88,13 @@ def _source_folders(lake: Lake) -> list[str]:
 
 def _column_positions(headers: DataFrame) -> dict[str, dict[str, Positions]]:
     """Where each source's columns occur. There is at most one entry per column and position, however many files."""
-    known = ", ".join(f"'{name}'" for name in sorted({name for source in SOURCES for name in source.columns}))
+    known = sorted({name for source in SOURCES for name in source.columns})
     found = (
-        headers.selectExpr("source", "crlf", "last_position", "posexplode(lower_names) AS (offset, name)")
-        .where(f"name IN ({known})")
-        .groupBy("source", "name", *named(position="offset + 1"))
-        .agg(*named(ends_crlf_line="bool_or(crlf AND offset + 1 = last_position)"))
+        headers.select("source", "crlf", "last_position", F.posexplode("lower_names").alias("offset", "name"))
+        .where(F.col("name").isin(known))
+        .withColumn("position", F.col("offset") + 1)
+        .groupBy("source", "name", "position")
+        .agg(F.bool_or(F.col("crlf") & (F.col("position") == F.col("last_position"))))
     )
     positions = defaultdict(lambda: defaultdict(dict))
     for source, name, position, ends_crlf_line in found.collect():
@@ -120,19 +120,20 @@ def _typed_view(lake: Lake, source: Source, fields_table: str, positions: Mappin
     dates = source.date_columns
     return f"""
         SELECT {", ".join(name if name in dates else f"{value} AS {name}" for name, value in values.items())}
-        FROM (SELECT *, {SCANNED_FILE} AS file_path FROM {lake.name(BRONZE, fields_table)})
+        FROM (SELECT *, {SCANNED_FILE_SQL} AS file_path FROM {lake.name(BRONZE, fields_table)})
         JOIN (
             SELECT file_path, crlf, last_position, {lookups}
             FROM {lake.name(BRONZE, HEADERS_TABLE)} WHERE source = '{source.name}'
         ) USING (file_path)
         LATERAL VIEW stack(1, {", ".join(values[name] for name in dates)}) dates AS {", ".join(dates)}
-        WHERE {IS_RECORD}
+        WHERE {IS_RECORD_SQL}
     """
 
 
 def _typed_value(name: str, kind: str, positions: Positions) -> str:
-    fields = {at: without_cr(f"field_{at}", at) if last else f"field_{at}" for at, last in sorted(positions.items())}
-    choices = " ".join(f"WHEN {at} THEN {field}" for at, field in fields.items())
-    value = f"try_cast({f'CASE {name}_at {choices} END' if choices else 'NULL'} AS {kind})"
+    fields = {at: without_cr_sql(f"field_{at}", at) if last else f"field_{at}" for at, last in positions.items()}
+    choices = " ".join(f"WHEN {at} THEN {field}" for at, field in sorted(fields.items()))
+    text = f"CASE {name}_at {choices} END" if choices else "NULL"
+    value = f"try_cast({text} AS {kind})"
     # 'NaN' and 'Infinity' can be cast, but are no amounts. Spark orders NaN above infinity.
     return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END" if kind == "double" else value

@@ -1,10 +1,9 @@
-"""The diagnosis code list, which is maintained as semicolon-delimited text with the header ``icd9_code;description``."""
+"""The diagnosis code list, which is kept as semicolon-delimited text with the header ``icd9_code;description``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions import named
-from claimlake.sources.delimited import IS_RECORD, READ_OPTIONS, positional_schema, without_cr
+from claimlake.sources.delimited import IS_RECORD_SQL, READ_OPTIONS, positional_schema, without_cr_sql
 from claimlake.sources.file_udfs import read_header
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.tables import DIAGNOSIS_CODES
@@ -15,13 +14,15 @@ DELIMITER = ";"
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:
     """Every record of a code list file, or of a folder of them. Both columns are text, so codes keep leading zeros."""
     files = spark.read.format("binaryFile").load(path)
-    headers = files.select("_metadata.file_path", read_header(F.col("path"))["crlf"].alias("crlf"))
+    headers = files.select(
+        "_metadata.file_path", read_header(F.col("path"))["crlf"].alias("crlf"), F.lit(2).alias("last_position")
+    )
     records = spark.read.schema(positional_schema(2)).options(**READ_OPTIONS, sep=DELIMITER).csv(path)
     return (
-        records.selectExpr("*", "_metadata.file_path", "2 AS last_position")
+        records.select("*", "_metadata.file_path")
         .join(headers, "file_path")
-        .where(IS_RECORD)
-        .select(*named(icd9_code="field_1", description=without_cr("field_2", 2)))
+        .where(IS_RECORD_SQL)
+        .select(F.col("field_1").alias("icd9_code"), F.expr(without_cr_sql("field_2", 2)).alias("description"))
     )
 
 

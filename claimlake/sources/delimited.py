@@ -10,10 +10,10 @@ WRITE_OPTIONS = {**QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 # Records are split at LF alone, which keeps a CRLF inside quotes as it is. In a file whose lines end in CRLF,
 # that leaves a CR at the end of the last field, and as the only field of an empty line. The expressions below
 # take it away, given the ``crlf`` and ``last_position`` of the file's header.
-IS_RECORD = r"NOT (crlf AND field_1 <=> '\r')"
+IS_RECORD_SQL = r"NOT (crlf AND field_1 <=> '\r')"
 
 
-def without_cr(field: str, position: int | str) -> str:
+def without_cr_sql(field: str, position: int | str) -> str:
     """The text of the field at a position, counted from 1; null if the field is empty."""
     trailing_cr = rf"crlf AND last_position = {position} AND endswith({field}, '\r')"
     return f"if({trailing_cr}, nullif(substr({field}, 1, length({field}) - 1), ''), {field})"

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.functions import literal, quoted
 from claimlake.session import scratch_path
 from claimlake.sources.published import WHOLE_TABLE, PublishedTable
 from claimlake.sources.storage import Folder
@@ -48,7 +47,7 @@ class Lake:
         return f"{self.root}/{layer}/{name}"
 
     def name(self, layer: str, name: str) -> str:
-        return f"{quoted(self.schemas.of(layer))}.{quoted(name)}"
+        return f"{_quoted(self.schemas.of(layer))}.{_quoted(name)}"
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A registered table or view."""
@@ -79,23 +78,23 @@ class Lake:
         if self.is_registered(layer, name, location):
             self.spark.catalog.refreshTable(self.name(layer, name))
             return
-        settings = ", ".join(f"{key} {literal(value)}" for key, value in options.items())
+        settings = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
         storage = f"USING {file_format}" + (f" OPTIONS ({settings})" if settings else "")
-        self._create_table(layer, name, schema, f"{storage} LOCATION {literal(location)}", location)
+        self._create_table(layer, name, schema, f"{storage} LOCATION {_literal(location)}", location)
 
     def register_published(self, layer: str, name: str, table: PublishedTable) -> None:
         """Point a catalog table at the version of ``table`` that is published now."""
         version = table.current()
         self.unregister(layer, name, table.location)
-        paths = {value: literal(f"{table.location}/{folder}") for value, folder in version.folders.items()}
+        paths = {value: _literal(f"{table.location}/{folder}") for value, folder in version.folders.items()}
         if table.partition_by:
-            storage = f"USING parquet PARTITIONED BY ({table.partition_by}) LOCATION {literal(table.location)}"
+            storage = f"USING parquet PARTITIONED BY ({table.partition_by}) LOCATION {_literal(table.location)}"
         else:
             storage = f"USING parquet LOCATION {paths[WHOLE_TABLE]}"
         self._create_table(layer, name, version.schema.toDDL(), storage, table.location)
         if table.partition_by and paths:
             partitions = " ".join(
-                f"PARTITION ({table.partition_by} = {literal(value)}) LOCATION {path}" for value, path in paths.items()
+                f"PARTITION ({table.partition_by} = {_literal(value)}) LOCATION {path}" for value, path in paths.items()
             )
             self.spark.sql(f"ALTER TABLE {self.name(layer, name)} ADD {partitions}")
 
@@ -107,14 +106,22 @@ class Lake:
         return self.read(layer, name)
 
     def _create_schema(self, layer: str) -> None:
-        schema, location = quoted(self.schemas.of(layer)), literal(f"{self.root}/{layer}")
+        schema, location = _quoted(self.schemas.of(layer)), _literal(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
     def _create_table(self, layer: str, name: str, schema: str, storage: str, location: str) -> None:
         self._create_schema(layer)
-        comment = literal(_description(location))
+        comment = _literal(_description(location))
         self.spark.sql(f"CREATE TABLE {self.name(layer, name)} ({schema}) {storage} COMMENT {comment}")
 
 
 def _description(location: str) -> str:
     return f"Files at {location}"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

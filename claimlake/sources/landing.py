@@ -4,22 +4,42 @@ Archives are opened where they are scanned. Only their small descriptions are sh
 attempts, so one source that was fetched very often costs no more than many that were fetched once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions import literal, named
+from claimlake.functions import record
 from claimlake.operators.joins import broadcast_if_few
 from claimlake.session import materialize
 from claimlake.sources.file_udfs import deliver_csv, inspect_archive
 from claimlake.sources.lake import BRONZE, Lake
-from claimlake.sources.manifest import SOURCE_ARRAY
+from claimlake.sources.manifest import SOURCES
 from claimlake.sources.published import PublishedTable
 
-# One file is landed per value of these columns, from the usable attempt that comes first in ATTEMPT_ORDER.
+# One file is landed per value of these columns, from the usable attempt that comes first in ``attempt_order``.
 FILE_KEY = ["sample_no", "file_type", "file_year"]
-ATTEMPT_ORDER = "struct(fetched_at, archive_id)"
-TARGET_PATH = "concat('bronze/', file_type, '/', file_type, '_', file_year, '/', sample_no, '.csv')"
-USABLE = "outcome IN ('landed', 'skipped')"
+MEMBER_DETAILS = ("member_name", "byte_count", "content_md5")
+
+HTTP_OK = 200
+
+
+def attempt_order() -> Column:
+    """A struct that sorts attempts by time, and those of the same time by id."""
+    return F.struct("fetched_at", "archive_id")
+
+
+def is_landed() -> Column:
+    """True for the receipts of the attempts that supplied a file."""
+    return F.col("outcome") == "landed"
+
+
+def is_usable() -> Column:
+    """True for the receipts of the attempts that supplied a file or could have."""
+    return F.col("outcome").isin("landed", "skipped")
+
+
+def known_sources() -> Column:
+    """The manifest as an array of (``file_type``, ``file_year``)."""
+    return F.array(*(record(file_type=F.lit(s.file_type), file_year=F.lit(s.file_year)) for s in SOURCES))
 
 
 def receipts_table(lake: Lake) -> PublishedTable:
@@ -36,62 +56,58 @@ def land_archives(lake: Lake, archives: DataFrame) -> DataFrame:
     """
     receipts = receipts_table(lake)
     version = receipts.current()
-    earlier = receipts.read() if version else None
-    if earlier is not None:
-        archives = archives.join(broadcast_if_few(earlier.select("archive_id")), "archive_id", "left_anti")
+    if version:
+        archives = archives.join(broadcast_if_few(receipts.read().select("archive_id")), "archive_id", "left_anti")
         if archives.select("archive_id").isEmpty():
-            return earlier
+            return receipts.read()
 
     attempts = materialize(_inspect(archives), "attempts")
-    chosen = attempts.where("fault IS NULL").groupBy(FILE_KEY).agg(*named(first_attempt=f"min({ATTEMPT_ORDER})"))
-    if earlier is not None:
-        chosen = chosen.join(earlier.where("outcome = 'landed'"), FILE_KEY, "left_anti")
+    chosen = attempts.where(F.col("fault").isNull()).groupBy(FILE_KEY).agg(F.min(attempt_order()).alias("first"))
+    if version:
+        chosen = chosen.join(receipts.read().where(is_landed()), FILE_KEY, "left_anti")
     # There are no more chosen ids than attempts, and those are counted from file footers.
-    chosen_ids = broadcast_if_few(chosen.select("first_attempt.archive_id"), at_most=attempts.count())
-    target = F.expr(f"concat({literal(lake.root)}, '/', {TARGET_PATH})")
-    deliveries = archives.join(chosen_ids, "archive_id", "left_semi").select(
-        "archive_id", deliver_csv(F.col("zip_bytes"), target).alias("in_place")
-    )
-    # The files are written by a job of their own, which no later join can prune, repeat or time out.
-    delivered = materialize(deliveries, "deliveries")
+    chosen_ids = broadcast_if_few(chosen.select("first.archive_id"), at_most=attempts.count())
+    delivered = _deliver(lake, archives.join(chosen_ids, "archive_id", "left_semi"))
 
     landing_no = version.number + 1 if version else 1
-    new_receipts = attempts.join(delivered, "archive_id", "left").selectExpr(
+    in_place = F.col("in_place")
+    new_receipts = attempts.join(delivered, "archive_id", "left").select(
         "archive_id",
         *FILE_KEY,
         "fetched_at",
-        "coalesce(fault, if(in_place, 'landed', 'skipped')) AS outcome",
-        "member_name",
-        f"if(in_place, {TARGET_PATH}, NULL) AS target_path",
-        "byte_count",
-        "content_md5",
-        f"{landing_no} AS landing_no",
+        F.coalesce("fault", F.when(in_place, "landed").otherwise("skipped")).alias("outcome"),
+        F.when(in_place, _target_path()).alias("target_path"),
+        *MEMBER_DETAILS,
+        F.lit(landing_no).alias("landing_no"),
     )
     receipts.replace(new_receipts, partitions=[landing_no])
     return receipts.read()
 
 
+def landing_outcomes(receipts: DataFrame) -> DataFrame:
+    """What became of each attempt, with the file's details only where the attempt supplied the file."""
+    details = ("member_name", "target_path", "byte_count", "content_md5")
+    return receipts.select("archive_id", "outcome", *(F.when(is_landed(), F.col(name)).alias(name) for name in details))
+
+
+def _target_path() -> Column:
+    return F.format_string("bronze/%s/%s_%s/%s.csv", "file_type", "file_type", "file_year", "sample_no")
+
+
 def _inspect(archives: DataFrame) -> DataFrame:
     """Each attempt without its body: its ``fault``, or else what its first CSV member holds."""
-    refusal = (
-        f"CASE WHEN NOT array_contains({SOURCE_ARRAY}, struct(file_type, file_year)) THEN 'unknown_source' "
-        "WHEN http_status != 200 THEN 'fetch_failed' END"
-    )
-    content = inspect_archive(F.expr(f"if({refusal} IS NULL, zip_bytes, NULL)"))
-    return archives.withColumn("content", content).selectExpr(
+    is_known = F.array_contains(known_sources(), F.struct("file_type", "file_year"))
+    refusal = F.when(~is_known, "unknown_source").when(F.col("http_status") != HTTP_OK, "fetch_failed")
+    return archives.withColumn("content", inspect_archive(F.when(refusal.isNull(), F.col("zip_bytes")))).select(
         "archive_id",
         *FILE_KEY,
         "fetched_at",
-        f"coalesce({refusal}, content.fault) AS fault",
-        "content.member_name",
-        "content.byte_count",
-        "content.content_md5",
+        F.coalesce(refusal, "content.fault").alias("fault"),
+        *(f"content.{name}" for name in MEMBER_DETAILS),
     )
 
 
-def landing_outcomes(receipts: DataFrame) -> DataFrame:
-    """What became of each attempt, with the file's details only where the attempt supplied the file."""
-    details = ("member_name", "target_path", "byte_count", "content_md5")
-    return receipts.selectExpr(
-        "archive_id", "outcome", *(f"if(outcome = 'landed', {name}, NULL) AS {name}" for name in details)
-    )
+def _deliver(lake: Lake, archives: DataFrame) -> DataFrame:
+    """Write the archives' files, in a job of its own that no later join can prune, repeat or time out."""
+    in_place = deliver_csv(F.col("zip_bytes"), F.concat(F.lit(f"{lake.root}/"), _target_path()))
+    return materialize(archives.select("archive_id", in_place.alias("in_place")), "deliveries")

@@ -124,8 +124,3 @@ CARRIER_B = Source("carrier", "2008_2010_b", "carrier_claims_b", CARRIER_COLUMNS
 CARRIER_SOURCES = (CARRIER_A, CARRIER_B)
 CLAIM_SOURCES = (INPATIENT, *CARRIER_SOURCES)
 SOURCES = (*BENEFICIARY_SOURCES, *CLAIM_SOURCES)
-
-# The manifest as a SQL array of (file_type, file_year).
-SOURCE_ARRAY = "array({})".format(
-    ", ".join(f"struct('{source.file_type}' AS file_type, '{source.file_year}' AS file_year)" for source in SOURCES)
-)

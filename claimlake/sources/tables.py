@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlake.sources.manifest import SOURCES, Source
 
@@ -41,7 +42,8 @@ def stream_table(spark: SparkSession, folder: str, *tables: str, files_per_batch
 def with_file_year(scan: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """A scan of the raw tables of ``sources``, with the ``file_year`` of the source that each row comes from."""
     *others, last = sources
-    file_year = f"'{last.file_year}'"
+    file_year = F.lit(last.file_year)
     for source in others:
-        file_year = f"if(contains(_metadata.file_path, '/{source.table}.parquet'), '{source.file_year}', {file_year})"
-    return scan.selectExpr("*", f"{file_year} AS file_year")
+        in_table = F.col("_metadata.file_path").contains(f"/{source.table}.parquet")
+        file_year = F.when(in_table, source.file_year).otherwise(file_year)
+    return scan.withColumn("file_year", file_year)

@@ -1,6 +1,6 @@
-"""Structured Streaming jobs that keep a lake's tables current while files arrive.
+"""Structured Streaming jobs that keep tables current while files arrive.
 
 Claims may arrive any number of months late, so no job uses a watermark or drops a row for its age. Each job is
-returned as an unstarted writer, to be passed to ``run.drain`` or ``run.start``. A job keeps its checkpoint inside
-its target, so that the two cannot be mixed up with those of another job, and resumes from it after a stop.
+returned as a ``StreamJob`` that has not started yet. A job keeps its checkpoint inside its target, so that the two
+cannot be mixed up with those of another job, and resumes from it after a stop.
 """

@@ -1,23 +1,17 @@
 """Landing archives as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimlake.quality.deliveries import sample_readiness
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.landing import land_archives
 from claimlake.sources.published import PublishedTable
-from claimlake.streaming.run import into_table
+from claimlake.streaming.job import StreamJob, into_table
 
 
-def readiness_table(lake: Lake) -> PublishedTable:
-    """One row per sample, whose ``ready`` signals that the sample may be transformed."""
-    return PublishedTable(lake.spark, lake.path(BRONZE, "sample_readiness"))
-
-
-def land_arriving_archives(archives: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Land each batch as the batch job would, and refresh ``readiness_table`` from the lake's receipts."""
-    readiness = readiness_table(lake)
+def land_arriving_archives(archives: DataFrame, lake: Lake) -> StreamJob:
+    """Land each batch as the batch job would, and keep a table that signals which samples may be transformed."""
+    readiness = PublishedTable(lake.spark, lake.path(BRONZE, "sample_readiness"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         readiness.replace(sample_readiness(land_archives(lake, batch)), batch_id=batch_id)

@@ -1,16 +1,16 @@
 """Arriving claims: into the fact, into the dashboard's totals, and rid of plain repeats."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.analytics.dashboard import monthly_state_spend
-from claimlake.functions import named, total
+from claimlake.functions import total
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.marts import claims_fact
 from claimlake.plans.stored_fact import MONTH, with_month
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
-from claimlake.streaming.run import checkpoint_of, into_table
+from claimlake.streaming.job import StreamJob, checkpoint_of, into_table
 
 
 def arriving_fact(arriving: ClaimsDataset, known: ClaimsDataset) -> DataFrame:
@@ -20,48 +20,53 @@ def arriving_fact(arriving: ClaimsDataset, known: ClaimsDataset) -> DataFrame:
     return claims_fact(arriving.inpatient, arriving.carrier, beneficiaries, known.codes)
 
 
-def append_to_fact(fact: DataFrame, location: str) -> DataStreamWriter:
+def append_to_fact(fact: DataFrame, location: str) -> StreamJob:
     """Append fact rows to the month they start in, however late. Spark's file sink commits each batch once."""
-    writer = with_month(fact).hint("rebalance", MONTH).writeStream.format("parquet").partitionBy(MONTH)
-    return writer.options(path=location, checkpointLocation=checkpoint_of(location))
+    spark, rows = fact.sparkSession, with_month(fact)
+    writer = (
+        rows.hint("rebalance", MONTH)
+        .writeStream.format("parquet")
+        .partitionBy(MONTH)
+        .options(path=location, checkpointLocation=checkpoint_of(location))
+    )
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(location).drop(MONTH))
 
 
-def keep_monthly_state_spend(fact: DataFrame, table: PublishedTable) -> DataStreamWriter:
+def keep_monthly_state_spend(fact: DataFrame, location: str) -> StreamJob:
     """Keep one row of totals per month and state by adding each batch's totals to the stored ones.
 
     The stream itself stays stateless, which leaves Spark free to split a frequent patient in the fact's join.
     """
+    table = PublishedTable(fact.sparkSession, location)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         totals = monthly_state_spend(batch)
         if table.current():
-            amounts = {name: total(name) for name in ("total_payment", "total_patient_cost")}
-            combined = totals.unionByName(table.read()).groupBy("claim_month", "state_code")
-            totals = combined.agg(*named(claim_count="sum(claim_count)", **amounts))
+            amounts = (total(name).alias(name) for name in ("total_payment", "total_patient_cost"))
+            both = totals.unionByName(table.read())
+            totals = both.groupBy(MONTH, "state_code").agg(F.sum("claim_count").alias("claim_count"), *amounts)
         table.replace(totals, batch_id=batch_id)
 
     # Spark cannot see which columns a batch function will use, so the rest are dropped here.
-    needed = fact.select("claims_start_date", "state_code", "payment_amt", "total_patient_cost")
-    return into_table(needed, table, add)
+    return into_table(fact.select("claims_start_date", "state_code", "payment_amt", "total_patient_cost"), table, add)
 
 
-def distinct_claims_table(spark: SparkSession, location: str) -> PublishedTable:
-    """The target of ``append_unseen_claims``, partitioned by the batch in which a row was first seen."""
-    return PublishedTable(spark, location, partition_by="arrival_batch")
-
-
-def append_unseen_claims(carrier: DataFrame, table: PublishedTable) -> DataStreamWriter:
+def append_unseen_claims(carrier: DataFrame, location: str) -> StreamJob:
     """Append each distinct staged row once, whichever delivery it came in. A correction is a new row and passes.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines the copies before the
     shuffle, and a row is new if all its sightings bear the time of one batch.
     """
+    table = PublishedTable(carrier.sparkSession, location, partition_by="arrival_batch")
     content = [name for name in carrier.columns if name != "snapshot_batch"]
-    sightings = carrier.selectExpr("*", "current_timestamp() AS batch_time").groupBy(content)
-    changed = sightings.agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    sighted = (
+        carrier.withColumn("batch_time", F.current_timestamp())
+        .groupBy(content)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.where("is_new").selectExpr(*content, f"{batch_id}L AS arrival_batch")
+        unseen = batch.where("is_new").select(*content, F.lit(batch_id).cast("long").alias(table.partition_by))
         table.replace(unseen, partitions=[batch_id], batch_id=batch_id)
 
-    return into_table(changed, table, append, mode="update")
+    return into_table(sighted, table, append, mode="update")

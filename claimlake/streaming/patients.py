@@ -2,17 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.functions import between, month_start, named, total
-from claimlake.models.marts import IN_PERIOD, PERIOD_END, PERIOD_START
+from claimlake.functions import month_start, total
+from claimlake.models.marts import in_period
 from claimlake.models.staging import latest_snapshots
 from claimlake.operators.intervals import mark_runs
 from claimlake.operators.upsert import partitions_of, upsert
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
-from claimlake.streaming.run import into_table
+from claimlake.streaming.job import StreamJob, into_table
 
 # A batch rewrites only the buckets of its patients. The number is fixed for the life of a table.
 BUCKET = "patient_bucket"
@@ -22,92 +22,75 @@ SPELL_GAP_DAYS = 30
 FOLLOWUP_DAYS = 14
 
 
-def patient_table(spark: SparkSession, location: str) -> PublishedTable:
-    """The target of ``keep_latest_snapshots`` or ``keep_care_spells``, partitioned by a hash of the patient."""
-    return PublishedTable(spark, location, partition_by=BUCKET)
-
-
-def keep_latest_snapshots(snapshots: DataFrame, table: PublishedTable, buckets: int = BUCKETS) -> DataStreamWriter:
+def keep_latest_snapshots(snapshots: DataFrame, location: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep each patient's latest snapshot. Stored and arriving rows compete alike, so arrival order has no effect."""
+    return _merge_by_patient(snapshots, latest_snapshots, location, buckets)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_patient(table, latest_snapshots(batch), latest_snapshots, buckets, batch_id)
 
-    return into_table(snapshots, table, merge)
+def keep_care_spells(carrier: DataFrame, location: str, buckets: int = BUCKETS) -> StreamJob:
+    """Keep each patient's spells of care. A late claim that bridges two stored spells leaves one in their place."""
+    one_day_spells = carrier.where(in_period()).select(
+        "patient_id",
+        F.col("claims_start_date").alias("spell_start"),
+        F.col("claims_start_date").alias("spell_end"),
+        F.lit(1).alias("claim_count"),
+        F.col("payment_amt").alias("total_payment"),
+    )
+    return _merge_by_patient(one_day_spells, merge_spells, location, buckets)
 
 
 def merge_spells(spells: DataFrame) -> DataFrame:
-    """Join a patient's spells that are at most 30 days apart. A single claim is a spell of one day."""
-    measures = named(spell_end="max(spell_end)", claim_count="sum(claim_count)", total_payment=total("total_payment"))
+    """Join a patient's spells that are at most 30 days apart."""
+    measures = (
+        F.max("spell_end").alias("spell_end"),
+        F.sum("claim_count").alias("claim_count"),
+        total("total_payment").alias("total_payment"),
+    )
     by_day = spells.groupBy("patient_id", "spell_start").agg(*measures)
-    marked = mark_runs(by_day, "patient_id", "spell_start", "spell_end", SPELL_GAP_DAYS)
-    return marked.groupBy("patient_id", *named(spell_start="run_start")).agg(*measures)
+    marked = mark_runs(by_day, ["patient_id"], "spell_start", "spell_end", SPELL_GAP_DAYS)
+    return marked.groupBy("patient_id", F.col("run_start").alias("spell_start")).agg(*measures)
 
 
-def keep_care_spells(carrier: DataFrame, table: PublishedTable, buckets: int = BUCKETS) -> DataStreamWriter:
-    """Keep each patient's spells of care. A late claim that bridges two stored spells leaves one in their place."""
-    claims = carrier.where(IN_PERIOD).selectExpr(
-        "patient_id",
-        "claims_start_date AS spell_start",
-        "claims_start_date AS spell_end",
-        "1L AS claim_count",
-        "payment_amt AS total_payment",
-    )
+def _merge_by_patient(
+    stream: DataFrame, combine: Callable[[DataFrame], DataFrame], location: str, buckets: int
+) -> StreamJob:
+    """Replace the stored rows of each batch's patients by ``combine`` over their stored and their arriving rows."""
+    table = PublishedTable(stream.sparkSession, location, partition_by=BUCKET)
+    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_patient(table, merge_spells(batch), merge_spells, buckets, batch_id)
+        rows, touched = combine(batch), None
+        if table.current():
+            arrived = materialize(rows, "arrived")
+            touched = partitions_of(arrived.withColumn(BUCKET, bucket), table)
+            stored, patients = table.read(touched).drop(BUCKET), arrived.select("patient_id")
+            merged = combine(stored.join(patients, "patient_id", "left_semi").unionByName(arrived))
+            rows = stored.join(patients, "patient_id", "left_anti").unionByName(merged)
+        table.replace(rows.withColumn(BUCKET, bucket), touched, batch_id)
 
-    return into_table(claims, table, merge)
+    return into_table(stream, table, merge)
 
 
-def _merge_by_patient(
-    table: PublishedTable, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame], buckets: int, batch_id: int
-) -> None:
-    """Replace the stored rows of the patients who ``arrived`` by ``combine`` over their stored and arrived rows."""
-    bucket = f"pmod(xxhash64(patient_id), {buckets}) AS {BUCKET}"
-    if table.current() is None:
-        table.replace(arrived.selectExpr("*", bucket), batch_id=batch_id)
-        return
-    arrived = materialize(arrived, "arrived")
-    touched = partitions_of(arrived.selectExpr(bucket), table)
-    stored, patients = table.read(touched).drop(BUCKET), arrived.select("patient_id")
-    merged = combine(stored.join(patients, "patient_id", "left_semi").unionByName(arrived))
-    rows = stored.join(patients, "patient_id", "left_anti").unionByName(merged)
-    table.replace(rows.selectExpr("*", bucket), touched, batch_id)
-
-
-def followup_table(spark: SparkSession, location: str) -> PublishedTable:
-    """The target of ``keep_discharge_followups``, partitioned by the month of discharge."""
-    return PublishedTable(spark, location, partition_by="discharge_month")
-
-
-def keep_discharge_followups(inpatient: DataFrame, carrier: DataFrame, table: PublishedTable) -> DataStreamWriter:
+def keep_discharge_followups(inpatient: DataFrame, carrier: DataFrame, location: str) -> StreamJob:
     """Keep one row per patient and discharge day, with the physician visits 1 to 14 days later.
 
     A stream-stream join without a watermark would hold on to every claim. The state here is two bit sets per
     patient and month, one bit per day: discharges in the month, and visits in it or in the 14 days after. Setting
     a bit twice changes nothing, and either side may come first.
     """
-    discharges = inpatient.selectExpr(
-        "patient_id",
-        f"{month_start('discharge_date')} AS discharge_month",
-        "shiftleft(1L, day(discharge_date) - 1) AS discharges",
-        "0L AS visits",
+    table = PublishedTable(inpatient.sparkSession, location, partition_by="discharge_month")
+    discharges = inpatient.withColumn("discharge_month", month_start("discharge_date")).select(
+        "patient_id", "discharge_month", _day_bit("discharge_date").alias("discharges"), F.lit(0).alias("visits")
     )
-    earliest, latest = (month_start(f"date_sub(claims_start_date, {days})") for days in (FOLLOWUP_DAYS, 1))
-    visits = carrier.selectExpr(
-        "patient_id", "claims_start_date", f"explode_outer(array_distinct(array({earliest}, {latest}))) AS discharge_month"
-    ).selectExpr(
-        "patient_id",
-        "discharge_month",
-        "0L AS discharges",
-        "shiftleft(1L, datediff(claims_start_date, discharge_month)) AS visits",
+    followed_months = F.array(*(month_start(F.date_sub("claims_start_date", days)) for days in (FOLLOWUP_DAYS, 1)))
+    visits = carrier.withColumn("discharge_month", F.explode_outer(F.array_distinct(followed_months))).select(
+        "patient_id", "discharge_month", F.lit(0).alias("discharges"), _day_bit("claims_start_date").alias("visits")
     )
     months = (
         discharges.unionByName(visits)
-        .where(between("discharge_month", PERIOD_START, PERIOD_END))
+        .where(in_period("discharge_month"))
         .groupBy("patient_id", "discharge_month")
-        .agg(*named(discharges="bit_or(discharges)", visits="bit_or(visits)"))
+        .agg(F.bit_or("discharges").alias("discharges"), F.bit_or("visits").alias("visits"))
     )
 
     def merge(changed_months: DataFrame, _batch_id: int) -> None:
@@ -116,19 +99,26 @@ def keep_discharge_followups(inpatient: DataFrame, carrier: DataFrame, table: Pu
     return into_table(months, table, merge, mode="update")
 
 
+def _day_bit(day: str) -> Column:
+    """The bit that stands for a day, counted from the first of ``discharge_month``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(day, "discharge_month"))
+
+
 def _followups(months: DataFrame) -> DataFrame:
     # Bit 0 of ``following`` is the day after the discharge. x XOR (x - 1) keeps the bits up to the lowest one set.
-    following = f"(shiftright(visits, offset + 1) & {(1 << FOLLOWUP_DAYS) - 1})"
-    days_to_first = f"if({following} = 0, NULL, bit_count({following} ^ ({following} - 1)))"
+    later_visits = F.call_function("shiftright", F.col("visits"), F.col("offset") + 1)
+    following = later_visits.bitwiseAND((1 << FOLLOWUP_DAYS) - 1)
+    days_to_first = F.when(following != 0, F.bit_count(following.bitwiseXOR(following - 1)))
+    discharge_date = F.date_add("discharge_month", "offset")
     return (
-        months.where("discharges != 0")
-        .selectExpr("*", "explode(sequence(0, 30)) AS offset")
-        .where("bit_get(discharges, offset) = 1")
-        .selectExpr(
+        months.where(F.col("discharges") != 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.bit_get("discharges", "offset") == 1)
+        .select(
             "patient_id",
-            "date_add(discharge_month, offset) AS discharge_date",
-            f"bigint(bit_count({following})) AS followup_days",
-            f"date_add(discharge_month, offset + {days_to_first}) AS first_followup_date",
+            discharge_date.alias("discharge_date"),
+            F.bit_count(following).cast("long").alias("followup_days"),
+            F.date_add(discharge_date, days_to_first).alias("first_followup_date"),
             "discharge_month",
         )
     )

@@ -1,7 +1,9 @@
 """Comparing Spark results with plain SQL and with expected rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,3 +61,10 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         described = connection.sql(f"DESCRIBE {sql}").fetchall()
         assert result.dtypes == [(name, DUCKDB_TYPES.get(kind, kind)) for name, kind, *_ in described]
         assert_same_rows(result, connection.sql(sql).fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints. Once the result has been collected, that includes the changes made while it ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
