@@ -48,7 +48,8 @@ def pagerank(
         bundle_flows = _store_flows(whole_bundle, "bundle", weights)
 
     scores = _even_scores(weights, even_score)
-    new_score = F.sum(F.col("share") * F.col("score") + F.col("base")).alias("score")
+    # In a graph without dead ends nothing flows into the pool, which then has no score.
+    new_score = F.sum(F.col("share") * F.coalesce("score", F.lit(0.0)) + F.col("base")).alias("score")
     for iteration in range(1, iterations + 1):
         received = lookup_null_safe(flows, scores, ["source"]).drop("source")
         if bundles:

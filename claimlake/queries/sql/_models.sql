@@ -71,7 +71,9 @@ service_lines AS (
                unnest([*COLUMNS('^line_bene_prmry_pyr_pd_amt_')]) AS primary_payer_paid_amt,
                unnest([*COLUMNS('^line_alowd_chrg_amt_')]) AS allowed_charge_amt
         FROM identified_claims WHERE source_table LIKE 'carrier%')
-    WHERE provider_npi IS NOT NULL OR procedure_code IS NOT NULL OR list_count([*COLUMNS('_amt$')]) > 0
+    WHERE procedure_code IS NOT NULL OR coalesce(
+        provider_npi, payment_amt, patient_deductible_amt, patient_coinsurance_amt, primary_payer_paid_amt,
+        allowed_charge_amt) IS NOT NULL
 ),
 claims AS (
     SELECT *, 'Inpatient' AS claim_category FROM inpatient
