@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions import age_band, mean, round_to_cents
 from claimlake.models.measures import claim_count, claim_month, total_patient_cost, total_payment
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup_null_safe
 from claimlake.operators.ranking import top_per_key
 
 TIME_GRAINS = ("day", "week", "month", "quarter", "year")
@@ -80,7 +80,8 @@ def age_cost_sample(fact: DataFrame, per_stratum: int = 200) -> DataFrame:
     order = ["medical_claim_pk", "patient_age_at_claim", "total_patient_cost"]
     drawn = top_per_key(points, stratum, order, per_stratum)
     weights = points.groupBy(stratum).agg(F.greatest(F.count("*") / per_stratum, F.lit(1.0)).alias("sample_weight"))
-    return lookup(drawn, weights, stratum).select(*points.columns, "sample_weight")
+    # A null-safe join adds no filter to one of its sides, so both share one scan and one shuffle of the points.
+    return lookup_null_safe(drawn, weights, stratum).select(*points.columns, "sample_weight")
 
 
 def age_band_profile(fact: DataFrame) -> DataFrame:

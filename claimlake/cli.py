@@ -7,27 +7,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.analytics import dashboard
-from claimlake.models.dataset import ClaimsDataset
-from claimlake.models.marts import PERIOD_END, PERIOD_START
 from claimlake.plans import build, elt, stored_fact
+from claimlake.plans.attach import attach, stored_tables
 from claimlake.queries import streams
-from claimlake.queries.catalog import all_queries, queries_of
+from claimlake.queries.catalog import REPORT_MODULES, all_queries, queries_of
 from claimlake.session import build_session
 from claimlake.sources.bronze import register_parquet_sources
 from claimlake.sources.code_list import store_code_list
 from claimlake.sources.lake import GOLD, LAYERS, SILVER, Lake, Schemas
 from claimlake.sources.tables import DIAGNOSIS_CODES, read_table
 
-REPORTS = {
-    "spend_by_state": dashboard.spend_by_state,
-    "cost_by_diagnosis": dashboard.cost_by_diagnosis,
-    "top_diagnoses": dashboard.top_diagnoses,
-    "patient_cost_trend": dashboard.patient_cost_trend,
-    "age_vs_cost": dashboard.age_vs_cost,
-    "age_band_profile": dashboard.age_band_profile,
-    "daily_totals": dashboard.daily_totals,
-}
+REPORTS = queries_of(*REPORT_MODULES)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -51,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     for layer in LAYERS:
         lake.add_argument(f"--{layer}-schema", default=Schemas().of(layer), help="default: %(default)s")
 
+    built_lake = argparse.ArgumentParser(add_help=False, parents=[lake])
+    built_lake.add_argument("--source", help="folder of the raw tables, if the lake was built from Parquet")
+
     checking = argparse.ArgumentParser(add_help=False)
     checking.add_argument("--strict-dates", action="store_true", help="fail on a value that is no date")
     checking.add_argument("--fail-on-tests", action="store_true", help="exit with status 1 if a data test fails")
@@ -68,20 +61,23 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     whole_job = command("elt", _elt, source, lake, checking)
+    whole_job.add_argument("--addresses", help="CSV file of the archives to fetch into --source, unless they landed")
     whole_job.add_argument("--code-list", help="semicolon-delimited diagnosis codes; by default the table in --source")
     whole_job.add_argument("--stop-after", choices=elt.STEPS, default=elt.STEPS[-1])
 
     models = command("build", _build, source, lake, checking)
     models.add_argument("--layers", nargs="+", choices=(SILVER, GOLD), default=(SILVER, GOLD))
 
-    backfill = command("backfill", _backfill, source, lake)
+    backfill = command("backfill", _backfill, built_lake)
     backfill.add_argument("--first", type=date.fromisoformat, required=True, help="a day of the first month")
     backfill.add_argument("--last", type=date.fromisoformat, required=True, help="a day of the last month")
 
-    report = command("report", _report, lake, output)
-    report.add_argument("name", choices=REPORTS)
-    report.add_argument("--first", type=date.fromisoformat, default=PERIOD_START, help="first day of claims")
-    report.add_argument("--last", type=date.fromisoformat, default=PERIOD_END, help="last day of claims")
+    report = command("report", _report, built_lake, output)
+    report.add_argument("name", choices=REPORTS, metavar="name")
+    report.add_argument("--first", type=date.fromisoformat, help="leave out the claims that start before this day")
+    report.add_argument("--last", type=date.fromisoformat, help="leave out the claims that start after this day")
+
+    command("unreferenced", _unreferenced, lake)
 
     stream = command("stream", _stream, source)
     stream.add_argument("name", choices=queries_of(streams))
@@ -95,7 +91,14 @@ def _parser() -> argparse.ArgumentParser:
 def _elt(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run or resume the whole job, from zipped deliveries to tested marts."""
     lake = _lake(spark, options)
-    elt.run_elt(options.source, lake, options.code_list, options.strict_dates, stop_after=options.stop_after)
+    elt.run_elt(
+        options.source,
+        lake,
+        addresses=options.addresses,
+        code_list=options.code_list,
+        strict_dates=options.strict_dates,
+        stop_after=options.stop_after,
+    )
     return _test_status(lake, options) if options.stop_after == elt.STEPS[-1] else 0
 
 
@@ -109,18 +112,28 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Rebuild some months of the stored fact from raw Parquet tables."""
+    """Rebuild some months of the stored fact from the lake's raw tables."""
     lake = _lake(spark, options)
     table = build.mart_table(lake, build.FACT)
-    stored_fact.backfill_months(table, ClaimsDataset.from_parquet(spark, options.source), options.first, options.last)
+    stored_fact.backfill_months(table, attach(lake, options.source), options.first, options.last)
     lake.register_published(GOLD, build.FACT, table)
     return 0
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Answer a dashboard question from the stored fact."""
-    table = build.mart_table(_lake(spark, options), build.FACT)
-    return _deliver(REPORTS[options.name](stored_fact.read_between(table, options.first, options.last)), options)
+    """Run a report over a lake, reading its stored fact."""
+    data = attach(_lake(spark, options), options.source)
+    if options.first or options.last:
+        data = data.starting_between(options.first or date.min, options.last or date.max)
+    return _deliver(REPORTS[options.name](spark, data), options)
+
+
+def _unreferenced(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the folders of replaced versions and abandoned writes, which may expire once no job uses the lake."""
+    for table in stored_tables(_lake(spark, options)).values():
+        for folder in table.unreferenced():
+            print(folder)
+    return 0
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -8,7 +8,12 @@ KEY_SEPARATOR = "-"
 NULL_FIELD = "_dbt_utils_surrogate_key_null_"
 
 
+def surrogate_key_sql(*columns: str) -> str:
+    """``surrogate_key`` as Spark SQL."""
+    fields = ", ".join(f"coalesce(string({column}), '{NULL_FIELD}')" for column in columns)
+    return f"md5(concat_ws('{KEY_SEPARATOR}', {fields}))"
+
+
 def surrogate_key(*columns: str) -> Column:
     """The lower-case hex MD5 of the columns' text. It is never null, and needs no coordination between tasks."""
-    fields = (F.coalesce(F.col(column).cast("string"), F.lit(NULL_FIELD)) for column in columns)
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *fields))
+    return F.expr(surrogate_key_sql(*columns))

@@ -1,89 +1,69 @@
 """All models over one set of raw tables, as DataFrames that compute nothing until they are used."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlake.functions import as_yyyymmdd
 from claimlake.models import marts, members, staging
-from claimlake.operators.joins import union_all
-from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.manifest import BENEFICIARY_SOURCES, CARRIER_SOURCES, CLAIM_SOURCES, INPATIENT, Source
-from claimlake.sources.tables import DIAGNOSIS_CODES, read_table, stream_table, with_file_year
+from claimlake.sources.raw import ArrivingTables, ParquetTables, RawTables
 
 
 @dataclass(frozen=True)
 class ClaimsDataset:
     """Wires the models together.
 
-    ``raw`` takes sources of one file type and returns their raw rows, stacked, each with its source's ``file_year``.
+    With ``stored_fact``, which reads the claims that start in a range of days, the fact is read instead of computed.
     """
 
-    raw: Callable[..., DataFrame]
-    read_codes: Callable[[], DataFrame]
+    tables: RawTables
+    stored_fact: Callable[[date, date], DataFrame] | None = None
+    start_days: tuple[date, date] | None = None
+    absent: frozenset[Source] = frozenset()
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
         """Over the Parquet tables in a folder."""
-
-        def raw(*sources: Source) -> DataFrame:
-            return with_file_year(read_table(spark, folder, *(source.table for source in sources)), sources)
-
-        return cls(raw, partial(read_table, spark, folder, DIAGNOSIS_CODES))
+        return cls(ParquetTables(spark, folder))
 
     @classmethod
     def from_streams(cls, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Self:
         """Over the files of the Parquet tables in a folder as they arrive. Only row-by-row models apply to it."""
-
-        def raw(*sources: Source) -> DataFrame:
-            tables = (source.table for source in sources)
-            return with_file_year(stream_table(spark, folder, *tables, files_per_batch=files_per_batch), sources)
-
-        return cls(raw, partial(read_table, spark, folder, DIAGNOSIS_CODES))
-
-    @classmethod
-    def from_lake(cls, lake: Lake) -> Self:
-        """Over the tables registered in a lake's bronze layer."""
-
-        def raw(*sources: Source) -> DataFrame:
-            return union_all(
-                lake.read(BRONZE, source.bronze_table).withColumn("file_year", F.lit(source.file_year))
-                for source in sources
-            )
-
-        return cls(raw, partial(lake.read, BRONZE, DIAGNOSIS_CODES))
+        return cls(ArrivingTables(spark, folder, files_per_batch))
 
     def starting_between(self, first: date, last: date) -> Self:
         """With the claims that may start in a range of days. The test is on the raw number, so it reaches the scan."""
-        in_range = F.col("clm_from_dt").between(as_yyyymmdd(first), as_yyyymmdd(last))
-
-        def raw(*sources: Source) -> DataFrame:
-            rows = self.raw(*sources)
-            return rows.where(in_range) if sources[0] in CLAIM_SOURCES else rows
-
-        return replace(self, raw=raw)
+        earliest, latest = self.start_days or (first, last)
+        return replace(self, start_days=(max(first, earliest), min(last, latest)))
 
     def without(self, *absent: Source) -> Self:
         """As it would be had the given sources not been delivered. Their files are not scanned."""
-
-        def raw(*sources: Source) -> DataFrame:
-            delivered = [source for source in sources if source not in absent]
-            return self.raw(*delivered) if delivered else self.raw(*sources).where("false")
-
-        return replace(self, raw=raw)
-
-    def staged(self, *sources: Source, raw_columns: tuple[str, ...] = ()) -> DataFrame:
-        """The staged rows of sources of one file type, along with any of their ``raw_columns``."""
-        return staging.stage(self.raw(*sources), sources[0], *raw_columns)
+        return replace(self, absent=self.absent.union(absent), stored_fact=None)
+
+    def raw(self, *sources: Source, labelled: bool = False) -> DataFrame:
+        """The raw rows of sources of one file type, stacked. If ``labelled``, each has its source's ``file_year``."""
+        delivered = [source for source in sources if source not in self.absent]
+        if not delivered:
+            return self.tables.rows(sources, labelled).where("false")
+        rows = self.tables.rows(delivered, labelled)
+        if self.start_days and sources[0] in CLAIM_SOURCES:
+            first, last = map(as_yyyymmdd, self.start_days)
+            return rows.where(f"clm_from_dt >= {first} AND clm_from_dt <= {last}")
+        return rows
+
+    def staged(self, *sources: Source, only: Collection[str] = (), raw_columns: Sequence[str] = ()) -> DataFrame:
+        """The staged rows of sources of one file type: all or ``only`` some columns, and any ``raw_columns``."""
+        labelled = not only or any(name in only for name in staging.SOURCE_LABELS)
+        return staging.stage(self.raw(*sources, labelled=labelled), sources[0], only, raw_columns)
 
     @cached_property
     def codes(self) -> DataFrame:
-        return self.read_codes()
+        return self.tables.codes()
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -103,16 +83,20 @@ class ClaimsDataset:
 
     @cached_property
     def carrier_lines(self) -> DataFrame:
-        return staging.carrier_lines(self.raw(*CARRIER_SOURCES))
+        return staging.carrier_lines(self.raw(*CARRIER_SOURCES, labelled=True))
 
     @cached_property
     def provider_roles(self) -> DataFrame:
-        return marts.provider_roles(self.inpatient, self.carrier)
+        return marts.provider_roles(*self._mart_inputs())
 
     @cached_property
     def fact(self) -> DataFrame:
-        period = self.starting_between(marts.PERIOD_START, marts.PERIOD_END)
-        return marts.claims_fact(period.inpatient, period.carrier, self.beneficiaries, self.codes)
+        return self.stored_fact(*self._period.start_days) if self.stored_fact else self.computed_fact
+
+    @cached_property
+    def computed_fact(self) -> DataFrame:
+        """The fact as the raw tables give it now, whatever is stored."""
+        return marts.claims_fact(*self._period._mart_inputs(), self.beneficiaries, self.codes)
 
     @cached_property
     def enrolment_years(self) -> DataFrame:
@@ -121,3 +105,18 @@ class ClaimsDataset:
     @cached_property
     def member_years(self) -> DataFrame:
         return members.member_years(self.enrolment_years, self.fact)
+
+    @property
+    def _period(self) -> Self:
+        return self.starting_between(marts.PERIOD_START, marts.PERIOD_END)
+
+    def _mart_inputs(self) -> tuple[DataFrame, DataFrame]:
+        return self.staged(INPATIENT, only=marts.INPUT_COLUMNS), self.staged(*CARRIER_SOURCES, only=marts.INPUT_COLUMNS)
+
+
+# What a report can be run on: a folder of Parquet tables, or any dataset, such as that of a lake.
+Claims = str | ClaimsDataset
+
+
+def dataset(spark: SparkSession, claims: Claims) -> ClaimsDataset:
+    return claims if isinstance(claims, ClaimsDataset) else ClaimsDataset.from_parquet(spark, claims)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions import surrogate_key, year_of
+from claimlake.functions import surrogate_key, surrogate_key_sql, year_of
 from claimlake.operators.joins import lookup
 from claimlake.sources.manifest import ENROLMENT_YEARS
 
@@ -27,6 +27,10 @@ CLAIM_COLUMNS = (
     "total_patient_cost",
     "primary_diagnosis_code",
 )
+PHYSICIAN_COLUMNS = ("attending_physician_npi", "operating_physician_npi", "provider_physician_npi")
+
+# All that the marts take from the staged claims.
+INPUT_COLUMNS = (*CLAIM_COLUMNS, "length_of_stay_days", *PHYSICIAN_COLUMNS)
 
 
 def in_period(day: str = "claims_start_date") -> Column:
@@ -34,21 +38,20 @@ def in_period(day: str = "claims_start_date") -> Column:
 
     A filter parses a raw date again for each mention of it, so this mentions the day once.
     """
-    return F.year(day).isin(*ENROLMENT_YEARS)
+    return F.expr(f"year({day}) IN ({', '.join(map(str, ENROLMENT_YEARS))})")
 
 
 def period_claims(inpatient: DataFrame, carrier: DataFrame, *extra_columns: str) -> DataFrame:
     """Staged hospital and physician claims that start in the reporting period, stacked on the columns they share."""
     shared = (*CLAIM_COLUMNS, *extra_columns)
-    no_stay = F.lit(0).cast("long").alias("length_of_stay_days")
-    hospital = inpatient.select(*shared, F.lit(INPATIENT_CATEGORY).alias("claim_category"), "length_of_stay_days")
-    physician = carrier.select(*shared, F.lit(CARRIER_CATEGORY).alias("claim_category"), no_stay)
+    hospital = inpatient.selectExpr(*shared, f"'{INPATIENT_CATEGORY}' AS claim_category", "length_of_stay_days")
+    physician = carrier.selectExpr(*shared, f"'{CARRIER_CATEGORY}' AS claim_category", "0L AS length_of_stay_days")
     return hospital.unionByName(physician).where(in_period())
 
 
 def describe_diagnoses(claims: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the primary diagnosis's description. A code listed twice repeats the claim, which the fact's tests report."""
-    listed = codes.select("icd9_code", "description").toDF("primary_diagnosis_code", "primary_diagnosis_description")
+    listed = codes.selectExpr("icd9_code AS primary_diagnosis_code", "description AS primary_diagnosis_description")
     return claims.join(listed, "primary_diagnosis_code", "left")
 
 
@@ -59,14 +62,14 @@ def claims_fact(inpatient: DataFrame, carrier: DataFrame, beneficiaries: DataFra
     """
     # The patient join is the one that shuffles, so it comes before descriptions and keys widen the rows.
     claims = lookup(period_claims(inpatient, carrier), beneficiaries, "patient_id")
-    return describe_diagnoses(claims, codes).select(
-        surrogate_key("claim_id", "claim_category", "segment").alias("medical_claim_pk"),
+    return describe_diagnoses(claims, codes).selectExpr(
+        f"{surrogate_key_sql('claim_id', 'claim_category', 'segment')} AS medical_claim_pk",
         *CLAIM_COLUMNS,
         "claim_category",
         "length_of_stay_days",
         # The age reached in the claim's calendar year, not the number of birthdays passed.
-        (year_of("claims_start_date") - year_of("birth_date")).alias("patient_age_at_claim"),
-        (F.col("payment_amt") + F.col("total_patient_cost")).alias("total_gross_claim_amt"),
+        "bigint(year(claims_start_date) - year(birth_date)) AS patient_age_at_claim",
+        "payment_amt + total_patient_cost AS total_gross_claim_amt",
         "primary_diagnosis_description",
         "birth_date",
         "gender",

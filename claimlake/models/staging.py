@@ -5,6 +5,8 @@ steps can see and count such faults. A catalog view can only be made from SQL, s
 as SQL, once, and serve a view, a DataFrame and a stream alike.
 """
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from claimlake.sources.manifest import CARRIER_A, SERVICE_LINE_FIELDS, SERVICE_L
 
 PATIENT_ATTRIBUTES = ("birth_date", "death_date", "gender", "vital_status", "state_code")
 
+# The staged columns that tell which source a row came from. They need a ``file_year`` on the raw rows.
+SOURCE_LABELS = ("snapshot_year", "snapshot_batch")
+
 # An aggregate that picks one of a patient's snapshots, whole and whatever order they arrive in: that of the latest
 # year, and among several of that year the first in ascending order of the attributes, with nulls last.
 LATEST_SNAPSHOT_SQL = "min_by(struct({}, snapshot_year), struct(-int(snapshot_year), {}))".format(
@@ -96,9 +101,10 @@ def _carrier_columns(strict: bool) -> dict[str, str]:
 _COLUMNS = {"beneficiary": _beneficiary_columns, "inpatient": _inpatient_columns, "carrier": _carrier_columns}
 
 
-def staged_columns(source: Source, strict_dates: bool = False) -> list[str]:
-    """The select list that stages raw rows with a ``file_year``. A bad date is null, or an error if strict."""
-    return [f"{value} AS {name}" for name, value in _COLUMNS[source.file_type](strict_dates).items()]
+def staged_columns(source: Source, strict_dates: bool = False, only: Collection[str] = ()) -> list[str]:
+    """The select list of all or ``only`` some staged columns. A bad date is null, or an error if strict."""
+    columns = _COLUMNS[source.file_type](strict_dates)
+    return [f"{value} AS {name}" for name, value in columns.items() if not only or name in only]
 
 
 def has_ids(source: Source) -> str:
@@ -106,9 +112,9 @@ def has_ids(source: Source) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in source.id_columns)
 
 
-def stage(raw: DataFrame, source: Source, *raw_columns: str) -> DataFrame:
+def stage(raw: DataFrame, source: Source, only: Collection[str] = (), raw_columns: Sequence[str] = ()) -> DataFrame:
     """Stage a batch or a stream of raw rows of the source's type. Any ``raw_columns`` are carried along as they are."""
-    return raw.where(has_ids(source)).selectExpr(*staged_columns(source), *raw_columns)
+    return raw.where(has_ids(source)).selectExpr(*staged_columns(source, only=only), *raw_columns)
 
 
 def latest_snapshot() -> Column:

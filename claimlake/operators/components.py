@@ -1,15 +1,23 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, *In-database connected component
 analysis*, 2020).
 
-Every node merges into the neighbour, or itself, with the smallest hash. That shrinks the graph by a constant factor
-in expectation whatever its shape, so even a long chain takes a logarithmic number of passes, and a node with very
-many links is only ever aggregated or looked up.
+Every node merges into the node of smallest hash among those that some task sees it connected to, which include its
+neighbours and itself. That shrinks the graph by a constant factor in expectation whatever its shape, so even a long
+chain takes a logarithmic number of passes, and fewer the more of the graph each task holds. A node with very many
+links is only ever aggregated or looked up.
 
-Links are undirected rows of ``a`` and ``b``. A labelling has one row per ``node``, with its ``label``.
+Links are undirected rows of 64-bit ids ``a`` and ``b``. A labelling has one row per ``node``, with its ``label``.
 """
 
-from itertools import count
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import count, islice
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +25,12 @@ from claimlake.functions import explode_rows, record
 from claimlake.operators.joins import lookup
 from claimlake.session import materialize
 
+# A task connects this many Arrow batches of links at a time: two million links, with Spark's default batch size.
+BATCHES_AT_A_TIME = 200
+
+# The two functions that run in tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each linked ``node``: its component's smallest node (``label``) and ``size``.
@@ -37,18 +51,39 @@ def component_labels(links: DataFrame) -> DataFrame:
             break
 
     # Composing from the last and smallest contraction touches each one once.
-    labels = contractions.pop()
-    while contractions:
-        labels = follow(contractions.pop(), labels)
-    return materialize(labels, "components")
+    *earlier, labels = contractions
+    for contraction in reversed(earlier):
+        labels = follow(contraction, labels)
+    return materialize(labels, "components") if earlier else labels
 
 
 def _contraction(links: DataFrame, salt: int) -> DataFrame:
     """The node that each node merges into. Each pass has its own salt, so no numbering is bad for all of them."""
-    own_hash, neighbour_hash = (F.xxhash64(end, F.lit(salt)) for end in ("node", "neighbour"))
-    lower_end = F.when(own_hash <= neighbour_hash, F.col("node")).otherwise(F.col("neighbour"))
-    lowest = F.min_by(lower_end, F.least(own_hash, neighbour_hash))
-    return both_directions(links).groupBy("node").agg(lowest.alias("label"))
+    offers = links.mapInArrow(partial(_connect, salt=salt), "node long, label long, hash long")
+    return offers.groupBy("node").agg(F.min_by("label", "hash").alias("label"))
+
+
+def _connect(batches: Iterator[pa.RecordBatch], salt: int) -> Iterator[pa.RecordBatch]:
+    """Offer each node of a task's links the node of smallest hash that those links connect it to."""
+    while held := list(islice(batches, BATCHES_AT_A_TIME)):
+        ends = np.concatenate([batch[side].to_numpy() for side in ("a", "b") for batch in held])
+        # The hash is one-to-one, so numbering the hashes numbers the nodes.
+        hashed = pd.util.hash_array(ends ^ salt).view(np.int64)
+        hashes, first_seen, numbers = np.unique(hashed, return_index=True, return_inverse=True)
+        nodes, lowest = ends[first_seen], _lowest_connected(numbers.reshape(2, -1), len(hashes))
+        yield pa.record_batch({"node": nodes, "label": nodes[lowest], "hash": hashes[lowest]})
+
+
+def _lowest_connected(pairs: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node number, the lowest one that the columns of ``pairs`` connect it to."""
+    lowest = np.arange(node_count)
+    while pairs.size:
+        np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        pairs = lowest[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    return lowest
 
 
 def both_directions(links: DataFrame) -> DataFrame:

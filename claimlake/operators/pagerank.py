@@ -1,22 +1,27 @@
 """Weighted PageRank with a fixed number of iterations, over links that may come in dense bundles.
 
-A *bundle* links each of its senders to each of its receivers but itself, with weight 1. Its links are never
-listed: the senders' scores are added up once and handed to every receiver, at a cost linear in the bundle's size.
-
-Nodes without outgoing links spread their score evenly over all nodes. To avoid a separate job per iteration for
-that sum, it is carried by one extra node, the *pool*, whose id is null: whatever flows into such a node flows into
-the pool as well, and the pool has a link to every node.
+Scores move along stored *flows* between numbered *places*, by one join and one aggregation per hop. Each node has a
+place, and there are two more kinds:
+
+* A *bundle* links each of its senders to each of its receivers but itself, with weight 1. Its links are never
+  listed: one hop adds up the senders' scores in the bundle's place and the next hands the sum to every receiver,
+  at a cost linear in the bundle's size.
+* Nodes without outgoing links spread their score evenly over all nodes. To avoid a separate job per iteration for
+  that sum, whatever flows into such a node flows into the *pool* as well, and the pool flows to every node.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import lookup, lookup_null_safe, union_padded
+from claimlake.operators.joins import lookup, union_all, union_padded
 from claimlake.session import materialize
 
-ITERATIONS_PER_JOB = 5
+HOPS_PER_JOB = 5
+
+# Nodes have the places from 0 up, and bundles those below the pool's.
+POOL = -1
 
 
 @dataclass(frozen=True)
@@ -35,83 +40,90 @@ def pagerank(
     ``nodes`` lists every node at least once. ``links`` holds ``source``, ``target`` and ``weight``; it is read
     more than once, so it should be stored.
     """
-    if bundles:
-        links = links.unionByName(_cancel_self_links(bundles))
-    weights = materialize(_node_weights(nodes, links, bundles), "node-weights")
-    even_score = 1 / max(weights.count(), 1)
-
-    flows = _link_flows(links, weights, damping, even_score)
-    if bundles:
-        senders = lookup(bundles.senders, weights, "node").where(F.col("weight_out") > 0)
-        senders = materialize(senders.select("bundle", F.col("node").alias("source"), "weight_out"), "senders")
-        whole_bundle = bundles.receivers.withColumns({"share": F.lit(damping), "base": F.lit(0.0)})
-        bundle_flows = _store_flows(whole_bundle, "bundle", weights)
-
-    scores = _even_scores(weights, even_score)
+    members = materialize(_members(bundles), "bundle-members") if bundles else None
+    if members is not None:
+        links = links.unionByName(_cancel_self_links(members))
+    places = materialize(_node_places(nodes, links, members), "node-places")
+    even_score = 1 / max(places.count(), 1)
+
+    into_nodes = [
+        _along_links(links, places, damping),
+        places.select("node", *_flow(POOL, share=damping * even_score, base=(1 - damping) * even_score)),
+    ]
+    hops = []
+    if members is not None:
+        hops.append(materialize(_into_bundles(members, places), "flows"))
+        into_nodes.append(members.where("receives").select("node", *_flow(F.col("bundle_place"), share=damping)))
+    hops.append(materialize(_into_places(union_all(into_nodes), places), "flows"))
+
+    first_scores = places.select(_receiving_places().alias("source"))
+    scores = first_scores.groupBy("source").agg((F.count("*") * even_score).alias("score"))
     # In a graph without dead ends nothing flows into the pool, which then has no score.
-    new_score = F.sum(F.col("share") * F.coalesce("score", F.lit(0.0)) + F.col("base")).alias("score")
-    for iteration in range(1, iterations + 1):
-        received = lookup_null_safe(flows, scores, ["source"]).drop("source")
-        if bundles:
-            sent = lookup(senders, scores, "source")
-            bundled = sent.groupBy("bundle").agg(F.sum(F.col("score") / F.col("weight_out")).alias("score"))
-            received = received.unionByName(lookup(bundle_flows, bundled, "bundle").drop("bundle"))
-        scores = received.groupBy(F.col("target").alias("source")).agg(new_score)
-        # Within one job the flows are shuffled once and reused. With bundles the scores are read twice per iteration.
-        if bundles or iteration % ITERATIONS_PER_JOB == 0:
+    received = F.expr("sum(share * coalesce(score, 0) + base) AS score")
+    for number, flows in enumerate(hops * iterations, start=1):
+        scores = lookup(flows, scores, "source").groupBy("target").agg(received).toDF("source", "score")
+        # Within one job the flows are shuffled at most once.
+        if number % HOPS_PER_JOB == 0:
             scores = materialize(scores, "scores")
-    return weights.join(scores.withColumnRenamed("source", "node"), "node")
+    return places.join(scores.withColumnRenamed("source", "place"), "place").drop("place")
 
 
-def _cancel_self_links(bundles: Bundles) -> DataFrame:
+def _members(bundles: Bundles) -> DataFrame:
+    """One row per bundle and node, who ``sends``, ``receives`` or both, with the bundle's place and its two sizes."""
+    sides = [bundles.senders.withColumn("sends", F.lit(True)), bundles.receivers.withColumn("receives", F.lit(True))]
+    roles = union_padded(sides).fillna(False)
+    sizes = roles.groupBy("bundle").agg(F.count_if("sends").alias("senders"), F.count_if("receives").alias("receivers"))
+    placed = materialize(sizes.withColumn("bundle_place", POOL - 1 - F.monotonically_increasing_id()), "bundles")
+    members = roles.groupBy("bundle", "node").agg(*(F.bool_or(role).alias(role) for role in ("sends", "receives")))
+    return lookup(members, placed, "bundle").drop("bundle")
+
+
+def _cancel_self_links(members: DataFrame) -> DataFrame:
     """A bundle would link a node on both of its sides to itself. These negative links take that back."""
-    on_both_sides = bundles.senders.join(bundles.receivers, ["bundle", "node"]).groupBy("node").count()
+    on_both_sides = members.where("sends AND receives").groupBy("node").count()
     return on_both_sides.select("node", "node", -F.col("count")).toDF("source", "target", "weight")
 
 
-def _node_weights(nodes: DataFrame, links: DataFrame, bundles: Bundles | None) -> DataFrame:
+def _node_places(nodes: DataFrame, links: DataFrame, members: DataFrame | None) -> DataFrame:
     parts = [
         nodes.select("node"),
         links.select("target", "weight").toDF("node", "weight_in"),
         links.select("source", "weight").toDF("node", "weight_out"),
     ]
-    if bundles:
-        sender_counts = bundles.senders.groupBy("bundle").agg(F.count("*").alias("weight_in"))
-        receiver_counts = bundles.receivers.groupBy("bundle").agg(F.count("*").alias("weight_out"))
-        parts.append(lookup(bundles.receivers, sender_counts, "bundle").drop("bundle"))
-        parts.append(lookup(bundles.senders, receiver_counts, "bundle").drop("bundle"))
+    if members is not None:
+        weights = "if(receives, senders, 0) AS weight_in", "if(sends, receivers, 0) AS weight_out"
+        parts.append(members.selectExpr("node", *weights))
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("weight_in", "weight_out"))
-    return union_padded(parts).groupBy("node").agg(*sums)
+    return union_padded(parts).groupBy("node").agg(*sums).withColumn("place", F.monotonically_increasing_id())
 
 
-def _even_scores(weights: DataFrame, even_score: float) -> DataFrame:
-    nodes = weights.select(F.col("node").alias("source"), F.lit(even_score).alias("score"))
-    pool = weights.agg((F.count_if(F.col("weight_out") == 0) * even_score).alias("score"))
-    return union_padded([nodes, pool])
+def _flow(source: Column | int, share: Column | float, base: float = 0.0) -> list[Column]:
+    """A flow brings its target ``share`` times the score of the place ``source``, plus ``base``."""
+    return [F.lit(source).cast("long").alias("source"), F.lit(share).alias("share"), F.lit(base).alias("base")]
 
 
-def _link_flows(links: DataFrame, weights: DataFrame, damping: float, even_score: float) -> DataFrame:
-    """The flows along the links, and from the pool to every node. The latter also bring the undamped ``base``."""
-    source_weights = weights.select(F.col("node").alias("source"), "weight_out")
-    along_links = lookup(links, source_weights, "source").select(
-        "source",
-        F.col("target").alias("node"),
-        (damping * F.coalesce(F.try_divide("weight", "weight_out"), F.lit(0.0))).alias("share"),
-        F.lit(0.0).alias("base"),
-    )
-    from_pool = weights.select(
-        "node", F.lit(damping * even_score).alias("share"), F.lit((1 - damping) * even_score).alias("base")
-    )
-    return _store_flows(union_padded([along_links, from_pool]), "source", weights)
+def _along_links(links: DataFrame, places: DataFrame, damping: float) -> DataFrame:
+    share = damping * F.coalesce(F.try_divide("weight", "weight_out"), F.lit(0.0))
+    from_places = lookup(links.withColumnRenamed("source", "node"), places, "node")
+    return from_places.select(F.col("target").alias("node"), *_flow(F.col("place"), share))
 
 
-def _store_flows(flows: DataFrame, origin: str, weights: DataFrame) -> DataFrame:
-    """Store flows of ``share`` times the origin's score plus ``base``, with those into dead ends copied to the pool."""
-    targets = F.when(F.col("weight_out") == 0, F.array("node", F.lit(None))).otherwise(F.array("node"))
-    summed = (
-        lookup(flows, weights, "node")
-        .withColumn("target", F.explode(targets))
-        .groupBy(origin, "target")
-        .agg(F.sum("share").alias("share"), F.sum("base").alias("base"))
+def _into_bundles(members: DataFrame, places: DataFrame) -> DataFrame:
+    """The hop that fills the bundles, during which the nodes and the pool keep what they have."""
+    senders = lookup(members.where("sends"), places, "node").where(F.col("weight_out") > 0)
+    keepers = places.select(_receiving_places().alias("target")).distinct()
+    return union_all(
+        [
+            senders.select(F.col("bundle_place").alias("target"), *_flow(F.col("place"), 1 / F.col("weight_out"))),
+            keepers.select("target", *_flow(F.col("target"), share=1.0)),
+        ]
     )
-    return materialize(summed, "flows")
+
+
+def _into_places(into_nodes: DataFrame, places: DataFrame) -> DataFrame:
+    return lookup(into_nodes, places, "node").select(_receiving_places().alias("target"), "source", "share", "base")
+
+
+def _receiving_places() -> Column:
+    """One row for a node's own place, and one for the pool if the node is a dead end."""
+    return F.expr(f"explode_outer(if(weight_out = 0, array(place, {POOL}), array(place)))")

@@ -10,7 +10,7 @@ from claimlake.models import marts, staging
 from claimlake.operators.joins import union_all
 from claimlake.plans.stored_fact import fact_table, with_month
 from claimlake.quality.checks import FACT_TESTS, run_tests
-from claimlake.session import map_concurrently
+from claimlake.session import map_concurrently, materialize
 from claimlake.sources.lake import BRONZE, GOLD, SILVER, Lake
 from claimlake.sources.manifest import BENEFICIARY_SOURCES, CARRIER_SOURCES, INPATIENT, SOURCES, Source
 from claimlake.sources.published import PublishedTable, Version
@@ -73,11 +73,20 @@ def mart_table(lake: Lake, name: str) -> PublishedTable:
     return fact_table(lake.spark, location) if name == FACT else PublishedTable(lake.spark, location)
 
 
-def write_marts(lake: Lake) -> dict[str, Version]:
-    """Write a new version of every mart from the staging views. Readers keep seeing the old ones."""
-    inpatient, carrier, beneficiaries = (
-        lake.read(SILVER, view) for view in ("stg_inpatient", "stg_carrier", "stg_beneficiaries")
-    )
+def write_marts(lake: Lake, parse_once: bool = False) -> dict[str, Version]:
+    """Write a new version of every mart from the staging views. Readers keep seeing the old ones.
+
+    Two marts read the claims. Where those are text, ``parse_once`` first sets the columns they need aside as Parquet.
+    """
+
+    def staged(view: str) -> DataFrame:
+        rows = lake.read(SILVER, view)
+        if not parse_once or view == "stg_beneficiaries":
+            return rows
+        return materialize(rows.select([name for name in rows.columns if name in marts.INPUT_COLUMNS]), view)
+
+    views = ("stg_inpatient", "stg_carrier", "stg_beneficiaries")
+    inpatient, carrier, beneficiaries = map_concurrently(lake.spark, staged, views)
     rows = {
         "dim_date": marts.date_dimension(lake.spark),
         "dim_providers": marts.provider_dimension(inpatient, carrier),

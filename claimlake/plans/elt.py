@@ -7,13 +7,14 @@ by running it again, and lands no file twice.
 import logging
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.plans import build
 from claimlake.quality.deliveries import incomplete_samples
-from claimlake.sources.bronze import file_headers, register_csv_sources
+from claimlake.sources.bronze import landed_files, register_csv_sources
 from claimlake.sources.code_list import read_code_list, store_code_list
+from claimlake.sources.fetching import fetch_missing, read_addresses
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.landing import land_archives, receipts_table
 from claimlake.sources.manifest import SOURCES
@@ -29,6 +30,8 @@ RETRIES = 1
 def run_elt(
     source: str,
     target: Lake,
+    *,
+    addresses: str | None = None,
     code_list: str | None = None,
     strict_dates: bool = False,
     file_types: Collection[str] | None = None,
@@ -36,25 +39,21 @@ def run_elt(
 ) -> None:
     """Bring the lake ``target`` up to date with the archives in the folder ``source``.
 
-    The diagnosis codes come from the delimited file ``code_list``, or else from the table in ``source``. To run
-    the job in parts, land only some ``file_types`` or name the step to ``stop_after``. Samples that lack a source
-    are listed in the bronze table ``held_back_samples``, and the tests' outcome in the gold table ``test_results``.
+    With a CSV file of ``addresses``, the archives that the lake still lacks are first fetched into ``source``. The
+    diagnosis codes come from the delimited file ``code_list``, or else from the table in ``source``. To run the
+    job in parts, land only some ``file_types`` or name the step to ``stop_after``. Samples that lack a source are
+    listed in the bronze table ``held_back_samples``, and the tests' outcome in the gold table ``test_results``.
     """
     if stop_after not in STEPS:
         raise ValueError(f"The steps are {', '.join(STEPS)}, not {stop_after!r}.")
-    spark = target.spark
-    archives = read_table(spark, source, ARCHIVES)
-    if file_types is not None:
-        archives = archives.where(archives.file_type.isin(list(file_types)))
-    codes = read_code_list(spark, code_list) if code_list else read_table(spark, source, DIAGNOSIS_CODES)
 
     written = {}
     actions = {
-        "land": lambda: land_archives(target, archives),
+        "land": lambda: land(source, target, addresses, file_types),
         "register": lambda: register_complete_samples(target),
-        "load_codes": lambda: store_code_list(target, codes),
+        "load_codes": lambda: load_codes(source, target, code_list),
         "stage": lambda: build.create_staging_views(target, strict_dates),
-        "write_marts": lambda: written.update(build.write_marts(target)),
+        "write_marts": lambda: written.update(build.write_marts(target, parse_once=True)),
         "publish_marts": lambda: build.publish_marts(target, written),
         "test": lambda: build.check_marts(target),
     }
@@ -75,10 +74,30 @@ def run_step(name: str, action: Callable[[], object], retries: int = RETRIES) ->
             logger.warning("Step %s failed and is run again", name, exc_info=True)
 
 
+def land(source: str, lake: Lake, addresses: str | None = None, file_types: Collection[str] | None = None) -> None:
+    """Land the archives in ``source``, after fetching any ``addresses``. One that brings no file is tried again."""
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if file_types is None else rows.where(F.col("file_type").isin(list(file_types)))
+
+    for _ in range(1 + RETRIES):
+        fetched = fetch_missing(lake, chosen(read_addresses(lake.spark, addresses)), source) if addresses else 0
+        land_archives(lake, chosen(read_table(lake.spark, source, ARCHIVES)))
+        if not fetched:
+            return
+
+
 def register_complete_samples(lake: Lake) -> None:
     """Register the raw tables over the samples that have all six files, and report the samples held back."""
-    # A file is named after its sample, so the window holds at most one row per source.
-    files = file_headers(lake).withColumn("sample_files", F.count("*").over(Window.partitionBy("file_name")))
+    receipts = receipts_table(lake).read()
+    # The window holds at most one row per source.
+    files = landed_files(receipts).withColumn("sample_files", F.count("*").over(Window.partitionBy("sample_no")))
     register_csv_sources(lake, files.where(F.col("sample_files") == len(SOURCES)).drop("sample_files"))
-    if count := lake.store(BRONZE, HELD_BACK, incomplete_samples(receipts_table(lake).read())).count():
+    if count := lake.store(BRONZE, HELD_BACK, incomplete_samples(receipts)).count():
         logger.warning("%d samples lack a source and are held back; see %s", count, lake.name(BRONZE, HELD_BACK))
+
+
+def load_codes(source: str, lake: Lake, code_list: str | None = None) -> None:
+    """Store the diagnosis codes of the delimited file ``code_list``, or else those of the table in ``source``."""
+    spark = lake.spark
+    store_code_list(lake, read_code_list(spark, code_list) if code_list else read_table(spark, source, DIAGNOSIS_CODES))

@@ -54,7 +54,7 @@ def backfill_months(table: PublishedTable, data: ClaimsDataset, first: date, las
     chosen = months(first, last)
     if chosen:
         last_day = last.replace(day=monthrange(last.year, last.month)[1])
-        table.replace(with_month(data.starting_between(chosen[0], last_day).fact), partitions=chosen)
+        table.replace(with_month(data.starting_between(chosen[0], last_day).computed_fact), partitions=chosen)
     return chosen
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.operators.joins import lookup
-from claimlake.session import materialize
-from claimlake.sources.bronze import file_headers, read_fields, read_records
+from claimlake.sources.bronze import count_records, landed_files, read_fields
 from claimlake.sources.lake import Lake
 from claimlake.sources.landing import FILE_KEY, attempt_order, is_landed, is_usable, known_sources
 from claimlake.sources.manifest import SOURCES
@@ -49,10 +48,8 @@ def incomplete_samples(receipts: DataFrame) -> DataFrame:
 
 def manifest_status(lake: Lake, receipts: DataFrame) -> DataFrame:
     """Six rows per sample: each source's attempts, the archive that landed and its data rows, and whether all did."""
-    records = read_records(lake, _landed_files(lake, receipts))
-    row_counts = records.groupBy("archive_id").agg(F.count("*").alias("records"))
     fetched = (
-        receipts.join(row_counts, "archive_id", "left")
+        receipts.join(count_records(lake, landed_files(receipts)), "archive_id", "left")
         .groupBy(FILE_KEY)
         .agg(
             F.count("*").alias("attempt_count"),
@@ -77,7 +74,7 @@ def detect_schemas(lake: Lake, receipts: DataFrame) -> DataFrame:
     ``loses_zeros`` warns of codes such as '0389' that only look like numbers. It is the reason why the bronze
     tables use declared types rather than detected ones.
     """
-    files, value = _landed_files(lake, receipts), F.col("value")
+    files, value = landed_files(receipts), F.col("value")
     whole, decimal, text = range(len(TYPES))
     narrowest = F.when(value.rlike(WHOLE_NUMBER), whole).when(value.rlike(DECIMAL_NUMBER), decimal).otherwise(text)
     values = (
@@ -104,7 +101,7 @@ def detect_schemas(lake: Lake, receipts: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(lake: Lake, receipts: DataFrame) -> DataFrame:
+def schema_drift(receipts: DataFrame) -> DataFrame:
     """Each landed file's header against its source's declared columns.
 
     The bronze tables quietly read a missing column as null and pass over an extra one; this is where that shows.
@@ -115,7 +112,7 @@ def schema_drift(lake: Lake, receipts: DataFrame) -> DataFrame:
     missing, extra = F.array_except("declared", "lower_names"), F.array_except("lower_names", "declared")
     as_found, as_declared = F.array_intersect("lower_names", "declared"), F.array_intersect("declared", "lower_names")
     return (
-        _landed_files(lake, receipts)
+        landed_files(receipts)
         .withColumn("declared", declared)
         .select(
             "archive_id",
@@ -147,8 +144,3 @@ def changed_refetches(receipts: DataFrame) -> DataFrame:
         .groupBy(*FILE_KEY, "landed_archive_id")
         .agg(F.sum("attempts").alias("changed_attempts"), F.max("latest")["archive_id"].alias("latest_archive_id"))
     )
-
-
-def _landed_files(lake: Lake, receipts: DataFrame) -> DataFrame:
-    landed = receipts.where(is_landed()).select("archive_id", F.col("target_path").alias("file_path"))
-    return materialize(file_headers(lake).join(landed, "file_path"), "landed-files")

@@ -41,7 +41,7 @@ def quarantine_raw_rows(spark: SparkSession, data: ClaimsDataset, target: str) -
     """Split all six raw tables below ``target``, and list each fault of the quarantined rows."""
 
     def faults_of(source: Source) -> DataFrame:
-        validated = split_rows(data.raw(source).drop("file_year"), source, target)
+        validated = split_rows(data.raw(source), source, target)
         claim_id = F.col("clm_id") if "clm_id" in source.columns else F.lit(None)
         return validated.where(F.col("verdict") == QUARANTINED).select(
             F.lit(source.table).alias("source_table"),

@@ -1,5 +1,6 @@
 """Ready-to-run queries: each takes a session and a folder of input tables, and returns a DataFrame.
 
+Models and reports also take a ``ClaimsDataset`` in place of the folder, such as that of a lake with its stored fact.
 A query that stores something does so in a new place in the session's shared folder. The folder ``sql`` states the
 results of most queries once more in plain DuckDB SQL, with no thought for scale; the tests compare the two.
 """

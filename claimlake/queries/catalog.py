@@ -7,26 +7,40 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from claimlake.queries import dashboard, jobs, models, patients, predictions, providers, quality, spending, streams
+from claimlake.queries import (
+    dashboard,
+    deliveries,
+    jobs,
+    models,
+    patients,
+    predictions,
+    providers,
+    quality,
+    spending,
+    streams,
+)
 
 Query = Callable[..., DataFrame]
 
-MODULES = (jobs, models, quality, dashboard, spending, patients, providers, predictions, streams)
+# The queries of these modules take any dataset in place of a folder.
+REPORT_MODULES = (models, quality, dashboard, spending, patients, providers, predictions)
+MODULES = (jobs, deliveries, *REPORT_MODULES, streams)
 
 SQL_FOLDER = files("claimlake.queries") / "sql"
 
 
-def queries_of(module: ModuleType) -> dict[str, Query]:
-    """The public functions that a query module defines."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that some query modules define."""
     return {
         name: function
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
 def all_queries() -> dict[str, Query]:
-    return {name: query for module in MODULES for name, query in queries_of(module).items()}
+    return queries_of(*MODULES)
 
 
 def has_plain_sql(name: str) -> bool:

@@ -3,59 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import dashboard, estimates
-from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.dataset import Claims, dataset
 
 
-def spend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+def spend_by_state(spark: SparkSession, claims: Claims) -> DataFrame:
     """Total insurer payment per state."""
-    return dashboard.spend_by_state(ClaimsDataset.from_parquet(spark, folder).fact)
+    return dashboard.spend_by_state(dataset(spark, claims).fact)
 
 
-def cost_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+def cost_by_diagnosis(spark: SparkSession, claims: Claims) -> DataFrame:
     """Mean insurer payment per primary diagnosis."""
-    return dashboard.cost_by_diagnosis(ClaimsDataset.from_parquet(spark, folder).fact)
+    return dashboard.cost_by_diagnosis(dataset(spark, claims).fact)
 
 
-def top_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+def top_diagnoses(spark: SparkSession, claims: Claims) -> DataFrame:
     """The twenty diagnoses with the highest mean payment."""
-    return dashboard.top_diagnoses(ClaimsDataset.from_parquet(spark, folder).fact)
+    return dashboard.top_diagnoses(dataset(spark, claims).fact)
 
 
-def patient_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+def patient_cost_trend(spark: SparkSession, claims: Claims) -> DataFrame:
     """Patients' out-of-pocket cost month by month."""
-    return dashboard.patient_cost_trend(ClaimsDataset.from_parquet(spark, folder).fact)
+    return dashboard.patient_cost_trend(dataset(spark, claims).fact)
 
 
-def age_vs_cost(spark: SparkSession, folder: str) -> DataFrame:
+def age_vs_cost(spark: SparkSession, claims: Claims) -> DataFrame:
     """The points of the scatter plot of patient age against out-of-pocket cost."""
-    return dashboard.age_vs_cost(ClaimsDataset.from_parquet(spark, folder).fact)
+    return dashboard.age_vs_cost(dataset(spark, claims).fact)
 
 
-def age_band_profile(spark: SparkSession, folder: str) -> DataFrame:
+def age_band_profile(spark: SparkSession, claims: Claims) -> DataFrame:
     """Claims and out-of-pocket cost per five-year age band."""
-    return dashboard.age_band_profile(ClaimsDataset.from_parquet(spark, folder).fact)
+    return dashboard.age_band_profile(dataset(spark, claims).fact)
 
 
-def age_cost_scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
+def age_cost_scatter_sample(spark: SparkSession, claims: Claims) -> DataFrame:
     """A repeatable, weighted sample of the scatter plot's points per claim category and age band."""
-    return dashboard.age_cost_sample(ClaimsDataset.from_parquet(spark, folder).fact)
+    return dashboard.age_cost_sample(dataset(spark, claims).fact)
 
 
-def age_cost_regression(spark: SparkSession, folder: str) -> DataFrame:
+def age_cost_regression(spark: SparkSession, claims: Claims) -> DataFrame:
     """The trend line of out-of-pocket cost on age, per claim category and gender."""
-    return dashboard.age_cost_regression(ClaimsDataset.from_parquet(spark, folder).fact)
+    return dashboard.age_cost_regression(dataset(spark, claims).fact)
 
 
-def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_patients(spark: SparkSession, claims: Claims) -> DataFrame:
     """Estimated distinct patients per state: by month, by year and overall."""
-    return estimates.distinct_patients(ClaimsDataset.from_parquet(spark, folder).fact)
+    return estimates.distinct_patients(dataset(spark, claims).fact)
 
 
-def approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_payment_quantiles(spark: SparkSession, claims: Claims) -> DataFrame:
     """The estimated quartiles and upper tail of payments per state and claim category."""
-    return estimates.payment_quantiles(ClaimsDataset.from_parquet(spark, folder).fact)
+    return estimates.payment_quantiles(dataset(spark, claims).fact)
 
 
-def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, claims: Claims) -> DataFrame:
     """The providers, patients, diagnoses and procedures that each account for 1% or more of physician claims."""
-    return estimates.heavy_hitters(ClaimsDataset.from_parquet(spark, folder).carrier)
+    return estimates.heavy_hitters(dataset(spark, claims).carrier)

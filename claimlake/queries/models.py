@@ -3,61 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.models import marts, members, stays
-from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.dataset import Claims, dataset
 from claimlake.plans.stored_fact import MONTH, store_fact
 from claimlake.session import scratch_path
 from claimlake.sources.published import PublishedTable
 
 
-def stg_beneficiary_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def stg_beneficiary_snapshots(spark: SparkSession, claims: Claims) -> DataFrame:
     """The three yearly enrolment files, renamed, typed and stacked."""
-    return ClaimsDataset.from_parquet(spark, folder).snapshots
+    return dataset(spark, claims).snapshots
 
 
-def stg_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
+def stg_beneficiaries(spark: SparkSession, claims: Claims) -> DataFrame:
     """The latest enrolment snapshot of each patient."""
-    return ClaimsDataset.from_parquet(spark, folder).beneficiaries
+    return dataset(spark, claims).beneficiaries
 
 
-def stg_inpatient(spark: SparkSession, folder: str) -> DataFrame:
+def stg_inpatient(spark: SparkSession, claims: Claims) -> DataFrame:
     """Hospital claims, renamed and typed, with what the patient owes."""
-    return ClaimsDataset.from_parquet(spark, folder).inpatient
+    return dataset(spark, claims).inpatient
 
 
-def stg_carrier(spark: SparkSession, folder: str) -> DataFrame:
+def stg_carrier(spark: SparkSession, claims: Claims) -> DataFrame:
     """Both batches of physician claims, renamed and typed by their first service line."""
-    return ClaimsDataset.from_parquet(spark, folder).carrier
+    return dataset(spark, claims).carrier
 
 
-def carrier_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
+def carrier_claim_lines(spark: SparkSession, claims: Claims) -> DataFrame:
     """Physician claims with one row per service line."""
-    return ClaimsDataset.from_parquet(spark, folder).carrier_lines
+    return dataset(spark, claims).carrier_lines
 
 
-def fct_medical_claims(spark: SparkSession, folder: str) -> DataFrame:
+def fct_medical_claims(spark: SparkSession, claims: Claims) -> DataFrame:
     """The claims fact, stored by month and read back."""
-    fact = ClaimsDataset.from_parquet(spark, folder).fact
+    fact = dataset(spark, claims).fact
     return store_fact(fact, scratch_path(spark, "fact")).read().drop(MONTH)
 
 
-def dim_providers(spark: SparkSession, folder: str) -> DataFrame:
+def dim_providers(spark: SparkSession, claims: Claims) -> DataFrame:
     """The provider dimension, stored and read back."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     table = PublishedTable(spark, scratch_path(spark, "providers"))
     table.replace(marts.provider_dimension(data.inpatient, data.carrier))
     return table.read()
 
 
-def member_years(spark: SparkSession, folder: str) -> DataFrame:
+def member_years(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each enrolled patient's year: attributes, cover, chronic conditions, claims and cost."""
-    return ClaimsDataset.from_parquet(spark, folder).member_years.drop("medical_months", "condition_bits")
+    return dataset(spark, claims).member_years.drop("medical_months", "condition_bits")
 
 
-def beneficiary_history(spark: SparkSession, folder: str) -> DataFrame:
+def beneficiary_history(spark: SparkSession, claims: Claims) -> DataFrame:
     """Every version of each patient's attributes, with the years in which it held."""
-    return members.beneficiary_history(ClaimsDataset.from_parquet(spark, folder).snapshots)
+    return members.beneficiary_history(dataset(spark, claims).snapshots)
 
 
-def inpatient_stays(spark: SparkSession, folder: str) -> DataFrame:
+def inpatient_stays(spark: SparkSession, claims: Claims) -> DataFrame:
     """Hospital claims merged into continuous stays."""
-    return stays.inpatient_stays(ClaimsDataset.from_parquet(spark, folder).inpatient)
+    return stays.inpatient_stays(dataset(spark, claims).inpatient)

@@ -3,58 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import diagnoses, patients
-from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.dataset import Claims, dataset
 from claimlake.sources.manifest import INPATIENT
-from claimlake.sources.tables import read_table
 
 
-def patient_cost_accumulator(spark: SparkSession, folder: str) -> DataFrame:
+def patient_cost_accumulator(spark: SparkSession, claims: Claims) -> DataFrame:
     """How each patient's out-of-pocket cost builds up through the year."""
-    return patients.cost_accumulator(ClaimsDataset.from_parquet(spark, folder).fact)
+    return patients.cost_accumulator(dataset(spark, claims).fact)
 
 
-def patient_cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def patient_cost_outliers(spark: SparkSession, claims: Claims) -> DataFrame:
     """The claims whose out-of-pocket cost is extreme for their age band and claim category."""
-    return patients.cost_outliers(ClaimsDataset.from_parquet(spark, folder).fact)
+    return patients.cost_outliers(dataset(spark, claims).fact)
 
 
-def chronic_condition_costs(spark: SparkSession, folder: str) -> DataFrame:
+def chronic_condition_costs(spark: SparkSession, claims: Claims) -> DataFrame:
     """The yearly cost of members with and without each chronic condition."""
-    return patients.chronic_condition_costs(ClaimsDataset.from_parquet(spark, folder).member_years)
+    return patients.chronic_condition_costs(dataset(spark, claims).member_years)
 
 
-def claims_after_death(spark: SparkSession, folder: str) -> DataFrame:
+def claims_after_death(spark: SparkSession, claims: Claims) -> DataFrame:
     """The claims that start after the patient's recorded death."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return patients.claims_after_death(data.fact, data.beneficiaries)
 
 
-def claims_without_cover(spark: SparkSession, folder: str) -> DataFrame:
+def claims_without_cover(spark: SparkSession, claims: Claims) -> DataFrame:
     """The payments made for patients in years in which they lacked the cover for them."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return patients.claims_without_cover(data.fact, data.enrolment_years)
 
 
-def enrollment_flow(spark: SparkSession, folder: str) -> DataFrame:
+def enrollment_flow(spark: SparkSession, claims: Claims) -> DataFrame:
     """Who joined, stayed, moved, died or left between consecutive years."""
-    return patients.enrollment_flow(ClaimsDataset.from_parquet(spark, folder).snapshots)
+    return patients.enrollment_flow(dataset(spark, claims).snapshots)
 
 
-def top_diagnoses_per_state(spark: SparkSession, folder: str) -> DataFrame:
+def top_diagnoses_per_state(spark: SparkSession, claims: Claims) -> DataFrame:
     """The five diagnoses that draw the most payment in each state."""
-    return diagnoses.top_diagnoses_per_state(ClaimsDataset.from_parquet(spark, folder).fact)
+    return diagnoses.top_diagnoses_per_state(dataset(spark, claims).fact)
 
 
-def diagnosis_spend_growth(spark: SparkSession, folder: str) -> DataFrame:
+def diagnosis_spend_growth(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each diagnosis's part in the change of spending from one year to the next."""
-    return diagnoses.diagnosis_spend_growth(ClaimsDataset.from_parquet(spark, folder).fact)
+    return diagnoses.diagnosis_spend_growth(dataset(spark, claims).fact)
 
 
-def diagnosis_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def diagnosis_pairs(spark: SparkSession, claims: Claims) -> DataFrame:
     """Primary diagnoses that occur in the same patients, and how much more often than by chance."""
-    return diagnoses.diagnosis_pairs(ClaimsDataset.from_parquet(spark, folder).fact)
+    return diagnoses.diagnosis_pairs(dataset(spark, claims).fact)
 
 
-def frequent_diagnosis_sets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_diagnosis_sets(spark: SparkSession, claims: Claims) -> DataFrame:
     """The combinations of diagnoses that often stand together on hospital claims."""
-    return diagnoses.frequent_diagnosis_sets(read_table(spark, folder, INPATIENT.table))
+    return diagnoses.frequent_diagnosis_sets(dataset(spark, claims).raw(INPATIENT))

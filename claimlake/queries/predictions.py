@@ -8,36 +8,36 @@ from claimlake.learning.forecast import forecast_patient_cost
 from claimlake.learning.member_cost import predict_next_year_cost
 from claimlake.learning.readmission import predict_readmissions, stay_features
 from claimlake.learning.segments import segment_members
-from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.dataset import Claims, dataset
 
 
-def next_year_cost_model(spark: SparkSession, folder: str) -> DataFrame:
+def next_year_cost_model(spark: SparkSession, claims: Claims) -> DataFrame:
     """The payments predicted for 2010 for each member of 2009, beside the actual ones."""
-    return predict_next_year_cost(ClaimsDataset.from_parquet(spark, folder).member_years)
+    return predict_next_year_cost(dataset(spark, claims).member_years)
 
 
-def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def readmission_risk_model(spark: SparkSession, claims: Claims) -> DataFrame:
     """The risk of readmission within 30 days for each hospital stay that ends in 2010."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return predict_readmissions(stay_features(data.inpatient, data.carrier, data.enrolment_years))
 
 
-def inpatient_payment_model(spark: SparkSession, folder: str) -> DataFrame:
+def inpatient_payment_model(spark: SparkSession, claims: Claims) -> DataFrame:
     """What each hospital claim of 2010 should have cost, beside what was paid."""
-    return predict_claim_payments(ClaimsDataset.from_parquet(spark, folder).inpatient)
+    return predict_claim_payments(dataset(spark, claims).inpatient)
 
 
-def patient_segments(spark: SparkSession, folder: str) -> DataFrame:
+def patient_segments(spark: SparkSession, claims: Claims) -> DataFrame:
     """Member years in six segments by age, illness, use of care and cost."""
-    return segment_members(ClaimsDataset.from_parquet(spark, folder).member_years)
+    return segment_members(dataset(spark, claims).member_years)
 
 
-def patient_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def patient_cost_forecast(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each state's out-of-pocket cost forecast for July to December 2010, beside what happened."""
-    return forecast_patient_cost(ClaimsDataset.from_parquet(spark, folder).fact)
+    return forecast_patient_cost(dataset(spark, claims).fact)
 
 
-def provider_billing_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def provider_billing_anomalies(spark: SparkSession, claims: Claims) -> DataFrame:
     """All providers, ranked for audit by how far their billing departs from the usual."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return rank_billing_anomalies(data.carrier_lines, data.inpatient)

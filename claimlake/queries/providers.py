@@ -3,69 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import hospitals, network, providers
-from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.dataset import Claims, dataset
 from claimlake.models.marts import provider_dimension
 from claimlake.models.stays import stay_spans
 
 
-def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def provider_scorecard(spark: SparkSession, claims: Claims) -> DataFrame:
     """Every provider's activity, reach and payments."""
-    return providers.provider_scorecard(ClaimsDataset.from_parquet(spark, folder).provider_roles)
+    return providers.provider_scorecard(dataset(spark, claims).provider_roles)
 
 
-def provider_peer_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def provider_peer_outliers(spark: SparkSession, claims: Claims) -> DataFrame:
     """The providers whose allowed charge for a procedure is at least twice their peers' median."""
-    return providers.peer_outliers(ClaimsDataset.from_parquet(spark, folder).carrier_lines)
+    return providers.peer_outliers(dataset(spark, claims).carrier_lines)
 
 
-def patient_provider_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def patient_provider_attribution(spark: SparkSession, claims: Claims) -> DataFrame:
     """The provider whom each patient saw most, year by year."""
-    return providers.patient_attribution(ClaimsDataset.from_parquet(spark, folder).carrier)
+    return providers.patient_attribution(dataset(spark, claims).carrier)
 
 
-def duplicate_billing(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_billing(spark: SparkSession, claims: Claims) -> DataFrame:
     """The services billed under more than one claim number."""
-    return providers.duplicate_billing(ClaimsDataset.from_parquet(spark, folder).carrier_lines)
+    return providers.duplicate_billing(dataset(spark, claims).carrier_lines)
 
 
-def provider_shared_patients(spark: SparkSession, folder: str) -> DataFrame:
+def provider_shared_patients(spark: SparkSession, claims: Claims) -> DataFrame:
     """The pairs of providers who treat three or more of the same patients."""
-    return network.shared_patients(ClaimsDataset.from_parquet(spark, folder).provider_roles)
+    return network.shared_patients(dataset(spark, claims).provider_roles)
 
 
-def provider_network_components(spark: SparkSession, folder: str) -> DataFrame:
+def provider_network_components(spark: SparkSession, claims: Claims) -> DataFrame:
     """The networks of providers that are connected by shared patients."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     everyone = provider_dimension(data.inpatient, data.carrier)
     return network.network_components(everyone, network.shared_patients(data.provider_roles))
 
 
-def provider_communities(spark: SparkSession, folder: str) -> DataFrame:
+def provider_communities(spark: SparkSession, claims: Claims) -> DataFrame:
     """The shared-patient network, split into tightly knit care communities."""
-    return network.care_communities(provider_shared_patients(spark, folder))
+    return network.care_communities(provider_shared_patients(spark, claims))
 
 
-def provider_referral_rank(spark: SparkSession, folder: str) -> DataFrame:
+def provider_referral_rank(spark: SparkSession, claims: Claims) -> DataFrame:
     """Providers ranked by how strongly patients flow to them from other providers."""
-    return network.referral_rank(ClaimsDataset.from_parquet(spark, folder).carrier)
+    return network.referral_rank(dataset(spark, claims).carrier)
 
 
-def hospital_drg_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+def hospital_drg_benchmark(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each hospital's payments and days of stay against its case mix."""
-    return hospitals.drg_benchmark(ClaimsDataset.from_parquet(spark, folder).inpatient)
+    return hospitals.drg_benchmark(dataset(spark, claims).inpatient)
 
 
-def hospital_bed_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+def hospital_bed_occupancy(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each hospital's monthly patient nights, with the mean and the peak number of patients in a night."""
-    return hospitals.bed_occupancy(ClaimsDataset.from_parquet(spark, folder).inpatient)
+    return hospitals.bed_occupancy(dataset(spark, claims).inpatient)
 
 
-def readmissions_30_day(spark: SparkSession, folder: str) -> DataFrame:
+def readmissions_30_day(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each hospital's yearly rate of readmission within 30 days."""
-    return hospitals.readmission_rates(stay_spans(ClaimsDataset.from_parquet(spark, folder).inpatient))
+    return hospitals.readmission_rates(stay_spans(dataset(spark, claims).inpatient))
 
 
-def stay_episode_costs(spark: SparkSession, folder: str) -> DataFrame:
+def stay_episode_costs(spark: SparkSession, claims: Claims) -> DataFrame:
     """The cost of each hospital stay with the physician claims during it and in the 30 days after."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return hospitals.episode_costs(stay_spans(data.inpatient), data.carrier)

@@ -2,89 +2,63 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.dataset import Claims, dataset
 from claimlake.models.marts import date_dimension
-from claimlake.quality import audits, checks, deliveries
+from claimlake.quality import audits, checks
 from claimlake.quality.quarantine import quarantine_raw_rows
 from claimlake.session import scratch_path
-from claimlake.sources.lake import Lake
-from claimlake.sources.landing import land_archives
-from claimlake.sources.tables import ARCHIVES, read_table
 
 
-def fact_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def fact_quality_report(spark: SparkSession, claims: Claims) -> DataFrame:
     """The outcome of each test declared on the claims fact."""
-    return checks.run_tests(ClaimsDataset.from_parquet(spark, folder).fact, checks.FACT_TESTS)
+    return checks.run_tests(dataset(spark, claims).fact, checks.FACT_TESTS)
 
 
-def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
+def dq_unique(spark: SparkSession, claims: Claims) -> DataFrame:
     """The fact keys that occur more than once."""
-    return checks.UNIQUE_CLAIM_KEY.failures(ClaimsDataset.from_parquet(spark, folder).fact)
+    return checks.UNIQUE_CLAIM_KEY.failures(dataset(spark, claims).fact)
 
 
-def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def dq_not_null(spark: SparkSession, claims: Claims) -> DataFrame:
     """How often each column of the fact is null."""
-    return checks.completeness(ClaimsDataset.from_parquet(spark, folder).fact)
+    return checks.completeness(dataset(spark, claims).fact)
 
 
-def dq_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
+def dq_accepted_range(spark: SparkSession, claims: Claims) -> DataFrame:
     """The fact rows whose payment is below the accepted range."""
-    failures = checks.PLAUSIBLE_PAYMENT.failures(ClaimsDataset.from_parquet(spark, folder).fact)
+    failures = checks.PLAUSIBLE_PAYMENT.failures(dataset(spark, claims).fact)
     return failures.select(
         "medical_claim_pk", "patient_id", "claim_id", "claim_category", "claims_start_date", "payment_amt"
     )
 
 
-def raw_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def raw_row_quarantine(spark: SparkSession, claims: Claims) -> DataFrame:
     """Split the raw tables into accepted and quarantined rows, and list every fault found."""
-    return quarantine_raw_rows(spark, ClaimsDataset.from_parquet(spark, folder), scratch_path(spark, "validated"))
+    return quarantine_raw_rows(spark, dataset(spark, claims), scratch_path(spark, "validated"))
 
 
-def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, claims: Claims) -> DataFrame:
     """What became of every raw claim row and dollar on the way to the fact."""
-    return audits.layer_reconciliation(ClaimsDataset.from_parquet(spark, folder))
+    return audits.layer_reconciliation(dataset(spark, claims))
 
 
-def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+def fact_orphan_keys(spark: SparkSession, claims: Claims) -> DataFrame:
     """The patients, diagnoses and dates in the fact that their lookup tables lack."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return audits.orphan_keys(data.fact, data.beneficiaries, data.codes, date_dimension(spark))
 
 
-def diagnosis_code_repair(spark: SparkSession, folder: str) -> DataFrame:
+def diagnosis_code_repair(spark: SparkSession, claims: Claims) -> DataFrame:
     """Unlisted primary diagnoses, with the listed code that each most likely means."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return audits.diagnosis_code_repair(data.inpatient, data.carrier, data.codes)
 
 
-def carrier_batch_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def carrier_batch_overlap(spark: SparkSession, claims: Claims) -> DataFrame:
     """The claims delivered in both physician batches, as plain repeats or as corrections."""
-    return audits.carrier_batch_overlap(ClaimsDataset.from_parquet(spark, folder).carrier)
+    return audits.carrier_batch_overlap(dataset(spark, claims).carrier)
 
 
-def carrier_first_line_undercount(spark: SparkSession, folder: str) -> DataFrame:
+def carrier_first_line_undercount(spark: SparkSession, claims: Claims) -> DataFrame:
     """Per month, the physician payment that counting only first service lines leaves out."""
-    return audits.first_line_undercount(ClaimsDataset.from_parquet(spark, folder).carrier_lines)
-
-
-def source_manifest_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the archives, and check each sample against the manifest of six sources."""
-    lake = Lake.scratch(spark)
-    return deliveries.manifest_status(lake, land_archives(lake, read_table(spark, folder, ARCHIVES)))
-
-
-def bronze_schema_autodetect(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the archives, and detect the column names and types of every landed file."""
-    lake = Lake.scratch(spark)
-    return deliveries.detect_schemas(lake, land_archives(lake, read_table(spark, folder, ARCHIVES)))
-
-
-def source_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the archives, and show which columns each landed file lacks, adds or reorders."""
-    lake = Lake.scratch(spark)
-    return deliveries.schema_drift(lake, land_archives(lake, read_table(spark, folder, ARCHIVES)))
-
-
-def source_changed_refetches(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the archives, and list the files whose source was fetched again with other content."""
-    return deliveries.changed_refetches(land_archives(Lake.scratch(spark), read_table(spark, folder, ARCHIVES)))
+    return audits.first_line_undercount(dataset(spark, claims).carrier_lines)

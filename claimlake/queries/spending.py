@@ -3,47 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import spending
-from claimlake.models.dataset import ClaimsDataset
+from claimlake.models.dataset import Claims, dataset
 from claimlake.models.marts import date_dimension
 
 
-def spend_cube(spark: SparkSession, folder: str) -> DataFrame:
+def spend_cube(spark: SparkSession, claims: Claims) -> DataFrame:
     """Dashboard totals for every combination of state, year and claim category."""
-    return spending.spend_cube(ClaimsDataset.from_parquet(spark, folder).fact)
+    return spending.spend_cube(dataset(spark, claims).fact)
 
 
-def spend_by_state_at_claim_time(spark: SparkSession, folder: str) -> DataFrame:
+def spend_by_state_at_claim_time(spark: SparkSession, claims: Claims) -> DataFrame:
     """Spending by the state in which the patient lived at the time of the claim."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return spending.spend_by_state_at_claim_time(data.fact, data.snapshots)
 
 
-def spend_per_member_month(spark: SparkSession, folder: str) -> DataFrame:
+def spend_per_member_month(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each state's yearly spending per month of cover."""
-    return spending.spend_per_member_month(ClaimsDataset.from_parquet(spark, folder).member_years)
+    return spending.spend_per_member_month(dataset(spark, claims).member_years)
 
 
-def age_adjusted_state_spend(spark: SparkSession, folder: str) -> DataFrame:
+def age_adjusted_state_spend(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each state's yearly spending against what the age and gender of its members would explain."""
-    return spending.age_adjusted_state_spend(ClaimsDataset.from_parquet(spark, folder).member_years)
+    return spending.age_adjusted_state_spend(dataset(spark, claims).member_years)
 
 
-def calendar_spend(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_spend(spark: SparkSession, claims: Claims) -> DataFrame:
     """The date dimension with each day's claims and spending, to slice by quarter, month or day of the week."""
-    return spending.calendar_spend(ClaimsDataset.from_parquet(spark, folder).fact, date_dimension(spark))
+    return spending.calendar_spend(dataset(spark, claims).fact, date_dimension(spark))
 
 
-def daily_cost_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def daily_cost_calendar(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each state's gap-free daily out-of-pocket cost, with a moving average and the year to date."""
-    return spending.daily_cost_calendar(ClaimsDataset.from_parquet(spark, folder).fact)
+    return spending.daily_cost_calendar(dataset(spark, claims).fact)
 
 
-def payer_mix(spark: SparkSession, folder: str) -> DataFrame:
+def payer_mix(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each quarter's claim cost by who bears it."""
-    data = ClaimsDataset.from_parquet(spark, folder)
+    data = dataset(spark, claims)
     return spending.payer_mix(data.inpatient, data.carrier)
 
 
-def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def spend_concentration(spark: SparkSession, claims: Claims) -> DataFrame:
     """The share of each year's spending that goes to the costliest patients."""
-    return spending.spend_concentration(ClaimsDataset.from_parquet(spark, folder).fact)
+    return spending.spend_concentration(dataset(spark, claims).fact)

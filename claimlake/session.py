@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     # The jobs share most of their generated code, so keeping it compiled pays off from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # HotSpot does not compile longer methods, so Spark had better fall back to code that it can cut into short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -4,56 +4,89 @@ Spark binds CSV columns by position, but the files of one source may order, spel
 differently. So each source is registered as a table of positional text fields, with a typed view on top that
 looks up every file's header and picks each column by name. One scan serves all layouts, in the JVM, and parses
 only the positions at which a selected column occurs in some file.
+
+A large file is cut at line ends and read by many tasks, unless a quoted line break rules that out; see ``_scans``.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import union_all
 from claimlake.session import map_concurrently
-from claimlake.sources.delimited import IS_RECORD_SQL, READ_OPTIONS, positional_schema, without_cr_sql
-from claimlake.sources.file_udfs import read_header
+from claimlake.sources.delimited import IS_RECORD_SQL, positional_schema, read_options, without_cr_sql
+from claimlake.sources.file_udfs import read_layout
 from claimlake.sources.lake import BRONZE, Lake
+from claimlake.sources.landing import has_file
 from claimlake.sources.manifest import SOURCES, Source
 from claimlake.sources.storage import Folder
 from claimlake.sources.tables import table_path
 
-HEADERS_TABLE = "file_headers"
+FILES_TABLE = "registered_files"
+
+# The headers of up to this many files are broadcast to a scan, at most some 400 bytes each. Beyond, the join shuffles.
+MOST_BROADCAST_FILES = 500_000
 
 # The path of the file being scanned, below the root of the lake: bronze/<file type>/<source>/<file>.
 SCANNED_FILE_SQL = "substring_index(_metadata.file_path, '/', -4)"
 
-# For one column: each position it has in some file, and whether a CRLF line ends there in any of them.
-Positions = Mapping[int, bool]
 
+@dataclass(frozen=True, order=True)
+class Place:
+    """A ``position`` at which some ``files`` hold a column, and whether a CRLF line ends there in any of them."""
+
+    position: int
+    files: int
+    ends_crlf_line: bool
+
+    @property
+    def text_sql(self) -> str:
+        text = f"field_{self.position}"
+        return without_cr_sql(text, self.position) if self.ends_crlf_line else text
+
+
+@dataclass
+class SourceFiles:
+    """What registering needs to know about a source's files. Its size does not depend on how many there are."""
+
+    count: int = 0
+    largest_multiline: int = 0
+    places: dict[str, list[Place]] = field(default_factory=lambda: defaultdict(list))
+
+    @property
+    def width(self) -> int:
+        return max((place.position for found in self.places.values() for place in found), default=1)
 
-def file_headers(lake: Lake) -> DataFrame:
-    """One row per landed file, with the column names in its header."""
+
+def landed_files(receipts: DataFrame) -> DataFrame:
+    """One row per landed file, with its layout as it was noted on landing. No file is opened."""
+    files = receipts.where(has_file()).withColumnRenamed("target_path", "file_path")
+    return _described(files, "archive_id", "sample_no")
+
+
+def found_files(lake: Lake) -> DataFrame:
+    """One row per CSV file in the sources' folders, however it got there, with the layout that reading it shows."""
     files = lake.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(_source_folders(lake))
-    # Only first lines are read, so the size of the files is no reason for more tasks.
-    files = files.coalesce(lake.spark.sparkContext.defaultParallelism)
-    return files.select(F.expr(SCANNED_FILE_SQL).alias("file_path"), read_header(F.col("path")).alias("header")).select(
-        "file_path",
-        F.split("file_path", "/")[2].alias("source"),
-        F.split("file_path", "/")[3].alias("file_name"),
-        "header.column_names",
-        F.transform("header.column_names", F.lower).alias("lower_names"),
-        F.size("header.column_names").alias("last_position"),
-        "header.crlf",
-    )
+    layout = read_layout(F.col("path")).alias("layout")
+    return _described(files.select(F.expr(SCANNED_FILE_SQL).alias("file_path"), layout))
 
 
-def register_csv_sources(lake: Lake, headers: DataFrame) -> None:
-    """Register ``ext_<file type>_<file year>`` for every source, over the files listed in ``headers``.
+def register_csv_sources(lake: Lake, files: DataFrame) -> None:
+    """Register ``ext_<file type>_<file year>`` for every source, over some ``landed_files`` or ``found_files``.
 
     Columns are found by header name, ignoring case; extra ones are ignored and missing ones are null. An empty
     field or an unreadable number is null. Registering again is no error, and takes in the files now listed.
     """
-    positions = _column_positions(lake.store(BRONZE, HEADERS_TABLE, headers))
-    map_concurrently(lake.spark, lambda source: _register_csv_source(lake, source, positions[source.name]), SOURCES)
+    lake.store(BRONZE, FILES_TABLE, files)
+    register_listed_files(lake)
+
+
+def register_listed_files(lake: Lake) -> None:
+    """Register the six tables over the files that the lake's table ``registered_files`` lists."""
+    summaries = _summarise(lake.read(BRONZE, FILES_TABLE))
+    map_concurrently(lake.spark, lambda source: _register_csv_source(lake, source, summaries[source.name]), SOURCES)
 
 
 def register_parquet_sources(lake: Lake, folder: str) -> None:
@@ -63,77 +96,136 @@ def register_parquet_sources(lake: Lake, folder: str) -> None:
         lake.register_files(BRONZE, source.bronze_table, table_path(uri, source.table), source.schema, "parquet", {})
 
 
-def read_records(lake: Lake, headers: DataFrame, width: int = 1) -> DataFrame:
-    """The data records of all files in ``headers``: the header's row, and the first ``width`` fields as they stand."""
-    reader = lake.spark.read.schema(positional_schema(width)).options(**READ_OPTIONS, pathGlobFilter="*.csv")
-    records = reader.csv(_source_folders(lake)).withColumn("file_path", F.expr(SCANNED_FILE_SQL))
-    return lookup(records, headers, "file_path", "inner").where(IS_RECORD_SQL)
+def count_records(lake: Lake, files: DataFrame) -> DataFrame:
+    """The number of data ``records`` per ``archive_id`` of those ``landed_files`` that have any."""
+    return _read_records(lake, files).groupBy("archive_id").agg(F.count("*").alias("records"))
 
 
-def read_fields(lake: Lake, headers: DataFrame) -> DataFrame:
-    """Every non-empty field of the files in ``headers``: the header's row, the ``offset`` from 0 and the ``value``."""
-    width = headers.agg(F.max("last_position")).first()[0] or 1
-    fields = F.array(*(f"field_{position}" for position in range(1, width + 1)))
+def read_fields(lake: Lake, files: DataFrame) -> DataFrame:
+    """Every non-empty field of some ``landed_files``: its ``archive_id``, its ``offset`` from 0 and its ``value``."""
     return (
-        read_records(lake, headers, width)
-        .select(*headers.columns, F.posexplode(fields).alias("offset", "field"))
-        .select(*headers.columns, "offset", F.expr(without_cr_sql("field", "offset + 1")).alias("value"))
+        _read_records(lake, files)
+        .select("*", F.posexplode_outer("fields").alias("offset", "field"))
+        .select("archive_id", "offset", F.expr(without_cr_sql("field", "offset + 1")).alias("value"))
         .where(F.col("value").isNotNull())
     )
 
 
+def _described(files: DataFrame, *kept: str) -> DataFrame:
+    return files.selectExpr(
+        *kept,
+        "file_path",
+        "split(file_path, '/')[2] AS source",
+        "split(file_path, '/')[3] AS file_name",
+        "layout.*",
+        "transform(layout.column_names, name -> lower(name)) AS lower_names",
+        "size(layout.column_names) AS last_position",
+    )
+
+
 def _source_folders(lake: Lake) -> list[str]:
     return [lake.folder.create(source.folder) for source in SOURCES]
 
 
-def _column_positions(headers: DataFrame) -> dict[str, dict[str, Positions]]:
-    """Where each source's columns occur. There is at most one entry per column and position, however many files."""
-    known = sorted({name for source in SOURCES for name in source.columns})
-    found = (
-        headers.select("source", "crlf", "last_position", F.posexplode("lower_names").alias("offset", "name"))
-        .where(F.col("name").isin(known))
-        .withColumn("position", F.col("offset") + 1)
-        .groupBy("source", "name", "position")
-        .agg(F.bool_or(F.col("crlf") & (F.col("position") == F.col("last_position"))))
-    )
-    positions = defaultdict(lambda: defaultdict(dict))
-    for source, name, position, ends_crlf_line in found.collect():
-        positions[source][name][position] = ends_crlf_line
-    return positions
-
+def _scans(largest_multiline: int | None) -> dict[str, tuple[dict[str, str], str]]:
+    """The scans that between them read each file once: for each one's name, its options and its choice of files.
 
-def _register_csv_source(lake: Lake, source: Source, positions: Mapping[str, Positions]) -> None:
-    fields_table, location = f"{source.bronze_table}_fields", lake.folder.create(source.folder)
-    width = max((position for found in positions.values() for position in found), default=1)
-    if lake.is_registered(BRONZE, fields_table, location) and len(lake.read(BRONZE, fields_table).columns) <= width:
-        lake.unregister(BRONZE, fields_table, location)
-    options = {**READ_OPTIONS, "pathGlobFilter": "*.csv"}
-    lake.register_files(BRONZE, fields_table, location, positional_schema(width), "csv", options)
-    lake.create_view(BRONZE, source.bronze_table, _typed_view(lake, source, fields_table, positions))
+    A file with a quoted line break has to be read from its start by one task. Spark can choose files by size
+    before it opens them, so all files that are larger than the largest such file are split.
+    """
+    in_splits, whole = ({**read_options(multiline), "pathGlobFilter": "*.csv"} for multiline in (False, True))
+    if not largest_multiline:
+        return {"fields": (in_splits, "true")}
+    return {
+        "fields": (in_splits, f"_metadata.file_size > {largest_multiline}"),
+        "multiline_fields": (whole, f"_metadata.file_size <= {largest_multiline}"),
+    }
+
+
+def _read_records(lake: Lake, files: DataFrame) -> DataFrame:
+    """The data records of some ``landed_files``, each with the array of its ``fields`` as they stand."""
+    multiline_size = F.when(F.col("multiline"), F.col("file_size"))
+    count, widest, largest_multiline = files.agg(F.count("*"), F.max("last_position"), F.max(multiline_size)).first()
+    width, folders = widest or 1, _source_folders(lake)
+    records = union_all(
+        lake.spark.read.options(**options)
+        .csv(folders, positional_schema(width))
+        .where(chosen)
+        .withColumn("file_path", F.expr(SCANNED_FILE_SQL))
+        for options, chosen in _scans(largest_multiline).values()
+    )
+    headers = files.select("file_path", "archive_id", "crlf", "last_position")
+    fields = ", ".join(f"field_{position}" for position in range(1, width + 1))
+    return (
+        records.join(F.broadcast(headers) if count <= MOST_BROADCAST_FILES else headers, "file_path")
+        .where(IS_RECORD_SQL)
+        .selectExpr(*headers.columns, f"array({fields}) AS fields")
+    )
 
 
-def _typed_view(lake: Lake, source: Source, fields_table: str, positions: Mapping[str, Positions]) -> str:
-    values = {name: _typed_value(name, kind, positions.get(name, {})) for name, kind in source.columns.items()}
+def _summarise(files: DataFrame) -> dict[str, SourceFiles]:
+    """At most one row per source, declared column and position comes back, and one more for the source's files."""
+    declared = ", ".join(sorted({f"'{name}'" for source in SOURCES for name in source.columns}))
+    found = (
+        # Position 0 stands for the file itself, and the header's names follow from 1.
+        files.selectExpr("*", "posexplode(array_prepend(lower_names, '')) AS (position, name)")
+        .where(f"position = 0 OR name IN ({declared})")
+        .groupBy("source", "name", "position")
+        .agg(
+            F.count("*").alias("files"),
+            F.max(F.when(F.col("multiline"), F.col("file_size")).otherwise(0)).alias("largest_multiline"),
+            F.bool_or(F.col("crlf") & (F.col("position") == F.col("last_position"))).alias("ends_crlf_line"),
+        )
+    )
+    summaries = {source.name: SourceFiles() for source in SOURCES}
+    for row in found.collect():
+        summary = summaries[row.source]
+        if row.position == 0:
+            summary.count, summary.largest_multiline = row.files, row.largest_multiline
+        else:
+            summary.places[row.name].append(Place(row.position, row.files, row.ends_crlf_line))
+    return summaries
+
+
+def _register_csv_source(lake: Lake, source: Source, files: SourceFiles) -> None:
+    location, records = lake.folder.create(source.folder), []
+    for suffix, (options, chosen) in _scans(files.largest_multiline).items():
+        table = f"{source.bronze_table}_{suffix}"
+        if lake.is_registered(BRONZE, table, location) and len(lake.read(BRONZE, table).columns) <= files.width:
+            lake.unregister(BRONZE, table, location)
+        lake.register_files(BRONZE, table, location, positional_schema(files.width), "csv", options)
+        records.append(f"SELECT *, _metadata.file_name FROM {lake.name(BRONZE, table)} WHERE {chosen}")
+    lake.create_view(BRONZE, source.bronze_table, _typed_view(lake, source, " UNION ALL ".join(records), files))
+
+
+def _typed_view(lake: Lake, source: Source, records: str, files: SourceFiles) -> str:
+    values = {name: _typed_value(name, kind, files) for name, kind in source.columns.items()}
     lookups = ", ".join(f"array_position(lower_names, '{name}') AS {name}_at" for name in source.columns)
+    hint = "/*+ BROADCAST(headers) */" if files.count <= MOST_BROADCAST_FILES else ""
     # Parsing a date mentions its number many times. Passing the number through a one-row generator keeps the
     # optimizer from putting a cast of the text in place of every mention.
     dates = source.date_columns
     return f"""
-        SELECT {", ".join(name if name in dates else f"{value} AS {name}" for name, value in values.items())}
-        FROM (SELECT *, {SCANNED_FILE_SQL} AS file_path FROM {lake.name(BRONZE, fields_table)})
+        SELECT {hint} {", ".join(name if name in dates else f"{value} AS {name}" for name, value in values.items())}
+        FROM ({records})
         JOIN (
-            SELECT file_path, crlf, last_position, {lookups}
-            FROM {lake.name(BRONZE, HEADERS_TABLE)} WHERE source = '{source.name}'
-        ) USING (file_path)
+            SELECT file_name, crlf, last_position, {lookups}
+            FROM {lake.name(BRONZE, FILES_TABLE)} WHERE source = '{source.name}'
+        ) headers USING (file_name)
         LATERAL VIEW stack(1, {", ".join(values[name] for name in dates)}) dates AS {", ".join(dates)}
         WHERE {IS_RECORD_SQL}
     """
 
 
-def _typed_value(name: str, kind: str, positions: Positions) -> str:
-    fields = {at: without_cr_sql(f"field_{at}", at) if last else f"field_{at}" for at, last in positions.items()}
-    choices = " ".join(f"WHEN {at} THEN {field}" for at, field in sorted(fields.items()))
-    text = f"CASE {name}_at {choices} END" if choices else "NULL"
+def _typed_value(name: str, kind: str, files: SourceFiles) -> str:
+    places = sorted(files.places[name])
+    if not places:
+        text = "NULL"
+    elif places[0].files == files.count:
+        text = places[0].text_sql
+    else:
+        choices = " ".join(f"WHEN {place.position} THEN {place.text_sql}" for place in places)
+        text = f"CASE {name}_at {choices} END"
     value = f"try_cast({text} AS {kind})"
-    # 'NaN' and 'Infinity' can be cast, but are no amounts. Spark orders NaN above infinity.
-    return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END" if kind == "double" else value
+    # 'NaN' and 'Infinity' can be cast, but are no amounts. The remainder leaves any other number as it is.
+    return f"nanvl({value} % double('Infinity'), NULL)" if kind == "double" else value

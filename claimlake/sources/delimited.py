@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-# Spark's defaults would take a backslash for an escape, trim spaces on writing and end a record at a quoted line break.
+# Spark's defaults would take a backslash for an escape, end a line at a lone CR, and trim spaces on writing.
 QUOTING = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-READ_OPTIONS = {**QUOTING, "multiLine": "true"}
 WRITE_OPTIONS = {**QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
 
 # Records are split at LF alone, which keeps a CRLF inside quotes as it is. In a file whose lines end in CRLF,
@@ -13,6 +12,11 @@ WRITE_OPTIONS = {**QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 IS_RECORD_SQL = r"NOT (crlf AND field_1 <=> '\r')"
 
 
+def read_options(multiline: bool) -> dict[str, str]:
+    """Reader options. Allowing line breaks within fields keeps Spark from splitting a file among tasks."""
+    return {**QUOTING, "multiLine": str(multiline).lower()}
+
+
 def without_cr_sql(field: str, position: int | str) -> str:
     """The text of the field at a position, counted from 1; null if the field is empty."""
     trailing_cr = rf"crlf AND last_position = {position} AND endswith({field}, '\r')"

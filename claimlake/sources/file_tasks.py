@@ -1,4 +1,4 @@
-"""What an executor does with one archive or one landed file.
+"""What an executor does with one address, one archive or one landed file.
 
 Members are unpacked in pieces, so a task holds a compressed archive in memory but never its content. This module
 imports nothing from the package, because it travels to the executors inside the tasks that use it.
@@ -10,12 +10,16 @@ import io
 import lzma
 import posixpath
 import re
-import shutil
 import struct
 import uuid
 import zipfile
 import zlib
+from collections.abc import Iterator
+from http import HTTPStatus
+from http.client import HTTPException
 from typing import BinaryIO
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 
 from pyarrow import fs
 
@@ -28,30 +32,29 @@ UNREADABLE = (*DAMAGED, EOFError, IndexError, OSError, OverflowError, RuntimeErr
 # Hadoop's schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+ALL_BUT_QUOTE_AND_LF = bytes(value for value in range(256) if value not in b'"\n')
 
+FETCH_TIMEOUT_SECONDS = 120
+# The status of an attempt that got no answer, or only part of one.
+NO_RESPONSE = 0
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a fully qualified Hadoop path, which is not percent-encoded."""
-    scheme, authority, path = re.fullmatch(r"([^:/]+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")
-    root = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-    if root not in _file_systems:
-        _file_systems[root] = fs.FileSystem.from_uri(root)
-    files, base = _file_systems[root]
-    return files, base.rstrip("/") + path
-
-
-def _size_and_md5(stream: BinaryIO) -> tuple[int, str]:
-    size, digest = 0, hashlib.md5(usedforsecurity=False)
-    with stream:
-        while piece := stream.read(PIECE_BYTES):
-            size += len(piece)
-            digest.update(piece)
-    return size, digest.hexdigest()
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def _first_csv(archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:
-    return next((member for member in archive.infolist() if member.filename.endswith(".csv")), None)
+def fetch(url: str) -> tuple[int, bytes | None]:
+    """The status and body of a web address, or of a fully qualified path on storage. A failure is a status too."""
+    try:
+        if url.startswith(("http://", "https://")):
+            with urlopen(Request(url, headers={"User-Agent": "claimlake"}), timeout=FETCH_TIMEOUT_SECONDS) as response:
+                return response.status, response.read()
+        with _open(url) as stream:
+            return HTTPStatus.OK.value, stream.read()
+    except HTTPError as refusal:
+        return refusal.code, None
+    except FileNotFoundError:
+        return HTTPStatus.NOT_FOUND.value, None
+    except (HTTPException, OSError, ValueError):
+        return NO_RESPONSE, None
 
 
 def inspect_archive(body: bytes | None) -> dict[str, object]:
@@ -68,38 +71,88 @@ def inspect_archive(body: bytes | None) -> dict[str, object]:
     return {"member_name": chosen.filename, "byte_count": byte_count, "content_md5": content_md5}
 
 
-def deliver_csv(body: bytes, uri: str) -> bool:
-    """Unpack an archive's first CSV member to ``uri`` unless a file is there, and say whether ``uri`` now holds it.
+def deliver_csv(body: bytes, uri: str) -> dict[str, object]:
+    """Unpack an archive's first CSV member to ``uri`` unless a file is there.
 
-    The file gets its name only when it is whole. A task that is run again finds its own file and reports the same.
+    Returns whether that member is now ``in_place``, and the ``layout`` of whatever file is. A file gets its name
+    only when it is whole. A task that is run again finds its own file and reports the same.
     """
     files, path = _resolve(uri)
     with zipfile.ZipFile(io.BytesIO(body)) as archive, archive.open(_first_csv(archive)) as member:
         if files.get_file_info(path).type != fs.FileType.NotFound:
-            return _size_and_md5(files.open_input_stream(path)) == _size_and_md5(member)
+            return {"in_place": _size_and_md5(_open(uri)) == _size_and_md5(member), "layout": read_layout(uri)}
         folder, name = posixpath.split(path)
         # Spark does not read files whose name starts with a dot.
         pending = f"{folder}/.{name}.{uuid.uuid4().hex}.pending"
         files.create_dir(folder)
         with files.open_output_stream(pending) as output:
-            shutil.copyfileobj(member, output, PIECE_BYTES)
+            layout = _layout(_pieces(member, copy_to=output))
     files.move(pending, path)
-    return True
+    return {"in_place": True, "layout": layout}
+
+
+def read_layout(uri: str) -> dict[str, object]:
+    """A CSV file's ``file_size`` and ``column_names``, whether its lines end in ``crlf``, and if it is ``multiline``.
+
+    A file is multiline if one of its quoted fields holds a line break.
+    """
+    return _layout(_pieces(_open(uri)))
+
+
+def _layout(pieces: Iterator[bytes]) -> dict[str, object]:
+    header, size, multiline, marks = None, 0, False, b""
+    for piece in pieces:
+        header = header or _header(piece)
+        size += len(piece)
+        # Once paired quotes are struck out, a quote is left only on a line that ends inside a field.
+        marks = (marks[-1:] + piece.translate(None, ALL_BUT_QUOTE_AND_LF)).replace(b'""', b"")
+        multiline = multiline or b'"\n' in marks
+    return {**(header or _header(b"")), "file_size": size, "multiline": multiline}
 
 
-def read_header(uri: str) -> dict[str, object]:
-    """The column names in a CSV file's first record, and whether its lines end in CRLF. No more is read."""
+def _header(start: bytes) -> dict[str, object]:
+    lines = io.BytesIO(start)
+    records = csv.reader(line.decode("utf-8-sig", errors="replace") for line in lines)
+    try:
+        names = next(filter(None, records), [])
+    except csv.Error:
+        names = []
+    return {"column_names": names, "crlf": start.endswith(b"\r\n", 0, lines.tell())}
+
+
+def _first_csv(archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:
+    return next((member for member in archive.infolist() if member.filename.endswith(".csv")), None)
+
+
+def _size_and_md5(stream: BinaryIO) -> tuple[int, str]:
+    size, digest = 0, hashlib.md5(usedforsecurity=False)
+    for piece in _pieces(stream):
+        size += len(piece)
+        digest.update(piece)
+    return size, digest.hexdigest()
+
+
+def _pieces(stream: BinaryIO, copy_to: BinaryIO | None = None) -> Iterator[bytes]:
+    with stream:
+        while piece := stream.read(PIECE_BYTES):
+            if copy_to is not None:
+                copy_to.write(piece)
+            yield piece
+
+
+def _open(uri: str) -> BinaryIO:
     files, path = _resolve(uri)
-    line = ""
-    with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", errors="replace", newline="") as text:
-
-        def lines():
-            nonlocal line
-            while line := text.readline():
-                yield line
-
-        try:
-            names = next((record for record in csv.reader(lines()) if record), [])
-        except csv.Error:
-            names = []
-    return {"column_names": names, "crlf": line.endswith("\r\n")}
+    return files.open_input_stream(path)
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a fully qualified Hadoop path, which is not percent-encoded."""
+    parts = re.fullmatch(r"([^:/]+):(?://([^/]*))?(/.*)", uri, re.DOTALL)
+    if parts is None:
+        raise ValueError(f"{uri} names no file system.")
+    scheme, authority, path = parts.groups("")
+    root = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if root not in _file_systems:
+        _file_systems[root] = fs.FileSystem.from_uri(root)
+    files, base = _file_systems[root]
+    return files, base.rstrip("/") + path

@@ -1,18 +1,24 @@
-"""The file tasks as Arrow UDFs. They are the only Python that runs on executors, once per file and never per claim."""
+"""The file tasks as Arrow UDFs, which run once per file and never per claim."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from claimlake.sources import file_tasks
 
 # Shipping the tasks' code with the tasks means that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(file_tasks)
 
+LAYOUT = pa.struct(
+    {"file_size": pa.int64(), "column_names": pa.list_(pa.string()), "crlf": pa.bool_(), "multiline": pa.bool_()}
+)
+
 
 def _per_file(task: Callable, result: pa.DataType) -> Callable[..., Column]:
     def run(*columns: pa.Array) -> pa.Array:
@@ -30,11 +36,26 @@ def inspect_archive(body: Column) -> Column:
 
 
 def deliver_csv(body: Column, uri: Column) -> Column:
-    """Lands the archive's CSV, and is true if the file at ``uri`` is that CSV."""
-    return _per_file(file_tasks.deliver_csv, pa.bool_())(body, uri)
+    """Lands the archive's CSV. A struct of whether that CSV is ``in_place`` at ``uri``, and that file's ``layout``."""
+    return _per_file(file_tasks.deliver_csv, pa.struct({"in_place": pa.bool_(), "layout": LAYOUT}))(body, uri)
+
+
+def read_layout(uri: Column) -> Column:
+    """The ``LAYOUT`` of a CSV file."""
+    return _per_file(file_tasks.read_layout, LAYOUT)(uri)
+
+
+def with_responses(requests: DataFrame) -> DataFrame:
+    """Fetch each row's ``source_url``, and add ``fetched_at`` in UTC, ``http_status`` and ``zip_bytes``."""
+    response = StructType.fromDDL("fetched_at timestamp_ntz, http_status int, zip_bytes binary")
+    schema = StructType([*requests.schema, *response])
+    arrow_schema, fetch = to_arrow_schema(schema), file_tasks.fetch
 
+    def fetch_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each response leaves in a batch of its own, so a task holds one body at a time.
+        for request in (row for batch in batches for row in batch.to_pylist()):
+            status, body = fetch(request["source_url"])
+            answer = {"fetched_at": datetime.now(UTC).replace(tzinfo=None), "http_status": status, "zip_bytes": body}
+            yield pa.RecordBatch.from_pylist([request | answer], arrow_schema)
 
-def read_header(uri: Column) -> Column:
-    """A struct of ``column_names`` and ``crlf``."""
-    fields = {"column_names": pa.list_(pa.string()), "crlf": pa.bool_()}
-    return _per_file(file_tasks.read_header, pa.struct(fields))(uri)
+    return requests.mapInArrow(fetch_each, schema)

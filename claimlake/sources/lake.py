@@ -53,6 +53,9 @@ class Lake:
         """A registered table or view."""
         return self.spark.table(self.name(layer, name))
 
+    def exists(self, layer: str, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(layer, name))
+
     def create_view(self, layer: str, name: str, query: str) -> None:
         self._create_schema(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {query}")
@@ -60,7 +63,7 @@ class Lake:
     def is_registered(self, layer: str, name: str, location: str) -> bool:
         """Whether a table over ``location`` has the name. Any other table of that name is an error."""
         table = self.name(layer, name)
-        if not self.spark.catalog.tableExists(table):
+        if not self.exists(layer, name):
             return False
         if self.spark.catalog.getTable(table).description != _description(location):
             raise ValueError(f"{table} exists but is not a table over {location}. Give this lake its own schemas.")

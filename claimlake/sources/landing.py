@@ -37,6 +37,11 @@ def is_usable() -> Column:
     return F.col("outcome").isin("landed", "skipped")
 
 
+def has_file() -> Column:
+    """True for one receipt per file in the lake: that of the attempt that put it there, or else first found it."""
+    return F.col("target_path").isNotNull()
+
+
 def known_sources() -> Column:
     """The manifest as an array of (``file_type``, ``file_year``)."""
     return F.array(*(record(file_type=F.lit(s.file_type), file_year=F.lit(s.file_year)) for s in SOURCES))
@@ -70,14 +75,14 @@ def land_archives(lake: Lake, archives: DataFrame) -> DataFrame:
     delivered = _deliver(lake, archives.join(chosen_ids, "archive_id", "left_semi"))
 
     landing_no = version.number + 1 if version else 1
-    in_place = F.col("in_place")
     new_receipts = attempts.join(delivered, "archive_id", "left").select(
         "archive_id",
         *FILE_KEY,
         "fetched_at",
-        F.coalesce("fault", F.when(in_place, "landed").otherwise("skipped")).alias("outcome"),
-        F.when(in_place, _target_path()).alias("target_path"),
+        F.coalesce("fault", F.when(F.col("in_place"), "landed").otherwise("skipped")).alias("outcome"),
         *MEMBER_DETAILS,
+        "target_path",
+        "layout",
         F.lit(landing_no).alias("landing_no"),
     )
     receipts.replace(new_receipts, partitions=[landing_no])
@@ -90,10 +95,6 @@ def landing_outcomes(receipts: DataFrame) -> DataFrame:
     return receipts.select("archive_id", "outcome", *(F.when(is_landed(), F.col(name)).alias(name) for name in details))
 
 
-def _target_path() -> Column:
-    return F.format_string("bronze/%s/%s_%s/%s.csv", "file_type", "file_type", "file_year", "sample_no")
-
-
 def _inspect(archives: DataFrame) -> DataFrame:
     """Each attempt without its body: its ``fault``, or else what its first CSV member holds."""
     is_known = F.array_contains(known_sources(), F.struct("file_type", "file_year"))
@@ -109,5 +110,7 @@ def _inspect(archives: DataFrame) -> DataFrame:
 
 def _deliver(lake: Lake, archives: DataFrame) -> DataFrame:
     """Write the archives' files, in a job of its own that no later join can prune, repeat or time out."""
-    in_place = deliver_csv(F.col("zip_bytes"), F.concat(F.lit(f"{lake.root}/"), _target_path()))
-    return materialize(archives.select("archive_id", in_place.alias("in_place")), "deliveries")
+    path = F.format_string("bronze/%s/%s_%s/%s.csv", "file_type", "file_type", "file_year", "sample_no")
+    delivery = deliver_csv(F.col("zip_bytes"), F.concat(F.lit(f"{lake.root}/"), path))
+    delivered = archives.select("archive_id", path.alias("target_path"), delivery.alias("delivery"))
+    return materialize(delivered.select("archive_id", "target_path", "delivery.*"), "deliveries")

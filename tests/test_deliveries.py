@@ -2,7 +2,7 @@
 
 import re
 
-from claimlake.queries import quality, streams
+from claimlake.queries import deliveries, streams
 from claimlake.sources.manifest import SOURCES
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -16,7 +16,7 @@ def test_manifest_status(spark, tables):
         for source in SOURCES:
             tries, landed = sum(attempt.source == source for attempt in own), files.get(source, (None, None))
             expected.append((sample, source.file_type, source.file_year, tries, *landed, len(files) == 6))
-    assert_same_rows(quality.source_manifest_status(spark, tables), expected)
+    assert_same_rows(deliveries.source_manifest_status(spark, tables), expected)
 
 
 def test_sample_readiness(spark, tables):
@@ -38,7 +38,7 @@ def test_detected_schemas(spark, tables):
                 kind = "bigint" if all(re.fullmatch(r"-?[0-9]{1,18}", value) for value in values) else "double"
             loses_zeros = kind != "string" and any(re.match("0[0-9]", value) for value in values)
             expected.append((file.archive_id, position, name, kind, len(values), loses_zeros))
-    assert_same_rows(quality.bronze_schema_autodetect(spark, tables), expected)
+    assert_same_rows(deliveries.bronze_schema_autodetect(spark, tables), expected)
 
 
 def test_schema_drift(spark, tables):
@@ -50,7 +50,7 @@ def test_schema_drift(spark, tables):
         places = [declared.index(name) for name in found if name in declared]
         reordered = places != sorted(places)
         expected.append((file.archive_id, file.path, len(found), missing or None, extra or None, reordered))
-    assert_same_rows(quality.source_schema_drift(spark, tables), expected)
+    assert_same_rows(deliveries.source_schema_drift(spark, tables), expected)
 
 
 def test_changed_refetches(spark, tables):
@@ -59,4 +59,4 @@ def test_changed_refetches(spark, tables):
         if changed := [other.archive_id for other in skipped if other.path == file.path and other.content != file.content]:
             source = file.source
             expected.append((file.sample, source.file_type, source.file_year, file.archive_id, len(changed), changed[-1]))
-    assert_same_rows(quality.source_changed_refetches(spark, tables), expected)
+    assert_same_rows(deliveries.source_changed_refetches(spark, tables), expected)

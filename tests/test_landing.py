@@ -53,10 +53,11 @@ def test_outcomes_are_the_same_when_the_ids_are_too_many_to_broadcast(lake, odd_
 
 def test_a_task_that_is_run_again_recognises_its_own_file(tmp_path):
     body, uri = zipped({"a.csv": "content\n"}), f"file:{tmp_path}/bronze/1.csv"
-    assert file_tasks.deliver_csv(body, uri)
+    delivery = file_tasks.deliver_csv(body, uri)
+    assert delivery["in_place"]
     before = file_identities(str(tmp_path), "*")
-    assert file_tasks.deliver_csv(body, uri)
-    assert not file_tasks.deliver_csv(zipped({"a.csv": "other\n"}), uri)
+    assert file_tasks.deliver_csv(body, uri) == delivery
+    assert file_tasks.deliver_csv(zipped({"a.csv": "other\n"}), uri) == delivery | {"in_place": False}
     assert file_identities(str(tmp_path), "*") == before
 
 

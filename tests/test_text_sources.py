@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimlake.sources.bronze import file_headers, register_csv_sources
+from claimlake.sources.bronze import found_files, register_csv_sources
 from claimlake.sources.code_list import DELIMITER, read_code_list, store_code_list
 from claimlake.sources.delimited import write_delimited
 from claimlake.sources.lake import BRONZE
@@ -39,7 +39,7 @@ def deliver(lake, name: str, text: str) -> None:
 
 
 def registered(lake):
-    register_csv_sources(lake, file_headers(lake))
+    register_csv_sources(lake, found_files(lake))
     return lake.read(BRONZE, INPATIENT.bronze_table)
 
 
