@@ -1,11 +1,11 @@
 """Diagnoses: which draw the money, and which occur together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions import ratio_to_positive, round_to_cents, total, year_of
+from claimlake.functions import ratio_to_positive, round_to_cents, share_of, total, year_of
 from claimlake.models.marts import PERIOD_END, PERIOD_START
-from claimlake.models.measures import claim_count, total_payment
+from claimlake.models.measures import claim_count, claim_year, total_payment
 from claimlake.models.staging import has_ids
 from claimlake.operators.itemsets import frequent_itemsets
 from claimlake.operators.overlap import shared_groups
@@ -15,6 +15,50 @@ from claimlake.sources.manifest import INPATIENT, INPATIENT_DIAGNOSES
 
 CODE = "primary_diagnosis_code"
 
+# The chapters of ICD-9-CM, each by its first three-character category. A chapter runs until the next one begins.
+CHAPTERS = {
+    "001": "Infectious and parasitic",
+    "140": "Neoplasms",
+    "240": "Endocrine, metabolic and immune",
+    "280": "Blood",
+    "290": "Mental",
+    "320": "Nervous system and sense organs",
+    "390": "Circulatory",
+    "460": "Respiratory",
+    "520": "Digestive",
+    "580": "Genitourinary",
+    "630": "Pregnancy and childbirth",
+    "680": "Skin",
+    "710": "Musculoskeletal",
+    "740": "Congenital",
+    "760": "Perinatal",
+    "780": "Symptoms and signs",
+    "800": "Injury and poisoning",
+    "E00": "External causes",
+    "V01": "Other contact with health services",
+}
+CATEGORY_PATTERN = r"\A(?!000|V00)[0-9EV][0-9]{2}\z"
+
+
+def spend_by_chapter(fact: DataFrame) -> DataFrame:
+    """Per year and chapter of the primary diagnosis: claims, payment and its share of the year's payments.
+
+    The chapter is null for a code that is missing or does not begin with a category.
+    """
+    category, chapter = F.col("category"), F.lit(None)
+    for first, name in CHAPTERS.items():
+        chapter = F.when(category >= first, name).otherwise(chapter)
+    return (
+        # Chapters are looked up once per category and not once per claim.
+        fact.groupBy(claim_year(), F.substring(CODE, 1, 3).alias("category"))
+        .agg(claim_count(), total_payment())
+        .groupBy("claim_year", F.when(category.rlike(CATEGORY_PATTERN), chapter).alias("chapter"))
+        .agg(F.sum("claim_count").alias("claim_count"), total("total_payment").alias("total_payment"))
+        .withColumn("year_payment", total("total_payment", over=Window.partitionBy("claim_year")))
+        .withColumn("payment_share", share_of("total_payment", "year_payment"))
+        .drop("year_payment")
+    )
+
 
 def top_diagnoses_per_state(fact: DataFrame, count: int = 5) -> DataFrame:
     """The primary diagnoses with the highest total payment in each state, ranked."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions import age_band, in_cents, ratio_to_positive, share_of, total
+from claimlake.functions import age_band, in_cents, ratio_to_positive, round_to_cents, share_of, total
 from claimlake.models.marts import (
     CALENDAR_END,
     CARRIER_CATEGORY,
@@ -103,6 +103,35 @@ def age_adjusted_state_spend(member_years: DataFrame) -> DataFrame:
     )
 
 
+def spend_growth_factors(member_years: DataFrame) -> DataFrame:
+    """Each state's change in payments from the year before, split into three effects that add up to it.
+
+    Payments are members times claims per member times payment per claim. The three factors are moved to their new
+    values in that order, and each is credited with the change it causes. Both years must have claims.
+    """
+    years = member_years.groupBy("state_code", "year").agg(
+        F.count("*").alias("members"),
+        F.sum(F.col("inpatient_count") + F.col("carrier_count")).alias("claims"),
+        total("total_payment").alias("payment"),
+    )
+    prior = F.lag(F.struct(years.columns)).over(Window.partitionBy("state_code").orderBy("year"))
+    with_new_members = F.col("prior.payment") * F.col("members") / F.col("prior.members")
+    with_new_claims = F.col("prior.payment") * F.col("claims") / F.col("prior.claims")
+    return (
+        years.where(F.col("claims") > 0)
+        .withColumn("prior", prior)
+        .where(F.col("prior.year") == F.col("year") - 1)
+        .select(
+            "state_code",
+            "year",
+            round_to_cents(F.col("payment") - F.col("prior.payment")).alias("payment_change"),
+            (with_new_members - F.col("prior.payment")).alias("membership_effect"),
+            (with_new_claims - with_new_members).alias("use_effect"),
+            (F.col("payment") - with_new_claims).alias("price_effect"),
+        )
+    )
+
+
 def calendar_spend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every row of the date dimension with that day's claims, insurer payment and patient cost."""
     day = F.col("claims_start_date").alias("date_actual")

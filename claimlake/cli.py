@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.models.marts import PERIOD_END, PERIOD_START
 from claimlake.plans import build, elt, stored_fact
 from claimlake.plans.attach import attach, stored_tables
 from claimlake.queries import streams
@@ -69,8 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--layers", nargs="+", choices=(SILVER, GOLD), default=(SILVER, GOLD))
 
     backfill = command("backfill", _backfill, built_lake)
-    backfill.add_argument("--first", type=date.fromisoformat, required=True, help="a day of the first month")
-    backfill.add_argument("--last", type=date.fromisoformat, required=True, help="a day of the last month")
+    backfill.add_argument("--first", type=date.fromisoformat, help="a day of the first month")
+    backfill.add_argument("--last", type=date.fromisoformat, help="a day of the last month")
 
     report = command("report", _report, built_lake, output)
     report.add_argument("name", choices=REPORTS, metavar="name")
@@ -112,10 +113,14 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Rebuild some months of the stored fact from the lake's raw tables."""
+    """Rebuild a range of months of the stored fact, or without a range those that differ from the raw tables."""
     lake = _lake(spark, options)
-    table = build.mart_table(lake, build.FACT)
-    stored_fact.backfill_months(table, attach(lake, options.source), options.first, options.last)
+    table, data = build.mart_table(lake, build.FACT), attach(lake, options.source)
+    if options.first or options.last:
+        rebuilt = stored_fact.backfill_months(table, data, options.first or PERIOD_START, options.last or PERIOD_END)
+    else:
+        rebuilt = stored_fact.backfill_stale_months(table, data)
+    print("Months rebuilt:", ", ".join(f"{month:%Y-%m}" for month in rebuilt) or "none")
     lake.register_published(GOLD, build.FACT, table)
     return 0
 

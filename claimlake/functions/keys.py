@@ -1,4 +1,6 @@
-"""Surrogate keys."""
+"""Surrogate keys and row hashes."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,9 @@ def surrogate_key_sql(*columns: str) -> str:
 def surrogate_key(*columns: str) -> Column:
     """The lower-case hex MD5 of the columns' text. It is never null, and needs no coordination between tasks."""
     return F.expr(surrogate_key_sql(*columns))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash by which to tell whether a row has changed. Spark's hash skips nulls, so it is told of them."""
+    fields = ", ".join(f"{name}, isnull({name})" for name in columns)
+    return F.expr(f"xxhash64({fields})")

@@ -25,10 +25,13 @@ def predict_claim_payments(inpatient: DataFrame, year: int = 2010, training_year
     days = F.coalesce("length_of_stay_days", F.datediff("discharge_date", "admission_date"))
     # Short stays get a class for each day; long ones share classes about 20% wide.
     claims = inpatient.select("*", claim_year(), F.floor(5 * F.log1p(days)).alias("stay_class"))
+    levels = [name for factor in FACTORS for name in factor]
     cells = (
-        # Denied claims and adjustments say nothing about the price of a stay.
+        # Denied claims and adjustments say nothing about the price of a stay, and a claim sent again nothing new.
         claims.where(F.col("claim_year").between(year - training_years, year - 1) & (F.col("payment_amt") > 0))
-        .groupBy([name for factor in FACTORS for name in factor])
+        .select("claim_id", "payment_amt", *levels)
+        .distinct()
+        .groupBy(levels)
         .agg(F.count("*").alias("claims"), F.sum(F.ln("payment_amt")).alias("log_payments"))
     )
     cells = materialize(cells, "payment-cells")

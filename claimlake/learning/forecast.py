@@ -1,14 +1,15 @@
 """Each state's monthly out-of-pocket cost, forecast some months ahead.
 
 A single state's series is too noisy to show a trend. So the trend is fitted to the total of all states, and each
-state gets the share of that forecast which it has had so far.
+state gets the share of that forecast which it has had so far. Both are learnt without one-off spikes, such as a
+flood of repeated claims.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions import month_start, months, record, total
@@ -19,6 +20,9 @@ from claimlake.session import materialize
 SMOOTHING = (0.1, 0.3, 0.5, 0.7, 0.9)
 DAMPING = (0.8, 0.9, 0.98)
 
+# A state's month is a spike as far as it exceeds this multiple of the state's third costliest month.
+SPIKE_MULTIPLE = 1.5
+
 
 def damped_trend(series: Sequence[float], horizon: int) -> list[float]:
     """Holt's damped-trend forecast, with the parameters that predicted the series best one step ahead."""
@@ -41,10 +45,14 @@ def forecast_patient_cost(fact: DataFrame, known_until: date = date(2010, 6, 30)
     known_months = len(months(PERIOD_START, known_until))
     month_no = F.months_between(month_start("claims_start_date"), F.lit(PERIOD_START)).cast("int")
     monthly = fact.groupBy("state_code", month_no.alias("month_no")).agg(total("total_patient_cost").alias("cost"))
-    monthly, is_known = materialize(monthly, "monthly-cost"), F.col("month_no") < known_months
+    is_known = F.col("month_no") < known_months
+    # A state has one row per month, so the list is short.
+    known_costs = F.collect_list(F.when(is_known, F.col("cost"))).over(Window.partitionBy("state_code"))
+    steady_cost = F.when(is_known, F.least("cost", F.get(F.sort_array(known_costs, asc=False), 2) * SPIKE_MULTIPLE))
+    monthly = materialize(monthly.withColumn("steady_cost", steady_cost), "monthly-cost")
 
     # One number per month comes back to fit the trend.
-    totals = dict(monthly.where(is_known).groupBy("month_no").agg(total("cost")).collect())
+    totals = dict(monthly.groupBy("month_no").agg(total("steady_cost")).collect())
     history = [totals.get(number, 0.0) for number in range(known_months)]
     usual = sum(history) / known_months
     factors = [max(value / usual, 0.0) if usual > 0 else 1.0 for value in damped_trend(history, horizon)]
@@ -57,12 +65,13 @@ def forecast_patient_cost(fact: DataFrame, known_until: date = date(2010, 6, 30)
         )
         for number, factor in enumerate(factors, start=known_months)
     )
-    forecast = F.greatest("baseline_cost", F.lit(0.0)) * F.col("factor")
+    forecast = F.greatest("steady_cost", F.lit(0.0)) * F.col("factor")
     return (
         monthly.groupBy("state_code")
         .agg(
             F.bool_or(is_known).alias("has_history"),
             (total("cost", where=is_known) / known_months).alias("baseline_cost"),
+            (total("steady_cost") / known_months).alias("steady_cost"),
             F.array(*months_ahead).alias("months_ahead"),
         )
         .where("has_history")

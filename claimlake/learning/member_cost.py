@@ -9,6 +9,9 @@ from claimlake.models.members import has_condition
 from claimlake.session import materialize
 from claimlake.sources.manifest import CONDITIONS
 
+# Payments beyond this multiple of a typical member's are catastrophic: not predicted, but shared by all members.
+POOLING_POINT = 50
+
 
 def _features() -> list[Column]:
     return [
@@ -26,8 +29,8 @@ def predict_next_year_cost(member_years: DataFrame, year: int = 2009) -> DataFra
     """For each member of ``year``: the payments predicted for the next year, and the actual ones if they are known.
 
     The model learns how the year before led to ``year``, and sees nothing later. It is a ridge regression on the
-    square root of the payments, which keeps a few very costly members from deciding the fit. The square of such a
-    prediction is too low by the residual variance, which is added back.
+    square root of the payments up to the pooling point, which keeps a few very costly members from deciding the fit.
+    The square of such a prediction is too low by the residual variance and by the pooled excess; both are added back.
     """
     next_year = Window.partitionBy("patient_id").orderBy("year").rangeBetween(1, 1)
     followed = member_years.withColumn("actual_payment", F.max("total_payment").over(next_year))
@@ -36,10 +39,15 @@ def predict_next_year_cost(member_years: DataFrame, year: int = 2009) -> DataFra
 
     members = followed.where(F.col("year") == year)
     examples = followed.where((F.col("year") == year - 1) & F.col("actual_payment").isNotNull())
-    if examples.isEmpty():
+    paid = F.greatest("actual_payment", F.lit(0.0))
+    # Unlike the mean, the squared mean root is hardly moved by the very payments that are to be pooled.
+    typical_payment = examples.agg(F.avg(F.sqrt(paid)) ** 2).first()[0]
+    if not typical_payment:
         return members.select("patient_id", F.lit(0.0).alias("predicted_payment"), "actual_payment")
 
-    label = F.sqrt(F.greatest("actual_payment", F.lit(0.0)))
-    model = LinearRegression(solver="normal", regParam=0.1).fit(examples.select("features", label.alias("label")))
-    payment = F.round(F.greatest("prediction", F.lit(0.0)) ** 2 + model.summary.meanSquaredError, 2)
+    unpooled = F.least(paid, F.lit(POOLING_POINT * typical_payment))
+    pooled_excess = examples.agg(F.avg(paid - unpooled)).first()[0]
+    labelled = examples.select("features", F.sqrt(unpooled).alias("label"))
+    model = LinearRegression(solver="normal", regParam=0.1).fit(labelled)
+    payment = F.round(F.greatest("prediction", F.lit(0.0)) ** 2 + model.summary.meanSquaredError + pooled_excess, 2)
     return model.transform(members).select("patient_id", payment.alias("predicted_payment"), "actual_payment")

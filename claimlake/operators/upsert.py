@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions import record
+from claimlake.functions import record, row_hash
 from claimlake.operators.joins import lookup
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
@@ -27,9 +27,7 @@ def upsert(table: PublishedTable, rows: DataFrame, keys: list[str]) -> DataFrame
         return rows.select(*keys, F.lit(False).alias("was_stored"))
 
     stored = table.read()
-    # The hash passes over nulls, so it is also told which columns are null.
-    checksum = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns))
-    state = record(partition=table.partition_by, checksum=checksum)
+    state = record(partition=table.partition_by, checksum=row_hash(stored.columns))
     matches = rows.select(*keys, state.alias("new")).join(stored.select(*keys, state.alias("old")), keys, "left")
     matches = materialize(matches, "matches")
 

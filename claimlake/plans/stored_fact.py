@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions import months
+from claimlake.functions import months, row_hash, total
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.measures import claim_count, claim_month, total_patient_cost, total_payment
+from claimlake.operators.joins import union_all
 from claimlake.operators.ranking import top_per_key
-from claimlake.operators.upsert import upsert
+from claimlake.operators.upsert import partitions_of, upsert
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
 
@@ -49,12 +50,44 @@ def control_totals(stored: DataFrame) -> DataFrame:
     return stored.groupBy(MONTH, "claim_category").agg(claim_count(), key_count, total_payment(), total_patient_cost())
 
 
+def compare_months(table: PublishedTable, data: ClaimsDataset) -> DataFrame:
+    """Per month, the stored fact against what the raw tables give now: rows, payments, and whether it is ``stale``.
+
+    Each side is reduced to the sum of its rows' hashes, so a change in any column shows and no rows are matched up.
+    """
+    stored, current = table.read(), with_month(data.computed_fact)
+    sides = (
+        rows.select(MONTH, "payment_amt", row_hash(current.columns).alias("hash"), F.lit(sign).alias("sign"))
+        for rows, sign in ((stored, -1), (current, 1))
+    )
+    sign = F.col("sign")
+    return (
+        union_all(sides)
+        .groupBy(MONTH)
+        .agg(
+            F.count_if(sign < 0).alias("stored_rows"),
+            F.count_if(sign > 0).alias("current_rows"),
+            total(sign * F.col("payment_amt")).alias("payment_change"),
+            (F.sum(sign * F.col("hash").cast("decimal(20)")) != 0).alias("stale"),
+        )
+    )
+
+
 def backfill_months(table: PublishedTable, data: ClaimsDataset, first: date, last: date) -> list[date]:
     """Rebuild the whole months from that of ``first`` to that of ``last``, and return them. Other files stay."""
-    chosen = months(first, last)
+    return _rebuild(table, data, months(first, last))
+
+
+def backfill_stale_months(table: PublishedTable, data: ClaimsDataset) -> list[date]:
+    """Rebuild just the months that ``compare_months`` finds stale, and return them."""
+    return _rebuild(table, data, sorted(partitions_of(compare_months(table, data).where("stale"), table)))
+
+
+def _rebuild(table: PublishedTable, data: ClaimsDataset, chosen: list[date]) -> list[date]:
     if chosen:
-        last_day = last.replace(day=monthrange(last.year, last.month)[1])
-        table.replace(with_month(data.starting_between(chosen[0], last_day).computed_fact), partitions=chosen)
+        first, last = chosen[0], chosen[-1]
+        fact = data.starting_between(first, last.replace(day=monthrange(last.year, last.month)[1])).computed_fact
+        table.replace(with_month(fact).where(F.col(MONTH).isin(chosen)), partitions=chosen)
     return chosen
 
 

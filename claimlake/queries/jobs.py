@@ -85,3 +85,10 @@ def fact_month_backfill(
     rebuilt = stored_fact.backfill_months(table, data, first, last)
     totals = table.read().groupBy(MONTH, "claim_category").agg(claim_count(), total_payment())
     return totals.withColumn("rebuilt", F.col(MONTH).isin(rebuilt))
+
+
+def fact_stale_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact without the second physician batch, and tell which months that batch makes out of date."""
+    data = ClaimsDataset.from_parquet(spark, folder)
+    table = stored_fact.store_fact(data.without(CARRIER_B).fact, scratch_path(spark, "fact"))
+    return stored_fact.compare_months(table, data)

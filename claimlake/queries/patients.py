@@ -39,6 +39,11 @@ def enrollment_flow(spark: SparkSession, claims: Claims) -> DataFrame:
     return patients.enrollment_flow(dataset(spark, claims).snapshots)
 
 
+def spend_by_diagnosis_chapter(spark: SparkSession, claims: Claims) -> DataFrame:
+    """Each year's spending by body system: the thousands of diagnosis codes rolled up into their nineteen chapters."""
+    return diagnoses.spend_by_chapter(dataset(spark, claims).fact)
+
+
 def top_diagnoses_per_state(spark: SparkSession, claims: Claims) -> DataFrame:
     """The five diagnoses that draw the most payment in each state."""
     return diagnoses.top_diagnoses_per_state(dataset(spark, claims).fact)

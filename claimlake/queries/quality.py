@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.models.dataset import Claims, dataset
 from claimlake.models.marts import date_dimension
-from claimlake.quality import audits, checks
+from claimlake.quality import audits, checks, consistency
 from claimlake.quality.quarantine import quarantine_raw_rows
 from claimlake.session import scratch_path
 
@@ -62,3 +62,14 @@ def carrier_batch_overlap(spark: SparkSession, claims: Claims) -> DataFrame:
 def carrier_first_line_undercount(spark: SparkSession, claims: Claims) -> DataFrame:
     """Per month, the physician payment that counting only first service lines leaves out."""
     return audits.first_line_undercount(dataset(spark, claims).carrier_lines)
+
+
+def enrolment_conflicts(spark: SparkSession, claims: Claims) -> DataFrame:
+    """The patients whose enrolment snapshots contradict each other, and how."""
+    return consistency.enrolment_conflicts(dataset(spark, claims).snapshots)
+
+
+def implausible_claim_dates(spark: SparkSession, claims: Claims) -> DataFrame:
+    """The claims whose dates contradict each other, the days billed or the patient's birth."""
+    data = dataset(spark, claims)
+    return consistency.implausible_claim_dates(data.inpatient, data.carrier, data.beneficiaries)

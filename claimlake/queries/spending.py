@@ -28,6 +28,11 @@ def age_adjusted_state_spend(spark: SparkSession, claims: Claims) -> DataFrame:
     return spending.age_adjusted_state_spend(dataset(spark, claims).member_years)
 
 
+def spend_growth_factors(spark: SparkSession, claims: Claims) -> DataFrame:
+    """How much of each state's yearly change in spending is due to membership, to use and to price."""
+    return spending.spend_growth_factors(dataset(spark, claims).member_years)
+
+
 def calendar_spend(spark: SparkSession, claims: Claims) -> DataFrame:
     """The date dimension with each day's claims and spending, to slice by quarter, month or day of the week."""
     return spending.calendar_spend(dataset(spark, claims).fact, date_dimension(spark))

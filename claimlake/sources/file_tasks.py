@@ -86,20 +86,21 @@ def deliver_csv(body: bytes, uri: str) -> dict[str, object]:
         pending = f"{folder}/.{name}.{uuid.uuid4().hex}.pending"
         files.create_dir(folder)
         with files.open_output_stream(pending) as output:
-            layout = _layout(_pieces(member, copy_to=output))
+            layout = layout_of(_pieces(member, copy_to=output))
     files.move(pending, path)
     return {"in_place": True, "layout": layout}
 
 
 def read_layout(uri: str) -> dict[str, object]:
-    """A CSV file's ``file_size`` and ``column_names``, whether its lines end in ``crlf``, and if it is ``multiline``.
+    """The ``layout_of`` the CSV file at ``uri``."""
+    return layout_of(_pieces(_open(uri)))
 
-    A file is multiline if one of its quoted fields holds a line break.
-    """
-    return _layout(_pieces(_open(uri)))
 
+def layout_of(pieces: Iterator[bytes]) -> dict[str, object]:
+    """A CSV file's ``file_size`` and ``column_names``, whether its lines end in ``crlf``, and if it is ``multiline``.
 
-def _layout(pieces: Iterator[bytes]) -> dict[str, object]:
+    A file is multiline if one of its quoted fields holds a line break. The header must lie within the first piece.
+    """
     header, size, multiline, marks = None, 0, False, b""
     for piece in pieces:
         header = header or _header(piece)

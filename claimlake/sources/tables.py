@@ -29,7 +29,8 @@ def read_table(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, *tables: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_table`` as a stream of files, those that arrive later included."""
-    reader = spark.readStream.schema(SCHEMAS[tables[0]])
+    # By default Spark passes over a file that is a week older than the newest, as one that was moved here may be.
+    reader = spark.readStream.schema(SCHEMAS[tables[0]]).option("maxFileAge", "100000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches files or folders.

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from claimlake.cli import main
@@ -19,6 +22,11 @@ def test_list_describes_every_query(capsys):
     assert [name for name, _description in lines] == list(all_queries())
 
 
+def test_the_documentation_describes_every_query():
+    documented = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.MULTILINE)
+    assert documented == list(all_queries())
+
+
 def test_elt_loads_a_delimited_code_list_and_can_fail_on_a_failed_test(lake, in_lake, tmp_path):
     sent_twice = [hospital_claim("A", 1, icd9_dgns_cd_1="0389")] * 2
     source = write_tables(tmp_path, source_archives=whole_sample(1, inpatient_claims=sent_twice))

@@ -4,7 +4,8 @@ import zipfile
 from claimlake.operators import joins
 from claimlake.queries import jobs
 from claimlake.sources import file_tasks
-from claimlake.sources.landing import land_archives
+from claimlake.sources.bronze import landed_files
+from claimlake.sources.landing import land_archives, receipts_table
 from claimlake.sources.manifest import CARRIER_A, INPATIENT
 from claimlake.sources.tables import ARCHIVES, read_table
 from tests import brute_force
@@ -45,6 +46,13 @@ def test_an_earlier_attempt_that_arrives_later_does_not_replace_the_file(lake, t
     assert (local_path(lake.root) / INPATIENT.folder / "1.csv").read_text() == "first\n"
 
 
+def test_a_file_left_by_a_run_that_stopped_before_its_receipts_is_kept_and_registered(lake, tmp_path):
+    file_tasks.deliver_csv(zipped({"a.csv": "CLM_ID\n1\n"}), f"{lake.root}/{INPATIENT.folder}/1.csv")
+    add_file(tmp_path, ARCHIVES, [attempt(2, INPATIENT, "SEGMENT,CLM_ID\n1,2\n")])
+    assert land(lake, tmp_path) == {2: "skipped"}
+    assert_same_rows(landed_files(receipts_table(lake).read()).select("column_names"), [(["CLM_ID"],)])
+
+
 def test_outcomes_are_the_same_when_the_ids_are_too_many_to_broadcast(lake, odd_tables, set_conf, monkeypatch):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MOST_BROADCAST_IDS", 0)

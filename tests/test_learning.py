@@ -1,17 +1,19 @@
 """The predictive models: accurate on held-out periods, blind to the future, and defined on any input."""
 
 import math
+from datetime import date
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from claimlake.functions import as_yyyymmdd, months
 from claimlake.learning.forecast import damped_trend
 from claimlake.queries import predictions
 from claimlake.queries.catalog import plain_sql, queries_of
 from claimlake.sources.manifest import CLAIM_SOURCES, SOURCES
-from tests.builders import hospital_claim, physician_claim, read_rows, write_tables
+from tests.builders import enrolment, hospital_claim, physician_claim, read_rows, write_tables
 from tests.compare import assert_same_rows, connect, rows_of, sql_rows
 
 
@@ -52,6 +54,18 @@ def test_next_year_cost_ranks_members_and_has_the_right_scale(spark, large_table
     assert 0.5 <= found.predicted_payment.mean() / paid.dropna(subset=2008)[2009].mean() <= 2
 
 
+def test_one_catastrophic_member_does_not_upset_the_ranking_of_the_others(spark, sample_tables, tmp_path):
+    tables = raw_tables(sample_tables)
+    for year in (2008, 2009):
+        tables[f"beneficiary_{year}"].append(enrolment("COSTLY"))
+    tables["inpatient_claims"].append(hospital_claim("COSTLY", 1, 20090601, clm_pmt_amt=3e6))
+    usual, upset = (
+        predictions.next_year_cost_model(spark, folder).toPandas().set_index("patient_id").predicted_payment.rank()
+        for folder in (sample_tables, write_tables(tmp_path, **tables))
+    )
+    assert usual.corr(upset) > 0.98
+
+
 def test_next_year_cost_does_not_look_at_the_next_year(spark, odd_tables, tmp_path):
     past = write_tables(tmp_path, **without_claims_after(raw_tables(odd_tables), 20091231) | {"beneficiary_2010": []})
     whole, blind = (predictions.next_year_cost_model(spark, folder) for folder in (odd_tables, past))
@@ -93,7 +107,8 @@ def test_predicted_claim_payments_beat_the_median(spark, large_tables):
     year = claims.claims_start_date.dt.year
     median = claims.payment_amt[year.isin([2008, 2009])].median()
     assert sorted(found.claim_id) == sorted(claims.claim_id[year == 2010])
-    assert (found.payment_amt - found.predicted_payment).abs().mean() <= 0.85 * (found.payment_amt - median).abs().mean()
+    error, error_of_median = ((found.payment_amt - guess).abs().mean() for guess in (found.predicted_payment, median))
+    assert error <= 0.85 * error_of_median
 
 
 def test_predicted_claim_payments_ignore_the_amounts_of_their_year(spark, odd_tables, tmp_path):
@@ -145,6 +160,18 @@ def test_the_cost_forecast_does_not_look_at_the_months_it_forecasts(spark, odd_t
     assert_same_rows(whole.drop("actual_cost"), blind.drop("actual_cost"))
 
 
+def test_the_cost_forecast_does_not_carry_one_state_s_spike_over_to_the_others(spark, tmp_path):
+    def claim(state: int, month: date, cost: float = 100.0) -> dict:
+        return physician_claim(f"P{state}", 1, as_yyyymmdd(month), line_coinsrnc_amt_1=cost)
+
+    steady = [claim(state, month) for state in range(20) for month in months(date(2008, 1, 1), date(2010, 12, 1))]
+    members = [enrolment(f"P{state}", sp_state_code=state) for state in range(20)]
+    spike = claim(0, date(2010, 6, 1), cost=30_000.0)
+    folder = write_tables(tmp_path, beneficiary_2008=members, carrier_claims_a=[*steady, spike])
+    forecasts = predictions.patient_cost_forecast(spark, folder).toPandas().forecast_cost
+    assert forecasts.tolist() == pytest.approx([100.0] * 120, rel=0.03)
+
+
 def test_a_damped_trend_keeps_a_level_and_follows_a_slope():
     assert damped_trend([5.0] * 12, 2) == [5.0, 5.0]
     assert damped_trend([100.0 - month for month in range(30)], 3) == pytest.approx([70, 69, 68], abs=0.3)

@@ -36,6 +36,13 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     assert_same_rows(found, [(node, clique[0], 6) for clique in cliques for node in clique])
 
 
+def test_a_graph_without_dead_ends_keeps_all_its_score(spark):
+    links = Counter({(0, 1): 1, (1, 2): 1, (2, 0): 1, (2, 1): 3})
+    rows = stored(spark, [(*link, weight) for link, weight in links.items()], "source long, target long, weight long")
+    ranks = pagerank(rows.withColumnRenamed("source", "node"), rows, iterations=3)
+    assert_same_rows(ranks, brute_force.pagerank({0, 1, 2}, links, iterations=3))
+
+
 def test_bundled_links_rank_like_listed_ones(spark):
     nodes, links = set(range(9)), Counter({(0, 1): 2, (1, 2): 1, (5, 7): 1})
     sides = {"wide": ([0, 1, 2, 3], [2, 3, 4, 5]), "self": ([6], [6])}

@@ -84,6 +84,16 @@ def test_a_backfill_rebuilds_whole_months_and_leaves_the_other_files(fact, two_b
     assert set(fact.read([FEBRUARY, MARCH]).inputFiles()) == other_files
 
 
+def test_only_stale_months_are_rebuilt_even_if_their_totals_have_not_changed(spark, fact, tmp_path):
+    february_files = fact.read([FEBRUARY]).inputFiles()
+    now = [physician_claim("A", 1, 20090131, icd9_dgns_cd_1="0389"), physician_claim("A", 2, 20090201)]
+    data = ClaimsDataset.from_parquet(spark, write_tables(tmp_path / "now", carrier_claims_a=now))
+    assert stored_fact.backfill_stale_months(fact, data) == [JANUARY, MARCH]
+    assert_same_rows(fact.read().drop("claim_month"), data.fact)
+    assert fact.read([FEBRUARY]).inputFiles() == february_files
+    assert stored_fact.backfill_stale_months(fact, data) == []
+
+
 def test_a_corrected_claim_leaves_no_old_copy_and_merging_again_changes_nothing(fact, two_batches):
     delivery, march_files = two_batches.without(CARRIER_A).fact, fact.read([MARCH]).inputFiles()
     actions = stored_fact.merge_claims(fact, delivery)

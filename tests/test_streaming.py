@@ -1,5 +1,6 @@
 """The streaming jobs under shuffled arrival, stops and replayed batches."""
 
+import os
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -83,3 +84,12 @@ def test_a_late_claim_joins_two_spells(spark, tmp_path):
         [(date(2009, 1, 1), date(2009, 3, 2), 3), (date(2009, 4, 2), date(2009, 4, 2), 1)],
     )
     assert [key for key in STATE_SETTINGS if spark.conf.get(key, None)] == []
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_is_not_passed_over(spark, tmp_path):
+    source = write_tables(tmp_path, carrier_claims_a=[physician_claim("A", 1)])
+    streams.stream_claims_to_fact(spark, source, f"{source}/fact")
+    add_file(source, "carrier_claims_a", [physician_claim("A", 2)])
+    os.utime(tmp_path / "carrier_claims_a.parquet" / "part-1.parquet", (1, 1))
+    fact = streams.stream_claims_to_fact(spark, source, f"{source}/fact")
+    assert_same_rows(fact.select("claim_id"), [("1",), ("2",)])

@@ -1,7 +1,15 @@
 """Reading the landed CSV files and the code list."""
 
+import csv
+import io
+from collections import Counter
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from claimlake.sources import file_tasks
 from claimlake.sources.bronze import found_files, register_csv_sources
 from claimlake.sources.code_list import DELIMITER, read_code_list, store_code_list
 from claimlake.sources.delimited import write_delimited
@@ -72,6 +80,40 @@ def test_text_is_read_unchanged_with_either_line_ending(lake):
     assert_same_rows(registered(lake).select("desynpuf_id", "prvdr_num"), [(text, text) for text in AWKWARD_TEXTS] * 2)
 
 
+def test_a_large_file_is_read_by_many_tasks_and_one_with_quoted_line_breaks_by_one(lake, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"})
+    plain = [{"clm_id": number, "prvdr_num": f'a,"{number}"'} for number in range(1000)]
+    broken = [{"clm_id": -number, "prvdr_num": "one\n2,two"} for number in range(1, 400)]
+    deliver(lake, "1.csv", csv_text(["CLM_ID", "PRVDR_NUM"], plain, lineterminator="\r\n"))
+    deliver(lake, "2.csv", csv_text(["PRVDR_NUM", "CLM_ID"], broken))
+    table = registered(lake).select("clm_id", "prvdr_num")
+    assert_same_rows(table, [tuple(row.values()) for row in plain + broken])
+
+    placed = table.select(F.col("clm_id") < 0, F.spark_partition_id()).distinct()
+    tasks = Counter(is_broken for is_broken, _ in placed.collect())
+    assert tasks[True] == 1 and tasks[False] > 5
+
+
+def test_text_without_line_breaks_is_read_unchanged_in_splits(lake):
+    texts = [text for text in AWKWARD_TEXTS if "\n" not in (text or "")]
+    rows = [{"desynpuf_id": text, "prvdr_num": text} for text in texts]
+    deliver(lake, "1.csv", csv_text(["DESYNPUF_ID", "PRVDR_NUM"], rows))
+    deliver(lake, "2.csv", csv_text(["DESYNPUF_ID", "PRVDR_NUM"], rows, lineterminator="\r\n") + "\r\n")
+    deliver(lake, "3.csv", csv_text(["PRVDR_NUM", "DESYNPUF_ID"], rows, lineterminator="\r\n", quoting=csv.QUOTE_ALL))
+    assert_same_rows(registered(lake).select("desynpuf_id", "prvdr_num"), [(text, text) for text in texts] * 3)
+    assert found_files(lake).where("multiline").isEmpty()
+
+
+@given(st.lists(st.lists(st.text('a,"\n'), min_size=1), max_size=5), st.integers(1, 9))
+def test_a_quoted_line_break_is_found_wherever_the_file_is_cut_into_pieces(records, piece_bytes):
+    text = io.StringIO()
+    csv.writer(text).writerows(records)
+    content = text.getvalue().encode()
+    layout = file_tasks.layout_of(content[at : at + piece_bytes] for at in range(0, len(content), piece_bytes))
+    assert layout["multiline"] == any("\n" in field for record in records for field in record)
+    assert layout["file_size"] == len(content)
+
+
 def test_registering_again_takes_in_new_and_wider_files_and_leaves_all_in_place(lake):
     deliver(lake, "1.csv", "CLM_ID\n1\n")
     assert_same_rows(registered(lake).select("clm_id"), [(1,)])
