@@ -7,9 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.models.dataset import dataset
 from claimlake.models.marts import PERIOD_END, PERIOD_START
 from claimlake.plans import build, elt, stored_fact
 from claimlake.plans.attach import attach, stored_tables
+from claimlake.quality.quarantine import quarantine_raw_rows
 from claimlake.queries import streams
 from claimlake.queries.catalog import REPORT_MODULES, all_queries, queries_of
 from claimlake.session import build_session
@@ -78,6 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--first", type=date.fromisoformat, help="leave out the claims that start before this day")
     report.add_argument("--last", type=date.fromisoformat, help="leave out the claims that start after this day")
 
+    quarantine = command("quarantine", _quarantine, source, output)
+    quarantine.add_argument("--target", required=True, help="folder for the accepted and the quarantined rows")
+
     command("unreferenced", _unreferenced, lake)
 
     stream = command("stream", _stream, source)
@@ -133,6 +138,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(REPORTS[options.name](spark, data), options)
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Split raw Parquet tables into accepted and quarantined rows, and list the faults found."""
+    return _deliver(quarantine_raw_rows(spark, dataset(spark, options.source), options.target), options)
+
+
 def _unreferenced(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the folders of replaced versions and abandoned writes, which may expire once no job uses the lake."""
     for table in stored_tables(_lake(spark, options)).values():

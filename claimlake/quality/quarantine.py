@@ -8,6 +8,7 @@ from claimlake.models.dataset import ClaimsDataset
 from claimlake.operators.joins import union_all
 from claimlake.session import map_concurrently
 from claimlake.sources.manifest import SOURCES, Source
+from claimlake.sources.published import PublishedTable
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -27,14 +28,19 @@ def _fault(name: str, reason: str, found: Column) -> Column:
     return F.when(found, record(column_name=F.lit(name), reason=F.lit(reason), raw_value=F.col(name).cast("string")))
 
 
+def validated_table(spark: SparkSession, source: Source, target: str) -> PublishedTable:
+    """Where a source's validated rows are stored, in the partitions ``accepted`` and ``quarantined``."""
+    return PublishedTable(spark, f"{target}/{source.table}", partition_by="verdict", rebalance=False)
+
+
 def split_rows(raw: DataFrame, source: Source, target: str) -> DataFrame:
-    """Write every row once, to ``<target>/<table>/verdict=accepted`` or ``verdict=quarantined``, and read both back.
+    """Store every row once in the source's ``validated_table``, in place of any earlier split, and read it back.
 
-    One pass writes both sides, so they always add up to the input. The target must not hold the table yet.
+    One pass writes both sides and they are published together, so they always add up to the input.
     """
-    validated, path = validate(raw, source), f"{target}/{source.table}"
-    validated.write.partitionBy("verdict").parquet(path)
-    return raw.sparkSession.read.schema(validated.schema).parquet(path)
+    table = validated_table(raw.sparkSession, source, target)
+    table.replace(validate(raw, source))
+    return table.read()
 
 
 def quarantine_raw_rows(spark: SparkSession, data: ClaimsDataset, target: str) -> DataFrame:

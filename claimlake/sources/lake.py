@@ -88,18 +88,25 @@ class Lake:
     def register_published(self, layer: str, name: str, table: PublishedTable) -> None:
         """Point a catalog table at the version of ``table`` that is published now."""
         version = table.current()
-        self.unregister(layer, name, table.location)
+        schema = version.schema.toDDL()
         paths = {value: _literal(f"{table.location}/{folder}") for value, folder in version.folders.items()}
-        if table.partition_by:
-            storage = f"USING parquet PARTITIONED BY ({table.partition_by}) LOCATION {_literal(table.location)}"
-        else:
-            storage = f"USING parquet LOCATION {paths[WHOLE_TABLE]}"
-        self._create_table(layer, name, version.schema.toDDL(), storage, table.location)
-        if table.partition_by and paths:
+        if not table.partition_by:
+            self.unregister(layer, name, table.location)
+            self._create_table(layer, name, schema, f"USING parquet LOCATION {paths[WHOLE_TABLE]}", table.location)
+            return
+
+        # A table that still lacks its partitions would look empty, so it gets its name last.
+        pending = f"{name}_pending"
+        self.unregister(layer, pending, table.location)
+        storage = f"USING parquet PARTITIONED BY ({table.partition_by}) LOCATION {_literal(table.location)}"
+        self._create_table(layer, pending, schema, storage, table.location)
+        if paths:
             partitions = " ".join(
                 f"PARTITION ({table.partition_by} = {_literal(value)}) LOCATION {path}" for value, path in paths.items()
             )
-            self.spark.sql(f"ALTER TABLE {self.name(layer, name)} ADD {partitions}")
+            self.spark.sql(f"ALTER TABLE {self.name(layer, pending)} ADD {partitions}")
+        self.unregister(layer, name, table.location)
+        self.spark.sql(f"ALTER TABLE {self.name(layer, pending)} RENAME TO {self.name(layer, name)}")
 
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Store and register ``rows`` as an unpartitioned table that replaces the one before, and read it back."""

@@ -41,14 +41,24 @@ class Version:
 
 
 class PublishedTable:
-    """A stored table, optionally partitioned by one date or integer column that is never null."""
+    """A stored table, optionally partitioned by one column of dates, whole numbers or plain words that is never null.
+
+    Rows are shuffled by partition before they are written. Where there are so few partitions that every task may
+    write a file to each, ``rebalance=False`` spares that.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.partition_by = partition_by
         self._sort_by = tuple(sort_by)
+        self._rebalance = rebalance
         self._folder = Folder(spark, location)
         self.location = self._folder.uri
 
@@ -111,7 +121,8 @@ class PublishedTable:
         write = f"write=w{uuid.uuid4().hex[:16]}"
         if self.partition_by:
             # Rebalancing cuts a large partition into files of even size and lets small ones share a task.
-            arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self._sort_by)
+            grouped = rows.hint("rebalance", self.partition_by) if self._rebalance else rows
+            arranged = grouped.sortWithinPartitions(self.partition_by, *self._sort_by)
             arranged.write.partitionBy(self.partition_by).parquet(f"{self.location}/{write}")
         else:
             rows.write.parquet(f"{self.location}/{write}")

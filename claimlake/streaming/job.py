@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so jobs that start side by side take turns in lending these.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,14 +32,15 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start with a trigger such as ``processingTime="1 minute"``. The session's own state settings prevail."""
-        defaults = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
-        try:
-            for key, value in defaults.items():
-                self.spark.conf.set(key, value)
-            return self.writer.trigger(**trigger).start()
-        finally:
-            for key in defaults:
-                self.spark.conf.unset(key)
+        with _STARTING:
+            defaults = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+            try:
+                for key, value in defaults.items():
+                    self.spark.conf.set(key, value)
+                return self.writer.trigger(**trigger).start()
+            finally:
+                for key in defaults:
+                    self.spark.conf.unset(key)
 
     def drain(self) -> DataFrame:
         """Process all input that has arrived so far, stop, and return the table."""

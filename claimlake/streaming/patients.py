@@ -12,22 +12,24 @@ from claimlake.operators.intervals import mark_runs
 from claimlake.operators.upsert import partitions_of, upsert
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
+from claimlake.sources.storage import Folder
 from claimlake.streaming.job import StreamJob, into_table
 
-# A batch rewrites only the buckets of its patients. The number is fixed for the life of a table.
+# A batch rewrites only the buckets of its patients.
 BUCKET = "patient_bucket"
-BUCKETS = 16
+FEWEST_BUCKETS = 16
+BUCKET_COUNT_FILE = "_bucket_count"
 
 SPELL_GAP_DAYS = 30
 FOLLOWUP_DAYS = 14
 
 
-def keep_latest_snapshots(snapshots: DataFrame, location: str, buckets: int = BUCKETS) -> StreamJob:
+def keep_latest_snapshots(snapshots: DataFrame, location: str, buckets: int | None = None) -> StreamJob:
     """Keep each patient's latest snapshot. Stored and arriving rows compete alike, so arrival order has no effect."""
     return _merge_by_patient(snapshots, latest_snapshots, location, buckets)
 
 
-def keep_care_spells(carrier: DataFrame, location: str, buckets: int = BUCKETS) -> StreamJob:
+def keep_care_spells(carrier: DataFrame, location: str, buckets: int | None = None) -> StreamJob:
     """Keep each patient's spells of care. A late claim that bridges two stored spells leaves one in their place."""
     one_day_spells = carrier.where(in_period()).select(
         "patient_id",
@@ -52,11 +54,11 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 
 
 def _merge_by_patient(
-    stream: DataFrame, combine: Callable[[DataFrame], DataFrame], location: str, buckets: int
+    stream: DataFrame, combine: Callable[[DataFrame], DataFrame], location: str, buckets: int | None
 ) -> StreamJob:
     """Replace the stored rows of each batch's patients by ``combine`` over their stored and their arriving rows."""
     table = PublishedTable(stream.sparkSession, location, partition_by=BUCKET)
-    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(_bucket_count(table, buckets)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows, touched = combine(batch), None
@@ -71,6 +73,15 @@ def _merge_by_patient(
     return into_table(stream, table, merge)
 
 
+def _bucket_count(table: PublishedTable, wanted: int | None) -> int:
+    """The number of buckets that the table began with. A new table gets the number ``wanted``, or one per core."""
+    folder = Folder(table.spark, table.location)
+    if BUCKET_COUNT_FILE not in folder.names(""):
+        count = wanted or max(table.spark.sparkContext.defaultParallelism, FEWEST_BUCKETS)
+        folder.write_new_text(BUCKET_COUNT_FILE, str(count))
+    return int(folder.read_text(BUCKET_COUNT_FILE))
+
+
 def keep_discharge_followups(inpatient: DataFrame, carrier: DataFrame, location: str) -> StreamJob:
     """Keep one row per patient and discharge day, with the physician visits 1 to 14 days later.
 

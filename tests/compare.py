@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from claimlake.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date", "BOOLEAN": "boolean"}
 
+_STDOUT = Lock()
+
 
 def connect(folder: str):
     """An in-process DuckDB with the folder's input tables as views."""
@@ -65,6 +68,6 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     """What ``explain`` prints. Once the result has been collected, that includes the changes made while it ran."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()

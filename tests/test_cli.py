@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from claimlake.cli import main
+from claimlake.quality.quarantine import validated_table
 from claimlake.queries.catalog import all_queries, plain_sql
 from claimlake.sources.lake import GOLD, LAYERS
+from claimlake.sources.manifest import INPATIENT
 from claimlake.sources.published import PublishedTable
 from tests.builders import add_file, hospital_claim, whole_sample, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -55,3 +57,11 @@ def test_query_writes_its_result(spark, odd_tables, tmp_path):
 def test_stream_keeps_its_table_at_the_target(spark, odd_tables, tmp_path):
     assert main(["stream", "stream_monthly_state_spend", f"--source={odd_tables}", f"--target={tmp_path}"]) == 0
     assert_matches_sql(PublishedTable(spark, str(tmp_path)).read(), odd_tables, plain_sql("stream_monthly_state_spend"))
+
+
+def test_quarantine_can_be_run_again_on_the_same_target(spark, tmp_path):
+    source = write_tables(tmp_path, inpatient_claims=[hospital_claim("A", 1), hospital_claim(None, 2)])
+    for _ in range(2):
+        assert main(["quarantine", f"--source={source}", f"--target={source}/validated"]) == 0
+    stored = validated_table(spark, INPATIENT, f"{source}/validated").read()
+    assert_same_rows(stored.select("clm_id", "verdict"), [(1, "accepted"), (2, "quarantined")])

@@ -3,17 +3,22 @@
 import pytest
 
 from claimlake.queries.catalog import SQL_FOLDER, all_queries, has_plain_sql, plain_sql
+from claimlake.session import map_concurrently
 from tests.compare import assert_matches_sql, physical_plan
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
 @pytest.mark.parametrize("name", list(filter(has_plain_sql, all_queries())))
-def test_query_matches_its_sql(spark, tables, name):
-    result = all_queries()[name](spark, tables)
-    assert_matches_sql(result, tables, plain_sql(name))
-    plan = physical_plan(result)
-    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
+def test_query_matches_its_sql(spark, sample_tables, odd_tables, empty_tables, name):
+    def check(tables: str) -> None:
+        result = all_queries()[name](spark, tables)
+        assert_matches_sql(result, tables, plain_sql(name))
+        plan = physical_plan(result)
+        assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
+
+    # Side by side, which also shows that runs in one session do not disturb each other.
+    map_concurrently(spark, check, [sample_tables, odd_tables, empty_tables])
 
 
 def test_every_sql_file_belongs_to_a_query():

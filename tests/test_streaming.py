@@ -13,9 +13,9 @@ from claimlake.queries.catalog import plain_sql, queries_of
 from claimlake.sources.manifest import BENEFICIARY_SOURCES, CLAIM_SOURCES
 from claimlake.sources.tables import ARCHIVES
 from claimlake.streaming.job import STATE_SETTINGS
-from claimlake.streaming.patients import keep_care_spells
+from claimlake.streaming.patients import keep_care_spells, keep_latest_snapshots
 from tests import odd_rows
-from tests.builders import add_file, file_identities, physician_claim, write_tables
+from tests.builders import add_file, enrolment, file_identities, physician_claim, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 CLAIM_TABLES = [source.table for source in CLAIM_SOURCES]
@@ -93,3 +93,14 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_not_passed_over(sp
     os.utime(tmp_path / "carrier_claims_a.parquet" / "part-1.parquet", (1, 1))
     fact = streams.stream_claims_to_fact(spark, source, f"{source}/fact")
     assert_same_rows(fact.select("claim_id"), [("1",), ("2",)])
+
+
+def test_a_table_keeps_the_buckets_that_it_began_with(spark, tmp_path):
+    patients = [f"P{number}" for number in range(20)]
+    source = write_tables(tmp_path, beneficiary_2008=map(enrolment, patients))
+    snapshots = ClaimsDataset.from_streams(spark, source).snapshots
+    keep_latest_snapshots(snapshots, f"{source}/latest", buckets=3).drain()
+    add_file(source, "beneficiary_2009", [enrolment("P0")])
+    latest = keep_latest_snapshots(snapshots, f"{source}/latest", buckets=1000).drain()
+    expected = [(patient, "2009" if patient == "P0" else "2008") for patient in patients]
+    assert_same_rows(latest.select("patient_id", "snapshot_year"), expected)
