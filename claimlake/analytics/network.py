@@ -1,28 +1,34 @@
 """The provider network: who shares patients with whom, and to whom patients move on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions import all_present, record
+from claimlake.functions import all_present
 from claimlake.operators.communities import find_communities
 from claimlake.operators.components import both_directions, connected_components
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, union_padded
 from claimlake.operators.overlap import shared_groups
 from claimlake.operators.pagerank import Bundles, pagerank
 from claimlake.session import materialize
 
 REFERRAL_DAYS = 30
 
-# The links from one visit day to the next are listed only if one of the two days has at most this many providers,
-# which bounds the links per visit. Otherwise they stay together as a bundle.
-MOST_LISTED_PROVIDERS = 8
+# The links from one visit day to the next are listed only if both days have at most this many providers, which
+# bounds the links per visit. Otherwise they stay together as a bundle.
+MOST_LISTED_PROVIDERS = 32
 
+VISIT_DAY = ["patient_id", "day"]
 
-def shared_patients(provider_roles: DataFrame, min_patients: int = 3) -> DataFrame:
-    """Every pair of providers who treat at least ``min_patients`` of the same patients, with their Jaccard index."""
-    treated = provider_roles.select("patient_id", "provider_npi").distinct().toDF("group_id", "item")
+
+def treated_patients(provider_roles: DataFrame) -> DataFrame:
+    """Each ``patient_id`` with each ``provider_npi`` that treats them, once, stored."""
+    return materialize(provider_roles.select("patient_id", "provider_npi").distinct(), "treated")
+
+
+def shared_patients(treated: DataFrame, min_patients: int = 3) -> DataFrame:
+    """Every pair of providers who share at least ``min_patients`` ``treated_patients``, with their Jaccard index."""
     treated_by_either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
-    return shared_groups(materialize(treated, "treated"), min_patients).select(
+    return shared_groups(treated.toDF("group_id", "item"), min_patients).select(
         F.col("item_a").alias("npi_a"),
         F.col("item_b").alias("npi_b"),
         F.col("shared").alias("shared_patients"),
@@ -30,9 +36,10 @@ def shared_patients(provider_roles: DataFrame, min_patients: int = 3) -> DataFra
     )
 
 
-def network_components(providers: DataFrame, shared: DataFrame) -> DataFrame:
+def network_components(treated: DataFrame) -> DataFrame:
     """Each provider's network under the links of ``shared_patients``. A provider without links is a network alone."""
-    components = connected_components(_stored_links(shared)).withColumnRenamed("node", "provider_npi")
+    components = connected_components(_stored_links(treated)).withColumnRenamed("node", "provider_npi")
+    providers = treated.select("provider_npi").distinct()
     return providers.join(components, "provider_npi", "left").select(
         "provider_npi",
         F.coalesce("label", "provider_npi").alias("network_id"),
@@ -40,9 +47,9 @@ def network_components(providers: DataFrame, shared: DataFrame) -> DataFrame:
     )
 
 
-def care_communities(shared: DataFrame) -> DataFrame:
+def care_communities(treated: DataFrame) -> DataFrame:
     """Each linked provider's tightly knit community under the links of ``shared_patients``."""
-    links = _stored_links(shared)
+    links = _stored_links(treated)
     weights = both_directions(links).groupBy("node").agg(F.sum("weight").alias("link_weight"))
     members = weights.join(find_communities(links), "node")
     return members.select(F.col("node").alias("provider_npi"), "link_weight", F.col("label").alias("community_id"))
@@ -58,50 +65,44 @@ def referral_rank(carrier: DataFrame, most_listed: int = MOST_LISTED_PROVIDERS)
         "patient_id", F.col("claims_start_date").alias("day"), F.col("provider_physician_npi").alias("node")
     )
     visits = materialize(visits.where(all_present("day", "node")).distinct(), "visits")
-    placed = materialize(lookup(visits, _handovers(visits, most_listed), ["patient_id", "day"], "inner"), "handovers")
-
-    def side(direction: str, dense: bool) -> DataFrame:
-        """The visits on one side of a handover, which is named by its patient and its earlier day."""
-        chosen = placed.where(F.col(f"{direction}.dense") == dense)
-        return chosen.select(F.struct("patient_id", f"{direction}.day").alias("bundle"), "node")
+    day_sizes = visits.groupBy(VISIT_DAY).count()
+    busy_days = materialize(day_sizes.where(F.col("count") > most_listed).select(VISIT_DAY), "busy-days")
 
+    handovers, bundles = _handovers(visits, busy_days), None
+    if not busy_days.isEmpty():
+        handovers = materialize(handovers, "handovers")
+        bundles = _bundles(visits, handovers.where(~all_present("providers", "next_providers")))
     links = (
-        side("outgoing", dense=False)
-        .toDF("bundle", "source")
-        .join(side("incoming", dense=False).toDF("bundle", "target"), "bundle")
+        handovers.withColumn("source", F.explode("providers"))
+        .withColumn("target", F.explode("next_providers"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    bundles = Bundles(senders=side("outgoing", dense=True), receivers=side("incoming", dense=True))
-    ranks = pagerank(visits, materialize(links, "referrals"), None if bundles.senders.isEmpty() else bundles)
     names = {"node": "provider_npi", "weight_in": "referrals_in", "weight_out": "referrals_out"}
-    return ranks.withColumnsRenamed(names)
-
+    return pagerank(visits, materialize(links, "referrals"), bundles).withColumnsRenamed(names)
 
-def _handovers(visits: DataFrame, most_listed: int) -> DataFrame:
-    """The visit days that have a handover to the next day (``outgoing``) or from the one before (``incoming``)."""
-    in_order, today = Window.partitionBy("patient_id").orderBy("day"), F.struct("day", "providers")
-
-    def handover(earlier: Column, later: Column) -> Column:
-        dense = F.least(earlier["providers"], later["providers"]) > most_listed
-        close = F.datediff(later["day"], earlier["day"]) <= REFERRAL_DAYS
-        return F.when(close, record(day=earlier["day"], dense=dense))
 
+def _handovers(visits: DataFrame, busy_days: DataFrame) -> DataFrame:
+    """Each visit day whose ``next_day`` follows soon enough, with both days' providers, or null for a busy day's."""
+    # Without the busy days a patient's visits are bounded by the calendar, so one shuffle by patient serves both steps.
+    listed = union_padded([lookup(visits, busy_days, VISIT_DAY, "left_anti"), busy_days]).repartition("patient_id")
+    in_order = Window.partitionBy("patient_id").orderBy("day")
     return (
-        visits.groupBy("patient_id", "day")
-        .agg(F.count("*").alias("providers"))
-        .withColumns({"before": F.lag(today).over(in_order), "after": F.lead(today).over(in_order)})
-        .select(
-            "patient_id",
-            "day",
-            handover(today, F.col("after")).alias("outgoing"),
-            handover(F.col("before"), today).alias("incoming"),
-        )
-        .where(F.coalesce("outgoing", "incoming").isNotNull())
+        listed.groupBy(VISIT_DAY)
+        .agg(F.when(F.count("node") > 0, F.collect_list("node")).alias("providers"))
+        .withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("day", "providers")})
+        .where(F.datediff("next_day", "day") <= REFERRAL_DAYS)
     )
 
 
-def _stored_links(shared: DataFrame) -> DataFrame:
-    links = shared.select("npi_a", "npi_b", "shared_patients", "jaccard").toDF("a", "b", "weight", "similarity")
-    return materialize(links, "provider-links")
+def _bundles(visits: DataFrame, handovers: DataFrame) -> Bundles:
+    def side(day: str) -> DataFrame:
+        days = handovers.select(F.struct(VISIT_DAY).alias("bundle"), "patient_id", F.col(day).alias("day"))
+        return materialize(lookup(visits, days, VISIT_DAY, "inner").select("bundle", "node"), "bundle-side")
+
+    return Bundles(senders=side("day"), receivers=side("next_day"))
+
+
+def _stored_links(treated: DataFrame) -> DataFrame:
+    return materialize(shared_patients(treated).toDF("a", "b", "weight", "similarity"), "provider-links")

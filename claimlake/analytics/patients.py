@@ -27,11 +27,16 @@ def cost_accumulator(fact: DataFrame) -> DataFrame:
 
 def cost_outliers(fact: DataFrame) -> DataFrame:
     """The claims whose out-of-pocket cost is above the exact 99th percentile of their claim category and age band."""
-    group, claims = ["claim_category", "age_band"], cost_by_age(fact)
-    limits = values_at_positions(claims, group, "total_patient_cost", {99: percent_position(99)})
+    group, claims, cost = ["claim_category", "age_band"], cost_by_age(fact), F.col("total_patient_cost")
+    limits = values_at_positions(claims, group, cost, {99: percent_position(99)}).where("position < group_rows")
     # Once stored, the limits measure small, and the claims are filtered where they are instead of being shuffled.
     limits = materialize(limits.select(*group, F.col("value").alias("p99_cost")), "cost-limits")
-    outliers = claims.join(limits, group).where(F.col("total_patient_cost") > F.col("p99_cost"))
+
+    # The lowest limit of each of the two categories does not depend on age, so it thins the claims out at the scan.
+    may_exceed = F.lit(False)
+    for category, lowest in limits.groupBy("claim_category").agg(F.min("p99_cost")).collect():
+        may_exceed |= (F.col("claim_category") == category) & (cost > lowest)
+    outliers = claims.where(may_exceed).join(limits, group).where(cost > F.col("p99_cost"))
     return outliers.select("medical_claim_pk", "patient_id", *group, "total_patient_cost", "p99_cost")
 
 

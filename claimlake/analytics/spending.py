@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions import age_band, in_cents, ratio_to_positive, round_to_cents, share_of, total
-from claimlake.models.marts import (
-    CALENDAR_END,
-    CARRIER_CATEGORY,
-    INPATIENT_CATEGORY,
-    PERIOD_END,
-    PERIOD_START,
-    day_type,
-    in_period,
-)
+from claimlake.models.marts import CALENDAR_END, CARRIER_CATEGORY, INPATIENT_CATEGORY, PERIOD_START, day_type, in_period
 from claimlake.models.measures import claim_count, claim_year, total_patient_cost, total_payment
 from claimlake.models.staging import yearly_snapshots
 from claimlake.operators.intervals import fill_calendar
@@ -48,26 +40,22 @@ def spend_cube(fact: DataFrame) -> DataFrame:
 def spend_by_state_at_claim_time(fact: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Spending by the state on record in the claim's year, and how much of it the latest snapshot puts elsewhere.
 
-    Each snapshot is stretched over the years until the patient's next one, which turns the as-of lookup into an
-    equi-join. Claims are summed per patient and year before it.
+    Claims are summed per patient and year before they meet the patient's snapshots, of which there is one per year.
     """
-    next_year = F.lead("year", default=PERIOD_END.year + 1).over(Window.partitionBy("patient_id").orderBy("year"))
-    residence = (
-        yearly_snapshots(snapshots)
-        .withColumn("valid_years", F.sequence("year", next_year - 1))
-        .select("patient_id", F.explode("valid_years").alias("claim_year"), F.col("state_code").alias("state_at_claim"))
-    )
-    has_moved = ~F.col("state_code").eqNullSafe(F.col("state_at_claim"))
+    residence = F.collect_list(F.struct("year", "state_code")).alias("residences")
+    patients = yearly_snapshots(snapshots).groupBy("patient_id").agg(residence)
+    until_claim = F.filter("residences", lambda snapshot: snapshot["year"] <= F.col("claim_year"))
+    state_then, state_now = F.array_max(until_claim)["state_code"], F.array_max("residences")["state_code"]
     return (
-        without_partitioning(fact)
-        .groupBy("patient_id", claim_year(), "state_code")
+        fact.groupBy("patient_id", claim_year())
         .agg(claim_count(), total_payment())
-        .join(residence, ["patient_id", "claim_year"], "left")
+        .join(patients, "patient_id", "left")
+        .withColumns({"state_at_claim": state_then, "has_moved": ~state_then.eqNullSafe(state_now)})
         .groupBy("state_at_claim", "claim_year")
         .agg(
             F.sum("claim_count").alias("claim_count"),
             total("total_payment").alias("total_payment"),
-            total("total_payment", where=has_moved).alias("moved_payment"),
+            total("total_payment", where=F.col("has_moved")).alias("moved_payment"),
         )
     )
 

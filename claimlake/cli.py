@@ -2,9 +2,11 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.models.dataset import dataset
@@ -24,7 +26,7 @@ REPORTS = queries_of(*REPORT_MODULES)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status: 1 for a failed data test, 2 for input that cannot be used."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimlake").setLevel(logging.INFO)
@@ -32,7 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
         return 0
-    return options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    try:
+        return options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        print(f"claimlake: {mistake}", file=sys.stderr)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:

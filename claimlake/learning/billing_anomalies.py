@@ -3,8 +3,8 @@
 Five signals are measured per provider against norms learnt from all claims:
 
 * ``charges``: the allowed charge against the usual charge for the same procedure;
-* ``procedure_mix``: how much more of the provider's lines go to their procedures than other providers' lines do;
-* ``lines_per_patient``: how many service lines each patient is billed;
+* ``procedure_mix``: how much more of the provider's services go to their procedures than other providers' do;
+* ``services_per_patient``: how many services each patient is billed;
 * ``repeat_billing``: how often a service is billed under a second claim number;
 * ``hospital_payments``: payments for stays attended, against the usual payment for the diagnosis-related group.
 
@@ -21,7 +21,7 @@ from claimlake.operators.joins import lookup, union_all
 from claimlake.operators.ranking import number_rows
 from claimlake.session import materialize
 
-SIGNALS = ("charges", "procedure_mix", "lines_per_patient", "repeat_billing", "hospital_payments")
+SIGNALS = ("charges", "procedure_mix", "services_per_patient", "repeat_billing", "hospital_payments")
 
 # A provider's evidence counts half when it rests on this many observations.
 SHRINKAGE_OBSERVATIONS = 10
@@ -51,13 +51,12 @@ def rank_billing_anomalies(lines: DataFrame, inpatient: DataFrame) -> DataFrame:
 
 
 def _services(lines: DataFrame) -> DataFrame:
-    """Per service, the claims that bill it and their charges. A claim that was merely sent again counts once."""
+    """One row per service, however often it was sent: its highest charge, and whether two claim numbers bill it."""
+    claim = F.xxhash64("claim_id")
     return (
         lines.where(F.col("provider_npi").isNotNull())
-        .groupBy(*SERVICE_KEY, "claim_id")
-        .agg(F.ln(F.max("allowed_charge_amt")).alias("log_charge"))
         .groupBy(SERVICE_KEY)
-        .agg(F.count("*").alias("lines"), F.count("log_charge").alias("charged"), F.sum("log_charge").alias("logs"))
+        .agg(F.ln(F.max("allowed_charge_amt")).alias("log_charge"), (F.min(claim) < F.max(claim)).alias("repeated"))
     )
 
 
@@ -72,36 +71,39 @@ def _evidence(rows: DataFrame, **signals: tuple[Column, Column]) -> DataFrame:
 
 
 def _procedure_evidence(services: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("lines", "charged", "logs"))
-    mix = services.where(F.col("procedure_code").isNotNull()).groupBy("provider_npi", "procedure_code").agg(*sums)
+    mix = (
+        services.where(F.col("procedure_code").isNotNull())
+        .groupBy("provider_npi", "procedure_code")
+        .agg(F.count("*").alias("billed"), F.count("log_charge").alias("charged"), F.sum("log_charge").alias("logs"))
+    )
     mix = materialize(mix, "procedure-mix")
-    all_lines = mix.agg(F.sum("lines")).first()[0] or 1
+    all_billed = mix.agg(F.sum("billed")).first()[0] or 1
     norms = mix.groupBy("procedure_code").agg(
-        (F.sum("lines") / all_lines).alias("usual_share"),
+        (F.sum("billed") / all_billed).alias("usual_share"),
         F.try_divide(F.sum("logs"), F.sum("charged")).alias("usual_log"),
     )
-    # Per line: the chance that another of the provider's lines agrees with it, less that of anybody's line.
-    lines = F.col("lines").cast("double")
-    own_agreement = F.try_divide(F.sum(lines * (lines - 1)), F.sum(lines) - 1)
-    compared_lines = F.when(F.sum("lines") > 1, F.sum("lines")).otherwise(0)
+    # Per service: the chance that another of the provider's has the same procedure, less that of anybody's service.
+    billed = F.col("billed").cast("double")
+    own_agreement = F.try_divide(F.sum(billed * (billed - 1)), F.sum(billed) - 1)
+    compared = F.when(F.sum("billed") > 1, F.sum("billed")).otherwise(0)
     return _evidence(
         lookup(mix, norms, "procedure_code"),
         charges=(F.sum("charged"), F.sum(F.col("logs") - F.col("charged") * F.col("usual_log"))),
-        procedure_mix=(compared_lines, own_agreement - F.sum(lines * F.col("usual_share"))),
+        procedure_mix=(compared, own_agreement - F.sum(billed * F.col("usual_share"))),
     )
 
 
 def _patient_evidence(services: DataFrame) -> DataFrame:
     identified = all_present(*SERVICE_KEY)
     patients = services.groupBy("provider_npi", "patient_id").agg(
-        F.sum("lines").alias("lines"),
-        F.count_if(identified).alias("services"),
-        F.count_if(identified & (F.col("lines") > 1)).alias("repeated"),
+        F.count("*").alias("billed"),
+        F.count_if(identified).alias("identified"),
+        F.count_if(identified & F.col("repeated")).alias("repeated"),
     )
     return _evidence(
         patients,
-        lines_per_patient=(F.count("*"), F.sum(F.ln("lines"))),
-        repeat_billing=(F.sum("services"), F.sum("repeated")),
+        services_per_patient=(F.count("*"), F.sum(F.ln("billed"))),
+        repeat_billing=(F.sum("identified"), F.sum("repeated")),
     )
 
 

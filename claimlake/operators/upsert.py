@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions import record, row_hash
-from claimlake.operators.joins import lookup
+from claimlake.functions import row_hash
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
 
+# Up to this many replaced keys, some 100 MB of MD5 keys, are broadcast, which spares the stored rows a shuffle.
+MOST_BROADCAST_KEYS = 1_000_000
+
 
 def partitions_of(rows: DataFrame, table: PublishedTable) -> list:
     """The partitions of ``table`` that ``rows`` fall into. These are months or buckets, so the list is short."""
@@ -19,23 +21,39 @@ def upsert(table: PublishedTable, rows: DataFrame, keys: list[str]) -> DataFrame
 
     ``rows`` has one row per key, no null keys, and is read more than once, so it should be stored. A row may move
     to another partition and leaves no old copy. Only partitions in which something changes are rewritten, and
-    all of them are published together; merging the same rows again writes nothing. To find those partitions, only
-    keys and checksums are shuffled.
+    all of them are published together; merging the same rows again writes nothing. Of the other partitions only the
+    keys are read.
     """
     if table.current() is None:
         table.replace(rows)
         return rows.select(*keys, F.lit(False).alias("was_stored"))
 
-    stored = table.read()
-    state = record(partition=table.partition_by, checksum=row_hash(stored.columns))
-    matches = rows.select(*keys, state.alias("new")).join(stored.select(*keys, state.alias("old")), keys, "left")
-    matches = materialize(matches, "matches")
-
-    changes = matches.where(~F.col("new").eqNullSafe(F.col("old")))
-    both_places = F.array("new.partition", F.coalesce("old.partition", "new.partition"))
-    if touched := partitions_of(changes.select(F.explode(both_places).alias(table.partition_by)), table):
-        # Corrections are as a rule few. Stored on their own, they measure small enough to spare the table a shuffle.
-        replaced = materialize(matches.where(F.col("old").isNotNull()).select(keys), "replaced")
-        unaffected = lookup(table.read(touched), replaced, keys, "left_anti").select(stored.columns)
-        table.replace(unaffected.unionByName(rows.where(F.col(table.partition_by).isin(touched))), touched)
-    return matches.select(*keys, F.col("old").isNotNull().alias("was_stored"))
+    stored, partition = table.read(), table.partition_by
+    old_places = stored.select(*keys, F.col(partition).alias("stored_in"))
+    matches = materialize(rows.select(*keys, partition).join(old_places, keys, "left"), "matches")
+    was_stored = F.col("stored_in").isNotNull()
+
+    if touched := _changing_partitions(table, rows, matches, keys):
+        new_rows, replaced = rows.where(F.col(partition).isin(touched)), matches.where(was_stored).select(keys)
+        if replaced.count() <= MOST_BROADCAST_KEYS:
+            unaffected = table.read(touched).join(F.broadcast(replaced), keys, "left_anti")
+            table.publish(table.write(new_rows, touched, keeping=unaffected))
+        else:
+            table.replace(new_rows.unionByName(table.read(touched).join(replaced, keys, "left_anti")), touched)
+    return matches.select(*keys, was_stored.alias("was_stored"))
+
+
+def _changing_partitions(table: PublishedTable, rows: DataFrame, matches: DataFrame, keys: list[str]) -> list:
+    """The partitions that gain or lose a key, and of the others those in which a row's content changes."""
+    partition = table.partition_by
+    changes_keys = ~F.col(partition).eqNullSafe(F.col("stored_in"))
+    both_places = F.explode(F.array(partition, F.coalesce("stored_in", partition)))
+    places = matches.withColumn("place", both_places).groupBy("place").agg(F.bool_or(changes_keys)).collect()
+    changing = [place for place, keys_change in places if keys_change]
+    if undecided := [place for place, keys_change in places if not keys_change]:
+        new, old = (
+            side.select(*keys, partition, row_hash(rows.columns).alias("hash"))
+            for side in (rows.where(F.col(partition).isin(undecided)), table.read(undecided))
+        )
+        changing += partitions_of(new.join(old, new.columns, "left_anti"), table)
+    return changing

@@ -94,7 +94,7 @@ def register_complete_samples(lake: Lake) -> None:
     files = landed_files(receipts).withColumn("sample_files", F.count("*").over(Window.partitionBy("sample_no")))
     register_csv_sources(lake, files.where(F.col("sample_files") == len(SOURCES)).drop("sample_files"))
     if count := lake.store(BRONZE, HELD_BACK, incomplete_samples(receipts)).count():
-        logger.warning("%d samples lack a source and are held back; see %s", count, lake.name(BRONZE, HELD_BACK))
+        logger.warning("Samples held back for lack of a source: %d; see %s", count, lake.name(BRONZE, HELD_BACK))
 
 
 def load_codes(source: str, lake: Lake, code_list: str | None = None) -> None:

@@ -36,7 +36,8 @@ def claims_elt_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse recovery: stop the whole job twice, resume it, and return the stored fact's monthly control totals."""
     lake = Lake.scratch(spark)
     run_elt(folder, lake, file_types=["beneficiary"], stop_after="land")
-    run_elt(folder, lake, stop_after="stage")
+    # This run leaves the files of a fact that was never published, which the next one must not count.
+    run_elt(folder, lake, stop_after="write_marts")
     run_elt(folder, lake)
     return stored_fact.control_totals(lake.read(GOLD, build.FACT))
 

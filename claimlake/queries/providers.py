@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import hospitals, network, providers
 from claimlake.models.dataset import Claims, dataset
-from claimlake.models.marts import provider_dimension
 from claimlake.models.stays import stay_spans
 
 
@@ -30,19 +29,17 @@ def duplicate_billing(spark: SparkSession, claims: Claims) -> DataFrame:
 
 def provider_shared_patients(spark: SparkSession, claims: Claims) -> DataFrame:
     """The pairs of providers who treat three or more of the same patients."""
-    return network.shared_patients(dataset(spark, claims).provider_roles)
+    return network.shared_patients(_treated_patients(spark, claims))
 
 
 def provider_network_components(spark: SparkSession, claims: Claims) -> DataFrame:
     """The networks of providers that are connected by shared patients."""
-    data = dataset(spark, claims)
-    everyone = provider_dimension(data.inpatient, data.carrier)
-    return network.network_components(everyone, network.shared_patients(data.provider_roles))
+    return network.network_components(_treated_patients(spark, claims))
 
 
 def provider_communities(spark: SparkSession, claims: Claims) -> DataFrame:
     """The shared-patient network, split into tightly knit care communities."""
-    return network.care_communities(provider_shared_patients(spark, claims))
+    return network.care_communities(_treated_patients(spark, claims))
 
 
 def provider_referral_rank(spark: SparkSession, claims: Claims) -> DataFrame:
@@ -69,3 +66,7 @@ def stay_episode_costs(spark: SparkSession, claims: Claims) -> DataFrame:
     """The cost of each hospital stay with the physician claims during it and in the 30 days after."""
     data = dataset(spark, claims)
     return hospitals.episode_costs(stay_spans(data.inpatient), data.carrier)
+
+
+def _treated_patients(spark: SparkSession, claims: Claims) -> DataFrame:
+    return network.treated_patients(dataset(spark, claims).provider_roles)

@@ -30,11 +30,16 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# This logger warns once per landed file that the header differs from the positional fields that it is read with.
+CSV_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("claimlake").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator").setLevel(CSV_HEADER_LOGGER, "ERROR")
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

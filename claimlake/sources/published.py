@@ -84,14 +84,21 @@ class PublishedTable:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths).selectExpr(schema.names)
 
-    def write(self, rows: DataFrame, replacing: Iterable[object] | None = None, batch_id: int | None = None) -> Version:
+    def write(
+        self,
+        rows: DataFrame,
+        replacing: Iterable[object] | None = None,
+        batch_id: int | None = None,
+        keeping: DataFrame | None = None,
+    ) -> Version:
         """Write the files of the next version, which no reader sees until it is passed to ``publish``.
 
         ``rows`` take the place of the whole table, or only of the partitions in ``replacing``. A partition that
-        is named there and gets no rows becomes empty.
+        is named there and gets no rows becomes empty. ``keeping`` are further rows that come straight from this
+        table's files, and so need no shuffle to be grouped by partition.
         """
         base = self.current()
-        folders = self._write_files(rows)
+        folders = self._write_files(rows, keeping)
         if replacing is not None:
             replaced = {str(value) for value in replacing}
             if stray := sorted(folders.keys() - replaced):
@@ -117,15 +124,16 @@ class PublishedTable:
         partly_live = {folder for write in live_writes for folder in self._folders_of(write).values()}
         return sorted(f"{self.location}/{folder}" for folder in (writes - live_writes) | (partly_live - live))
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _write_files(self, rows: DataFrame, keeping: DataFrame | None) -> dict[str, str]:
         write = f"write=w{uuid.uuid4().hex[:16]}"
-        if self.partition_by:
+        if self.partition_by and self._rebalance:
             # Rebalancing cuts a large partition into files of even size and lets small ones share a task.
-            grouped = rows.hint("rebalance", self.partition_by) if self._rebalance else rows
-            arranged = grouped.sortWithinPartitions(self.partition_by, *self._sort_by)
-            arranged.write.partitionBy(self.partition_by).parquet(f"{self.location}/{write}")
-        else:
-            rows.write.parquet(f"{self.location}/{write}")
+            rows = rows.hint("rebalance", self.partition_by)
+        if keeping is not None:
+            rows = rows.unionByName(keeping)
+        if self.partition_by:
+            rows = rows.sortWithinPartitions(self.partition_by, *self._sort_by)
+        rows.write.parquet(f"{self.location}/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:

@@ -65,3 +65,8 @@ def test_quarantine_can_be_run_again_on_the_same_target(spark, tmp_path):
         assert main(["quarantine", f"--source={source}", f"--target={source}/validated"]) == 0
     stored = validated_table(spark, INPATIENT, f"{source}/validated").read()
     assert_same_rows(stored.select("clm_id", "verdict"), [(1, "accepted"), (2, "quarantined")])
+
+
+def test_a_wrong_path_is_reported_without_a_traceback(in_lake, capsys):
+    assert main(["report", "spend_by_state", *in_lake]) == 2
+    assert capsys.readouterr().err.startswith("claimlake: No marts have been built")

@@ -56,7 +56,8 @@ def test_schema_drift(spark, tables):
 def test_changed_refetches(spark, tables):
     skipped, expected = [attempt for attempt in brute_force.land(tables) if attempt.outcome == "skipped"], []
     for file in brute_force.landed_files(tables):
-        if changed := [other.archive_id for other in skipped if other.path == file.path and other.content != file.content]:
-            source = file.source
-            expected.append((file.sample, source.file_type, source.file_year, file.archive_id, len(changed), changed[-1]))
+        refetches = (other for other in skipped if other.path == file.path)
+        if changed := [other.archive_id for other in refetches if other.content != file.content]:
+            key = (file.sample, file.source.file_type, file.source.file_year)
+            expected.append((*key, file.archive_id, len(changed), changed[-1]))
     assert_same_rows(deliveries.source_changed_refetches(spark, tables), expected)

@@ -197,7 +197,7 @@ def test_each_kind_of_planted_overbilling_tops_the_audit_list(spark, tmp_path):
     assert {row.provider_npi: row.main_signal for row in ranked[:5]} == {
         1: "charges",
         2: "procedure_mix",
-        3: "lines_per_patient",
+        3: "services_per_patient",
         4: "repeat_billing",
         5: "hospital_payments",
     }

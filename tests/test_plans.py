@@ -18,11 +18,14 @@ AS_ON_LARGE_TABLES = {
     "spark.sql.shuffle.partitions": "32",
 }
 
+PATIENTS = 2000
+
 
 @pytest.fixture(scope="module")
 def hot_patient_tables(tmp_path_factory) -> str:
     """Tables in which one patient has most of the claims, spread over several files."""
-    patients = [enrolment(f"P{number}", sp_state_code=number % 50, bene_death_dt=20090101) for number in range(2000)]
+    numbers = range(PATIENTS)
+    patients = [enrolment(f"P{number}", sp_state_code=number % 50, bene_death_dt=20090101) for number in numbers]
     codes = [{"icd9_code": "0389", "description": "Sepsis"}]
     folder = write_tables(tmp_path_factory.mktemp("hot"), beneficiary_2009=patients, icd9_codes=codes)
     for start in range(0, 40_000, 10_000):
@@ -61,10 +64,19 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["spend_by_state", "spend_cube", "spend_by_state_at_claim_time", "claims_after_death", "inpatient_stays"]
+    "name", ["spend_by_state", "spend_cube", "claims_after_death", "inpatient_stays", "implausible_claim_dates"]
 )
 def test_the_claims_of_a_hot_patient_are_split_over_several_tasks(spark, hot_patient_tables, set_conf, name):
     set_conf(AS_ON_LARGE_TABLES)
     result = all_queries()[name](spark, hot_patient_tables)
     assert_matches_sql(result, hot_patient_tables, plain_sql(name))
     assert "Join(skew=true)" in physical_plan(result)
+
+
+@pytest.mark.parametrize("name", ["spend_by_state_at_claim_time", "member_years", "patient_cost_accumulator"])
+def test_the_claims_of_a_hot_patient_are_summed_before_any_shuffle(spark, hot_patient_tables, set_conf, name):
+    set_conf(AS_ON_LARGE_TABLES)
+    result = all_queries()[name](spark, hot_patient_tables)
+    assert_matches_sql(result, hot_patient_tables, plain_sql(name))
+    shuffled_rows = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", physical_plan(result))
+    assert shuffled_rows and max(map(float, shuffled_rows)) <= PATIENTS

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimlake.models.dataset import ClaimsDataset
+from claimlake.operators.upsert import upsert
 from claimlake.plans import stored_fact
 from claimlake.sources.manifest import CARRIER_A, CARRIER_B
 from claimlake.sources.published import PublishedTable
@@ -94,7 +95,18 @@ def test_only_stale_months_are_rebuilt_even_if_their_totals_have_not_changed(spa
     assert stored_fact.backfill_stale_months(fact, data) == []
 
 
-def test_a_corrected_claim_leaves_no_old_copy_and_merging_again_changes_nothing(fact, two_batches):
+def test_an_upsert_rewrites_only_the_partition_in_which_a_value_changes(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path / "values"), partition_by="part")
+    table.replace(spark.range(4).selectExpr("id", "id % 2 AS part", "'old' AS value"))
+    even_files = table.read([0]).inputFiles()
+    upsert(table, spark.range(2).selectExpr("id", "id AS part", "if(id = 0, 'old', NULL) AS value"), ["id"])
+    assert_same_rows(table.read().drop("part"), [(0, "old"), (1, None), (2, "old"), (3, "old")])
+    assert table.read([0]).inputFiles() == even_files
+
+
+@pytest.mark.parametrize("most_keys", [0, 10])
+def test_a_corrected_claim_leaves_no_old_copy_and_a_repeat_changes_nothing(fact, two_batches, monkeypatch, most_keys):
+    monkeypatch.setattr("claimlake.operators.upsert.MOST_BROADCAST_KEYS", most_keys)
     delivery, march_files = two_batches.without(CARRIER_A).fact, fact.read([MARCH]).inputFiles()
     actions = stored_fact.merge_claims(fact, delivery)
     assert_same_rows(actions.select("merge_action"), [("replaced",), ("inserted",)])
