@@ -1,4 +1,4 @@
-"""All models over one set of raw tables, as DataFrames that compute nothing until they are used."""
+"""All models over one set of raw tables, as lazy DataFrames."""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.functions import as_yyyymmdd
 from claimlake.models import marts, members, staging
+from claimlake.operators.joins import broadcast_if_moderate
 from claimlake.sources.manifest import BENEFICIARY_SOURCES, CARRIER_SOURCES, CLAIM_SOURCES, INPATIENT, Source
 from claimlake.sources.raw import ArrivingTables, ParquetTables, RawTables
 
@@ -96,7 +97,8 @@ class ClaimsDataset:
     @cached_property
     def computed_fact(self) -> DataFrame:
         """The fact as the raw tables give it now, whatever is stored."""
-        return marts.claims_fact(*self._period._mart_inputs(), self.beneficiaries, self.codes)
+        patients = broadcast_if_moderate(self.beneficiaries, no_larger_than=self.snapshots)
+        return marts.claims_fact(*self._period._mart_inputs(), patients, self.codes)
 
     @cached_property
     def enrolment_years(self) -> DataFrame:

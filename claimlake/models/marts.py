@@ -29,8 +29,9 @@ CLAIM_COLUMNS = (
 )
 PHYSICIAN_COLUMNS = ("attending_physician_npi", "operating_physician_npi", "provider_physician_npi")
 
-# All that the marts take from the staged claims.
+# All that the marts take from the staged claims, and from a patient's latest snapshot.
 INPUT_COLUMNS = (*CLAIM_COLUMNS, "length_of_stay_days", *PHYSICIAN_COLUMNS)
+PATIENT_COLUMNS = ("birth_date", "gender", "state_code")
 
 
 def in_period(day: str = "claims_start_date") -> Column:
@@ -71,9 +72,7 @@ def claims_fact(inpatient: DataFrame, carrier: DataFrame, beneficiaries: DataFra
         "bigint(year(claims_start_date) - year(birth_date)) AS patient_age_at_claim",
         "payment_amt + total_patient_cost AS total_gross_claim_amt",
         "primary_diagnosis_description",
-        "birth_date",
-        "gender",
-        "state_code",
+        *PATIENT_COLUMNS,
     )
 
 

@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 # A hash table of this many 64-bit ids takes about 150 MB.
 MOST_BROADCAST_IDS = 4_000_000
 
+# A hash table of this many rows of a few short columns takes about 300 MB.
+MOST_BROADCAST_ROWS = 3_000_000
+# A table that is estimated at more than this multiple of Spark's broadcast threshold is not worth counting.
+COUNTED_UP_TO_THRESHOLDS = 10
+
+MEGABYTE = 1 << 20
+USUAL_ROW_GROUP_BYTES = 128 * MEGABYTE
+
 _MORE_PARTITIONS_THAN_ANY_STAGE = 1 << 24
 
 
@@ -48,6 +56,19 @@ def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:
     return F.broadcast(ids) if count <= MOST_BROADCAST_IDS else ids
 
 
+def broadcast_if_moderate(table: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it is a little too large for Spark to do so, and a count allows it.
+
+    Spark stops broadcasting at 10 MB but starts to split a frequent key only at 256 MB, so in between a join would
+    leave that key to one task. Only a table of such a size is counted, or in its place rows that are cheaper to count
+    and that it is ``no_larger_than``. A session that has broadcasts turned off gets none.
+    """
+    counted = table if no_larger_than is None else no_larger_than
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    in_between = threshold < _estimated_bytes(counted) <= threshold * COUNTED_UP_TO_THRESHOLDS
+    return F.broadcast(table) if in_between and counted.count() <= MOST_BROADCAST_ROWS else table
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are few bytes but much work, into partitions that adaptive execution will not merge."""
     spark = rows.sparkSession
@@ -55,6 +76,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def spread_small_scan(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are much work each if their scan may have fewer row groups than there are cores."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    if MEGABYTE < size < cores * USUAL_ROW_GROUP_BYTES:
+        return rows.repartition(min(size // MEGABYTE + 1, cores), *keys)
+    return rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames that have the same columns. Repeated rows stay."""
     return reduce(DataFrame.unionByName, parts)
@@ -63,3 +92,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def union_padded(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames of different columns, with null where a part lacks a column."""
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, as ``explain("cost")`` shows it. It comes from file sizes and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

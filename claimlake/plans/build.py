@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.models import marts, staging
-from claimlake.operators.joins import union_all
+from claimlake.operators.joins import broadcast_if_moderate, union_all
 from claimlake.plans.stored_fact import fact_table, with_month
 from claimlake.quality.checks import FACT_TESTS, run_tests
 from claimlake.session import map_concurrently, materialize
@@ -76,21 +76,21 @@ def mart_table(lake: Lake, name: str) -> PublishedTable:
 def write_marts(lake: Lake, parse_once: bool = False) -> dict[str, Version]:
     """Write a new version of every mart from the staging views. Readers keep seeing the old ones.
 
-    Two marts read the claims. Where those are text, ``parse_once`` first sets the columns they need aside as Parquet.
+    Two marts read the claims. Where bronze is text, ``parse_once`` first sets what the marts need aside as Parquet.
     """
 
     def staged(view: str) -> DataFrame:
         rows = lake.read(SILVER, view)
-        if not parse_once or view == "stg_beneficiaries":
-            return rows
-        return materialize(rows.select([name for name in rows.columns if name in marts.INPUT_COLUMNS]), view)
+        needed = [name for name in rows.columns if name in (*marts.INPUT_COLUMNS, *marts.PATIENT_COLUMNS)]
+        return materialize(rows.select(needed), view) if parse_once else rows.select(needed)
 
     views = ("stg_inpatient", "stg_carrier", "stg_beneficiaries")
     inpatient, carrier, beneficiaries = map_concurrently(lake.spark, staged, views)
+    patients, codes = broadcast_if_moderate(beneficiaries), lake.read(BRONZE, DIAGNOSIS_CODES)
     rows = {
         "dim_date": marts.date_dimension(lake.spark),
         "dim_providers": marts.provider_dimension(inpatient, carrier),
-        FACT: with_month(marts.claims_fact(inpatient, carrier, beneficiaries, lake.read(BRONZE, DIAGNOSIS_CODES))),
+        FACT: with_month(marts.claims_fact(inpatient, carrier, patients, codes)),
     }
     return dict(zip(MARTS, map_concurrently(lake.spark, lambda name: mart_table(lake, name).write(rows[name]), MARTS)))
 

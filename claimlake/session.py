@@ -18,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The defaults overlook even a key with a third of all rows if a job has only a few partitions.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spares the claims a sort when every partition of the other side of a join measures below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

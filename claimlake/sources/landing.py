@@ -1,14 +1,14 @@
 """Landing: unzip fetched archives into the bronze folders, once per sample and source, with a receipt for each.
 
-Archives are opened where they are scanned. Only their small descriptions are shuffled to choose among repeated
-attempts, so one source that was fetched very often costs no more than many that were fetched once.
+Archives are opened where they are scanned, unless that would leave cores idle. Repeated attempts are told apart by
+their small descriptions, so one source that was fetched very often costs no more than many that were fetched once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import record
-from claimlake.operators.joins import broadcast_if_few
+from claimlake.operators.joins import broadcast_if_few, spread_small_scan
 from claimlake.session import materialize
 from claimlake.sources.file_udfs import deliver_csv, inspect_archive
 from claimlake.sources.lake import BRONZE, Lake
@@ -66,6 +66,7 @@ def land_archives(lake: Lake, archives: DataFrame) -> DataFrame:
         if archives.select("archive_id").isEmpty():
             return receipts.read()
 
+    archives = spread_small_scan(archives, "archive_id")
     attempts = materialize(_inspect(archives), "attempts")
     chosen = attempts.where(F.col("fault").isNull()).groupBy(FILE_KEY).agg(F.min(attempt_order()).alias("first"))
     if version:

@@ -7,6 +7,7 @@ from claimlake.analytics.dashboard import monthly_state_spend
 from claimlake.functions import total
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.marts import claims_fact
+from claimlake.operators.joins import broadcast_if_moderate
 from claimlake.plans.stored_fact import MONTH, with_month
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
@@ -16,7 +17,7 @@ from claimlake.streaming.job import StreamJob, checkpoint_of, into_table
 def arriving_fact(arriving: ClaimsDataset, known: ClaimsDataset) -> DataFrame:
     """The stream of fact rows for the ``arriving`` claims, with the patients and codes that are ``known`` now."""
     # Stored once, so that no batch has to pick the latest snapshots again.
-    beneficiaries = materialize(known.beneficiaries, "beneficiaries")
+    beneficiaries = broadcast_if_moderate(materialize(known.beneficiaries, "beneficiaries"))
     return claims_fact(arriving.inpatient, arriving.carrier, beneficiaries, known.codes)
 
 

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlake.models.dataset import ClaimsDataset
+from claimlake.operators import joins
 from claimlake.queries.catalog import all_queries, plain_sql
+from claimlake.sources.tables import ARCHIVES, read_table
 from tests.builders import add_file, enrolment, hospital_claim, physician_claim, write_tables
 from tests.compare import assert_matches_sql, physical_plan
 
@@ -13,6 +16,7 @@ from tests.compare import assert_matches_sql, physical_plan
 AS_ON_LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "2k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "32",
@@ -35,6 +39,12 @@ def hot_patient_tables(tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture
+def as_on_large_tables(set_conf, monkeypatch) -> None:
+    set_conf(AS_ON_LARGE_TABLES)
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", PATIENTS - 1)
+
+
 def columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
@@ -66,17 +76,27 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_tables, name):
 @pytest.mark.parametrize(
     "name", ["spend_by_state", "spend_cube", "claims_after_death", "inpatient_stays", "implausible_claim_dates"]
 )
-def test_the_claims_of_a_hot_patient_are_split_over_several_tasks(spark, hot_patient_tables, set_conf, name):
-    set_conf(AS_ON_LARGE_TABLES)
+def test_the_claims_of_a_hot_patient_are_split_over_several_tasks(spark, hot_patient_tables, as_on_large_tables, name):
     result = all_queries()[name](spark, hot_patient_tables)
     assert_matches_sql(result, hot_patient_tables, plain_sql(name))
     assert "Join(skew=true)" in physical_plan(result)
 
 
 @pytest.mark.parametrize("name", ["spend_by_state_at_claim_time", "member_years", "patient_cost_accumulator"])
-def test_the_claims_of_a_hot_patient_are_summed_before_any_shuffle(spark, hot_patient_tables, set_conf, name):
-    set_conf(AS_ON_LARGE_TABLES)
+def test_the_claims_of_a_hot_patient_are_summed_before_any_shuffle(spark, hot_patient_tables, as_on_large_tables, name):
     result = all_queries()[name](spark, hot_patient_tables)
     assert_matches_sql(result, hot_patient_tables, plain_sql(name))
     shuffled_rows = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", physical_plan(result))
     assert shuffled_rows and max(map(float, shuffled_rows)) <= PATIENTS
+
+
+def test_patients_who_are_slightly_too_many_for_spark_are_counted_and_broadcast(spark, hot_patient_tables, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    plan = physical_plan(ClaimsDataset.from_parquet(spark, hot_patient_tables).fact)
+    assert set(re.findall(r"\) (\w+Join)", plan)) == {"BroadcastHashJoin"}
+    assert "bene_birth_dt" not in physical_plan(all_queries()["patient_cost_trend"](spark, hot_patient_tables))
+
+
+def test_archives_in_a_single_row_group_are_spread_over_several_tasks(spark, large_tables):
+    archives = joins.spread_small_scan(read_table(spark, large_tables, ARCHIVES), "archive_id")
+    assert archives.select(F.spark_partition_id()).distinct().count() > 1
