@@ -70,7 +70,7 @@ def land_archives(lake: Lake, archives: DataFrame) -> DataFrame:
     attempts = materialize(_inspect(archives), "attempts")
     chosen = attempts.where(F.col("fault").isNull()).groupBy(FILE_KEY).agg(F.min(attempt_order()).alias("first"))
     if version:
-        chosen = chosen.join(receipts.read().where(is_landed()), FILE_KEY, "left_anti")
+        chosen = chosen.join(receipts.read().where(has_file()), FILE_KEY, "left_anti")
     # There are no more chosen ids than attempts, and those are counted from file footers.
     chosen_ids = broadcast_if_few(chosen.select("first.archive_id"), at_most=attempts.count())
     delivered = _deliver(lake, archives.join(chosen_ids, "archive_id", "left_semi"))

@@ -46,10 +46,12 @@ def test_an_earlier_attempt_that_arrives_later_does_not_replace_the_file(lake, t
     assert (local_path(lake.root) / INPATIENT.folder / "1.csv").read_text() == "first\n"
 
 
-def test_a_file_left_by_a_run_that_stopped_before_its_receipts_is_kept_and_registered(lake, tmp_path):
+def test_a_file_left_by_a_run_that_stopped_before_its_receipts_is_kept_and_listed_once(lake, tmp_path):
     file_tasks.deliver_csv(zipped({"a.csv": "CLM_ID\n1\n"}), f"{lake.root}/{INPATIENT.folder}/1.csv")
     add_file(tmp_path, ARCHIVES, [attempt(2, INPATIENT, "SEGMENT,CLM_ID\n1,2\n")])
     assert land(lake, tmp_path) == {2: "skipped"}
+    add_file(tmp_path, ARCHIVES, [attempt(3, INPATIENT, "CLM_ID\n3\n")])
+    assert land(lake, tmp_path) == {2: "skipped", 3: "skipped"}
     assert_same_rows(landed_files(receipts_table(lake).read()).select("column_names"), [(["CLM_ID"],)])
 
 
