@@ -11,17 +11,23 @@ import lzma
 import posixpath
 import re
 import struct
+import sys
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from http import HTTPStatus
 from http.client import HTTPException
 from typing import BinaryIO
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
+from pyspark import cloudpickle
+
+# Shipping this code with the tasks means that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_BYTES = 1 << 20
 
@@ -81,14 +87,27 @@ def deliver_csv(body: bytes, uri: str) -> dict[str, object]:
     with zipfile.ZipFile(io.BytesIO(body)) as archive, archive.open(_first_csv(archive)) as member:
         if files.get_file_info(path).type != fs.FileType.NotFound:
             return {"in_place": _size_and_md5(_open(uri)) == _size_and_md5(member), "layout": read_layout(uri)}
-        folder, name = posixpath.split(path)
-        # Spark does not read files whose name starts with a dot.
-        pending = f"{folder}/.{name}.{uuid.uuid4().hex}.pending"
-        files.create_dir(folder)
-        with files.open_output_stream(pending) as output:
-            layout = layout_of(_pieces(member, copy_to=output))
+        with create_whole(uri) as output:
+            return {"in_place": True, "layout": layout_of(_pieces(member, copy_to=output))}
+
+
+@contextmanager
+def create_whole(uri: str) -> Iterator[BinaryIO]:
+    """Write a file that gets its name only once all of it is written."""
+    files, path = _resolve(uri)
+    folder, name = posixpath.split(path)
+    # Spark does not read files whose name starts with a dot.
+    pending = f"{folder}/.{name}.{uuid.uuid4().hex}.pending"
+    files.create_dir(folder)
+    with files.open_output_stream(pending) as output:
+        yield output
     files.move(pending, path)
-    return {"in_place": True, "layout": layout}
+
+
+def open_seekable(uri: str) -> NativeFile:
+    """A file's bytes as they are stored, for reading at any offset."""
+    files, path = _resolve(uri)
+    return files.open_input_file(path)
 
 
 def read_layout(uri: str) -> dict[str, object]:

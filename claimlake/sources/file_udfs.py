@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
@@ -12,9 +11,6 @@ from pyspark.sql.types import StructType
 
 from claimlake.sources import file_tasks
 
-# Shipping the tasks' code with the tasks means that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(file_tasks)
-
 LAYOUT = pa.struct(
     {"file_size": pa.int64(), "column_names": pa.list_(pa.string()), "crlf": pa.bool_(), "multiline": pa.bool_()}
 )
