@@ -1,0 +1,27 @@
+import re
+
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tests.compare import physical_plan
+
+
+class StoredPlans(list):
+    def assert_native(self, result: DataFrame) -> None:
+        """Neither the result nor any step stored on the way runs Python, or joins without a key."""
+        assert self
+        for plan in [*self, physical_plan(result)]:
+            assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan), plan
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> StoredPlans:
+    """The plans of the intermediate results that are stored during a test."""
+    plans, write = StoredPlans(), DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
