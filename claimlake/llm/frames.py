@@ -17,7 +17,11 @@ from claimlake.session import scratch_path
 LAST_ID = (1 << 63) - 1
 ROW_KEY = ["row_id", "variant"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds a batch and its result together.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
+}
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -26,12 +30,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Spark frees the shuffle files behind them at once, so a job of many steps needs the disk of its largest one.
     """
     spark = rows.sparkSession
-    path, before = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    path, before = scratch_path(spark, label), {key: spark.conf.get(key) for key in _WHILE_STORING}
     try:
+        for key, value in _WHILE_STORING.items():
+            spark.conf.set(key, value)
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
