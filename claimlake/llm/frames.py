@@ -16,6 +16,7 @@ from claimlake.session import scratch_path
 
 LAST_ID = (1 << 63) - 1
 ROW_KEY = ["row_id", "variant"]
+MOST_BROADCAST_BYTES = 64 << 20
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -41,6 +42,16 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(findings: DataFrame, *arrays: str) -> DataFrame:
+    """Mark stored rows of a ``ROW_KEY`` and some ``arrays`` of numbers for broadcast, if they measure small enough.
+
+    That spares the texts that they are joined to a shuffle. Beyond ``MOST_BROADCAST_BYTES``, both sides are shuffled.
+    """
+    row_bytes = sum((32 + 8 * F.size(name).cast("long") for name in arrays), F.lit(80))
+    size = findings.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(findings) if size <= MOST_BROADCAST_BYTES else findings
+
+
 def has_repeats(rows: DataFrame, *columns: str | Column) -> bool:
     """Whether two rows agree on all of the columns."""
     repeated = rows.select(F.xxhash64(*columns).alias("key")).groupBy("key").count().where("count > 1")
@@ -73,7 +84,7 @@ class KeyedDocuments:
     def one_per_key(self, keys: DataFrame) -> DataFrame:
         """One document for each of the ``keys``."""
         keyed, names = self._with_key()
-        kept = lookup(keyed, keys.select(*ROW_KEY).toDF(*names), names, "semi")
+        kept = lookup(keyed, broadcast_if_small(store(keys.select(*ROW_KEY), "kept-keys")).toDF(*names), names, "semi")
         return (kept.dropDuplicates(names) if self.has_repeated_ids else kept).drop(*names)
 
     def _with_key(self) -> tuple[DataFrame, list[str]]:

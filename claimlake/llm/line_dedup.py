@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import record
-from claimlake.llm.frames import ROW_KEY, KeyedDocuments, store, unused_name
+from claimlake.llm.frames import ROW_KEY, KeyedDocuments, broadcast_if_small, store, unused_name
 from claimlake.operators.joins import lookup
 
 MAX_EDITS = 1
@@ -49,7 +49,8 @@ def remove_duplicate_lines(
     document and get the same result. No documents give no rows.
     """
     keyed = KeyedDocuments(docs)
-    marked, removed = keyed.attach(_duplicate_lines(keyed.select("text"), max_edits, min_near_length), "removed")
+    duplicates = _duplicate_lines(keyed.select("text"), max_edits, min_near_length)
+    marked, removed = keyed.attach(broadcast_if_small(duplicates, "removed"), "removed")
     lines = unused_name(marked, "lines")
     marked = marked.withColumn(lines, F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
@@ -112,8 +113,9 @@ def _lines_sharing_a_segment(distinct_lines: DataFrame, texts: DataFrame) -> Dat
     keys = distinct_lines.select("place", F.explode("segments").alias("segment"))
     shared = keys.groupBy("segment").count().where("count > 1")
     places = lookup(keys, shared, "segment", "semi").select("place.*")
-    wanted = places.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("wanted"))
-    sources = lookup(texts, wanted, ROW_KEY, "inner").select(*ROW_KEY, "wanted", F.split("text", "\n").alias("lines"))
+    wanted = store(places.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("wanted")), "wanted-lines")
+    sources = lookup(texts, broadcast_if_small(wanted, "wanted"), ROW_KEY, "inner")
+    sources = sources.select(*ROW_KEY, "wanted", F.split("text", "\n").alias("lines"))
     lines = sources.select(*ROW_KEY, "lines", F.explode("wanted").alias("line_no"))
     core = _trimmed(F.get("lines", F.col("line_no")))
     return store(lines.select(F.struct(*_PLACE).alias("place"), core.alias("core")), "suspect-lines")

@@ -2,8 +2,9 @@ import random
 
 import pytest
 
+from claimlake.llm import frames
 from claimlake.llm.line_dedup import remove_duplicate_lines
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, documents, odd_documents, prose
 
@@ -44,5 +45,14 @@ def test_short_lines_must_be_equal_and_one_text_of_an_id_keeps_a_shared_line(spa
     assert sorted(f"{found[2].text}\n{found[3].text}".split()) == ["both", "left", "right"]
 
 
+def test_findings_that_are_too_large_to_broadcast_are_shuffled(spark, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "MOST_BROADCAST_BYTES", 100)
+    rows = [(number, f"{prose(number, 5)}\nThis page was viewed {number} times") for number in range(1000, 1200, 7)]
+    cleaned = remove_duplicate_lines(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), brute_force.duplicate_lines(rows))
+    assert "Broadcast" not in physical_plan(cleaned)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_duplicate_lines(documents(spark, [])).collect() == []
