@@ -9,9 +9,9 @@ import numpy as np
 from claimlake.llm.arrays import offsets_of
 
 _FEATURES_ADDED_AT_FIRST = 16
-_SWEEPS_PER_SET = 40
+_SWEEPS_PER_SET = 15
 _MOST_SETS = 25
-_TOLERANCE = 1e-3
+_TOLERANCE = 5e-3
 # Newton steps are trusted only this far, because the curvature vanishes where the grades are well separated.
 _LARGEST_STEP = 1.0
 

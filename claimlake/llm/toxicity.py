@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import list_lengths, owners_of, runs
-from claimlake.llm.frames import hash_sample, store, text_udf, unused_name
+from claimlake.llm.frames import hash_sample, store, text_chunks, text_udf, unused_name
 from claimlake.llm.ordinal import fit_ordinal, sigmoid
 from claimlake.llm.words import ALPHANUMERIC, split_words
 from claimlake.operators.joins import broadcast_if_few, lookup
@@ -27,15 +27,18 @@ REJECT_AT = 1 / 3
 
 _STEM_BYTES = range(3, 11)
 _WORD_COUNTS = (1, 2, 4)
-# Longer runs of letters are not words, and leaving them out bounds the bytes of the sample as well as its words.
+# Longer runs of letters are not words, and leaving them out bounds the size of a model.
 _LONGEST_WORD_BYTES = 48
 _CHUNK_BYTES = 4 << 20
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
+Feature = tuple[bytes, int]
+
 
 class Training(NamedTuple):
     max_examples: int = 20_000  # The texts in the sample, at most. Each is taken whole.
-    max_words: int = 6_000_000  # The distinct words of each sampled text, added up, at most.
+    max_features: int = 8192
+    max_values: int = 6_000_000  # The features of each sampled text, added up, at most.
     lasso: float = 0.5
     ridge: float = 0.3
     least_evidence: float = 12.0  # The log-likelihood ratio statistic by which a feature must lean to toxic texts.
@@ -44,7 +47,7 @@ class Training(NamedTuple):
 class SeverityModel(NamedTuple):
     """P(a text's grade is above ``grades[j]``) = sigmoid(the weights of its features - ``thresholds[j]``)."""
 
-    weights: dict[tuple[bytes, int], float]
+    weights: dict[Feature, float]
     thresholds: list[float]
     grades: list[float]
 
@@ -54,18 +57,18 @@ class _Sample(NamedTuple):
 
     rows: np.ndarray
     features: np.ndarray
-    names: list[tuple[bytes, int]]
+    names: list[Feature]
     grades: np.ndarray
 
 
 def fit_severity(docs: DataFrame, grades: DataFrame, training: Training = Training()) -> SeverityModel:
     """Fit a model to the documents that have a row in ``grades`` (``doc_id``, ``grade``), where 0 means harmless.
 
-    The sample is drawn by a hash of the id. Texts with the same words count once, so that a group of copies cannot
-    outvote the rest. Null ids, grades and texts are left out, and of several grades for one id or text the highest
-    counts. With one grade the model always gives that grade, and with none it gives 0.
+    The sample is drawn by a hash of the id. Equal texts count once, so that a group of copies cannot outvote the rest.
+    Null ids, grades and texts are left out, and of several grades for one id or text the highest counts. With one grade
+    the model always gives that grade, and with none it gives 0.
     """
-    return _fit(_telling_features(_examples(docs, grades, training), training), training)
+    return _fit(_sample(docs, grades, training), training)
 
 
 def fit_severity_to_flags(docs: DataFrame, flags: DataFrame, training: Training = Training()) -> SeverityModel:
@@ -75,8 +78,7 @@ def fit_severity_to_flags(docs: DataFrame, flags: DataFrame, training: Training
     those terms in them, and the model is fitted to these grades.
     """
     grades = flags.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("grade"))
-    sample = _telling_features(_examples(docs, grades, training), training)
-    return _fit(_graded_by_abuse(sample, training), training)
+    return _fit(_graded_by_abuse(_sample(docs, grades, training), training), training)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, reject_at: float = REJECT_AT) -> DataFrame:
@@ -112,48 +114,39 @@ def _normalised() -> Column:
     return F.regexp_replace(F.lower("text"), _NON_ASCII_SEPARATORS, " ").cast("binary")
 
 
-def _examples(docs: DataFrame, grades: DataFrame, training: Training) -> pa.Table:
-    """The ``grade`` and the distinct ``words`` of each sampled text."""
+def _sample(docs: DataFrame, grades: DataFrame, training: Training) -> _Sample:
+    """The sampled texts as their features. Only the numbers of those reach the submitting machine, and no text."""
     graded = grades.select("doc_id", F.col("grade").cast("double")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     present = store(lookup(graded, docs.select("doc_id").distinct(), "doc_id", "semi"), "grades")
     chosen = broadcast_if_few(hash_sample(present, training.max_examples, "doc_id"), at_most=training.max_examples)
     texts = docs.select("doc_id", "text").where(F.isnotnull("text")).join(chosen, "doc_id")
-    examples = texts.select("grade", text_udf(_word_sets, "array<binary>", _CHUNK_BYTES)(_normalised()).alias("words"))
-    examples = examples.withColumns({"key": F.xxhash64("words"), "size": F.size("words")})
-    examples = store(examples.where(F.col("size") <= training.max_words), "graded-examples")
-
-    sizes = examples.groupBy("key").agg(F.max("size")).orderBy("key").limit(training.max_examples).toArrow()
-    keys = sizes["key"].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= training.max_words]
-    sample = examples.where(F.col("key") <= max(keys.tolist(), default=0)).groupBy("key")
-    return sample.agg(F.max("grade").alias("grade"), F.first("words").alias("words")).toArrow().sort_by("key")
-
-
-def _telling_features(examples: pa.Table, training: Training) -> _Sample:
-    """The examples in just the features that are clearly more common in toxic texts. Others could only fit noise."""
-    word_sets, grades = examples["words"].combine_chunks(), examples["grade"].to_numpy()
-    words, owners = word_sets.flatten().dictionary_encode(), owners_of(list_lengths(word_sets))
-    rows, features, names, toxic = [], [], [], grades > 0
-    for terms in (spelled.dictionary_encode() for spelled in _terms(words.dictionary)):
-        row, term, count = _pair_counts(owners, terms.indices.fill_null(-1).to_numpy()[words.indices.to_numpy()])
-        for least in _WORD_COUNTS:
-            row, term, count = row[count >= least], term[count >= least], count[count >= least]
-            in_toxic, in_all = (np.bincount(some, minlength=len(terms.dictionary)) for some in (term[toxic[row]], term))
-            telling = _evidence(in_toxic, in_all, toxic.sum(), len(toxic)) >= training.least_evidence
-            rows.append(row[telling[term]])
-            features.append(len(names) + (np.cumsum(telling, dtype=np.int32) - 1)[term[telling[term]]])
-            names += [(spelling, least) for spelling in terms.dictionary.filter(telling).to_pylist()]
-    return _Sample(np.concatenate(rows), np.concatenate(features), names, grades)
-
-
-def _evidence(in_toxic: np.ndarray, in_all: np.ndarray, toxic: int, total: int) -> np.ndarray:
-    """The log-likelihood ratio statistic (Dunning, 1993) of features that lean to toxic texts; 0 for the others."""
-
-    def likelihood(hits: np.ndarray | int, trials: np.ndarray | int) -> np.ndarray:
-        return sum(count * np.log(np.maximum(count, 1) / np.maximum(trials, 1)) for count in (hits, trials - hits))
+    examples = store(texts.groupBy(_normalised().alias("text")).agg(F.max("grade").alias("grade")), "graded-texts")
+
+    names = _telling_features(examples, training)
+    features = text_udf(partial(_feature_lists, names=names), "array<int>", _CHUNK_BYTES)("text").alias("features")
+    encoded = store(examples.select(F.xxhash64("text").alias("key"), "grade", features), "graded-features")
+    sizes = encoded.select("key", F.size("features")).orderBy("key").limit(training.max_examples).toArrow()
+    keys = sizes["key"].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= training.max_values]
+    taken = encoded.where(F.col("key") <= int(keys[-1]) if keys.size else F.lit(False)).toArrow().sort_by("key")
+    lists = taken["features"].combine_chunks()
+    return _Sample(owners_of(list_lengths(lists)), lists.flatten().to_numpy(), names, taken["grade"].to_numpy())
+
+
+def _telling_features(examples: DataFrame, training: Training) -> list[Feature]:
+    """The features that lean most clearly to toxic texts, by the log-likelihood ratio statistic (Dunning, 1993)."""
+    toxic, total = map(F.lit, examples.agg(F.count_if(F.col("grade") > 0), F.count("*")).first())
+    tallies = examples.mapInArrow(_tally_features, "term binary, least int, in_toxic long, in_all long")
+    in_toxic, in_all = F.sum("in_toxic"), F.sum("in_all")
+
+    def likelihood(hits: Column, trials: Column) -> Column:
+        return sum(F.when(count > 0, count * F.ln(count / trials)).otherwise(0) for count in (hits, trials - hits))
 
     gain = likelihood(in_toxic, in_all) + likelihood(toxic - in_toxic, total - in_all) - likelihood(toxic, total)
-    return 2 * gain * (in_toxic * total > in_all * toxic)
+    evidence = F.when(in_toxic * total > in_all * toxic, 2 * gain).alias("evidence")
+    telling = tallies.groupBy("term", "least").agg(evidence).where(F.col("evidence") >= training.least_evidence)
+    best = telling.orderBy(F.desc("evidence"), "term", "least").limit(training.max_features)
+    return [(bytes(term), least) for term, least, _ in best.collect()]
 
 
 def _graded_by_abuse(sample: _Sample, training: Training) -> _Sample:
@@ -172,36 +165,48 @@ def _fit(sample: _Sample, training: Training) -> SeverityModel:
     return SeverityModel(weighted, thresholds.tolist(), grades.tolist() or [0.0])
 
 
-def _terms(words: pa.Array) -> Iterator[pa.Array]:
-    """The words, each of which ends in a space, and then their stems of each length; null where a word has none."""
-    yield words
-    for length in _STEM_BYTES:
-        yield pc.if_else(pc.greater(pc.binary_length(words), length + 1), pc.binary_slice(words, 0, length), None)
-
-
-def _word_sets(texts: pa.Array) -> pa.Array:
-    """The distinct words of each text, sorted."""
+def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """For whole words, then for each length of stem: the distinct (text, word) pairs, and each word's term or null."""
     words = split_words(texts, ALPHANUMERIC)
     codes, vocabulary = words.encode()
-    order = pc.sort_indices(vocabulary).to_numpy()
-    ranks = np.where(pc.binary_length(vocabulary).to_numpy() <= _LONGEST_WORD_BYTES + 1, np.argsort(order), -1)
-    text, rank, _ = _pair_counts(owners_of(words.counts), ranks[codes])
-    offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, vocabulary.take(order[rank]))
+    owners, codes, _ = _pair_counts(owners_of(words.counts), codes)
+    letters = pc.subtract(pc.binary_length(vocabulary), 1)
+    yield owners, codes, pc.if_else(pc.less_equal(letters, _LONGEST_WORD_BYTES), vocabulary, None)
+    for length in _STEM_BYTES:
+        yield owners, codes, pc.if_else(pc.greater(letters, length), pc.binary_slice(vocabulary, 0, length), None)
+
+
+def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic texts of a chunk, and in how many of all, each feature occurs."""
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        toxic = chunk["grade"].to_numpy() > 0
+        for owners, codes, spelled in _terms(chunk["text"]):
+            terms = spelled.cast(pa.binary()).dictionary_encode()
+            text, term, count = _pair_counts(owners, terms.indices.fill_null(-1).to_numpy()[codes])
+            tally = partial(np.bincount, minlength=len(terms.dictionary))
+            for least in _WORD_COUNTS:
+                in_toxic, in_all = tally(term[toxic[text] & (count >= least)]), tally(term[count >= least])
+                columns = [terms.dictionary, np.full(len(in_all), least, np.int32), in_toxic, in_all]
+                yield pa.record_batch(columns, ["term", "least", "in_toxic", "in_all"]).filter(in_all > 0)
+
+
+def _feature_lists(texts: pa.Array, names: list[Feature]) -> pa.ListArray:
+    """For each text, the numbers of those of the named features that it has, in order."""
+    wanted = pa.array([term for term, _ in names], pa.large_binary()).dictionary_encode()
+    numbers = np.full((len(wanted.dictionary), max(_WORD_COUNTS) + 1), -1)
+    numbers[wanted.indices.to_numpy(), [least for _, least in names]] = np.arange(len(names))
+    found = []
+    for owners, codes, spelled in _terms(texts):
+        text, term, count = _pair_counts(owners, pc.index_in(spelled, wanted.dictionary).fill_null(-1).to_numpy()[codes])
+        found += [[text[count >= least], numbers[term[count >= least], least]] for least in _WORD_COUNTS]
+    text, feature, _ = _pair_counts(*np.hstack(found))
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), feature)
 
 
 def _above(texts: pa.Array, model: SeverityModel) -> pa.Array:
     """For each text, the probability that it lies above each threshold."""
-    words = split_words(texts, ALPHANUMERIC)
-    codes, vocabulary = words.encode()
-    owners, codes, _ = _pair_counts(owners_of(words.counts), codes)
-    weighted, scores = sorted({term for term, _ in model.weights}), np.zeros(len(texts))
-    weights = {least: np.array([model.weights.get((term, least), 0.0) for term in weighted]) for least in _WORD_COUNTS}
-    for spelled in _terms(vocabulary):
-        found = pc.index_in(spelled, pa.array(weighted, spelled.type)).fill_null(-1).to_numpy()
-        text, term, count = _pair_counts(owners, found[codes])
-        for least in _WORD_COUNTS:
-            scores += np.bincount(text, weights[least][term] * (count >= least), len(texts))
+    features, weights = _feature_lists(texts, list(model.weights)), np.array(list(model.weights.values()))
+    scores = np.bincount(owners_of(list_lengths(features)), weights[features.flatten().to_numpy()], len(texts))
     above = sigmoid(scores[:, None] - np.array(model.thresholds))
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * above.shape[1], above.ravel())
 
