@@ -7,10 +7,11 @@ from claimlake.functions import all_present
 from claimlake.operators.communities import find_communities
 from claimlake.operators.components import both_directions, connected_components
 from claimlake.operators.joins import lookup, union_padded
-from claimlake.operators.overlap import shared_groups
+from claimlake.operators.overlap import connecting_pairs, shared_groups
 from claimlake.operators.pagerank import Bundles, pagerank
 from claimlake.session import materialize
 
+MIN_SHARED_PATIENTS = 3
 REFERRAL_DAYS = 30
 
 # The links from one visit day to the next are listed only if both days have at most this many providers, which
@@ -25,7 +26,7 @@ def treated_patients(provider_roles: DataFrame) -> DataFrame:
     return materialize(provider_roles.select("patient_id", "provider_npi").distinct(), "treated")
 
 
-def shared_patients(treated: DataFrame, min_patients: int = 3) -> DataFrame:
+def shared_patients(treated: DataFrame, min_patients: int = MIN_SHARED_PATIENTS) -> DataFrame:
     """Every pair of providers who share at least ``min_patients`` ``treated_patients``, with their Jaccard index."""
     treated_by_either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
     return shared_groups(treated.toDF("group_id", "item"), min_patients).select(
@@ -38,7 +39,8 @@ def shared_patients(treated: DataFrame, min_patients: int = 3) -> DataFrame:
 
 def network_components(treated: DataFrame) -> DataFrame:
     """Each provider's network under the links of ``shared_patients``. A provider without links is a network alone."""
-    components = connected_components(_stored_links(treated)).withColumnRenamed("node", "provider_npi")
+    links = connecting_pairs(treated.toDF("group_id", "item"), MIN_SHARED_PATIENTS).toDF("a", "b")
+    components = connected_components(materialize(links, "provider-links")).withColumnRenamed("node", "provider_npi")
     providers = treated.select("provider_npi").distinct()
     return providers.join(components, "provider_npi", "left").select(
         "provider_npi",
@@ -49,7 +51,7 @@ def network_components(treated: DataFrame) -> DataFrame:
 
 def care_communities(treated: DataFrame) -> DataFrame:
     """Each linked provider's tightly knit community under the links of ``shared_patients``."""
-    links = _stored_links(treated)
+    links = materialize(shared_patients(treated).toDF("a", "b", "weight", "similarity"), "provider-links")
     weights = both_directions(links).groupBy("node").agg(F.sum("weight").alias("link_weight"))
     members = weights.join(find_communities(links), "node")
     return members.select(F.col("node").alias("provider_npi"), "link_weight", F.col("label").alias("community_id"))
@@ -102,7 +104,3 @@ def _bundles(visits: DataFrame, handovers: DataFrame) -> Bundles:
         return materialize(lookup(visits, days, VISIT_DAY, "inner").select("bundle", "node"), "bundle-side")
 
     return Bundles(senders=side("day"), receivers=side("next_day"))
-
-
-def _stored_links(treated: DataFrame) -> DataFrame:
-    return materialize(shared_patients(treated).toDF("a", "b", "weight", "similarity"), "provider-links")

@@ -22,7 +22,9 @@ def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """
     most_similar = F.min(F.struct(-F.col("similarity"), "neighbour"))["neighbour"]
     closest = both_directions(links).groupBy("node").agg(most_similar).toDF("a", "b")
-    labels = moves = component_labels(materialize(closest, "closest"))
+    # Ties are broken on the names of groups, so those must not depend on which task met a group first.
+    starts = name_by_smallest_node(component_labels(materialize(closest, "closest")))
+    labels = moves = materialize(starts.drop("size"), "starting-groups")
     total_weight = links.agg(F.sum("weight")).first()[0]
     graph = links.select("a", "b", "weight")
     while total_weight:
@@ -32,8 +34,8 @@ def find_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
         if (wishes.agg(F.sum("all_gains")).first()[0] or 0) <= tolerance:
             break
         moves = materialize(_safe_moves(wishes, total_weight), "moves")
-        labels = follow(labels, moves)
-    return name_by_smallest_node(materialize(labels, "labels"))
+        labels = materialize(follow(labels, moves), "labels")
+    return name_by_smallest_node(labels)
 
 
 def _wishes(graph: DataFrame, total_weight: int) -> DataFrame:

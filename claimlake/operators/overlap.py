@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import explode_rows, record
-from claimlake.operators.joins import lookup, spread
+from claimlake.operators.joins import lookup, spread, union_all
 from claimlake.operators.ranking import top_per_key
 from claimlake.session import materialize
 
@@ -33,12 +33,7 @@ def shared_groups(memberships: DataFrame, min_shared: int, tile: int = TILE) ->
     ``memberships`` holds distinct, non-null (``group_id``, ``item``) and is read more than once, so it should be
     stored. The result has ``item_a`` below ``item_b``, ``shared``, and each item's own ``groups_a`` and ``groups_b``.
     """
-    items = memberships.groupBy("item").agg(F.count("*").alias("groups"))
-    items = materialize(items.where(F.col("groups") >= min_shared), "items")
-    eligible = lookup(memberships, items, "item", "left_semi")
-    sizes = eligible.groupBy("group_id").agg(F.count("*").alias("crowd_size"))
-    crowds = materialize(sizes.where(F.col("crowd_size") > tile), "crowds")
-
+    items, eligible, crowds = _eligible(memberships, min_shared, tile)
     pairs = _pairs_of_small_groups(lookup(eligible, crowds, "group_id", "left_anti"))
     if crowds.isEmpty():
         counts = pairs.groupBy(PAIR).agg(F.count("*").alias("shared"))
@@ -52,6 +47,55 @@ def shared_groups(memberships: DataFrame, min_shared: int, tile: int = TILE) ->
     return result.select(*PAIR, "shared", "groups_a", "groups_b")
 
 
+def connecting_pairs(memberships: DataFrame, min_shared: int, tile: int = TILE) -> DataFrame:
+    """Some of the pairs of ``shared_groups``, perhaps repeated, that connect exactly the items that all of them do.
+
+    Items that are in the same ``min_shared`` or more crowded groups, and in no other, are all paired with each other.
+    Here each is paired only with the smallest, which stands for the rest when crowded groups are compared.
+    """
+    _, eligible, crowds = _eligible(memberships, min_shared, tile)
+    small = _pairs_of_small_groups(lookup(eligible, crowds, "group_id", "left_anti"))
+    small = small.groupBy(PAIR).agg(F.count("*").alias("shared"))
+    if crowds.isEmpty():
+        return small.where(F.col("shared") >= min_shared).select(PAIR)
+
+    crowded = materialize(lookup(eligible, crowds, "group_id", "left_semi"), "crowded")
+    # Two sums of 64-bit hashes identify a set of groups without collecting it.
+    sums = (F.sum(F.xxhash64(F.lit(seed), "group_id").cast("decimal(20)")).alias(f"sum_{seed}") for seed in (0, 1))
+    profiles = materialize(crowded.groupBy("item").agg(F.count("*").alias("crowds"), *sums), "crowd-profiles")
+    alike, profile = profiles.where(F.col("crowds") >= min_shared), ["crowds", "sum_0", "sum_1"]
+    leaders = materialize(alike.groupBy(profile).agg(F.min("item").alias("leader")), "crowd-leaders")
+    led = lookup(alike, leaders, profile).where("leader < item").select("leader", "item").toDF(*PAIR)
+    of_leaders = lookup(crowded, leaders.select("leader").toDF("item"), "item", "left_semi")
+    between_leaders = shared_groups(materialize(of_leaders, "crowded-leaders"), min_shared, tile).select(PAIR)
+    with_small_groups = _topped_up(materialize(small, "small-pairs"), crowded, profiles, min_shared)
+    return union_all([led, between_leaders, with_small_groups])
+
+
+def _topped_up(small: DataFrame, crowded: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs of small groups that reach ``min_shared``, if need be with the crowded groups that they share."""
+    short = small.where(F.col("shared") < min_shared)
+    for side in "ab":
+        counts = profiles.select("item", "crowds").toDF(f"item_{side}", f"crowds_{side}")
+        short = lookup(short, counts, f"item_{side}", "inner")
+    # The groups of the item that has fewer are looked up for its partner.
+    ends = record(item="item_a", partner="item_b"), record(item="item_b", partner="item_a")
+    short = short.select(*PAIR, F.when(F.col("crowds_a") <= F.col("crowds_b"), ends[0]).otherwise(ends[1]).alias("end"))
+    asked = lookup(short.select(*PAIR, "end.*"), crowded, "item", "inner")
+    common = lookup(asked, crowded.withColumnRenamed("item", "partner"), ["partner", "group_id"], "left_semi")
+    totals = small.unionByName(common.select(*PAIR, F.lit(1).alias("shared"))).groupBy(PAIR)
+    return totals.agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared).select(PAIR)
+
+
+def _eligible(memberships: DataFrame, min_shared: int, tile: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items with enough ``groups``, their memberships, and the groups whose ``crowd_size`` exceeds a tile."""
+    items = memberships.groupBy("item").agg(F.count("*").alias("groups"))
+    items = materialize(items.where(F.col("groups") >= min_shared), "items")
+    eligible = lookup(memberships, items, "item", "left_semi")
+    sizes = eligible.groupBy("group_id").agg(F.count("*").alias("crowd_size"))
+    return items, eligible, materialize(sizes.where(F.col("crowd_size") > tile), "crowds")
+
+
 def _pairs_of_small_groups(members: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("offset") + 2, F.size("items"))
     return (

@@ -2,6 +2,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from claimlake.session import build_session
 from claimlake.sources.lake import LAYERS, Lake, Schemas
@@ -40,6 +41,25 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stored_steps(monkeypatch) -> list[DataFrame]:
+    """Everything that is written as Parquet during a test. These plans do the work that a result's own plan hides."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return steps
+
+
+@pytest.fixture(scope="session")
+def small_tables() -> str:
+    """Generated tables so small that some states have no claims in a year."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Generated tables of about a thousand patients."""

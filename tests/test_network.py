@@ -2,11 +2,13 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from random import Random
 
-from claimlake.analytics.network import referral_rank
+from claimlake.analytics.network import network_components, referral_rank
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.operators.communities import find_communities
 from claimlake.operators.components import connected_components
+from claimlake.operators.overlap import connecting_pairs
 from claimlake.operators.pagerank import Bundles, pagerank
 from claimlake.queries import providers
 from claimlake.queries.catalog import plain_sql
@@ -113,3 +115,32 @@ def test_care_communities_do_not_depend_on_partitioning(spark, sample_tables, se
     first = rows_of(providers.provider_communities(spark, sample_tables))
     set_conf({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same_rows(providers.provider_communities(spark, sample_tables), first)
+
+
+def test_a_ring_of_chains_is_split_alike_under_any_partitioning(spark, set_conf):
+    links = [(node, (node + 1) % 200, *((3, 0.2) if node % 5 == 4 else (5, 0.4))) for node in range(200)]
+    splits = []
+    for partitions, coalescing in ((1, True), (4, True), (4, False), (16, False)):
+        set_conf({"spark.sql.shuffle.partitions": str(partitions)})
+        set_conf({"spark.sql.adaptive.coalescePartitions.enabled": str(coalescing)})
+        graph = stored(spark, links, "a long, b long, weight long, similarity double")
+        splits.append(sorted(find_communities(graph).collect()))
+    assert all(split == splits[0] for split in splits)
+
+
+def test_connecting_pairs_connect_what_all_pairs_do(spark):
+    draw = Random(3)
+    groups = [set(draw.sample(range(90), size)) for size in [16] * 7 + [5] * 40]
+    groups += [{100, 101, 102, 103, 104, 105, 106, extra} for extra in (1, 1, 2)] + [{1, 106}]
+    counts = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
+    linked = {pair for pair, shared in counts.items() if shared >= 3}
+    memberships = [(number, item) for number, group in enumerate(groups) for item in group]
+    found = rows_of(connecting_pairs(stored(spark, memberships, "group_id long, item long"), 3, tile=5))
+    assert set(found) < linked and brute_force.components(found) == brute_force.components(linked)
+
+
+def test_three_patients_of_very_many_providers_give_no_quadratic_step(spark, stored_steps):
+    treated = spark.range(15_000).selectExpr("string(id % 3) AS patient_id", "id div 3 AS provider_npi")
+    networks = network_components(materialize(treated, "treated"))
+    assert_same_rows(networks.groupBy("network_id", "network_size").count(), [(0, 5000, 5000)])
+    assert max(step.count() for step in stored_steps) <= 15_000
