@@ -83,12 +83,15 @@ def claims_without_cover(fact: DataFrame, enrolment_years: DataFrame) -> DataFra
 
     The ``reason`` is 'not_enrolled' without a snapshot for the year, and 'no_cover' if the snapshot shows no month
     of the cover that the category needs: hospital cover for inpatient claims, medical cover for physician claims.
+    It is 'cover_unknown' if the snapshot leaves those months empty.
     """
     year = year_of("claims_start_date").alias("year")
     paid = fact.groupBy("patient_id", year, "claim_category").agg(claim_count(), total_payment())
     is_inpatient = F.col("claim_category") == INPATIENT_CATEGORY
     months_of_cover = F.when(is_inpatient, F.col("covered_months")).otherwise(F.col("medical_months"))
-    reason = F.when(months_of_cover.isNull(), "not_enrolled").when(months_of_cover == 0, "no_cover")
+    is_stated = F.when(is_inpatient, F.col("cover_stated.hospital")).otherwise(F.col("cover_stated.medical"))
+    reason = F.when(months_of_cover.isNull(), "not_enrolled").when(~is_stated, "cover_unknown")
+    reason = reason.when(months_of_cover == 0, "no_cover")
     judged = paid.join(enrolment_years, ["patient_id", "year"], "left").select(*paid.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 

@@ -2,11 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions import age_band, in_cents, ratio_to_positive, round_to_cents, share_of, total
-from claimlake.models.marts import CALENDAR_END, CARRIER_CATEGORY, INPATIENT_CATEGORY, PERIOD_START, day_type, in_period
+from claimlake.models.marts import (
+    CALENDAR_END,
+    CARRIER_CATEGORY,
+    INPATIENT_CATEGORY,
+    PERIOD_END,
+    PERIOD_START,
+    day_type,
+    in_period,
+)
 from claimlake.models.measures import claim_count, claim_year, total_patient_cost, total_payment
 from claimlake.models.staging import yearly_snapshots
 from claimlake.operators.intervals import fill_calendar
@@ -95,20 +103,32 @@ def spend_growth_factors(member_years: DataFrame) -> DataFrame:
     """Each state's change in payments from the year before, split into three effects that add up to it.
 
     Payments are members times claims per member times payment per claim. The three factors are moved to their new
-    values in that order, and each is credited with the change it causes. Both years must have claims.
+    values in that order, and each is credited with the change it causes. Every state has a row for each year after the
+    first, and pays nothing in a year without members. A rise from no members is all membership, and a rise from no
+    claims is all use.
     """
-    years = member_years.groupBy("state_code", "year").agg(
+    used = member_years.groupBy("state_code", "year").agg(
         F.count("*").alias("members"),
         F.sum(F.col("inpatient_count") + F.col("carrier_count")).alias("claims"),
         total("total_payment").alias("payment"),
     )
-    prior = F.lag(F.struct(years.columns)).over(Window.partitionBy("state_code").orderBy("year"))
-    with_new_members = F.col("prior.payment") * F.col("members") / F.col("prior.members")
-    with_new_claims = F.col("prior.payment") * F.col("claims") / F.col("prior.claims")
+    # A state has one entry per year.
+    states = used.groupBy("state_code").agg(F.collect_list(F.struct(used.columns)).alias("years"))
+    later_years = F.sequence(F.lit(PERIOD_START.year + 1).cast("long"), F.lit(PERIOD_END.year))
+
+    def of_year(name: str, back: int) -> Column:
+        entries = F.filter("years", lambda entry: entry["year"] == F.col("year") - back)
+        return F.coalesce(F.get(entries, 0)[name], F.lit(0)).alias(name)
+
+    def scaled_by(name: str) -> Column:
+        return F.coalesce(F.try_divide(F.col("prior.payment") * F.col(name), F.col(f"prior.{name}")), "payment")
+
+    measures = ("members", "claims", "payment")
+    with_new_members, with_new_claims = scaled_by("members"), scaled_by("claims")
     return (
-        years.where(F.col("claims") > 0)
-        .withColumn("prior", prior)
-        .where(F.col("prior.year") == F.col("year") - 1)
+        states.withColumn("year", F.explode(later_years))
+        .withColumns({name: of_year(name, 0) for name in measures})
+        .withColumn("prior", F.struct(*(of_year(name, 1) for name in measures)))
         .select(
             "state_code",
             "year",

@@ -20,10 +20,12 @@ class ClaimsDataset:
     """Wires the models together.
 
     With ``stored_fact``, which reads the claims that start in a range of days, the fact is read instead of computed.
+    ``stored_providers`` reads the provider dimension of all claims.
     """
 
     tables: RawTables
     stored_fact: Callable[[date, date], DataFrame] | None = None
+    stored_providers: Callable[[], DataFrame] | None = None
     start_days: tuple[date, date] | None = None
     absent: frozenset[Source] = frozenset()
 
@@ -40,11 +42,11 @@ class ClaimsDataset:
     def starting_between(self, first: date, last: date) -> Self:
         """With the claims that may start in a range of days. The test is on the raw number, so it reaches the scan."""
         earliest, latest = self.start_days or (first, last)
-        return replace(self, start_days=(max(first, earliest), min(last, latest)))
+        return replace(self, start_days=(max(first, earliest), min(last, latest)), stored_providers=None)
 
     def without(self, *absent: Source) -> Self:
         """As it would be had the given sources not been delivered. Their files are not scanned."""
-        return replace(self, absent=self.absent.union(absent), stored_fact=None)
+        return replace(self, absent=self.absent.union(absent), stored_fact=None, stored_providers=None)
 
     def raw(self, *sources: Source, labelled: bool = False) -> DataFrame:
         """The raw rows of sources of one file type, stacked. If ``labelled``, each has its source's ``file_year``."""

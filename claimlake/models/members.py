@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions import year_of
+from claimlake.functions import record, year_of
 from claimlake.models.marts import CARRIER_CATEGORY, INPATIENT_CATEGORY
 from claimlake.models.measures import total_patient_cost, total_payment
 from claimlake.models.staging import PATIENT_ATTRIBUTES, latest_snapshot, yearly_snapshots
@@ -25,6 +25,7 @@ def enrolment_years(enrolment: DataFrame) -> DataFrame:
 
     Attributes come from one of the year's rows; cover and conditions count if any of the year's rows has them.
     ``covered_months`` are months of hospital cover, and ``medical_months`` of cover for physicians' services.
+    Both are 0 where no row states them, which ``cover_stated`` tells apart for ``hospital`` and ``medical`` cover.
     ``condition_bits`` has one bit for each of ``CONDITIONS``.
     """
 
@@ -36,6 +37,7 @@ def enrolment_years(enrolment: DataFrame) -> DataFrame:
         latest_snapshot(),
         months_of(HOSPITAL_COVER).alias("covered_months"),
         months_of(MEDICAL_COVER).alias("medical_months"),
+        record(hospital=F.count(HOSPITAL_COVER) > 0, medical=F.count(MEDICAL_COVER) > 0).alias("cover_stated"),
         F.bit_or(conditions).alias("condition_bits"),
     )
     return years.select(
@@ -47,6 +49,7 @@ def enrolment_years(enrolment: DataFrame) -> DataFrame:
         (F.col("year") - F.year("snapshot.birth_date")).alias("age"),
         "covered_months",
         "medical_months",
+        "cover_stated",
         F.bit_count("condition_bits").cast("long").alias("condition_count"),
         "condition_bits",
     )

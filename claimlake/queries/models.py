@@ -36,13 +36,15 @@ def carrier_claim_lines(spark: SparkSession, claims: Claims) -> DataFrame:
 
 def fct_medical_claims(spark: SparkSession, claims: Claims) -> DataFrame:
     """The claims fact, stored by month and read back."""
-    fact = dataset(spark, claims).fact
-    return store_fact(fact, scratch_path(spark, "fact")).read().drop(MONTH)
+    data = dataset(spark, claims)
+    return data.fact if data.stored_fact else store_fact(data.fact, scratch_path(spark, "fact")).read().drop(MONTH)
 
 
 def dim_providers(spark: SparkSession, claims: Claims) -> DataFrame:
     """The provider dimension, stored and read back."""
     data = dataset(spark, claims)
+    if data.stored_providers:
+        return data.stored_providers()
     table = PublishedTable(spark, scratch_path(spark, "providers"))
     table.replace(marts.provider_dimension(data.inpatient, data.carrier))
     return table.read()
@@ -50,7 +52,7 @@ def dim_providers(spark: SparkSession, claims: Claims) -> DataFrame:
 
 def member_years(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each enrolled patient's year: attributes, cover, chronic conditions, claims and cost."""
-    return dataset(spark, claims).member_years.drop("medical_months", "condition_bits")
+    return dataset(spark, claims).member_years.drop("medical_months", "cover_stated", "condition_bits")
 
 
 def beneficiary_history(spark: SparkSession, claims: Claims) -> DataFrame:

@@ -1,10 +1,11 @@
+WITH covers AS (
+    SELECT desynpuf_id, year, max(bene_hi_cvrage_tot_mons) AS hospital, max(bene_smi_cvrage_tot_mons) AS medical
+    FROM raw_beneficiaries GROUP BY ALL)
 SELECT patient_id, year(claims_start_date) AS year, claim_category, count(*) AS claim_count,
-       sum(payment_amt) AS total_payment, if(enrolled, 'no_cover', 'not_enrolled') AS reason
+       sum(payment_amt) AS total_payment,
+       if(desynpuf_id IS NULL, 'not_enrolled', if(months IS NULL, 'cover_unknown', 'no_cover')) AS reason
 FROM (
-    SELECT *, EXISTS (
-        FROM raw_beneficiaries WHERE desynpuf_id = patient_id AND year = year(claims_start_date)) AS enrolled
-    FROM fact
-    WHERE NOT EXISTS (
-        FROM raw_beneficiaries WHERE desynpuf_id = patient_id AND year = year(claims_start_date)
-         AND if(claim_category = 'Inpatient', bene_hi_cvrage_tot_mons, bene_smi_cvrage_tot_mons) > 0))
+    SELECT *, if(claim_category = 'Inpatient', hospital, medical) AS months
+    FROM fact LEFT JOIN covers ON desynpuf_id = patient_id AND year = year(claims_start_date))
+WHERE coalesce(months, 0) <= 0
 GROUP BY ALL
