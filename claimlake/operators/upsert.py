@@ -7,12 +7,12 @@ from claimlake.functions import row_hash
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
 
-# Up to this many replaced keys, some 100 MB of MD5 keys, are broadcast, which spares the stored rows a shuffle.
+# Up to this many delivered keys, some 100 MB of MD5 keys, are broadcast, which spares the stored rows a shuffle.
 MOST_BROADCAST_KEYS = 1_000_000
 
 
 def partitions_of(rows: DataFrame, table: PublishedTable) -> list:
-    """The partitions of ``table`` that ``rows`` fall into. These are months or buckets, so the list is short."""
+    """The partitions of ``table`` that ``rows`` fall into. These are months, so the list is short."""
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
@@ -30,6 +30,8 @@ def upsert(table: PublishedTable, rows: DataFrame, keys: list[str]) -> DataFrame
 
     stored, partition = table.read(), table.partition_by
     old_places = stored.select(*keys, F.col(partition).alias("stored_in"))
+    if rows.count() <= MOST_BROADCAST_KEYS:
+        old_places = old_places.join(F.broadcast(rows.select(keys)), keys, "left_semi")
     matches = materialize(rows.select(*keys, partition).join(old_places, keys, "left"), "matches")
     was_stored = F.col("stored_in").isNotNull()
 

@@ -45,4 +45,5 @@ def attach(lake: Lake, raw_folder: str | None = None) -> ClaimsDataset:
         raise ValueError(f"{lake.root} holds no landed files. Name the folder of the tables it was built from.")
     if not all(lake.exists(SILVER, view) for view in build.VIEWS):
         build.create_staging_views(lake)
-    return ClaimsDataset(BronzeTables(lake), stored_fact=partial(read_between, tables[GOLD, build.FACT]))
+    read_fact, read_providers = partial(read_between, tables[GOLD, build.FACT]), tables[GOLD, "dim_providers"].read
+    return ClaimsDataset(BronzeTables(lake), stored_fact=read_fact, stored_providers=read_providers)

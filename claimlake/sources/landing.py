@@ -48,8 +48,8 @@ def known_sources() -> Column:
 
 
 def receipts_table(lake: Lake) -> PublishedTable:
-    """One row for every attempt the lake has seen, partitioned by the landing run that saw it."""
-    return PublishedTable(lake.spark, lake.path(BRONZE, "receipts"), partition_by="landing_no")
+    """One row for every attempt the lake has seen. Files are sorted by sample, so a range of samples skips most."""
+    return PublishedTable(lake.spark, lake.path(BRONZE, "receipts"), sort_by=["sample_no"])
 
 
 def land_archives(lake: Lake, archives: DataFrame) -> DataFrame:
@@ -59,23 +59,28 @@ def land_archives(lake: Lake, archives: DataFrame) -> DataFrame:
     ``no_csv``, ``skipped`` (its sample and source have a file from another attempt) and ``landed``. Receipts of
     landed and skipped attempts describe the archive's first CSV member. A landed file is never written again.
     """
+    land_for_samples(lake, archives)
+    return receipts_table(lake).read()
+
+
+def land_for_samples(lake: Lake, archives: DataFrame) -> DataFrame:
+    """``land_archives`` that returns the old and new receipts of just the samples that ``archives`` belong to."""
     receipts = receipts_table(lake)
-    version = receipts.current()
-    if version:
-        archives = archives.join(broadcast_if_few(receipts.read().select("archive_id")), "archive_id", "left_anti")
+    earlier = _receipts_of_samples(receipts, archives) if receipts.current() else None
+    if earlier is not None:
+        archives = archives.join(broadcast_if_few(earlier.select("archive_id")), "archive_id", "left_anti")
         if archives.select("archive_id").isEmpty():
-            return receipts.read()
+            return earlier
 
     archives = spread_small_scan(archives, "archive_id")
     attempts = materialize(_inspect(archives), "attempts")
     chosen = attempts.where(F.col("fault").isNull()).groupBy(FILE_KEY).agg(F.min(attempt_order()).alias("first"))
-    if version:
-        chosen = chosen.join(receipts.read().where(has_file()), FILE_KEY, "left_anti")
+    if earlier is not None:
+        chosen = chosen.join(earlier.where(has_file()), FILE_KEY, "left_anti")
     # There are no more chosen ids than attempts, and those are counted from file footers.
     chosen_ids = broadcast_if_few(chosen.select("first.archive_id"), at_most=attempts.count())
     delivered = _deliver(lake, archives.join(chosen_ids, "archive_id", "left_semi"))
 
-    landing_no = version.number + 1 if version else 1
     new_receipts = attempts.join(delivered, "archive_id", "left").select(
         "archive_id",
         *FILE_KEY,
@@ -84,10 +89,9 @@ def land_archives(lake: Lake, archives: DataFrame) -> DataFrame:
         *MEMBER_DETAILS,
         "target_path",
         "layout",
-        F.lit(landing_no).alias("landing_no"),
     )
-    receipts.replace(new_receipts, partitions=[landing_no])
-    return receipts.read()
+    receipts.append(new_receipts)
+    return new_receipts if earlier is None else new_receipts.unionByName(earlier)
 
 
 def landing_outcomes(receipts: DataFrame) -> DataFrame:
@@ -96,6 +100,14 @@ def landing_outcomes(receipts: DataFrame) -> DataFrame:
     return receipts.select("archive_id", "outcome", *(F.when(is_landed(), F.col(name)).alias(name) for name in details))
 
 
+def _receipts_of_samples(receipts: PublishedTable, archives: DataFrame) -> DataFrame:
+    """The stored receipts of the archives' samples, from one scan that their range of numbers prunes."""
+    samples = materialize(archives.select("sample_no").distinct(), "samples")
+    count, first, last = samples.agg(F.count("*"), F.min("sample_no"), F.max("sample_no")).first()
+    in_range = receipts.read().where(F.col("sample_no").between(first, last))
+    return materialize(in_range.join(broadcast_if_few(samples, at_most=count), "sample_no", "left_semi"), "receipts")
+
+
 def _inspect(archives: DataFrame) -> DataFrame:
     """Each attempt without its body: its ``fault``, or else what its first CSV member holds."""
     is_known = F.array_contains(known_sources(), F.struct("file_type", "file_year"))

@@ -13,8 +13,8 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +25,23 @@ from claimlake.sources.storage import Folder
 VERSIONS = "_versions"
 WHOLE_TABLE = ""
 
+# Appending never leaves a partition in more folders than this, which bounds the size of a version.
+MOST_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each partition value, and the stream batch that led to it, if any."""
+    """One state of a table: each partition's folder and ``appended`` ones, and any stream batch that led to it."""
 
     number: int
     schema_json: dict
     folders: dict[str, str]
     batch_id: int | None = None
+    appended: dict[str, list[str]] = field(default_factory=dict)
+
+    def stacks(self) -> dict[str, list[str]]:
+        """All folders of each partition, oldest first."""
+        return {value: [folder, *self.appended.get(value, [])] for value, folder in self.folders.items()}
 
     @property
     def schema(self) -> StructType:
@@ -63,9 +71,12 @@ class PublishedTable:
         self.location = self._folder.uri
 
     def current(self) -> Version | None:
-        """The latest published version, if there is one."""
-        names = [name for name in self._folder.names(VERSIONS) if name.endswith(".json")]
-        return Version(**json.loads(self._folder.read_text(f"{VERSIONS}/{max(names)}"))) if names else None
+        """The latest published version, if there is one. Versions are numbered without gaps, so none are listed."""
+        latest, step = 0, 1
+        while step:
+            exists = self._folder.has(_pointer(latest + step))
+            latest, step = (latest + step, step * 2) if exists else (latest, step // 2)
+        return Version(**json.loads(self._folder.read_text(_pointer(latest)))) if latest else None
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is in the table already, as it is when a restart replays the batch."""
@@ -78,11 +89,8 @@ class PublishedTable:
         if version is None:
             raise FileNotFoundError(f"No table has been published at {self.location}.")
         wanted = version.folders.keys() if partitions is None else {str(value) for value in partitions}
-        paths = [f"{self.location}/{folder}" for value, folder in version.folders.items() if value in wanted]
-        schema = version.schema
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths).selectExpr(schema.names)
+        stacks = (stack for value, stack in version.stacks().items() if value in wanted)
+        return self._read_folders(version.schema, stacks)
 
     def write(
         self,
@@ -98,18 +106,42 @@ class PublishedTable:
         table's files, and so need no shuffle to be grouped by partition.
         """
         base = self.current()
-        folders = self._write_files(rows, keeping)
+        stacks = {value: [folder] for value, folder in self._write_files(rows, keeping).items()}
         if replacing is not None:
             replaced = {str(value) for value in replacing}
-            if stray := sorted(folders.keys() - replaced):
+            if stray := sorted(stacks.keys() - replaced):
                 raise ValueError(f"Rows fall into partitions that are not being replaced: {stray}")
-            kept = base.folders.items() if base else ()
-            folders |= {value: folder for value, folder in kept if value not in replaced}
-        return Version(base.number + 1 if base else 1, rows.schema.jsonValue(), folders, batch_id)
+            kept = base.stacks().items() if base else ()
+            stacks |= {value: stack for value, stack in kept if value not in replaced}
+        return _next_version(base, rows, stacks, batch_id)
 
     def publish(self, version: Version) -> None:
         """Make a written version the one that readers see."""
-        self._folder.write_new_text(f"{VERSIONS}/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._folder.write_new_text(_pointer(version.number), json.dumps(asdict(version)))
+
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows without reading or rewriting the stored ones.
+
+        Only once a partition has too many folders are its newest merged, through ``combine`` if that is given. An older
+        folder takes part only when the newer ones have grown to about its size, so large folders are seldom rewritten.
+        """
+        base = self.current()
+        stacks = base.stacks() if base else {}
+        for value, folder in self._write_files(rows, None).items():
+            stacks.setdefault(value, []).append(folder)
+        if merging := [self._pop_newest(stack) for stack in stacks.values() if len(stack) > MOST_FOLDERS]:
+            merged = self._read_folders(rows.schema.toNullable(), merging)
+            for value, folder in self._write_files(combine(merged) if combine else merged, None).items():
+                stacks[value].append(folder)
+        self.publish(_next_version(base, rows, stacks, batch_id))
+
+    def consolidate(self) -> None:
+        """Leave each partition in one folder, as a catalog needs it."""
+        version = self.current()
+        if version and version.appended:
+            self.replace(self.read(version.appended), version.appended, version.batch_id)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None, batch_id: int | None = None) -> None:
         """Replace the whole table, or only the given partitions, in one step."""
@@ -118,12 +150,26 @@ class PublishedTable:
     def unreferenced(self) -> list[str]:
         """Folders of replaced versions and abandoned writes. They may expire once no job is using the table."""
         version = self.current()
-        live = set(version.folders.values()) if version else set()
+        live = {folder for stack in version.stacks().values() for folder in stack} if version else set()
         live_writes = {folder.partition("/")[0] for folder in live}
         writes = {name for name in self._folder.names("") if name.startswith("write=")}
         partly_live = {folder for write in live_writes for folder in self._folders_of(write).values()}
         return sorted(f"{self.location}/{folder}" for folder in (writes - live_writes) | (partly_live - live))
 
+    def _read_folders(self, schema: StructType, stacks: Iterable[list[str]]) -> DataFrame:
+        paths = [f"{self.location}/{folder}" for stack in stacks for folder in stack]
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths).selectExpr(schema.names)
+
+    def _pop_newest(self, stack: list[str]) -> list[str]:
+        """Take off the newer half of the folders, and then each that is at most twice as large as all those taken."""
+        taken = [stack.pop() for _ in range(len(stack) // 2 + 1)]
+        size = sum(map(self._folder.size, taken))
+        while stack and (older := self._folder.size(stack[-1])) <= 2 * size:
+            taken, size = [*taken, stack.pop()], size + older
+        return taken
+
     def _write_files(self, rows: DataFrame, keeping: DataFrame | None) -> dict[str, str]:
         write = f"write=w{uuid.uuid4().hex[:16]}"
         if self.partition_by and self._rebalance:
@@ -131,8 +177,8 @@ class PublishedTable:
             rows = rows.hint("rebalance", self.partition_by)
         if keeping is not None:
             rows = rows.unionByName(keeping)
-        if self.partition_by:
-            rows = rows.sortWithinPartitions(self.partition_by, *self._sort_by)
+        if order := [name for name in (self.partition_by, *self._sort_by) if name]:
+            rows = rows.sortWithinPartitions(order)
         rows.write.parquet(f"{self.location}/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)
 
@@ -142,3 +188,15 @@ class PublishedTable:
         prefix = f"{self.partition_by}="
         names = sorted(name for name in self._folder.names(write) if name.startswith(prefix))
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
+
+
+def _pointer(number: int) -> str:
+    return f"{VERSIONS}/{number:010d}.json"
+
+
+def _next_version(base: Version | None, rows: DataFrame, stacks: dict[str, list[str]], batch_id: int | None) -> Version:
+    """A change that no stream made keeps the last batch id, so that a replay of that batch is still recognised."""
+    folders = {value: stack[0] for value, stack in stacks.items() if stack}
+    appended = {value: stack[1:] for value, stack in stacks.items() if stack[1:]}
+    last_batch = base.batch_id if base and batch_id is None else batch_id
+    return Version(base.number + 1 if base else 1, rows.schema.jsonValue(), folders, last_batch, appended)

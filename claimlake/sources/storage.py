@@ -22,6 +22,13 @@ class Folder:
         self._files.mkdirs(self._child(name))
         return f"{self.uri}/{name}"
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
         path = self._child(subfolder)

@@ -1,19 +1,27 @@
 """Landing archives as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimlake.quality.deliveries import sample_readiness
 from claimlake.sources.lake import BRONZE, Lake
-from claimlake.sources.landing import land_archives
-from claimlake.sources.published import PublishedTable
-from claimlake.streaming.job import StreamJob, into_table
+from claimlake.sources.landing import land_for_samples
+from claimlake.streaming.job import StreamJob, into_merged_table
 
 
 def land_arriving_archives(archives: DataFrame, lake: Lake) -> StreamJob:
-    """Land each batch as the batch job would, and keep a table that signals which samples may be transformed."""
-    readiness = PublishedTable(lake.spark, lake.path(BRONZE, "sample_readiness"))
+    """Land each batch as the batch job would, and keep a table that signals which samples may be transformed.
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        readiness.replace(sample_readiness(land_archives(lake, batch)), batch_id=batch_id)
+    A batch looks at and updates only its own samples.
+    """
 
-    return into_table(archives, readiness, land)
+    def land(batch: DataFrame) -> DataFrame:
+        return sample_readiness(land_for_samples(lake, batch))
+
+    return into_merged_table(archives, lake.path(BRONZE, "sample_readiness"), _latest_readiness, changes=land)
+
+
+def _latest_readiness(readiness: DataFrame) -> DataFrame:
+    """Each sample's row that has seen the most attempts."""
+    latest = (F.max_by(name, "attempt_count").alias(name) for name in readiness.columns if name != "sample_no")
+    return readiness.groupBy("sample_no").agg(*latest)

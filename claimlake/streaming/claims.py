@@ -8,10 +8,10 @@ from claimlake.functions import total
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.marts import claims_fact
 from claimlake.operators.joins import broadcast_if_moderate
-from claimlake.plans.stored_fact import MONTH, with_month
+from claimlake.plans.stored_fact import MONTH, fact_table, with_month
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
-from claimlake.streaming.job import StreamJob, checkpoint_of, into_table
+from claimlake.streaming.job import StreamJob, into_table
 
 
 def arriving_fact(arriving: ClaimsDataset, known: ClaimsDataset) -> DataFrame:
@@ -22,15 +22,9 @@ def arriving_fact(arriving: ClaimsDataset, known: ClaimsDataset) -> DataFrame:
 
 
 def append_to_fact(fact: DataFrame, location: str) -> StreamJob:
-    """Append fact rows to the month they start in, however late. Spark's file sink commits each batch once."""
-    spark, rows = fact.sparkSession, with_month(fact)
-    writer = (
-        rows.hint("rebalance", MONTH)
-        .writeStream.format("parquet")
-        .partitionBy(MONTH)
-        .options(path=location, checkpointLocation=checkpoint_of(location))
-    )
-    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(location).drop(MONTH))
+    """Append fact rows to the month they start in, however late, in a ``fact_table`` like that of the batch jobs."""
+    table = fact_table(fact.sparkSession, location)
+    return into_table(fact, table, lambda batch, batch_id: table.append(with_month(batch), batch_id))
 
 
 def keep_monthly_state_spend(fact: DataFrame, location: str) -> StreamJob:
@@ -58,7 +52,7 @@ def append_unseen_claims(carrier: DataFrame, location: str) -> StreamJob:
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines the copies before the
     shuffle, and a row is new if all its sightings bear the time of one batch.
     """
-    table = PublishedTable(carrier.sparkSession, location, partition_by="arrival_batch")
+    table = PublishedTable(carrier.sparkSession, location)
     content = [name for name in carrier.columns if name != "snapshot_batch"]
     sighted = (
         carrier.withColumn("batch_time", F.current_timestamp())
@@ -67,7 +61,6 @@ def append_unseen_claims(carrier: DataFrame, location: str) -> StreamJob:
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.where("is_new").select(*content, F.lit(batch_id).cast("long").alias(table.partition_by))
-        table.replace(unseen, partitions=[batch_id], batch_id=batch_id)
+        table.append(batch.where("is_new").select(content), batch_id)
 
     return into_table(sighted, table, append, mode="update")

@@ -1,7 +1,7 @@
 """Running streaming jobs, and applying each of their batches exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +69,25 @@ def into_table(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_of(table.location))
     return StreamJob(stream.sparkSession, writer.foreachBatch(apply_once), read)
+
+
+def into_merged_table(
+    stream: DataFrame,
+    location: str,
+    combine: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame], DataFrame] | None = None,
+    mode: str = "append",
+) -> StreamJob:
+    """A job that upserts by appending: a batch stores only its own ``changes``, and reading merges them.
+
+    ``combine`` reduces any rows of the table to those that count, in whatever order and grouping it is applied. Without
+    ``changes``, the rows of a batch are such rows already. A batch's work does not depend on how much is stored.
+    """
+    table, changes = PublishedTable(stream.sparkSession, location), changes or combine
+
+    def read() -> DataFrame:
+        rows = table.read()
+        return rows if table.current().number == 1 else combine(rows)
+
+    job = into_table(stream, table, lambda batch, batch_id: table.append(changes(batch), batch_id, combine), mode)
+    return replace(job, read=read)

@@ -1,7 +1,5 @@
 """Per-patient tables kept current: the latest snapshot, spells of care, and follow-ups after a discharge."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,27 +7,18 @@ from claimlake.functions import month_start, total
 from claimlake.models.marts import in_period
 from claimlake.models.staging import latest_snapshots
 from claimlake.operators.intervals import mark_runs
-from claimlake.operators.upsert import partitions_of, upsert
-from claimlake.session import materialize
-from claimlake.sources.published import PublishedTable
-from claimlake.sources.storage import Folder
-from claimlake.streaming.job import StreamJob, into_table
-
-# A batch rewrites only the buckets of its patients.
-BUCKET = "patient_bucket"
-FEWEST_BUCKETS = 16
-BUCKET_COUNT_FILE = "_bucket_count"
+from claimlake.streaming.job import StreamJob, into_merged_table
 
 SPELL_GAP_DAYS = 30
 FOLLOWUP_DAYS = 14
 
 
-def keep_latest_snapshots(snapshots: DataFrame, location: str, buckets: int | None = None) -> StreamJob:
+def keep_latest_snapshots(snapshots: DataFrame, location: str) -> StreamJob:
     """Keep each patient's latest snapshot. Stored and arriving rows compete alike, so arrival order has no effect."""
-    return _merge_by_patient(snapshots, latest_snapshots, location, buckets)
+    return into_merged_table(snapshots, location, latest_snapshots)
 
 
-def keep_care_spells(carrier: DataFrame, location: str, buckets: int | None = None) -> StreamJob:
+def keep_care_spells(carrier: DataFrame, location: str) -> StreamJob:
     """Keep each patient's spells of care. A late claim that bridges two stored spells leaves one in their place."""
     one_day_spells = carrier.where(in_period()).select(
         "patient_id",
@@ -38,7 +27,7 @@ def keep_care_spells(carrier: DataFrame, location: str, buckets: int | None = No
         F.lit(1).alias("claim_count"),
         F.col("payment_amt").alias("total_payment"),
     )
-    return _merge_by_patient(one_day_spells, merge_spells, location, buckets)
+    return into_merged_table(one_day_spells, location, merge_spells)
 
 
 def merge_spells(spells: DataFrame) -> DataFrame:
@@ -53,35 +42,6 @@ def merge_spells(spells: DataFrame) -> DataFrame:
     return marked.groupBy("patient_id", F.col("run_start").alias("spell_start")).agg(*measures)
 
 
-def _merge_by_patient(
-    stream: DataFrame, combine: Callable[[DataFrame], DataFrame], location: str, buckets: int | None
-) -> StreamJob:
-    """Replace the stored rows of each batch's patients by ``combine`` over their stored and their arriving rows."""
-    table = PublishedTable(stream.sparkSession, location, partition_by=BUCKET)
-    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(_bucket_count(table, buckets)))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows, touched = combine(batch), None
-        if table.current():
-            arrived = materialize(rows, "arrived")
-            touched = partitions_of(arrived.withColumn(BUCKET, bucket), table)
-            stored, patients = table.read(touched).drop(BUCKET), arrived.select("patient_id")
-            merged = combine(stored.join(patients, "patient_id", "left_semi").unionByName(arrived))
-            rows = stored.join(patients, "patient_id", "left_anti").unionByName(merged)
-        table.replace(rows.withColumn(BUCKET, bucket), touched, batch_id)
-
-    return into_table(stream, table, merge)
-
-
-def _bucket_count(table: PublishedTable, wanted: int | None) -> int:
-    """The number of buckets that the table began with. A new table gets the number ``wanted``, or one per core."""
-    folder = Folder(table.spark, table.location)
-    if BUCKET_COUNT_FILE not in folder.names(""):
-        count = wanted or max(table.spark.sparkContext.defaultParallelism, FEWEST_BUCKETS)
-        folder.write_new_text(BUCKET_COUNT_FILE, str(count))
-    return int(folder.read_text(BUCKET_COUNT_FILE))
-
-
 def keep_discharge_followups(inpatient: DataFrame, carrier: DataFrame, location: str) -> StreamJob:
     """Keep one row per patient and discharge day, with the physician visits 1 to 14 days later.
 
@@ -89,7 +49,6 @@ def keep_discharge_followups(inpatient: DataFrame, carrier: DataFrame, location:
     patient and month, one bit per day: discharges in the month, and visits in it or in the 14 days after. Setting
     a bit twice changes nothing, and either side may come first.
     """
-    table = PublishedTable(inpatient.sparkSession, location, partition_by="discharge_month")
     discharges = inpatient.withColumn("discharge_month", month_start("discharge_date")).select(
         "patient_id", "discharge_month", _day_bit("discharge_date").alias("discharges"), F.lit(0).alias("visits")
     )
@@ -103,11 +62,14 @@ def keep_discharge_followups(inpatient: DataFrame, carrier: DataFrame, location:
         .groupBy("patient_id", "discharge_month")
         .agg(F.bit_or("discharges").alias("discharges"), F.bit_or("visits").alias("visits"))
     )
+    return into_merged_table(months, location, _fullest_followups, changes=_followups, mode="update")
 
-    def merge(changed_months: DataFrame, _batch_id: int) -> None:
-        upsert(table, materialize(_followups(changed_months), "followups"), ["patient_id", "discharge_date"])
 
-    return into_table(months, table, merge, mode="update")
+def _fullest_followups(followups: DataFrame) -> DataFrame:
+    """The latest row of each discharge. Visits are only ever added, so it has the most and the earliest of them."""
+    return followups.groupBy("patient_id", "discharge_date").agg(
+        F.max("followup_days").alias("followup_days"), F.min("first_followup_date").alias("first_followup_date")
+    )
 
 
 def _day_bit(day: str) -> Column:
@@ -130,6 +92,5 @@ def _followups(months: DataFrame) -> DataFrame:
             discharge_date.alias("discharge_date"),
             F.bit_count(following).cast("long").alias("followup_days"),
             F.date_add(discharge_date, days_to_first).alias("first_followup_date"),
-            "discharge_month",
         )
     )

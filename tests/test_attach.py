@@ -45,6 +45,12 @@ def test_a_dashboard_reads_nothing_but_the_stored_months_it_asks_for(spark, unkn
     assert files and all(f"/{build.FACT}/" in path and "/claim_month=2009-03-01/" in path for path in files)
 
 
+@pytest.mark.parametrize("name", [build.FACT, "dim_providers"])
+def test_a_mart_is_read_where_it_is_stored(spark, unknown_lake, name):
+    files = all_queries()[name](spark, attach(unknown_lake)).inputFiles()
+    assert files and all(f"/gold/{name}/" in path for path in files)
+
+
 def test_a_lake_without_marts_is_refused(lake):
     with pytest.raises(FileNotFoundError, match="No marts"):
         attach(lake)

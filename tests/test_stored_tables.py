@@ -119,3 +119,16 @@ def test_a_corrected_claim_leaves_no_old_copy_and_a_repeat_changes_nothing(fact,
     merged = fact.current()
     stored_fact.merge_claims(fact, delivery)
     assert fact.current() == merged
+
+
+def test_appending_keeps_versions_small_and_leaves_a_large_folder_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimlake.sources.published.MOST_FOLDERS", 4)
+    table = PublishedTable(spark, str(tmp_path))
+    table.append(spark.range(50_000))
+    first = table.current().folders
+    for batch_id in range(12):
+        table.append(spark.range(-1 - batch_id // 2, -(batch_id // 2), 1, 1), batch_id, lambda rows: rows.distinct())
+        version = table.current()
+        assert (version.number, version.folders) == (batch_id + 2, first) and len(version.stacks()[""]) <= 4
+    assert_same_rows(table.read().where("id < 0").distinct(), [(number,) for number in range(-6, 0)])
+    assert table.read().count() < 50_012

@@ -5,17 +5,28 @@ from datetime import date
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimlake.models.dataset import ClaimsDataset
+from claimlake.plans.stored_fact import backfill_months, fact_table, read_between
+from claimlake.quality.checks import FACT_TESTS, run_tests
 from claimlake.queries import streams
 from claimlake.queries.catalog import plain_sql, queries_of
 from claimlake.sources.manifest import BENEFICIARY_SOURCES, CLAIM_SOURCES
 from claimlake.sources.tables import ARCHIVES
 from claimlake.streaming.job import STATE_SETTINGS
-from claimlake.streaming.patients import keep_care_spells, keep_latest_snapshots
+from claimlake.streaming.patients import keep_care_spells
 from tests import odd_rows
-from tests.builders import add_file, enrolment, file_identities, physician_claim, write_tables
+from tests.builders import (
+    add_file,
+    enrolment,
+    file_identities,
+    hospital_claim,
+    physician_claim,
+    whole_sample,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, assert_same_rows
 
 CLAIM_TABLES = [source.table for source in CLAIM_SOURCES]
@@ -95,12 +106,48 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_not_passed_over(sp
     assert_same_rows(fact.select("claim_id"), [("1",), ("2",)])
 
 
-def test_a_table_keeps_the_buckets_that_it_began_with(spark, tmp_path):
-    patients = [f"P{number}" for number in range(20)]
-    source = write_tables(tmp_path, beneficiary_2008=map(enrolment, patients))
-    snapshots = ClaimsDataset.from_streams(spark, source).snapshots
-    keep_latest_snapshots(snapshots, f"{source}/latest", buckets=3).drain()
-    add_file(source, "beneficiary_2009", [enrolment("P0")])
-    latest = keep_latest_snapshots(snapshots, f"{source}/latest", buckets=1000).drain()
-    expected = [(patient, "2009" if patient == "P0" else "2008") for patient in patients]
-    assert_same_rows(latest.select("patient_id", "snapshot_year"), expected)
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("stream_beneficiary_upsert", "beneficiary_2009", lambda patient, day: enrolment(patient, bene_death_dt=day)),
+        ("stream_care_spells", "carrier_claims_a", lambda patient, day: physician_claim(patient, 1, day)),
+        ("stream_discharge_followup", "inpatient_claims", lambda patient, day: hospital_claim(patient, 1, day)),
+    ],
+)
+def test_a_small_batch_writes_little_and_reads_nothing_stored(spark, tmp_path, stored_steps, name, table, row):
+    job, target = queries_of(streams)[name], str(tmp_path / "target")
+    source = write_tables(tmp_path / "source", **{table: (row(f"P{number}", 20090310) for number in range(20_000))})
+    job(spark, source, target)
+    before = file_identities(target, "*.parquet")
+
+    add_file(source, table, (row(f"P{number}", 20090310) for number in range(19_950, 20_050)))
+    assert job(spark, source, target).count() == 20_050
+    after = file_identities(target, "*.parquet")
+    assert before.items() <= after.items() and not stored_steps[-1].inputFiles()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 100
+
+
+def test_a_batch_of_archives_updates_only_its_own_samples(spark, tmp_path):
+    *early, late = (attempt for sample in range(1, 6) for attempt in whole_sample(sample))
+    source, target = write_tables(tmp_path / "source", source_archives=early), str(tmp_path / "lake")
+    streams.stream_archive_landing(spark, source, target)
+    add_file(source, ARCHIVES, [late])
+    assert streams.stream_archive_landing(spark, source, target).where("ready AND attempt_count = 6").count() == 5
+    written = file_identities(f"{target}/bronze/sample_readiness", "*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 5 + 1
+
+
+def test_the_streamed_fact_can_be_read_by_date_tested_and_backfilled(spark, tmp_path):
+    source = write_tables(tmp_path, carrier_claims_a=[physician_claim("A", 1), physician_claim("A", 2, 20090410)])
+    streams.stream_claims_to_fact(spark, source, f"{source}/fact")
+    add_file(source, "carrier_claims_b", [physician_claim("A", 1)])
+    streams.stream_claims_to_fact(spark, source, f"{source}/fact")
+
+    table, march = fact_table(spark, f"{source}/fact"), (date(2009, 3, 1), date(2009, 3, 31))
+    assert_same_rows(read_between(table, *march).select("claim_id"), [("1",), ("1",)])
+    failures = run_tests(table.read(), FACT_TESTS).select("test_name", "failures")
+    assert_same_rows(failures, [("unique", 1), ("not_null", 0), ("accepted_range", 0)])
+
+    backfill_months(table, ClaimsDataset.from_parquet(spark, source), *march)
+    lose_commit(tmp_path / "fact", batch_id=1)
+    assert streams.stream_claims_to_fact(spark, source, f"{source}/fact").count() == 3
