@@ -5,18 +5,20 @@ differently. So each source is registered as a table of positional text fields,
 looks up every file's header and picks each column by name. One scan serves all layouts, in the JVM, and parses
 only the positions at which a selected column occurs in some file.
 
-A large file is cut at line ends and read by many tasks, unless a quoted line break rules that out; see ``_scans``.
+Each file is parsed by the reader that its own layout names, so its rows never depend on the files beside it.
 """
 
+import logging
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.operators.joins import union_all
 from claimlake.session import map_concurrently
-from claimlake.sources.delimited import IS_RECORD_SQL, positional_schema, read_options, without_cr_sql
+from claimlake.sources.delimited import IS_RECORD_SQL, READERS, may_end_line_sql, positional_schema, without_cr_sql
 from claimlake.sources.file_udfs import read_layout
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.landing import has_file
@@ -24,11 +26,18 @@ from claimlake.sources.manifest import SOURCES, Source
 from claimlake.sources.storage import Folder
 from claimlake.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 FILES_TABLE = "registered_files"
 
 # The headers of up to this many files are broadcast to a scan, at most some 400 bytes each. Beyond, the join shuffles.
 MOST_BROADCAST_FILES = 500_000
 
+# A scan for files that cannot be split opens only files of their sizes, or beyond so many, all smaller ones too.
+MOST_LISTED_SIZES = 1000
+
+AMOUNT_PATTERN = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 # The path of the file being scanned, below the root of the lake: bronze/<file type>/<source>/<file>.
 SCANNED_FILE_SQL = "substring_index(_metadata.file_path, '/', -4)"
 
@@ -52,7 +61,6 @@ class SourceFiles:
     """What registering needs to know about a source's files. Its size does not depend on how many there are."""
 
     count: int = 0
-    largest_multiline: int = 0
     places: dict[str, list[Place]] = field(default_factory=lambda: defaultdict(list))
 
     @property
@@ -73,26 +81,35 @@ def found_files(lake: Lake) -> DataFrame:
     return _described(files.select(F.expr(SCANNED_FILE_SQL).alias("file_path"), layout))
 
 
-def register_csv_sources(lake: Lake, files: DataFrame) -> None:
+def register_csv_sources(lake: Lake, files: DataFrame, extra_columns: Sequence[str] = ()) -> None:
     """Register ``ext_<file type>_<file year>`` for every source, over some ``landed_files`` or ``found_files``.
 
-    Columns are found by header name, ignoring case; extra ones are ignored and missing ones are null. An empty
-    field or an unreadable number is null. Registering again is no error, and takes in the files now listed.
+    Columns are found by header name, ignoring case, and missing ones are null. Undeclared ones are ignored, except the
+    ``extra_columns``, which are text. An empty field or an unreadable number is null. Registering again takes in the
+    files now listed. A table or view of such a name that somebody else made is kept as it is.
     """
     lake.store(BRONZE, FILES_TABLE, files)
-    register_listed_files(lake)
+    register_listed_files(lake, extra_columns)
 
 
-def register_listed_files(lake: Lake) -> None:
+def register_listed_files(lake: Lake, extra_columns: Sequence[str] = ()) -> None:
     """Register the six tables over the files that the lake's table ``registered_files`` lists."""
-    summaries = _summarise(lake.read(BRONZE, FILES_TABLE))
-    map_concurrently(lake.spark, lambda source: _register_csv_source(lake, source, summaries[source.name]), SOURCES)
+    if odd := [name for name in extra_columns if not (name.isascii() and name.isidentifier())]:
+        raise ValueError(f"These are no plain column names: {', '.join(odd)}.")
+    files, extras = lake.read(BRONZE, FILES_TABLE), [name.lower() for name in extra_columns]
+    summaries, scans = _summarise(files, extras), _scans(files)
+
+    def register(source: Source) -> None:
+        if not lake.is_foreign(BRONZE, source.bronze_table):
+            _register_csv_source(lake, source, summaries[source.name], scans, extras)
+
+    map_concurrently(lake.spark, register, SOURCES)
 
 
 def register_parquet_sources(lake: Lake, folder: str) -> None:
     """Register the same six tables over raw tables that are Parquet already."""
     uri = Folder(lake.spark, folder).uri
-    for source in SOURCES:
+    for source in (source for source in SOURCES if not lake.is_foreign(BRONZE, source.bronze_table)):
         lake.register_files(BRONZE, source.bronze_table, table_path(uri, source.table), source.schema, "parquet", {})
 
 
@@ -127,45 +144,51 @@ def _source_folders(lake: Lake) -> list[str]:
     return [lake.folder.create(source.folder) for source in SOURCES]
 
 
-def _scans(largest_multiline: int | None) -> dict[str, tuple[dict[str, str], str]]:
-    """The scans that between them read each file once: for each one's name, its options and its choice of files.
+def _scans(files: DataFrame) -> dict[str, str]:
+    """For each reader that the files need, a test on ``_metadata`` that passes at least that reader's files.
 
-    A file with a quoted line break has to be read from its start by one task. Spark can choose files by size
-    before it opens them, so all files that are larger than the largest such file are split.
+    The test only spares opening most other files. Which scan's rows count is decided by each file's ``reader``.
     """
-    in_splits, whole = ({**read_options(multiline), "pathGlobFilter": "*.csv"} for multiline in (False, True))
-    if not largest_multiline:
-        return {"fields": (in_splits, "true")}
-    return {
-        "fields": (in_splits, f"_metadata.file_size > {largest_multiline}"),
-        "multiline_fields": (whole, f"_metadata.file_size <= {largest_multiline}"),
-    }
+    for fault, count, example in files.groupBy("fault").agg(F.count("*"), F.min("file_path")).dropna().collect():
+        logger.warning("Files that cannot be read properly (%s): %d, such as %s", fault, count, example)
+
+    sizes = files.where(F.col("reader") != "lines").select("reader", "file_size").distinct()
+    rank = F.row_number().over(Window.partitionBy("reader").orderBy(F.desc("file_size")))
+    largest = sizes.withColumn("rank", rank).where(F.col("rank") <= MOST_LISTED_SIZES)
+    scans = {"lines": "true"}
+    for reader, listed in largest.groupBy("reader").agg(F.sort_array(F.collect_list("file_size"))).collect():
+        unlisted = f" OR _metadata.file_size < {listed[0]}" if len(listed) == MOST_LISTED_SIZES else ""
+        scans[reader] = f"_metadata.file_size IN ({', '.join(map(str, listed))}){unlisted}"
+    return scans
+
+
+def _options(reader: str) -> dict[str, str]:
+    return {**READERS[reader], "pathGlobFilter": "*.csv"}
 
 
 def _read_records(lake: Lake, files: DataFrame) -> DataFrame:
     """The data records of some ``landed_files``, each with the array of its ``fields`` as they stand."""
-    multiline_size = F.when(F.col("multiline"), F.col("file_size"))
-    count, widest, largest_multiline = files.agg(F.count("*"), F.max("last_position"), F.max(multiline_size)).first()
+    count, widest = files.agg(F.count("*"), F.max("last_position")).first()
     width, folders = widest or 1, _source_folders(lake)
     records = union_all(
-        lake.spark.read.options(**options)
+        lake.spark.read.options(**_options(reader))
         .csv(folders, positional_schema(width))
         .where(chosen)
-        .withColumn("file_path", F.expr(SCANNED_FILE_SQL))
-        for options, chosen in _scans(largest_multiline).values()
+        .withColumns({"file_path": F.expr(SCANNED_FILE_SQL), "reader": F.lit(reader)})
+        for reader, chosen in _scans(files).items()
     )
-    headers = files.select("file_path", "archive_id", "crlf", "last_position")
+    headers = files.select("file_path", "reader", "archive_id", "crlf", "quoted_cr", "last_position")
     fields = ", ".join(f"field_{position}" for position in range(1, width + 1))
     return (
-        records.join(F.broadcast(headers) if count <= MOST_BROADCAST_FILES else headers, "file_path")
+        records.join(F.broadcast(headers) if count <= MOST_BROADCAST_FILES else headers, ["file_path", "reader"])
         .where(IS_RECORD_SQL)
         .selectExpr(*headers.columns, f"array({fields}) AS fields")
     )
 
 
-def _summarise(files: DataFrame) -> dict[str, SourceFiles]:
+def _summarise(files: DataFrame, extras: list[str]) -> dict[str, SourceFiles]:
     """At most one row per source, declared column and position comes back, and one more for the source's files."""
-    declared = ", ".join(sorted({f"'{name}'" for source in SOURCES for name in source.columns}))
+    declared = ", ".join(sorted({f"'{name}'" for source in SOURCES for name in (*source.columns, *extras)}))
     found = (
         # Position 0 stands for the file itself, and the header's names follow from 1.
         files.selectExpr("*", "posexplode(array_prepend(lower_names, '')) AS (position, name)")
@@ -173,34 +196,37 @@ def _summarise(files: DataFrame) -> dict[str, SourceFiles]:
         .groupBy("source", "name", "position")
         .agg(
             F.count("*").alias("files"),
-            F.max(F.when(F.col("multiline"), F.col("file_size")).otherwise(0)).alias("largest_multiline"),
-            F.bool_or(F.col("crlf") & (F.col("position") == F.col("last_position"))).alias("ends_crlf_line"),
+            F.expr(f"bool_or(reader = 'records' AND {may_end_line_sql('position')})").alias("ends_crlf_line"),
         )
     )
     summaries = {source.name: SourceFiles() for source in SOURCES}
     for row in found.collect():
         summary = summaries[row.source]
         if row.position == 0:
-            summary.count, summary.largest_multiline = row.files, row.largest_multiline
+            summary.count = row.files
         else:
             summary.places[row.name].append(Place(row.position, row.files, row.ends_crlf_line))
     return summaries
 
 
-def _register_csv_source(lake: Lake, source: Source, files: SourceFiles) -> None:
+def _register_csv_source(
+    lake: Lake, source: Source, files: SourceFiles, scans: dict[str, str], extras: list[str]
+) -> None:
     location, records = lake.folder.create(source.folder), []
-    for suffix, (options, chosen) in _scans(files.largest_multiline).items():
-        table = f"{source.bronze_table}_{suffix}"
+    for reader, chosen in scans.items():
+        table = f"{source.bronze_table}_{reader}_fields"
         if lake.is_registered(BRONZE, table, location) and len(lake.read(BRONZE, table).columns) <= files.width:
             lake.unregister(BRONZE, table, location)
-        lake.register_files(BRONZE, table, location, positional_schema(files.width), "csv", options)
-        records.append(f"SELECT *, _metadata.file_name FROM {lake.name(BRONZE, table)} WHERE {chosen}")
-    lake.create_view(BRONZE, source.bronze_table, _typed_view(lake, source, " UNION ALL ".join(records), files))
+        lake.register_files(BRONZE, table, location, positional_schema(files.width), "csv", _options(reader))
+        columns = f"*, _metadata.file_name, '{reader}' AS reader"
+        records.append(f"SELECT {columns} FROM {lake.name(BRONZE, table)} WHERE {chosen}")
+    lake.create_view(BRONZE, source.bronze_table, _typed_view(lake, source, " UNION ALL ".join(records), files, extras))
 
 
-def _typed_view(lake: Lake, source: Source, records: str, files: SourceFiles) -> str:
-    values = {name: _typed_value(name, kind, files) for name, kind in source.columns.items()}
-    lookups = ", ".join(f"array_position(lower_names, '{name}') AS {name}_at" for name in source.columns)
+def _typed_view(lake: Lake, source: Source, records: str, files: SourceFiles, extras: list[str]) -> str:
+    kinds = {**source.columns, **{name: "string" for name in extras if name not in source.columns}}
+    values = {name: _typed_value(name, kind, files) for name, kind in kinds.items()}
+    lookups = ", ".join(f"array_position(lower_names, '{name}') AS {name}_at" for name in kinds)
     hint = "/*+ BROADCAST(headers) */" if files.count <= MOST_BROADCAST_FILES else ""
     # Parsing a date mentions its number many times. Passing the number through a one-row generator keeps the
     # optimizer from putting a cast of the text in place of every mention.
@@ -209,9 +235,9 @@ def _typed_view(lake: Lake, source: Source, records: str, files: SourceFiles) ->
         SELECT {hint} {", ".join(name if name in dates else f"{value} AS {name}" for name, value in values.items())}
         FROM ({records})
         JOIN (
-            SELECT file_name, crlf, last_position, {lookups}
+            SELECT file_name, reader, crlf, quoted_cr, last_position, {lookups}
             FROM {lake.name(BRONZE, FILES_TABLE)} WHERE source = '{source.name}'
-        ) headers USING (file_name)
+        ) headers USING (file_name, reader)
         LATERAL VIEW stack(1, {", ".join(values[name] for name in dates)}) dates AS {", ".join(dates)}
         WHERE {IS_RECORD_SQL}
     """
@@ -226,6 +252,8 @@ def _typed_value(name: str, kind: str, files: SourceFiles) -> str:
     else:
         choices = " ".join(f"WHEN {place.position} THEN {place.text_sql}" for place in places)
         text = f"CASE {name}_at {choices} END"
-    value = f"try_cast({text} AS {kind})"
-    # 'NaN' and 'Infinity' can be cast, but are no amounts. The remainder leaves any other number as it is.
-    return f"nanvl({value} % double('Infinity'), NULL)" if kind == "double" else value
+    if kind != "double":
+        return f"try_cast({text} AS {kind})"
+    # A cast alone would also take '12F' or 'NaN'. The remainder turns an overflow into NaN, and leaves the rest be.
+    amount = f"if({text} RLIKE r'{AMOUNT_PATTERN}', {text}, NULL)"
+    return f"nanvl(try_cast({amount} AS double) % double('Infinity'), NULL)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.sources.delimited import IS_RECORD_SQL, positional_schema, read_options, without_cr_sql
+from claimlake.sources.delimited import IS_RECORD_SQL, READERS, positional_schema, without_cr_sql
 from claimlake.sources.file_udfs import read_layout
 from claimlake.sources.lake import BRONZE, Lake
 from claimlake.sources.tables import DIAGNOSIS_CODES
@@ -14,10 +14,9 @@ DELIMITER = ";"
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:
     """Every record of a code list file, or of a folder of them. Both columns are text, so codes keep leading zeros."""
     files = spark.read.format("binaryFile").load(path)
-    headers = files.select(
-        "_metadata.file_path", read_layout(F.col("path"))["crlf"].alias("crlf"), F.lit(2).alias("last_position")
-    )
-    records = spark.read.options(**read_options(multiline=True), sep=DELIMITER).csv(path, positional_schema(2))
+    layouts = files.select("_metadata.file_path", read_layout(F.col("path")).alias("layout"))
+    headers = layouts.select("file_path", "layout.crlf", "layout.quoted_cr", F.lit(2).alias("last_position"))
+    records = spark.read.options(**READERS["records"], sep=DELIMITER).csv(path, positional_schema(2))
     return (
         records.select("*", "_metadata.file_path")
         .join(headers, "file_path")

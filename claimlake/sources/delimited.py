@@ -2,24 +2,33 @@
 
 from pyspark.sql import DataFrame
 
-# Spark's defaults would take a backslash for an escape, end a line at a lone CR, and trim spaces on writing.
-QUOTING = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-WRITE_OPTIONS = {**QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
-
-# Records are split at LF alone, which keeps a CRLF inside quotes as it is. In a file whose lines end in CRLF,
+# Spark's defaults would take a backslash for an escape, and trim spaces on writing.
+QUOTING = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+WRITE_OPTIONS = {**QUOTING, **UNTRIMMED, "lineSep": "\n", "emptyValue": ""}
+
+# Reading by lines takes any mix of LF, CRLF and CR, and lets many tasks share a file. But it would end a record at a
+# quoted line break and drop one of nothing but blanks, so a file that has either is read from its start by one task.
+READERS = {
+    "lines": QUOTING,
+    "records": {**QUOTING, "multiLine": "true", "lineSep": "\n"},
+    "cr_records": {**QUOTING, "multiLine": "true", "lineSep": "\r"},
+}
+
+# The ``records`` reader splits at LF alone, which keeps a CRLF inside quotes as it is. Where a line ends in CRLF,
 # that leaves a CR at the end of the last field, and as the only field of an empty line. The expressions below
-# take it away, given the ``crlf`` and ``last_position`` of the file's header.
+# take it away, given the ``crlf``, ``quoted_cr`` and ``last_position`` of the file's layout.
 IS_RECORD_SQL = r"NOT (crlf AND field_1 <=> '\r')"
 
 
-def read_options(multiline: bool) -> dict[str, str]:
-    """Reader options. Allowing line breaks within fields keeps Spark from splitting a file among tasks."""
-    return {**QUOTING, "multiLine": str(multiline).lower()}
+def may_end_line_sql(position: int | str) -> str:
+    """Whether a CR that ends the field at a position is a line end. It is in any, unless some CR is quoted."""
+    return f"crlf AND (last_position = {position} OR NOT quoted_cr)"
 
 
 def without_cr_sql(field: str, position: int | str) -> str:
     """The text of the field at a position, counted from 1; null if the field is empty."""
-    trailing_cr = rf"crlf AND last_position = {position} AND endswith({field}, '\r')"
+    trailing_cr = rf"{may_end_line_sql(position)} AND endswith({field}, '\r')"
     return f"if({trailing_cr}, nullif(substr({field}, 1, length({field}) - 1), ''), {field})"
 
 

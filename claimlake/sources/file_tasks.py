@@ -38,7 +38,9 @@ UNREADABLE = (*DAMAGED, EOFError, IndexError, OSError, OverflowError, RuntimeErr
 # Hadoop's schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-ALL_BUT_QUOTE_AND_LF = bytes(value for value in range(256) if value not in b'"\n')
+LONGEST_HEADER_BYTES = 1 << 20
+# Turns both line breaks into LF, and whatever else Spark trims off a line into a space.
+BREAKS_AND_BLANKS = bytes.maketrans(bytes(range(32)), bytes(10 if code in b"\r\n" else 32 for code in range(32)))
 
 FETCH_TIMEOUT_SECONDS = 120
 # The status of an attempt that got no answer, or only part of one.
@@ -116,28 +118,63 @@ def read_layout(uri: str) -> dict[str, object]:
 
 
 def layout_of(pieces: Iterator[bytes]) -> dict[str, object]:
-    """A CSV file's ``file_size`` and ``column_names``, whether its lines end in ``crlf``, and if it is ``multiline``.
+    """How to read a CSV file, judged on all of its bytes and on nothing else.
 
-    A file is multiline if one of its quoted fields holds a line break. The header must lie within the first piece.
+    Besides ``file_size`` and ``column_names``, it tells whether any record ends in ``crlf``, whether the file is
+    ``multiline`` (has a line feed inside quotes) or has a ``quoted_cr``, which of ``delimited.READERS`` is its
+    ``reader``, and any ``fault``.
     """
-    header, size, multiline, marks = None, 0, False, b""
+    start, size, found, quoted, tail = b"", 0, set(), False, b"\n"
     for piece in pieces:
-        header = header or _header(piece)
         size += len(piece)
-        # Once paired quotes are struck out, a quote is left only on a line that ends inside a field.
-        marks = (marks[-1:] + piece.translate(None, ALL_BUT_QUOTE_AND_LF)).replace(b'""', b"")
-        multiline = multiline or b'"\n' in marks
-    return {**(header or _header(b"")), "file_size": size, "multiline": multiline}
-
-
-def _header(start: bytes) -> dict[str, object]:
-    lines = io.BytesIO(start)
-    records = csv.reader(line.decode("utf-8-sig", errors="replace") for line in lines)
+        if len(start) <= LONGEST_HEADER_BYTES:
+            start = (start + piece).lstrip(b"\r\n")
+        parts = piece.split(b'"')
+        inside = slice(not quoted, None, 2)
+        within_quotes, quoted = b"".join(parts[inside]), quoted ^ (len(parts) % 2 == 0)
+        parts[inside] = [b'"'] * len(parts[inside])
+        outline = tail + b"".join(parts)
+        plain = outline.translate(BREAKS_AND_BLANKS)
+        traits = {
+            "quoted_lf": b"\n" in within_quotes,
+            "quoted_cr": b"\r" in within_quotes,
+            "lf": b"\n" in outline[len(tail) :],
+            "crlf": b"\r\n" in outline,
+            "cr": re.search(rb"\r[^\n]", outline),
+            "blank_record": re.search(rb"\n +\n", plain),
+        }
+        found.update(trait for trait, present in traits.items() if present)
+        # Enough of this piece is kept to see a CRLF, or a line of blanks, that the next one completes.
+        tail = plain.rstrip(b" ")[-1:] + b" " if plain.endswith(b" ") else outline[-1:]
+    if tail == b"\n ":
+        found.add("blank_record")
+    if tail == b"\r":
+        found.add("crlf" if "lf" in found else "cr")
+
+    names, reader = _header(start), "lines"
+    if found & {"quoted_lf", "quoted_cr", "blank_record"}:
+        reader = "cr_records" if "cr" in found and "lf" not in found else "records"
+    fault = "mixed_line_ends" if reader == "records" and "cr" in found else None
+    return {
+        "file_size": size,
+        "column_names": names or [],
+        "crlf": "crlf" in found,
+        "multiline": "quoted_lf" in found,
+        "quoted_cr": "quoted_cr" in found,
+        "reader": reader,
+        "fault": "unreadable_header" if names is None else fault,
+    }
+
+
+def _header(start: bytes) -> list[str] | None:
+    """The names in the first record; ``None`` if it cannot be parsed or is absurdly long."""
+    text = start[:LONGEST_HEADER_BYTES].decode("utf-8-sig", errors="replace")
+    lines = io.StringIO(text, newline="")
     try:
-        names = next(filter(None, records), [])
+        names = next(filter(None, csv.reader(lines)), [])
     except csv.Error:
-        names = []
-    return {"column_names": names, "crlf": start.endswith(b"\r\n", 0, lines.tell())}
+        return None
+    return None if len(start) > LONGEST_HEADER_BYTES and lines.tell() == len(text) else names
 
 
 def _first_csv(archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:

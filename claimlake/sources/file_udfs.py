@@ -12,7 +12,15 @@ from pyspark.sql.types import StructType
 from claimlake.sources import file_tasks
 
 LAYOUT = pa.struct(
-    {"file_size": pa.int64(), "column_names": pa.list_(pa.string()), "crlf": pa.bool_(), "multiline": pa.bool_()}
+    {
+        "file_size": pa.int64(),
+        "column_names": pa.list_(pa.string()),
+        "crlf": pa.bool_(),
+        "multiline": pa.bool_(),
+        "quoted_cr": pa.bool_(),
+        "reader": pa.string(),
+        "fault": pa.string(),
+    }
 )
 
 

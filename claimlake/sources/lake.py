@@ -7,11 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.session import scratch_path
+from claimlake.sources.descriptions import describe
 from claimlake.sources.published import WHOLE_TABLE, PublishedTable
 from claimlake.sources.storage import Folder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
+# The comment of every table and view that a lake registers ends with this and a location.
+SIGNATURE = "Registered by claimlake over "
+
 
 @dataclass(frozen=True)
 class Schemas:
@@ -56,16 +60,21 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, name))
 
+    def is_foreign(self, layer: str, name: str) -> bool:
+        """Whether a table or view that no lake made has the name."""
+        return self.exists(layer, name) and SIGNATURE not in self._comment_of(layer, name)
+
     def create_view(self, layer: str, name: str, query: str) -> None:
         self._create_schema(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {query}")
+        comment = _comment(name, self.root)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} COMMENT {comment} AS {query}")
 
     def is_registered(self, layer: str, name: str, location: str) -> bool:
         """Whether a table over ``location`` has the name. Any other table of that name is an error."""
         table = self.name(layer, name)
         if not self.exists(layer, name):
             return False
-        if self.spark.catalog.getTable(table).description != _description(location):
+        if not self._comment_of(layer, name).endswith(SIGNATURE + location):
             raise ValueError(f"{table} exists but is not a table over {location}. Give this lake its own schemas.")
         return True
 
@@ -87,6 +96,7 @@ class Lake:
 
     def register_published(self, layer: str, name: str, table: PublishedTable) -> None:
         """Point a catalog table at the version of ``table`` that is published now."""
+        table.consolidate()
         version = table.current()
         schema = version.schema.toDDL()
         paths = {value: _literal(f"{table.location}/{folder}") for value, folder in version.folders.items()}
@@ -115,18 +125,21 @@ class Lake:
         self.register_published(layer, name, table)
         return self.read(layer, name)
 
+    def _comment_of(self, layer: str, name: str) -> str:
+        return self.spark.catalog.getTable(self.name(layer, name)).description or ""
+
     def _create_schema(self, layer: str) -> None:
         schema, location = _quoted(self.schemas.of(layer)), _literal(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
     def _create_table(self, layer: str, name: str, schema: str, storage: str, location: str) -> None:
         self._create_schema(layer)
-        comment = _literal(_description(location))
+        comment = _comment(name, location)
         self.spark.sql(f"CREATE TABLE {self.name(layer, name)} ({schema}) {storage} COMMENT {comment}")
 
 
-def _description(location: str) -> str:
-    return f"Files at {location}"
+def _comment(name: str, location: str) -> str:
+    return _literal(f"{describe(name)} {SIGNATURE}{location}".lstrip())
 
 
 def _quoted(identifier: str) -> str:

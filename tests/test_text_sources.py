@@ -3,20 +3,22 @@
 import csv
 import io
 from collections import Counter
+from itertools import chain, cycle, product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimlake.sources import file_tasks
+from claimlake.queries import deliveries
+from claimlake.sources import bronze, file_tasks
 from claimlake.sources.bronze import found_files, register_csv_sources
 from claimlake.sources.code_list import DELIMITER, read_code_list, store_code_list
 from claimlake.sources.delimited import write_delimited
 from claimlake.sources.lake import BRONZE
-from claimlake.sources.manifest import INPATIENT
-from tests.builders import csv_text, file_identities, local_path
-from tests.compare import assert_same_rows
+from claimlake.sources.manifest import CARRIER_A, INPATIENT
+from tests.builders import attempt, csv_text, file_identities, local_path, write_tables
+from tests.compare import assert_same_rows, physical_plan
 
 AWKWARD_TEXTS = [
     "00845",
@@ -114,6 +116,82 @@ def test_a_quoted_line_break_is_found_wherever_the_file_is_cut_into_pieces(recor
     assert layout["file_size"] == len(content)
 
 
+def variants() -> list[tuple[str, list[tuple]]]:
+    """The same file with each kind of line end: plain, with a line of spaces, and with a quoted line break."""
+    extras = {"": [], "   ": [("   ", None)], '"C\nD",1': [("C\nD", "1")]}
+    endings = [["\n"], ["\r\n"], ["\r"], ["\n", *["\r\n"] * 9], ["\r\n", "\n"]]
+    cases = [*product(extras, endings), ("", ["\r", "\r\n", "\n"])]
+    texts = (zip(["DESYNPUF_ID,CLM_DRG_CD", "A,0389", extra, "", "B,"], cycle(ends)) for extra, ends in cases)
+    rows = ([("A", "0389"), ("B", None), *extras[extra]] for extra, _ in cases)
+    return [("".join(chain(*text)), expected) for text, expected in zip(texts, rows)]
+
+
+LARGE_MULTILINE = "CLM_ID,PRVDR_NUM\n" + '1,"two\nlines"\n' * 50
+
+
+@pytest.mark.parametrize("neighbour", ["", LARGE_MULTILINE], ids=["alone", "beside a larger multi-line file"])
+def test_a_line_of_spaces_is_a_record_whatever_other_files_there_are(spark, tmp_path, neighbour):
+    files = ["DESYNPUF_ID,CLM_ID\nA,1\r\n   \r\nB,2\r\n", *filter(None, [neighbour])]
+    folder = write_tables(tmp_path, source_archives=[attempt(n, INPATIENT, text, n) for n, text in enumerate(files)])
+    status = deliveries.source_manifest_status(spark, folder).where("landed_archive_id = 0")
+    detected = deliveries.bronze_schema_autodetect(spark, folder).where("archive_id = 0")
+    assert status.first().data_rows == 3
+    assert_same_rows(detected.select("inferred_type", "value_count"), [("string", 3), ("bigint", 2)])
+
+
+@pytest.mark.parametrize("as_if_very_many", [False, True])
+def test_line_ends_do_not_matter(lake, monkeypatch, set_conf, as_if_very_many):
+    if as_if_very_many:
+        set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(bronze, "MOST_BROADCAST_FILES", 0)
+        monkeypatch.setattr(bronze, "MOST_LISTED_SIZES", 2)
+        deliver(lake, "large.csv", LARGE_MULTILINE)
+    for number, (text, _) in enumerate(variants()):
+        deliver(lake, f"{number}.csv", text)
+    table = registered(lake).where("clm_id IS NULL").select("desynpuf_id", "clm_drg_cd")
+    assert_same_rows(table, [row for _, rows in variants() for row in rows])
+    assert ("Broadcast" in physical_plan(table)) != as_if_very_many
+
+
+@given(st.text('a, "\r\n').map(str.encode), st.integers(1, 5))
+def test_a_layout_does_not_depend_on_how_the_file_is_cut_into_pieces(content, piece_bytes):
+    pieces = (content[at : at + piece_bytes] for at in range(0, len(content), piece_bytes))
+    assert file_tasks.layout_of(pieces) == file_tasks.layout_of(iter([content]))
+
+
+def test_only_plain_numbers_are_amounts(lake):
+    amounts = {"12F": None, "3d": None, "0x1p3": None, "1e999": None, "inf": None, " -1.5 ": -1.5, "1.2E3": 1200.0}
+    deliver(lake, "1.csv", "PRVDR_NUM,CLM_PMT_AMT\n" + "".join(f"{text},{text}\n" for text in amounts))
+    assert_same_rows(registered(lake).select("prvdr_num", "clm_pmt_amt"), amounts.items())
+
+
+def test_an_unreadable_header_is_reported(lake, caplog):
+    deliver(lake, "1.csv", "NAME," * 300_000 + "CLM_ID\n1\n")
+    deliver(lake, "2.csv", "\n" * 1_100_000 + "CLM_ID\n2\n")
+    registered(lake)
+    files = lake.read(BRONZE, bronze.FILES_TABLE).select("file_name", "column_names", "fault")
+    assert_same_rows(files, [("1.csv", [], "unreadable_header"), ("2.csv", ["CLM_ID"], None)])
+    assert "unreadable_header" in caplog.text and "1.csv" in caplog.text
+
+
+def test_tables_and_views_that_others_registered_are_kept(spark, lake):
+    deliver(lake, "1.csv", "CLM_ID\n1\n")
+    table, view = (lake.name(BRONZE, source.bronze_table) for source in (INPATIENT, CARRIER_A))
+    spark.sql(f"CREATE SCHEMA {lake.schemas.bronze}")
+    spark.sql(f"CREATE TABLE {table} (line string) USING text LOCATION '{lake.root}/{INPATIENT.folder}'")
+    spark.sql(f"CREATE VIEW {view} AS SELECT 'theirs' AS owner")
+    assert_same_rows(registered(lake), [("CLM_ID",), ("1",)])
+    assert_same_rows(spark.table(view), [("theirs",)])
+
+
+def test_undeclared_columns_can_be_asked_for_and_tables_are_described(spark, lake):
+    deliver(lake, "1.csv", "CLM_ID,Ward\n1,007\n")
+    deliver(lake, "2.csv", "CLM_ID\n2\n")
+    register_csv_sources(lake, found_files(lake), extra_columns=["WARD"])
+    assert_same_rows(lake.read(BRONZE, INPATIENT.bronze_table).select("clm_id", "ward"), [(1, "007"), (2, None)])
+    assert spark.catalog.getTable(lake.name(BRONZE, INPATIENT.bronze_table)).description.startswith("Hospital claims")
+
+
 def test_registering_again_takes_in_new_and_wider_files_and_leaves_all_in_place(lake):
     deliver(lake, "1.csv", "CLM_ID\n1\n")
     assert_same_rows(registered(lake).select("clm_id"), [(1,)])
