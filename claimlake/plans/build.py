@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.models import marts, staging
 from claimlake.operators.joins import broadcast_if_moderate, union_all
-from claimlake.plans.stored_fact import fact_table, with_month
+from claimlake.plans.stored_fact import MONTH, fact_table, with_month
 from claimlake.quality.checks import FACT_TESTS, run_tests
 from claimlake.session import map_concurrently, materialize
 from claimlake.sources.lake import BRONZE, GOLD, SILVER, Lake
@@ -27,6 +28,12 @@ MARTS = ("dim_date", "dim_providers", FACT)
 MART_TESTS = {FACT: FACT_TESTS}
 TEST_RESULTS = "test_results"
 
+PARSED_ROWS_PER_FILE = 500_000
+
+
+class Interrupted(Exception):
+    """A job was stopped on purpose, to rehearse its recovery."""
+
 
 def build_models(lake: Lake, layers: Collection[str] = (SILVER, GOLD), strict_dates: bool = False) -> None:
     """Build the selected layers in dependency order. The marts are replaced in full, and then tested.
@@ -73,16 +80,17 @@ def mart_table(lake: Lake, name: str) -> PublishedTable:
     return fact_table(lake.spark, location) if name == FACT else PublishedTable(lake.spark, location)
 
 
-def write_marts(lake: Lake, parse_once: bool = False) -> dict[str, Version]:
+def write_marts(lake: Lake, parse_once: bool = False, interrupt_at: date | None = None) -> dict[str, Version]:
     """Write a new version of every mart from the staging views. Readers keep seeing the old ones.
 
     Two marts read the claims. Where bronze is text, ``parse_once`` first sets what the marts need aside as Parquet.
+    With ``interrupt_at``, the fact's write is ``Interrupted`` at that month and leaves the earlier ones behind.
     """
 
     def staged(view: str) -> DataFrame:
         rows = lake.read(SILVER, view)
         needed = [name for name in rows.columns if name in (*marts.INPUT_COLUMNS, *marts.PATIENT_COLUMNS)]
-        return materialize(rows.select(needed), view) if parse_once else rows.select(needed)
+        return materialize(rows.select(needed), view, PARSED_ROWS_PER_FILE) if parse_once else rows.select(needed)
 
     views = ("stg_inpatient", "stg_carrier", "stg_beneficiaries")
     inpatient, carrier, beneficiaries = map_concurrently(lake.spark, staged, views)
@@ -92,6 +100,9 @@ def write_marts(lake: Lake, parse_once: bool = False) -> dict[str, Version]:
         "dim_providers": marts.provider_dimension(inpatient, carrier),
         FACT: with_month(marts.claims_fact(inpatient, carrier, patients, codes)),
     }
+    if interrupt_at:
+        mart_table(lake, FACT).write(rows[FACT].where(F.col(MONTH) < interrupt_at))
+        raise Interrupted(f"The fact was written only up to {interrupt_at}.")
     return dict(zip(MARTS, map_concurrently(lake.spark, lambda name: mart_table(lake, name).write(rows[name]), MARTS)))
 
 

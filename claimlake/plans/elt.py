@@ -6,6 +6,7 @@ by running it again, and lands no file twice.
 
 import logging
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ def run_elt(
     strict_dates: bool = False,
     file_types: Collection[str] | None = None,
     stop_after: str = STEPS[-1],
+    interrupt_at: date | None = None,
 ) -> None:
     """Bring the lake ``target`` up to date with the archives in the folder ``source``.
 
@@ -43,6 +45,7 @@ def run_elt(
     diagnosis codes come from the delimited file ``code_list``, or else from the table in ``source``. To run the
     job in parts, land only some ``file_types`` or name the step to ``stop_after``. Samples that lack a source are
     listed in the bronze table ``held_back_samples``, and the tests' outcome in the gold table ``test_results``.
+    To rehearse a failure inside the fact's write, name the month to ``interrupt_at``.
     """
     if stop_after not in STEPS:
         raise ValueError(f"The steps are {', '.join(STEPS)}, not {stop_after!r}.")
@@ -53,7 +56,7 @@ def run_elt(
         "register": lambda: register_complete_samples(target),
         "load_codes": lambda: load_codes(source, target, code_list),
         "stage": lambda: build.create_staging_views(target, strict_dates),
-        "write_marts": lambda: written.update(build.write_marts(target, parse_once=True)),
+        "write_marts": lambda: written.update(build.write_marts(target, parse_once=True, interrupt_at=interrupt_at)),
         "publish_marts": lambda: build.publish_marts(target, written),
         "test": lambda: build.check_marts(target),
     }
@@ -68,8 +71,8 @@ def run_step(name: str, action: Callable[[], object], retries: int = RETRIES) ->
         try:
             action()
             return
-        except Exception:
-            if not retries_left:
+        except Exception as failure:
+            if not retries_left or isinstance(failure, build.Interrupted):
                 raise
             logger.warning("Step %s failed and is run again", name, exc_info=True)
 

@@ -1,5 +1,6 @@
 """The batch jobs, each run on an empty target."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,9 @@ def claims_elt_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse recovery: stop the whole job twice, resume it, and return the stored fact's monthly control totals."""
     lake = Lake.scratch(spark)
     run_elt(folder, lake, file_types=["beneficiary"], stop_after="land")
-    # This run leaves the files of a fact that was never published, which the next one must not count.
-    run_elt(folder, lake, stop_after="write_marts")
+    with suppress(build.Interrupted):
+        # This run leaves half of a fact behind, which the next one must not count.
+        run_elt(folder, lake, interrupt_at=date(2009, 7, 1))
     run_elt(folder, lake)
     return stored_fact.control_totals(lake.read(GOLD, build.FACT))
 

@@ -65,15 +65,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/claimlake/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Compute ``rows`` once, as Parquet in the shared folder, and read them back without their lineage.
 
     Unlike cached blocks, the files survive the loss of an executor. They also tell the optimizer the true size
-    of the rows, so that a later join broadcasts them only if they really are small.
+    of the rows, so that a later join broadcasts them only if they really are small. Rows that compress very well need
+    a limit of ``rows_per_file`` for several tasks to share them.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,7 @@
 """The whole job, from archives to tested marts."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -45,6 +47,10 @@ def test_nothing_half_done_counts_and_a_restart_lands_no_file_again(lake, odd_ta
     torn.parent.mkdir(parents=True)
     torn.write_text("DESYNPUF_ID,CLM_ID,CLM_FROM_DT\nTORN,1,20090101\nTO")
 
+    with pytest.raises(build.Interrupted):
+        elt.run_elt(odd_tables, lake, interrupt_at=date(2009, 7, 1))
+    months_left = {path.name for path in local_path(lake.path(GOLD, build.FACT)).glob("*/claim_month=*")}
+    assert months_left and max(months_left) < "claim_month=2009-07-01"
     elt.run_elt(odd_tables, lake, stop_after="write_marts")
     assert build.mart_table(lake, build.FACT).current() is None
 
