@@ -20,15 +20,21 @@ FACTORS = (("stay_class", "segment"), ("drg_code",), ("provider_institution_id",
 SHRINKAGE_CLAIMS = 1
 
 
-def predict_claim_payments(inpatient: DataFrame, year: int = 2010, training_years: int = 2) -> DataFrame:
-    """The hospital claims that start in ``year``, each with the typical payment learnt from the years before."""
+def predict_claim_payments(
+    inpatient: DataFrame, year: int = 2010, training_years: int = 2, learn_above: float = 0.0
+) -> DataFrame:
+    """The hospital claims that start in ``year``, each with the typical payment learnt from the years before.
+
+    Only payments above ``learn_above``, which must not be negative, are learnt from.
+    """
     days = F.coalesce("length_of_stay_days", F.datediff("discharge_date", "admission_date"))
     # Short stays get a class for each day; long ones share classes about 20% wide.
     claims = inpatient.select("*", claim_year(), F.floor(5 * F.log1p(days)).alias("stay_class"))
     levels = [name for factor in FACTORS for name in factor]
     cells = (
         # Denied claims and adjustments say nothing about the price of a stay, and a claim sent again nothing new.
-        claims.where(F.col("claim_year").between(year - training_years, year - 1) & (F.col("payment_amt") > 0))
+        claims.where(F.col("claim_year").between(year - training_years, year - 1))
+        .where(F.col("payment_amt") > learn_above)
         .select("claim_id", "payment_amt", *levels)
         .distinct()
         .groupBy(levels)

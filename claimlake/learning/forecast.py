@@ -40,7 +40,9 @@ def damped_trend(series: Sequence[float], horizon: int) -> list[float]:
     return [level + trend * sum(damping**step for step in range(1, ahead + 1)) for ahead in range(1, horizon + 1)]
 
 
-def forecast_patient_cost(fact: DataFrame, known_until: date = date(2010, 6, 30), horizon: int = 6) -> DataFrame:
+def forecast_patient_cost(
+    fact: DataFrame, known_until: date = date(2010, 6, 30), horizon: int = 6, spike_multiple: float = SPIKE_MULTIPLE
+) -> DataFrame:
     """Per state and month after that of ``known_until``: the forecast, the state's plain mean, and what happened."""
     known_months = len(months(PERIOD_START, known_until))
     month_no = F.months_between(month_start("claims_start_date"), F.lit(PERIOD_START)).cast("int")
@@ -48,7 +50,7 @@ def forecast_patient_cost(fact: DataFrame, known_until: date = date(2010, 6, 30)
     is_known = F.col("month_no") < known_months
     # A state has one row per month, so the list is short.
     known_costs = F.collect_list(F.when(is_known, F.col("cost"))).over(Window.partitionBy("state_code"))
-    steady_cost = F.when(is_known, F.least("cost", F.get(F.sort_array(known_costs, asc=False), 2) * SPIKE_MULTIPLE))
+    steady_cost = F.when(is_known, F.least("cost", F.get(F.sort_array(known_costs, asc=False), 2) * spike_multiple))
     monthly = materialize(monthly.withColumn("steady_cost", steady_cost), "monthly-cost")
 
     # One number per month comes back to fit the trend.

@@ -25,7 +25,9 @@ def _features() -> list[Column]:
     ]
 
 
-def predict_next_year_cost(member_years: DataFrame, year: int = 2009) -> DataFrame:
+def predict_next_year_cost(
+    member_years: DataFrame, year: int = 2009, pooling_point: float = POOLING_POINT
+) -> DataFrame:
     """For each member of ``year``: the payments predicted for the next year, and the actual ones if they are known.
 
     The model learns how the year before led to ``year``, and sees nothing later. It is a ridge regression on the
@@ -45,7 +47,7 @@ def predict_next_year_cost(member_years: DataFrame, year: int = 2009) -> DataFra
     if not typical_payment:
         return members.select("patient_id", F.lit(0.0).alias("predicted_payment"), "actual_payment")
 
-    unpooled = F.least(paid, F.lit(POOLING_POINT * typical_payment))
+    unpooled = F.least(paid, F.lit(pooling_point * typical_payment))
     pooled_excess = examples.agg(F.avg(paid - unpooled)).first()[0]
     labelled = examples.select("features", F.sqrt(unpooled).alias("label"))
     model = LinearRegression(solver="normal", regParam=0.1).fit(labelled)

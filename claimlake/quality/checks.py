@@ -88,16 +88,19 @@ FACT_TESTS = (UNIQUE_CLAIM_KEY, NotNull("medical_claim_pk"), PLAUSIBLE_PAYMENT)
 
 
 def run_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
-    """One row per test with its number of failures and its status. All row tests share one scan."""
-    row_tests = [test for test in tests if isinstance(test, RowTest)]
+    """One row per test with its number of failures and its status. Row tests share a scan with one test of a key."""
+    row_tests, keys = ([test for test in tests if isinstance(test, kind)] for kind in (RowTest, Unique))
+    counts = {test: F.count_if(test.fails()) for test in row_tests}
+    counts = {test: (F.count(test.column) > 1).cast("long") for test in keys[:1]} | counts
     outcomes = [
         test.failures(rows).agg(F.array(_outcome(test, F.count("*"))).alias("outcomes"))
         for test in tests
-        if test not in row_tests
+        if test not in counts
     ]
-    if row_tests:
-        counted = (_outcome(test, F.count_if(test.fails())) for test in row_tests)
-        outcomes.append(rows.agg(F.array(*counted).alias("outcomes")))
+    if counts:
+        per_key = rows.groupBy([test.column for test in keys[:1]]).agg(F.array(*counts.values()).alias("failing"))
+        totals = (_outcome(test, F.coalesce(F.sum(F.col("failing")[at]), F.lit(0))) for at, test in enumerate(counts))
+        outcomes.append(per_key.agg(F.array(*totals).alias("outcomes")))
     return union_all(outcomes).select(F.inline_outer("outcomes")).withColumn("status", _status())
 
 

@@ -9,6 +9,7 @@ from claimlake.models.dataset import ClaimsDataset
 from claimlake.operators import joins
 from claimlake.queries.catalog import all_queries, plain_sql
 from claimlake.sources.tables import ARCHIVES, read_table
+from claimlake.streaming.claims import append_to_fact, arriving_fact
 from tests.builders import add_file, enrolment, hospital_claim, physician_claim, write_tables
 from tests.compare import assert_matches_sql, physical_plan
 
@@ -90,6 +91,25 @@ def test_the_claims_of_a_hot_patient_are_summed_before_any_shuffle(spark, hot_pa
     assert shuffled_rows and max(map(float, shuffled_rows)) <= PATIENTS
 
 
+def test_the_write_of_the_fact_splits_a_hot_patient(spark, hot_patient_tables, as_on_large_tables, stored_steps):
+    all_queries()["fct_medical_claims"](spark, hot_patient_tables)
+    (written,) = stored_steps
+    assert len(written.toArrow()) == 80_000 and "Join(skew=true)" in physical_plan(written)
+
+
+def test_a_streamed_batch_splits_a_hot_patient(spark, hot_patient_tables, as_on_large_tables, tmp_path, capsys):
+    sides = (source(spark, hot_patient_tables) for source in (ClaimsDataset.from_streams, ClaimsDataset.from_parquet))
+    query = append_to_fact(arriving_fact(*sides), str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    assert "Join(skew=true)" in capsys.readouterr().out
+
+
+def test_the_tests_of_the_fact_share_one_scan(spark, sample_tables):
+    plan = physical_plan(all_queries()["fact_quality_report"](spark, sample_tables))
+    assert plan.count("IsNotNull(clm_id)") == 2
+
+
 def test_patients_who_are_slightly_too_many_for_spark_are_counted_and_broadcast(spark, hot_patient_tables, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "8k"})
     plan = physical_plan(ClaimsDataset.from_parquet(spark, hot_patient_tables).fact)

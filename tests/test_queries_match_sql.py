@@ -9,16 +9,22 @@ from tests.compare import assert_matches_sql, physical_plan
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
+def assert_nothing_slow(rows) -> None:
+    plan = physical_plan(rows)
+    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
+
+
 @pytest.mark.parametrize("name", list(filter(has_plain_sql, all_queries())))
-def test_query_matches_its_sql(spark, sample_tables, odd_tables, empty_tables, name):
+def test_query_matches_its_sql(spark, sample_tables, odd_tables, empty_tables, stored_steps, name):
     def check(tables: str) -> None:
         result = all_queries()[name](spark, tables)
         assert_matches_sql(result, tables, plain_sql(name))
-        plan = physical_plan(result)
-        assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
+        assert_nothing_slow(result)
 
     # Side by side, which also shows that runs in one session do not disturb each other.
     map_concurrently(spark, check, [sample_tables, odd_tables, empty_tables])
+    for step in stored_steps:
+        assert_nothing_slow(step)
 
 
 def test_every_sql_file_belongs_to_a_query():
