@@ -42,7 +42,7 @@ def first_per_owner(owners: np.ndarray, count: int, *order: np.ndarray) -> np.nd
 
 
 def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
-    """The means of ``count`` clusters of equal size, by two-means splits that give each side its share of the points."""
+    """The means of ``count`` clusters of equal size, by two-means splits that give each side its share."""
     if count == 1:
         return points.mean(axis=0, keepdims=True)
     share = len(points) * (count // 2) // count

@@ -22,7 +22,7 @@ _NODE = ["file", "node"]
 
 
 class MerkleTrees(NamedTuple):
-    """Stored trees. Each of the ``levels``, from the leaves to the roots, has ``replica``, ``file``, ``node``, ``hash``."""
+    """Stored trees. The ``levels``, leaves first, have a ``replica``, ``file``, ``node`` and ``hash``."""
 
     records: DataFrame
     levels: list[DataFrame]

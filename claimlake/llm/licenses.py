@@ -93,8 +93,9 @@ def _licence_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 def _postings(number: int, template: Template, frequencies: dict[str | None, int]) -> list[dict]:
     """The postings of one template. The leading one carries what is needed to score and verify a match."""
     words = _split(template.text)
+    files = frequencies.get(None, 0)
     # Whole numbers add up to the same total in any order.
-    idf = [1 + round(1000 * math.log((frequencies.get(None, 0) + 1) / (frequencies.get(word, 0) + 1))) for word in words]
+    idf = [1 + round(1000 * math.log((files + 1) / (frequencies.get(word, 0) + 1))) for word in words]
     spans = [_find(_split(phrase), words) for phrase in template.key_phrases or [template.text]]
     lead = max((offset for span in spans for offset in span), key=idf.__getitem__)
     rarest_first = sorted(range(len(words)), key=lambda offset: -idf[offset])

@@ -166,7 +166,7 @@ def _calibrate(
 
 
 def _brute_force(points: DataFrame, queries: np.ndarray, count: int) -> pa.Table:
-    """The ``count`` nearest of all points to each of a few queries, with the number of the ``query`` and a ``score``."""
+    """The ``count`` nearest of all points to each of a few queries, with its ``query`` number and a ``score``."""
 
     def nearest_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

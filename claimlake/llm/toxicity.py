@@ -197,7 +197,8 @@ def _feature_lists(texts: pa.Array, names: list[Feature]) -> pa.ListArray:
     numbers[wanted.indices.to_numpy(), [least for _, least in names]] = np.arange(len(names))
     found = []
     for owners, codes, spelled in _terms(texts):
-        text, term, count = _pair_counts(owners, pc.index_in(spelled, wanted.dictionary).fill_null(-1).to_numpy()[codes])
+        term_of_word = pc.index_in(spelled, wanted.dictionary).fill_null(-1).to_numpy()
+        text, term, count = _pair_counts(owners, term_of_word[codes])
         found += [[text[count >= least], numbers[term[count >= least], least]] for least in _WORD_COUNTS]
     text, feature, _ = _pair_counts(*np.hstack(found))
     return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), feature)

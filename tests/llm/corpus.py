@@ -19,7 +19,9 @@ Rows = list[tuple[int | None, str | None]]
 def prose(seed: int, words: int, per_line: int = 12) -> str:
     draw = random.Random(seed)
     syllables = ["ka", "lo", "Mi", "ren", "tü", "sa", "vo", "né", "pi", "dor", "É", "zu"]
-    spelled = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) + draw.choice(["", "", ","]) for _ in range(words)]
+    spelled = [
+        "".join(draw.choices(syllables, k=draw.randint(1, 4))) + draw.choice(["", "", ","]) for _ in range(words)
+    ]
     return "\n".join(" ".join(spelled[at : at + per_line]) for at in range(0, words, per_line))
 
 

@@ -77,7 +77,7 @@ def test_the_minority_is_blamed_for_each_kind_of_damage(spark, tmp_path, suffix)
     offsets = [0, *accumulate(map(len, longer))]
     assert_same_rows(
         audit.findings.select("file", "replica", "fault", "offset", "record_id"),
-        [(f"{file}.{suffix}", replica, fault, offsets[at], f"<urn:test:{at}>") for file, replica, fault, at in expected],
+        [(f"{file}.{suffix}", copy, fault, offsets[at], f"<urn:test:{at}>") for file, copy, fault, at in expected],
     )
     assert {row.file for row in audit.roots.collect() if row.agree} == {f"sound.{suffix}"}
 
@@ -100,7 +100,8 @@ def test_a_root_depends_only_on_its_own_file(spark, tmp_path):
 def test_the_first_replica_wins_a_tie_and_odd_listings_do_no_harm(spark, tmp_path):
     good = records(5)
     listed = archives_of(spark, tmp_path, a={"x.warc": good}, b={"x.warc": corrupted(good, 4)}, c={"y.warc": good})
-    nulls = spark.createDataFrame([("a", None, None, None), (None, "x.warc", "file:/none", 5)], listed.schema.toDDL().replace(" NOT NULL", ""))
+    incomplete = [("a", None, None, None), (None, "x.warc", "file:/none", 5)]
+    nulls = spark.createDataFrame(incomplete, listed.schema.toNullable())
     archives = listed.union(listed).union(nulls).selectExpr("*", "1 AS node", "2 AS offset", "3 AS start")
     findings = audit_replicas(archives, ["b", "a"]).findings
     assert findings.select("replica", "fault", "record_id").collect() == [("a", "altered", "<urn:test:4>")]

@@ -7,23 +7,27 @@ from claimlake.llm.licenses import scan_licenses
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.plans import assert_native
 
 MIT = next(template.text for template in TEMPLATES if template.label == "mit" and template.key_phrases)
 
 
-def test_phrases_are_found_wherever_they_stand_on_odd_rows(spark, stored_plans):
+def test_phrases_are_found_wherever_they_stand_on_odd_rows(spark, stored_steps):
     draw = random.Random(0)
     parts = ["CC", "by", "cc-BY", "general public", "Public License", "all", "rights reserved", "licensé", "x", "\n"]
     rows = odd_documents() + [(100 + number, " ".join(draw.choices(parts, k=40))) for number in range(30)]
     rows += [(200, "cc by"), (200, "cc by"), (None, "All rights reserved"), (201, prose(9, 30_000) + " cc by")]
     scanned = scan_licenses(documents(spark, rows), BASE_PHRASES)
-    found = [(row.doc_id, row.n_words, [(one.start, one.label, one.score) for one in row.matches]) for row in scanned.collect()]
+    found = [
+        (row.doc_id, row.n_words, [(one.start, one.label, one.score) for one in row.matches])
+        for row in scanned.collect()
+    ]
 
     def places(text):
         return sorted((at, one.label, 1.0) for one in BASE_PHRASES for at in brute_force.phrase_places(text, one.text))
 
     assert_same_rows(found, [(doc_id, len(brute_force.plain_words(text)), places(text)) for doc_id, text in rows])
-    stored_plans.assert_native(scanned)
+    assert_native(scanned, stored_steps)
 
 
 def test_every_template_is_found_in_its_own_text(spark):

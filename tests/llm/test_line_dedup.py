@@ -7,6 +7,7 @@ from claimlake.llm.line_dedup import remove_duplicate_lines
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, documents, odd_documents, prose
+from tests.llm.plans import assert_native
 
 
 def edited(line: str, edits: int, draw: random.Random) -> str:
@@ -16,13 +17,13 @@ def edited(line: str, edits: int, draw: random.Random) -> str:
     return line
 
 
-def test_removals_match_brute_force_on_odd_rows(spark, stored_plans):
+def test_removals_match_brute_force_on_odd_rows(spark, stored_steps):
     rows = [*dict(odd_documents()[::-1]).items(), (40, prose(17, 120))]
     rows.append((2**62 + 1, edited(rows[0][1], 1, random.Random(4))))
     cleaned = remove_duplicate_lines(documents(spark, rows))
     assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), brute_force.duplicate_lines(rows))
     assert_passed_through(cleaned)
-    stored_plans.assert_native(cleaned)
+    assert_native(cleaned, stored_steps)
 
 
 @pytest.mark.parametrize(("max_edits", "longest"), [(0, 40), (1, 700), (2, 40)])

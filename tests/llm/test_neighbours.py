@@ -64,7 +64,7 @@ def test_clustered_vectors_with_a_third_identical_are_searched_in_few_lists(spar
     assert recall(found.collect(), exact) >= 0.9
     assert_same_rows(found.where("query_id % 3 = 0"), [row for row in exact if row[0] % 3 == 0])
     assert index.own_sizes.sum() == 4000 + 11 < index.sizes.sum() and index.sizes.max() < 200
-    read = [len(index.graph.within_ratio(point, index.ratio, index.floor, index.own_sizes, 11)) for point in points[:50]]
+    read = [len(index.graph.within_ratio(one, index.ratio, index.floor, index.own_sizes, 11)) for one in points[:50]]
     assert np.mean(read) < 0.1 * len(index.sizes)
 
 

@@ -118,7 +118,8 @@ def test_conversations_come_back_from_their_sequences_with_loss_on_the_answers(s
 
 
 def test_the_generated_documents_are_packed_whole_with_little_padding(spark, sample_tables):
-    pieces, rows = packed_documents(spark, sample_tables).collect(), read_rows(sample_tables, "documents", "doc_id", "text")
+    pieces = packed_documents(spark, sample_tables).collect()
+    rows = read_rows(sample_tables, "documents", "doc_id", "text")
     expected = [
         (doc_id, at, len(ids[at : at + 2048]), zlib.crc32(as_bytes(ids[at : at + 2048])), len(ids))
         for (doc_id, _), ids in zip(rows, encode([text for _, text in rows]))

@@ -33,7 +33,8 @@ def test_simhash_groups(spark, sample_tables, rows):
 
 
 def test_long_repeats(spark, sample_tables, rows):
-    expected = [(*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in brute_force.long_repeats(rows)]
+    repeats = brute_force.long_repeats(rows)
+    expected = [(*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in repeats]
     assert_same_rows(queries.long_repeats(spark, sample_tables), expected)
 
 

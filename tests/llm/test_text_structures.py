@@ -69,7 +69,10 @@ def index_of(strings: list[bytes], copies: list[int]) -> RunLengthIndex:
 def test_matching_statistics_are_the_longest_matches_elsewhere(strings, copies):
     suffixes = [(string[at:], count) for string, count in zip(strings, copies) for at in range(len(string))]
     expected = [
-        max(len(os.path.commonprefix([own, other])) * (at != place or count > 1) for at, (other, _) in enumerate(suffixes))
+        max(
+            len(os.path.commonprefix([own, other])) * (at != place or count > 1)
+            for at, (other, _) in enumerate(suffixes)
+        )
         for place, (own, count) in enumerate(suffixes)
     ]
     assert index_of(strings, copies[: len(strings)]).matching_statistics().tolist() == expected
