@@ -54,7 +54,8 @@ def create_staging_views(lake: Lake, strict_dates: bool = False) -> None:
 
     def create_source_view(source: Source) -> None:
         columns = ", ".join(staging.staged_columns(source, strict_dates))
-        raw = f"(SELECT *, '{source.file_year}' AS file_year FROM {lake.name(BRONZE, source.bronze_table)})"
+        declared = ", ".join(source.columns)
+        raw = f"(SELECT {declared}, '{source.file_year}' AS file_year FROM {lake.name(BRONZE, source.bronze_table)})"
         lake.create_view(SILVER, SOURCE_VIEWS[source], f"SELECT {columns} FROM {raw} WHERE {staging.has_ids(source)}")
         if strict_dates:
             # A view parses only the columns that a query asks for, so ask for all dates once.

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.quality import deliveries
+from claimlake.quality.undeclared import undeclared_values
+from claimlake.sources.bronze import landed_files, register_csv_sources
 from claimlake.sources.lake import Lake
 from claimlake.sources.landing import land_archives
 from claimlake.sources.tables import ARCHIVES, read_table
@@ -20,6 +22,14 @@ def bronze_schema_autodetect(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.detect_schemas(lake, land_archives(lake, read_table(spark, folder, ARCHIVES)))
 
 
+def bronze_undeclared_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the archives, expose every column of their files in the raw tables, and count the undeclared values."""
+    lake = Lake.scratch(spark)
+    files = landed_files(land_archives(lake, read_table(spark, folder, ARCHIVES)))
+    register_csv_sources(lake, files, all_columns=True)
+    return undeclared_values(lake)
+
+
 def source_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archives, and show which columns each landed file lacks, adds or reorders."""
     return deliveries.schema_drift(land_archives(Lake.scratch(spark), read_table(spark, folder, ARCHIVES)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimlake.analytics.dashboard import daily_totals
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.measures import claim_count, total_payment
-from claimlake.plans import build, stored_fact
+from claimlake.plans import build, lineage, stored_fact
 from claimlake.plans.elt import run_elt
 from claimlake.plans.stored_fact import CLAIM_KEY, MONTH
 from claimlake.session import scratch_path
@@ -46,11 +46,12 @@ def claims_elt_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_silver_and_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test all staging views and marts over the raw tables, and list them with their row counts."""
-    lake = Lake.scratch(spark)
-    register_parquet_sources(lake, folder)
-    store_code_list(lake, read_table(spark, folder, DIAGNOSIS_CODES))
-    build.build_models(lake)
-    return build.model_inventory(lake)
+    return build.model_inventory(_built_lake(spark, folder))
+
+
+def lake_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a lake over the raw tables, and list its tables and views with their size, description and lineage."""
+    return lineage.list_objects(_built_lake(spark, folder))
 
 
 def fact_date_range_read(
@@ -95,3 +96,11 @@ def fact_stale_months(spark: SparkSession, folder: str) -> DataFrame:
     data = ClaimsDataset.from_parquet(spark, folder)
     table = stored_fact.store_fact(data.without(CARRIER_B).fact, scratch_path(spark, "fact"))
     return stored_fact.compare_months(table, data)
+
+
+def _built_lake(spark: SparkSession, folder: str) -> Lake:
+    lake = Lake.scratch(spark)
+    register_parquet_sources(lake, folder)
+    store_code_list(lake, read_table(spark, folder, DIAGNOSIS_CODES))
+    build.build_models(lake)
+    return lake

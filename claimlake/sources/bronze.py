@@ -20,7 +20,7 @@ from claimlake.operators.joins import union_all
 from claimlake.session import map_concurrently
 from claimlake.sources.delimited import IS_RECORD_SQL, READERS, may_end_line_sql, positional_schema, without_cr_sql
 from claimlake.sources.file_udfs import read_layout
-from claimlake.sources.lake import BRONZE, Lake
+from claimlake.sources.lake import BRONZE, Lake, literal, quoted
 from claimlake.sources.landing import has_file
 from claimlake.sources.manifest import SOURCES, Source
 from claimlake.sources.storage import Folder
@@ -81,27 +81,32 @@ def found_files(lake: Lake) -> DataFrame:
     return _described(files.select(F.expr(SCANNED_FILE_SQL).alias("file_path"), layout))
 
 
-def register_csv_sources(lake: Lake, files: DataFrame, extra_columns: Sequence[str] = ()) -> None:
+def register_csv_sources(
+    lake: Lake, files: DataFrame, extra_columns: Sequence[str] = (), all_columns: bool = False
+) -> None:
     """Register ``ext_<file type>_<file year>`` for every source, over some ``landed_files`` or ``found_files``.
 
     Columns are found by header name, ignoring case, and missing ones are null. Undeclared ones are ignored, except the
-    ``extra_columns``, which are text. An empty field or an unreadable number is null. Registering again takes in the
-    files now listed. A table or view of such a name that somebody else made is kept as it is.
+    ``extra_columns`` or, with ``all_columns``, every one that a header of the source names. Those follow as text under
+    their names in lower case, and reach no staging view or mart. Of a name that a header repeats, the first counts.
+    An empty field or an unreadable number is null. Registering again takes in the files now listed. A table or view
+    of such a name that somebody else made is kept as it is.
     """
     lake.store(BRONZE, FILES_TABLE, files)
-    register_listed_files(lake, extra_columns)
+    register_listed_files(lake, extra_columns, all_columns)
 
 
-def register_listed_files(lake: Lake, extra_columns: Sequence[str] = ()) -> None:
+def register_listed_files(lake: Lake, extra_columns: Sequence[str] = (), all_columns: bool = False) -> None:
     """Register the six tables over the files that the lake's table ``registered_files`` lists."""
     if odd := [name for name in extra_columns if not (name.isascii() and name.isidentifier())]:
         raise ValueError(f"These are no plain column names: {', '.join(odd)}.")
     files, extras = lake.read(BRONZE, FILES_TABLE), [name.lower() for name in extra_columns]
-    summaries, scans = _summarise(files, extras), _scans(files)
+    summaries, scans = _summarise(files, extras, all_columns), _scans(files)
 
     def register(source: Source) -> None:
         if not lake.is_foreign(BRONZE, source.bronze_table):
-            _register_csv_source(lake, source, summaries[source.name], scans, extras)
+            found = summaries[source.name]
+            _register_csv_source(lake, source, found, scans, extras + sorted(found.places) if all_columns else extras)
 
     map_concurrently(lake.spark, register, SOURCES)
 
@@ -186,13 +191,14 @@ def _read_records(lake: Lake, files: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(files: DataFrame, extras: list[str]) -> dict[str, SourceFiles]:
-    """At most one row per source, declared column and position comes back, and one more for the source's files."""
+def _summarise(files: DataFrame, extras: list[str], all_columns: bool) -> dict[str, SourceFiles]:
+    """At most one row per source, exposed column and position comes back, and one more for the source's files."""
     declared = ", ".join(sorted({f"'{name}'" for source in SOURCES for name in (*source.columns, *extras)}))
+    exposed = "name != ''" if all_columns else f"name IN ({declared})"
     found = (
         # Position 0 stands for the file itself, and the header's names follow from 1.
         files.selectExpr("*", "posexplode(array_prepend(lower_names, '')) AS (position, name)")
-        .where(f"position = 0 OR name IN ({declared})")
+        .where(f"position = 0 OR {exposed}")
         .groupBy("source", "name", "position")
         .agg(
             F.count("*").alias("files"),
@@ -225,14 +231,17 @@ def _register_csv_source(
 
 def _typed_view(lake: Lake, source: Source, records: str, files: SourceFiles, extras: list[str]) -> str:
     kinds = {**source.columns, **{name: "string" for name in extras if name not in source.columns}}
-    values = {name: _typed_value(name, kind, files) for name, kind in kinds.items()}
-    lookups = ", ".join(f"array_position(lower_names, '{name}') AS {name}_at" for name in kinds)
+    positions = {name: f"position_{number}" for number, name in enumerate(kinds)}
+    values = {name: _typed_value(name, kind, positions[name], files) for name, kind in kinds.items()}
+    lookups = ", ".join(f"array_position(lower_names, {literal(name)}) AS {positions[name]}" for name in kinds)
     hint = "/*+ BROADCAST(headers) */" if files.count <= MOST_BROADCAST_FILES else ""
     # Parsing a date mentions its number many times. Passing the number through a one-row generator keeps the
     # optimizer from putting a cast of the text in place of every mention.
     dates = source.date_columns
+    # A header may hold any text, so its names enter the statement only as string literals.
+    columns = (name if name in dates else f"{values[name]} AS IDENTIFIER({literal(quoted(name))})" for name in kinds)
     return f"""
-        SELECT {hint} {", ".join(name if name in dates else f"{value} AS {name}" for name, value in values.items())}
+        SELECT {hint} {", ".join(columns)}
         FROM ({records})
         JOIN (
             SELECT file_name, reader, crlf, quoted_cr, last_position, {lookups}
@@ -243,7 +252,7 @@ def _typed_view(lake: Lake, source: Source, records: str, files: SourceFiles, ex
     """
 
 
-def _typed_value(name: str, kind: str, files: SourceFiles) -> str:
+def _typed_value(name: str, kind: str, position: str, files: SourceFiles) -> str:
     places = sorted(files.places[name])
     if not places:
         text = "NULL"
@@ -251,7 +260,7 @@ def _typed_value(name: str, kind: str, files: SourceFiles) -> str:
         text = places[0].text_sql
     else:
         choices = " ".join(f"WHEN {place.position} THEN {place.text_sql}" for place in places)
-        text = f"CASE {name}_at {choices} END"
+        text = f"CASE {position} {choices} END"
     if kind != "double":
         return f"try_cast({text} AS {kind})"
     # A cast alone would also take '12F' or 'NaN'. The remainder turns an overflow into NaN, and leaves the rest be.

@@ -4,21 +4,31 @@ from fnmatch import fnmatch
 
 # The first pattern that fits a name describes it.
 DESCRIPTIONS = {
-    "fct_medical_claims*": "One row per hospital claim segment or physician claim, with its patient and diagnosis.",
-    "dim_providers": "One row per provider number on any claim.",
-    "dim_date": "One row per day, with its month, quarter and weekday.",
-    "test_results": "The outcome of each data test on the marts.",
-    "stg_beneficiaries": "The latest enrolment snapshot of each patient.",
-    "stg_beneficiary_*": "One year's enrolment snapshot, with business names and types.",
-    "stg_inpatient": "Hospital claims, with business names and types.",
-    "stg_carrier*": "Physician claims by their first service line, with business names and types.",
+    "ext_beneficiary_2008": "The enrolment snapshot of 2008 as delivered.",
+    "ext_beneficiary_2009": "The enrolment snapshot of 2009 as delivered.",
+    "ext_beneficiary_2010": "The enrolment snapshot of 2010 as delivered.",
+    "ext_inpatient_2008_2010": "Hospital claims as delivered.",
+    "ext_carrier_2008_2010_a": "The first batch of physician claims as delivered.",
+    "ext_carrier_2008_2010_b": "The second batch of physician claims as delivered.",
     "ext_*_fields": "The records of a source's CSV files, as text by position.",
-    "ext_beneficiary_*": "One year's enrolment snapshot as delivered.",
-    "ext_inpatient_*": "Hospital claims as delivered.",
-    "ext_carrier_*": "One batch of physician claims as delivered.",
     "icd9_codes": "Diagnosis codes and their descriptions.",
     "registered_files": "The CSV files behind the raw tables, with their layout and any fault.",
     "held_back_samples": "The samples that still lack a source.",
+    "stg_beneficiary_2008": "The enrolment snapshot of 2008, with business names and types.",
+    "stg_beneficiary_2009": "The enrolment snapshot of 2009, with business names and types.",
+    "stg_beneficiary_2010": "The enrolment snapshot of 2010, with business names and types.",
+    "stg_beneficiaries": "The latest enrolment snapshot of each patient.",
+    "stg_inpatient": "Hospital claims, with business names and types.",
+    "stg_carrier_2008_2010_a": "The first batch of physician claims, renamed and typed by their first service line.",
+    "stg_carrier_2008_2010_b": "The second batch of physician claims, renamed and typed by their first service line.",
+    "stg_carrier": "Both batches of physician claims, renamed and typed by their first service line.",
+    "fct_medical_claims*": "The primary fact table for claims analysis.",
+    "dim_providers": "One row per provider number on any claim.",
+    "dim_date": "One row per day, with its month, quarter and weekday.",
+    "test_results": "The outcome of each data test on the marts.",
+    "claim_provider_bridge": "The providers named on each claim, with the share of the claim that falls to each.",
+    "new_diagnosis_cohorts": "Newly diagnosed patients, with their spending in the year before and the year after.",
+    "research_claims_extract": "Claims under pseudonyms, with coarse dates and ages and no small groups of patients.",
 }
 
 

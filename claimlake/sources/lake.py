@@ -1,5 +1,6 @@
 """A lake: one root folder on shared storage, and the catalog schemas through which SQL users see it."""
 
+import hashlib
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -13,8 +14,8 @@ from claimlake.sources.storage import Folder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
-# The comment of every table and view that a lake registers ends with this and a location.
-SIGNATURE = "Registered by claimlake over "
+# Every table and view that a lake registers has this property, which stands for the location that it is over.
+SIGNATURE = "claimlake.signature"
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class Lake:
         return f"{self.root}/{layer}/{name}"
 
     def name(self, layer: str, name: str) -> str:
-        return f"{_quoted(self.schemas.of(layer))}.{_quoted(name)}"
+        return f"{quoted(self.schemas.of(layer))}.{quoted(name)}"
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A registered table or view."""
@@ -60,21 +61,24 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, name))
 
+    def description(self, layer: str, name: str) -> str | None:
+        """What the catalog says that a table or view holds."""
+        return self.spark.catalog.getTable(self.name(layer, name)).description
+
     def is_foreign(self, layer: str, name: str) -> bool:
         """Whether a table or view that no lake made has the name."""
-        return self.exists(layer, name) and SIGNATURE not in self._comment_of(layer, name)
+        return self.exists(layer, name) and self._signature_of(layer, name) is None
 
     def create_view(self, layer: str, name: str, query: str) -> None:
         self._create_schema(layer)
-        comment = _comment(name, self.root)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} COMMENT {comment} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} {_labels(name, self.root)} AS {query}")
 
     def is_registered(self, layer: str, name: str, location: str) -> bool:
         """Whether a table over ``location`` has the name. Any other table of that name is an error."""
         table = self.name(layer, name)
         if not self.exists(layer, name):
             return False
-        if not self._comment_of(layer, name).endswith(SIGNATURE + location):
+        if self._signature_of(layer, name) != _signature(location):
             raise ValueError(f"{table} exists but is not a table over {location}. Give this lake its own schemas.")
         return True
 
@@ -90,16 +94,16 @@ class Lake:
         if self.is_registered(layer, name, location):
             self.spark.catalog.refreshTable(self.name(layer, name))
             return
-        settings = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
+        settings = ", ".join(f"{key} {literal(value)}" for key, value in options.items())
         storage = f"USING {file_format}" + (f" OPTIONS ({settings})" if settings else "")
-        self._create_table(layer, name, schema, f"{storage} LOCATION {_literal(location)}", location)
+        self._create_table(layer, name, schema, f"{storage} LOCATION {literal(location)}", location)
 
     def register_published(self, layer: str, name: str, table: PublishedTable) -> None:
         """Point a catalog table at the version of ``table`` that is published now."""
         table.consolidate()
         version = table.current()
         schema = version.schema.toDDL()
-        paths = {value: _literal(f"{table.location}/{folder}") for value, folder in version.folders.items()}
+        paths = {value: literal(f"{table.location}/{folder}") for value, folder in version.folders.items()}
         if not table.partition_by:
             self.unregister(layer, name, table.location)
             self._create_table(layer, name, schema, f"USING parquet LOCATION {paths[WHOLE_TABLE]}", table.location)
@@ -108,11 +112,11 @@ class Lake:
         # A table that still lacks its partitions would look empty, so it gets its name last.
         pending = f"{name}_pending"
         self.unregister(layer, pending, table.location)
-        storage = f"USING parquet PARTITIONED BY ({table.partition_by}) LOCATION {_literal(table.location)}"
+        storage = f"USING parquet PARTITIONED BY ({table.partition_by}) LOCATION {literal(table.location)}"
         self._create_table(layer, pending, schema, storage, table.location)
         if paths:
             partitions = " ".join(
-                f"PARTITION ({table.partition_by} = {_literal(value)}) LOCATION {path}" for value, path in paths.items()
+                f"PARTITION ({table.partition_by} = {literal(value)}) LOCATION {path}" for value, path in paths.items()
             )
             self.spark.sql(f"ALTER TABLE {self.name(layer, pending)} ADD {partitions}")
         self.unregister(layer, name, table.location)
@@ -125,26 +129,31 @@ class Lake:
         self.register_published(layer, name, table)
         return self.read(layer, name)
 
-    def _comment_of(self, layer: str, name: str) -> str:
-        return self.spark.catalog.getTable(self.name(layer, name)).description or ""
+    def _signature_of(self, layer: str, name: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, name)}").collect()).get(SIGNATURE)
 
     def _create_schema(self, layer: str) -> None:
-        schema, location = _quoted(self.schemas.of(layer)), _literal(f"{self.root}/{layer}")
+        schema, location = quoted(self.schemas.of(layer)), literal(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
     def _create_table(self, layer: str, name: str, schema: str, storage: str, location: str) -> None:
         self._create_schema(layer)
-        comment = _comment(name, location)
-        self.spark.sql(f"CREATE TABLE {self.name(layer, name)} ({schema}) {storage} COMMENT {comment}")
+        self.spark.sql(f"CREATE TABLE {self.name(layer, name)} ({schema}) {storage} {_labels(name, location)}")
 
 
-def _comment(name: str, location: str) -> str:
-    return _literal(f"{describe(name)} {SIGNATURE}{location}".lstrip())
+def quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def literal(text: str) -> str:
+    """Any text as a SQL string. A dollar sign is escaped too, or Spark would put a variable's value for ``${name}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def _labels(name: str, location: str) -> str:
+    return f"COMMENT {literal(describe(name))} TBLPROPERTIES ('{SIGNATURE}' = '{_signature(location)}')"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _signature(location: str) -> str:
+    """A digest, because Spark hides the value of a property that has a word such as 'url' or 'token' in it."""
+    return hashlib.sha256(location.encode()).hexdigest()

@@ -57,7 +57,7 @@ class BronzeTables:
 
     def rows(self, sources: Sequence[Source], labelled: bool) -> DataFrame:
         def read(source: Source) -> DataFrame:
-            table = self.lake.read(BRONZE, source.bronze_table)
+            table = self.lake.read(BRONZE, source.bronze_table).select(*source.columns)
             return table.withColumn("file_year", F.lit(source.file_year)) if labelled else table
 
         return union_all(map(read, sources))
