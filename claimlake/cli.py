@@ -5,14 +5,15 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.models.dataset import dataset
 from claimlake.models.marts import PERIOD_END, PERIOD_START
-from claimlake.plans import build, elt, stored_fact
-from claimlake.plans.attach import attach, stored_tables
+from claimlake.plans import build, elt, lineage, stored_fact
+from claimlake.plans.attach import PRODUCTS, attach, stored_tables
 from claimlake.quality.quarantine import quarantine_raw_rows
 from claimlake.queries import streams
 from claimlake.queries.catalog import REPORT_MODULES, all_queries, queries_of
@@ -86,6 +87,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--first", type=date.fromisoformat, help="leave out the claims that start before this day")
     report.add_argument("--last", type=date.fromisoformat, help="leave out the claims that start after this day")
 
+    publish = command("publish", _publish, built_lake)
+    publish.add_argument("name", choices=PRODUCTS)
+    publish.add_argument("--secret-file", type=Path, help="file with the secret behind the extract's pseudonyms")
+
+    command("catalog", _catalog, built_lake, output)
+
     quarantine = command("quarantine", _quarantine, source, output)
     quarantine.add_argument("--target", required=True, help="folder for the accepted and the quarantined rows")
 
@@ -144,6 +151,25 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(REPORTS[options.name](spark, data), options)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Store the provider bridge, the study cohorts or the research extract as a gold table, replacing the last one."""
+    lake, settings = _lake(spark, options), {}
+    if options.name == "research_claims_extract":
+        if not options.secret_file:
+            raise ValueError("The extract needs a --secret-file.")
+        settings["secret"] = options.secret_file.read_text().strip()
+    REPORTS[options.name](spark, attach(lake, options.source), lake.path(GOLD, options.name), **settings)
+    lake.register_published(GOLD, options.name, stored_tables(lake)[GOLD, options.name])
+    return 0
+
+
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List a lake's raw tables, staging views and marts with their size, description and lineage."""
+    lake = _lake(spark, options)
+    attach(lake, options.source)
+    return _deliver(lineage.list_objects(lake), options)
+
+
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> int:
     """Split raw Parquet tables into accepted and quarantined rows, and list the faults found."""
     return _deliver(quarantine_raw_rows(spark, dataset(spark, options.source), options.target), options)

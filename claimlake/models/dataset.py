@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.functions import as_yyyymmdd
 from claimlake.models import marts, members, staging
-from claimlake.operators.joins import broadcast_if_moderate
+from claimlake.operators.joins import broadcast_if_moderate, union_all
 from claimlake.sources.manifest import BENEFICIARY_SOURCES, CARRIER_SOURCES, CLAIM_SOURCES, INPATIENT, Source
 from claimlake.sources.raw import ArrivingTables, ParquetTables, RawTables
 
@@ -88,6 +88,11 @@ class ClaimsDataset:
     def carrier_lines(self) -> DataFrame:
         return staging.carrier_lines(self.raw(*CARRIER_SOURCES, labelled=True))
 
+    @cached_property
+    def diagnoses(self) -> DataFrame:
+        by_type = ((INPATIENT,), CARRIER_SOURCES)
+        return union_all(staging.claim_diagnoses(self.raw(*sources), sources[0]) for sources in by_type)
+
     @cached_property
     def provider_roles(self) -> DataFrame:
         return marts.provider_roles(*self._mart_inputs())

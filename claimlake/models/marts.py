@@ -27,6 +27,7 @@ CLAIM_COLUMNS = (
     "total_patient_cost",
     "primary_diagnosis_code",
 )
+CLAIM_KEY_FIELDS = ("claim_id", "claim_category", "segment")
 PHYSICIAN_COLUMNS = ("attending_physician_npi", "operating_physician_npi", "provider_physician_npi")
 
 # All that the marts take from the staged claims, and from a patient's latest snapshot.
@@ -64,7 +65,7 @@ def claims_fact(inpatient: DataFrame, carrier: DataFrame, beneficiaries: DataFra
     # The patient join is the one that shuffles, so it comes before descriptions and keys widen the rows.
     claims = lookup(period_claims(inpatient, carrier), beneficiaries, "patient_id")
     return describe_diagnoses(claims, codes).selectExpr(
-        f"{surrogate_key_sql('claim_id', 'claim_category', 'segment')} AS medical_claim_pk",
+        f"{surrogate_key_sql(*CLAIM_KEY_FIELDS)} AS medical_claim_pk",
         *CLAIM_COLUMNS,
         "claim_category",
         "length_of_stay_days",

@@ -137,6 +137,13 @@ def yearly_snapshots(snapshots: DataFrame) -> DataFrame:
     return years.select("patient_id", "year", "snapshot.*").drop("snapshot_year")
 
 
+def claim_diagnoses(raw: DataFrame, source: Source) -> DataFrame:
+    """One row per claim and ``diagnosis_code`` in any of its positions, with the patient and the claim's first day."""
+    claim, codes = ("patient_id", "claims_start_date"), source.diagnosis_columns
+    diagnoses = stage(raw, source, claim, codes).select(*claim, F.explode(F.array(*codes)).alias("diagnosis_code"))
+    return diagnoses.where(F.col("diagnosis_code").isNotNull())
+
+
 def carrier_lines(raw: DataFrame) -> DataFrame:
     """One row per service line in use, that is, with any of its fields filled."""
     staged = _carrier_columns(strict=False)

@@ -13,10 +13,14 @@ from claimlake.sources.published import PublishedTable
 from claimlake.sources.raw import BronzeTables
 from claimlake.sources.tables import DIAGNOSIS_CODES
 
+# The gold tables that a lake has only once somebody has asked for them.
+PRODUCTS = ("claim_provider_bridge", "new_diagnosis_cohorts", "research_claims_extract")
+
 
 def stored_tables(lake: Lake) -> dict[tuple[str, str], PublishedTable]:
     """The tables that the batch jobs have published in a lake, by layer and name."""
     unpartitioned = [(BRONZE, FILES_TABLE), (BRONZE, HELD_BACK), (BRONZE, DIAGNOSIS_CODES), (GOLD, build.TEST_RESULTS)]
+    unpartitioned += [(GOLD, name) for name in PRODUCTS]
     tables = {place: PublishedTable(lake.spark, lake.path(*place)) for place in unpartitioned}
     tables |= {(GOLD, name): build.mart_table(lake, name) for name in build.MARTS}
     return {place: table for place, table in tables.items() if table.current()}

@@ -14,6 +14,7 @@ from claimlake.queries import (
     models,
     patients,
     predictions,
+    products,
     providers,
     quality,
     spending,
@@ -23,7 +24,7 @@ from claimlake.queries import (
 Query = Callable[..., DataFrame]
 
 # The queries of these modules take any dataset in place of a folder.
-REPORT_MODULES = (models, quality, dashboard, spending, patients, providers, predictions)
+REPORT_MODULES = (models, quality, dashboard, spending, patients, providers, predictions, products)
 MODULES = (jobs, deliveries, *REPORT_MODULES, streams)
 
 SQL_FOLDER = files("claimlake.queries") / "sql"

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.analytics import diagnoses, patients
+from claimlake.analytics import diagnoses, patients, studies
 from claimlake.models.dataset import Claims, dataset
+from claimlake.models.stays import stay_spans
 from claimlake.sources.manifest import INPATIENT
 
 
@@ -39,6 +40,12 @@ def enrollment_flow(spark: SparkSession, claims: Claims) -> DataFrame:
     return patients.enrollment_flow(dataset(spark, claims).snapshots)
 
 
+def post_discharge_survival(spark: SparkSession, claims: Claims) -> DataFrame:
+    """How long the patients of each age band live after their first hospital stay, as Kaplan-Meier curves."""
+    data = dataset(spark, claims)
+    return studies.post_discharge_survival(stay_spans(data.inpatient), data.beneficiaries)
+
+
 def spend_by_diagnosis_chapter(spark: SparkSession, claims: Claims) -> DataFrame:
     """Each year's spending by body system: the thousands of diagnosis codes rolled up into their nineteen chapters."""
     return diagnoses.spend_by_chapter(dataset(spark, claims).fact)

@@ -66,12 +66,14 @@ SERVICE_LINE_FIELDS = {
     "line_alowd_chrg_amt": "double",
 }
 
+CARRIER_DIAGNOSES = INPATIENT_DIAGNOSES[:4]
+
 CARRIER_COLUMNS = {
     "desynpuf_id": "string",
     "clm_id": "bigint",
     "clm_from_dt": "int",
     "clm_thru_dt": "int",
-    **{f"icd9_dgns_cd_{position}": "string" for position in range(1, 5)},
+    **dict.fromkeys(CARRIER_DIAGNOSES, "string"),
     **{f"{name}_{line}": kind for name, kind in SERVICE_LINE_FIELDS.items() for line in SERVICE_LINES},
 }
 
@@ -107,6 +109,10 @@ class Source:
         """The columns without which a row cannot be used."""
         return [name for name in ("desynpuf_id", "clm_id") if name in self.columns]
 
+    @property
+    def diagnosis_columns(self) -> list[str]:
+        return [name for name in self.columns if name in INPATIENT_DIAGNOSES]
+
     @property
     def date_columns(self) -> list[str]:
         return [name for name in self.columns if name.endswith("_dt")]

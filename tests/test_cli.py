@@ -70,3 +70,17 @@ def test_quarantine_can_be_run_again_on_the_same_target(spark, tmp_path):
 def test_a_wrong_path_is_reported_without_a_traceback(in_lake, capsys):
     assert main(["report", "spend_by_state", *in_lake]) == 2
     assert capsys.readouterr().err.startswith("claimlake: No marts have been built")
+
+
+def test_publish_and_catalog(spark, lake, in_lake, tmp_path):
+    claims = [hospital_claim(f"P{number}", number, at_physn_npi=7) for number in range(11)]
+    built = [f"--source={write_tables(tmp_path, inpatient_claims=claims)}", *in_lake]
+    # This secret is made up for the test.
+    (tmp_path / "secret").write_text("made-up\n")
+    assert main(["build", *built]) == 0
+    assert main(["publish", "research_claims_extract", *built]) == 2
+    for name in ("research_claims_extract", "claim_provider_bridge", "claim_provider_bridge"):
+        assert main(["publish", name, *built, f"--secret-file={tmp_path}/secret"]) == 0
+        assert lake.read(GOLD, name).count() == 11 and lake.description(GOLD, name)
+    assert main(["catalog", *built, f"--output={tmp_path}/catalog"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/catalog").count() == 18
