@@ -6,14 +6,19 @@ number of buckets grows with the corpus, so the chance that a window is taken fo
 Windows are counted in two steps, like any Spark aggregate. A task first settles the repeats among its own windows and
 passes on only the earliest, so a passage in a third of the corpus sends its bucket one entry per chunk of text. Entries
 travel in packed blocks of about ten bytes a window, which is under half of what plain rows take.
+
+A chunk that wrote to each of millions of buckets would send every window in a block of its own. So beyond a fixed
+number of buckets, blocks go to a range of buckets first, where those of many chunks are merged and divided again.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -25,16 +30,21 @@ from claimlake.llm.words import AS_WRITTEN, Words, split_words, word_starts
 WINDOW_WORDS = 50
 # The windows of this much text make a bucket, and a task hashes this much at a time.
 BUCKET_BYTES = 3 << 20
+# The most blocks that a chunk's windows are divided into. One shuffle serves 51 GB of text, and two serve 840 TB.
+FAN_OUT = 1 << 14
 
 # The odd bases of the two rolling hashes, which are taken modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-# A table of windows is an array of longs with these four rows and a column per window.
-_HASH, _ID, _VARIANT, _POSITION = range(4)
+# A table of windows is an array of longs with these rows and a column per window. Only on the way to a range of buckets
+# does it have the last: how far the window's bucket lies beyond the first of the range.
+_HASH, _ID, _VARIANT, _POSITION, _ONWARD = range(5)
 _WINDOWS_AT_A_TIME = 1 << 20
-_BLOCKS = "bucket long, repeated boolean, size long, block binary"
+_BLOCKS = "bucket int, repeated boolean, size long, block binary"
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut from each ``text`` the words inside a run of ``window`` words that a document of smaller id has too.
 
     Words are what ASCII white space separates, compared exactly, and windows are judged on the input. Adds ``n_words``
@@ -48,8 +58,15 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, bucket_
     keyed = KeyedDocuments(docs)
     texts = keyed.select("doc_id", text_bytes()).where(F.isnotnull("doc_id")).drop("doc_id")
     buckets = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
-    blocks = texts.mapInArrow(partial(_send_windows, window=window, buckets=buckets, chunk_bytes=bucket_bytes), _BLOCKS)
-    repeats = blocks.groupBy("bucket").applyInArrow(_count_bucket, "row_id long, variant long, start int, end int")
+    spans = range_sizes(buckets, fan_out)
+    send = partial(_send_windows, window=window, buckets=buckets, span=spans[0], chunk_bytes=bucket_bytes)
+    blocks = texts.mapInArrow(send, _BLOCKS)
+    for span, narrower in pairwise(spans):
+        blocks = _relayed(blocks, span, narrower)
+    # Buckets are of equal size, so dealing them in turn loads the tasks evenly, which hashing them would not.
+    tasks = min(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+    repeats = dealt.applyInArrow(_count_bucket, "row_id long, variant long, start int, end int")
     per_row = repeats.groupBy(*ROW_KEY).agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")))
 
     marked, starts = keyed.attach(store(per_row.toDF(*ROW_KEY, "starts"), "repeated-windows"), "starts")
@@ -64,6 +81,13 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, window: int, base: in
     return (sums[starts + window] - sums[starts]) * _powers(pow(base, -1, 1 << 64), len(values))[starts]
 
 
+def range_sizes(buckets: int, fan_out: int) -> list[int]:
+    """How many buckets a block is addressed to in each shuffle, down to 1, in as few and as even steps as can be."""
+    shuffles = max(math.ceil(math.log(buckets, fan_out)), 1)
+    step = math.ceil(buckets ** (1 / shuffles))
+    return [step**left for left in reversed(range(shuffles))]
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count, base, np.uint64)
     factors[:1] = 1
@@ -78,7 +102,7 @@ def _window_hashes(words: Words, starts: np.ndarray, window: int) -> Iterator[np
 
 
 def _send_windows(
-    batches: Iterator[pa.RecordBatch], window: int, buckets: int, chunk_bytes: int
+    batches: Iterator[pa.RecordBatch], window: int, buckets: int, span: int, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Blocks of the windows that may be the earliest of their kind, and of those already known to be ``repeated``."""
     for chunk in text_chunks(batches, chunk_bytes):
@@ -88,11 +112,43 @@ def _send_windows(
         keys = (np.repeat(chunk[name].to_numpy(), counts) for name in ROW_KEY)
         table = np.array([identity.view(np.int64), *keys, starts - np.repeat(words.offsets[:-1], counts)])
         earliest, repeated = _settle(table)
-        yield _pack(table[:, earliest], (routing[earliest] >> np.uint64(24)).view(np.int64) % buckets, False)
+        yield _address(table[:, earliest], (routing[earliest] >> np.uint64(24)).view(np.int64) % buckets, span)
         table[_HASH] = 0
         yield _pack(table[:, repeated], (table[_ID, repeated] ^ table[_VARIANT, repeated]) % buckets, True)
 
 
+def _address(table: np.ndarray, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """A block of windows for each range of ``span`` buckets."""
+    if span == 1:
+        return _pack(table, buckets, False)
+    return _pack(np.vstack([table, buckets % span]), buckets - buckets % span, False)
+
+
+def _relayed(blocks: DataFrame, span: int, narrower: int) -> DataFrame:
+    """The blocks for ranges of ``span`` buckets, merged and divided into blocks for ``narrower`` ranges."""
+
+    def divide(tables: list[np.ndarray]) -> pa.RecordBatch:
+        table = np.hstack(tables)
+        return _address(table[:_ONWARD], table[_ONWARD], narrower)
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, windows = [], 0
+        for batch in batches:
+            yield batch.filter(batch["repeated"]).drop_columns("lane")
+            for block in batch.filter(pc.invert(batch["repeated"])).to_pylist():
+                held.append(_unpack(block["block"], block["size"], _ONWARD + 1))
+                held[-1][_ONWARD] += block["bucket"]
+                if (windows := windows + block["size"]) > _WINDOWS_AT_A_TIME:
+                    yield divide(held)
+                    held, windows = [], 0
+        if held:
+            yield divide(held)
+
+    # A range has as many lanes as buckets, so a lane holds about as many windows as one bucket.
+    lane = F.col("bucket") - F.col("bucket") % span + F.spark_partition_id() % span
+    return blocks.withColumn("lane", lane).groupBy("lane").applyInArrow(relay, _BLOCKS)
+
+
 def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated windows of a bucket, as runs of their starts. Only the earliest windows are held in memory."""
     held, new = [np.empty((4, 0), np.int64)], 0
@@ -151,16 +207,18 @@ def _pack(table: np.ndarray, buckets: np.ndarray, repeated: bool) -> pa.RecordBa
     table, (firsts, sizes) = table.take(order, axis=1), runs(buckets[order])
     steps = np.diff(table, prepend=0)
     steps[:, firsts] = table[:, firsts]
-    planes = np.ascontiguousarray(steps.astype("<i8", copy=False).view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1))
+    octets = steps.astype("<i8", copy=False).view(np.uint8).reshape(len(table), -1, 8)
+    planes = np.ascontiguousarray(octets.transpose(0, 2, 1))
     codec = pa.Codec("zstd", 1)
     blocks = [codec.compress(planes[:, :, at : at + size].tobytes(), asbytes=True) for at, size in zip(firsts, sizes)]
-    columns = [buckets[order[firsts]], np.full(len(sizes), repeated), sizes, pa.array(blocks, pa.binary())]
+    addresses = buckets[order[firsts]].astype(np.int32)
+    columns = [addresses, np.full(len(sizes), repeated), sizes, pa.array(blocks, pa.binary())]
     return pa.record_batch(columns, ["bucket", "repeated", "size", "block"])
 
 
-def _unpack(block: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(block, 32 * size, "zstd"), np.uint8).reshape(4, 8, size)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(4, size).cumsum(axis=1)
+def _unpack(block: bytes, size: int, rows: int = 4) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(block, rows * 8 * size, "zstd"), np.uint8).reshape(rows, 8, size)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(rows, size).cumsum(axis=1)
 
 
 def _cut(texts: pa.Array, start_runs: pa.ListArray, window: int) -> pa.Array:

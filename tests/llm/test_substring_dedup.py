@@ -1,8 +1,8 @@
 import pytest
 
 from claimlake.llm import substring_dedup
-from claimlake.llm.substring_dedup import remove_repeated_windows
-from tests.compare import assert_same_rows
+from claimlake.llm.substring_dedup import FAN_OUT, range_sizes, remove_repeated_windows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import PASSAGE, assert_passed_through, documents, odd_documents, prose
 
@@ -29,6 +29,26 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, monkeypatch)
     assert_same_rows(outcomes(cleaned), brute_force.repeated_windows(rows))
 
 
+@pytest.mark.parametrize("fan_out", [3, 16])
+def test_relaying_blocks_through_ranges_of_buckets_loses_nothing(spark, fan_out):
+    rows = odd_documents()
+    assert len(range_sizes(sum(len(text or "") for _, text in rows) // 5000, fan_out)) > 1
+    cleaned = remove_repeated_windows(documents(spark, rows), bucket_bytes=5000, fan_out=fan_out)
+    assert_same_rows(outcomes(cleaned), brute_force.repeated_windows(rows))
+
+
+@pytest.mark.parametrize(("buckets", "sizes"), [(1, [1]), (FAN_OUT, [1]), (FAN_OUT + 1, [129, 1]), (10**8, [10**4, 1])])
+def test_a_second_shuffle_comes_only_beyond_the_fan_out(buckets, sizes):
+    assert range_sizes(buckets, FAN_OUT) == sizes
+
+
+def test_buckets_are_dealt_to_tasks_in_one_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(substring_dedup, "store", lambda rows, label: plans.append(physical_plan(rows)) or rows)
+    remove_repeated_windows(documents(spark, odd_documents()), bucket_bytes=5000)
+    assert "shufflepartitionidpassthrough" in plans[0].lower() and "hashpartitioning(bucket" not in plans[0]
+
+
 def test_what_is_left_keeps_its_white_space(spark):
     rows = [(1, "b c d"), (2, " a\n\nb\tc  d\ne\tf "), (3, None), (4, "b c")]
     cleaned = remove_repeated_windows(documents(spark, rows), window=3)
