@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -52,6 +52,15 @@ def broadcast_if_small(findings: DataFrame, *arrays: str) -> DataFrame:
     return F.broadcast(findings) if size <= MOST_BROADCAST_BYTES else findings
 
 
+def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """The rows grouped by an int ``number`` below ``groups``, with the groups dealt to the tasks in turn.
+
+    For groups of similar size that loads the tasks evenly, where hashing would give some several times their share.
+    """
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def has_repeats(rows: DataFrame, *columns: str | Column) -> bool:
     """Whether two rows agree on all of the columns."""
     repeated = rows.select(F.xxhash64(*columns).alias("key")).groupBy("key").count().where("count > 1")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from claimlake.llm.frames import has_repeats, store, unused_name
+from claimlake.llm.frames import dealt_in_turn, has_repeats, store, unused_name
 from claimlake.llm.tokenization import ID_BYTES, concat_bytes
 
 POOL_SIZE = 4096
@@ -53,8 +53,8 @@ def pack(examples: DataFrame, keys: list[str], limits: Limits = Limits(), pool_s
         return placed.append_column("offset", pa.array(offsets)).drop_columns([serial, pool])
 
     schema = StructType([*stored.drop(serial).schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
-    dealt = stored.withColumns({serial: draw, pool: F.pmod(draw, F.lit(pools))})
-    return dealt.groupBy(pool).applyInArrow(pack_pool, schema)
+    pooled = stored.withColumns({serial: draw, pool: F.pmod(draw, F.lit(pools)).cast("int")})
+    return dealt_in_turn(pooled, pool, pools).applyInArrow(pack_pool, schema)
 
 
 def dot_product_packing(sizes: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

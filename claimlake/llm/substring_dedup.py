@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from claimlake.llm.arrays import changes, list_lengths, lists_of, merge_intervals, owners_of, runs, structs_of
-from claimlake.llm.frames import ROW_KEY, KeyedDocuments, store, text_bytes, text_chunks, text_udf, with_fields
+from claimlake.llm.frames import (
+    ROW_KEY,
+    KeyedDocuments,
+    dealt_in_turn,
+    store,
+    text_bytes,
+    text_chunks,
+    text_udf,
+    with_fields,
+)
 from claimlake.llm.words import AS_WRITTEN, Words, split_words, word_starts
 
 WINDOW_WORDS = 50
@@ -63,9 +72,7 @@ def remove_repeated_windows(
     blocks = texts.mapInArrow(send, _BLOCKS)
     for span, narrower in pairwise(spans):
         blocks = _relayed(blocks, span, narrower)
-    # Buckets are of equal size, so dealing them in turn loads the tasks evenly, which hashing them would not.
-    tasks = min(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+    dealt = dealt_in_turn(blocks, "bucket", buckets)
     repeats = dealt.applyInArrow(_count_bucket, "row_id long, variant long, start int, end int")
     per_row = repeats.groupBy(*ROW_KEY).agg(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")))
 
