@@ -13,6 +13,9 @@ from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
 from claimlake.streaming.job import StreamJob, into_table
 
+# A random number that all rows of a batch share, since a subquery runs once per batch. Two batches may share a time.
+BATCH_MARK_SQL = "(SELECT xxhash64(reflect('java.util.UUID', 'randomUUID')) FROM range(0, 1, 1, 1))"
+
 
 def arriving_fact(arriving: ClaimsDataset, known: ClaimsDataset) -> DataFrame:
     """The stream of fact rows for the ``arriving`` claims, with the patients and codes that are ``known`` now."""
@@ -50,14 +53,14 @@ def append_unseen_claims(carrier: DataFrame, location: str) -> StreamJob:
     """Append each distinct staged row once, whichever delivery it came in. A correction is a new row and passes.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines the copies before the
-    shuffle, and a row is new if all its sightings bear the time of one batch.
+    shuffle, and a row is new if all its sightings bear the mark of one batch.
     """
     table = PublishedTable(carrier.sparkSession, location)
     content = [name for name in carrier.columns if name != "snapshot_batch"]
     sighted = (
-        carrier.withColumn("batch_time", F.current_timestamp())
+        carrier.withColumn("batch_mark", F.expr(BATCH_MARK_SQL))
         .groupBy(content)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg((F.min("batch_mark") == F.max("batch_mark")).alias("is_new"))
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:

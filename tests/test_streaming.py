@@ -1,6 +1,7 @@
 """The streaming jobs under shuffled arrival, stops and replayed batches."""
 
 import os
+import re
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -15,6 +16,7 @@ from claimlake.queries import streams
 from claimlake.queries.catalog import plain_sql, queries_of
 from claimlake.sources.manifest import BENEFICIARY_SOURCES, CLAIM_SOURCES
 from claimlake.sources.tables import ARCHIVES
+from claimlake.streaming.claims import append_unseen_claims
 from claimlake.streaming.job import STATE_SETTINGS
 from claimlake.streaming.patients import keep_care_spells
 from tests import odd_rows
@@ -71,6 +73,31 @@ def test_a_job_that_stops_resumes_and_replays_a_batch_ends_with_the_batch_result
     assert_matches_sql(job(spark, str(source), str(target)), odd_tables, plain_sql(name))
 
 
+def test_copies_are_dropped_within_a_batch_across_batches_and_when_the_clock_stands_still(spark, tmp_path):
+    claim, target = physician_claim("A", 1), tmp_path / "target"
+    source = write_tables(tmp_path / "source", carrier_claims_a=[claim], carrier_claims_b=[claim])
+
+    def stored_claims(files_per_batch: int | None = None):
+        arriving = ClaimsDataset.from_streams(spark, source, files_per_batch).carrier
+        return append_unseen_claims(arriving, str(target)).drain().select("claim_id")
+
+    assert_same_rows(stored_claims(), [("1",)])
+    add_file(source, "carrier_claims_a", [claim, physician_claim("A", 2)])
+    stored_claims()
+
+    # Undo the second batch, and have it replayed with the time of the first.
+    lose_commit(target, batch_id=1)
+    max((target / "_versions").glob("[0-9]*.json")).unlink()
+    offsets, clock = target / "_checkpoint" / "offsets", re.compile(r'"batchTimestampMs":\d+')
+    (offsets / "1").write_text(clock.sub(clock.search((offsets / "0").read_text())[0], (offsets / "1").read_text()))
+    (offsets / ".1.crc").unlink(missing_ok=True)
+    assert_same_rows(stored_claims(), [("1",), ("2",)])
+
+    for _ in range(2):
+        add_file(source, "carrier_claims_b", [physician_claim("A", 3)])
+    assert_same_rows(stored_claims(files_per_batch=1), [("1",), ("2",), ("3",)])
+
+
 def test_archives_that_arrive_in_two_parts_give_the_same_readiness_and_replace_no_file(spark, odd_tables, tmp_path):
     source, target = tmp_path / "source", str(tmp_path / "lake")
     late_rows = hold_back_half(source, [ARCHIVES])
