@@ -21,7 +21,7 @@ MOST_BROADCAST_BYTES = 64 << 20
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A Python worker holds a batch and its result together.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5900k",
 }
 
 
@@ -148,4 +148,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
 
 
 def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, chunk_bytes)
+    for part in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, chunk_bytes):
+        yield part
+        # Arrow's allocator would keep what a chunk has freed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()

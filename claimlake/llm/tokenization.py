@@ -25,7 +25,7 @@ ID_BYTES = 4
 # A conversation is cut at every multiple of this turn number, so that no task has to hold a whole endless one.
 TURNS_PER_PART = 64
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 # The words that a Python worker remembers. They take about 50 MB.
 _MOST_CACHED_WORDS = 1 << 20
 _WORDS_PER_CALL = 512
