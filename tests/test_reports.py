@@ -17,6 +17,13 @@ def stay(patient: str, claim: int, admitted: int, discharged: int, hospital: str
     return hospital_claim(patient, claim, admitted, nch_bene_dschrg_dt=discharged, prvdr_num=hospital, **fields)
 
 
+def billed(patient: str, claim: int, day: int, provider: int | None, paid_by_line: dict[int, float]):
+    row = physician_claim(patient, claim, day)
+    for line, paid in paid_by_line.items():
+        row |= {f"prf_physn_npi_{line}": provider, f"hcpcs_cd_{line}": "P1", f"line_nch_pmt_amt_{line}": paid}
+    return row
+
+
 @pytest.fixture
 def report(spark, tmp_path):
     return lambda name, **tables: all_queries()[name](spark, write_tables(tmp_path, **tables))
@@ -61,11 +68,26 @@ BY_HAND = {
     ],
     "age_vs_cost": [(69, 20.0, 2), (70, 5.5, 1), (71, 0.0, 1)],
     "age_band_profile": [(65, 2, 0.4, 20.0, 20.0), (70, 2, 0.4, 2.75, 5.5), (None, 1, 0.2, 1.0, 1.0)],
+    "fact_orphan_keys": [("patient", "X", 1, 7.0), ("diagnosis", "junk", 1, 7.0), ("date", "2010-12-31", 1, 0.0)],
+    "payer_mix": [
+        ("Carrier", date(2008, 1, 1), 7.0, 0.0, 0.0, 1.0, 1 / 8),
+        ("Carrier", date(2009, 1, 1), -10.0, 0.0, 0.0, 25.5, 25.5 / 15.5),
+        ("Carrier", date(2010, 10, 1), 0.0, 0.0, 0.0, 0.0, None),
+        ("Inpatient", date(2009, 1, 1), 100.0, 0.0, 20.0, 0.0, 1 / 6),
+    ],
+    "patient_cost_accumulator": [
+        ("A", date(2009, 1, 31), 1, 20.0, 20.0),
+        ("A", date(2009, 2, 1), 1, 20.0, 40.0),
+        ("B", date(2009, 2, 1), 1, 5.5, 5.5),
+        ("B", date(2010, 12, 31), 1, 0.0, 0.0),
+        ("X", date(2008, 1, 1), 1, 1.0, 1.0),
+    ],
+    "spend_by_state_at_claim_time": [("5", 2009, 3, 90.0, 60.0), ("5", 2010, 1, 0.0, 0.0), (None, 2008, 1, 7.0, 0.0)],
 }
 
 
 @pytest.mark.parametrize("name", BY_HAND)
-def test_the_dashboard(spark, five_claims, name):
+def test_the_reports_on_five_claims(spark, five_claims, name):
     assert_same_rows(all_queries()[name](spark, five_claims), BY_HAND[name])
 
 
@@ -195,3 +217,117 @@ def test_a_move_or_an_unknown_gender_is_no_conflict(report):
         ],
     )
     assert_same_rows(conflicts, [("B", "enrolled_after_death"), ("C", "gender_differs"), ("C", "two_states_in_a_year")])
+
+
+def test_a_claim_in_both_batches_is_changed_only_if_its_distinct_rows_differ(report):
+    same, changed, undated = visit("A", 1, 20090301, 5.0), visit("A", 2, 20090301, 5.0), visit("A", 4, 0, None)
+    overlap = report(
+        "carrier_batch_overlap",
+        carrier_claims_a=[same, same, changed, visit("A", 3, 20090301, 5.0), undated],
+        carrier_claims_b=[same, changed, visit("A", 2, 20090301, 6.0), undated],
+    )
+    expected = [("1", 2, 1, 10.0, 5.0, "same"), ("2", 1, 2, 5.0, 11.0, "changed"), ("4", 1, 1, 0.0, 0.0, "same")]
+    assert_same_rows(overlap, expected)
+
+
+def test_a_month_may_lack_first_lines_or_add_up_to_nothing(report):
+    lines = {20090331: {1: 30.0, 2: 10.0}, 20090401: {3: 8.0}, 20101231: {1: 5.0, 5: -5.0}, 20110101: {1: 9.0}}
+    claims = [billed("A", day, day, 1, paid) for day, paid in lines.items()]
+    expected = [
+        (date(2009, 3, 1), 2, 1, 30.0, 40.0, 0.75),
+        (date(2009, 4, 1), 1, 1, 0.0, 8.0, 0.0),
+        (date(2010, 12, 1), 2, 1, 5.0, 0.0, None),
+    ]
+    assert_same_rows(report("carrier_first_line_undercount", carrier_claims_a=claims), expected)
+
+
+def test_a_code_is_repaired_only_if_one_listed_code_has_its_plain_form(report):
+    written = ["v58.69 ", "v58.69 ", "389", "2500", "0389", None]
+    repairs = report(
+        "diagnosis_code_repair",
+        carrier_claims_a=[visit("A", claim, 20110101, 1.0, code=code) for claim, code in enumerate(written)],
+        icd9_codes=[{"icd9_code": code} for code in ("V5869", "V5869", "0389", "25.00", "250.0", None)],
+    )
+    assert_same_rows(repairs, [("v58.69 ", 2, 1, "V5869"), ("389", 1, 0, None), ("2500", 1, 2, None)])
+
+
+def test_the_number_of_costliest_patients_is_rounded_up(report):
+    claims = [visit(f"P{paid}", paid, 20090301, float(paid)) for paid in range(1, 22)]
+    tops = [(1, 1, 21), (5, 2, 41), (10, 3, 60), (20, 5, 95), (50, 11, 176), (100, 21, 231)]
+    expected = [(2009, percent, count, float(total), 22.0 - count, total / 231) for percent, count, total in tops]
+    assert_same_rows(report("spend_concentration", carrier_claims_a=claims), expected)
+
+
+def test_a_claim_on_the_day_of_death_is_not_after_it(report):
+    late = visit("A", 2, 20090302, 5.0)
+    found = report(
+        "claims_after_death",
+        beneficiary_2009=[enrolment("A", bene_death_dt=20090301), enrolment("B", bene_death_dt=20090230)],
+        carrier_claims_a=[visit("A", 1, 20090301, 5.0), late, late],
+        carrier_claims_b=[visit("B", 3, 20090401, 5.0), visit("X", 4, 20090401, 5.0)],
+    )
+    expected = [("A", "Carrier", date(2009, 3, 2), date(2009, 3, 1), 1, 5.0)] * 2
+    assert_same_rows(found.drop("medical_claim_pk"), expected)
+
+
+def test_a_patient_who_skips_a_year_leaves_and_joins(report):
+    stateless, dead = enrolment("N", sp_state_code=None), enrolment("C", bene_death_dt=20080601)
+    flow = report(
+        "enrollment_flow",
+        beneficiary_2008=[enrolment("A"), enrolment("A"), enrolment("B"), dead, enrolment("D"), stateless],
+        beneficiary_2009=[enrolment("A"), enrolment("B", sp_state_code=9), stateless],
+        beneficiary_2010=[enrolment("D")],
+    )
+    expected = [
+        (2009, "stayed", "5", "5", 1),
+        (2009, "stayed", None, None, 1),
+        (2009, "moved", "5", "9", 1),
+        (2009, "died", "5", None, 1),
+        (2009, "left", "5", None, 1),
+        *((2010, "left", state, None, 1) for state in ("5", "9", None)),
+        (2010, "joined", None, "5", 1),
+    ]
+    assert_same_rows(flow, expected)
+
+
+def test_a_service_is_billed_twice_only_under_two_claim_numbers(report):
+    resent, anonymous = billed("A", 11, 20090302, 1, {1: 5.0}), billed("A", 12, 20090303, None, {1: 5.0})
+    doubled = report(
+        "duplicate_billing",
+        carrier_claims_a=[billed("A", 9, 20090301, 1, {1: 7.0, 2: 8.0}), resent, anonymous],
+        carrier_claims_b=[billed("A", 10, 20090301, 1, {4: 20.0}), resent, anonymous | {"clm_id": 13}],
+    )
+    assert_same_rows(doubled, [("A", 1, "P1", date(2009, 3, 1), 2, "10", 8.0)])
+
+
+def test_a_tie_between_providers_goes_to_the_latest_visit_and_then_the_smallest_number(report):
+    seen = {"A": [(1, 1), (1, 2), (2, 3), (2, 3), (2, 3)], "B": [(1, 1), (2, 2), (None, 3)], "C": [(10, 1), (9, 1)]}
+    claims = [billed(one, 1, 20090300 + day, provider, {1: 5.0}) for one in seen for provider, day in seen[one]]
+    expected = [("A", 2009, 1, 2, 3, 2, 2 / 3), ("B", 2009, 2, 1, 2, 2, 0.5), ("C", 2009, 9, 1, 2, 2, 0.5)]
+    assert_same_rows(report("patient_provider_attribution", carrier_claims_a=claims), expected)
+
+
+def test_diagnoses_that_tie_to_the_cent_are_ranked_by_code_point(report):
+    paid = [("b", 9.0), ("B", 9.0), ("c", 0.1), ("c", 0.2), ("a", 0.3), ("d", -1.0), ("e", -2.0), (None, 99.0)]
+    top = report(
+        "top_diagnoses_per_state",
+        beneficiary_2009=[enrolment("A")],
+        carrier_claims_a=[visit("A", 1, 20090301, amount, code=code) for code, amount in paid],
+        carrier_claims_b=[visit("X", 2, 20090301, 1.0, code="z")],
+    )
+    ranked = [(1, "B", 1, 9.0), (2, "b", 1, 9.0), (3, "a", 1, 0.3), (4, "c", 2, 0.3), (5, "d", 1, -1.0)]
+    assert_same_rows(top, [*(("5", *row) for row in ranked), (None, 1, "z", 1, 1.0)])
+
+
+def test_a_stay_of_unknown_length_counts_for_payment_but_not_for_days(report):
+    stays = [("H1", "001", 100.0, 2), ("H1", "001", 200.0, None), ("H2", "001", 600.0, 6), ("H3", "1", 0.0, None)]
+    claims = [
+        hospital_claim("A", 1, prvdr_num=hospital, clm_drg_cd=group, clm_pmt_amt=paid, clm_utlztn_day_cnt=days)
+        for hospital, group, paid, days in [*stays, ("H1", None, 9.0, 1), (None, "001", 9.0, 1)]
+    ]
+    expected = [
+        ("H1", 2, 300.0, 600.0, 0.5, 2, 4.0),
+        ("H2", 1, 600.0, 300.0, 2.0, 6, 4.0),
+        ("H3", 1, 0.0, 0.0, None, 0, 0.0),
+    ]
+    assert_same_rows(report("hospital_drg_benchmark", inpatient_claims=claims), expected)
