@@ -1,8 +1,9 @@
 """Finding benchmark text in training documents with suffix arrays over the training side.
 
 Every task cuts its documents into shards, builds a suffix array over each shard's words, and binary-searches it for
-every suffix of every benchmark item. The documents are never shuffled, so neither a large source nor a passage that
-many documents share can load one task. The benchmark reaches the tasks in blocks of a measured size.
+every suffix of every benchmark item. The documents are searched where they lie, so neither a large source nor a passage
+that many documents share can load one task. The benchmark reaches the tasks in blocks of a measured size. One block
+needs no shuffle. Each further one costs a scan that stores only its matches, and one join brings all of those back.
 
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Matches are exact.
 """
@@ -10,6 +11,7 @@ Words are the runs of ASCII letters, digits and non-ASCII characters, with A to
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions import record
 from claimlake.llm.arrays import bounded_slices, lists_of, merge_intervals, owners_of, ranges, structs_of
-from claimlake.llm.frames import LAST_ID, store, text_bytes, text_chunks, text_udf, unused_name
+from claimlake.llm.frames import LAST_ID, ROW_KEY, KeyedDocuments, store, text_bytes, text_chunks, text_udf, unused_name
 from claimlake.llm.suffixes import bisect, suffix_array, terminated
 from claimlake.llm.words import ALPHANUMERIC, split_words
 from claimlake.operators.joins import union_all
@@ -51,17 +53,15 @@ def find_contamination(
     empty text, on either side, has no words and matches nothing, and neither does an empty benchmark. Items with the
     same id count as one. An item without an id hits words but is not listed.
     """
-    found, matches = unused_name(docs, "found"), unused_name(docs, "matches_so_far")
-    result = "struct<n_words: long, matches: array<struct<start: long, length: long, item_id: string>>>"
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        docs = store(docs.drop(found), "contamination") if number else docs
-        search = text_udf(partial(_matches, items=items, window=window), result, SHARD_BYTES)
-        earlier = [matches] if number else []
-        docs = docs.withColumn(found, search(text_bytes())).withColumn(matches, F.concat(*earlier, f"{found}.matches"))
+    searches = (_search(items, window) for items in _blocks(benchmark, block_bytes))
+    first = next(searches)
+    docs, further = _with_further_matches(docs, searches)
+    found, matches = unused_name(docs, "found"), unused_name(docs, "all_matches")
+    docs = docs.withColumn(found, first).withColumn(matches, F.concat(*further, f"{found}.matches"))
     item_ids = F.array_sort(F.array_distinct(F.array_compact(f"{matches}.item_id")))
     ordered = F.sort_array(matches)
     added = {"n_words": F.col(f"{found}.n_words"), "matches": ordered, "n_hit": _covered(ordered), "item_ids": item_ids}
-    return docs.withColumns(added).drop(found, matches)
+    return docs.withColumns(added).drop(found, matches, *further)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -87,6 +87,24 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     return longest.select("item_id", "item_start", length.alias("length"), doc_id.alias("doc_id"), "best.doc_start")
 
 
+def _search(items: "_Items", window: int) -> Column:
+    """A struct of the ``n_words`` of ``text`` and its ``matches`` with one block of items."""
+    result = "struct<n_words: long, matches: array<struct<start: long, length: long, item_id: string>>>"
+    return text_udf(partial(_matches, items=items, window=window), result, SHARD_BYTES)(text_bytes())
+
+
+def _with_further_matches(docs: DataFrame, searches: Iterator[Column]) -> tuple[DataFrame, list[str]]:
+    """The documents with a column of what the ``searches`` match, and its name; or as they are, without searches."""
+    if (first := next(searches, None)) is None:
+        return docs, []
+    keyed = KeyedDocuments(docs)
+    scans = (keyed.select(search.alias("found")) for search in chain([first], searches))
+    matches = (store(scan.select(*ROW_KEY, F.explode("found.matches").alias("match")), "matches") for scan in scans)
+    gathered = union_all(matches).groupBy(*ROW_KEY).agg(F.collect_set("match").alias("further_matches"))
+    docs, name = keyed.attach(store(gathered, "contamination"), "further_matches")
+    return docs.withColumn(name, F.coalesce(name, F.array())), [name]
+
+
 def _covered(matches: Column) -> Column:
     """How many words lie in any of the matches, which are in order of their start."""
 

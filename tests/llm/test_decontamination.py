@@ -37,6 +37,14 @@ def test_only_contaminated_documents_go_and_nothing_is_shuffled(spark):
     assert "Exchange" not in physical_plan(kept)
 
 
+def test_a_benchmark_of_several_blocks_stores_matches_and_no_texts(spark, stored_steps):
+    docs, items = documents(spark, odd_documents()), benchmark(spark, ITEMS)
+    in_blocks, at_once = find_contamination(docs, items, block_bytes=400), find_contamination(docs, items)
+    assert stored_steps and not any("text" in step.columns for step in stored_steps)
+    assert in_blocks.dtypes == at_once.dtypes
+    assert_same_rows(in_blocks, at_once)
+
+
 def test_longest_matches_are_the_earliest_of_the_longest(spark):
     rows = [(5, prose(2, 25)), (4, "zu " + prose(2, 12)), (9, prose(30, 300)), (3, None), (8, "again " * 12)]
     items = [ITEMS[0], ITEMS[4], (1, "unheard of")]
