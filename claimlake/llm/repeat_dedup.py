@@ -73,7 +73,7 @@ def remove_long_repeats(
 
 
 def _repeated_spans(texts: DataFrame, window: int, choices: int, limit: int) -> DataFrame:
-    """The ``spans`` that repeated windows cover, by the key of each text, stored. They may overlap.
+    """The maximal ``spans`` that repeated windows cover, in order, by the key of each text, stored.
 
     ``texts`` has a key, a binary ``text`` and its ``copies``. Each window has so many ``choices`` of anchor.
     """
@@ -91,7 +91,16 @@ def _repeated_spans(texts: DataFrame, window: int, choices: int, limit: int) ->
     found = lookup(places, store(marked, "marked-pieces"), _PIECE, "inner")
     spans = found.select(*ROW_KEY, "offset", F.inline("spans"))
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    return store(spans.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans")), "repeated-spans")
+    return store(_merged(spans.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))), "repeated-spans")
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """Join the ``spans`` of each key that overlap or touch. A split piece has dozens, and hands them to every copy."""
+    edges = found.select(*ROW_KEY, F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
+    # A gap lies wherever as many spans have ended as have started.
+    opens = F.filter("starts", lambda start, at: F.coalesce(start > F.get("ends", at - 1), F.lit(True)))
+    closes = F.filter("ends", lambda end, at: F.coalesce(F.get("starts", at + 1) > end, F.lit(True)))
+    return edges.select(*ROW_KEY, F.arrays_zip(opens.alias("start"), closes.alias("end")).alias("spans"))
 
 
 def _places_of_shared_anchors(texts: DataFrame, window: int, choices: int) -> DataFrame:
@@ -194,8 +203,8 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
     kept = texts.fill_null(b"").to_pylist()
     sizes = np.array([len(text) for text in kept], np.int64)
-    edges = (edge.to_numpy() for edge in spans.flatten().flatten())
-    owners, starts, ends = merge_intervals(owners_of(list_lengths(spans)), *edges)
+    owners = owners_of(list_lengths(spans))
+    starts, ends = (edge.to_numpy() for edge in spans.flatten().flatten())
     for at, count in zip(*runs(owners)):
         whole, gaps = kept[owners[at]], zip([0, *ends[at : at + count]], [*starts[at : at + count], None])
         kept[owners[at]] = b"".join(whole[start:end] for start, end in gaps)

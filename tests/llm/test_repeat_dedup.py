@@ -28,6 +28,14 @@ def test_splitting_crowded_anchors_loses_nothing(spark):
     assert_same_rows(outcomes(cleaned), brute_force.long_repeats(rows))
 
 
+def test_the_spans_of_split_pieces_are_merged_before_they_reach_their_copies(spark, stored_steps):
+    rows = [(number, prose(100 + number % 20, 30) + PASSAGE + prose(900 + number, 30)) for number in range(60)]
+    cleaned = remove_long_repeats(documents(spark, rows), anchor_limit_bytes=10_000)
+    marked = [step for step in stored_steps if step.columns == ["anchor", "digest", "spans"]]
+    assert len(marked) > 1 and marked[-1].where("size(spans) > 1").isEmpty()
+    assert_same_rows(outcomes(cleaned), brute_force.long_repeats(rows))
+
+
 def test_a_string_that_overlaps_its_only_other_occurrence_is_a_repeat(spark):
     rows = [(period, (prose(period, 99)[:period] * 400)[: period + 400]) for period in range(3, 400, 7)]
     assert_same_rows(outcomes(remove_long_repeats(documents(spark, rows))), brute_force.long_repeats(rows))
