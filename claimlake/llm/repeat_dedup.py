@@ -32,16 +32,16 @@ from claimlake.llm.arrays import (
     runs,
     structs_of,
 )
-from claimlake.llm.frames import ROW_KEY, KeyedDocuments, store, text_bytes, text_udf, with_fields
+from claimlake.llm.frames import ROW_KEY, KeyedDocuments, dealt_in_turn, store, text_bytes, text_udf, with_fields
 from claimlake.llm.run_length_index import RunLengthIndex
 from claimlake.operators.joins import lookup
 
 WINDOW_BYTES = 400
-# The most that one anchor may put into an index, which takes about 100 bytes of memory for each byte while it is built.
-ANCHOR_LIMIT_BYTES = 2_000_000
+# The usual size of an index, and the most that one anchor may put into it. An index takes about 100 bytes of memory for
+# each byte while it is built, and small ones stay in the processor's cache.
+SHARD_BYTES = 1 << 18
 
-# The usual size of an index. Small ones stay in the processor's cache.
-_SHARD_BYTES = 1 << 18
+_MOST_SHARDS = (1 << 31) - 1
 _CHUNK_BYTES = 2 << 20
 _WINDOWS_AT_A_TIME = 1 << 15
 # At each split, a window has this many times fewer anchors to choose from.
@@ -51,7 +51,7 @@ _PIECE = ["anchor", "digest"]
 
 
 def remove_long_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, anchor_limit_bytes: int = ANCHOR_LIMIT_BYTES
+    docs: DataFrame, window: int = WINDOW_BYTES, anchor_limit_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Cut from each ``text`` the UTF-8 bytes inside a string of ``window`` bytes that also starts anywhere else.
 
@@ -128,17 +128,18 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _mark(pieces: DataFrame, no_larger_than: DataFrame, window: int) -> DataFrame:
     """The ``spans`` of the pieces that have repeated windows."""
-    shards = math.ceil((no_larger_than.agg(F.sum("length")).first()[0] or 1) / _SHARD_BYTES)
+    shards = min(math.ceil((no_larger_than.agg(F.sum("length")).first()[0] or 1) / SHARD_BYTES), _MOST_SHARDS)
     schema = "anchor long, digest long, spans array<struct<start: int, end: int>>"
 
     def mark_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("anchor")
         firsts, _ = runs(shard["anchor"].to_numpy())
         loads, bounds = np.add.reduceat(shard["length"].to_numpy(), firsts), [*firsts, len(shard)]
-        parts = (shard[bounds[part.start] : bounds[part.stop]] for part in bounded_slices(loads, 2 * _SHARD_BYTES))
+        parts = (shard[bounds[part.start] : bounds[part.stop]] for part in bounded_slices(loads, 2 * SHARD_BYTES))
         return pa.concat_tables(_long_matches(part, window) for part in parts)
 
-    return pieces.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard").applyInArrow(mark_shard, schema)
+    sharded = pieces.withColumn("shard", F.pmod("anchor", F.lit(shards)).cast("int"))
+    return dealt_in_turn(sharded, "shard", shards).applyInArrow(mark_shard, schema)
 
 
 def _long_matches(pieces: pa.Table, window: int) -> pa.Table:
