@@ -9,15 +9,33 @@ from claimlake.llm.arrays import offsets_of, runs
 from claimlake.llm.suffixes import common_prefixes, suffix_array, terminated
 
 
+class _RunStarts:
+    """A bit for each row of a transform, set where a run starts (Mäkinen and Navarro, *Succinct Suffix Arrays Based on
+    Run-Length Encoding*, 2005). Counting bits finds a row's run in constant time.
+    """
+
+    def __init__(self, bounds: np.ndarray):
+        marks = np.zeros((bounds[-1] | 63) + 1, bool)
+        marks[bounds] = True
+        self._words = np.packbits(marks, bitorder="little").view("<u8")
+        self._last_run_before = offsets_of(np.bitwise_count(self._words)) - 1
+
+    def run_of(self, rows: np.ndarray) -> np.ndarray:
+        word, later_bits = rows >> 6, (~rows & 63).view(np.uint64)
+        return self._last_run_before[word] + np.bitwise_count(self._words[word] << later_bits)
+
+
 class RunLengthIndex:
     """The index of one shard of byte strings, each of which stands for a number of identical copies.
 
     The suffixes of copies are neighbours in sorted order, so copies lengthen the runs of the transform and add none.
-    Once built, the index holds a few numbers per run and nothing per byte.
+    Once built, the index holds a few numbers per run and at most four bits per byte.
     """
 
     def __init__(self, data: np.ndarray, lengths: np.ndarray, copies: np.ndarray):
         """``data`` holds the strings, of the given ``lengths``, one after the other."""
+        # A string that is there twice already matches elsewhere to its end, so further copies need no rows.
+        copies = np.minimum(copies, 2)
         self._lengths, self._end_rows = lengths, offsets_of(copies)[:-1]
         shard = terminated(data, offsets_of(lengths))
         order = suffix_array(shard)
@@ -26,25 +44,29 @@ class RunLengthIndex:
         heads, sizes = runs(transform)
         symbols, head_samples, tail_samples = transform[heads], order[heads], order[heads + sizes - 1]
         sizes = np.add.reduceat(np.repeat(copies, lengths + 1).take(order), heads)
-        self._bounds = offsets_of(sizes)
+        bounds = offsets_of(sizes)
+        self._starts = _RunStarts(bounds)
 
         # Stepping back by one byte sends the runs, in the order of their symbols, to consecutive rows.
         by_symbol = np.argsort(symbols, kind="stable")
-        self._shifts = -self._bounds[:-1]
-        self._shifts[by_symbol] += offsets_of(sizes[by_symbol])[:-1]
+        shifts = -bounds[:-1]
+        shifts[by_symbol] += offsets_of(sizes[by_symbol])[:-1]
 
         # The tail of a run and the head of the next run of its symbol become neighbours by that step. Their samples
         # tell where to compare the text. Any other two neighbours were neighbours before, and match one byte more.
         upper, lower = by_symbol[:-1], by_symbol[1:]
         alike = symbols[upper] == symbols[lower]
         upper, lower = upper[alike], lower[alike]
-        self._head_matches, self._tail_matches = np.zeros((2, len(heads)), np.int32)
+        head_matches, tail_matches = np.zeros((2, len(heads)), np.int32)
         matches = 1 + common_prefixes(shard, tail_samples[upper], shard, head_samples[lower])
-        self._head_matches[lower], self._tail_matches[upper] = matches, matches
+        head_matches[lower], tail_matches[upper] = matches, matches
+
+        # A run's numbers lie side by side, so that a step reads one place in memory.
+        self._runs = np.stack([bounds[:-1], bounds[1:] - 1, shifts, head_matches, tail_matches], 1, dtype=np.int32)
 
     @property
     def run_count(self) -> int:
-        return len(self._shifts)
+        return len(self._runs)
 
     def matching_statistics(self) -> np.ndarray:
         """For each byte of the strings, the length of the longest string from there on that also starts elsewhere.
@@ -59,9 +81,9 @@ class RunLengthIndex:
         steps = np.arange(1, self._lengths.max(initial=0) + 1)
         for step, going in zip(steps, np.searchsorted(-self._lengths[longest_first], -steps, side="right")):
             rows = rows[:going]
-            run = self._bounds.searchsorted(rows, side="right") - 1
-            above = np.where(rows == self._bounds[run], self._head_matches[run], above[:going] + 1)
-            below = np.where(rows + 1 == self._bounds[run + 1], self._tail_matches[run], below[:going] + 1)
+            head, tail, shift, head_match, tail_match = self._runs.take(self._starts.run_of(rows), axis=0).T
+            above = np.where(rows == head, head_match, above[:going] + 1)
+            below = np.where(rows == tail, tail_match, below[:going] + 1)
             statistics[ends[:going] - step] = np.maximum(above, below)
-            rows = rows + self._shifts[run]
+            rows = rows + shift
         return statistics

@@ -20,18 +20,31 @@ def terminated(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def suffix_array(shard: np.ndarray) -> np.ndarray:
     """The start of each suffix, in sorted order, by prefix doubling on just the suffixes that are still tied."""
     size = len(shard)
-    order, rank, tied, step = np.arange(size, dtype=np.int32), shard.copy(), np.arange(size, dtype=np.int32), 1
     bits = max(size - 1, int(shard.max(initial=0))).bit_length()
+    keys, step = _leading_symbols(shard, 63 - bits)
+    rank, suffixes, tied = np.empty(size, np.int32), np.arange(size), np.arange(size, dtype=np.int32)
     while tied.size:
-        suffixes = order[tied]
-        keys = rank.take(suffixes).astype(np.int64) << bits | rank.take(suffixes + step, mode="clip")
         keys, suffixes = _sort_together(keys, suffixes, bits)
         first = changes(keys)
-        order[tied], rank[suffixes] = suffixes, np.maximum.accumulate(tied * first)
-        tied, step = tied[~(first & np.roll(first, -1))], 2 * step
+        rank[suffixes] = ranks = np.maximum.accumulate(tied * first)
+        still = np.flatnonzero(~(first & np.roll(first, -1)))
+        suffixes, tied = suffixes.take(still), tied.take(still)
+        keys, step = ranks.take(still).astype(np.int64) << bits | rank.take(suffixes + step, mode="clip"), 2 * step
+    order = np.empty(size, np.int32)
+    order[rank] = np.arange(size, dtype=np.int32)
     return order
 
 
+def _leading_symbols(shard: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
+    """For each suffix, a number that spells as many of its first symbols as fit ``key_bits``, and their count."""
+    width = int(shard.max(initial=1)).bit_length()
+    keys, count = shard.astype(np.int64), key_bits // width
+    for step in range(1, count):
+        keys <<= width
+        keys[:-step] |= shard[step:]
+    return keys, count
+
+
 def _sort_together(keys: np.ndarray, values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     if 3 * bits > 63:
         order = np.argsort(keys)
