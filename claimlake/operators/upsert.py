@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import row_hash
+from claimlake.operators.joins import key_hash, sparse_lookup, split_by_hashes
 from claimlake.session import materialize
 from claimlake.sources.published import PublishedTable
 
-# Up to this many delivered keys, some 100 MB of MD5 keys, are broadcast, which spares the stored rows a shuffle.
+# Up to this many delivered keys, some 100 MB of MD5 keys, are broadcast, which spares the stored keys a shuffle.
 MOST_BROADCAST_KEYS = 1_000_000
 
 
@@ -22,27 +23,34 @@ def upsert(table: PublishedTable, rows: DataFrame, keys: list[str]) -> DataFrame
     ``rows`` has one row per key, no null keys, and is read more than once, so it should be stored. A row may move
     to another partition and leaves no old copy. Only partitions in which something changes are rewritten, and
     all of them are published together; merging the same rows again writes nothing. Of the other partitions only the
-    keys are read.
+    keys are read. Of the stored rows, only those that may be replaced are shuffled.
     """
     if table.current() is None:
         table.replace(rows)
         return rows.select(*keys, F.lit(False).alias("was_stored"))
 
-    stored, partition = table.read(), table.partition_by
-    old_places = stored.select(*keys, F.col(partition).alias("stored_in"))
-    if rows.count() <= MOST_BROADCAST_KEYS:
-        old_places = old_places.join(F.broadcast(rows.select(keys)), keys, "left_semi")
-    matches = materialize(rows.select(*keys, partition).join(old_places, keys, "left"), "matches")
-    was_stored = F.col("stored_in").isNotNull()
+    partition = table.partition_by
+    old_places = table.read().select(*keys, F.col(partition).alias("stored_in"))
+    replaced = materialize(_with_keys_in(old_places, rows.select(keys)), "replaced")
+    matches = sparse_lookup(rows.select(*keys, partition), replaced, keys)
 
     if touched := _changing_partitions(table, rows, matches, keys):
-        new_rows, replaced = rows.where(F.col(partition).isin(touched)), matches.where(was_stored).select(keys)
-        if replaced.count() <= MOST_BROADCAST_KEYS:
-            unaffected = table.read(touched).join(F.broadcast(replaced), keys, "left_anti")
-            table.publish(table.write(new_rows, touched, keeping=unaffected))
-        else:
-            table.replace(new_rows.unionByName(table.read(touched).join(replaced, keys, "left_anti")), touched)
-    return matches.select(*keys, was_stored.alias("was_stored"))
+        hashed = key_hash(keys, replaced)
+        candidates, unaffected = split_by_hashes(table.read(touched), hashed, replaced.select(hashed))
+        moving = rows.where(F.col(partition).isin(touched)).unionByName(candidates.join(replaced, keys, "left_anti"))
+        table.publish(table.write(moving, touched, keeping=unaffected))
+    return matches.select(*keys, F.col("stored_in").isNotNull().alias("was_stored"))
+
+
+def _with_keys_in(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored rows that have a delivered key. Many keys first meet as hashes, which are far less to shuffle."""
+    keys = delivered.columns
+    if delivered.count() <= MOST_BROADCAST_KEYS:
+        return stored.join(F.broadcast(delivered), keys, "left_semi")
+    hashed = key_hash(keys, stored, delivered)
+    shared = materialize(stored.select(hashed).join(delivered.select(hashed), "key_hash", "left_semi"), "shared-keys")
+    (stored, _), (delivered, _) = (split_by_hashes(side, hashed, shared) for side in (stored, delivered))
+    return stored.join(delivered, keys, "left_semi")
 
 
 def _changing_partitions(table: PublishedTable, rows: DataFrame, matches: DataFrame, keys: list[str]) -> list:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimlake.functions import months, row_hash, total
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.measures import claim_count, claim_month, total_patient_cost, total_payment
-from claimlake.operators.joins import union_all
+from claimlake.operators.joins import key_hash, split_by_hashes, union_all
 from claimlake.operators.ranking import top_per_key
 from claimlake.operators.upsert import partitions_of, upsert
 from claimlake.session import materialize
@@ -92,10 +92,16 @@ def _rebuild(table: PublishedTable, data: ClaimsDataset, chosen: list[date]) ->
 
 
 def current_claims(fact: DataFrame) -> DataFrame:
-    """One row per claim key. The remaining columns break ties, so that every run picks the same row."""
+    """One row per claim key. The remaining columns break ties, so that every run picks the same row.
+
+    Most claims have one version. Counting the hashes of the keys finds the others, and only their rows are shuffled.
+    """
+    hashed = key_hash([CLAIM_KEY], fact)
+    repeated = fact.groupBy(hashed).count().where("count > 1").select("key_hash")
+    contested, single = split_by_hashes(fact, hashed, materialize(repeated, "repeated-keys"))
     tie_breaks = [name for name in fact.columns if name not in (CLAIM_KEY, *VERSION_ORDER)]
     newest_first = [F.desc(name) for name in (*VERSION_ORDER, *tie_breaks)]
-    return top_per_key(fact, [CLAIM_KEY], newest_first, 1).drop("rank")
+    return single.unionByName(top_per_key(contested, [CLAIM_KEY], newest_first, 1).drop("rank"))
 
 
 def merge_claims(table: PublishedTable, delivery: DataFrame) -> DataFrame:

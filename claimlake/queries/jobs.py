@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from claimlake.analytics.dashboard import daily_totals
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.models.measures import claim_count, total_payment
+from claimlake.operators.joins import sparse_lookup
 from claimlake.plans import build, lineage, stored_fact
 from claimlake.plans.elt import run_elt
 from claimlake.plans.stored_fact import CLAIM_KEY, MONTH
-from claimlake.session import scratch_path
+from claimlake.session import materialize, scratch_path
 from claimlake.sources.bronze import register_parquet_sources
 from claimlake.sources.code_list import store_code_list
 from claimlake.sources.lake import GOLD, Lake
@@ -63,12 +64,16 @@ def fact_date_range_read(
 
 
 def fact_claim_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Store one row per claim without the second physician batch, then merge that batch in as corrections."""
+    """Store one row per claim without the second physician batch, then merge that batch in as corrections.
+
+    Each stored row says whether the batch ``delivered`` it, so that only the replaced claims have to be looked up.
+    """
     data = ClaimsDataset.from_parquet(spark, folder)
     base = stored_fact.current_claims(data.without(CARRIER_B).fact)
-    table = stored_fact.store_fact(base, scratch_path(spark, "fact"))
-    actions = stored_fact.merge_claims(table, data.without(INPATIENT, CARRIER_A).fact)
-    claims = table.read().join(actions, CLAIM_KEY, "left")
+    table = stored_fact.store_fact(base.withColumn("delivered", F.lit(False)), scratch_path(spark, "fact"))
+    delivery = data.without(INPATIENT, CARRIER_A).fact.withColumn("delivered", F.lit(True))
+    replaced = stored_fact.merge_claims(table, delivery).where("merge_action = 'replaced'")
+    claims = sparse_lookup(table.read(), materialize(replaced, "replaced-claims"), [CLAIM_KEY])
     return claims.select(
         CLAIM_KEY,
         "patient_id",
@@ -76,7 +81,7 @@ def fact_claim_upsert(spark: SparkSession, folder: str) -> DataFrame:
         "claims_start_date",
         "payment_amt",
         "total_patient_cost",
-        F.coalesce("merge_action", F.lit("kept")).alias("merge_action"),
+        F.coalesce("merge_action", F.when(F.col("delivered"), "inserted").otherwise("kept")).alias("merge_action"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -71,3 +72,15 @@ def physical_plan(result: DataFrame) -> str:
     with _STDOUT, redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_rows(steps: Iterable[DataFrame], column: str) -> float:
+    """Run the steps, and count to three digits the rows that pass through a shuffle with the given column."""
+    count = 0.0
+    for step in steps:
+        step.toArrow()
+        plan = physical_plan(step)
+        for stage, rows in re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([^),]+)", plan):
+            if re.search(rf"\({stage}\) ShuffleQueryStage\nOutput.*\b{column}#", plan):
+                count += float(rows)
+    return count

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from claimlake.models.dataset import ClaimsDataset
 from claimlake.operators.upsert import upsert
 from claimlake.plans import stored_fact
+from claimlake.queries.catalog import plain_sql
+from claimlake.queries.jobs import fact_claim_upsert
 from claimlake.sources.manifest import CARRIER_A, CARRIER_B
 from claimlake.sources.published import PublishedTable
 from tests.builders import physician_claim, write_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, shuffled_rows
 
 JANUARY, FEBRUARY, MARCH = date(2009, 1, 1), date(2009, 2, 1), date(2009, 3, 1)
 
@@ -121,6 +123,30 @@ def test_a_corrected_claim_leaves_no_old_copy_and_a_repeat_changes_nothing(fact,
     assert fact.current() == merged
 
 
+@pytest.fixture
+def large_delivery(tmp_path, set_conf, monkeypatch) -> str:
+    """Two batches of 1,000 claims, too many to broadcast. Ten claims are in both, and ten of each have two versions."""
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("claimlake.operators.upsert.MOST_BROADCAST_KEYS", 0)
+
+    def batch(first: int, day: int) -> list[dict]:
+        claims = [physician_claim("A", number, day) for number in range(first, first + 1000)]
+        return claims + [physician_claim("A", number, day + 100) for number in range(first + 5, first + 15)]
+
+    return write_tables(tmp_path, carrier_claims_a=batch(0, 20090201), carrier_claims_b=batch(990, 20090101))
+
+
+def test_storing_and_merging_shuffle_most_claims_only_once(spark, large_delivery, stored_steps):
+    merged = fact_claim_upsert(spark, large_delivery)
+    assert_matches_sql(merged, large_delivery, plain_sql("fact_claim_upsert"))
+    assert 2000 <= shuffled_rows([*stored_steps, merged], stored_fact.CLAIM_KEY) < 2200
+
+
+def test_a_merge_keeps_the_claims_that_share_a_bit_with_a_replaced_one(spark, large_delivery, monkeypatch):
+    monkeypatch.setattr("claimlake.operators.joins.BITMAP_WORDS", 1)
+    assert_matches_sql(fact_claim_upsert(spark, large_delivery), large_delivery, plain_sql("fact_claim_upsert"))
+
+
 def test_appending_keeps_versions_small_and_leaves_a_large_folder_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("claimlake.sources.published.MOST_FOLDERS", 4)
     table = PublishedTable(spark, str(tmp_path))
