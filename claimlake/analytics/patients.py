@@ -9,7 +9,7 @@ from claimlake.models.marts import INPATIENT_CATEGORY, PERIOD_END, PERIOD_START
 from claimlake.models.measures import claim_count, total_payment
 from claimlake.models.members import has_condition
 from claimlake.models.staging import yearly_snapshots
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import sparse_lookup
 from claimlake.operators.ranking import percent_position, values_at_positions
 from claimlake.session import materialize
 from claimlake.sources.manifest import CONDITIONS
@@ -61,10 +61,13 @@ def chronic_condition_costs(member_years: DataFrame) -> DataFrame:
 
 
 def claims_after_death(fact: DataFrame, beneficiaries: DataFrame) -> DataFrame:
-    """The claims for services that start after the day of the patient's recorded death."""
+    """The claims for services that start after the day of the patient's recorded death.
+
+    Few patients have died, so they are found first, and the claims of the others are dropped before any shuffle.
+    """
     deaths = beneficiaries.where(F.col("death_date").isNotNull()).select("patient_id", "death_date")
     return (
-        lookup(fact, deaths, "patient_id", "inner")
+        sparse_lookup(fact, materialize(deaths, "deaths"), ["patient_id"], "inner")
         .where(F.col("claims_start_date") > F.col("death_date"))
         .select(
             "medical_claim_pk",

@@ -11,7 +11,7 @@ from claimlake.queries.catalog import all_queries, plain_sql
 from claimlake.sources.tables import ARCHIVES, read_table
 from claimlake.streaming.claims import append_to_fact, arriving_fact
 from tests.builders import add_file, enrolment, hospital_claim, physician_claim, write_tables
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, physical_plan, shuffled_rows
 
 # The default thresholds for broadcasting and for splitting a key, scaled down to a few thousand rows.
 AS_ON_LARGE_TABLES = {
@@ -91,6 +91,16 @@ def test_the_claims_of_a_hot_patient_are_summed_before_any_shuffle(spark, hot_pa
     assert shuffled_rows and max(map(float, shuffled_rows)) <= PATIENTS
 
 
+def test_the_claims_of_living_patients_are_not_shuffled(spark, tmp_path, as_on_large_tables, stored_steps):
+    patients = [enrolment(f"P{number}", bene_death_dt=None if number % 4 else 20090101) for number in range(PATIENTS)]
+    claims = [physician_claim(f"P{number % PATIENTS}", number, 20090301) for number in range(4000)]
+    codes = [{"icd9_code": "0389", "description": "Sepsis"}]
+    folder = write_tables(tmp_path, beneficiary_2009=patients, carrier_claims_a=claims, icd9_codes=codes)
+    result = all_queries()["claims_after_death"](spark, folder)
+    assert_matches_sql(result, folder, plain_sql("claims_after_death"))
+    assert shuffled_rows([*stored_steps, result], "payment_amt") == 1000
+
+
 def test_the_write_of_the_fact_splits_a_hot_patient(spark, hot_patient_tables, as_on_large_tables, stored_steps):
     all_queries()["fct_medical_claims"](spark, hot_patient_tables)
     (written,) = stored_steps
