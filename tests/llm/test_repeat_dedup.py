@@ -1,7 +1,7 @@
 import pytest
 
 from claimlake.llm.repeat_dedup import remove_long_repeats
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffled_rows
 from tests.llm import brute_force
 from tests.llm.corpus import PASSAGE, assert_passed_through, documents, odd_documents, prose
 
@@ -36,6 +36,22 @@ def test_the_spans_of_split_pieces_are_merged_before_they_reach_their_copies(spa
     assert_same_rows(outcomes(cleaned), brute_force.long_repeats(rows))
 
 
+def test_only_texts_with_repeats_are_shuffled_and_each_piece_once(spark, set_conf, stored_steps):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(number, prose(100 + number, 90) + (PASSAGE if number < 2 else "")) for number in range(200)]
+    cleaned = remove_long_repeats(documents(spark, rows))
+    (pieces,) = (step for step in stored_steps if "text" in step.columns)
+    assert 0 < shuffled_rows([*stored_steps, cleaned], "text") <= pieces.count() + 2 * 2
+    assert_same_rows(outcomes(cleaned), brute_force.long_repeats(rows))
+
+
+def test_a_shared_passage_is_judged_by_its_bytes_however_many_words_it_has(spark):
+    short, long = (" ".join(f"{number:0{digits}d}" for number in range(60)) for digits in (5, 6))
+    rows = [(1, f"<{short}>"), (2, f"[{short}]"), (3, f"<{long}>"), (4, f"[{long}]")]
+    cleaned = remove_long_repeats(documents(spark, rows)).select("doc_id", "n_bytes", "n_removed")
+    assert_same_rows(cleaned, [(1, 361, 0), (2, 361, 0), (3, 421, 419), (4, 421, 419)])
+
+
 def test_a_string_that_overlaps_its_only_other_occurrence_is_a_repeat(spark):
     rows = [(period, (prose(period, 99)[:period] * 400)[: period + 400]) for period in range(3, 400, 7)]
     assert_same_rows(outcomes(remove_long_repeats(documents(spark, rows))), brute_force.long_repeats(rows))
